@@ -1,0 +1,46 @@
+"""The shared folder for intermediate tables and for outputs that were given no place of their own."""
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that spark.checkpoint.dir names. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="catalogflow-"))
+    return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/catalogflow/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """`out_dir` if the caller chose one, else a new folder in the shared folder."""
+    if out_dir is not None:
+        return str(out_dir).rstrip("/")
+    folder = _new_folder(spark, "output")
+    log.info("no output folder given; writing to %s", folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder and go on from there.
+
+    Unlike a cache the table outlives a lost executor, cuts the lineage, lets each reader prune columns and tells
+    the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,45 @@
+"""A Parquet table that a stream can upsert into."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from catalogflow.sources.tables import VersionedTable
+
+BATCHES_PER_SNAPSHOT = 20
+
+
+class UpsertTable:
+    """A batch writes only its own rows, so its cost does not grow with the table.
+
+    `settle` reduces any mix of older and newer rows to one per key, and must not care about their order or about
+    repeats. Reading settles the last snapshot with the batches since; every so often that becomes the next snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        settle: Callable[[DataFrame], DataFrame],
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ):
+        self.batches = VersionedTable(spark, f"{path}/batches")
+        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
+        self.settle = settle
+        self.batches_per_snapshot = batches_per_snapshot
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch that has one row per key. Adding the same batch again changes nothing."""
+        self.batches.publish(rows, batch_id)
+        if (batch_id + 1) % self.batches_per_snapshot == 0:
+            self.snapshots.publish(self.read(), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = self.snapshots.current_version()
+        if snapshot is None:
+            batches = self.batches.versions()
+            rows = self.batches.read(batches)
+            return rows if len(batches) == 1 else self.settle(rows)
+        rows, later = self.snapshots.read([snapshot]), self.batches.versions(after=snapshot)
+        return self.settle(rows.unionByName(self.batches.read(later))) if later else rows
