@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -74,13 +74,12 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
     """Into how many pieces to cut each key that is larger than a piece. There are fewer such keys than pieces."""
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
-    total = Observation()
     counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    largest = counts.observe(total, F.sum("_rows").alias("rows")).orderBy(F.desc("_rows")).limit(pieces).collect()
-    if not largest:
-        return {}
-    piece_rows = max(total.get["rows"] / pieces, MIN_PIECE_ROWS)
-    return {tuple(key): math.ceil(size / piece_rows) for *key, size in largest if size > piece_rows}
+    largest = counts.orderBy(F.desc("_rows")).limit(pieces).select(F.struct(*map(column, keys)), "_rows")
+    total = counts.agg(F.lit(None), F.zeroifnull(F.sum("_rows")))
+    sizes = dict(largest.union(total).collect())
+    piece_rows = max(sizes.pop(None) / pieces, MIN_PIECE_ROWS)
+    return {tuple(key): math.ceil(size / piece_rows) for key, size in sizes.items() if size > piece_rows}
 
 
 def _salted_join(

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -83,6 +84,9 @@ def _train(examples: DataFrame, labels: list[str], classifier: ProbabilisticClas
     hasher = term_hasher()
     label_index = F.array_position(constant(labels, "array<string>"), F.col("known_label")) - 1
     fitted = classifier.copy().fit(hasher.transform(examples).select("features", label_index.alias("label")))
+    if isinstance(fitted, HasTrainingSummary):
+        # The summary holds on to the session, which Spark 4.1 cannot send to a task once it has observed any metric.
+        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return PipelineModel([hasher, fitted, IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels)])
 
 

@@ -75,7 +75,7 @@ class Refresh:
         """Fuse with the last version and write `labelled`, then `labelled_csv` for curators, in snapshot order."""
         fused = catalogue.pair_with_labelled(merged, self.last_labelled, taxonomy).fuse(CATALOGUE_MARK)
         stored = self.table("labelled").replace(fused, [self.month])
-        order = [*catalogue.origin_columns(stored), "entry_id"]
+        order = catalogue.origin_columns(stored)
         write_catalogue(stored, self.table("labelled_csv").folder(self.month), self.month, order=order, hidden=order)
         return stored
 
@@ -87,11 +87,9 @@ class Refresh:
 def with_flag_list(labelled: DataFrame, merged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """A labelled table with a schema that does not depend on the taxonomy: its flag cells become one list."""
     flags = taxonomy.flag_columns
-    origin = catalogue.origin_columns(merged)
-    ids = [name for name in origin if name != "info_origin"]
-    cells = [name for name in merged.columns if name not in ids and name not in flags]
+    names = dict.fromkeys([*catalogue.origin_columns(labelled), "dbms", *merged.columns])
     flag_list = F.array(*(column(name).cast("string") for name in flags)).cast("array<string>")
-    return labelled.select(*ids, "entry_id", *map(column, cells), flag_list.alias("flags"))
+    return labelled.select(*(column(name) for name in names if name not in flags), flag_list.alias("flags"))
 
 
 def _merge_stored_snapshot(run: Refresh, rules: Rules, *, add_flags: bool = True) -> tuple[DataFrame, Taxonomy]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import EDITABLE_COLUMNS, MONTH
 from catalogflow.operators import sheets
-from catalogflow.operators.small import months_in, newest_month
+from catalogflow.operators.small import months_in
 from catalogflow.session import concurrently
 from catalogflow.sources.catalogue_files import read_catalogue, write_catalogue
 from catalogflow.sources.inputs import read_table
@@ -39,17 +39,22 @@ def sheet_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def sheet_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply curators' files to the newest labelled table, in the order saved: update known systems, insert new ones.
 
-    The result is a new version of `labelled_edited`; no older version is touched. Bad sheets, over-long records and
-    records without a name go to `edit_quarantine`.
+    The result is a new version of `labelled_edited`, in which inserted systems have fresh entry ids; no older version
+    is touched. Bad sheets, over-long records and records without a name go to `edit_quarantine`.
     """
     out_dir = output_folder(spark, out_dir)
     records = materialize(sheets.sheet_records(read_table(spark, data_dir, "label_sheets")))
     labelled = read_table(spark, data_dir, "labelled_catalogue")
-    month = F.lit(newest_month(labelled)).cast("string")
-    edited = sheets.apply_edits(labelled.where(F.col(MONTH) == month), sheets.loadable(records))
+    month, last_id = labelled.agg(F.max(MONTH), F.zeroifnull(F.max("entry_id"))).first()
+    edited = sheets.apply_edits(labelled.where(F.col(MONTH) == month), sheets.loadable(records)).withColumns(
+        {
+            MONTH: F.lit(month).cast("string"),
+            "entry_id": F.coalesce("entry_id", last_id + 1 + F.monotonically_increasing_id()),
+        }
+    )
     version, _ = concurrently(
         spark,
-        lambda: VersionedTable(spark, f"{out_dir}/labelled_edited").publish(edited.withColumn(MONTH, month)),
+        lambda: VersionedTable(spark, f"{out_dir}/labelled_edited").publish(edited),
         lambda: quarantine(sheets.sheet_rejects(records, require_name=True), f"{out_dir}/edit_quarantine"),
     )
     return version.select("dbms", *EDITABLE_COLUMNS, "outcome")

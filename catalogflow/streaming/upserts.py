@@ -30,6 +30,9 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch that has one row per key. Adding the same batch again changes nothing."""
+        if self.batches.is_finished(batch_id):
+            # A stateful stream saves its state only when the batch is computed, even if nothing needs to be written.
+            rows.write.format("noop").mode("append").save()
         self.batches.publish(rows, batch_id)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             self.snapshots.publish(self.read(), batch_id)
