@@ -1,10 +1,13 @@
-"""Names of the attributes and columns that the tables have in common."""
+"""The attributes and columns that the tables have in common, and helpers for column names."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH = "snapshot_month"
+FLAG_PREFIX = "flag_"
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks because it came from the data."""
@@ -30,8 +33,13 @@ def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     return result
 
 
-MONTH = "snapshot_month"
-FLAG_PREFIX = "flag_"
+def month_last(keys: Iterable[str]) -> list[str]:
+    """The keys of a join or grouping in the order that sorts fastest.
+
+    Spark settles most comparisons on the first bytes of the first key, and those of a month tell few rows apart.
+    """
+    return sorted(keys, key=lambda key: key == MONTH)
+
 
 # The attributes that a system's info page is known to show, in page order. The first identifies the system.
 KNOWN_ATTRIBUTES = (

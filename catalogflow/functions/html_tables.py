@@ -7,7 +7,7 @@ batches. It only lifts text out of the markup; checking, naming and typing are d
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from html import unescape
 from typing import NamedTuple
 
@@ -22,17 +22,18 @@ from catalogflow.functions.text import WHITE_SPACE
 # This code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A comment, a script or style element, a tag or a declaration, and then the text up to the next of them.
+# All that is not text: an end tag, a comment, a whole script or style element, a start tag or a declaration.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?i:(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z))
-           | (/?[a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?
-           | [!?/][^>]*+>?
-        )
-        ([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)""",
+    r"""<( /[^>]*+>?
+         | !--.*?(?:-->|\Z)
+         | (?i:script(?=[\s>]).*?(?:</script\s*>|\Z))
+         | (?i:style(?=[\s>]).*?(?:</style\s*>|\Z))
+         | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+>?
+         | [!?][^>]*+>? )""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TAG_NAME = re.compile(r"/?[^\s/>]*")
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _GRID_TAGS = frozenset({"tr", "/tr", "td", "/td", "th", "/th"})
 
 
@@ -57,30 +58,32 @@ class Table(NamedTuple):
     damage: str | None
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found = {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-    if "class" in found:
-        found["class"] = " ".join(found["class"].split())
-    return found
+def _read_tag(markup: str) -> tuple[str, dict[str, str]]:
+    """A tag's lower-case name, '/' included for an end tag, and its attributes. An empty <span/> opens nothing."""
+    name = _TAG_NAME.match(markup)[0].lower()
+    found = _ATTRIBUTE.findall(markup, len(name)) if name in ("table", "td", "th", "span", "a") else []
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(found)}
+    if "class" in attributes:
+        attributes["class"] = " ".join(attributes["class"].split())
+    return "" if name == "span" and markup.endswith("/>") else name, attributes
 
 
-def find_table(html: str, class_word: str) -> Table | None:
+def find_table(html: str, class_word: str, read_tag: Callable = _read_tag) -> Table | None:
     """The first table with the class word. A table inside a cell counts as that cell's text.
 
     As in a browser, a new cell or row ends an unclosed one. A cell in which the page breaks off is left out.
     """
-    tokens = iter(_MARKUP.findall(html))
-    for _, tag, source, _ in tokens:
-        if tag.lower() == "table" and class_word in _attributes(source).get("class", "").split():
+    parts = _MARKUP.split(html)
+    tags_and_texts = zip(map(read_tag, parts[1::2]), parts[2::2])
+    for (tag, attributes), _ in tags_and_texts:
+        if tag == "table" and class_word in attributes.get("class", "").split():
             break
     else:
         return None
 
-    rows, open_spans, seen_attributes = [], [], {}
+    rows, open_spans, inner_tables = [], [], 0
     row = cell = damage = None
-    inner_tables = 0
-    for _, tag, source, text in tokens:
-        tag = tag.lower()
+    for (tag, attributes), text in tags_and_texts:
         if tag in _GRID_TAGS and not inner_tables:
             if open_spans or (cell and tag[1:] != cell.tag) or (row and tag == "tr"):
                 damage, open_spans = "unclosed_tags", []
@@ -88,9 +91,7 @@ def find_table(html: str, class_word: str) -> Table | None:
             if tag == "td" or tag == "th":
                 if row is None:
                     rows.append(row := [])
-                if source not in seen_attributes:
-                    seen_attributes[source] = _attributes(source)
-                row.append(cell := Cell(tag, seen_attributes[source]))
+                row.append(cell := Cell(tag, attributes))
             elif tag == "tr":
                 rows.append(row := [])
             elif tag == "/tr":
@@ -103,13 +104,13 @@ def find_table(html: str, class_word: str) -> Table | None:
             inner_tables -= 1
         elif cell is None:
             continue
-        elif tag == "span" and not source.endswith("/"):
+        elif tag == "span":
             open_spans.append([])
-            cell.spans.append((_attributes(source).get("class"), open_spans[-1]))
+            cell.spans.append((attributes.get("class"), open_spans[-1]))
         elif tag == "/span" and open_spans:
             open_spans.pop()
         elif tag == "a" and cell.link is None and not open_spans:
-            cell.link = _attributes(source).get("href")
+            cell.link = attributes.get("href")
         if text and cell:
             text = unescape(text) if "&" in text else text
             cell.pieces.append(text)
@@ -120,6 +121,8 @@ def find_table(html: str, class_word: str) -> Table | None:
 
 
 def _joined(pieces: list[str], separator: str) -> str:
+    if len(pieces) == 1:
+        return pieces[0].strip(WHITE_SPACE)
     return separator.join([trimmed for piece in pieces if (trimmed := piece.strip(WHITE_SPACE))])
 
 
@@ -193,8 +196,10 @@ def read_tables(pages: DataFrame, class_word: str, texts_of: Callable[[Table], t
     arrow_type = to_arrow_type(texts_type)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A site uses the same few tags on every page.
+        read_tag = lru_cache(maxsize=512)(_read_tag)
         for batch in batches:
-            tables = (find_table(html.as_py() or "", class_word) for html in batch["html"])
+            tables = (find_table(html.as_py() or "", class_word, read_tag) for html in batch["html"])
             texts = pa.array([table and texts_of(table) for table in tables], arrow_type)
             yield batch.drop_columns("html").append_column("table", texts)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from catalogflow.columns import column
+from catalogflow.columns import column, month_last
 from catalogflow.operators.small import small_frame
 
 # A hot key is cut into pieces of which this many fill a shuffle partition, but never into tiny ones.
@@ -33,8 +33,12 @@ def lookup_join(
 
     `how` is 'left', 'inner', 'semi' or 'anti'. See `balanced_join` for the result and the method.
     """
+    if how in ("semi", "anti"):
+        # Spark would move a real semi or anti join below an aggregate of `left`, to where a key may still be hot.
+        found = lookup_join(left, right.withColumn("_found", F.lit(True)), keys, match_nulls=match_nulls)
+        return found.where(F.isnull("_found") == (how == "anti")).select(*map(column, left.columns))
     if _fits_broadcast(right):
-        return _equi_join(left, right, keys, how, match_nulls)
+        return _equi_join(left, F.broadcast(right), keys, how, match_nulls)
     return _salted_join(left, right, keys, how, match_nulls, _hot_keys(left, keys), {})
 
 
@@ -44,7 +48,7 @@ def balanced_join(
     """A 'left' or 'inner' join on like-named keys that may repeat, and be hot, on either side.
 
     The result has the left columns, then the right ones without the keys. A right side under the session's
-    broadcast threshold is broadcast by Spark, which makes skew harmless. Otherwise the keys are counted first, the
+    broadcast threshold is broadcast, which makes skew harmless. Otherwise the keys are counted first, the
     rows of each hot key are split into pieces, and only their partners are copied, once per piece. Adaptive
     execution cannot be left to do that: it splits neither a side that an aggregate has already partitioned nor the
     right side of a left join.
@@ -52,7 +56,7 @@ def balanced_join(
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     if _fits_broadcast(right):
-        return _equi_join(left, right, keys, how, match_nulls)
+        return _equi_join(left, F.broadcast(right), keys, how, match_nulls)
     if not match_nulls:
         for key in keys:
             right = right.where(column(key).isNotNull())
@@ -65,7 +69,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    aliases = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
+    aliases = {key: f"_right_key_{number}" for number, key in enumerate(month_last(keys))}
     pairs = [(column(key), F.col(alias)) for key, alias in aliases.items()]
     condition = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

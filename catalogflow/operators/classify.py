@@ -36,7 +36,7 @@ def main_category(models: Column, taxonomy: Taxonomy) -> Column:
         for text, label in taxonomy.label_of.items()
     }
     exact = constant(exact_matches, "map<string, struct<category_label: string, matched_by: string>>")
-    categories = _categories(taxonomy)
+    categories = constant([each._asdict() for each in taxonomy.categories], "array<struct<label: string, name: string>>")
 
     def first_mentioned(item: Column) -> Column:
         mentioned = F.filter(categories, lambda each: item.contains(each["label"]) | item.contains(each["name"]))
@@ -53,13 +53,9 @@ def main_category(models: Column, taxonomy: Taxonomy) -> Column:
 
 def classify(rankings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """`complete_models`, plus category_label and matched_by, with multi_model_info replaced by the complete list."""
-    completed = complete_models(rankings, taxonomy).withColumn("_main", main_category(F.col("models"), taxonomy))
-    derived = {
-        "multi_model_info": list_cell("models"),
-        "category_label": F.col("_main.category_label"),
-        "matched_by": F.col("_main.matched_by"),
-    }
-    return completed.withColumns(derived).drop("_main")
+    # Unpacked by a generator, the result is computed once; otherwise a filter on it would repeat the whole expression.
+    main = F.inline(F.array(main_category(F.col("models"), taxonomy)))
+    return complete_models(rankings, taxonomy).select("*", main).withColumn("multi_model_info", list_cell("models"))
 
 
 def model_flag(models: Column, category: Category) -> Column:
@@ -69,7 +65,11 @@ def model_flag(models: Column, category: Category) -> Column:
 
 def supported_labels(models: Column, taxonomy: Taxonomy) -> Column:
     """The labels whose `model_flag` is 1, in taxonomy order."""
-    return F.filter(_categories(taxonomy), lambda category: F.array_contains(models, category["name"]))["label"]
+    categories = taxonomy.categories
+    sharing = {name: [other.label for other in categories if other.name == name] for _, name, _ in categories if name}
+    labels_of = constant(sharing, "map<string, array<string>>")
+    found = F.flatten(F.transform(models, lambda name: F.coalesce(labels_of[name], F.array())))
+    return F.array_intersect(constant(taxonomy.labels, "array<string>"), found)
 
 
 def fold_flags(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -77,8 +77,3 @@ def fold_flags(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     flags = taxonomy.flag_columns
     labels = F.array(*(F.when(column(name) == 1, category.label) for name, category in flags.items()))
     return rows.withColumn("flagged", F.array_compact(labels.cast("array<string>"))).drop(*flags)
-
-
-def _categories(taxonomy: Taxonomy) -> Column:
-    lines = [{"label": label, "name": name} for label, name, _ in taxonomy.categories]
-    return constant(lines, "array<struct<label: string, name: string>>")

@@ -1,6 +1,6 @@
 """From fetched system pages to attribute maps, accepted records and the wide info table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from catalogflow.columns import KNOWN_ATTRIBUTES, MONTH, NAME_ATTRIBUTE, snake_c
 from catalogflow.functions.fetches import FETCH_ORDER, USABLE, fetch_verdict
 from catalogflow.functions.html_tables import ATTRIBUTE_TEXTS_TYPE, attribute_reader, read_tables
 from catalogflow.functions.text import constant
-from catalogflow.operators.balance import spread
+from catalogflow.operators.balance import balanced_join
 from catalogflow.operators.keyed import earliest_per_key, latest_per_key
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import small_frame
@@ -23,6 +23,13 @@ SIDE_TEXT_ATTRIBUTES = ("license",)
 _RECORD_COLUMNS = (MONTH, "system_name", *FETCH_ORDER)
 
 
+def requested_pages(pages: DataFrame, requests: DataFrame | Mapping[str, str]) -> DataFrame:
+    """The pages that were asked for, each with the name it should show, from (db_name, url) rows or a dict."""
+    if not isinstance(requests, DataFrame):
+        requests = small_frame(pages.sparkSession, requests.items(), "db_name string, url string")
+    return balanced_join(pages.drop("db_name"), requests.select("db_name", "url").distinct(), ["url"], "inner")
+
+
 def read_attributes(
     pages: DataFrame, table_class: str = INFO_TABLE_CLASS, side_text_of: Iterable[str] = SIDE_TEXT_ATTRIBUTES
 ) -> DataFrame:
@@ -39,7 +46,7 @@ def parse_info_pages(pages: DataFrame, table_class: str = INFO_TABLE_CLASS) -> D
     The reason is null if the page shows the system it was requested for (db_name). Otherwise it is 'unusable',
     'no_table', 'no_name' or 'name_mismatch'.
     """
-    judged = spread(pages).withColumn("usable", fetch_verdict() == USABLE)
+    judged = pages.withColumn("usable", fetch_verdict() == USABLE)
     usable_html = judged.withColumn("html", F.when(F.col("usable"), F.col("html"))).drop("http_status")
     found_name = F.col("found_name")
     reason = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from catalogflow.columns import column
+from catalogflow.columns import column, month_last
 from catalogflow.functions.text import has_text, name_key
 
 
@@ -16,7 +16,8 @@ class DuplicateKeyError(ValueError):
 
 def by_name_key(rows: DataFrame, name: str = "dbms") -> DataFrame:
     """The rows that have a name, with the column `name` replaced by its name key."""
-    return rows.where(has_text(name)).withColumn(name, name_key(name))
+    # Declared never null, the key is not computed a second time for the null checks that Spark adds before joins.
+    return rows.where(has_text(name)).withColumn(name, F.coalesce(name_key(name), F.lit("")))
 
 
 def latest_per_key(
@@ -46,11 +47,12 @@ def _pick(
 ) -> DataFrame:
     columns = [name for name in columns if name not in keys]
     position = column(order[0]) if len(order) == 1 else F.struct(*map(column, order))
-    groups = rows.groupBy(*map(column, keys))
+    groups = rows.groupBy(*map(column, month_last(keys)))
     named_totals = [total.alias(name) for name, total in totals.items()]
     if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in columns):
         # Plain numbers fit a hash aggregate; wrapped in a struct they would force a sort.
-        return groups.agg(*(best(column(name), position).alias(name) for name in columns), *named_totals)
+        picked = groups.agg(*(best(column(name), position).alias(name) for name in columns), *named_totals)
+        return picked.select(*map(column, [*keys, *columns]), *totals)
     picked = groups.agg(best(F.struct(*map(column, columns)), position).alias("_picked"), *named_totals)
     return picked.select(*map(column, keys), "_picked.*", *totals)
 

@@ -39,23 +39,14 @@ def term_hasher(size: int = HASH_SIZE) -> HashingTF:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
 
 
-def label_chances(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `chances`, a map from each label to its probability given the row's `terms`; null without a model."""
-    if model is None:
-        return rows.withColumn("chances", F.lit(None).cast("map<string, double>"))
-    labels = model.stages[-1].getLabels()
-    probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(labels))
-    chances = F.map_from_arrays(constant(labels, "array<string>"), probabilities)
-    return model.transform(rows).select(*rows.columns, chances.alias("chances"))
-
-
 def cross_fit(examples: DataFrame, classifier: ProbabilisticClassifier) -> tuple[DataFrame, PipelineModel | None]:
     """Score every row of (system_name, terms, known_label) by a model that never saw its label.
 
     Labelled systems are dealt into folds by name, and each fold is scored by a model of the others, so accuracy on
-    them is a fair estimate. The rest are scored by a model of all labels, which is returned too.
+    them is a fair estimate. The rest are scored by a model of all labels, which is returned too. The score is
+    `chances`, a map from label to probability, and is null where there was nothing to learn from.
     """
-    examples = materialize(examples)
+    examples = materialize(term_hasher().transform(examples).drop("terms"))
     fold, label_counts = _deal_folds(examples)
     held_out = [*sorted({row.fold for row in label_counts}), None]
 
@@ -64,8 +55,8 @@ def cross_fit(examples: DataFrame, classifier: ProbabilisticClassifier) -> tuple
         return _train(examples.where(fold.isNotNull() & ~fold.eqNullSafe(number)), labels, classifier)
 
     models = concurrently(examples.sparkSession, *(partial(train_without, number) for number in held_out))
-    scored = [label_chances(examples.where(fold.eqNullSafe(number)), model) for number, model in zip(held_out, models)]
-    return reduce(DataFrame.union, scored).drop("terms"), models[-1]
+    scored = [_score(examples.where(fold.eqNullSafe(number)), model) for number, model in zip(held_out, models)]
+    return reduce(DataFrame.union, scored).drop("features"), models[-1]
 
 
 def _deal_folds(examples: DataFrame) -> tuple[Column, list[Row]]:
@@ -81,13 +72,23 @@ def _deal_folds(examples: DataFrame) -> tuple[Column, list[Row]]:
 def _train(examples: DataFrame, labels: list[str], classifier: ProbabilisticClassifier) -> PipelineModel | None:
     if not labels:
         return None
-    hasher = term_hasher()
     label_index = F.array_position(constant(labels, "array<string>"), F.col("known_label")) - 1
-    fitted = classifier.copy().fit(hasher.transform(examples).select("features", label_index.alias("label")))
+    fitted = classifier.copy().fit(examples.select("features", label_index.alias("label")))
     if isinstance(fitted, HasTrainingSummary):
         # The summary holds on to the session, which Spark 4.1 cannot send to a task once it has observed any metric.
         fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([hasher, fitted, IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels)])
+    decoder = IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels)
+    return PipelineModel([term_hasher(), fitted, decoder])
+
+
+def _score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    if model is None:
+        return rows.withColumn("chances", F.lit(None).cast("map<string, double>"))
+    _, classifier, decoder = model.stages
+    labels = decoder.getLabels()
+    probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(labels))
+    chances = F.map_from_arrays(constant(labels, "array<string>"), probabilities)
+    return classifier.transform(rows).select(*rows.columns, chances.alias("chances"))
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:

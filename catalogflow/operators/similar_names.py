@@ -9,11 +9,13 @@ of the length, so long names are cut into three parts instead, one of which must
 "Pass-Join", 2011).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.operators.balance import spread
+
 MAX_EDITS = 2
 LONG_NAME = 40
 
@@ -31,12 +33,12 @@ def close_pairs(old: DataFrame, new: DataFrame, within: Sequence[str]) -> DataFr
     )
 
     def signed(names: DataFrame, name: str, signatures: Column) -> DataFrame:
-        lowered = names.withColumn("_text", F.lower(name))
+        lowered = spread(names).withColumn("_text", F.lower(name))
         return lowered.select(*within, name, F.explode(F.array_distinct(signatures)).alias("_signature"))
 
     # Spark's size estimate does not see that signatures multiply the rows, so it must not choose a broadcast.
     candidates = signed(old, "old_name", old_signatures).join(
-        signed(new, "new_name", new_signatures).hint("merge"), [*within, "_signature"]
+        signed(new, "new_name", new_signatures).hint("merge"), ["_signature", *within]
     )
     return (
         candidates.drop("_signature")
@@ -46,20 +48,19 @@ def close_pairs(old: DataFrame, new: DataFrame, within: Sequence[str]) -> DataFr
     )
 
 
-def _for_each(first: Column | int, last: Column | int, make) -> Column:
+def _for_each(first: Column | int, last: Column | int, make: Callable[[Column], Column]) -> Column:
     return F.transform(F.sequence(F.lit(first), F.lit(last)), make)
 
 
-def _without(text: Column, position: Column) -> Column:
-    """The text without its character at `position`, counted from 1; position 0 deletes nothing."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def _deleting_one(text: Column, start: Column | int) -> Column:
+    """The text without each of its characters from `start` on, and lastly, deleting past its end, the text itself."""
+    end = F.length(text) + 1
+    return _for_each(F.least(F.lit(start), end), end, lambda position: F.overlay(text, F.lit(""), position, 1))
 
 
 def _remainders(text: Column) -> Column:
-    def after_deleting(second: Column) -> Column:
-        return _for_each(0, F.greatest(second - 1, F.lit(0)), lambda first: F.xxhash64(_without(_without(text, second), first)))
-
-    return F.flatten(_for_each(0, F.length(text), after_deleting))
+    shortened = F.transform(_deleting_one(text, 1), lambda rest, index: _deleting_one(rest, index + 1))
+    return F.transform(F.flatten(shortened), lambda remainder: F.xxhash64(remainder))
 
 
 def _part(text: Column, length: Column, number: Column, shift: Column | int) -> Column:

@@ -13,7 +13,7 @@ from catalogflow.operators.keyed import by_name_key, latest_per_key
 
 def ranked_systems(rankings: DataFrame, columns: Sequence[str], *, per_list: bool = False) -> DataFrame:
     """`columns` per month and name key, or per month, list and name key."""
-    keys = [MONTH, "ranking_id", "dbms"] if per_list else [MONTH, "dbms"]
+    keys = [MONTH, "dbms", "ranking_id"] if per_list else [MONTH, "dbms"]
     return latest_per_key(by_name_key(rankings), keys, ["row_id"], columns)
 
 

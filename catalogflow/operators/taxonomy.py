@@ -50,16 +50,21 @@ class Taxonomy:
         lines = [(*category, line_no) for line_no, category in enumerate(self.categories, start=1)]
         return small_frame(spark, lines, "category_label string, category_name string, origin string, line_no bigint")
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels in order."""
+        return [category.label for category in self.categories]
+
     @property
     def flag_columns(self) -> dict[str, Category]:
         """Each category under the name of its flag column, numbered where two labels differ only in spelling."""
-        return dict(zip(unique_names(flag_column(category.label) for category in self.categories), self.categories))
+        return dict(zip(unique_names(map(flag_column, self.labels)), self.categories))
 
     @property
     def label_of(self) -> dict[str, str]:
         """The label that each name stands for, the last one if it is shared. Any other label stands for itself."""
         by_name = {name: label for label, name, _ in self.categories if name}
-        return {label: label for label, _, _ in self.categories} | by_name
+        return {label: label for label in self.labels} | by_name
 
     def updated(self, matches: Mapping[str, str | None], *, keep_unused: bool = True) -> "Taxonomy":
         """The next taxonomy, given the labels now in use and the name that was matched to each.
@@ -114,12 +119,10 @@ class Matcher:
         return self.fits(self.convert_name(name), self.convert_label(label))
 
 
-def distinct_items(
-    rows: DataFrame, cell: str, alias: str, by: Sequence[str] = (), ignoring: Sequence[str] = ()
-) -> DataFrame:
-    """The different items of a list column. Cells repeat heavily, so each different cell is split only once."""
+def _items(rows: DataFrame, cell: str, alias: str, by: Sequence[str] = (), ignoring: Sequence[str] = ()) -> DataFrame:
+    """The items of a list column. Cells repeat heavily, so each different cell is split only once."""
     cells = rows.select(*by, cell).distinct()
-    return cells.select(*by, F.explode(list_items(cell, ignoring=ignoring)).alias(alias)).distinct()
+    return cells.select(*by, F.explode(list_items(cell, ignoring=ignoring)).alias(alias))
 
 
 def match_labels(
@@ -134,21 +137,19 @@ def match_labels(
     The candidates are the items of multi_model_info in the same group.
     """
     spark = rankings.sparkSession
-    labels_in_use = distinct_items(rankings, "database_model", "category_label", ignoring=ignored)
+    labels_in_use = _items(rankings, "database_model", "category_label", ignoring=ignored).distinct()
     labels = collect_small(labels_in_use, column_limit(spark), "model labels")
     if by:
-        wanted = distinct_items(rankings, "database_model", "category_label", by, ignored)
+        wanted = _items(rankings, "database_model", "category_label", by, ignored)
     else:
         wanted = small_frame(spark, labels, labels_in_use.schema)
 
     name, label = F.col("name"), F.col("category_label")
-    fitting_labels = F.filter(
+    fitting = F.filter(
         constant([row.category_label for row in labels], "array<string>"),
         lambda each: F.array_contains(F.array(*(matcher.accepts(name, each) for matcher in matchers.values())), True),
     )
-    candidates = distinct_items(rankings, "multi_model_info", "name", by).withColumn(
-        "category_label", F.explode(fitting_labels)
-    )
+    candidates = _items(rankings, "multi_model_info", "name", by).withColumn("category_label", F.explode(fitting))
     # A row without a name marks a label as used in its group, so one aggregate does the work of an outer join.
     return (
         wanted.unionByName(candidates, allowMissingColumns=True)

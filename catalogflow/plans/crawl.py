@@ -11,6 +11,7 @@ from catalogflow.functions.months import month_at, month_index, month_stamp, shi
 from catalogflow.operators.balance import lookup_join
 from catalogflow.operators.ordering import number_rows, sum_before
 from catalogflow.sources.inputs import read_table
+from catalogflow.sources.workspace import materialize
 
 
 def page_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +29,29 @@ def page_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.unionByName(info).distinct()
 
 
+def _ranked_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's distinct pairs of name and info page: what the crawler is to fetch."""
+    return (
+        read_table(spark, data_dir, "ranking_rows")
+        .dropna(subset=["dbms", "dbms_insitelink"])
+        .groupBy("dbms", F.col("dbms_insitelink").alias("url"), MONTH)
+        .agg(F.min("row_id").alias("first_row"), F.max("score").alias("score"))
+    )
+
+
+def _stored_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "info_records").select(F.col("system_name").alias("dbms"), MONTH).distinct()
+
+
 def pending_fetch_batches(spark: SparkSession, data_dir: str, *, batch_size: int = 20) -> DataFrame:
     """List each month's ranked systems that have no info record, in ranking order and in batches for the crawler.
 
     `attempts` is how often the system's page has been fetched for that month already.
     """
-    links = (
-        read_table(spark, data_dir, "ranking_rows")
-        .dropna(subset=["dbms", "dbms_insitelink"])
-        .groupBy(MONTH, "dbms", F.col("dbms_insitelink").alias("url"))
-        .agg(F.min("row_id").alias("first_row"))
-    )
-    stored = read_table(spark, data_dir, "info_records").select(MONTH, F.col("system_name").alias("dbms")).distinct()
     fetches = read_table(spark, data_dir, "info_pages")
     attempts = fetches.groupBy(MONTH, "url").agg(F.count_distinct("fetch_id").alias("attempts"))
-
-    queue = number_rows(lookup_join(links, stored, [MONTH, "dbms"], "anti"), [MONTH], ["first_row"], "queue_no")
+    pending = lookup_join(_ranked_links(spark, data_dir), _stored_names(spark, data_dir), ["dbms", MONTH], "anti")
+    queue = number_rows(pending.drop("score"), [MONTH], ["first_row"], "queue_no")
     return lookup_join(queue, attempts, [MONTH, "url"]).select(
         MONTH,
         "dbms",
@@ -54,6 +62,28 @@ def pending_fetch_batches(spark: SparkSession, data_dir: str, *, batch_size: int
     )
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how far the info crawl has come, by number of linked systems and by their popularity.
+
+    A system's progress is 'stored', 'usable' (a good page awaits the ingest), 'failing' or 'not_fetched'.
+    """
+    fetches = read_table(spark, data_dir, "info_pages")
+    pages = fetches.groupBy("url", MONTH).agg(F.bool_or(fetch_verdict() == USABLE).alias("usable"))
+    links = lookup_join(_ranked_links(spark, data_dir), materialize(pages), ["url", MONTH])
+    systems = links.groupBy("dbms", MONTH).agg(F.bool_or("usable").alias("usable"), F.max("score").alias("score"))
+    progress = (
+        F.when(F.col("stored"), "stored")
+        .when(F.col("usable"), "usable")
+        .when(F.isnotnull("usable"), "failing")
+        .otherwise("not_fetched")
+    )
+    return (
+        systems.join(_stored_names(spark, data_dir).withColumn("stored", F.lit(True)), ["dbms", MONTH], "left")
+        .groupBy(MONTH, progress.alias("progress"))
+        .agg(F.count("*").alias("system_count"), F.zeroifnull(F.sum("score")).alias("total_score"))
+    )
+
+
 def fetch_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many tries, and how long, each system page took until a usable copy arrived.
 

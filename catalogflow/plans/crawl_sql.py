@@ -22,6 +22,21 @@ SELECT *, (queue_no - 1) // 20 + 1 AS batch_no,
         WHERE p.snapshot_month = q.snapshot_month AND p.url = q.url) AS attempts
 FROM queue q"""
 
+CRAWL_COVERAGE = f"""
+WITH verdicts AS (SELECT DISTINCT snapshot_month, url AS dbms_insitelink, {FETCH_VERDICT} AS verdict FROM info_pages),
+systems AS (
+    SELECT snapshot_month, dbms, max(score) AS score, count(verdict) AS fetched,
+           count(*) FILTER (verdict = 'usable') AS usable
+    FROM ranking_rows LEFT JOIN verdicts USING (snapshot_month, dbms_insitelink)
+    WHERE dbms IS NOT NULL AND dbms_insitelink IS NOT NULL GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN EXISTS (FROM info_records i WHERE i.snapshot_month = s.snapshot_month AND system_name = dbms)
+                   THEN 'stored' WHEN usable > 0 THEN 'usable' WHEN fetched > 0 THEN 'failing'
+                   ELSE 'not_fetched' END AS progress
+    FROM systems s)
+SELECT snapshot_month, progress, count(*) AS system_count, coalesce(sum(score), 0) AS total_score
+FROM judged GROUP BY ALL"""
+
 FETCH_RETRY_RUNS = f"""
 WITH fetches AS (
     SELECT DISTINCT fetch_id, snapshot_month, url, fetched_at, {FETCH_VERDICT} = 'usable' AS usable FROM info_pages),

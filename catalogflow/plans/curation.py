@@ -17,10 +17,11 @@ from catalogflow.operators.ordering import in_previous_month, number_rows
 from catalogflow.operators.small import in_newest_month, months_in
 from catalogflow.operators.systems import current_labels, labelled_systems, ranked_systems
 from catalogflow.plans.defaults import RUN_MONTH
+from catalogflow.plans.history import system_identities
 from catalogflow.plans.taxonomy import MODEL_COLUMNS, current_taxonomy
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
-from catalogflow.sources.workspace import output_folder
+from catalogflow.sources.workspace import materialize, output_folder
 
 # Curators correct these two on purpose, so their value stands. Everywhere else the newest snapshot is trusted.
 CURATED_FIRST = {"category_label": "oldest", "developer": "oldest"}
@@ -87,8 +88,8 @@ def lost_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     refreshed = catalogue.where(F.col(MONTH).isin(months_in(next_rankings)))
     labelled = labelled_systems(refreshed, ["dbms_insitelink", *MANUAL_COLUMNS]).dropna("all", subset=MANUAL_COLUMNS)
-    lost = labelled.join(ranked.select(MONTH, "dbms").distinct(), [MONTH, "dbms"], "anti")
-    successors = ranked.groupBy(MONTH, "dbms_insitelink").agg(F.min("dbms").alias("successor"))
+    lost = materialize(labelled.join(ranked.select("dbms", MONTH).distinct(), ["dbms", MONTH], "anti"))
+    successors = ranked.groupBy("dbms_insitelink", MONTH).agg(F.min("dbms").alias("successor"))
     return lookup_join(lost, successors, [MONTH, "dbms_insitelink"]).select(
         MONTH, "dbms", "has_github_repo", "github_repo_link", "successor"
     )
@@ -108,12 +109,34 @@ def label_recovery(spark: SparkSession, data_dir: str, *, month: str = RUN_MONTH
     history = older.unionByName(legacy.select("dbms", "entry_id", *MANUAL_COLUMNS), allowMissingColumns=True)
     donors = current_labels(history.dropna(subset="has_github_repo"), [MONTH, *MANUAL_COLUMNS])
 
-    ranked = by_name_key(read_table(spark, data_dir, "ranking_rows", month)).select("dbms").distinct()
     intact = labelled_systems(catalogue.where(F.col(MONTH) == last_month), ["has_github_repo"]).dropna()
-    recovered = donors.join(ranked, "dbms").join(intact, "dbms", "anti")
+    recovered = donors.join(_ranked_names(spark, data_dir, month), "dbms").join(intact, "dbms", "anti")
     return recovered.select("dbms", F.coalesce(MONTH, F.lit("legacy")).alias("recovered_from"), *MANUAL_COLUMNS)
 
 
+def label_transfer(spark: SparkSession, data_dir: str, *, month: str = RUN_MONTH) -> DataFrame:
+    """Offer renamed systems the manual labels of their former names, which a merge by name would lose.
+
+    It covers the systems ranked in `month` that never had has_github_repo under their own name. The labels are those
+    given last to any name that system_identities puts in the same group.
+    """
+    catalogue = read_table(spark, data_dir, "labelled_catalogue").dropna(subset="has_github_repo")
+    labelled = current_labels(catalogue, [MONTH, "entry_id", *MANUAL_COLUMNS])
+    names = materialize(system_identities(spark, data_dir).select("dbms", "group_key").join(labelled, "dbms", "left"))
+    donors = latest_per_key(
+        names.dropna(subset="entry_id").withColumnsRenamed({"dbms": "former_name", MONTH: "labelled_in"}),
+        ["group_key"],
+        ["labelled_in", "entry_id"],
+        ["former_name", "labelled_in", *MANUAL_COLUMNS],
+    )
+    unlabelled = names.where("entry_id IS NULL").join(_ranked_names(spark, data_dir, month), "dbms")
+    return lookup_join(unlabelled.select("dbms", "group_key"), donors, ["group_key"], "inner").drop("group_key")
+
+
+def _ranked_names(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+    return by_name_key(read_table(spark, data_dir, "ranking_rows", month)).select("dbms").distinct()
+
+
 def labelling_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the currently ranked systems that are 'new', 'unlabelled' or have 'no_company', the most popular first."""
     ranked = ranked_systems(in_newest_month(read_table(spark, data_dir, "ranking_rows")), ["score"])

@@ -4,6 +4,7 @@ from catalogflow.columns import EDITABLE_COLUMNS, MANUAL_COLUMNS
 from catalogflow.functions.conflicts import CATALOGUE_MARK
 from catalogflow.functions.months import month_before
 from catalogflow.plans.defaults import RUN_MONTH
+from catalogflow.plans.history_sql import SYSTEM_IDENTITIES
 from catalogflow.plans.sql_parts import CURRENT_LABELS, LABELLED, RANKED, SPACE, each, keyed, shift, trim
 from catalogflow.plans.taxonomy_sql import classification_steps
 
@@ -61,6 +62,15 @@ WHERE has_github_repo IS NOT NULL
                    WHERE snapshot_month = '{month_before(RUN_MONTH)}' AND has_github_repo IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY dbms ORDER BY recovered_from = 'legacy', recovered_from DESC, id DESC) = 1"""
 
+LABEL_TRANSFER = f"""
+WITH identities AS ({SYSTEM_IDENTITIES}),
+labelled AS (FROM {keyed("labelled_catalogue")} WHERE has_github_repo IS NOT NULL)
+SELECT n.dbms, l.dbms AS former_name, snapshot_month AS labelled_in, {each("@", MANUAL_COLUMNS)}
+FROM identities n JOIN identities o USING (group_key) JOIN labelled l ON l.dbms = o.dbms
+WHERE n.dbms IN (SELECT dbms FROM {RANKED} WHERE snapshot_month = '{RUN_MONTH}')
+  AND n.dbms NOT IN (SELECT dbms FROM labelled)
+QUALIFY row_number() OVER (PARTITION BY n.dbms ORDER BY snapshot_month DESC, entry_id DESC) = 1"""
+
 LABELLING_QUEUE = f"""
 WITH waiting AS (
     SELECT dbms, CASE WHEN entry_id IS NULL THEN 'new' WHEN has_github_repo IS NULL THEN 'unlabelled'

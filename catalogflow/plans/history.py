@@ -143,7 +143,7 @@ def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     rankings = read_table(spark, data_dir, "ranking_rows")
     months = months_in(rankings)
     comparable = [month for month in months if month_before(month) in months]
-    keys = ["ranking_id", "dbms"]
+    keys = ["dbms", "ranking_id"]
 
     def move(kind: str, month: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), month.alias(MONTH))

@@ -131,17 +131,18 @@ def monthly_run(
     *,
     month: str = NEXT_RUN_MONTH,
     interval: int = NEXT_RUN_INTERVAL,
+    edited_csv: str | None = None,
     stages: Collection[str] = STAGES,
     publish_taxonomy: bool = True,
     rules: Rules = catalogue.MONTHLY_RULES,
 ) -> DataFrame:
     """Run a whole month: fetched pages to ranking, info, join, recalculation, automerge, fusion and taxonomy.
 
-    The curators' last version lies `interval` months back. A stage that is not in `stages` is read from what it
-    stored under `out_dir` before, so running them one at a time gives the same as running them together. The
-    taxonomy is published last, after the fusion.
+    The curators' last version is `edited_csv`, or else lies `interval` months back. A stage that is not in `stages`
+    is read from what it stored under `out_dir` before, so running them one at a time gives the same as running them
+    together. The taxonomy is published last, after the fusion.
     """
-    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval)
+    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     return MonthlyRun(refresh, rules).run(stages, publish_taxonomy)
 
 
@@ -152,6 +153,7 @@ def monthly_run_restart(
     *,
     month: str = RUN_MONTH,
     interval: int = 1,
+    edited_csv: str | None = None,
     stages: Collection[str] = STAGES[1:],
     publish_taxonomy: bool = True,
     rules: Rules = catalogue.MONTHLY_RULES,
@@ -162,5 +164,5 @@ def monthly_run_restart(
     The ranking stage is off by default; unless it has an output under `out_dir`, that is the month in ranking_rows.
     A half-written output never counts as finished. info_origin tells whether a row's info was 'stored' or 'resumed'.
     """
-    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval)
+    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     return MonthlyRun(refresh, rules, restart=True, batch_size=batch_size).run(stages, publish_taxonomy)

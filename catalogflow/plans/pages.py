@@ -9,9 +9,9 @@ from catalogflow.columns import MONTH, NAME_ATTRIBUTE
 from catalogflow.functions.fetches import FETCH_ORDER, is_challenge
 from catalogflow.functions.text import constant
 from catalogflow.operators import info_pages, ranking_pages
-from catalogflow.operators.balance import lookup_join, spread
+from catalogflow.operators.balance import lookup_join
 from catalogflow.operators.ordering import row_before
-from catalogflow.sources.inputs import read_table
+from catalogflow.sources.inputs import read_pages
 from catalogflow.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def ranking_page_checks(
     For each fetch whose verdict is 'ok' it gives the flattened header, the number of body rows, how many of them
     are ragged, and whether the page's own description confirms that number.
     """
-    parsed = ranking_pages.parse_ranking_pages(read_table(spark, data_dir, "ranking_pages"), table_class)
+    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), table_class)
     return parsed.select(
         "fetch_id",
         "verdict",
@@ -38,13 +38,23 @@ def ranking_cells(
     spark: SparkSession, data_dir: str, *, table_class: str = ranking_pages.RANKING_TABLE_CLASS
 ) -> DataFrame:
     """Extract every cell of every sound ranking page under its flattened heading, whatever columns the page has."""
-    parsed = ranking_pages.parse_ranking_pages(read_table(spark, data_dir, "ranking_pages"), table_class)
+    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), table_class)
     return ranking_pages.table_cells(parsed.where(F.col("verdict") == ranking_pages.OK).dropDuplicates(["fetch_id"]))
 
 
+def ranking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what the ranking ingest would quarantine or warn about, and whether the page has a sound fetch at all.
+
+    A page that has none leaves a hole in its month and must be fetched again.
+    """
+    parsed = materialize(ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking")))
+    pages = parsed.groupBy("url", MONTH).agg(F.bool_or(F.col("verdict") == ranking_pages.OK).alias("has_sound_fetch"))
+    return lookup_join(ranking_pages.page_findings(parsed), pages, ["url", MONTH])
+
+
 def info_attributes(spark: SparkSession, data_dir: str, *, table_class: str = info_pages.INFO_TABLE_CLASS) -> DataFrame:
     """Extract every attribute and value of every usable system page, with the licence's side text."""
-    parsed = info_pages.parse_info_pages(read_table(spark, data_dir, "info_pages"), table_class)
+    parsed = info_pages.parse_info_pages(read_pages(spark, data_dir, "info"), table_class)
     return _with_attributes(parsed).select("fetch_id", F.explode("attributes").alias("attribute_name", "attribute_value"))
 
 
@@ -54,12 +64,12 @@ def _with_attributes(parsed: DataFrame) -> DataFrame:
 
 def attribute_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the info table's growing column list: the known attributes, then new ones in the order first seen."""
-    return info_pages.discover_attributes(info_pages.parse_info_pages(read_table(spark, data_dir, "info_pages")))
+    return info_pages.discover_attributes(info_pages.parse_info_pages(read_pages(spark, data_dir, "info")))
 
 
 def info_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each system page that the ingest refuses, and whether another fetch of that month made up for it."""
-    parsed = info_pages.parse_info_pages(read_table(spark, data_dir, "info_pages"))
+    parsed = info_pages.parse_info_pages(read_pages(spark, data_dir, "info"))
     outcomes = materialize(parsed.drop("attributes", "fetched_at"))
     accepted = outcomes.where("reason IS NULL").select(MONTH, "db_name", F.lit(True).alias("recovered")).distinct()
     rejects = lookup_join(info_pages.rejected_fetches(outcomes), accepted, [MONTH, "db_name"])
@@ -71,7 +81,7 @@ def page_changes(spark: SparkSession, data_dir: str, *, ignored: Sequence[str] =
 
     An absent attribute counts as null. The `ignored` attributes change all the time and would drown the rest.
     """
-    fetches = _with_attributes(info_pages.parse_info_pages(read_table(spark, data_dir, "info_pages")))
+    fetches = _with_attributes(info_pages.parse_info_pages(read_pages(spark, data_dir, "info")))
     versions = fetches.select("url", *FETCH_ORDER, "attributes")
     pairs = row_before(versions, ["url"], FETCH_ORDER, ["fetch_id", "attributes"], "previous")
     old, new = F.col("previous.attributes"), F.col("attributes")
@@ -95,7 +105,7 @@ def broken_page_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     breaks off is left out, so every value given is complete. `damage` is 'cut_off' or 'unclosed_tags', and
     name_matches tells whether the page shows the system that it was requested for.
     """
-    pages = spread(read_table(spark, data_dir, "info_pages"))
+    pages = read_pages(spark, data_dir, "info")
     genuine = pages.where(F.coalesce(F.col("http_status") == 200, F.lit(True)) & ~is_challenge())
     broken = _with_attributes(info_pages.read_attributes(genuine).where(F.col("damage").isNotNull()))
     return broken.select(

@@ -86,7 +86,7 @@ def printed_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the last-month rank and score change that a ranking prints with the snapshot stored a month before."""
     printed = ["row_id", "overall_rank", "score", "rank_last_month", "score_change_month"]
     lines = ranked_systems(read_table(spark, data_dir, "ranking_rows"), printed, per_list=True)
-    stored = in_previous_month(F.struct("row_id", "overall_rank", "score"), ["ranking_id", "dbms"])
+    stored = in_previous_month(F.struct("row_id", "overall_rank", "score"), ["dbms", "ranking_id"])
     unexplained_change = F.abs(F.col("score") - F.col("stored.score") - F.col("score_change_month"))
     checked = lines.withColumn("stored", stored).select(
         "row_id",

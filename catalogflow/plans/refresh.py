@@ -19,11 +19,12 @@ from catalogflow.operators.rules import Rule
 from catalogflow.operators.small import months_in, oldest_month
 from catalogflow.operators.taxonomy import Taxonomy, learn_taxonomy
 from catalogflow.plans.defaults import RUN_MONTH
-from catalogflow.plans.taxonomy import published_taxonomy, stored_taxonomy
 from catalogflow.session import concurrently
 from catalogflow.sources.catalogue_files import write_catalogue
+from catalogflow.sources.imports import catalogue_from_csv
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
+from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
 from catalogflow.sources.workspace import output_folder
 
 Rules = Mapping[str, Rule | str]
@@ -38,6 +39,7 @@ class Refresh:
     out_dir: str
     month: str
     interval: int = 1
+    edited_csv: str | None = None
 
     def table(self, name: str) -> MonthlyTable:
         """One of the monthly tables under `out_dir`."""
@@ -49,8 +51,12 @@ class Refresh:
 
     @cached_property
     def last_labelled(self) -> DataFrame:
-        """The curators' last version, `interval` months back. It is only ever read."""
-        return read_table(self.spark, self.data_dir, "labelled_catalogue", month_before(self.month, self.interval))
+        """The curators' last version, which is only ever read: `edited_csv`, or that of `interval` months back."""
+        last_month = month_before(self.month, self.interval)
+        if self.edited_csv is None:
+            return read_table(self.spark, self.data_dir, "labelled_catalogue", last_month)
+        stored = Taxonomy.from_frame(stored_taxonomy(self.spark, self.data_dir, self.out_dir))
+        return catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
 
     def learn_taxonomy(self, rankings: DataFrame) -> Taxonomy:
         """The stored taxonomy, updated by this month's rankings."""
@@ -106,6 +112,7 @@ def automerge(
     *,
     month: str = RUN_MONTH,
     interval: int = 1,
+    edited_csv: str | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
 ) -> DataFrame:
     """Merge a month's snapshot into the last labelled table: fresh facts, kept manual labels, derived categories.
@@ -113,7 +120,7 @@ def automerge(
     Writes `automerged`, with one 0/1 column per label and month-stamped score and rank, and `taxonomy_updated`.
     Systems that are no longer ranked vanish.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval)
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     merged, taxonomy = _merge_stored_snapshot(run, rules)
     return fold_flags(run.store_merged(merged, taxonomy), taxonomy)
 
@@ -125,14 +132,16 @@ def refresh_catalogue(
     *,
     month: str = RUN_MONTH,
     interval: int = 1,
+    edited_csv: str | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
 ) -> DataFrame:
     """Make a month's table for curators: automerge, fuse with their last edits, and mark each conflict in its cell.
 
     The automerge alone would overwrite a hand-corrected fact; the fusion keeps both values for a curator to choose.
-    The table is written as CSV, and only then is the updated taxonomy published. A rerun replaces the month.
+    The table is written as CSV, and only then is the updated taxonomy published. A rerun replaces the month. Next
+    month, `edited_csv` can name those files, as the curators left them, in place of labelled_catalogue.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval)
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     merged, taxonomy = _merge_stored_snapshot(run, rules)
     labelled = run.store_labelled(run.store_merged(merged, taxonomy), taxonomy)
     run.publish(taxonomy)
@@ -146,13 +155,14 @@ def refresh_conflict_summary(
     *,
     month: str = RUN_MONTH,
     interval: int = 1,
+    edited_csv: str | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
 ) -> DataFrame:
     """Size the curators' work before a refresh: per column, how many cells agree, conflict or have only one side.
 
     It writes nothing; `out_dir` is only where a published taxonomy is looked for.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval)
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     merged, taxonomy = _merge_stored_snapshot(run, rules, add_flags=False)
     return catalogue.pair_with_labelled(merged, run.last_labelled, taxonomy, "inner").summary()
 

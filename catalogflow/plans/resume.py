@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import PROFILE_COLUMNS
 from catalogflow.operators import info_pages
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import lookup_join, spread
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import collect_small
 from catalogflow.operators.systems import described_systems
@@ -60,7 +60,7 @@ class InfoResume:
         pending = materialize(pending)
         for first, last in _id_ranges(pending, batch_size):
             in_batch = F.col("fetch_id").between(first, last)
-            yield lookup_join(self.pages.where(in_batch), pending.where(in_batch), ["fetch_id"], "semi")
+            yield lookup_join(spread(self.pages.where(in_batch)), pending.where(in_batch), ["fetch_id"], "semi")
 
     def save_batch(self, pages: DataFrame) -> None:
         """Examine the pages and record the outcome of each."""

@@ -13,10 +13,10 @@ from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.learning import cell_terms, cross_fit, held_out_accuracy, term_hasher, words
 from catalogflow.operators.systems import current_labels
 from catalogflow.operators.taxonomy import Taxonomy
-from catalogflow.plans.taxonomy import stored_taxonomy
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import write_table
+from catalogflow.sources.taxonomies import stored_taxonomy
 from catalogflow.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def suggest_category(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The model is naive Bayes on the words of each system's latest description. It is saved under `category`, with
     its accuracy on systems that it was not trained on.
     """
-    labels = [category.label for category in Taxonomy.from_frame(stored_taxonomy(spark, data_dir)).categories]
+    labels = Taxonomy.from_frame(stored_taxonomy(spark, data_dir)).labels
     systems = _examples(spark, data_dir, ["description"], "category_label", labels).dropna(subset="description")
     examples = systems.select("system_name", "known_label", words("description").alias("terms"))
     # Most hash slots are empty, so the usual smoothing of 1 would drown the small categories.

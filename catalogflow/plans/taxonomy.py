@@ -1,6 +1,5 @@
 """Jobs that keep the taxonomy of database models and classify ranking rows by it."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,11 @@ from catalogflow.operators.balance import spread
 from catalogflow.operators.classify import classify, fold_flags, model_flag
 from catalogflow.operators.small import collect_small, column_limit, months_in, small_frame
 from catalogflow.operators.taxonomy import FILLER_LABEL, Matcher, Taxonomy, learn_taxonomy, match_labels
-from catalogflow.sources import files
-from catalogflow.sources.inputs import read_table, table_path
-from catalogflow.sources.tables import MonthlyTable, VersionedTable, write_table
+from catalogflow.sources.inputs import read_table
+from catalogflow.sources.tables import MonthlyTable, write_table
+from catalogflow.sources.taxonomies import published_taxonomy, starter_taxonomy, stored_taxonomy
 from catalogflow.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 MODEL_COLUMNS = ("database_model", "multi_model_info")
 
 # The ways of mapping labels that label_mapping_options compares unless it is given others.
@@ -30,21 +27,6 @@ MAPPING_OPTIONS = {
 }
 
 
-def published_taxonomy(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The working copy of the taxonomy, which jobs publish to and later runs start from."""
-    return VersionedTable(spark, f"{out_dir}/taxonomy")
-
-
-def stored_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The taxonomy last published under `out_dir`, else category_labels, else the starter list."""
-    if out_dir is not None and (published := published_taxonomy(spark, out_dir)).current_version() is not None:
-        return published.read()
-    if files.exists(spark, table_path(data_dir, "category_labels")):
-        return read_table(spark, data_dir, "category_labels")
-    log.warning("no taxonomy is stored; starting from the starter list")
-    return read_table(spark, data_dir, "starter_labels")
-
-
 def current_taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
     """The stored taxonomy, brought up to date with all rankings."""
     return learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored_taxonomy(spark, data_dir))
@@ -106,7 +88,7 @@ def taxonomy_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     published = published_taxonomy(spark, output_folder(spark, out_dir))
     is_first = published.current_version() is None
-    stored = read_table(spark, data_dir, "starter_labels") if is_first else published.read()
+    stored = starter_taxonomy(spark, data_dir) if is_first else published.read()
     taxonomy = learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored)
     return _numbered(published.publish(taxonomy.to_frame(spark)), "category_label", "category_name", "origin")
 
@@ -175,7 +157,7 @@ def model_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def unmapped_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the model texts that the stored taxonomy does not know, with the labels they mention, so it can be extended."""
     stored = Taxonomy.from_frame(stored_taxonomy(spark, data_dir))
-    labels = constant([category.label for category in stored.categories], "array<string>")
+    labels = constant(stored.labels, "array<string>")
     usages = (
         read_table(spark, data_dir, "ranking_rows")
         .groupBy("dbms", *MODEL_COLUMNS)

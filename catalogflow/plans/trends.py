@@ -44,12 +44,12 @@ def model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     taxonomy = current_taxonomy(spark, data_dir)
     completed = complete_models(_model_combinations(spark, data_dir), taxonomy)
-    labels = F.sort_array(supported_labels(F.col("models"), taxonomy))
+    labels = supported_labels(F.col("models"), taxonomy)
     label_sets = completed.groupBy(MONTH, labels.alias("labels")).agg(F.sum("systems").alias("systems"))
     # A label is also paired with itself, which counts its systems in the same pass. The taxonomy bounds the pairs.
     counts = (
-        label_sets.select("*", F.posexplode("labels").alias("index", "label_a"))
-        .withColumn("label_b", F.explode(F.slice("labels", F.col("index") + 1, F.size("labels"))))
+        label_sets.select("*", F.posexplode(F.sort_array("labels")).alias("index", "label_a"))
+        .withColumn("label_b", F.explode(F.slice(F.sort_array("labels"), F.col("index") + 1, F.size("labels"))))
         .groupBy(MONTH, "label_a", "label_b")
         .agg(F.sum("systems").alias("both_count"))
     )
@@ -104,7 +104,7 @@ def release_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_movers(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
     """Name each list's biggest score gainers and losers of every month, by stored scores and not the printed change."""
     lines = ranked_systems(read_table(spark, data_dir, "ranking_rows"), ["score"], per_list=True)
-    change = F.round(F.col("score") - in_previous_month("score", ["ranking_id", "dbms"]), 2)
+    change = F.round(F.col("score") - in_previous_month("score", ["dbms", "ranking_id"]), 2)
     moves = lines.withColumn("score_change", change).where("score_change != 0")
     by_size = Window.partitionBy(MONTH, "ranking_id", "direction").orderBy(F.abs("score_change").desc(), "dbms")
     # Spark applies a limit on row_number in every task before the shuffle, so a huge list sends few rows on.

@@ -1,25 +1,27 @@
 """The few file-system questions that the tables ask, answered by Hadoop so that any storage Spark can read works."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once a write to it has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop FileSystem and Path for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -27,11 +29,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When writing the folder was completed, in epoch milliseconds. None if it is missing or half-written."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that the folder is complete, unless Spark has done so."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.createNewFile(marker)

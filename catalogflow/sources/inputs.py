@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS, MONTH
+from catalogflow.operators.balance import spread
 
 TAXONOMY_SCHEMA = "category_label string, category_name string, line_no bigint"
 
@@ -50,6 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str, month: str | None
     return rows if month is None else rows.where(F.col(MONTH) == month)
 
 
+def read_pages(spark: SparkSession, data_dir: str, kind: str, month: str | None = None) -> DataFrame:
+    """The fetched 'ranking' or 'info' pages, in enough partitions for every core to parse some."""
+    return spread(read_table(spark, data_dir, f"{kind}_pages", month))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of the files that arrive in it, a bounded number per batch."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)

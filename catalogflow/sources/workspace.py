@@ -3,11 +3,18 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogflow.sources.files import locate
+
 log = logging.getLogger(__name__)
 
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names. Only a single-machine session may go without one."""
@@ -38,9 +45,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder and go on from there.
 
     Unlike a cache the table outlives a lost executor, cuts the lineage, lets each reader prune columns and tells
-    the optimizer its true size.
+    the optimizer its true size. It is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, "scratch")
     rows.write.parquet(folder)
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
+    _scratch_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that this thread made with `materialize` inside. For work that never ends."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.fetches import USABLE, fetch_verdict
 from catalogflow.operators import info_pages, ranking_pages
+from catalogflow.operators.balance import spread
 from catalogflow.operators.keyed import latest_per_key
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
 from catalogflow.session import concurrently
@@ -32,7 +33,7 @@ def stream_info_ingest(
     rejects = VersionedTable(spark, f"{folder}/quarantine")
 
     def ingest(pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(info_pages.parse_info_pages(pages))
+        parsed = materialize(info_pages.parse_info_pages(spread(pages)))
         records = info_pages.one_record_per_system(info_pages.accepted_fetches(parsed))
         concurrently(
             spark,
@@ -62,7 +63,7 @@ def stream_ranking_ingest(
     findings = VersionedTable(spark, f"{folder}/quarantine")
 
     def ingest(pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(ranking_pages.parse_ranking_pages(pages))
+        parsed = materialize(ranking_pages.parse_ranking_pages(spread(pages)))
         concurrently(
             spark,
             lambda: table.upsert(ranking_pages.current_pages(parsed), batch_id),

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from catalogflow.sources.workspace import scratch_scope
+
 FILES_PER_BATCH = 1000
 
 
@@ -21,9 +23,14 @@ def run_stream(
     running. A batch that was interrupted is delivered again under the same number, so handlers write under that
     number, which makes the result exactly-once.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=poll_every) if poll_every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(handle_batch).start()
+    query = writer.foreachBatch(handle_and_tidy).start()
     try:
         query.awaitTermination()
     finally:

@@ -28,6 +28,19 @@ def test_ranking_cells(spark, data_dir):
     assert_rows(pages.ranking_cells(spark, data_dir), expected)
 
 
+def test_ranking_rejects(spark, data_dir):
+    fetches = naive_pages.ranking_fetches(data_dir)
+    sound = {(fetch["snapshot_month"], fetch["url"]) for fetch in fetches if fetch["verdict"] == "ok"}
+    expected = []
+    for fetch in fetches:
+        month, url, findings = fetch["snapshot_month"], fetch["url"], [(None, fetch["verdict"], True)]
+        if fetch["verdict"] == "ok":
+            findings = [(no, "ragged_row", True) for no in range(1, fetch["body_rows"] + 1) if no not in fetch["lines"]]
+            findings += [] if fetch["count_ok"] else [(None, "row_count_mismatch", False)]
+        expected += [(month, fetch["fetch_id"], url, *finding, (month, url) in sound) for finding in findings]
+    assert_rows(pages.ranking_rejects(spark, data_dir), expected)
+
+
 def test_info_attributes(spark, data_dir):
     expected = [(f["fetch_id"], *pair) for f in naive_pages.info_fetches(data_dir) for pair in f["attributes"].items()]
     assert_rows(pages.info_attributes(spark, data_dir), expected)

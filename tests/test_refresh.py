@@ -9,8 +9,8 @@ from catalogflow.operators.catalogue import MONTHLY_RULES
 from catalogflow.plans import refresh, refresh_sql
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
 from catalogflow.plans.monthly import STAGES, monthly_run, monthly_run_restart
-from catalogflow.plans.taxonomy import published_taxonomy
 from catalogflow.sources.tables import MissingOutputError, MonthlyTable
+from catalogflow.sources.taxonomies import published_taxonomy
 from tests.support import naive_pages
 from tests.support.compare import assert_matches_sql, assert_rows, connect, csv_lines, rows_of
 from tests.support.tables import load, write_tables

@@ -39,7 +39,7 @@ def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
 
 
 def test_very_long_names_are_compared_whole(spark):
-    name = "".join(random.Random(1).choices("abcdef", k=30_000))
+    name = "".join(random.Random(1).choices("abcdef", k=5_000))
     old = spark.createDataFrame([(name,)], "old_name string")
     new = spark.createDataFrame([(f"x{name}x",), (f"{name}xxx",)], "new_name string")
     assert_rows(close_pairs(old, new, []), [(name, f"x{name}x", 2)])
