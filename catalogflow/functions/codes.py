@@ -12,7 +12,7 @@ def _code(text: Column | str, yes: str, no: str) -> Column:
 
 
 def license_code(text: Column | str) -> Column:
-    """'Y' for open source and 'N' for commercial. Other wording stays, in lower case, for a curator to judge."""
+    """'Y' for open source and 'N' for commercial. Other wording stays, in lower case, for a curator to decide."""
     return _code(text, yes="open source", no="commercial")
 
 

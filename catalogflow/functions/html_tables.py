@@ -190,7 +190,9 @@ def _attribute_texts(table: Table, side_text_of: frozenset[str]) -> tuple:
     return list(values.items()), table.damage
 
 
-def read_tables(pages: DataFrame, class_word: str, texts_of: Callable[[Table], tuple | None], as_type: str) -> DataFrame:
+def read_tables(
+    pages: DataFrame, class_word: str, texts_of: Callable[[Table], tuple | None], as_type: str
+) -> DataFrame:
     """Replace the column `html` by `table`: what `texts_of` takes from each page's table, null if there is none."""
     texts_type = DataType.fromDDL(as_type)
     arrow_type = to_arrow_type(texts_type)

@@ -1,4 +1,4 @@
-"""Numbers read from printed or hand-typed text. What does not fit gives null; no cast raises or rounds."""
+"""Numbers read from printed or hand-typed text. What does not fit gives null, never an error or a guess."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

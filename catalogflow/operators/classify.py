@@ -36,7 +36,8 @@ def main_category(models: Column, taxonomy: Taxonomy) -> Column:
         for text, label in taxonomy.label_of.items()
     }
     exact = constant(exact_matches, "map<string, struct<category_label: string, matched_by: string>>")
-    categories = constant([each._asdict() for each in taxonomy.categories], "array<struct<label: string, name: string>>")
+    lines = [{"label": label, "name": name} for label, name, _ in taxonomy.categories]
+    categories = constant(lines, "array<struct<label: string, name: string>>")
 
     def first_mentioned(item: Column) -> Column:
         mentioned = F.filter(categories, lambda each: item.contains(each["label"]) | item.contains(each["name"]))

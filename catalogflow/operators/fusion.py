@@ -30,8 +30,9 @@ class Pairing:
         columns = self.columns if columns is None else columns
         if unknown := [name for name in columns if name not in self.columns]:
             raise ValueError(f"neither table has the column {', '.join(unknown)}")
-        cells = {name: fuse_cells(*self.shared[name], mark) if name in self.shared else column(name) for name in columns}
-        return self.rows.select(*(cell.alias(name) for name, cell in {**cells, **extra}.items()))
+        fused = {name: fuse_cells(new, old, mark) for name, (new, old) in self.shared.items() if name in columns}
+        cells = [fused[name].alias(name) if name in fused else column(name) for name in columns]
+        return self.rows.select(*cells, *(value.alias(name) for name, value in extra.items()))
 
     def conflict_count(self) -> Column:
         """How many of a row's shared cells hold two different values."""

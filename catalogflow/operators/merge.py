@@ -43,8 +43,9 @@ def merge_tables(
     """
     rules = {name: as_rule(name, rule) for name, rule in rules.items()}
     if taxonomy and add_flags:
-        unruled = [name for name, category in taxonomy.flag_columns.items() if not {name, category.label} & rules.keys()]
-        rules |= dict.fromkeys(unruled, Rule("recalc", source="multi_model_info"))
+        for name, category in taxonomy.flag_columns.items():
+            if category.label not in rules:
+                rules.setdefault(name, Rule("recalc", source="multi_model_info"))
 
     merged = new.select(*carry, *(value.alias(name) for name, value in _new_values(new, old, rules).items()))
     for key in dict.fromkeys(rule.reuse_on for rule in rules.values() if rule.reuse_on):
@@ -132,7 +133,8 @@ def _calculate_flags(merged: DataFrame, rules: dict[str, Rule], taxonomy: Taxono
     sources = dict.fromkeys(rule.source for rule in flag_rules.values())
     items = {source: f"_items_{number}" for number, source in enumerate(sources)}
     flags = {
-        _target(name, rule): model_flag(F.col(items[rule.source]), categories[name]) for name, rule in flag_rules.items()
+        _target(name, rule): model_flag(F.col(items[rule.source]), categories[name])
+        for name, rule in flag_rules.items()
     }
     split_once = merged.withColumns({alias: list_items(column(source)) for source, alias in items.items()})
     return split_once.withColumns(flags).drop(*items.values())

@@ -96,11 +96,8 @@ def apply_edits(catalogue: DataFrame, edits: DataFrame) -> DataFrame:
     """
     base = latest_per_key(by_name_key(catalogue), ["dbms"], ["entry_id"], catalogue.columns)
     edit_time = F.struct(*EDIT_ORDER)
-    last_edits = (
-        by_name_key(edits)
-        .groupBy("dbms")
-        .agg(*(F.max_by(name, F.when(F.col(name).isNotNull(), edit_time)).alias(f"_{name}") for name in EDITABLE_COLUMNS))
-    )
+    last_cells = [F.max_by(name, F.when(F.isnotnull(name), edit_time)).alias(f"_{name}") for name in EDITABLE_COLUMNS]
+    last_edits = by_name_key(edits).groupBy("dbms").agg(*last_cells)
     cells = {name: F.coalesce(f"_{name}", name) for name in EDITABLE_COLUMNS}
     outcome = (
         F.when(F.col("_known").isNull(), "inserted")

@@ -43,7 +43,10 @@ def conflict_resolution(
     default: str = "newest",
     mark: str = CATALOGUE_MARK,
 ) -> DataFrame:
-    """Clear conflict marks in bulk, keeping per column the 'newest' or the 'oldest' value. Writes `labelled_resolved`."""
+    """Clear conflict marks in bulk, keeping per column the 'newest' or the 'oldest' value.
+
+    Writes `labelled_resolved` with all columns, and returns those in which conflicts are most common.
+    """
     labelled = read_table(spark, data_dir, "labelled_catalogue")
     table = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/labelled_resolved")
     return table.replace(resolve_conflicts(labelled, mark, policy, default), months_in(labelled)).select(
@@ -63,7 +66,9 @@ def labelled_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = labelled_systems(read_table(spark, data_dir, "labelled_catalogue"), EDITABLE_COLUMNS)
     paired = versions.withColumn("previous", in_previous_month(F.struct(*EDITABLE_COLUMNS), ["dbms"]))
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col("previous")[name].alias("old_value"), F.col(name).alias("new_value"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.col("previous")[name].alias("old_value"), F.col(name).alias("new_value")
+        )
         for name in EDITABLE_COLUMNS
     ]
     kind = F.when(F.isnull("old_value"), "set").when(F.isnull("new_value"), "cleared").otherwise("changed")
@@ -104,9 +109,10 @@ def label_recovery(spark: SparkSession, data_dir: str, *, month: str = RUN_MONTH
     last_month = month_before(month)
     catalogue = read_table(spark, data_dir, "labelled_catalogue")
     older = catalogue.where(F.col(MONTH) < last_month).select("dbms", MONTH, "entry_id", *MANUAL_COLUMNS)
-    legacy = read_table(spark, data_dir, "legacy_catalogue").withColumnsRenamed({**LEGACY_NAMES, "legacy_id": "entry_id"})
+    legacy = read_table(spark, data_dir, "legacy_catalogue").withColumnsRenamed(LEGACY_NAMES)
+    oldest = legacy.select("dbms", F.col("legacy_id").alias("entry_id"), *MANUAL_COLUMNS)
     # Legacy rows have no month, and null sorts before every month.
-    history = older.unionByName(legacy.select("dbms", "entry_id", *MANUAL_COLUMNS), allowMissingColumns=True)
+    history = older.unionByName(oldest, allowMissingColumns=True)
     donors = current_labels(history.dropna(subset="has_github_repo"), [MONTH, *MANUAL_COLUMNS])
 
     intact = labelled_systems(catalogue.where(F.col(MONTH) == last_month), ["has_github_repo"]).dropna()
@@ -147,8 +153,8 @@ def labelling_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnull("has_github_repo"), "unlabelled")
         .when(F.isnull("has_company"), "no_company")
     )
-    waiting = ranked.join(labels, "dbms", "left").select("dbms", reason.alias("reason"), "score").dropna(subset="reason")
-    return number_rows(waiting, [], [F.desc_nulls_last("score"), "dbms"], "queue_no")
+    systems = ranked.join(labels, "dbms", "left").select("dbms", reason.alias("reason"), "score")
+    return number_rows(systems.dropna(subset="reason"), [], [F.desc_nulls_last("score"), "dbms"], "queue_no")
 
 
 def top_half_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +176,10 @@ def open_source_repo_list(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     catalogue = read_table(spark, data_dir, "labelled_catalogue")
     systems = current_labels(catalogue, [MONTH, "has_github_repo", "has_company", "github_repo_link"])
-    linked = systems.where(says_yes("has_github_repo")).withColumn("halves", repo_link_halves(F.lower("github_repo_link")))
     repositories = (
-        linked.dropna(subset="halves")
+        systems.where(says_yes("has_github_repo"))
+        .withColumn("halves", repo_link_halves(F.lower("github_repo_link")))
+        .dropna(subset="halves")
         .groupBy(F.get("halves", 0).alias("org_name"), F.get("halves", 1).alias("repo_name"))
         .agg(
             F.sort_array(F.collect_list("dbms")).alias("systems"),

@@ -59,7 +59,8 @@ def enrich_snapshot(
     enriched = recalculate(joined, columns, rules)
     table = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/enriched").replace(enriched, months_in(rankings))
     recalculated = [name for name in table.columns if name not in joined.columns]
-    return table.select("row_id", "record_id", MONTH, "dbms", *_RANKING_FACTS, "developer", "license_info", *recalculated)
+    shown = ["row_id", "record_id", MONTH, "dbms", *_RANKING_FACTS, "developer", "license_info"]
+    return table.select(*shown, *recalculated)
 
 
 def mentions_open_source(license_text: Column) -> Column:

@@ -49,7 +49,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("score", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    return groups.withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    quantiles = {name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}
+    return groups.withColumns(quantiles).drop("quantiles")
 
 
 def approx_systems_seen(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:

@@ -153,8 +153,8 @@ def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.isnull("before"), move("new_name", F.col(MONTH))),
         F.when(F.isnull("after"), move("old_name", shift_month(MONTH, 1))),
     )
-    listed = by_name_key(rankings).select(MONTH, *keys).distinct()
-    moved = materialize(listed.withColumns(neighbours).select(*keys, F.inline(moves)).where(F.col(MONTH).isin(comparable)))
+    listed = by_name_key(rankings).select(MONTH, *keys).distinct().withColumns(neighbours)
+    moved = materialize(listed.select(*keys, F.inline(moves)).where(F.col(MONTH).isin(comparable)))
     old, new = (moved.where(F.col("kind") == kind).withColumnRenamed("dbms", kind) for kind in ("old_name", "new_name"))
     return close_pairs(old, new, [MONTH, "ranking_id"])
 
@@ -165,7 +165,8 @@ def system_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     group_key is a group's smallest name and current_name the one that was ranked last.
     """
     rankings = by_name_key(read_table(spark, data_dir, "ranking_rows"))
-    usages = materialize(rankings.groupBy("dbms", "dbms_insitelink").agg(F.max(F.struct(MONTH, "row_id")).alias("seen")))
+    last_row = F.max(F.struct(MONTH, "row_id"))
+    usages = materialize(rankings.groupBy("dbms", "dbms_insitelink").agg(last_row.alias("seen")))
     # Tying each name to the smallest one of its link connects them all with one edge per name, not one per pair.
     links = usages.dropna(subset="dbms_insitelink")
     hubs = links.groupBy("dbms_insitelink").agg(F.min("dbms").alias("hub"))
@@ -176,5 +177,7 @@ def system_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     names = materialize(
         last_seen.join(roots, "dbms", "left").select("dbms", F.coalesce("root", "dbms").alias("group_key"), "seen")
     )
-    groups = names.groupBy("group_key").agg(F.count("*").alias("name_count"), F.max_by("dbms", "seen").alias("current_name"))
+    groups = names.groupBy("group_key").agg(
+        F.count("*").alias("name_count"), F.max_by("dbms", "seen").alias("current_name")
+    )
     return lookup_join(names.drop("seen"), groups, ["group_key"])

@@ -55,7 +55,9 @@ def join_chosen_columns(
     Chosen columns that do not exist are reported and left out, so one setting serves tables whose columns drift.
     """
     left, right = (read_table(spark, data_dir, table) for table in tables)
-    return join_columns(left, right, key_pair, left_columns=left_columns, right_columns=right_columns, key_alias=key_alias)
+    return join_columns(
+        left, right, key_pair, left_columns=left_columns, right_columns=right_columns, key_alias=key_alias
+    )
 
 
 def merge_by_rules(
@@ -77,7 +79,7 @@ def fuse_info_months(
 ) -> DataFrame:
     """Fuse each month's info records with the previous month's, filling gaps and marking every changed cell.
 
-    Writes `info_fused` with all attributes, and returns the main ones with each row's counts of marked and filled cells.
+    Writes `info_fused` with all attributes, and returns the main ones with the counts of marked and filled cells.
     """
     new = read_table(spark, data_dir, "info_records").drop("crawled_at")
     old = new.withColumnRenamed("record_id", "old_record_id").withColumn(MONTH, shift_month(MONTH, 1))

@@ -17,7 +17,14 @@ SELECT snapshot_month AS built_month, dbms, row_id, n.score AS points, NULL::VAR
 FROM ranking_rows n LEFT JOIN {last_of("legacy_catalogue", trim("system_name"), "legacy_id")} o
   ON {trim("dbms")} IS NOT DISTINCT FROM {trim("system_name")}"""
 
-_SHOWN = ["description", "developer", "current_release", "license", "cloud_based_only", "supported_programming_languages"]
+_SHOWN = [
+    "description",
+    "developer",
+    "current_release",
+    "license",
+    "cloud_based_only",
+    "supported_programming_languages",
+]
 
 FUSE_INFO_MONTHS = f"""
 SELECT n.record_id, o.record_id AS old_record_id, n.snapshot_month, n.system_name, {each(_FUSED, _SHOWN)},

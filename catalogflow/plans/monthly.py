@@ -108,7 +108,8 @@ class MonthlyRun:
 
     def _join(self) -> DataFrame:
         info = self._output("info").withColumnRenamed("origin", "info_origin").drop("record_id")
-        joined = catalogue.attach_info(self._output("ranking"), info, [*catalogue.origin_columns(info), *PROFILE_COLUMNS])
+        info_columns = [*catalogue.origin_columns(info), *PROFILE_COLUMNS]
+        joined = catalogue.attach_info(self._output("ranking"), info, info_columns)
         return self.refresh.table("joined").replace(joined, [self.refresh.month])
 
     def _recalculate(self) -> DataFrame:

@@ -55,7 +55,8 @@ def ranking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def info_attributes(spark: SparkSession, data_dir: str, *, table_class: str = info_pages.INFO_TABLE_CLASS) -> DataFrame:
     """Extract every attribute and value of every usable system page, with the licence's side text."""
     parsed = info_pages.parse_info_pages(read_pages(spark, data_dir, "info"), table_class)
-    return _with_attributes(parsed).select("fetch_id", F.explode("attributes").alias("attribute_name", "attribute_value"))
+    attribute = F.explode("attributes").alias("attribute_name", "attribute_value")
+    return _with_attributes(parsed).select("fetch_id", attribute)
 
 
 def _with_attributes(parsed: DataFrame) -> DataFrame:

@@ -45,15 +45,18 @@ def legacy_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hand-kept model flags in the curators' first table that disagree with the row's own category list."""
     legacy = read_table(spark, data_dir, "legacy_catalogue")
     flags = [name for name in legacy.columns if name.startswith(FLAG_PREFIX)]
-    named = F.transform(list_items(F.lower("category")), lambda item: F.concat(F.lit(FLAG_PREFIX), F.translate(item, " -", "__")))
-    cells = legacy.withColumn("named", named).unpivot(["legacy_id", "system_name", "named"], flags, "flag_column", "stored_flag")
+    named = F.transform(
+        list_items(F.lower("category")), lambda item: F.concat(F.lit(FLAG_PREFIX), F.translate(item, " -", "__"))
+    )
+    row_columns = ["legacy_id", "system_name", "named"]
+    cells = legacy.withColumn("named", named).unpivot(row_columns, flags, "flag_column", "stored_flag")
     expected = F.array_contains("named", F.col("flag_column")).cast("int").alias("expected_flag")
     checked = cells.select("legacy_id", "flag_column", "system_name", "stored_flag", expected)
     return checked.where(~F.equal_null("stored_flag", "expected_flag"))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find names that occur more than once in a table's month, and so would multiply rows or shadow labels in a merge."""
+    """Find names that repeat within a table's month, and so would multiply rows or shadow labels in a merge."""
     names = [
         read_table(spark, data_dir, table).select(
             F.lit(table).alias("source_table"), MONTH, F.col(name).alias("name_key"), F.col(row_id).alias("id")

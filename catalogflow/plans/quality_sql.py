@@ -4,7 +4,8 @@ from catalogflow.columns import ATTRIBUTE_COLUMNS
 from catalogflow.plans.sql_parts import RANKED_PER_LIST, SPACE, each, items, name_key, shift, trim
 
 _NUMBERS = ["overall_rank", "initial_release_recalc", "current_release_recalc"]
-_INTEGER = r"CASE WHEN regexp_full_match(@_text, '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(split_part(@_text, '.', 1) AS BIGINT) END"
+_INTEGER = r"""CASE WHEN regexp_full_match(@_text, '[+-]?[0-9]+(\.0*)?')
+    THEN TRY_CAST(split_part(@_text, '.', 1) AS BIGINT) END"""
 
 LABELLED_INTEGER_CAST = f"""
 WITH texts AS (SELECT entry_id, {each(trim("@") + " AS @_text", _NUMBERS)} FROM labelled_catalogue),
@@ -70,4 +71,5 @@ FROM info_records GROUP BY snapshot_month"""
 ATTRIBUTE_FILL_RATES = f"""
 WITH rates AS ({each(_FILL, ATTRIBUTE_COLUMNS, " UNION ALL ")})
 SELECT n.* EXCLUDE (max_length), o.fill_rate AS previous_fill_rate, n.max_length
-FROM rates n LEFT JOIN rates o ON o.column_name = n.column_name AND o.snapshot_month = {shift("n.snapshot_month", -1)}"""
+FROM rates n LEFT JOIN rates o
+  ON o.column_name = n.column_name AND o.snapshot_month = {shift("n.snapshot_month", -1)}"""

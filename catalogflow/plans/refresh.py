@@ -178,7 +178,8 @@ def legacy_migration(
     run = Refresh(spark, data_dir, output_folder(spark, out_dir), month)
     rankings, legacy = run.read_input("ranking_rows"), read_table(spark, data_dir, "legacy_catalogue")
     taxonomy = run.learn_taxonomy(rankings)
-    migrated = run.store_merged(catalogue.merge_snapshot(rankings, legacy, taxonomy, rules, old_order="legacy_id"), taxonomy)
+    merged = catalogue.merge_snapshot(rankings, legacy, taxonomy, rules, old_order="legacy_id")
+    migrated = run.store_merged(merged, taxonomy)
     run.publish(taxonomy)
     return fold_flags(migrated, taxonomy)
 

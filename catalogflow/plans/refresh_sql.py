@@ -8,7 +8,14 @@ from catalogflow.plans.sql_parts import LABELLED, LEGACY, RANKED, each, fused, n
 from catalogflow.plans.taxonomy_sql import classification_steps
 
 _LAST_MONTH = month_before(RUN_MONTH)
-_BEFORE_SCORE = ["category_label", "multi_model_info", "dbms_insitelink", "has_github_repo", "has_company", "github_repo_link"]
+_BEFORE_SCORE = [
+    "category_label",
+    "multi_model_info",
+    "dbms_insitelink",
+    "has_github_repo",
+    "has_company",
+    "github_repo_link",
+]
 _AFTER_RANK = [
     "org_name",
     "repo_name",
@@ -35,7 +42,8 @@ AUTOMERGE = f"WITH {_MERGE_STEPS} FROM automerged"
 
 REFRESH_CATALOGUE = f"""
 WITH {_MERGE_STEPS},
-old_flags AS (UNPIVOT (SELECT entry_id, COLUMNS('^flag_') FROM last_labelled) ON COLUMNS('^flag_') INTO NAME flag VALUE cell),
+old_flags AS (
+    UNPIVOT (SELECT entry_id, COLUMNS('^flag_') FROM last_labelled) ON COLUMNS('^flag_') INTO NAME flag VALUE cell),
 pairs AS (
     SELECT row_id, record_id, entry_id, n.dbms, {each(_FUSED, _BEFORE_SCORE)}, n.score, n.overall_rank,
            {each(_FUSED, _AFTER_RANK)}, flagged

@@ -155,7 +155,7 @@ def model_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def unmapped_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the model texts that the stored taxonomy does not know, with the labels they mention, so it can be extended."""
+    """List the model texts that the stored taxonomy lacks, and the labels they mention, so curators can extend it."""
     stored = Taxonomy.from_frame(stored_taxonomy(spark, data_dir))
     labels = constant(stored.labels, "array<string>")
     usages = (
@@ -168,4 +168,5 @@ def unmapped_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
     items = usages.groupBy("item").agg(
         F.count_distinct("dbms").alias("system_count"), F.format_string("%06d", F.min("first")).alias("first_month")
     )
-    return items.withColumn("mentioned_labels", F.filter(labels, lambda label: F.lower("item").contains(F.lower(label))))
+    mentioned = F.filter(labels, lambda label: F.lower("item").contains(F.lower(label)))
+    return items.withColumn("mentioned_labels", mentioned)

@@ -71,7 +71,8 @@ FROM moves WHERE score_change <> 0
 WINDOW by_size AS (PARTITION BY snapshot_month, ranking_id, direction ORDER BY abs(score_change) DESC, dbms)
 QUALIFY place <= 3"""
 
-_MENTIONS = f"SELECT DISTINCT snapshot_month, system_name, '@' AS column_name, unnest({items('@')}) AS item FROM systems"
+_MENTIONS = f"""
+SELECT DISTINCT snapshot_month, system_name, '@' AS column_name, unnest({items("@")}) AS item FROM systems"""
 
 TECHNOLOGY_SUPPORT = f"""
 WITH systems AS {DESCRIBED},

@@ -1,5 +1,7 @@
 """Streaming jobs on fetched pages. None has a watermark, because a fetch counts however late it is delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,9 @@ def stream_fetch_health(
         .agg(*(counter.alias(name) for name, counter in counters.items()))
         .select(F.col("window.start").alias("hour_start"), *counters)
     )
-    table = UpsertTable(spark, f"{folder}/hours", lambda rows: latest_per_key(rows, ["hour_start"], ["fetch_count"], counters))
+    # Counts only grow, so an hour's newest row is the one with the most fetches.
+    newest = partial(latest_per_key, keys=["hour_start"], order=["fetch_count"], columns=list(counters))
+    table = UpsertTable(spark, f"{folder}/hours", newest)
     run_stream(hours, folder, table.upsert, output_mode="update", poll_every=poll_every)
     return table.read()
 

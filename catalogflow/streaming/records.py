@@ -120,7 +120,8 @@ def stream_license_changes(
             history = new.union(lookup_join(code_log.read(range(batch_id)), systems, ["system_name"], "semi"))
         steps = row_before(history, ["system_name"], ["changed_at", "record_id"], ["new_code", "batch_id"], "previous")
         is_new, follows_new = F.col("batch_id") == batch_id, F.col("previous.batch_id") == batch_id
-        revised = steps.withColumn("old_code", F.col("previous.new_code")).where(F.when(is_new, is_change).otherwise(follows_new))
+        worth_writing = F.when(is_new, is_change).otherwise(follows_new)
+        revised = steps.withColumn("old_code", F.col("previous.new_code")).where(worth_writing)
         table.upsert(revised.drop("previous").withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     licensed = stream_table(spark, data_dir, "info_records", files_per_batch).dropna(subset="license")

@@ -28,7 +28,11 @@ MODEL_NAMES = [
     *["Mesh", "Reel", "mostly Grid tile work", "a Multi-model Mesh core", "like a Queue keeper", "plain files"],
 ]
 RANKED_MONTHS = ["202411", "202412", "202501", "202506", "202602", "202603", "202605", "202606"]
-NUMBERS = ["7", "07", "7.", "7.0", f" 7{NBSP}", "+7", "-3", "7.5", ".5", "1e3", "#7", "9" * 20, "٧", "", " ", "7\n", None]
+NUMBERS = [
+    *["7", "07", "7.", "7.0", f" 7{NBSP}", "7\n", "+7", "-3"],
+    *["7.5", ".5", "1e3", "#7", "9" * 20, "\N{ARABIC-INDIC DIGIT SEVEN}", "", " ", None],
+]
+LICENSES = ["Open Source", "OPEN SOURCE", "commercial", "open source ", "Y", "Libre", "", None]
 LINKS = ["acme/db", "Acme/DB", f" acme/other{NBSP}", "solo/x", "a/b/c", "a b/c", "/x", "-", " - ", "", None]
 FLAGS = ["Y", "Y", "N", "y_mirror", "Y ", "?", None, None]
 
@@ -86,7 +90,7 @@ class _Maker(random.Random):
             "developer": self.choice(["Acme Labs", f"ACME{NBSP} labs ", "Öko", " ", None]),
             "initial_release": self.choice(["2004", "2004.0", "2004.5", "1990s", "1.2.3", ".", *NUMBERS]),
             "current_release": self.choice(["11.4, July 2025", "123456789", "v2026", "2026, 0012", "1.0", None]),
-            "license": self.choice(["Open Source", "OPEN SOURCE", "commercial", "open source ", "Y", "Libre", "", None]),
+            "license": self.choice(LICENSES),
             "cloud_based_only": self.choice(["Yes", "NO", "no ", "partly", None]),
             "mapreduce": None,
         }
@@ -147,7 +151,8 @@ class _Maker(random.Random):
         def name_cell():
             name = self.name() or ""
             link = f'<a href=" {escape(self.link(name) or "")}">{escape(name)}{box("note")}</a><a href="/compare"></a>'
-            return f'<th class="pad-l">{self.choice([link, link, "<span><a href=/ad>ad</a></span>" + escape(name)])}</th>'
+            unlinked = "<span><a href=/ad>ad</a></span>" + escape(name)
+            return f'<th class="pad-l">{self.choice([link, link, unlinked])}</th>'
 
         def model_cell():
             names = "<br> ".join(self.choices([*MODEL_NAMES, "", "<span>inner</span>"], k=self.randrange(4)))
@@ -181,7 +186,8 @@ class _Maker(random.Random):
     def info_page(self, fetch_id):
         names = ["Developer", "Devel&shy;oper", "developer", "Initial   release", "License <span>?</span>", "LICENSE"]
         names += ["License_info", "Cloud-based only", "Website", "Backup <a>methods</a>", "Storage tiers", "v1.x", " "]
-        values = ["Open Source", "2004", "a  <b>b</b> &amp; c<br><br>d&nbsp;", "", "1 < 2 <!-- x --> 3", "yes<span></span>"]
+        values = ["Open Source", "2004", "a  <b>b</b> &amp; c<br><br>d&nbsp;", ""]
+        values += ["1 < 2 <!-- x --> 3", "yes<span></span>"]
         values += ["commercial<span>x<span>y<br>z</span>w</span>", "<table><tr><td>Score</td><td>1</td></tr></table>"]
 
         def attribute(name, value):
@@ -225,7 +231,10 @@ def generate(seed):
         return [row(number) for number in make.sample(range(1, 3 * count), count)]
 
     def lines(pairs):
-        numbered = [dict(category_label=label, category_name=name, line_no=10 * n) for n, (label, name) in enumerate(pairs)]
+        numbered = [
+            {"category_label": label, "category_name": name, "line_no": 10 * number}
+            for number, (label, name) in enumerate(pairs)
+        ]
         return make.sample(numbered, len(numbered))
 
     stored = [("Tabular", "Old name"), ("Spool", "Queue keeper"), ("Mesh", None), ("Rowset", "Tabular DBMS")]

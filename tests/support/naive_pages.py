@@ -8,7 +8,15 @@ from html.parser import HTMLParser
 
 from tests.support.tables import load
 
-PROFILE = ["Description", "Developer", "Initial release", "Current release", "License", "License_info", "Cloud-based only"]
+PROFILE = [
+    "Description",
+    "Developer",
+    "Initial release",
+    "Current release",
+    "License",
+    "License_info",
+    "Cloud-based only",
+]
 
 
 class Element:
@@ -114,7 +122,8 @@ def _texts(cells):
         if cell.is_a("th", "pad-l"):
             links += [link.attributes["href"] for link in cell.find_all("a", skip="span")][:1]
         if cell.is_a("th", "small pad-r"):
-            boxes += [box.joined(",", "span") for box in cell.find_all("span") if box.is_a("span", "infobox infobox_r")][:1]
+            found = [span for span in cell.find_all("span") if span.is_a("span", "infobox infobox_r")]
+            boxes += [box.joined(",", "span") for box in found[:1]]
     return [text.strip() or None for text in [*texts, links[-1], boxes[-1]]]
 
 

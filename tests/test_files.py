@@ -41,9 +41,10 @@ def test_the_info_export_has_a_column_for_every_attribute_in_the_order_found(spa
     assert_rows(table, [map(record.get, names) for record in records])
 
 
-def test_a_refresh_from_exported_files_equals_one_from_the_table_with_blanks_as_null(spark, awkward_dir, tmp_path, out_dir):
+def test_refreshing_from_files_is_like_from_the_table_with_blanks_as_null(spark, awkward_dir, tmp_path, out_dir):
     tables = {name: load(awkward_dir, name) for name in ("ranking_rows", "info_records", "category_labels")}
-    labelled = [{name: cell for name, cell in row.items() if cell != ""} for row in load(awkward_dir, "labelled_catalogue")]
+    stored = load(awkward_dir, "labelled_catalogue")
+    labelled = [{name: cell for name, cell in row.items() if cell != ""} for row in stored]
     from_table = refresh_catalogue(spark, write_tables(tmp_path / "data", **tables, labelled_catalogue=labelled))
     catalogue_csv_export(spark, awkward_dir, out_dir, month="202605")
     from_files = refresh_catalogue(spark, awkward_dir, edited_csv=f"{out_dir}/catalogue_csv/202605")

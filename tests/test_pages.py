@@ -78,7 +78,8 @@ def test_page_changes(spark, data_dir):
         old, new = previous["attributes"], fetch["attributes"]
         for name in {*old, *new} - {"Ranking Trend Chart"}:
             if old.get(name) != new.get(name):
-                expected.append((fetch["fetch_id"], name, fetch["url"], previous["fetch_id"], old.get(name), new.get(name)))
+                values = old.get(name), new.get(name)
+                expected.append((fetch["fetch_id"], name, fetch["url"], previous["fetch_id"], *values))
         last_fetch[fetch["url"]] = fetch
     assert_rows(pages.page_changes(spark, data_dir), expected)
 

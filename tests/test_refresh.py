@@ -20,7 +20,7 @@ def fail(*_, **__):
     raise OSError("stopped on purpose")
 
 
-def test_the_labelled_csv_has_the_key_first_and_the_snapshot_order_after_a_rerun(spark, awkward_dir, out_dir, as_if_large):
+def test_a_rerun_leaves_a_csv_with_the_key_first_in_snapshot_order(spark, awkward_dir, out_dir, as_if_large):
     refresh.refresh_catalogue(spark, awkward_dir, out_dir)
     result = refresh.refresh_catalogue(spark, awkward_dir, out_dir)
     assert_matches_sql(result, refresh_sql.REFRESH_CATALOGUE, awkward_dir)
@@ -54,7 +54,8 @@ def test_the_merge_rules_are_a_setting(spark, tiny_dir):
 
 def test_a_stopped_backfill_goes_on_after_its_last_finished_month(spark, awkward_dir, tmp_path, out_dir):
     early = [row for row in load(awkward_dir, "ranking_rows") if row["snapshot_month"] <= "202412"]
-    early_dir = write_tables(tmp_path / "early", ranking_rows=early, legacy_catalogue=load(awkward_dir, "legacy_catalogue"))
+    legacy = load(awkward_dir, "legacy_catalogue")
+    early_dir = write_tables(tmp_path / "early", ranking_rows=early, legacy_catalogue=legacy)
     refresh.catalogue_backfill(spark, early_dir, out_dir)
     versions = MonthlyTable(spark, f"{out_dir}/backfill")
     finished = versions.finished_at("202412")
@@ -85,7 +86,8 @@ def test_monthly_run_is_the_refresh_of_what_the_pages_say(spark, data_dir, tmp_p
 
 def test_a_restart_is_the_refresh_of_the_resumed_info(spark, data_dir, tmp_path):
     rankings = {row["row_id"]: row for row in load(data_dir, "ranking_rows") if row["snapshot_month"] == "202606"}
-    info = [dict(zip(["system_name", "origin", *PROFILE_COLUMNS], row)) for row in naive_pages.info_ingest_resume(data_dir)]
+    columns = ["system_name", "origin", *PROFILE_COLUMNS]
+    info = [dict(zip(columns, row)) for row in naive_pages.info_ingest_resume(data_dir)]
     origins = {record["system_name"]: record["origin"] for record in info}
     expected = [
         (row_id, entry_id, origins.get(rankings[row_id]["dbms"]), *rest)

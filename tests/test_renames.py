@@ -34,7 +34,8 @@ def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
         new += [(group, name) for name in right]
         distances = ((group, a, b, edit_distance(a.lower(), b.lower())) for a, b in product(left, right))
         expected += [pair for pair in distances if pair[-1] <= 2]
-    old, new = spark.createDataFrame(old, "g int, old_name string"), spark.createDataFrame(new, "g int, new_name string")
+    old = spark.createDataFrame(old, "g int, old_name string")
+    new = spark.createDataFrame(new, "g int, new_name string")
     assert_rows(close_pairs(old, new, ["g"]), expected)
 
 

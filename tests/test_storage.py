@@ -26,7 +26,9 @@ from tests.support.tables import load
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_the_written_table_is_complete_and_a_rerun_does_not_double_it(spark, tiny_dir, out_dir, job, table, first, also_written):
+def test_the_table_is_complete_and_a_rerun_does_not_double_it(
+    spark, tiny_dir, out_dir, job, table, first, also_written
+):
     count = job(spark, tiny_dir, out_dir).count()
     job(spark, tiny_dir, out_dir)
     written = spark.read.parquet(f"{out_dir}/{table}")

@@ -30,6 +30,7 @@ STREAMS = [
         by_sql(records_sql.STREAM_RANKING_INFO_JOIN),
     ),
 ]
+NAMES = [job.__name__ for _, job, _, _ in STREAMS]
 
 
 def run_and_fail_before_commit(stream, folder, handle_batch, **options):
@@ -40,7 +41,7 @@ def run_and_fail_before_commit(stream, folder, handle_batch, **options):
     runner.run_stream(stream, folder, handle_and_fail, **options)
 
 
-@pytest.mark.parametrize(("module", "job", "tables", "expected"), STREAMS, ids=[case[1].__name__ for case in STREAMS])
+@pytest.mark.parametrize(("module", "job", "tables", "expected"), STREAMS, ids=NAMES)
 def test_shuffled_arrivals_and_a_crash_change_nothing(
     spark, awkward_dir, tmp_path, out_dir, monkeypatch, as_if_large, module, job, tables, expected
 ):
@@ -48,7 +49,8 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(
     for rows in shuffled.values():
         random.Random(1).shuffle(rows)
     first_parts = {table: rows[0::3] for table, rows in shuffled.items()}
-    data_dir = write_tables(tmp_path / "data", **first_parts, labelled_catalogue=load(awkward_dir, "labelled_catalogue"))
+    labelled = load(awkward_dir, "labelled_catalogue")
+    data_dir = write_tables(tmp_path / "data", **first_parts, labelled_catalogue=labelled)
     job(spark, data_dir, out_dir)
 
     for table, rows in shuffled.items():
@@ -61,7 +63,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(
     assert_rows(job(spark, data_dir, out_dir, files_per_batch=1), expected(awkward_dir))
 
 
-@pytest.mark.parametrize(("job", "expected"), [case[1::2] for case in STREAMS], ids=[case[1].__name__ for case in STREAMS])
+@pytest.mark.parametrize(("job", "expected"), [(job, expected) for _, job, _, expected in STREAMS], ids=NAMES)
 def test_a_table_that_is_a_single_file_is_streamed(spark, sample_dir, job, expected):
     assert_rows(job(spark, sample_dir), expected(sample_dir))
 
@@ -78,7 +80,10 @@ def test_hours_are_utc_hours_in_any_time_zone(spark, awkward_dir, configure):
 
 
 def test_an_upsert_table_reads_the_same_across_snapshots_and_replays(spark, out_dir):
-    table = UpsertTable(spark, out_dir, lambda rows: latest_per_key(rows, ["id"], ["at"], ["at"]), batches_per_snapshot=2)
+    def settle(rows):
+        return latest_per_key(rows, ["id"], ["at"], ["at"])
+
+    table = UpsertTable(spark, out_dir, settle, batches_per_snapshot=2)
     expected = {}
     for batch_id in range(5):
         for _ in range(2):

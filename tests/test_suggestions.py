@@ -20,9 +20,10 @@ def latest_by_name(rows, name, row_id):
     ("job", "folder", "label", "margin"),
     [(suggest_repo_flag, "repo_flag", "has_github_repo", 0.15), (suggest_category, "category", "category_label", 0.1)],
 )
-def test_held_out_accuracy_beats_always_guessing_the_commonest_label(spark, sample_dir, out_dir, job, folder, label, margin):
+def test_held_out_accuracy_beats_guessing_the_commonest_label(spark, sample_dir, out_dir, job, folder, label, margin):
     systems = latest_by_name(load(sample_dir, "info_records"), "system_name", "record_id")
-    labels = {key: row[label] for key, row in latest_by_name(load(sample_dir, "labelled_catalogue"), "dbms", "entry_id").items()}
+    catalogue = latest_by_name(load(sample_dir, "labelled_catalogue"), "dbms", "entry_id")
+    labels = {key: row[label] for key, row in catalogue.items()}
     valid = {"Y", "N"}
     if job is suggest_category:
         systems = [key for key, record in systems.items() if record["description"] is not None]
@@ -49,7 +50,10 @@ def few_systems(folder, flags):
     categories = {"Y": "Mesh", "N": "Grid", None: None}
     return write_tables(
         folder,
-        info_records=[dict(record_id=n, snapshot_month="202606", system_name=name, description=name) for n, name in enumerate(names)],
+        info_records=[
+            dict(record_id=n, snapshot_month="202606", system_name=name, description=name)
+            for n, name in enumerate(names)
+        ],
         labelled_catalogue=[
             dict(entry_id=n, snapshot_month="202605", dbms=name, has_github_repo=flag, category_label=categories[flag])
             for n, (name, flag) in enumerate(zip(names, flags))
@@ -84,7 +88,7 @@ def disagreeing_cells(systems):
 
 
 def test_clusters_are_more_uniform_than_the_whole(spark, sample_dir, out_dir):
-    records = sorted(load(sample_dir, "info_records"), key=lambda record: (record["snapshot_month"], record["record_id"]))
+    records = sorted(load(sample_dir, "info_records"), key=lambda row: (row["snapshot_month"], row["record_id"]))
     latest = {record["system_name"]: record for record in records}
     result = feature_clusters(spark, sample_dir, out_dir)
     assert_rows(result.drop("cluster_no"), [(name, record["record_id"]) for name, record in latest.items()])
@@ -99,5 +103,6 @@ def test_clusters_are_more_uniform_than_the_whole(spark, sample_dir, out_dir):
     assert cost <= 0.85 * disagreeing_cells(everyone)
 
     profiles = spark.read.parquet(f"{out_dir}/cluster_profiles").collect()
-    assert {(row.cluster_no, row.cluster_size) for row in profiles} == {(no, len(group)) for no, group in members.items()}
+    sizes = {(cluster, len(group)) for cluster, group in members.items()}
+    assert {(row.cluster_no, row.cluster_size) for row in profiles} == sizes
     assert sum(row.cluster_size - row.systems_with_it for row in profiles) == cost
