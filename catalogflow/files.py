@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one part file, if there is any. It is unique to the write that filled the folder."""
+    file_system, pattern = locate(spark, f"{folder}/part-*")
+    return next((status.getPath().getName() for status in file_system.globStatus(pattern) or ()), None)
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When writing the folder was completed, in epoch milliseconds. None if it is missing or half-written."""
     file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")

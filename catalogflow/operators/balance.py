@@ -1,4 +1,12 @@
-"""Keeping tasks evenly loaded: joins that split hot keys, and spreading a narrow scan over all cores."""
+"""Keeping tasks evenly loaded: joins that split hot keys, and spreading a narrow scan over all cores.
+
+A right side that is small enough is broadcast, which makes skew harmless. Otherwise the keys are counted first, the
+rows of each hot key are split into pieces, and only their partners are copied, once per piece. Adaptive execution
+cannot be left to do that: it splits neither a join whose side an aggregate has already partitioned, nor the right
+side of a left join.
+
+Rows are assigned to pieces by their content, so exact copies, such as repeated deliveries, must be dropped first.
+"""
 
 import math
 from collections.abc import Sequence
@@ -14,7 +22,8 @@ from catalogflow.operators.small import small_frame
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 100
 
-_SALT = ["_left_piece", "_right_piece"]
+_PIECE = ["_left_piece", "_right_piece"]
+_PIECE_COUNTS = ["_left_pieces", "_right_pieces"]
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -26,46 +35,66 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def lookup_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
-) -> DataFrame:
-    """Join to a table with one row per key, however skewed the left side is.
-
-    `how` is 'left', 'inner', 'semi' or 'anti'. See `balanced_join` for the result and the method.
-    """
-    if how in ("semi", "anti"):
-        # Spark would move a real semi or anti join below an aggregate of `left`, to where a key may still be hot.
-        found = lookup_join(left, right.withColumn("_found", F.lit(True)), keys, match_nulls=match_nulls)
-        return found.where(F.isnull("_found") == (how == "anti")).select(*map(column, left.columns))
-    if _fits_broadcast(right):
-        return _equi_join(left, F.broadcast(right), keys, how, match_nulls)
-    return _salted_join(left, right, keys, how, match_nulls, _hot_keys(left, keys), {})
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark works out from the underlying files is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    right_is_unique: bool = False,
 ) -> DataFrame:
-    """A 'left' or 'inner' join on like-named keys that may repeat, and be hot, on either side.
+    """A 'left' or 'inner' join on like-named keys that may be hot on either side.
 
-    The result has the left columns, then the right ones without the keys. A right side under the session's
-    broadcast threshold is broadcast, which makes skew harmless. Otherwise the keys are counted first, the
-    rows of each hot key are split into pieces, and only their partners are copied, once per piece. Adaptive
-    execution cannot be left to do that: it splits neither a side that an aggregate has already partitioned nor the
-    right side of a left join.
+    The result has the left columns, then the right ones without the keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return _equi_join(left, F.broadcast(right), keys, how, match_nulls)
-    if not match_nulls:
-        for key in keys:
-            right = right.where(column(key).isNotNull())
-    return _salted_join(left, right, keys, how, match_nulls, _hot_keys(left, keys), _hot_keys(right, keys))
+    hot_left = _hot_keys(left, keys)
+    hot_right = {} if right_is_unique else _hot_keys(right, keys)
+    hot_right = {key: pieces for key, pieces in hot_right.items() if match_nulls or None not in key}
+    if not hot_left and not hot_right:
+        return _equi_join(left, right, keys, how, match_nulls)
 
+    piece_counts = small_frame(
+        left.sparkSession,
+        [(*key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left.keys() | hot_right.keys()],
+        StructType([left.schema[key] for key in keys]).add("_left_pieces", "integer").add("_right_pieces", "integer"),
+    )
+    ours = _into_pieces(left, keys, piece_counts, own="left", other="right")
+    theirs = _into_pieces(right, keys, piece_counts, own="right", other="left").drop(*_PIECE_COUNTS)
+    joined = _equi_join(ours, theirs.withColumn("_matched", F.lit(True)), [*keys, *_PIECE], how, match_nulls)
+    if hot_right:
+        # A left row was only copied if it has partners, so a copy that met none of them is no result.
+        joined = joined.where(F.col("_matched") | (F.col("_right_pieces") == 1))
+    return joined.drop(*_PIECE, *_PIECE_COUNTS, "_matched")
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+def lookup_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+) -> DataFrame:
+    """`balanced_join` to a table with one row per key, whose keys therefore need no counting."""
+    return balanced_join(left, right, keys, how, match_nulls=match_nulls, right_is_unique=True)
+
+
+def with_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`."""
+    return lookup_join(rows, others.select(*map(column, keys)).distinct(), keys, "inner")
+
+
+def without_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`."""
+    # Spark would move a real anti join below an aggregate in `rows`, to where a key may still be hot.
+    known = others.select(*map(column, keys)).distinct().withColumn("_known", F.lit(True))
+    return lookup_join(rows, known, keys).where("_known IS NULL").drop("_known")
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
@@ -79,44 +108,22 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
     """Into how many pieces to cut each key that is larger than a piece. There are fewer such keys than pieces."""
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_rows")).limit(pieces).select(F.struct(*map(column, keys)), "_rows")
-    total = counts.agg(F.lit(None), F.zeroifnull(F.sum("_rows")))
-    sizes = dict(largest.union(total).collect())
-    piece_rows = max(sizes.pop(None) / pieces, MIN_PIECE_ROWS)
-    return {tuple(key): math.ceil(size / piece_rows) for key, size in sizes.items() if size > piece_rows}
-
-
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    match_nulls: bool,
-    hot_left: dict[tuple, int],
-    hot_right: dict[tuple, int],
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return _equi_join(left, right, keys, how, match_nulls)
-    piece_counts = small_frame(
-        left.sparkSession,
-        [(*key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left.keys() | hot_right.keys()],
-        StructType([left.schema[key] for key in keys]).add("_left_pieces", "integer").add("_right_pieces", "integer"),
-    )
-
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = _equi_join(rows, F.broadcast(piece_counts), keys, "left", match_nulls=True)
-        sized = sized.fillna(1, ["_left_pieces", "_right_pieces"])
-        own_pieces = F.col(f"_{own}_pieces")
-        own_piece = F.when(own_pieces > 1, F.pmod(_row_hash(rows), own_pieces)).otherwise(0)
-        every_other_piece = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1))
-        return sized.withColumn(f"_{own}_piece", own_piece).withColumn(f"_{other}_piece", every_other_piece)
-
-    partners = salted(right, "right", "left").drop("_left_pieces", "_right_pieces").withColumn("_matched", F.lit(True))
-    joined = _equi_join(salted(left, "left", "right"), partners, [*keys, *_SALT], how, match_nulls)
-    if hot_right:
-        # A left row was only copied if it has partners, so a copy that met none of them is no result.
-        joined = joined.where(F.col("_matched") | (F.col("_right_pieces") == 1))
-    return joined.drop(*_SALT, "_left_pieces", "_right_pieces", "_matched")
+    total = counts.agg(F.zeroifnull(F.sum("_rows")).alias("_rows"))
+    # Asked for in one query, the largest keys and the total share a shuffle.
+    found = counts.orderBy(F.desc("_rows")).limit(pieces).unionByName(total, allowMissingColumns=True)
+    *largest, (*_, all_rows) = (row.values() for row in found.toArrow().to_pylist())
+    piece_rows = max(all_rows / pieces, MIN_PIECE_ROWS)
+    return {tuple(key): math.ceil(size / piece_rows) for *key, size in largest if size > piece_rows}
+
+
+def _into_pieces(rows: DataFrame, keys: Sequence[str], piece_counts: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one piece of its own side, and copy it for every piece of the other side."""
+    sized = _equi_join(rows, F.broadcast(piece_counts), keys, "left", match_nulls=True)
+    sized = sized.withColumns({name: F.coalesce(name, F.lit(1)) for name in _PIECE_COUNTS})
+    own_pieces = F.col(f"_{own}_pieces")
+    own_piece = F.when(own_pieces > 1, F.pmod(_row_hash(rows), own_pieces)).otherwise(0)
+    every_other_piece = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1))
+    return sized.withColumn(f"_{own}_piece", own_piece).withColumn(f"_{other}_piece", every_other_piece)
 
 
 def _row_hash(rows: DataFrame) -> Column:

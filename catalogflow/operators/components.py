@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.operators.balance import lookup_join
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

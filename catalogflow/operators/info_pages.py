@@ -13,7 +13,7 @@ from catalogflow.operators.balance import balanced_join
 from catalogflow.operators.keyed import earliest_per_key, latest_per_key
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import small_frame
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 INFO_TABLE_CLASS = "tools"
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from catalogflow.functions.text import constant
 from catalogflow.operators.small import collect_small, column_limit
 from catalogflow.session import concurrently
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 FOLDS = 3
 HASH_SIZE = 2**14

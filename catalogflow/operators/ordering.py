@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalogflow.columns import MONTH
 from catalogflow.functions.months import month_index
 from catalogflow.functions.text import constant
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 Order = Sequence[Column | str]
 

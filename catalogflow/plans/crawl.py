@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from catalogflow.columns import MONTH
 from catalogflow.functions.fetches import FETCH_ORDER, USABLE, fetch_verdict
 from catalogflow.functions.months import month_at, month_index, month_stamp, shift_month
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import lookup_join, without_partner
 from catalogflow.operators.ordering import number_rows, sum_before
 from catalogflow.sources.inputs import read_table
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 
 def page_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def pending_fetch_batches(spark: SparkSession, data_dir: str, *, batch_size: int
     """
     fetches = read_table(spark, data_dir, "info_pages")
     attempts = fetches.groupBy(MONTH, "url").agg(F.count_distinct("fetch_id").alias("attempts"))
-    pending = lookup_join(_ranked_links(spark, data_dir), _stored_names(spark, data_dir), ["dbms", MONTH], "anti")
+    pending = without_partner(_ranked_links(spark, data_dir), _stored_names(spark, data_dir), ["dbms", MONTH])
     queue = number_rows(pending.drop("score"), [MONTH], ["first_row"], "queue_no")
     return lookup_join(queue, attempts, [MONTH, "url"]).select(
         MONTH,

@@ -9,7 +9,7 @@ from catalogflow.columns import EDITABLE_COLUMNS, LEGACY_NAMES, MANUAL_COLUMNS,
 from catalogflow.functions.codes import repo_link_halves, says_yes
 from catalogflow.functions.conflicts import CATALOGUE_MARK
 from catalogflow.functions.months import month_before, shift_month
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import lookup_join, without_partner
 from catalogflow.operators.classify import classify
 from catalogflow.operators.conflicts import list_conflicts, resolve_conflicts
 from catalogflow.operators.keyed import by_name_key, latest_per_key
@@ -21,7 +21,7 @@ from catalogflow.plans.history import system_identities
 from catalogflow.plans.taxonomy import MODEL_COLUMNS, current_taxonomy
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
 # Curators correct these two on purpose, so their value stands. Everywhere else the newest snapshot is trusted.
 CURATED_FIRST = {"category_label": "oldest", "developer": "oldest"}
@@ -93,7 +93,7 @@ def lost_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     refreshed = catalogue.where(F.col(MONTH).isin(months_in(next_rankings)))
     labelled = labelled_systems(refreshed, ["dbms_insitelink", *MANUAL_COLUMNS]).dropna("all", subset=MANUAL_COLUMNS)
-    lost = materialize(labelled.join(ranked.select("dbms", MONTH).distinct(), ["dbms", MONTH], "anti"))
+    lost = materialize(without_partner(labelled, ranked, ["dbms", MONTH]))
     successors = ranked.groupBy("dbms_insitelink", MONTH).agg(F.min("dbms").alias("successor"))
     return lookup_join(lost, successors, [MONTH, "dbms_insitelink"]).select(
         MONTH, "dbms", "has_github_repo", "github_repo_link", "successor"
@@ -116,7 +116,7 @@ def label_recovery(spark: SparkSession, data_dir: str, *, month: str = RUN_MONTH
     donors = current_labels(history.dropna(subset="has_github_repo"), [MONTH, *MANUAL_COLUMNS])
 
     intact = labelled_systems(catalogue.where(F.col(MONTH) == last_month), ["has_github_repo"]).dropna()
-    recovered = donors.join(_ranked_names(spark, data_dir, month), "dbms").join(intact, "dbms", "anti")
+    recovered = without_partner(donors, intact, ["dbms"]).join(_ranked_names(spark, data_dir, month), "dbms")
     return recovered.select("dbms", F.coalesce(MONTH, F.lit("legacy")).alias("recovered_from"), *MANUAL_COLUMNS)
 
 

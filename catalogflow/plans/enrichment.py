@@ -17,7 +17,7 @@ from catalogflow.operators.small import months_in
 from catalogflow.operators.systems import described_systems
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
-from catalogflow.sources.workspace import output_folder
+from catalogflow.workspace import output_folder
 
 _RANKING_FACTS = ("database_model", "multi_model_info", "dbms_insitelink", "overall_rank", "score")
 

@@ -13,7 +13,7 @@ from catalogflow.operators.small import collect_small, column_limit
 from catalogflow.plans.defaults import NEXT_RUN_MONTH
 from catalogflow.sources.csv_files import read_csv, write_csv
 from catalogflow.sources.inputs import read_pages
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
 
 def ranking_csv_export(

@@ -17,7 +17,7 @@ from catalogflow.operators.systems import described_systems, ranked_systems
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, VersionedTable
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
 _TRACKED_FACTS = ("developer", "license", "current_release", "cloud_based_only")
 

@@ -14,7 +14,7 @@ from catalogflow.operators.rules import Rule
 from catalogflow.operators.small import months_in
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
-from catalogflow.sources.workspace import output_folder
+from catalogflow.workspace import output_folder
 
 # A configuration with every kind of build and update rule, obsolete spellings and a missing column included.
 EXAMPLE_RULES = {

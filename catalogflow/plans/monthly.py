@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogflow import files
 from catalogflow.columns import PROFILE_COLUMNS
 from catalogflow.operators import catalogue
 from catalogflow.operators.recalc import recalculate
@@ -14,9 +15,8 @@ from catalogflow.plans.defaults import NEXT_RUN_INTERVAL, NEXT_RUN_MONTH, RUN_MO
 from catalogflow.plans.ingest import store_info, store_rankings
 from catalogflow.plans.refresh import Refresh, Rules, with_flag_list
 from catalogflow.plans.resume import PAGES_PER_BATCH, InfoResume
-from catalogflow.sources import files
 from catalogflow.sources.tables import MissingOutputError
-from catalogflow.sources.workspace import output_folder
+from catalogflow.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from catalogflow.operators import info_pages, ranking_pages
 from catalogflow.operators.balance import lookup_join
 from catalogflow.operators.ordering import row_before
 from catalogflow.sources.inputs import read_pages
-from catalogflow.sources.workspace import materialize
+from catalogflow.workspace import materialize
 
 
 def ranking_page_checks(

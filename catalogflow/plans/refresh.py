@@ -25,7 +25,7 @@ from catalogflow.sources.imports import catalogue_from_csv
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
 from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
-from catalogflow.sources.workspace import output_folder
+from catalogflow.workspace import output_folder
 
 Rules = Mapping[str, Rule | str]
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import PROFILE_COLUMNS
+from catalogflow.functions.fetches import FETCH_ORDER
 from catalogflow.operators import info_pages
-from catalogflow.operators.balance import lookup_join, spread
+from catalogflow.operators.balance import fits_broadcast, lookup_join, spread, with_partner, without_partner
+from catalogflow.operators.keyed import earliest_per_key
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import collect_small
 from catalogflow.operators.systems import described_systems
@@ -16,9 +18,9 @@ from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.quarantine import quarantine
 from catalogflow.sources.tables import MonthlyTable, VersionedTable
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
-# A batch is a Spark job and the most work that a stop can lose, so it should keep the cluster busy for minutes.
+# A batch is a Spark job and the most work that a stop can lose, so it should keep the cluster busy for a while.
 PAGES_PER_BATCH = 50_000_000
 MAX_BATCHES = 100_000
 
@@ -38,7 +40,7 @@ class InfoResume:
         self.month = month
         self.progress = VersionedTable(self.spark, f"{out_dir}/info_progress/{month}")
         links = rankings.select(F.col("dbms").alias("system_name"), F.col("dbms_insitelink").alias("url"))
-        self.wanted = materialize(self._not_stored(links.dropna().distinct()))
+        self.missing_links = materialize(without_partner(links.dropna().distinct(), stored, ["system_name"]))
 
     def run(self, batch_size: int = PAGES_PER_BATCH) -> DataFrame:
         """Work off all batches, then publish."""
@@ -47,50 +49,52 @@ class InfoResume:
         return self.publish()
 
     def pending_batches(self, batch_size: int) -> Iterator[DataFrame]:
-        """The missing systems' pages that no saved batch has examined, at most `batch_size` fetches at a time.
+        """The missing systems' pages that no saved batch holds, at most `batch_size` fetches at a time.
 
         Each batch is a range of fetch ids, which the scan can use to skip files.
         """
         if batch_size < 1:
             raise ValueError("batch_size must be at least 1")
-        fetches = self.pages.select("fetch_id", "url")
-        pending = lookup_join(fetches, self.wanted.select("url").distinct(), ["url"], "semi").drop("url").distinct()
+        fetches = self.pages.select("fetch_id", "url").distinct()
+        pending = with_partner(fetches, self.missing_links, ["url"]).drop("url")
         if saved := self.progress.versions():
-            pending = pending.join(self.progress.read(saved).select("fetch_id").distinct(), "fetch_id", "anti")
+            pending = without_partner(pending, self.progress.read(saved), ["fetch_id"])
         pending = materialize(pending)
         for first, last in _id_ranges(pending, batch_size):
-            in_batch = F.col("fetch_id").between(first, last)
-            yield lookup_join(spread(self.pages.where(in_batch)), pending.where(in_batch), ["fetch_id"], "semi")
+            pages, ids = (rows.where(F.col("fetch_id").between(first, last)) for rows in (self.pages, pending))
+            if fits_broadcast(ids):
+                yield spread(pages).join(F.broadcast(ids), "fetch_id")
+            else:
+                # The pages must be shuffled, so repeated deliveries are dropped on the way.
+                yield pages.dropDuplicates(["fetch_id"]).join(ids, "fetch_id")
 
     def save_batch(self, pages: DataFrame) -> None:
-        """Examine the pages and record the outcome of each."""
-        self.progress.publish(self._examine(pages))
+        """Parse the pages and keep the result."""
+        self.progress.publish(info_pages.parse_info_pages(pages))
 
     def publish(self) -> DataFrame:
         """Write the month's `info` and `info_quarantine` from the checkpoint and all saved batches."""
         saved = self.progress.versions()
-        examined = self.progress.read(saved) if saved else self._examine(self.pages.limit(0))
-        found = self._not_stored(info_pages.one_record_per_system(info_pages.accepted_fetches(examined)))
+        parsed = self.progress.read(saved) if saved else info_pages.parse_info_pages(self.pages.limit(0))
+        first_sightings = earliest_per_key(parsed, ["found_name", "url"], FETCH_ORDER, parsed.columns)
+        found = info_pages.one_record_per_system(info_pages.accepted_fetches(self._check_names(first_sightings)))
         records = info_pages.append_records(
             described_systems(self.stored, self.stored.columns).withColumn("origin", F.lit("stored")),
             info_pages.info_table(found).withColumn("origin", F.lit("resumed")),
         )
+        rejects = info_pages.rejected_fetches(self._check_names(parsed.drop("attributes").distinct()))
         table, _ = concurrently(
             self.spark,
             lambda: MonthlyTable(self.spark, f"{self.out_dir}/info").replace(records, [self.month]),
-            lambda: quarantine(info_pages.rejected_fetches(examined), f"{self.out_dir}/info_quarantine", [self.month]),
+            lambda: quarantine(rejects, f"{self.out_dir}/info_quarantine", [self.month]),
         )
         return table
 
-    def _not_stored(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.stored.select("system_name").distinct(), ["system_name"], "anti")
-
-    def _examine(self, pages: DataFrame) -> DataFrame:
-        """A page is accepted if it shows any missing system that links to it, whatever it was requested for."""
-        expected = self.wanted.select("url", F.col("system_name").alias("found_name"), F.lit(True).alias("expected"))
-        parsed = lookup_join(info_pages.parse_info_pages(pages), expected, ["url", "found_name"])
-        reason = F.when(F.col("found_name").isNull(), F.col("reason")).when(F.col("expected").isNull(), "name_mismatch")
-        return parsed.withColumn("reason", reason).drop("expected")
+    def _check_names(self, parsed: DataFrame) -> DataFrame:
+        """Here a page is right if it shows any missing system that links to it, whatever it was requested for."""
+        expected = self.missing_links.selectExpr("system_name AS found_name", "url", "true AS expected")
+        reason = F.when(F.isnull("found_name"), F.col("reason")).when(F.isnull("expected"), "name_mismatch")
+        return lookup_join(parsed, expected, ["found_name", "url"]).withColumn("reason", reason)
 
 
 def _id_ranges(fetches: DataFrame, size: int) -> list[tuple[int, int]]:

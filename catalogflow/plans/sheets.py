@@ -13,7 +13,7 @@ from catalogflow.sources.catalogue_files import read_catalogue, write_catalogue
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.quarantine import quarantine
 from catalogflow.sources.tables import VersionedTable, write_table
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
 
 def sheet_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import write_table
 from catalogflow.sources.taxonomies import stored_taxonomy
-from catalogflow.sources.workspace import materialize, output_folder
+from catalogflow.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from catalogflow.operators.taxonomy import FILLER_LABEL, Matcher, Taxonomy, lear
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
 from catalogflow.sources.taxonomies import published_taxonomy, starter_taxonomy, stored_taxonomy
-from catalogflow.sources.workspace import output_folder
+from catalogflow.workspace import output_folder
 
 MODEL_COLUMNS = ("database_model", "multi_model_info")
 

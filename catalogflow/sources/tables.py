@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from catalogflow import files
 from catalogflow.columns import MONTH
-from catalogflow.sources import files
 
 
 class MissingOutputError(RuntimeError):
@@ -67,10 +67,11 @@ class MonthlyTable:
         files.mark_finished(self.spark, self.folder(month))
 
     def _write_partitions(self, rows: DataFrame, months: Sequence[str]) -> None:
+        before = {month: files.first_data_file(self.spark, self.folder(month)) for month in months}
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
         for month in sorted(months):
-            # Spark has just swapped in a folder without a marker for each month that has rows.
-            if self.finished_at(month) is None and files.exists(self.spark, self.folder(month)):
+            # Spark has swapped in new files for each month that has rows, but marks none of them as finished.
+            if files.first_data_file(self.spark, self.folder(month)) != before[month]:
                 files.mark_finished(self.spark, self.folder(month))
             else:
                 self._write_folder(rows.limit(0), month)

@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogflow import files
 from catalogflow.operators.small import small_frame
-from catalogflow.sources import files
 from catalogflow.sources.inputs import TAXONOMY_SCHEMA, read_table, table_path
 from catalogflow.sources.tables import VersionedTable
 

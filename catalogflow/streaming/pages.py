@@ -1,21 +1,33 @@
-"""Streaming jobs on fetched pages. None has a watermark, because a fetch counts however late it is delivered."""
+"""Streaming jobs on fetched pages. None has a watermark, because a fetch counts however late it is delivered.
 
-from functools import partial
+Each job has a `read_` function that returns its current table, also while the stream is running elsewhere.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.fetches import USABLE, fetch_verdict
 from catalogflow.operators import info_pages, ranking_pages
 from catalogflow.operators.balance import spread
-from catalogflow.operators.keyed import latest_per_key
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import stream_table
 from catalogflow.sources.tables import VersionedTable
-from catalogflow.sources.workspace import materialize, output_folder
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import UpsertTable
+from catalogflow.streaming.upserts import UpsertTable, greatest_wins
+from catalogflow.workspace import materialize, output_folder
+
+
+def _info_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/info_stream", info_pages.one_record_per_system)
+
+
+def read_streamed_info(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The info table that stream_info_ingest keeps, with all attributes."""
+    return _info_table(spark, out_dir).read()
 
 
 def stream_info_ingest(
@@ -30,9 +42,9 @@ def stream_info_ingest(
 
     The result equals info_ingest in whatever order the pages come. Rejected pages are quarantined batch by batch.
     """
-    folder = f"{output_folder(spark, out_dir)}/info_stream"
-    table = UpsertTable(spark, f"{folder}/info", info_pages.one_record_per_system)
-    rejects = VersionedTable(spark, f"{folder}/quarantine")
+    out_dir = output_folder(spark, out_dir)
+    table = _info_table(spark, out_dir)
+    rejects = VersionedTable(spark, f"{table.path}/quarantine")
 
     def ingest(pages: DataFrame, batch_id: int) -> None:
         parsed = materialize(info_pages.parse_info_pages(spread(pages)))
@@ -43,8 +55,18 @@ def stream_info_ingest(
             lambda: rejects.publish(info_pages.rejected_fetches(parsed), batch_id),
         )
 
-    run_stream(stream_table(spark, data_dir, "info_pages", files_per_batch), folder, ingest, poll_every=poll_every)
-    return table.read().select(*INFO_SUMMARY)
+    arriving = stream_table(spark, data_dir, "info_pages", files_per_batch)
+    run_stream(arriving, table.path, ingest, poll_every=poll_every)
+    return read_streamed_info(spark, out_dir).select(*INFO_SUMMARY)
+
+
+def _page_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/ranking_stream", ranking_pages.current_pages)
+
+
+def read_streamed_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ranking table that stream_ranking_ingest keeps, with all columns."""
+    return ranking_pages.ranking_table(_page_table(spark, out_dir).read())
 
 
 def stream_ranking_ingest(
@@ -60,9 +82,9 @@ def stream_ranking_ingest(
     A page is stored as one row that holds its lines, so a shorter or empty page leaves none of the old ones behind.
     The result equals ranking_ingest. Bad pages and ragged rows are quarantined batch by batch.
     """
-    folder = f"{output_folder(spark, out_dir)}/ranking_stream"
-    table = UpsertTable(spark, f"{folder}/pages", ranking_pages.current_pages)
-    findings = VersionedTable(spark, f"{folder}/quarantine")
+    out_dir = output_folder(spark, out_dir)
+    table = _page_table(spark, out_dir)
+    findings = VersionedTable(spark, f"{table.path}/quarantine")
 
     def ingest(pages: DataFrame, batch_id: int) -> None:
         parsed = materialize(ranking_pages.parse_ranking_pages(spread(pages)))
@@ -72,8 +94,19 @@ def stream_ranking_ingest(
             lambda: findings.publish(ranking_pages.page_findings(parsed), batch_id),
         )
 
-    run_stream(stream_table(spark, data_dir, "ranking_pages", files_per_batch), folder, ingest, poll_every=poll_every)
-    return ranking_pages.ranking_table(table.read()).select(*RANKING_SUMMARY)
+    arriving = stream_table(spark, data_dir, "ranking_pages", files_per_batch)
+    run_stream(arriving, table.path, ingest, poll_every=poll_every)
+    return read_streamed_rankings(spark, out_dir).select(*RANKING_SUMMARY)
+
+
+def _health_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    # Counts only grow, so an hour's newest row is the one with the most fetches.
+    return UpsertTable(spark, f"{out_dir}/fetch_health", greatest_wins("hour_start", "fetch_count"))
+
+
+def read_fetch_health(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly counts that stream_fetch_health keeps."""
+    return _health_table(spark, out_dir).read()
 
 
 def stream_fetch_health(
@@ -86,9 +119,10 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Watch a running crawl hour by hour for timeouts, challenge pages and other failures.
 
-    The stream's state is the fetch ids seen and five counters per hour; each batch upserts the hours it changed.
+    The stream's state is the fetch ids seen and five counters per UTC hour; each batch upserts the hours it changed.
     """
-    folder = f"{output_folder(spark, out_dir)}/fetch_health"
+    out_dir = output_folder(spark, out_dir)
+    table = _health_table(spark, out_dir)
     verdict = F.col("verdict")
     counters = {
         "fetch_count": F.count("*"),
@@ -97,19 +131,16 @@ def stream_fetch_health(
         "usable": F.count_if(verdict == USABLE),
         "other_failures": F.count_if(verdict.isin("bad_status", "too_short")),
     }
-    pages = stream_table(spark, data_dir, "info_pages", files_per_batch)
-    fetches = _thin_out_copies(pages.select("fetch_id", "fetched_at", fetch_verdict().alias("verdict")))
+    arriving = stream_table(spark, data_dir, "info_pages", files_per_batch)
     hours = (
-        fetches.dropDuplicates(["fetch_id"])
+        _thin_out_copies(arriving.select("fetch_id", "fetched_at", fetch_verdict().alias("verdict")))
+        .dropDuplicates(["fetch_id"])
         .groupBy(F.window("fetched_at", "1 hour"))
         .agg(*(counter.alias(name) for name, counter in counters.items()))
         .select(F.col("window.start").alias("hour_start"), *counters)
     )
-    # Counts only grow, so an hour's newest row is the one with the most fetches.
-    newest = partial(latest_per_key, keys=["hour_start"], order=["fetch_count"], columns=list(counters))
-    table = UpsertTable(spark, f"{folder}/hours", newest)
-    run_stream(hours, folder, table.upsert, output_mode="update", poll_every=poll_every)
-    return table.read()
+    run_stream(hours, table.path, table.upsert, output_mode="update", poll_every=poll_every)
+    return read_fetch_health(spark, out_dir)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -118,7 +149,9 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
     A stream's dropDuplicates shuffles every row, so it alone would send all deliveries of one fetch to one task.
     """
 
-    def distinct(batches):
-        return (batch.drop_duplicates() for batch in batches)
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInPandas(distinct, rows.schema)
+    return rows.mapInArrow(distinct, rows.schema.toNullable())

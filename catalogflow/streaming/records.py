@@ -1,11 +1,14 @@
-"""Streaming jobs on ranking rows and info records. None has a watermark, because rows may be stored months late."""
+"""Streaming jobs on ranking rows and info records. None has a watermark, because rows may be stored months late.
+
+Each job has a `read_` function that returns its current table, also while the stream is running elsewhere.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import MONTH
 from catalogflow.functions.codes import license_code
-from catalogflow.operators.balance import balanced_join, lookup_join
+from catalogflow.operators.balance import balanced_join, with_partner
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.ordering import row_before
 from catalogflow.operators.small import months_in
@@ -13,13 +16,18 @@ from catalogflow.operators.systems import current_labels
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table, stream_table
 from catalogflow.sources.tables import VersionedTable
-from catalogflow.sources.workspace import output_folder
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import UpsertTable
+from catalogflow.streaming.upserts import UpsertTable, greatest_wins
+from catalogflow.workspace import output_folder
+
+
+def _catalogue_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/current_catalogue", greatest_wins("dbms", "batch_id"))
 
 
-def _newest_batch_wins(key: str):
-    return lambda rows: latest_per_key(rows, [key], ["batch_id"], rows.columns)
+def read_current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The catalogue that stream_current_catalogue keeps."""
+    return _catalogue_table(spark, out_dir).read().drop("batch_id")
 
 
 def stream_current_catalogue(
@@ -35,8 +43,8 @@ def stream_current_catalogue(
     The stream's state is one row per system, and a late row of an older month never overwrites a newer score. Each
     batch looks up the labels of the systems that it touches.
     """
-    folder = f"{output_folder(spark, out_dir)}/current_catalogue"
-    table = UpsertTable(spark, f"{folder}/systems", _newest_batch_wins("dbms"))
+    out_dir = output_folder(spark, out_dir)
+    table = _catalogue_table(spark, out_dir)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         catalogue = read_table(spark, data_dir, "labelled_catalogue")
@@ -47,8 +55,18 @@ def stream_current_catalogue(
     systems = latest_per_key(
         rankings, ["dbms"], [MONTH, "row_id"], [MONTH, "score", "overall_rank"], first_month=F.min(MONTH)
     ).select("dbms", "first_month", F.col(MONTH).alias("last_month"), "score", "overall_rank")
-    run_stream(systems, folder, upsert, output_mode="update", poll_every=poll_every)
-    return table.read().drop("batch_id")
+    run_stream(systems, table.path, upsert, output_mode="update", poll_every=poll_every)
+    return read_current_catalogue(spark, out_dir)
+
+
+def _pair_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out_dir}/ranking_info_pairs")
+
+
+def read_ranking_info_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All pairs that stream_ranking_info_join has appended."""
+    pairs = _pair_table(spark, out_dir)
+    return pairs.read(pairs.versions())
 
 
 def stream_ranking_info_join(
@@ -64,8 +82,9 @@ def stream_ranking_info_join(
     Without a watermark, a stream-stream join would hold both tables in its state for ever, and a hot name in one
     partition of it. So what has arrived is kept as Parquet, and each batch is joined to the months that it touches.
     """
-    folder = f"{output_folder(spark, out_dir)}/ranking_info_stream"
-    ranking_log, info_log, pairs = (VersionedTable(spark, f"{folder}/{name}") for name in ("rankings", "info", "pairs"))
+    out_dir = output_folder(spark, out_dir)
+    pairs = _pair_table(spark, out_dir)
+    ranking_log, info_log = (VersionedTable(spark, f"{pairs.path}/{side}_seen") for side in ("rankings", "info"))
     keys, facts = [MONTH, "dbms"], ["developer", "license", "current_release"]
     rankings = stream_table(spark, data_dir, "ranking_rows", files_per_batch).select(
         *keys, "row_id", "score", F.col("crawled_at").alias("ranked_at")
@@ -74,25 +93,34 @@ def stream_ranking_info_join(
         MONTH, F.col("system_name").alias("dbms"), "record_id", *facts, "crawled_at"
     )
 
+    def partners(new: DataFrame, seen: DataFrame) -> DataFrame:
+        return balanced_join(seen.where(F.col(MONTH).isin(months_in(new))), new, keys, "inner")
+
     def join_batch(arrivals: DataFrame, batch_id: int) -> None:
         new_rankings, new_info = concurrently(
             spark,
             lambda: ranking_log.publish(arrivals.select(rankings.columns).dropna(subset=["row_id", "dbms"]), batch_id),
             lambda: info_log.publish(arrivals.select(info.columns).dropna(subset="record_id"), batch_id),
         )
-        # A pair is completed by whichever half comes later; if they come together, by the ranking row.
-        completed = _join_to_log(new_rankings, info_log.read(range(batch_id + 1)), keys)
+        # A pair is completed by whichever half comes later; if they come together, by the info record.
+        completed = partners(new_info, ranking_log.read(range(batch_id + 1)))
         if batch_id:
-            completed = completed.unionByName(_join_to_log(new_info, ranking_log.read(range(batch_id)), keys))
+            completed = completed.unionByName(partners(new_rankings, info_log.read(range(batch_id))))
         ready_at = F.greatest("ranked_at", "crawled_at").alias("ready_at")
         pairs.publish(completed.select("row_id", "record_id", *keys, "score", *facts, ready_at), batch_id)
 
-    run_stream(rankings.unionByName(info, allowMissingColumns=True), folder, join_batch, poll_every=poll_every)
-    return pairs.read(pairs.versions())
+    run_stream(rankings.unionByName(info, allowMissingColumns=True), pairs.path, join_batch, poll_every=poll_every)
+    return read_ranking_info_pairs(spark, out_dir)
+
+
+def _change_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/license_changes", greatest_wins("record_id", "batch_id"))
 
 
-def _join_to_log(new: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
-    return balanced_join(log.where(F.col(MONTH).isin(months_in(new))), new, keys, "inner")
+def read_license_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The list that stream_license_changes keeps. A withdrawn change is stored with two equal codes."""
+    changes = _change_table(spark, out_dir).read().where("old_code != new_code")
+    return changes.select("record_id", "system_name", "changed_at", "old_code", "new_code")
 
 
 def stream_license_changes(
@@ -106,21 +134,20 @@ def stream_license_changes(
     """Keep a running list of licence changes as info records arrive.
 
     A late record takes its proper place in its system's history, which can add, alter or withdraw a change that was
-    reported before. Each batch revisits only its own systems, and writes only the records whose predecessor is new.
+    reported before. Each batch revisits only its own systems, and writes only new changes and the older records
+    whose predecessor is new.
     """
-    folder = f"{output_folder(spark, out_dir)}/license_changes"
-    code_log = VersionedTable(spark, f"{folder}/codes")
-    table = UpsertTable(spark, f"{folder}/changes", _newest_batch_wins("record_id"))
-    is_change = F.col("old_code") != F.col("new_code")
+    out_dir = output_folder(spark, out_dir)
+    table = _change_table(spark, out_dir)
+    code_log = VersionedTable(spark, f"{table.path}/codes_seen")
 
     def revise(records: DataFrame, batch_id: int) -> None:
         history = new = code_log.publish(records.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if batch_id:
-            systems = new.select("system_name").distinct()
-            history = new.union(lookup_join(code_log.read(range(batch_id)), systems, ["system_name"], "semi"))
+            history = new.union(with_partner(code_log.read(range(batch_id)), new, ["system_name"]))
         steps = row_before(history, ["system_name"], ["changed_at", "record_id"], ["new_code", "batch_id"], "previous")
         is_new, follows_new = F.col("batch_id") == batch_id, F.col("previous.batch_id") == batch_id
-        worth_writing = F.when(is_new, is_change).otherwise(follows_new)
+        worth_writing = F.when(is_new, F.col("old_code") != F.col("new_code")).otherwise(follows_new)
         revised = steps.withColumn("old_code", F.col("previous.new_code")).where(worth_writing)
         table.upsert(revised.drop("previous").withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -128,5 +155,5 @@ def stream_license_changes(
     codes = licensed.select(
         "record_id", "system_name", F.col("crawled_at").alias("changed_at"), license_code("license").alias("new_code")
     )
-    run_stream(codes, folder, revise, poll_every=poll_every)
-    return table.read().where(is_change).select("record_id", "system_name", "changed_at", "old_code", "new_code")
+    run_stream(codes, table.path, revise, poll_every=poll_every)
+    return read_license_changes(spark, out_dir)

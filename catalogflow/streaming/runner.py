@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from catalogflow.sources.workspace import scratch_scope
+from catalogflow.workspace import scratch_scope
 
 FILES_PER_BATCH = 1000
 

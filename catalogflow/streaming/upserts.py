@@ -4,11 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogflow.operators.keyed import latest_per_key
 from catalogflow.sources.tables import VersionedTable
 
 BATCHES_PER_SNAPSHOT = 20
 
 
+def greatest_wins(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
+    """A `settle` function that keeps, per key, the row that is greatest in `order`."""
+    return lambda rows: latest_per_key(rows, [key], [order], rows.columns)
+
+
 class UpsertTable:
     """A batch writes only its own rows, so its cost does not grow with the table.
 
@@ -23,6 +29,7 @@ class UpsertTable:
         settle: Callable[[DataFrame], DataFrame],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
+        self.path = path
         self.batches = VersionedTable(spark, f"{path}/batches")
         self.snapshots = VersionedTable(spark, f"{path}/snapshots")
         self.settle = settle

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogflow.sources.files import locate
+from catalogflow.files import locate
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,8 @@ import pytest
 from catalogflow.columns import ATTRIBUTE_COLUMNS
 from catalogflow.plans import curation, enrichment, history, history_sql, merges
 from catalogflow.sources.inputs import read_table
-from catalogflow.sources.workspace import materialize, scratch_scope, shared_folder
+from catalogflow.sources.tables import MonthlyTable
+from catalogflow.workspace import materialize, scratch_scope, shared_folder
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import load
 
@@ -36,6 +37,17 @@ def test_the_table_is_complete_and_a_rerun_does_not_double_it(
     assert set(also_written) <= set(written.columns)
 
 
+def test_the_remains_of_a_crashed_write_never_become_a_finished_month(spark, out_dir):
+    table = MonthlyTable(spark, out_dir)
+    half_written = Path(table.folder("202602"))
+    half_written.mkdir(parents=True)
+    (half_written / "part-0.parquet").write_text("made-up remains of a crashed write")
+    assert table.months() == []
+    table.replace(spark.sql("SELECT 1 AS id, '202601' AS snapshot_month"), ["202601", "202602"])
+    assert table.months() == ["202601", "202602"]
+    assert table.read().collect() == [(1, "202601")]
+
+
 def test_adding_months_in_any_order_gives_the_history_of_a_rebuild(spark, awkward_dir, out_dir):
     first, second, *later = sorted({record["snapshot_month"] for record in load(awkward_dir, "info_records")})
     for month in [first, *later, second]:

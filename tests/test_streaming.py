@@ -1,6 +1,7 @@
 """However the rows are cut into files and batches, and wherever a stream is stopped, the final table is the same."""
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 
@@ -79,6 +80,13 @@ def test_hours_are_utc_hours_in_any_time_zone(spark, awkward_dir, configure):
     assert_rows(pages.stream_fetch_health(spark, awkward_dir), by_sql(pages_sql.STREAM_FETCH_HEALTH)(awkward_dir))
 
 
+def test_the_hour_that_a_time_zone_repeats_is_counted_as_two(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    hours = [datetime(2026, 10, 25, hour, tzinfo=UTC) for hour in (0, 1)]
+    data_dir = write_tables(tmp_path, info_pages=[{"fetch_id": hour.hour, "fetched_at": hour} for hour in hours])
+    assert_rows(pages.stream_fetch_health(spark, data_dir), [(hour, 1, 1, 0, 0, 0) for hour in hours])
+
+
 def test_an_upsert_table_reads_the_same_across_snapshots_and_replays(spark, out_dir):
     def settle(rows):
         return latest_per_key(rows, ["id"], ["at"], ["at"])
