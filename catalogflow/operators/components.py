@@ -45,4 +45,4 @@ def _are_stars(pointers: DataFrame) -> bool:
     """Whether every node has a single root, and no root has one."""
     ends = pointers.unpivot([], ["node", "root"], "end", "id")
     degrees = ends.groupBy("id").agg(F.count_if(F.col("end") == "node").alias("roots"), F.count("*").alias("edges"))
-    return degrees.where("roots > 0 AND edges > 1").isEmpty()
+    return degrees.where("roots > 0 AND edges > 1").count() == 0

@@ -58,8 +58,9 @@ def _pick(
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Fail, naming one offender, if any key occurs more than once."""
-    repeated = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_times")).where("_times > 1").first()
+    """Fail, naming the most frequent, if any key occurs more than once."""
+    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_times"))
+    repeated = counts.where("_times > 1").orderBy(F.desc("_times")).first()
     if repeated:
         *values, times = repeated
         raise DuplicateKeyError(f"key {dict(zip(keys, values))} occurs {times} times")

@@ -1,5 +1,6 @@
 """Jobs that carry the curators' catalogue forward to a new month."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,6 +28,8 @@ from catalogflow.sources.tables import MonthlyTable
 from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
 from catalogflow.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 Rules = Mapping[str, Rule | str]
 
 
@@ -53,10 +56,13 @@ class Refresh:
     def last_labelled(self) -> DataFrame:
         """The curators' last version, which is only ever read: `edited_csv`, or that of `interval` months back."""
         last_month = month_before(self.month, self.interval)
-        if self.edited_csv is None:
-            return read_table(self.spark, self.data_dir, "labelled_catalogue", last_month)
-        stored = Taxonomy.from_frame(stored_taxonomy(self.spark, self.data_dir, self.out_dir))
-        return catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
+        if self.edited_csv is not None:
+            stored = Taxonomy.from_frame(stored_taxonomy(self.spark, self.data_dir, self.out_dir))
+            return catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
+        labelled = read_table(self.spark, self.data_dir, "labelled_catalogue", last_month)
+        if labelled.isEmpty():
+            log.warning("there is no catalogue of %s, so no labels are carried over; check the interval", last_month)
+        return labelled
 
     def learn_taxonomy(self, rankings: DataFrame) -> Taxonomy:
         """The stored taxonomy, updated by this month's rankings."""

@@ -52,6 +52,11 @@ def test_the_merge_rules_are_a_setting(spark, tiny_dir):
     assert not merged.dropna(subset="summary").isEmpty()
 
 
+def test_an_interval_that_misses_the_last_catalogue_is_warned_about(spark, tiny_dir, caplog):
+    refresh.refresh_conflict_summary(spark, tiny_dir, interval=30)
+    assert "there is no catalogue of 202312" in caplog.text
+
+
 def test_a_stopped_backfill_goes_on_after_its_last_finished_month(spark, awkward_dir, tmp_path, out_dir):
     early = [row for row in load(awkward_dir, "ranking_rows") if row["snapshot_month"] <= "202412"]
     legacy = load(awkward_dir, "legacy_catalogue")
