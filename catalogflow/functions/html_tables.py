@@ -62,12 +62,17 @@ def _read_tag(markup: str) -> tuple[str, dict[str, str]]:
     """A tag's lower-case name, '/' included for an end tag, and its attributes. An empty <span/> opens nothing."""
     name = _TAG_NAME.match(markup)[0].lower()
     found = _ATTRIBUTE.findall(markup, len(name)) if name in ("table", "td", "th", "span", "a") else []
-    attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(found)}
+    attributes = {key.lower(): _unescape_attribute("".join(value)) for key, *value in reversed(found)}
     if "class" in attributes:
         attributes["class"] = " ".join(attributes["class"].split())
     return "" if name == "span" and markup.endswith("/>") else name, attributes
 
 
+def _unescape_attribute(value: str) -> str:
+    """Here an entity needs its semicolon, or a link's '&region=' would turn into '®ion='."""
+    return re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), value)
+
+
 def find_table(html: str, class_word: str, read_tag: Callable = _read_tag) -> Table | None:
     """The first table with the class word. A table inside a cell counts as that cell's text.
 

@@ -1,5 +1,7 @@
 """Applying a taxonomy to ranking rows. It enters the plan as literals, so there is no join, shuffle or skew."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,10 @@ def model_flag(models: Column, category: Category) -> Column:
 
 def supported_labels(models: Column, taxonomy: Taxonomy) -> Column:
     """The labels whose `model_flag` is 1, in taxonomy order."""
-    categories = taxonomy.categories
-    sharing = {name: [other.label for other in categories if other.name == name] for _, name, _ in categories if name}
+    sharing = defaultdict(list)
+    for label, name, _ in taxonomy.categories:
+        if name:
+            sharing[name].append(label)
     labels_of = constant(sharing, "map<string, array<string>>")
     found = F.flatten(F.transform(models, lambda name: F.coalesce(labels_of[name], F.array())))
     return F.array_intersect(constant(taxonomy.labels, "array<string>"), found)

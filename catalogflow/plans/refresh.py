@@ -26,7 +26,7 @@ from catalogflow.sources.imports import catalogue_from_csv
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
 from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
-from catalogflow.workspace import output_folder
+from catalogflow.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,8 @@ class Refresh:
         last_month = month_before(self.month, self.interval)
         if self.edited_csv is not None:
             stored = Taxonomy.from_frame(stored_taxonomy(self.spark, self.data_dir, self.out_dir))
-            return catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
+            edited = catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
+            return materialize(catalogue.without_repeated_lines(edited))
         labelled = read_table(self.spark, self.data_dir, "labelled_catalogue", last_month)
         if labelled.isEmpty():
             log.warning("there is no catalogue of %s, so no labels are carried over; check the interval", last_month)
@@ -145,7 +146,7 @@ def refresh_catalogue(
 
     The automerge alone would overwrite a hand-corrected fact; the fusion keeps both values for a curator to choose.
     The table is written as CSV, and only then is the updated taxonomy published. A rerun replaces the month. Next
-    month, `edited_csv` can name those files, as the curators left them, in place of labelled_catalogue.
+    month, `edited_csv` can name the curators' edited copy of those files, in place of labelled_catalogue.
     """
     run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
     merged, taxonomy = _merge_stored_snapshot(run, rules)

@@ -135,6 +135,11 @@ def test_side_text_can_be_kept_for_other_attributes():
     assert [name for name, _ in attributes] == ["Name", "Chart", "Chart_info", "License", "Initial release"]
 
 
+def test_a_link_keeps_query_parameters_that_look_like_entities():
+    table = find_table('<table class=t><tr><th><a href="/x?a=1&region=2&amp;b=&#39;">x</a></th></tr></table>', "t")
+    assert table.rows[0][0].link == "/x?a=1&region=2&b='"
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<a b='x\" ", "<!--", "<script>", "<span>", "<table>"])
 def test_a_long_run_of_broken_markup_is_read_in_one_pass(junk):
     assert find_table('<table class="tools"><tr><td>' + junk * 200_000, "tools").damage == "cut_off"
