@@ -203,11 +203,16 @@ def read_tables(
     arrow_type = to_arrow_type(texts_type)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A site uses the same few tags on every page.
+        # A site uses the same few tags on every page, and one page may have been delivered very many times.
         read_tag = lru_cache(maxsize=512)(_read_tag)
+
+        @lru_cache(maxsize=16)
+        def read_page(html: str) -> tuple | None:
+            table = find_table(html, class_word, read_tag)
+            return table and texts_of(table)
+
         for batch in batches:
-            tables = (find_table(html.as_py() or "", class_word, read_tag) for html in batch["html"])
-            texts = pa.array([table and texts_of(table) for table in tables], arrow_type)
+            texts = pa.array([read_page(html.as_py() or "") for html in batch["html"]], arrow_type)
             yield batch.drop_columns("html").append_column("table", texts)
 
     kept = [field for field in pages.schema if field.name != "html"]

@@ -21,12 +21,17 @@ def month_number(month: str) -> int:
     return int(month[:4]) * 12 + int(month[4:]) - 1
 
 
-def month_before(month: str, steps: int = 1) -> str:
-    """The month `steps` earlier; a negative number goes forward."""
-    year, index = divmod(month_number(month) - steps, 12)
+def month_after(month: str, steps: int = 1) -> str:
+    """The month `steps` later."""
+    year, index = divmod(month_number(month) + steps, 12)
     return f"{year:04d}{index + 1:02d}"
 
 
+def month_before(month: str, steps: int = 1) -> str:
+    """The month `steps` earlier."""
+    return month_after(month, -steps)
+
+
 def stamp_of(month: str) -> str:
     """'202606' gives 'Jun-2026', whatever the locale."""
     return f"{MONTH_NAMES[month_number(month) % 12]}-{month[:4]}"

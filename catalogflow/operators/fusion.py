@@ -11,6 +11,7 @@ from catalogflow.columns import column
 from catalogflow.functions.conflicts import DEFAULT_MARK, fuse_cells
 from catalogflow.functions.numbers import plain_text
 from catalogflow.operators.joins import join_columns
+from catalogflow.operators.keyed import latest_per_key, require_unique
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,21 @@ def pair_up(
     within: Sequence[str] = (),
     match_nulls: bool = True,
     how: str = "left",
+    on_duplicates: str = "multiply",
+    old_order: Sequence[str] = (),
 ) -> Pairing:
     """Pair each new row with every old row of the same key, in one join that serves all columns.
 
-    Old rows without a partner vanish; new ones stay unless `how` is 'inner'.
+    Old rows without a partner vanish; new ones stay unless `how` is 'inner'. For a key that repeats in the old table,
+    `on_duplicates` says whether to 'multiply' the new row, to 'keep_last' in `old_order`, or to raise an 'error'.
     """
     new_key, old_key = key_pair
+    if on_duplicates == "keep_last" and old_order:
+        old = latest_per_key(old, [old_key, *within], old_order, old.columns)
+    elif on_duplicates == "error":
+        require_unique(old, [old_key, *within])
+    elif on_duplicates != "multiply":
+        raise ValueError("on_duplicates must be 'multiply', 'error', or 'keep_last' together with old_order")
     both = [name for name in new.columns if name in old.columns and name not in (new_key, old_key, *within)]
     old_names = {name: f"_old_{number}" for number, name in enumerate(both)}
     rows = join_columns(

@@ -105,13 +105,12 @@ def month_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month is merge_ready if it has rankings and info records, and the month before has a labelled catalogue.
     """
-    labelled = read_table(spark, data_dir, "labelled_catalogue")
     counted_rows = {
         "ranking_fetches": read_table(spark, data_dir, "ranking_pages").select(MONTH, "fetch_id").distinct(),
         "info_fetches": read_table(spark, data_dir, "info_pages").select(MONTH, "fetch_id").distinct(),
         "ranking_count": read_table(spark, data_dir, "ranking_rows"),
         "info_count": read_table(spark, data_dir, "info_records"),
-        "labelled_count": labelled,
+        "labelled_count": read_table(spark, data_dir, "labelled_catalogue"),
     }
     tagged = [rows.select(MONTH, F.lit(name).alias("counted_as")) for name, rows in counted_rows.items()]
     counts = reduce(DataFrame.union, tagged).groupBy(MONTH).agg(

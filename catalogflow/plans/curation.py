@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalogflow.columns import EDITABLE_COLUMNS, LEGACY_NAMES, MANUAL_COLUMNS, MONTH
 from catalogflow.functions.codes import repo_link_halves, says_yes
 from catalogflow.functions.conflicts import CATALOGUE_MARK
-from catalogflow.functions.months import month_before, shift_month
+from catalogflow.functions.months import month_after, month_before, shift_month
 from catalogflow.operators.balance import lookup_join, without_partner
 from catalogflow.operators.classify import classify
 from catalogflow.operators.conflicts import list_conflicts, resolve_conflicts
@@ -86,8 +86,9 @@ def lost_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     `successor` is a name that the next month ranks under the same page link, and so most likely a rename.
     """
     catalogue = read_table(spark, data_dir, "labelled_catalogue")
-    following = [month_before(month, -1) for month in months_in(catalogue)]
+    following = [month_after(month) for month in months_in(catalogue)]
     rankings = read_table(spark, data_dir, "ranking_rows").where(F.col(MONTH).isin(following))
+    # Moved back by a month, the rankings line up with the catalogue that they are merged into.
     next_rankings = rankings.withColumn(MONTH, shift_month(MONTH, -1))
     ranked = by_name_key(next_rankings)
 

@@ -1,6 +1,7 @@
 """Jobs that follow systems through the months: their versions, spells, changes and renames."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +82,18 @@ def info_history(
     return VersionedTable(spark, f"{out_dir}/info_history").publish(versions)
 
 
+def _months_with_a_predecessor(rankings: DataFrame) -> list[str]:
+    months = months_in(rankings)
+    return [later for earlier, later in pairwise(months) if month_before(later) == earlier]
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the monthly snapshots into a feed of systems that 'entered', 'dropped' or 'changed' their models or link.
 
     Only neighbouring months that both have rankings are compared, so a missing month does not drop everything.
     """
     rankings = read_table(spark, data_dir, "ranking_rows")
-    months = months_in(rankings)
-    comparable = [month for month in months if month_before(month) in months]
+    comparable = _months_with_a_predecessor(rankings)
     now, before, after = F.struct("database_model", "dbms_insitelink"), F.col("before"), F.col("after")
     neighbours = {"before": in_previous_month(now, ["dbms"]), "after": in_next_month(F.lit(True), ["dbms"])}
 
@@ -141,8 +146,7 @@ def rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     Close means at most two edits apart, ignoring case. Every such pair is given.
     """
     rankings = read_table(spark, data_dir, "ranking_rows")
-    months = months_in(rankings)
-    comparable = [month for month in months if month_before(month) in months]
+    comparable = _months_with_a_predecessor(rankings)
     keys = ["dbms", "ranking_id"]
 
     def move(kind: str, month: Column) -> Column:

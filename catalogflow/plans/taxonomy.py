@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import MONTH
+from catalogflow.functions.months import month_at, month_index
 from catalogflow.functions.text import constant, list_cell, list_items, list_items_with_blanks
 from catalogflow.operators.balance import spread
 from catalogflow.operators.classify import classify, fold_flags, model_flag
@@ -44,8 +45,8 @@ def model_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_column", "cell")
         .agg(
             F.count("*").alias("rows"),
-            F.min(F.col(MONTH).cast("int")).alias("first"),
-            F.max(F.col(MONTH).cast("int")).alias("last"),
+            F.min(month_index(MONTH)).alias("first"),
+            F.max(month_index(MONTH)).alias("last"),
         )
         .withColumn("items", list_items_with_blanks("cell"))
     )
@@ -56,8 +57,8 @@ def model_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("rows").alias("occurrences"),
             F.sum(F.when(first_in_cell, F.col("rows"))).alias("row_count"),
-            F.format_string("%06d", F.min("first")).alias("first_month"),
-            F.format_string("%06d", F.max("last")).alias("last_month"),
+            month_at(F.min("first")).alias("first_month"),
+            month_at(F.max("last")).alias("last_month"),
         )
     )
 
@@ -161,12 +162,12 @@ def unmapped_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
     usages = (
         read_table(spark, data_dir, "ranking_rows")
         .groupBy("dbms", *MODEL_COLUMNS)
-        .agg(F.min(F.col(MONTH).cast("int")).alias("first"))
+        .agg(F.min(month_index(MONTH)).alias("first"))
         .withColumn("item", F.explode(list_items(F.concat_ws(",", *MODEL_COLUMNS))))
         .where(~F.col("item").isin(FILLER_LABEL, *stored.label_of))
     )
     items = usages.groupBy("item").agg(
-        F.count_distinct("dbms").alias("system_count"), F.format_string("%06d", F.min("first")).alias("first_month")
+        F.count_distinct("dbms").alias("system_count"), month_at(F.min("first")).alias("first_month")
     )
     mentioned = F.filter(labels, lambda label: F.lower("item").contains(F.lower(label)))
     return items.withColumn("mentioned_labels", mentioned)

@@ -60,7 +60,7 @@ def test_a_list_cell_can_be_normalised_and_have_items_dropped(spark):
 
 @pytest.mark.parametrize("steps", [-25, -12, -1, 0, 1, 13])
 def test_months_shift_alike_as_settings_and_as_columns(spark, steps):
-    expected = {month: months.month_before(month, -steps) for month in ["202601", "202606", "202612", "099901"]}
+    expected = {month: months.month_after(month, steps) for month in ["202601", "202606", "202612", "099901"]}
     assert apply(spark, lambda month: months.shift_month(month, steps), expected) == expected
     assert apply(spark, lambda month: months.format_month(month, "yyyyMM", steps=steps), expected) == expected
 

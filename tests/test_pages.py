@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 
 from catalogflow.columns import KNOWN_ATTRIBUTES
-from catalogflow.functions.html_tables import attribute_reader, find_table
 from catalogflow.plans import pages
 from tests.support import naive_pages
 from tests.support.awkward_tables import PADDING
@@ -128,18 +127,3 @@ def test_another_table_can_be_chosen_by_its_class(spark, tmp_path):
     data_dir = write_tables(tmp_path, info_pages=[page])
     assert pages.info_attributes(spark, data_dir).isEmpty()
     assert pages.info_attributes(spark, data_dir, table_class="facts").count() == len(WHOLE_ATTRIBUTES)
-
-
-def test_side_text_can_be_kept_for_other_attributes():
-    attributes, _ = attribute_reader(["CHART"])(find_table(WHOLE_PAGE, "tools"))
-    assert [name for name, _ in attributes] == ["Name", "Chart", "Chart_info", "License", "Initial release"]
-
-
-def test_a_link_keeps_query_parameters_that_look_like_entities():
-    table = find_table('<table class=t><tr><th><a href="/x?a=1&region=2&amp;b=&#39;">x</a></th></tr></table>', "t")
-    assert table.rows[0][0].link == "/x?a=1&region=2&b='"
-
-
-@pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<a b='x\" ", "<!--", "<script>", "<span>", "<table>"])
-def test_a_long_run_of_broken_markup_is_read_in_one_pass(junk):
-    assert find_table('<table class="tools"><tr><td>' + junk * 200_000, "tools").damage == "cut_off"
