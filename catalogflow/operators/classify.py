@@ -56,9 +56,8 @@ def main_category(models: Column, taxonomy: Taxonomy) -> Column:
 
 def classify(rankings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """`complete_models`, plus category_label and matched_by, with multi_model_info replaced by the complete list."""
-    # Unpacked by a generator, the result is computed once; otherwise a filter on it would repeat the whole expression.
-    main = F.inline(F.array(main_category(F.col("models"), taxonomy)))
-    return complete_models(rankings, taxonomy).select("*", main).withColumn("multi_model_info", list_cell("models"))
+    derived = {"multi_model_info": list_cell("models"), "_main": main_category(F.col("models"), taxonomy)}
+    return complete_models(rankings, taxonomy).withColumns(derived).select("*", "_main.*").drop("_main")
 
 
 def model_flag(models: Column, category: Category) -> Column:

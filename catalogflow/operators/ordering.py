@@ -4,7 +4,8 @@ A window sorts each group in one task, which fails when a group is a third of th
 into equal slices along (group, order), so that a large group spans many slices. Windows run inside the slices, and
 what a group carries over from its earlier slices is worked out from one summary row per slice.
 
-`order` must tell all rows of a group apart, and group columns must not be null.
+`order` must tell all rows of a group apart, and group columns must not be null. Spark reads the input once more to
+find the bounds of the slices, so rows that are costly to compute are best materialized first.
 """
 
 from collections.abc import Callable, Sequence

@@ -51,7 +51,7 @@ def pending_fetch_batches(spark: SparkSession, data_dir: str, *, batch_size: int
     fetches = read_table(spark, data_dir, "info_pages")
     attempts = fetches.groupBy(MONTH, "url").agg(F.count_distinct("fetch_id").alias("attempts"))
     pending = without_partner(_ranked_links(spark, data_dir), _stored_names(spark, data_dir), ["dbms", MONTH])
-    queue = number_rows(pending.drop("score"), [MONTH], ["first_row"], "queue_no")
+    queue = number_rows(materialize(pending.drop("score")), [MONTH], ["first_row"], "queue_no")
     return lookup_join(queue, attempts, [MONTH, "url"]).select(
         MONTH,
         "dbms",

@@ -163,7 +163,7 @@ def top_half_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     group = [MONTH, "category_label"]
     systems = ranked_systems(read_table(spark, data_dir, "ranking_rows"), ["score", *MODEL_COLUMNS])
     classified = classify(systems, current_taxonomy(spark, data_dir)).select(MONTH, "dbms", "category_label", "score")
-    placed = number_rows(classified.dropna(), group, [F.desc("score"), "dbms"], "place")
+    placed = number_rows(materialize(classified).dropna(), group, [F.desc("score"), "dbms"], "place")
     # One row per month and label of the size-checked taxonomy.
     sizes = placed.groupBy(*group).agg(F.count("*").alias("category_size"))
     sized = placed.join(F.broadcast(sizes), group).select(*placed.columns, "category_size")

@@ -36,7 +36,10 @@ def deliver(folder, table, rows):
     schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, _COLUMNS[table].split(",")))
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    name = f"part-{len(list(target.iterdir())):03d}.parquet"
+    # Spark ignores hidden files, so a running stream never sees this one half-written.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_tables(folder, **tables):

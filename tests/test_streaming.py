@@ -1,12 +1,15 @@
 """However the rows are cut into files and batches, and wherever a stream is stopped, the final table is the same."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
 
 from catalogflow.operators.keyed import latest_per_key
-from catalogflow.sources.tables import VersionedTable
+from catalogflow.sources.tables import MissingOutputError, VersionedTable
 from catalogflow.streaming import pages, pages_sql, records, records_sql, runner
 from catalogflow.streaming.upserts import UpsertTable
 from tests.support import naive_pages
@@ -69,6 +72,31 @@ def test_a_table_that_is_a_single_file_is_streamed(spark, sample_dir, job, expec
     assert_rows(job(spark, sample_dir), expected(sample_dir))
 
 
+def test_a_polling_stream_can_be_read_while_it_runs(spark, tmp_path, out_dir):
+    def fetch(fetch_id):
+        return {"fetch_id": fetch_id, "fetched_at": datetime(2026, 6, 1, tzinfo=UTC)}
+
+    def wait_until_counted(count):
+        deadline = time.monotonic() + 60
+        while time.monotonic() < deadline:
+            with suppress(MissingOutputError):
+                if pages.read_fetch_health(spark, out_dir).first().fetch_count == count:
+                    return
+            time.sleep(0.2)
+        pytest.fail(f"the table never showed {count} fetches")
+
+    data_dir = write_tables(tmp_path / "data", info_pages=[fetch(1)])
+    with ThreadPoolExecutor() as pool:
+        pool.submit(pages.stream_fetch_health, spark, data_dir, out_dir, poll_every="1 second")
+        try:
+            wait_until_counted(1)
+            deliver(data_dir, "info_pages", [fetch(1), fetch(2)])
+            wait_until_counted(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_streamed_rejects_are_quarantined(spark, awkward_dir, out_dir):
     pages.stream_info_ingest(spark, awkward_dir, out_dir)
     rejects = VersionedTable(spark, f"{out_dir}/info_stream/quarantine").read().select("fetch_id", "reason")
