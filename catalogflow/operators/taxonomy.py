@@ -6,6 +6,8 @@ Spark sets for a pivot. Names include free prose and are not bounded; they are m
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,9 +149,10 @@ def match_labels(
     name, label = F.col("name"), F.col("category_label")
     fitting = F.filter(
         constant([row.category_label for row in labels], "array<string>"),
-        lambda each: F.array_contains(F.array(*(matcher.accepts(name, each) for matcher in matchers.values())), True),
+        lambda each: reduce(or_, (matcher.accepts(name, each) for matcher in matchers.values())),
     )
-    candidates = _items(rankings, "multi_model_info", "name", by).withColumn("category_label", F.explode(fitting))
+    names = _items(rankings, "multi_model_info", "name", by).distinct()
+    candidates = names.withColumn("category_label", F.explode(fitting))
     # A row without a name marks a label as used in its group, so one aggregate does the work of an outer join.
     return (
         wanted.unionByName(candidates, allowMissingColumns=True)
