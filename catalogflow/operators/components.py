@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.operators.balance import lookup_join
-from catalogflow.workspace import materialize
+from catalogflow.workspace import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,8 +19,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     pointers = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     pointers = materialize(pointers.distinct())
     while not _are_stars(pointers):
-        pointers = materialize(_link_smaller_neighbours(pointers))
-        pointers = materialize(_link_larger_neighbours(pointers))
+        for contract in (_link_smaller_neighbours, _link_larger_neighbours):
+            superseded, pointers = pointers, materialize(contract(pointers))
+            release(superseded)
     return pointers
 
 

@@ -1,11 +1,11 @@
 """The shared folder for intermediate tables and for outputs that were given no place of their own."""
 
 import logging
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,18 +14,13 @@ from catalogflow.files import locate
 log = logging.getLogger(__name__)
 
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that spark.checkpoint.dir names. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="catalogflow-"))
-    return context.getCheckpointDir()
+    """The folder that spark.checkpoint.dir names, or else the warehouse. Every executor must reach either."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -41,24 +36,40 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The URI of a new, empty folder that is removed when the `scratch_scope` around it or the application ends."""
+    file_system, location = locate(spark, _new_folder(spark, "scratch"))
+    location = file_system.makeQualified(location)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    _scratch_in_scope.get([]).append(location.toString())
+    return location.toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table in the shared folder and go on from there.
+    """Compute the rows once into a scratch folder and go on from there.
 
     Unlike a cache the table outlives a lost executor, cuts the lineage, lets each reader prune columns and tells
-    the optimizer its true size. It is removed when the application ends.
+    the optimizer its true size.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
-    _scratch_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), folder)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned and that nothing will read again."""
+    _remove(table.sparkSession, _folder_of.pop(table))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the tables that this thread made with `materialize` inside. For work that never ends."""
+    """Remove, on leaving, the scratch folders that were made inside."""
     made: list[str] = []
     token = _scratch_in_scope.set(made)
     try:
@@ -66,6 +77,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_in_scope.reset(token)
         for folder in made:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove(spark, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
+    return table
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
