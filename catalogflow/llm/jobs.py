@@ -4,20 +4,36 @@
 embeddings.parquet (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.minhash import MinHash
+from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.near_duplicates import find_near_duplicates
+from catalogflow.llm.nearest_neighbours import build_index, search
 from catalogflow.llm.packing import cut_documents, pack_pieces
+from catalogflow.llm.quality_classifier import score_quality, train_quality
 from catalogflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from catalogflow.llm.samples import fold_of
+from catalogflow.llm.secret_examples import starter_findings
+from catalogflow.llm.secret_scan import scan_secrets, train_forest
 from catalogflow.llm.sharding import assign_shards
+from catalogflow.llm.topics import with_topics
+from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from catalogflow.operators.balance import spread
 from catalogflow.sources.inputs import table_path
+from catalogflow.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 1
 N_SHARDS = 40
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUALITY_THRESHOLD = 0.3
+
+# Sources are weighted by the square root of their size, while languages and topics hold the shares that they have.
+MIX_TARGETS = {"source": 0.5, "lang": 1.0, "topic": 1.0}
+MIX_KEEP_SHARE = 0.6
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +46,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=3, percent=85))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each one whose id is divisible by 20."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, with the verdicts of the base policy and of the current one."""
     judged = apply_policy(build_ledger(read_documents(spark, data_dir)))
@@ -40,6 +62,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a mix of 60% of the tokens under `MIX_TARGETS`, and whether it is selected."""
+    described = with_topics(read_documents(spark, data_dir))
+    rows = materialize(described.select("doc_id", *MIX_TARGETS, "n_tokens"))
+    return draw(rows, calibrate(rows, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's redacted text, and where its candidates lie with the verdict on each. No secret is shown."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source")
+    return scan_secrets(docs, train_forest(starter_findings(spark))).select(
+        "doc_id",
+        F.size("findings").alias("n_candidates"),
+        F.size(F.filter("findings", lambda found: found["is_secret"])).alias("n_secrets"),
+        F.transform("findings", lambda found: found.dropFields("value", "before", "after")).alias("findings"),
+        "redacted_text",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of 40 shards of near-equal bytes in which equal texts stay together, with each text's checksum.
 
@@ -52,6 +93,25 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the third that is held_out."""
+    docs = read_documents(spark, data_dir)
+    return _with_verdict(score_toxicity(docs, toxicity_model(docs, data_dir)), _toxicity_held_out(), THRESHOLD)
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that these documents give with the labels outside the held-out third."""
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    return train_toxicity(docs, labels.where(~_toxicity_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of the fifth that is held_out."""
+    docs, held_out = read_documents(spark, data_dir), fold_of("doc_id", 5) == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    return _with_verdict(score_quality(docs, train_quality(docs, labels)), held_out, QUALITY_THRESHOLD)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_documents(spark, data_dir))
@@ -62,3 +122,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     pieces = cut_documents(docs, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
     checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(checked, SEQUENCE_LENGTH)
+
+
+def _toxicity_held_out() -> Column:
+    return fold_of("doc_id", 3) == 1
+
+
+def _with_verdict(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
