@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogflow.llm.sharing import attach
+from catalogflow.llm.sharing import attach, store_narrow
 from catalogflow.operators.small import small_frame
 from catalogflow.workspace import materialize, materialize_result, release
 
@@ -44,7 +44,7 @@ def calibrate(
         raise ValueError("keep_share must be above 0 and at most 1")
     values = [_key([name]).alias(f"value_{number}") for number, name in enumerate(targets)]
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
-    cells = materialize(rows.groupBy(_key(targets).alias("cell"), *values).agg(tokens).where("tokens > 0"))
+    cells = store_narrow(rows.groupBy(_key(targets).alias("cell"), *values).agg(tokens).where("tokens > 0"))
     n_cells, all_tokens = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
     with_goals = cells
     for number, (name, target) in enumerate(targets.items()):

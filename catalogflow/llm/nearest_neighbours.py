@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from catalogflow.llm.arrays import flat_lists, list_array, offsets_of, ranges
 from catalogflow.llm.projection_forest import ProjectionForest
 from catalogflow.llm.samples import bounded_sample
-from catalogflow.llm.sharing import Shared, attach
+from catalogflow.llm.sharing import Shared, attach_stored, store_narrow
 from catalogflow.workspace import materialize
 
 # A task meets about this many of a leaf's vectors with this many of its queries; larger leaves are cut into tiles.
@@ -140,12 +140,12 @@ def _tiles(routed: DataFrame, indexed: DataFrame) -> tuple[DataFrame, DataFrame]
     visitors, members = (side.withColumn("leaf", F.explode("leaves")) for side in (routed, indexed))
     pieces = F.ceil(F.count("*") / TILE_ROWS)
     grids = visitors.groupBy("leaf").agg(pieces.alias("height"))
-    grids = materialize(grids.join(members.groupBy("leaf").agg(pieces.alias("width")), "leaf"))
+    grids = store_narrow(grids.join(members.groupBy("leaf").agg(pieces.alias("width")), "leaf"))
     height, width = F.col("height"), F.col("width")
     row, column = F.pmod(F.xxhash64("vec_id"), height), F.pmod(F.xxhash64("vec_id"), width)
     across, down = F.sequence(row * width, (row + 1) * width - 1), F.sequence(column, height * width - 1, width)
     visitors, members = (
-        attach(side, grids, ["leaf"]).select("leaf", F.explode(tiles).alias("tile"), "vec_id", "embedding")
+        attach_stored(side, grids, ["leaf"]).select("leaf", F.explode(tiles).alias("tile"), "vec_id", "embedding")
         for side, tiles in ((visitors, across), (members, down))
     )
     return visitors, members

@@ -11,9 +11,9 @@ from catalogflow.llm.arrays import flat_lists, list_array
 from catalogflow.llm.network import Network
 from catalogflow.llm.random_indexing import WordVectors, learn_word_vectors
 from catalogflow.llm.samples import bounded_sample, known_labels
-from catalogflow.llm.sharing import Shared, attach
+from catalogflow.llm.sharing import Shared, attach, store_narrow
 from catalogflow.llm.texts import text_function
-from catalogflow.workspace import materialize, scratch_scope
+from catalogflow.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
         return {"inputs": list_array(pooled.ravel(), np.arange(len(batch) + 1) * width)}
 
     with scratch_scope(docs.sparkSession):
-        labelled = materialize(known_labels(labels, "quality").join(docs.select("doc_id").distinct(), "doc_id"))
+        labelled = store_narrow(known_labels(labels, "quality").join(docs.select("doc_id").distinct(), "doc_id"))
         chosen = bounded_sample(labelled, max_examples, "doc_id", seed=seed)
         pooled = text_function(pool, "inputs array<float>")("text")["inputs"]
         texts = attach(docs.select("doc_id", "text"), chosen, ["doc_id"]).withColumn("inputs", pooled)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import balanced_join
 from catalogflow.workspace import materialize
 
 # A table of at most this many numbers, 16 MB of them, is broadcast.
@@ -30,14 +30,23 @@ class Shared[T]:
         return slot["value"]
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few numbers in a file per core. A file per shuffle partition would make them tiny."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a narrow table with one row per key to `rows`, which may be wide and may have hot keys.
+    """Store a narrow table and `attach_stored` it."""
+    return attach_stored(rows, store_narrow(table), keys, how)
+
+
+def attach_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow table that is cheap to count to `rows`, which may be wide and may have hot keys.
 
-    The table is stored and counted. If it holds few numbers it is broadcast, so that texts stay where they are;
-    otherwise both sides are shuffled with their hot keys split. The result is the same.
+    If the table holds few numbers it is broadcast, so that texts stay where they are; otherwise both sides are
+    shuffled with their hot keys split. The result is the same.
     """
-    table = materialize(table)
     only_numbers = all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema)
     if only_numbers and table.count() * len(table.columns) <= BROADCAST_NUMBERS:
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup_join(rows, table, keys, how)
+    return balanced_join(rows, table, keys, how)
