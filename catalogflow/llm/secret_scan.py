@@ -47,7 +47,7 @@ def train_forest(
         examples = materialize(sample.select(features(*map(F.col, _DESCRIPTION)).alias("features"), label))
         if examples.isEmpty():
             return SecretForest(("1",))
-        learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=seed)
+        learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.75", seed=seed)
         model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     return SecretForest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
 
@@ -65,22 +65,21 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", th
     """
     scanned = _scan(docs, forest, path, threshold)
     row = F.col("row").withField("findings", F.col("findings")).withField("redacted_text", F.col("redacted"))
-    return scanned.select(F.inline(F.array(row)))
+    return scanned.select(row.alias("row")).select("row.*")
 
 
 def redact_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """The same rows and columns, with `text` redacted as in `scan_secrets`."""
-    return _scan(docs, forest, path, threshold).select(F.inline(F.array(F.col("row").withField("text", F.col("redacted")))))
+    row = F.col("row").withField("text", F.col("redacted"))
+    return _scan(docs, forest, path, threshold).select(row.alias("row")).select("row.*")
 
 
 def _scan(docs: DataFrame, forest: SecretForest, path: str, threshold: float) -> DataFrame:
     """Cut each text into candidates (`hits`) and the `gaps` around them, judge the hits, and put it together again."""
     text = F.col("row.text")
-    # Coming out of a generator, the matches are found once per row however often they are used.
-    hits = F.explode(F.array(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0)))
+    hits = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0)
     cut = docs.select(F.struct("*").alias("row"), F.col(path).cast("string").alias("path"), hits.alias("hits"))
-    gaps = F.when(F.size("hits") > 0, F.split(text, CANDIDATE)).otherwise(F.array())
-    cut = cut.withColumn("gaps", F.explode(F.array(gaps)))
+    cut = cut.withColumn("gaps", F.when(F.size("hits") > 0, F.split(text, CANDIDATE)))
     ends = _running_totals(F.transform("hits", lambda hit, at: F.length(F.get("gaps", at)) + F.length(hit)))
 
     def describe(end: Column, at: Column) -> Column:

@@ -6,6 +6,7 @@ scan over one summary per block tells it how many documents ended before it and
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
+def resolve(path: str) -> tuple[FileSystem, str]:
+    """The pyarrow file system and location of a path as Spark prints it, which is a URI without its escapes."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 def count_tokens(
     files: DataFrame, separator_id: int, id_type: str = "<u2", block_tokens: int = 1 << 22
 ) -> DataFrame:
@@ -43,7 +49,7 @@ def count_tokens(
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
                 n_ids = min(block_tokens, block["file_tokens"] - block["block_start"])
-                file_system, location = FileSystem.from_uri(block["path"])
+                file_system, location = resolve(block["path"])
                 with file_system.open_input_file(location) as file:
                     ids = np.frombuffer(file.read_at(n_ids * width, block["block_start"] * width), id_type, n_ids)
                 found = np.flatnonzero(ids == separator_id) + block["block_start"]
