@@ -10,7 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from catalogflow.llm.arrays import GOLDEN, binary_array, flat_lists, list_array, mix, offsets_of, ranges, slices_by_weight
+from catalogflow.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    flat_lists,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    slices_by_weight,
+)
 from catalogflow.llm.texts import Texts, window_hashes
 
 # Pairs are compared this many at a time, and this many coordinates before the hopeless ones are dropped.

@@ -194,7 +194,11 @@ def _top(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int)
     queries, firsts, counts = np.unique(query_ids[order], return_index=True, return_counts=True)
     kept, offsets = order[ranges(firsts, np.minimum(counts, k))], offsets_of(np.minimum(counts, k))
     return pa.record_batch(
-        {"query_id": queries, "vec_ids": list_array(vec_ids[kept], offsets), "scores": list_array(scores[kept], offsets)}
+        {
+            "query_id": queries,
+            "vec_ids": list_array(vec_ids[kept], offsets),
+            "scores": list_array(scores[kept], offsets),
+        }
     )
 
 

@@ -97,7 +97,9 @@ def build_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES, path: str |
     measure = text_function(_measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
     measured = docs.select("doc_id", measure("text").alias("measured")).select("doc_id", "measured.*")
     bits = (F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in enumerate(rules.values()))
-    ledger = measured.withColumn("failure_bits", reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long")))
+    ledger = measured.withColumn(
+        "failure_bits", reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
+    )
     if path is None:
         return materialize(ledger)
     ledger.write.parquet(path)

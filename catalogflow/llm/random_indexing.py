@@ -75,7 +75,8 @@ def learn_word_vectors(docs: DataFrame, slots: int = 1 << 15, dimensions: int =
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number, band in zip(batch["band"].to_pylist(), batch["sums"].flatten().to_numpy().reshape(-1, band_size)):
+            tables = batch["sums"].flatten().to_numpy().reshape(-1, band_size)
+            for number, band in zip(batch["band"].to_pylist(), tables):
                 totals[number] = totals.get(number, 0) + band
         yield from (_band(number, band) for number, band in totals.items())
 

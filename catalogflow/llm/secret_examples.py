@@ -35,7 +35,9 @@ class _Dice:
         """Some of the parts in a row."""
         options = constant(list(parts), "array<string>")
         places = F.sequence(F.lit(1), self.number(fewest, most))
-        return F.array_join(F.transform(places, lambda at: F.get(options, self.number(0, len(parts) - 1, at))), separator)
+        return F.array_join(
+            F.transform(places, lambda at: F.get(options, self.number(0, len(parts) - 1, at))), separator
+        )
 
     def one_of(self, *options: Column) -> Column:
         """One of several texts."""

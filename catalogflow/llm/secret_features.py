@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The published beginnings of some providers' keys, and that of a JSON web token.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "eyJ")
+KEY_PREFIXES = (
+    "AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "eyJ"
+)
 
 # Words that stand before a credential, before a harmless random string, and near a made-up value.
 CREDENTIAL_WORDS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer")

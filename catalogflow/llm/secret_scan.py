@@ -118,7 +118,9 @@ def _running_totals(numbers: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - reach)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers.cast("array<int>"), add_earlier)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), numbers.cast("array<int>"), add_earlier
+    )
 
 
 def _as_sql(lines: Iterator[str]) -> str:

@@ -122,6 +122,8 @@ def text_function(
     """Turn a function from a slice of texts to named arrays into one from a text column to a struct of `fields`."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.record_batch(compute(texts[part])).to_struct_array() for part in text_slices(texts)])
+        return pa.concat_arrays(
+            [pa.record_batch(compute(texts[part])).to_struct_array() for part in text_slices(texts)]
+        )
 
     return F.arrow_udf(apply, fields)

@@ -35,7 +35,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic weighted transducer. `step` takes a state and a symbol to the next state, an output and a weight."""
+    """Deterministic and weighted: `step` takes a state and a symbol to the next state, an output and a weight."""
 
     start: Hashable
     step: Callable[[Hashable, int], Arc]

@@ -39,7 +39,8 @@ class Words:
         ends = np.maximum(self.spans.ends - apostrophes[self.spans.ends - 1], starts)
         self.keys = self.texts.hashes(starts, ends).view(np.int64)
         self.have_stems = np.flatnonzero(ends - starts > STEM_BYTES)
-        self.stem_keys = ~self.texts.hashes(starts[self.have_stems], starts[self.have_stems] + STEM_BYTES).view(np.int64)
+        stems = starts[self.have_stems]
+        self.stem_keys = ~self.texts.hashes(stems, stems + STEM_BYTES).view(np.int64)
 
 
 class Lexicon:
@@ -73,7 +74,9 @@ def learn_insults(examples: DataFrame, max_insults: int) -> dict[int, float]:
     if n_toxic in (0, n_examples):
         return {}
     counts = examples.mapInArrow(_count_terms, "key long, toxic long, clean long, neighbourhoods long").groupBy("key")
-    terms = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("neighbourhoods").alias("bits"))
+    terms = counts.agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("neighbourhoods").alias("bits")
+    )
     # Linear counting: each neighbourhood sets one of 64 bits. With all set, the estimate is null and sets no limit.
     support = F.least("toxic", -64 * F.log(1 - F.bit_count("bits") / 64))
     base_rate = n_toxic / n_examples
