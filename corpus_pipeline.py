@@ -34,7 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials and count n_chars anew. Every row stays, and a null text stays null."""
-    return redact_secrets(docs, train_forest(starter_findings(spark))).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_secrets(docs, train_forest(starter_findings(spark)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
