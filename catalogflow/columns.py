@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MONTH = "snapshot_month"
 FLAG_PREFIX = "flag_"
+# What the column dbms is headed in curators' files.
+KEY_HEADING = "DBMS"
 
 
 def column(name: str) -> Column:

@@ -1,5 +1,8 @@
 """The few file-system questions that the tables ask, answered by Hadoop so that any storage Spark can read works."""
 
+import uuid
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -43,3 +46,27 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that the folder is complete, unless Spark has done so."""
     file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.createNewFile(marker)
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a new folder, and only then put that in the place of an earlier one.
+
+    If writing fails, the earlier folder is untouched. Otherwise it is kept in `_replaced` beside the new one, where
+    Spark's readers do not look.
+    """
+    file_system, target = locate(spark, folder)
+    if not file_system.exists(target):
+        write(folder)
+        mark_finished(spark, folder)
+        return
+    parent, stamp = file_system.makeQualified(target).getParent().toString(), uuid.uuid4().hex
+    staging, retired = f"{parent}/_staging-{stamp}", locate(spark, f"{parent}/_replaced/{target.getName()}-{stamp}")[1]
+    try:
+        write(staging)
+    except Exception:
+        file_system.delete(locate(spark, staging)[1], True)
+        raise
+    mark_finished(spark, staging)
+    file_system.mkdirs(retired.getParent())
+    if not (file_system.rename(target, retired) and file_system.rename(locate(spark, staging)[1], target)):
+        raise OSError(f"could not put {staging} in the place of {folder}")

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.columns import EDITABLE_COLUMNS
+from catalogflow.columns import EDITABLE_COLUMNS, KEY_HEADING
 from catalogflow.functions.csv_text import csv_fields, csv_records
 from catalogflow.functions.months import STAMPED_PREFIXES, parse_stamp
 from catalogflow.functions.text import empty_to_null, name_key
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 
-KEY_HEADING = "DBMS"
 EDIT_ORDER = ("saved_at", "sheet_id", "record_no")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogflow import files
 from catalogflow.columns import column
 from catalogflow.functions.numbers import plain_text
 
@@ -20,12 +21,12 @@ DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, *, order: Sequence[str], columns: Sequence[str] | None = None) -> None:
-    """Write `columns` (default: all) in place of an earlier export.
+    """Write `columns` (default: all) in place of an earlier export, which a failure leaves as it was.
 
     The rows are range-partitioned, so the part files, taken by name, hold the lines in `order`.
     """
     texts = [plain_text(column(name), rows.schema[name].dataType).alias(name) for name in columns or rows.columns]
-    rows.orderBy(*order).select(*texts).write.mode("overwrite").options(**DIALECT).csv(folder)
+    files.replace_folder(rows.sparkSession, folder, rows.orderBy(*order).select(*texts).write.options(**DIALECT).csv)
 
 
 def read_csv(

@@ -1,6 +1,6 @@
 """Layouts for Parquet outputs, all safe to rerun: a single folder, one folder per month, or one per version."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ class MissingOutputError(RuntimeError):
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table that is always rebuilt as a whole, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    files.replace_folder(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class MonthlyTable:
-    """A table partitioned by snapshot_month. Writing a month replaces it and leaves the other months alone."""
+    """A table partitioned by snapshot_month. A month is replaced only once its new rows are written whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -63,8 +63,7 @@ class MonthlyTable:
         return self._scan(months).withColumn(MONTH, F.col(MONTH).cast("string"))
 
     def _write_folder(self, rows: DataFrame, month: str) -> None:
-        rows.drop(MONTH).write.mode("overwrite").parquet(self.folder(month))
-        files.mark_finished(self.spark, self.folder(month))
+        files.replace_folder(self.spark, self.folder(month), rows.drop(MONTH).write.parquet)
 
     def _write_partitions(self, rows: DataFrame, months: Sequence[str]) -> None:
         before = {month: files.first_data_file(self.spark, self.folder(month)) for month in months}
@@ -91,6 +90,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: set[int] = set()
 
     def folder(self, version: int) -> str:
         """Where a version's files lie."""
@@ -116,8 +116,8 @@ class VersionedTable:
         if version is None:
             version = max(self._started(), default=0) + 1
         if not self.is_finished(version):
-            rows.write.mode("overwrite").parquet(self.folder(version))
-            files.mark_finished(self.spark, self.folder(version))
+            files.replace_folder(self.spark, self.folder(version), rows.write.parquet)
+            self._written.add(version)
         return self.spark.read.schema(rows.schema).parquet(self.folder(version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
@@ -127,6 +127,13 @@ class VersionedTable:
             raise MissingOutputError(f"{self.path} has no finished version")
         return self.spark.read.parquet(*map(self.folder, versions))
 
+    def discard_own(self, superseded: Container[int]) -> None:
+        """Remove those of these versions that this very object wrote. What earlier runs wrote is never removed."""
+        for version in [version for version in self._written if version in superseded]:
+            file_system, location = files.locate(self.spark, self.folder(version))
+            file_system.delete(location, True)
+            self._written.remove(version)
+
     def _started(self) -> list[int]:
         names = files.child_names(self.spark, self.path)
         return [int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit()]
