@@ -10,10 +10,11 @@ Rows are assigned to pieces by their content, so exact copies, such as repeated
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, NumericType, StructType
 
 from catalogflow.columns import column, month_last
 from catalogflow.operators.small import small_frame
@@ -21,6 +22,8 @@ from catalogflow.operators.small import small_frame
 # A hot key is cut into pieces of which this many fill a shuffle partition, but never into tiny ones.
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 100
+# Repetitive text can be this many times larger in memory than in Parquet.
+MAX_COMPRESSION = 25
 
 _PIECE = ["_left_piece", "_right_piece"]
 _PIECE_COUNTS = ["_left_pieces", "_right_pieces"]
@@ -36,9 +39,41 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark works out from the underlying files is within the session's broadcast threshold."""
+    """Whether the rows are within the session's broadcast threshold.
+
+    Spark's estimate starts from compressed file sizes, so where compression could matter the cells are measured.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate > threshold or estimate * MAX_COMPRESSION <= threshold:
+        return estimate <= threshold
+    texts = [column(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= threshold
+
+
+class KeyCounts:
+    """The hot keys of some rows, counted when first needed and only once.
+
+    A plain scan can stand in for costlier rows with the same keys, in any number of joins. Counts that are off make a
+    join less even, never wrong.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def pieces(self) -> dict[tuple, int]:
+        """Into how many pieces to cut each key that is larger than a piece. There are fewer such keys than pieces."""
+        pieces = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+        counts = self._rows.groupBy(*map(column, self._keys)).agg(F.count("*").alias("_rows"))
+        total = counts.agg(F.zeroifnull(F.sum("_rows")).alias("_rows"))
+        # Asked for in one query, the largest keys and the total share a shuffle.
+        found = counts.orderBy(F.desc("_rows")).limit(pieces).unionByName(total, allowMissingColumns=True)
+        *largest, (*_, all_rows) = (row.values() for row in found.toArrow().to_pylist())
+        piece_rows = max(all_rows / pieces, MIN_PIECE_ROWS)
+        return {tuple(key): math.ceil(size / piece_rows) for *key, size in largest if size > piece_rows}
 
 
 def balanced_join(
@@ -49,17 +84,18 @@ def balanced_join(
     *,
     match_nulls: bool = False,
     right_is_unique: bool = False,
+    left_keys: KeyCounts | None = None,
 ) -> DataFrame:
     """A 'left' or 'inner' join on like-named keys that may be hot on either side.
 
-    The result has the left columns, then the right ones without the keys.
+    The result has the left columns, then the right ones without the keys. `left_keys` saves counting `left`.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     if fits_broadcast(right):
         return _equi_join(left, F.broadcast(right), keys, how, match_nulls)
-    hot_left = _hot_keys(left, keys)
-    hot_right = {} if right_is_unique else _hot_keys(right, keys)
+    hot_left = (left_keys or KeyCounts(left, keys)).pieces
+    hot_right = {} if right_is_unique else KeyCounts(right, keys).pieces
     hot_right = {key: pieces for key, pieces in hot_right.items() if match_nulls or None not in key}
     if not hot_left and not hot_right:
         return _equi_join(left, right, keys, how, match_nulls)
@@ -79,10 +115,16 @@ def balanced_join(
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    left_keys: KeyCounts | None = None,
 ) -> DataFrame:
     """`balanced_join` to a table with one row per key, whose keys therefore need no counting."""
-    return balanced_join(left, right, keys, how, match_nulls=match_nulls, right_is_unique=True)
+    return balanced_join(left, right, keys, how, match_nulls=match_nulls, right_is_unique=True, left_keys=left_keys)
 
 
 def with_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,18 +146,6 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
-    """Into how many pieces to cut each key that is larger than a piece. There are fewer such keys than pieces."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
-    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.zeroifnull(F.sum("_rows")).alias("_rows"))
-    # Asked for in one query, the largest keys and the total share a shuffle.
-    found = counts.orderBy(F.desc("_rows")).limit(pieces).unionByName(total, allowMissingColumns=True)
-    *largest, (*_, all_rows) = (row.values() for row in found.toArrow().to_pylist())
-    piece_rows = max(all_rows / pieces, MIN_PIECE_ROWS)
-    return {tuple(key): math.ceil(size / piece_rows) for *key, size in largest if size > piece_rows}
-
-
 def _into_pieces(rows: DataFrame, keys: Sequence[str], piece_counts: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one piece of its own side, and copy it for every piece of the other side."""
     sized = _equi_join(rows, F.broadcast(piece_counts), keys, "left", match_nulls=True)

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from catalogflow.columns import column
 from catalogflow.functions.conflicts import DEFAULT_MARK, fuse_cells
 from catalogflow.functions.numbers import plain_text
+from catalogflow.operators.balance import KeyCounts
 from catalogflow.operators.joins import join_columns
 from catalogflow.operators.keyed import latest_per_key, require_unique
 
@@ -77,6 +78,7 @@ def pair_up(
     how: str = "left",
     on_duplicates: str = "multiply",
     old_order: Sequence[str] = (),
+    new_keys: KeyCounts | None = None,
 ) -> Pairing:
     """Pair each new row with every old row of the same key, in one join that serves all columns.
 
@@ -100,6 +102,7 @@ def pair_up(
         within=within,
         match_nulls=match_nulls,
         how=how,
+        left_keys=new_keys,
     )
     return Pairing(
         rows,

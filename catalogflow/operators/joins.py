@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from catalogflow.columns import column
-from catalogflow.operators.balance import balanced_join
+from catalogflow.operators.balance import KeyCounts, balanced_join
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,7 @@ def join_columns(
     within: Sequence[str] = (),
     match_nulls: bool = True,
     how: str = "left",
+    left_keys: KeyCounts | None = None,
 ) -> DataFrame:
     """Join the chosen columns. The key comes first, named `key_alias` or else as on the left.
 
@@ -52,4 +53,5 @@ def join_columns(
         [key, *within],
         how,
         match_nulls=match_nulls,
+        left_keys=left_keys,
     )

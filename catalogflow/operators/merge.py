@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from catalogflow.columns import column
 from catalogflow.functions.numbers import plain_text
 from catalogflow.functions.text import list_items, trim
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import KeyCounts, lookup_join
 from catalogflow.operators.classify import model_flag
 from catalogflow.operators.keyed import latest_per_key, require_unique
 from catalogflow.operators.recalc import to_integer
@@ -34,12 +34,13 @@ def merge_tables(
     add_flags: bool = True,
     match_key: Callable[[Column], Column] = trim,
     match_nulls: bool = True,
+    key_counts: Mapping[str, KeyCounts] | None = None,
 ) -> DataFrame:
     """One row per new row: the `carry` columns as they are, then one column per rule.
 
     Keys are compared after `match_key`, and of old rows with the same key the last in `old_order` counts. With a
     taxonomy, and unless `add_flags` is off, every label that has no rule of its own gets a 0/1 column made from the
-    merged multi_model_info.
+    merged multi_model_info. `key_counts`, by key column, save counting the keys of `new`.
     """
     rules = {name: as_rule(name, rule) for name, rule in rules.items()}
     if taxonomy and add_flags:
@@ -49,7 +50,8 @@ def merge_tables(
 
     merged = new.select(*carry, *(value.alias(name) for name, value in _new_values(new, old, rules).items()))
     for key in dict.fromkeys(rule.reuse_on for rule in rules.values() if rule.reuse_on):
-        merged = _fill_from_old(merged, old, rules, key, old_order, match_key, match_nulls)
+        counts = (key_counts or {}).get(key)
+        merged = _fill_from_old(merged, old, rules, key, old_order, match_key, match_nulls, counts)
     merged = _convert_types(merged, rules)
     for name, rule in rules.items():
         if rule.primary_key:
@@ -90,6 +92,7 @@ def _fill_from_old(
     old_order: str,
     match_key: Callable[[Column], Column],
     match_nulls: bool,
+    counts: KeyCounts | None,
 ) -> DataFrame:
     if key not in merged.columns:
         raise ValueError(f"old values are to be reused on {key!r}, which is not a column of the result")
@@ -101,7 +104,8 @@ def _fill_from_old(
     old_names = {name: f"_old_{number}" for number, name in enumerate(reused)}
     keyed = old.withColumn("_key", match_key(column(old_key)))
     lookup = latest_per_key(keyed, ["_key"], [old_order], list(reused)).withColumnsRenamed(old_names)
-    joined = lookup_join(merged.withColumn("_key", match_key(column(key))), lookup, ["_key"], match_nulls=match_nulls)
+    ours = merged.withColumn("_key", match_key(column(key)))
+    joined = lookup_join(ours, lookup, ["_key"], match_nulls=match_nulls, left_keys=counts)
     filled = {target: _first_present(joined, target, old_names[name]) for name, target in reused.items()}
     return joined.withColumns(filled).drop("_key", *old_names.values())
 

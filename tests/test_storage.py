@@ -6,9 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS
+from catalogflow.operators.balance import fits_broadcast
 from catalogflow.plans import curation, enrichment, history, history_sql, merges
+from catalogflow.sources.csv_files import read_csv, write_csv
 from catalogflow.sources.inputs import read_table
-from catalogflow.sources.tables import MonthlyTable
+from catalogflow.sources.tables import MonthlyTable, write_table
 from catalogflow.workspace import materialize, scratch_scope, shared_folder
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import load
@@ -75,8 +77,34 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_a_scope_removes_only_i
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+def test_without_a_checkpoint_folder_the_warehouse_is_shared():
+    session = Mock(**{"conf": {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(session) == "hdfs:///warehouse"
+
+
+def test_a_failed_rewrite_leaves_the_earlier_output_readable(spark, out_dir):
+    months = MonthlyTable(spark, f"{out_dir}/monthly")
+    outputs = [
+        (lambda rows: months.replace(rows, ["202601"]), lambda: spark.read.parquet(months.path)),
+        (lambda rows: months.replace(rows, ["202601", "202602"]), months.read),
+        (lambda rows: write_table(rows, f"{out_dir}/whole"), lambda: spark.read.parquet(f"{out_dir}/whole")),
+        (lambda rows: write_csv(rows, f"{out_dir}/csv", order=["id"]), lambda: read_csv(spark, f"{out_dir}/csv")),
+    ]
+
+    def table(cell):
+        return spark.range(1).selectExpr("id", f"CAST({cell} AS STRING) AS cell", "'202601' AS snapshot_month")
+
+    for write, read in outputs:
+        write(table("'first'"))
+        write(table("'second'"))
+        with pytest.raises(Exception, match="executor lost"):
+            write(table("raise_error('executor lost')"))
+        assert read().select("cell").collect() == [("second",)]
+    assert not list(Path(out_dir).rglob("_staging-*"))
+
+
+def test_a_side_that_only_its_compression_makes_small_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    rows = materialize(spark.range(20_000, numPartitions=1).selectExpr("id", "repeat('same text', 20) AS text"))
+    assert not fits_broadcast(rows) and fits_broadcast(rows.where("id < 500"))
