@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from catalogflow import plans, streaming
+from catalogflow.functions.html_tables import Selector
 from catalogflow.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -38,7 +39,9 @@ def job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in parameters:
             raise ValueError(f"{job.__name__} has no setting {name!r}; it has {', '.join(parameters) or 'none'}")
-        settings[name] = value if parameters[name].annotation in (str, str | None) else json.loads(value)
+        kind = parameters[name].annotation
+        is_text = kind in (str, str | None) or (kind == Selector and not value.startswith("["))
+        settings[name] = value if is_text else json.loads(value)
     return settings
 
 

@@ -6,7 +6,7 @@ batches. It only lifts text out of the markup; checking, naming and typing are d
 
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from html import unescape
 from typing import NamedTuple
@@ -35,6 +35,11 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?[^\s/>]*")
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _GRID_TAGS = frozenset({"tr", "/tr", "td", "/td", "th", "/th"})
+# Eight digits are beyond Unicode already, and Python refuses to read a number of some thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# Which table to read: a word of its class, or a tag with attributes, such as ("div", {"id": "main"}).
+Selector = str | tuple[str, Mapping[str, str]]
 
 
 class Cell:
@@ -58,32 +63,57 @@ class Table(NamedTuple):
     damage: str | None
 
 
-def _read_tag(markup: str) -> tuple[str, dict[str, str]]:
+def _read_tag(markup: str, selected_tag: str = "table") -> tuple[str, dict[str, str]]:
     """A tag's lower-case name, '/' included for an end tag, and its attributes. An empty <span/> opens nothing."""
     name = _TAG_NAME.match(markup)[0].lower()
-    found = _ATTRIBUTE.findall(markup, len(name)) if name in ("table", "td", "th", "span", "a") else []
+    found = _ATTRIBUTE.findall(markup, len(name)) if name in (selected_tag, "td", "th", "span", "a") else []
     attributes = {key.lower(): _unescape_attribute("".join(value)) for key, *value in reversed(found)}
     if "class" in attributes:
         attributes["class"] = " ".join(attributes["class"].split())
     return "" if name == "span" and markup.endswith("/>") else name, attributes
 
 
+def _unescape(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _unescape_attribute(value: str) -> str:
     """Here an entity needs its semicolon, or a link's '&region=' would turn into '®ion='."""
-    return re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), value)
+    return re.sub(r"&#?\w+;", lambda entity: _unescape(entity[0]), value)
+
+
+def _tag_and_attributes(selector: Selector) -> tuple[str, dict[str, str]]:
+    tag, attributes = ("table", {"class": selector}) if isinstance(selector, str) else selector
+    return tag.lower(), {name.lower(): value for name, value in attributes.items()}
+
 
+def _has_all(attributes: dict[str, str], wanted: dict[str, str]) -> bool:
+    """A class need only include the wanted words; any other attribute must be equal."""
+    has_class = set(wanted.get("class", "").split()) <= set(attributes.get("class", "").split())
+    return has_class and all(attributes.get(name) == value for name, value in wanted.items() if name != "class")
 
-def find_table(html: str, class_word: str, read_tag: Callable = _read_tag) -> Table | None:
-    """The first table with the class word. A table inside a cell counts as that cell's text.
+
+def _skip_to_table(tags_and_texts: Iterator[tuple], wanted_tag: str, wanted: dict[str, str]) -> bool:
+    depth = 0
+    for (tag, attributes), _ in tags_and_texts:
+        if tag == wanted_tag and (depth or _has_all(attributes, wanted)):
+            depth += 1
+        elif depth and tag == f"/{wanted_tag}":
+            depth -= 1
+        if depth and tag == "table":
+            return True
+    return False
+
+
+def find_table(html: str, selector: Selector, read_tag: Callable | None = None) -> Table | None:
+    """The first table that the selector matches or encloses. A table inside a cell counts as that cell's text.
 
     As in a browser, a new cell or row ends an unclosed one. A cell in which the page breaks off is left out.
     """
+    wanted_tag, wanted = _tag_and_attributes(selector)
     parts = _MARKUP.split(html)
-    tags_and_texts = zip(map(read_tag, parts[1::2]), parts[2::2])
-    for (tag, attributes), _ in tags_and_texts:
-        if tag == "table" and class_word in attributes.get("class", "").split():
-            break
-    else:
+    tags_and_texts = zip(map(read_tag or partial(_read_tag, selected_tag=wanted_tag), parts[1::2]), parts[2::2])
+    if not _skip_to_table(tags_and_texts, wanted_tag, wanted):
         return None
 
     rows, open_spans, inner_tables = [], [], 0
@@ -117,7 +147,7 @@ def find_table(html: str, class_word: str, read_tag: Callable = _read_tag) -> Ta
         elif tag == "a" and cell.link is None and not open_spans:
             cell.link = attributes.get("href")
         if text and cell:
-            text = unescape(text) if "&" in text else text
+            text = _unescape(text) if "&" in text else text
             cell.pieces.append(text)
             (open_spans[-1] if open_spans else cell.main_pieces).append(text)
     if cell:
@@ -196,7 +226,7 @@ def _attribute_texts(table: Table, side_text_of: frozenset[str]) -> tuple:
 
 
 def read_tables(
-    pages: DataFrame, class_word: str, texts_of: Callable[[Table], tuple | None], as_type: str
+    pages: DataFrame, selector: Selector, texts_of: Callable[[Table], tuple | None], as_type: str
 ) -> DataFrame:
     """Replace the column `html` by `table`: what `texts_of` takes from each page's table, null if there is none."""
     texts_type = DataType.fromDDL(as_type)
@@ -204,11 +234,11 @@ def read_tables(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A site uses the same few tags on every page, and one page may have been delivered very many times.
-        read_tag = lru_cache(maxsize=512)(_read_tag)
+        read_tag = lru_cache(maxsize=512)(partial(_read_tag, selected_tag=_tag_and_attributes(selector)[0]))
 
         @lru_cache(maxsize=16)
         def read_page(html: str) -> tuple | None:
-            table = find_table(html, class_word, read_tag)
+            table = find_table(html, selector, read_tag)
             return table and texts_of(table)
 
         for batch in batches:

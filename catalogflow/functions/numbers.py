@@ -44,7 +44,7 @@ def printed_score(text: Column | str) -> Column:
 
 def printed_change(text: Column | str) -> Column:
     """A change of score as the site prints it: '+0.36', '-0.01' or '±0'."""
-    return _finite_double(_captured(text, r"±?([+-]?[0-9]++(?:\.[0-9]++)?)"))
+    return _finite_double(_captured(text, r"(?:±(?![+-]))?([+-]?[0-9]++(?:\.[0-9]++)?)"))
 
 
 def plain_text(value: Column, data_type: DataType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import KNOWN_ATTRIBUTES, MONTH, NAME_ATTRIBUTE, snake_case, unique_names
 from catalogflow.functions.fetches import FETCH_ORDER, USABLE, fetch_verdict
-from catalogflow.functions.html_tables import ATTRIBUTE_TEXTS_TYPE, attribute_reader, read_tables
+from catalogflow.functions.html_tables import ATTRIBUTE_TEXTS_TYPE, Selector, attribute_reader, read_tables
 from catalogflow.functions.text import constant
 from catalogflow.operators.balance import balanced_join
 from catalogflow.operators.keyed import earliest_per_key, latest_per_key
@@ -31,16 +31,16 @@ def requested_pages(pages: DataFrame, requests: DataFrame | Mapping[str, str]) -
 
 
 def read_attributes(
-    pages: DataFrame, table_class: str = INFO_TABLE_CLASS, side_text_of: Iterable[str] = SIDE_TEXT_ATTRIBUTES
+    pages: DataFrame, selector: Selector = INFO_TABLE_CLASS, side_text_of: Iterable[str] = SIDE_TEXT_ATTRIBUTES
 ) -> DataFrame:
     """Replace html by `attributes`, a map in page order that is null without a table, and the table's `damage`."""
     # The site breaks long words with soft hyphens, in attribute names too.
     cleaned = pages.withColumn("html", F.replace("html", F.lit("&shy;")))
-    tables = read_tables(cleaned, table_class, attribute_reader(side_text_of), ATTRIBUTE_TEXTS_TYPE)
+    tables = read_tables(cleaned, selector, attribute_reader(side_text_of), ATTRIBUTE_TEXTS_TYPE)
     return tables.select("*", "table.*").drop("table")
 
 
-def parse_info_pages(pages: DataFrame, table_class: str = INFO_TABLE_CLASS) -> DataFrame:
+def parse_info_pages(pages: DataFrame, selector: Selector = INFO_TABLE_CLASS) -> DataFrame:
     """One row per delivery: its columns except html and http_status, its attributes, found_name and a `reason`.
 
     The reason is null if the page shows the system it was requested for (db_name). Otherwise it is 'unusable',
@@ -56,7 +56,7 @@ def parse_info_pages(pages: DataFrame, table_class: str = INFO_TABLE_CLASS) -> D
         .when(~found_name.eqNullSafe(F.col("db_name")), "name_mismatch")
     )
     return (
-        read_attributes(usable_html, table_class)
+        read_attributes(usable_html, selector)
         .withColumn("found_name", F.col("attributes")[NAME_ATTRIBUTE])
         .withColumn("reason", reason)
         .drop("usable", "damage")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import MONTH, NAME_ATTRIBUTE
 from catalogflow.functions.fetches import FETCH_ORDER, is_challenge
+from catalogflow.functions.html_tables import Selector
 from catalogflow.functions.text import constant
 from catalogflow.operators import info_pages, ranking_pages
 from catalogflow.operators.balance import lookup_join
@@ -16,14 +17,14 @@ from catalogflow.workspace import materialize
 
 
 def ranking_page_checks(
-    spark: SparkSession, data_dir: str, *, table_class: str = ranking_pages.RANKING_TABLE_CLASS
+    spark: SparkSession, data_dir: str, *, selector: Selector = ranking_pages.RANKING_TABLE_CLASS
 ) -> DataFrame:
     """Check the shape of every fetched ranking page, to catch a changed layout before it spoils a month.
 
     For each fetch whose verdict is 'ok' it gives the flattened header, the number of body rows, how many of them
     are ragged, and whether the page's own description confirms that number.
     """
-    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), table_class)
+    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), selector)
     return parsed.select(
         "fetch_id",
         "verdict",
@@ -35,10 +36,10 @@ def ranking_page_checks(
 
 
 def ranking_cells(
-    spark: SparkSession, data_dir: str, *, table_class: str = ranking_pages.RANKING_TABLE_CLASS
+    spark: SparkSession, data_dir: str, *, selector: Selector = ranking_pages.RANKING_TABLE_CLASS
 ) -> DataFrame:
     """Extract every cell of every sound ranking page under its flattened heading, whatever columns the page has."""
-    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), table_class)
+    parsed = ranking_pages.parse_ranking_pages(read_pages(spark, data_dir, "ranking"), selector)
     return ranking_pages.table_cells(parsed.where(F.col("verdict") == ranking_pages.OK).dropDuplicates(["fetch_id"]))
 
 
@@ -52,9 +53,11 @@ def ranking_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(ranking_pages.page_findings(parsed), pages, ["url", MONTH])
 
 
-def info_attributes(spark: SparkSession, data_dir: str, *, table_class: str = info_pages.INFO_TABLE_CLASS) -> DataFrame:
+def info_attributes(
+    spark: SparkSession, data_dir: str, *, selector: Selector = info_pages.INFO_TABLE_CLASS
+) -> DataFrame:
     """Extract every attribute and value of every usable system page, with the licence's side text."""
-    parsed = info_pages.parse_info_pages(read_pages(spark, data_dir, "info"), table_class)
+    parsed = info_pages.parse_info_pages(read_pages(spark, data_dir, "info"), selector)
     attribute = F.explode("attributes").alias("attribute_name", "attribute_value")
     return _with_attributes(parsed).select("fetch_id", attribute)
 
@@ -106,7 +109,15 @@ def broken_page_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     breaks off is left out, so every value given is complete. `damage` is 'cut_off' or 'unclosed_tags', and
     name_matches tells whether the page shows the system that it was requested for.
     """
-    pages = read_pages(spark, data_dir, "info")
+    return _salvage(read_pages(spark, data_dir, "info"))
+
+
+def damaged_page_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover attributes, as broken_page_salvage does, from the pages that a faulty copy of the site delivered."""
+    return _salvage(read_pages(spark, data_dir, "damaged"))
+
+
+def _salvage(pages: DataFrame) -> DataFrame:
     genuine = pages.where(F.coalesce(F.col("http_status") == 200, F.lit(True)) & ~is_challenge())
     broken = _with_attributes(info_pages.read_attributes(genuine).where(F.col("damage").isNotNull()))
     return broken.select(

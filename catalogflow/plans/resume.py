@@ -1,17 +1,17 @@
 """Finishing an info ingest that was stopped, in batches that survive a further stop."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import PROFILE_COLUMNS
 from catalogflow.functions.fetches import FETCH_ORDER
+from catalogflow.functions.html_tables import Selector
 from catalogflow.operators import info_pages
-from catalogflow.operators.balance import fits_broadcast, lookup_join, spread, with_partner, without_partner
+from catalogflow.operators.balance import lookup_join, spread, with_partner, without_partner
 from catalogflow.operators.keyed import earliest_per_key
 from catalogflow.operators.ordering import number_rows
-from catalogflow.operators.small import collect_small
 from catalogflow.operators.systems import described_systems
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.session import concurrently
@@ -21,8 +21,9 @@ from catalogflow.sources.tables import MonthlyTable, VersionedTable
 from catalogflow.workspace import materialize, output_folder
 
 # A batch is a Spark job and the most work that a stop can lose, so it should keep the cluster busy for a while.
-PAGES_PER_BATCH = 50_000_000
-MAX_BATCHES = 100_000
+PAGES_PER_BATCH = 500_000
+# A batch of up to this many fetch ids, 16 MB, is broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 class InfoResume:
@@ -32,12 +33,21 @@ class InfoResume:
     size and pages that arrive between two attempts cannot put it out of step.
     """
 
-    def __init__(self, rankings: DataFrame, stored: DataFrame, pages: DataFrame, out_dir: str, month: str):
+    def __init__(
+        self,
+        rankings: DataFrame,
+        stored: DataFrame,
+        pages: DataFrame,
+        out_dir: str,
+        month: str,
+        selector: Selector = info_pages.INFO_TABLE_CLASS,
+    ):
         self.spark = pages.sparkSession
         self.stored = stored
         self.pages = pages
         self.out_dir = out_dir
         self.month = month
+        self.selector = selector
         self.progress = VersionedTable(self.spark, f"{out_dir}/info_progress/{month}")
         links = rankings.select(F.col("dbms").alias("system_name"), F.col("dbms_insitelink").alias("url"))
         self.missing_links = materialize(without_partner(links.dropna().distinct(), stored, ["system_name"]))
@@ -49,9 +59,9 @@ class InfoResume:
         return self.publish()
 
     def pending_batches(self, batch_size: int) -> Iterator[DataFrame]:
-        """The missing systems' pages that no saved batch holds, at most `batch_size` fetches at a time.
+        """The missing systems' pages that no saved batch holds, parsed, at most `batch_size` fetches at a time.
 
-        Each batch is a range of fetch ids, which the scan can use to skip files.
+        Each batch is a range of fetch ids, which the scan can use to skip files. Raw pages are never joined.
         """
         if batch_size < 1:
             raise ValueError("batch_size must be at least 1")
@@ -62,15 +72,15 @@ class InfoResume:
         pending = materialize(pending)
         for first, last in _id_ranges(pending, batch_size):
             pages, ids = (rows.where(F.col("fetch_id").between(first, last)) for rows in (self.pages, pending))
-            if fits_broadcast(ids):
-                yield spread(pages).join(F.broadcast(ids), "fetch_id")
+            if batch_size <= BROADCAST_IDS:
+                yield info_pages.parse_info_pages(spread(pages).join(F.broadcast(ids), "fetch_id"), self.selector)
             else:
-                # The pages must be shuffled, so repeated deliveries are dropped on the way.
-                yield pages.dropDuplicates(["fetch_id"]).join(ids, "fetch_id")
+                parsed = info_pages.parse_info_pages(spread(pages), self.selector)
+                yield parsed.dropDuplicates(["fetch_id"]).join(ids, "fetch_id")
 
-    def save_batch(self, pages: DataFrame) -> None:
-        """Parse the pages and keep the result."""
-        self.progress.publish(info_pages.parse_info_pages(pages))
+    def save_batch(self, parsed: DataFrame) -> None:
+        """Keep one of the `pending_batches`."""
+        self.progress.publish(parsed)
 
     def publish(self) -> DataFrame:
         """Write the month's `info` and `info_quarantine` from the checkpoint and all saved batches."""
@@ -97,13 +107,13 @@ class InfoResume:
         return lookup_join(parsed, expected, ["found_name", "url"]).withColumn("reason", reason)
 
 
-def _id_ranges(fetches: DataFrame, size: int) -> list[tuple[int, int]]:
+def _id_ranges(fetches: DataFrame, size: int) -> Iterable[tuple[int, int]]:
     count, first, last = fetches.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
     if count <= size:
         return [(first, last)] if count else []
     batches = number_rows(fetches, [], ["fetch_id"], "number").groupBy(F.ceil(F.col("number") / size).alias("batch"))
     ranges = batches.agg(F.min("fetch_id").alias("first"), F.max("fetch_id").alias("last")).drop("batch")
-    return collect_small(ranges, MAX_BATCHES, "batches; choose a larger batch size")
+    return materialize(ranges).orderBy("first").toLocalIterator()
 
 
 def info_ingest_resume(
@@ -113,6 +123,7 @@ def info_ingest_resume(
     *,
     month: str = RUN_MONTH,
     batch_size: int = PAGES_PER_BATCH,
+    selector: Selector = info_pages.INFO_TABLE_CLASS,
 ) -> DataFrame:
     """Finish a stopped info ingest, handling only the ranked systems that info_records lacks.
 
@@ -123,5 +134,5 @@ def info_ingest_resume(
     rankings, stored, pages = (
         read_table(spark, data_dir, table, month) for table in ("ranking_rows", "info_records", "info_pages")
     )
-    table = InfoResume(rankings, stored, pages, output_folder(spark, out_dir), month).run(batch_size)
+    table = InfoResume(rankings, stored, pages, output_folder(spark, out_dir), month, selector).run(batch_size)
     return table.select("system_name", "origin", *PROFILE_COLUMNS)

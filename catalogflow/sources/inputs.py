@@ -7,6 +7,10 @@ from catalogflow.columns import ATTRIBUTE_COLUMNS, MONTH
 from catalogflow.operators.balance import spread
 
 TAXONOMY_SCHEMA = "category_label string, category_name string, line_no bigint"
+_SYSTEM_PAGES_SCHEMA = (
+    "fetch_id bigint, snapshot_month string, db_name string, url string, fetched_at timestamp, "
+    "http_status int, html string"
+)
 
 # The two catalogues have no fixed schema, because they gain a flag column with every new label.
 SCHEMAS = {
@@ -14,10 +18,8 @@ SCHEMAS = {
         "fetch_id bigint, snapshot_month string, ranking_id bigint, url string, fetched_at timestamp, "
         "http_status int, html string"
     ),
-    "info_pages": (
-        "fetch_id bigint, snapshot_month string, db_name string, url string, fetched_at timestamp, "
-        "http_status int, html string"
-    ),
+    "info_pages": _SYSTEM_PAGES_SCHEMA,
+    "damaged_pages": _SYSTEM_PAGES_SCHEMA,
     "ranking_rows": (
         "row_id bigint, snapshot_month string, ranking_id bigint, dbms string, database_model string, "
         "multi_model_info string, dbms_insitelink string, overall_rank bigint, rank_last_month bigint, "
@@ -45,19 +47,30 @@ def read_table(spark: SparkSession, data_dir: str, table: str, month: str | None
     """An input table, or one month of it."""
     schema = SCHEMAS[table]
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(table_path(data_dir, table))
-    if not schema and dict(rows.dtypes).get(MONTH) == "int":
+    if schema:
+        # Spark would put the month of a partitioned table last.
+        rows = rows.selectExpr(*(field.split()[0] for field in schema.split(",")))
+    elif dict(rows.dtypes).get(MONTH) == "int":
         # Spark takes the folder names of a table partitioned by month for numbers.
         rows = rows.withColumn(MONTH, F.col(MONTH).cast("string"))
     return rows if month is None else rows.where(F.col(MONTH) == month)
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str, month: str | None = None) -> DataFrame:
-    """The fetched 'ranking' or 'info' pages, in enough partitions for every core to parse some."""
+    """The fetched 'ranking', 'info' or 'damaged' pages, in enough partitions for every core to parse some."""
     return spread(read_table(spark, data_dir, f"{kind}_pages", month))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of the files that arrive in it, a bounded number per batch."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    """An input table as a stream of the files that arrive in it, a bounded number per batch.
+
+    Spark would fix a table's partitioning when the stream starts, perhaps before its first file. So the month is taken
+    from each file, or else from the folder that it lies in.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    rows = reader.parquet(table_path(data_dir, "{" + table + "}"))
+    folder_month = F.regexp_extract("_metadata.file_path", f".*/{MONTH}=([0-9]+)/", 1)
+    return rows.withColumn(MONTH, F.coalesce(MONTH, folder_month))

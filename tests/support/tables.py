@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from catalogflow.columns import MONTH
 from catalogflow.sources.inputs import SCHEMAS
 
 LABELLED_TEXT_COLUMNS = (
@@ -31,14 +33,23 @@ _TYPES = {
 }
 
 
-def deliver(folder, table, rows):
-    """Add one more file to a table. Columns that a row does not mention are null."""
+def deliver(folder, table, rows, *, by_month=False):
+    """Add one more file to a table, or one to each month's folder. Columns that a row does not mention are null."""
     schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, _COLUMNS[table].split(",")))
-    target = Path(folder) / f"{table}.parquet"
+    target, rows = Path(folder) / f"{table}.parquet", pa.Table.from_pylist(rows, schema)
+    if not by_month:
+        _add_file(target, rows)
+        return
+    target.mkdir(parents=True, exist_ok=True)
+    for month in rows[MONTH].unique():
+        _add_file(target / f"{MONTH}={month}", rows.filter(pc.field(MONTH) == month).drop_columns(MONTH))
+
+
+def _add_file(target, rows):
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir())):03d}.parquet"
     # Spark ignores hidden files, so a running stream never sees this one half-written.
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f".{name}")
+    pq.write_table(rows, target / f".{name}")
     (target / f".{name}").rename(target / name)
 
 

@@ -53,3 +53,31 @@ def test_a_link_keeps_query_parameters_that_look_like_entities():
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<a b='x\" ", "<!--", "<script>", "<span>", "<table>"])
 def test_a_long_run_of_broken_markup_is_read_in_one_pass(junk):
     assert find_table('<table class="tools"><tr><td>' + junk * 200_000, "tools").damage == "cut_off"
+
+
+@pytest.mark.parametrize(
+    ("digits", "expected"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A"), ("0" * 5000, "\ufffd")],
+    ids=["too great", "leading zeros", "zero"],
+)
+def test_a_character_reference_of_any_length_is_read(digits, expected):
+    (only,) = find_table(
+        f'<table class=t><tr><td><a href="&#{digits};">&#{digits};!</a></td></tr></table>', "t"
+    ).rows[0]
+    assert (only.pieces, only.link) == ([f"{expected}!"], expected)
+
+
+@pytest.mark.parametrize(
+    ("selector", "expected"),
+    [
+        (("table", {}), "1"),
+        (("TABLE", {"ID": "x", "class": "b a"}), "3"),
+        (("div", {"class": "main"}), "2"),
+        (("table", {"id": "y"}), None),
+    ],
+)
+def test_a_table_is_selected_by_its_own_or_an_enclosing_tag_and_attributes(selector, expected):
+    html = """<div class=main></div><table class=a><td>1</table>
+        <div class="wide main"><div></div><table id=x><td>2</table></div><table id=x class="a b c"><td>3</table>"""
+    table = find_table(html, selector)
+    assert (table and table.rows[0][0].pieces[0]) == expected

@@ -126,4 +126,10 @@ def test_another_table_can_be_chosen_by_its_class(spark, tmp_path):
     page = {"fetch_id": 1, "http_status": 200, "html": WHOLE_PAGE.replace("tools", "facts") + PADDING}
     data_dir = write_tables(tmp_path, info_pages=[page])
     assert pages.info_attributes(spark, data_dir).isEmpty()
-    assert pages.info_attributes(spark, data_dir, table_class="facts").count() == len(WHOLE_ATTRIBUTES)
+    assert pages.info_attributes(spark, data_dir, selector="facts").count() == len(WHOLE_ATTRIBUTES)
+
+
+def test_pages_from_a_faulty_copy_of_the_site_are_salvaged_alike(spark, tmp_path):
+    page = {"fetch_id": 1, "db_name": "Alpha DB", "http_status": 200, "html": WHOLE_PAGE.replace("</td>", "")}
+    recovered = pages.damaged_page_salvage(spark, write_tables(tmp_path, damaged_pages=[page, page]))
+    assert_rows(recovered.select("attribute_name", "attribute_value"), WHOLE_ATTRIBUTES.items())
