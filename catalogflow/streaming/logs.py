@@ -1,0 +1,53 @@
+"""What a stream has seen so far, in few folders however many batches there were."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from catalogflow.sources.tables import VersionedTable
+
+SEGMENTS_PER_MERGE = 4
+
+
+class BatchLog:
+    """An append-only log whose batches, numbered from 0 without gaps, are merged like the digits of a counter.
+
+    Whenever a level has four new segments they become one of the next. Reading therefore opens at most three folders
+    per level, and a row is rewritten once per level. Merged segments are sorted by `cluster_by`, so that a filter on
+    those columns skips most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str]):
+        self.spark = spark
+        self.path = path
+        self.cluster_by = cluster_by
+        self._levels: dict[int, VersionedTable] = {}
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and return it as stored. Adding the same batch again changes nothing."""
+        level, n_segments = 0, batch_id
+        while n_segments and n_segments % SEGMENTS_PER_MERGE == 0:
+            level, n_segments = level + 1, n_segments // SEGMENTS_PER_MERGE
+        # Only earlier batches are merged. They are committed, so nothing will ask for a part of them again.
+        self._merge_into(level, n_segments - 1)
+        return self._level(0).publish(rows, batch_id)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches before the one that was appended last."""
+        folders, level, n_segments = [], 0, batch_id
+        while n_segments:
+            folders += map(self._level(level).folder, range(n_segments - n_segments % SEGMENTS_PER_MERGE, n_segments))
+            level, n_segments = level + 1, n_segments // SEGMENTS_PER_MERGE
+        return self.spark.read.parquet(*folders) if folders else self._level(0).read([batch_id]).limit(0)
+
+    def _merge_into(self, level: int, segment: int) -> None:
+        """Make a segment from its four parts, of which the last may have to be made first."""
+        if level and not self._level(level).is_finished(segment):
+            lower = self._level(level - 1)
+            parts = range(segment * SEGMENTS_PER_MERGE, (segment + 1) * SEGMENTS_PER_MERGE)
+            self._merge_into(level - 1, parts[-1])
+            self._level(level).publish(lower.read(parts).orderBy(*self.cluster_by), segment)
+            lower.discard_own(parts)
+
+    def _level(self, level: int) -> VersionedTable:
+        return self._levels.setdefault(level, VersionedTable(self.spark, f"{self.path}/level{level}"))

@@ -3,13 +3,11 @@
 Each job has a `read_` function that returns its current table, also while the stream is running elsewhere.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.fetches import USABLE, fetch_verdict
+from catalogflow.functions.html_tables import Selector
 from catalogflow.operators import info_pages, ranking_pages
 from catalogflow.operators.balance import spread
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
@@ -17,7 +15,7 @@ from catalogflow.session import concurrently
 from catalogflow.sources.inputs import stream_table
 from catalogflow.sources.tables import VersionedTable
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import UpsertTable, greatest_wins
+from catalogflow.streaming.upserts import UpsertTable
 from catalogflow.workspace import materialize, output_folder
 
 
@@ -37,6 +35,7 @@ def stream_info_ingest(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    selector: Selector = info_pages.INFO_TABLE_CLASS,
 ) -> DataFrame:
     """Ingest system pages as they arrive, keeping the earliest accepted record per system and month across restarts.
 
@@ -46,16 +45,19 @@ def stream_info_ingest(
     table = _info_table(spark, out_dir)
     rejects = VersionedTable(spark, f"{table.path}/quarantine")
 
+    def records(parsed: DataFrame) -> DataFrame:
+        return info_pages.info_table(info_pages.one_record_per_system(info_pages.accepted_fetches(parsed)))
+
     def ingest(pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(info_pages.parse_info_pages(spread(pages)))
-        records = info_pages.one_record_per_system(info_pages.accepted_fetches(parsed))
+        parsed = materialize(info_pages.parse_info_pages(spread(pages), selector))
         concurrently(
             spark,
-            lambda: table.upsert(info_pages.info_table(records), batch_id),
+            lambda: table.upsert(records(parsed), batch_id),
             lambda: rejects.publish(info_pages.rejected_fetches(parsed), batch_id),
         )
 
     arriving = stream_table(spark, data_dir, "info_pages", files_per_batch)
+    table.create(records(info_pages.parse_info_pages(arriving)).schema)
     run_stream(arriving, table.path, ingest, poll_every=poll_every)
     return read_streamed_info(spark, out_dir).select(*INFO_SUMMARY)
 
@@ -76,6 +78,7 @@ def stream_ranking_ingest(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    selector: Selector = ranking_pages.RANKING_TABLE_CLASS,
 ) -> DataFrame:
     """Keep the ranking table current as pages arrive, a newer good fetch replacing all of its page's rows.
 
@@ -87,7 +90,7 @@ def stream_ranking_ingest(
     findings = VersionedTable(spark, f"{table.path}/quarantine")
 
     def ingest(pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(ranking_pages.parse_ranking_pages(spread(pages)))
+        parsed = materialize(ranking_pages.parse_ranking_pages(spread(pages), selector))
         concurrently(
             spark,
             lambda: table.upsert(ranking_pages.current_pages(parsed), batch_id),
@@ -95,13 +98,16 @@ def stream_ranking_ingest(
         )
 
     arriving = stream_table(spark, data_dir, "ranking_pages", files_per_batch)
+    table.create(ranking_pages.current_pages(ranking_pages.parse_ranking_pages(arriving)).schema)
     run_stream(arriving, table.path, ingest, poll_every=poll_every)
     return read_streamed_rankings(spark, out_dir).select(*RANKING_SUMMARY)
 
 
 def _health_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    # Counts only grow, so an hour's newest row is the one with the most fetches.
-    return UpsertTable(spark, f"{out_dir}/fetch_health", greatest_wins("hour_start", "fetch_count"))
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour_start").sum().toDF(*counts.columns)
+
+    return UpsertTable(spark, f"{out_dir}/fetch_health", add_up)
 
 
 def read_fetch_health(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -119,7 +125,8 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Watch a running crawl hour by hour for timeouts, challenge pages and other failures.
 
-    The stream's state is the fetch ids seen and five counters per UTC hour; each batch upserts the hours it changed.
+    The stream's state is the fetches seen, each with the time of the batch that first had it. Being an aggregate, it
+    reduces a fetch's copies before they are shuffled. Each batch adds its new fetches to the counts of their UTC hours.
     """
     out_dir = output_folder(spark, out_dir)
     table = _health_table(spark, out_dir)
@@ -132,26 +139,19 @@ def stream_fetch_health(
         "other_failures": F.count_if(verdict.isin("bad_status", "too_short")),
     }
     arriving = stream_table(spark, data_dir, "info_pages", files_per_batch)
-    hours = (
-        _thin_out_copies(arriving.select("fetch_id", "fetched_at", fetch_verdict().alias("verdict")))
-        .dropDuplicates(["fetch_id"])
-        .groupBy(F.window("fetched_at", "1 hour"))
-        .agg(*(counter.alias(name) for name, counter in counters.items()))
-        .select(F.col("window.start").alias("hour_start"), *counters)
-    )
-    run_stream(hours, table.path, table.upsert, output_mode="update", poll_every=poll_every)
-    return read_fetch_health(spark, out_dir)
+    # Spark gives all rows of a batch one timestamp, and the same again if the batch is repeated.
+    batch_time = F.current_timestamp()
+    deliveries = arriving.withColumns({"verdict": fetch_verdict(), "batch_time": batch_time})
+    fetches = deliveries.groupBy("fetch_id", "fetched_at", "verdict").agg(F.min("batch_time").alias("first_seen"))
 
+    def hours(new: DataFrame) -> DataFrame:
+        hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("hour_start")
+        return new.groupBy(hour_start).agg(*(counter.alias(name) for name, counter in counters.items()))
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+    def count(new: DataFrame, batch_id: int) -> None:
+        table.upsert(hours(new), batch_id)
 
-    A stream's dropDuplicates shuffles every row, so it alone would send all deliveries of one fetch to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
+    table.create(hours(fetches).schema)
+    new_fetches = fetches.where(F.col("first_seen") == batch_time)
+    run_stream(new_fetches, table.path, count, output_mode="update", poll_every=poll_every)
+    return read_fetch_health(spark, out_dir)

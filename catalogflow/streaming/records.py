@@ -15,10 +15,10 @@ from catalogflow.operators.small import months_in
 from catalogflow.operators.systems import current_labels
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table, stream_table
-from catalogflow.sources.tables import VersionedTable
+from catalogflow.streaming.logs import BatchLog
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import UpsertTable, greatest_wins
-from catalogflow.workspace import output_folder
+from catalogflow.streaming.upserts import AppendTable, UpsertTable, greatest_wins
+from catalogflow.workspace import materialize, output_folder
 
 
 def _catalogue_table(spark: SparkSession, out_dir: str) -> UpsertTable:
@@ -40,33 +40,36 @@ def stream_current_catalogue(
 ) -> DataFrame:
     """Upsert arriving ranking rows into a current catalogue that takes new scores and keeps manual labels.
 
-    The stream's state is one row per system, and a late row of an older month never overwrites a newer score. Each
-    batch looks up the labels of the systems that it touches.
+    The stream's state is one row per system, and a late row of an older month never overwrites a newer score. The
+    labels are worked out once, when the stream starts, and each batch looks up the systems that it touches.
     """
     out_dir = output_folder(spark, out_dir)
     table = _catalogue_table(spark, out_dir)
+    catalogue = read_table(spark, data_dir, "labelled_catalogue")
+    labels = materialize(current_labels(catalogue, ["has_github_repo", "has_company", "github_repo_link"]))
+
+    def with_labels(changed: DataFrame, batch_id: int) -> DataFrame:
+        return changed.join(labels, "dbms", "left").withColumn("batch_id", F.lit(batch_id))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        catalogue = read_table(spark, data_dir, "labelled_catalogue")
-        labels = current_labels(catalogue, ["has_github_repo", "has_company", "github_repo_link"])
-        table.upsert(changed.join(labels, "dbms", "left").withColumn("batch_id", F.lit(batch_id)), batch_id)
+        table.upsert(with_labels(changed, batch_id), batch_id)
 
     rankings = by_name_key(stream_table(spark, data_dir, "ranking_rows", files_per_batch))
     systems = latest_per_key(
         rankings, ["dbms"], [MONTH, "row_id"], [MONTH, "score", "overall_rank"], first_month=F.min(MONTH)
     ).select("dbms", "first_month", F.col(MONTH).alias("last_month"), "score", "overall_rank")
+    table.create(with_labels(systems, 0).schema)
     run_stream(systems, table.path, upsert, output_mode="update", poll_every=poll_every)
     return read_current_catalogue(spark, out_dir)
 
 
-def _pair_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/ranking_info_pairs")
+def _pair_table(spark: SparkSession, out_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{out_dir}/ranking_info_pairs")
 
 
 def read_ranking_info_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     """All pairs that stream_ranking_info_join has appended."""
-    pairs = _pair_table(spark, out_dir)
-    return pairs.read(pairs.versions())
+    return _pair_table(spark, out_dir).read()
 
 
 def stream_ranking_info_join(
@@ -80,12 +83,12 @@ def stream_ranking_info_join(
     """Pair ranking rows with their info records while both are still arriving, each pair exactly once.
 
     Without a watermark, a stream-stream join would hold both tables in its state for ever, and a hot name in one
-    partition of it. So what has arrived is kept as Parquet, and each batch is joined to the months that it touches.
+    partition of it. So what has arrived is kept in two logs, and each batch is joined to the months that it touches.
     """
     out_dir = output_folder(spark, out_dir)
     pairs = _pair_table(spark, out_dir)
-    ranking_log, info_log = (VersionedTable(spark, f"{pairs.path}/{side}_seen") for side in ("rankings", "info"))
     keys, facts = [MONTH, "dbms"], ["developer", "license", "current_release"]
+    ranking_log, info_log = (BatchLog(spark, f"{pairs.path}/{side}_seen", keys) for side in ("rankings", "info"))
     rankings = stream_table(spark, data_dir, "ranking_rows", files_per_batch).select(
         *keys, "row_id", "score", F.col("crawled_at").alias("ranked_at")
     )
@@ -96,19 +99,23 @@ def stream_ranking_info_join(
     def partners(new: DataFrame, seen: DataFrame) -> DataFrame:
         return balanced_join(seen.where(F.col(MONTH).isin(months_in(new))), new, keys, "inner")
 
+    def finished(joined: DataFrame) -> DataFrame:
+        ready_at = F.greatest("ranked_at", "crawled_at").alias("ready_at")
+        return joined.select("row_id", "record_id", *keys, "score", *facts, ready_at)
+
     def join_batch(arrivals: DataFrame, batch_id: int) -> None:
         new_rankings, new_info = concurrently(
             spark,
-            lambda: ranking_log.publish(arrivals.select(rankings.columns).dropna(subset=["row_id", "dbms"]), batch_id),
-            lambda: info_log.publish(arrivals.select(info.columns).dropna(subset="record_id"), batch_id),
+            lambda: ranking_log.append(arrivals.select(rankings.columns).dropna(subset=["row_id", "dbms"]), batch_id),
+            lambda: info_log.append(arrivals.select(info.columns).dropna(subset="record_id"), batch_id),
         )
         # A pair is completed by whichever half comes later; if they come together, by the info record.
-        completed = partners(new_info, ranking_log.read(range(batch_id + 1)))
+        completed = partners(new_info, ranking_log.before(batch_id).union(new_rankings))
         if batch_id:
-            completed = completed.unionByName(partners(new_rankings, info_log.read(range(batch_id))))
-        ready_at = F.greatest("ranked_at", "crawled_at").alias("ready_at")
-        pairs.publish(completed.select("row_id", "record_id", *keys, "score", *facts, ready_at), batch_id)
+            completed = completed.unionByName(partners(new_rankings, info_log.before(batch_id)))
+        pairs.batches.publish(finished(completed), batch_id)
 
+    pairs.create(finished(rankings.join(info, keys)).schema)
     run_stream(rankings.unionByName(info, allowMissingColumns=True), pairs.path, join_batch, poll_every=poll_every)
     return read_ranking_info_pairs(spark, out_dir)
 
@@ -139,12 +146,12 @@ def stream_license_changes(
     """
     out_dir = output_folder(spark, out_dir)
     table = _change_table(spark, out_dir)
-    code_log = VersionedTable(spark, f"{table.path}/codes_seen")
+    code_log = BatchLog(spark, f"{table.path}/codes_seen", ["system_name"])
 
     def revise(records: DataFrame, batch_id: int) -> None:
-        history = new = code_log.publish(records.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        history = new = code_log.append(records.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if batch_id:
-            history = new.union(with_partner(code_log.read(range(batch_id)), new, ["system_name"]))
+            history = new.union(with_partner(code_log.before(batch_id), new, ["system_name"]))
         steps = row_before(history, ["system_name"], ["changed_at", "record_id"], ["new_code", "batch_id"], "previous")
         is_new, follows_new = F.col("batch_id") == batch_id, F.col("previous.batch_id") == batch_id
         worth_writing = F.when(is_new, F.col("old_code") != F.col("new_code")).otherwise(follows_new)
@@ -155,5 +162,6 @@ def stream_license_changes(
     codes = licensed.select(
         "record_id", "system_name", F.col("crawled_at").alias("changed_at"), license_code("license").alias("new_code")
     )
+    table.create(codes.selectExpr("*", "0 AS batch_id", "new_code AS old_code").schema)
     run_stream(codes, table.path, revise, poll_every=poll_every)
     return read_license_changes(spark, out_dir)

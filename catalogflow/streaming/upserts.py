@@ -1,10 +1,12 @@
-"""A Parquet table that a stream can upsert into."""
+"""Parquet tables that a stream can append to or upsert into."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from catalogflow.operators.keyed import latest_per_key
+from catalogflow.operators.small import small_frame
 from catalogflow.sources.tables import VersionedTable
 
 BATCHES_PER_SNAPSHOT = 20
@@ -15,11 +17,30 @@ def greatest_wins(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: latest_per_key(rows, [key], [order], rows.columns)
 
 
-class UpsertTable:
+class AppendTable:
+    """The rows that a stream's batches have written, each batch under its number."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.batches = VersionedTable(spark, f"{path}/batches")
+        self._no_rows = VersionedTable(spark, f"{path}/schema")
+
+    def create(self, schema: StructType) -> None:
+        """Make the table readable, as empty, before its first batch."""
+        self._no_rows.publish(small_frame(self.batches.spark, [], schema), 0)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        versions = self.batches.versions()
+        return self.batches.read(versions) if versions else self._no_rows.read()
+
+
+class UpsertTable(AppendTable):
     """A batch writes only its own rows, so its cost does not grow with the table.
 
-    `settle` reduces any mix of older and newer rows to one per key, and must not care about their order or about
-    repeats. Reading settles the last snapshot with the batches since; every so often that becomes the next snapshot.
+    `settle` reduces any mix of older and newer rows to one per key, and must not care about their order. Reading
+    settles the last snapshot with the batches since; every so often that becomes the next snapshot. What this run wrote
+    before the previous snapshot is then removed, which leaves readers a whole period to finish.
     """
 
     def __init__(
@@ -29,8 +50,7 @@ class UpsertTable:
         settle: Callable[[DataFrame], DataFrame],
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
-        self.path = path
-        self.batches = VersionedTable(spark, f"{path}/batches")
+        super().__init__(spark, path)
         self.snapshots = VersionedTable(spark, f"{path}/snapshots")
         self.settle = settle
         self.batches_per_snapshot = batches_per_snapshot
@@ -43,13 +63,15 @@ class UpsertTable:
         self.batches.publish(rows, batch_id)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             self.snapshots.publish(self.read(), batch_id)
+            previous = batch_id - self.batches_per_snapshot
+            self.snapshots.discard_own(range(previous))
+            self.batches.discard_own(range(previous + 1))
 
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot = self.snapshots.current_version()
         if snapshot is None:
-            batches = self.batches.versions()
-            rows = self.batches.read(batches)
-            return rows if len(batches) == 1 else self.settle(rows)
+            rows = super().read()
+            return rows if len(self.batches.versions()) <= 1 else self.settle(rows)
         rows, later = self.snapshots.read([snapshot]), self.batches.versions(after=snapshot)
         return self.settle(rows.unionByName(self.batches.read(later))) if later else rows

@@ -11,6 +11,7 @@ import pytest
 from catalogflow.operators.keyed import latest_per_key
 from catalogflow.sources.tables import MissingOutputError, VersionedTable
 from catalogflow.streaming import pages, pages_sql, records, records_sql, runner
+from catalogflow.streaming.logs import BatchLog
 from catalogflow.streaming.upserts import UpsertTable
 from tests.support import naive_pages
 from tests.support.compare import assert_rows, connect
@@ -67,6 +68,34 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(
     assert_rows(job(spark, data_dir, out_dir, files_per_batch=1), expected(awkward_dir))
 
 
+@pytest.mark.parametrize(("module", "job", "tables", "expected"), STREAMS, ids=NAMES)
+def test_month_folders_may_come_after_the_start_and_after_a_crash(
+    spark, awkward_dir, tmp_path, out_dir, monkeypatch, module, job, tables, expected
+):
+    def arrive(wanted):
+        for table in tables:
+            rows = load(awkward_dir, table)
+            newest = max(row["snapshot_month"] for row in rows)
+            part = [row for n, row in enumerate(rows) if (n % 2 == 0 and row["snapshot_month"] < newest) == wanted]
+            deliver(data_dir, table, part, by_month=True)
+
+    data_dir = str(tmp_path / "data")
+    deliver(data_dir, "labelled_catalogue", load(awkward_dir, "labelled_catalogue"), by_month=True)
+    for table in tables:
+        deliver(data_dir, table, [], by_month=True)
+    before_any_file = job(spark, data_dir, out_dir)
+    assert before_any_file.collect() == []
+
+    arrive(True)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(module, "run_stream", run_and_fail_before_commit)
+        job(spark, data_dir, out_dir)
+    arrive(False)
+    result = job(spark, data_dir, out_dir)
+    assert result.dtypes == before_any_file.dtypes
+    assert_rows(result, expected(awkward_dir))
+
+
 @pytest.mark.parametrize(("job", "expected"), [(job, expected) for _, job, _, expected in STREAMS], ids=NAMES)
 def test_a_table_that_is_a_single_file_is_streamed(spark, sample_dir, job, expected):
     assert_rows(job(spark, sample_dir), expected(sample_dir))
@@ -80,7 +109,7 @@ def test_a_polling_stream_can_be_read_while_it_runs(spark, tmp_path, out_dir):
         deadline = time.monotonic() + 60
         while time.monotonic() < deadline:
             with suppress(MissingOutputError):
-                if pages.read_fetch_health(spark, out_dir).first().fetch_count == count:
+                if pages.read_fetch_health(spark, out_dir).select("fetch_count").collect() == [(count,)]:
                     return
             time.sleep(0.2)
         pytest.fail(f"the table never showed {count} fetches")
@@ -121,9 +150,22 @@ def test_an_upsert_table_reads_the_same_across_snapshots_and_replays(spark, out_
 
     table = UpsertTable(spark, out_dir, settle, batches_per_snapshot=2)
     expected = {}
-    for batch_id in range(5):
+    for batch_id in range(7):
         for _ in range(2):
             table.upsert(spark.range(batch_id, batch_id + 3).selectExpr("id", f"{batch_id} AS at"), batch_id)
         expected |= dict.fromkeys(range(batch_id, batch_id + 3), batch_id)
         assert_rows(table.read(), expected.items())
-    assert table.snapshots.versions() == [1, 3]
+    assert (table.snapshots.versions(), table.batches.versions()) == ([3, 5], [4, 5, 6])
+
+
+def test_a_log_of_fifty_batches_is_read_from_few_folders_across_restarts(spark, out_dir):
+    log = BatchLog(spark, out_dir, ["id"])
+    for batch_id in range(50):
+        rows = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        log.append(rows, batch_id)
+        if batch_id % 16 == 0:
+            log = BatchLog(spark, out_dir, ["id"])
+            log.append(rows, batch_id)
+        if batch_id % 16 in (0, 15):
+            assert_rows(log.before(batch_id), zip(range(batch_id)))
+            assert len({file.rpartition("/")[0] for file in log.before(batch_id).inputFiles()}) <= 8
