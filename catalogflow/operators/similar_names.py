@@ -3,83 +3,129 @@
 Each name is turned into signatures such that any two close names share one; an equi-join on them yields the
 candidates, and the whole names are then compared. No close pair is missed.
 
-Ordinary names use every way of deleting up to two characters. Names that share such a remainder are close, so even
-a huge list of names with a common suffix yields few false candidates. The number of remainders grows with the square
-of the length, so long names are cut into three parts instead, one of which must survive two edits (Li et al.,
-"Pass-Join", 2011).
+A name is cut into three parts, one of which must survive two edits (Li et al., "Pass-Join", 2011). Where many names
+share a part, such as a common prefix, what is left of them without it must be close too, so that crowd is divided again
+by those rests, as often as it takes. A text too short to cut uses every way of deleting up to two characters.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.operators.balance import spread
+from catalogflow.functions.text import constant
+from catalogflow.operators.balance import balanced_join, lookup_join, spread
+from catalogflow.workspace import materialize
 
 MAX_EDITS = 2
-LONG_NAME = 40
+# Texts longer than this are cut into parts.
+LONG_NAME = 8
+# A part that would make more pairs than this is a crowd.
+CROWD_PAIRS = 10_000
 
 _PARTS = MAX_EDITS + 1
+_CHANGES = range(-MAX_EDITS, MAX_EDITS + 1)
+# Some part survives that has no more edits on either side than it has parts there, which limits how far it can move.
+_MOVES = [
+    {"part": part, "growth": growth, "shift": shift}
+    for part, growth, shift in product(range(_PARTS), _CHANGES, _CHANGES)
+    if abs(shift) <= part and abs(growth - shift) <= MAX_EDITS - part
+]
 
 
 def close_pairs(old: DataFrame, new: DataFrame, within: Sequence[str]) -> DataFrame:
     """Pairs of old_name and new_name from the same `within` group, with their edit distance ignoring case."""
-    text = F.col("_text")
-    length = F.length(text)
-    old_signatures = F.when(length <= LONG_NAME, _remainders(text)).otherwise(_own_parts(text))
-    new_signatures = F.concat(
-        F.when(length <= LONG_NAME + MAX_EDITS, _remainders(text)).otherwise(F.array()),
-        F.when(length > LONG_NAME - MAX_EDITS, _possible_parts(text)).otherwise(F.array()),
-    )
-
-    def signed(names: DataFrame, name: str, signatures: Column) -> DataFrame:
-        lowered = spread(names).withColumn("_text", F.lower(name))
-        return lowered.select(*within, name, F.explode(F.array_distinct(signatures)).alias("_signature"))
-
-    # Spark's size estimate does not see that signatures multiply the rows, so it must not choose a broadcast.
-    candidates = signed(old, "old_name", old_signatures).join(
-        signed(new, "new_name", new_signatures).hint("merge"), ["_signature", *within]
-    )
+    names = old.selectExpr(*within, "old_name AS _name", "false AS _is_new")
+    names = names.union(new.selectExpr(*within, "new_name", "true"))
+    texts = names.withColumns({"_text": F.lower("_name"), "_crowd": F.xxhash64(F.lit(0), *within)})
+    identity, settled = [*within, "_name", "_is_new"], []
+    while True:
+        signed = spread(materialize(texts)).select(*identity, "_text", F.inline(_signatures()))
+        signed = signed.withColumn("_rest", F.overlay("_text", F.lit(""), "_start", "_length"))
+        shared = materialize(_shared_signatures(signed))
+        met = materialize(lookup_join(signed.select(*identity, "_signature", "_rest"), shared, ["_signature"], "inner"))
+        settled.append(met.where("NOT _crowded"))
+        if shared.where("_crowded").isEmpty():
+            break
+        texts = _without_common_ends(met.where("_crowded")).select(*identity, "_text", "_crowd").distinct()
+
+    rows = reduce(DataFrame.union, settled)
+    old_side = rows.where("NOT _is_new").selectExpr(*within, "_name AS old_name", "_signature")
+    new_side = rows.where("_is_new").selectExpr(*within, "_name AS new_name", "_signature")
     return (
-        candidates.drop("_signature")
+        balanced_join(old_side, new_side, ["_signature", *within], "inner")
+        .drop("_signature")
         .withColumn("distance", F.levenshtein(F.lower("old_name"), F.lower("new_name"), MAX_EDITS))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _for_each(first: Column | int, last: Column | int, make: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(first), F.lit(last)), make)
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """The signatures that both sides have, and whether each is a part that makes too many pairs."""
+    counts = signed.groupBy("_signature").agg(
+        (F.count_if("_is_new").cast("double") * F.count_if(~F.col("_is_new"))).alias("pairs"),
+        F.bool_and(F.col("_length") > 0).alias("is_part"),
+    )
+    return counts.where("pairs > 0").select(
+        "_signature", (F.col("is_part") & (F.col("pairs") > CROWD_PAIRS)).alias("_crowded")
+    )
 
 
-def _deleting_one(text: Column, start: Column | int) -> Column:
-    """The text without each of its characters from `start` on, and lastly, deleting past its end, the text itself."""
-    end = F.length(text) + 1
-    return _for_each(F.least(F.lit(start), end), end, lambda position: F.overlay(text, F.lit(""), position, 1))
+def _without_common_ends(crowds: DataFrame) -> DataFrame:
+    """Each rest as the next `_text`, less the start and end that its whole crowd shares, which changes no distance."""
 
+    def common_start(text: Column) -> Column:
+        least, greatest = (F.regexp_extract_all(end(text), F.lit("(?s).|\\z"), 0) for end in (F.min, F.max))
+        differences = F.zip_with(least, greatest, lambda ours, theirs: (ours == "") | (ours != theirs))
+        return (F.array_position(differences, True) - 1).cast("int")
 
-def _remainders(text: Column) -> Column:
-    shortened = F.transform(_deleting_one(text, 1), lambda rest, index: _deleting_one(rest, index + 1))
-    return F.transform(F.flatten(shortened), lambda remainder: F.xxhash64(remainder))
+    rest = F.col("_rest")
+    head = common_start(rest)
+    tail = F.least(common_start(F.reverse(rest)), F.min(F.length(rest)) - head)
+    ends = materialize(crowds.groupBy("_signature").agg(head.alias("_head"), tail.alias("_tail")))
+    middle = F.substring(rest, F.col("_head") + 1, F.length(rest) - F.col("_head") - F.col("_tail"))
+    return lookup_join(crowds, ends, ["_signature"], "inner").withColumns(
+        {"_text": middle, "_crowd": F.col("_signature")}
+    )
 
 
-def _part(text: Column, length: Column, number: Column, shift: Column | int) -> Column:
-    """The signature of what stands in `text`, `shift` places from where a name of that length has that part."""
-    start, end = ((length * edge / _PARTS).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(length, number, F.substring(text, start + shift + 1, end - start))
+def _signatures() -> Column:
+    """For `_text` within its `_crowd`: each _signature, and the _start and _length of its part, if any."""
+    text, is_new = F.col("_text"), F.col("_is_new")
 
+    def entry(start: Column, length: Column, *content: Column) -> Column:
+        return F.struct(
+            F.xxhash64("_crowd", *content).alias("_signature"), start.alias("_start"), length.alias("_length")
+        )
 
-def _own_parts(text: Column) -> Column:
-    return _for_each(0, _PARTS - 1, lambda number: _part(text, F.length(text), number, 0))
+    def is_possible(move: Column) -> Column:
+        return (F.length(text) - move["growth"] > LONG_NAME) & (is_new | ((move["growth"] == 0) & (move["shift"] == 0)))
 
+    def part(move: Column) -> Column:
+        old_length = F.length(text) - move["growth"]
+        first, last = ((old_length * edge / _PARTS).cast("int") for edge in (move["part"], move["part"] + 1))
+        start = first + move["shift"] + 1
+        return entry(start, last - first, old_length, move["part"], F.substring(text, start, last - first))
 
-def _possible_parts(text: Column) -> Column:
-    """Every place where a part of a close name could have ended up in this one."""
+    moves = F.filter(constant(_MOVES, "array<struct<part: int, growth: int, shift: int>>"), is_possible)
+    may_be_short = F.length(text) <= LONG_NAME + F.when(is_new, MAX_EDITS).otherwise(0)
+    remainders = F.when(may_be_short, _remainders(text)).otherwise(F.array())
+    return F.concat(F.transform(moves, part), F.transform(remainders, lambda left: entry(F.lit(1), F.lit(0), left)))
 
-    def for_length(length: Column) -> Column:
-        def for_part(number: Column) -> Column:
-            return _for_each(-MAX_EDITS, MAX_EDITS, lambda shift: _part(text, length, number, shift))
 
-        return F.flatten(_for_each(0, _PARTS - 1, for_part))
+def _for_each(first: Column | int, last: Column | int, make: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(first), F.lit(last)), make)
 
-    return F.flatten(_for_each(F.length(text) - MAX_EDITS, F.length(text) + MAX_EDITS, for_length))
+
+def _deleting_one(text: Column, start: Column | int) -> Column:
+    """The text without each of its characters from `start` on, and lastly, deleting past its end, the text itself."""
+    end = F.length(text) + 1
+    return _for_each(F.least(F.lit(start), end), end, lambda position: F.overlay(text, F.lit(""), position, 1))
+
+
+def _remainders(text: Column) -> Column:
+    shortened = F.transform(_deleting_one(text, 1), lambda rest, index: _deleting_one(rest, index + 1))
+    return F.array_distinct(F.flatten(shortened))

@@ -1,10 +1,12 @@
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
 from catalogflow.operators.components import component_roots
 from catalogflow.operators.similar_names import LONG_NAME, close_pairs
+from catalogflow.operators.small import small_frame
 from tests.support.compare import assert_rows
 
 
@@ -24,10 +26,12 @@ def mistyped(name, chance):
     return name
 
 
-def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
+@pytest.mark.parametrize("crowd_pairs", [10_000, 20])
+def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark, monkeypatch, crowd_pairs):
+    monkeypatch.setattr("catalogflow.operators.similar_names.CROWD_PAIRS", crowd_pairs)
     chance = random.Random(3)
     old, new, expected = [], [], []
-    for group, length in enumerate([1, 2, 3, 5, 12, *range(LONG_NAME - 3, LONG_NAME + 5), 100]):
+    for group, length in enumerate([1, 2, 3, 5, 12, *range(LONG_NAME - 3, LONG_NAME + 5), *range(37, 45), 100]):
         base = "".join(chance.choices("abcdé\N{ROCKET}", k=length))
         left, right = ({mistyped(base, chance) for _ in range(25)} - {""} for _ in range(2))
         old += [(group, name) for name in left]
@@ -46,6 +50,15 @@ def test_very_long_names_are_compared_whole(spark):
     assert_rows(close_pairs(old, new, []), [(name, f"x{name}x", 2)])
 
 
+def test_many_names_with_a_long_common_prefix_are_not_all_compared(spark):
+    chance = random.Random(2)
+    old, new = (["p" * 32 + "".join(chance.choices(ascii_lowercase, k=16)) for _ in range(20_000)] for _ in range(2))
+    expected = [(old[0], f"x{old[0][:-1]}", 2), (old[1], old[1][:40] + old[1][41:], 1)]
+    old = small_frame(spark, zip(old), "old_name string")
+    new = small_frame(spark, zip(new + [pair[1] for pair in expected]), "new_name string")
+    assert_rows(close_pairs(old, new, []), expected)
+
+
 def graph(shape):
     chance = random.Random(5)
     nodes = chance.sample(range(300), 300)
