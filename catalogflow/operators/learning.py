@@ -1,6 +1,7 @@
 """Learning curators' labels from the terms that describe a system, with Spark ML.
 
-Terms are hashed into a vector of fixed length, so a model has the same small size whatever the vocabulary.
+Every term has a place of its own in a model. One that only a single system has gets none: it could only ever be seen
+in training or in scoring, never in both, and such terms, like whole descriptions, are what grows with the data.
 """
 
 from collections.abc import Sequence
@@ -9,19 +10,19 @@ from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassifier
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from catalogflow.functions.text import constant
-from catalogflow.operators.small import collect_small, column_limit
 from catalogflow.session import concurrently
 from catalogflow.workspace import materialize
 
 FOLDS = 3
-HASH_SIZE = 2**14
+# For the limits of Spark ML that cannot be turned off. Fits then end on their tolerance.
+NO_LIMIT = 2**31 - 1
 
 
 def words(text: Column | str) -> Column:
@@ -34,9 +35,11 @@ def cell_terms(columns: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), name) for name in columns))
 
 
-def term_hasher(size: int = HASH_SIZE) -> HashingTF:
-    """Turns the column `terms` into the vector `features`."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
+def index_terms(rows: DataFrame, min_rows: int) -> CountVectorizerModel:
+    """What turns the column `terms` into the 0/1 vector `features`, over the terms that `min_rows` or more have."""
+    columns = {"inputCol": "terms", "outputCol": "features", "binary": True}
+    index = CountVectorizer(minDF=min_rows, vocabSize=NO_LIMIT, **columns).fit(rows)
+    return index if index.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
 
 
 def cross_fit(examples: DataFrame, classifier: ProbabilisticClassifier) -> tuple[DataFrame, PipelineModel | None]:
@@ -46,13 +49,15 @@ def cross_fit(examples: DataFrame, classifier: ProbabilisticClassifier) -> tuple
     them is a fair estimate. The rest are scored by a model of all labels, which is returned too. The score is
     `chances`, a map from label to probability, and is null where there was nothing to learn from.
     """
-    examples = materialize(term_hasher().transform(examples).drop("terms"))
+    examples = materialize(examples)
+    index = index_terms(examples, min_rows=2)
+    examples = materialize(index.transform(examples).drop("terms"))
     fold, label_counts = _deal_folds(examples)
     held_out = [*sorted({row.fold for row in label_counts}), None]
 
     def train_without(number: int | None) -> PipelineModel | None:
         labels = sorted({row.known_label for row in label_counts if row.fold != number})
-        return _train(examples.where(fold.isNotNull() & ~fold.eqNullSafe(number)), labels, classifier)
+        return _train(examples.where(fold.isNotNull() & ~fold.eqNullSafe(number)), labels, index, classifier)
 
     models = concurrently(examples.sparkSession, *(partial(train_without, number) for number in held_out))
     scored = [_score(examples.where(fold.eqNullSafe(number)), model) for number, model in zip(held_out, models)]
@@ -64,12 +69,14 @@ def _deal_folds(examples: DataFrame) -> tuple[Column, list[Row]]:
     for seed in count():
         fold = F.when(F.isnotnull("known_label"), F.pmod(F.xxhash64("system_name", F.lit(seed)), F.lit(FOLDS)))
         per_label = examples.dropna(subset="known_label").groupBy(fold.alias("fold"), "known_label").count()
-        counts = collect_small(per_label, FOLDS * column_limit(examples.sparkSession), "labels to learn")
+        counts = per_label.collect()  # One row for each fold and class of the model.
         if len({row.fold for row in counts}) > 1 or sum(row["count"] for row in counts) < 2:
             return fold, counts
 
 
-def _train(examples: DataFrame, labels: list[str], classifier: ProbabilisticClassifier) -> PipelineModel | None:
+def _train(
+    examples: DataFrame, labels: list[str], index: CountVectorizerModel, classifier: ProbabilisticClassifier
+) -> PipelineModel | None:
     if not labels:
         return None
     label_index = F.array_position(constant(labels, "array<string>"), F.col("known_label")) - 1
@@ -78,7 +85,7 @@ def _train(examples: DataFrame, labels: list[str], classifier: ProbabilisticClas
         # The summary holds on to the session, which Spark 4.1 cannot send to a task once it has observed any metric.
         fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     decoder = IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels)
-    return PipelineModel([term_hasher(), fitted, decoder])
+    return PipelineModel([index, fitted, decoder])
 
 
 def _score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS, FEATURE_COLUMNS, MONTH
 from catalogflow.operators.keyed import by_name_key, latest_per_key
-from catalogflow.operators.learning import cell_terms, cross_fit, held_out_accuracy, term_hasher, words
+from catalogflow.operators.learning import NO_LIMIT, cell_terms, cross_fit, held_out_accuracy, index_terms, words
 from catalogflow.operators.systems import current_labels
 from catalogflow.operators.taxonomy import Taxonomy
 from catalogflow.session import concurrently
@@ -21,8 +21,8 @@ from catalogflow.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-# The feature columns have about a hundred values between them, so few collide in this many slots.
-FEATURE_HASH_SIZE = 2**11
+# A fit ends when a step changes its loss, or moves its centres, by less than this.
+TOLERANCE = 1e-5
 
 
 def _examples(spark: SparkSession, data_dir: str, attributes: list[str], label: str, valid: list[str]) -> DataFrame:
@@ -48,7 +48,9 @@ def _store(suggestions: DataFrame, model: PipelineModel | None, folder: str) ->
     return concurrently(suggestions.sparkSession, store_suggestions, store_model)[0]
 
 
-def suggest_repo_flag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def suggest_repo_flag(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Learn from curators' labels which systems have a public code repository, and suggest the flag for all.
 
     A logistic regression on the attributes of each system's latest record gives the probability of 'Y'. The model
@@ -56,8 +58,8 @@ def suggest_repo_flag(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     systems = _examples(spark, data_dir, list(ATTRIBUTE_COLUMNS), "has_github_repo", ["Y", "N"])
     terms = F.transform(cell_terms(ATTRIBUTE_COLUMNS), lambda term: F.lower(term))
-    # Without standardization, the penalty keeps values that only one system has from deciding anything.
-    classifier = LogisticRegression(maxIter=8, regParam=0.02, standardization=False)
+    # Without standardization, the penalty keeps rare values from deciding much.
+    classifier = LogisticRegression(maxIter=NO_LIMIT, tol=tolerance, regParam=0.02, standardization=False)
     scored, model = cross_fit(systems.select("system_name", "known_label", terms.alias("terms")), classifier)
 
     probability = F.when(F.isnull("chances"), 0.5).otherwise(F.zeroifnull(F.col("chances")["Y"]))
@@ -76,7 +78,7 @@ def suggest_category(spark: SparkSession, data_dir: str, out_dir: str | None = N
     labels = Taxonomy.from_frame(stored_taxonomy(spark, data_dir)).labels
     systems = _examples(spark, data_dir, ["description"], "category_label", labels).dropna(subset="description")
     examples = systems.select("system_name", "known_label", words("description").alias("terms"))
-    # Most hash slots are empty, so the usual smoothing of 1 would drown the small categories.
+    # Most words are rare, so the usual smoothing of 1 would drown the small categories.
     scored, model = cross_fit(examples, NaiveBayes(smoothing=0.02))
 
     by_chance = F.arrays_zip(F.map_values("chances").alias("confidence"), F.map_keys("chances").alias("suggestion"))
@@ -86,7 +88,13 @@ def suggest_category(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def feature_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, clusters: int = 8, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    clusters: int = 8,
+    seed: int = 1,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Group systems by their technical features, to give curators peer groups that do not depend on the site's labels.
 
@@ -95,11 +103,13 @@ def feature_clusters(
     """
     info = read_table(spark, data_dir, "info_records")
     systems = materialize(latest_per_key(info, ["system_name"], [MONTH, "record_id"], ["record_id", *FEATURE_COLUMNS]))
-    vectors = term_hasher(FEATURE_HASH_SIZE).transform(systems.withColumn("terms", cell_terms(FEATURE_COLUMNS)))
     if systems.isEmpty():
         assigned = systems.withColumn("cluster_no", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=10, predictionCol="cluster_no").fit(vectors).transform(vectors)
+        described = systems.withColumn("terms", cell_terms(FEATURE_COLUMNS))
+        vectors = index_terms(described, min_rows=1).transform(described)
+        learner = KMeans(k=clusters, seed=seed, maxIter=NO_LIMIT, tol=tolerance, predictionCol="cluster_no")
+        assigned = learner.fit(vectors).transform(vectors)
 
     profiles = (
         assigned.unpivot("cluster_no", list(FEATURE_COLUMNS), "feature", "value")

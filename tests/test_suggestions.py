@@ -45,6 +45,14 @@ def test_held_out_accuracy_beats_guessing_the_commonest_label(spark, sample_dir,
     assert PipelineModel.load(f"{out_dir}/{folder}/model").transform(later).first().suggestion in valid
 
 
+def test_a_fit_runs_until_it_has_converged(spark, tiny_dir):
+    usual, thorough = (
+        dict(suggest_repo_flag(spark, tiny_dir, **setting).select("system_name", "probability").collect())
+        for setting in ({}, {"tolerance": 1e-9})
+    )
+    assert usual == pytest.approx(thorough, abs=0.02)
+
+
 def few_systems(folder, flags):
     names = [f"System {number}" for number in range(len(flags))]
     categories = {"Y": "Mesh", "N": "Grid", None: None}
