@@ -18,3 +18,13 @@ def fuse_cells(new: Column, old: Column, mark: str) -> Column:
 def competing_values(cell: Column | str, mark: str) -> Column:
     """A cell cut at every mark, newest value first. Empty values stay."""
     return F.split(cell, re.escape(mark))
+
+
+def merge_three_ways(new: Column, base: Column, hand: Column, mark: str) -> tuple[Column, Column]:
+    """The merged cell of two texts that both go back to `base`, and how a difference between them was decided.
+
+    That is 'updated' if only `new` changed, 'kept' if only `hand` did, and else 'conflict'; null without a difference.
+    """
+    decision = F.when(new != hand, F.when(hand == base, "updated").when(new == base, "kept").otherwise("conflict"))
+    cell = F.when(decision == "updated", new).when(decision == "kept", hand).otherwise(fuse_cells(new, hand, mark))
+    return cell, decision

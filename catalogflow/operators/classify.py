@@ -1,83 +1,131 @@
-"""Applying a taxonomy to ranking rows. It enters the plan as literals, so there is no join, shuffle or skew."""
+"""Applying a taxonomy to ranking rows.
 
-from collections import defaultdict
+A short taxonomy enters the plan as literals, so there is no join, shuffle or skew. With a longer one, each distinct
+pair of model cells is classified by joins, and the rows look their pair up. The result is the same.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.columns import column
 from catalogflow.functions.text import constant, list_cell, list_items
+from catalogflow.operators.balance import balanced_join, lookup_join
+from catalogflow.operators.substrings import join_on_occurrence
 from catalogflow.operators.taxonomy import FILLER_LABEL, Category, Taxonomy
+from catalogflow.workspace import materialize
+
+_CELLS = {"_labels": "database_model", "_names": "multi_model_info"}
+
 
+def classify(rankings: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Complete each row's list of models and find its main category.
 
-def complete_models(rankings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Add three lists, from database_model and multi_model_info.
+    model_labels holds the labels of database_model without the filler, and label_names their full names. `models` is
+    the complete list, which also replaces multi_model_info: those names, then whatever else that cell mentions.
 
-    model_labels holds the labels without the filler and label_names their full names. `models` is the complete
-    list: those names, followed by whatever else multi_model_info mentions.
+    The first of the models gives the category_label if it is a 'name' or a 'label' (matched_by). Otherwise the list is
+    prose, and the last item that mentions a category decides ('substring'), unless it also mentions the filler.
+    Failing that, there is 'none'.
     """
-    name_of = constant({label: name for label, name, _ in taxonomy.categories}, "map<string, string>")
-    label_names = F.array_compact(F.transform("model_labels", lambda label: name_of[label]))
-    other_models = F.filter(list_items("multi_model_info"), lambda item: ~F.array_contains("label_names", item))
-    return (
-        rankings.withColumn("model_labels", list_items("database_model", ignoring=[FILLER_LABEL]))
-        .withColumn("label_names", label_names)
-        .withColumn("models", F.concat("label_names", other_models))
+    short = Taxonomy.if_short(taxonomy)
+    found = _by_literals(rankings, short) if short else _by_joins(rankings, taxonomy)
+    return found.withColumn("multi_model_info", list_cell("models")).select("*", "_main.*").drop("_main")
+
+
+def with_supported_labels(classified: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """One row for each `label` whose `model_flag` is 1 in a classified row."""
+    names = classified.withColumn("_name", F.explode(F.array_distinct("models")))
+    lines = taxonomy.selectExpr("category_name AS _name", "category_label AS label")
+    return balanced_join(names, lines, ["_name"], "inner").drop("_name")
+
+
+def model_flag(models: Column, category: Category) -> Column:
+    """1 if the category's name is a whole item of the list, else 0."""
+    return F.array_contains(models, category.name).cast("int") if category.name else F.lit(0)
+
+
+def labels_where(taxonomy: Taxonomy, holds: Callable[[Column], Column]) -> Column:
+    """The labels, in order, for whose flag cell a condition holds."""
+    labels = (F.when(holds(column(name)), category.label) for name, category in taxonomy.flag_columns.items())
+    return F.array_compact(F.array(*labels).cast("array<string>"))
+
+
+def fold_flags(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Replace the 0/1 columns by `flagged`, the list of labels that are 1, whose schema is the same every month."""
+    return rows.withColumn("flagged", labels_where(taxonomy, lambda cell: cell == 1)).drop(*taxonomy.flag_columns)
+
+
+def _completed(names_cell: str) -> Column:
+    return F.concat(
+        "label_names", F.filter(list_items(names_cell), lambda item: ~F.array_contains("label_names", item))
     )
 
 
-def main_category(models: Column, taxonomy: Taxonomy) -> Column:
-    """A struct of the main category_label of a model list and how it was found (matched_by).
+def _from_prose(label: Column) -> Column:
+    return F.struct(
+        label.alias("category_label"), F.when(label.isNull(), "none").otherwise("substring").alias("matched_by")
+    )
 
-    The first item decides if it is a 'name' or a 'label'. Otherwise the list is prose, and the last item that
-    mentions a category decides ('substring'), unless it also mentions the filler. Failing that, there is 'none'.
-    """
-    names = {category.name for category in taxonomy.categories}
+
+def _by_literals(rankings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    names = {label: name for label, name, _ in taxonomy.categories}
     exact_matches = {
-        text: {"category_label": label, "matched_by": "name" if text in names else "label"}
+        text: {"category_label": label, "matched_by": "name" if text in names.values() else "label"}
         for text, label in taxonomy.label_of.items()
     }
+    name_of = constant(names, "map<string, string>")
     exact = constant(exact_matches, "map<string, struct<category_label: string, matched_by: string>>")
-    lines = [{"label": label, "name": name} for label, name, _ in taxonomy.categories]
+    lines = [{"label": label, "name": name} for label, name in names.items()]
     categories = constant(lines, "array<struct<label: string, name: string>>")
 
-    def first_mentioned(item: Column) -> Column:
+    def last_mention(so_far: Column, item: Column) -> Column:
         mentioned = F.filter(categories, lambda each: item.contains(each["label"]) | item.contains(each["name"]))
-        return F.when(~item.contains(FILLER_LABEL), F.get(mentioned, 0)["label"])
-
-    def as_match(label: Column) -> Column:
-        how = F.when(label.isNull(), "none").otherwise("substring")
-        return F.struct(label.alias("category_label"), how.alias("matched_by"))
-
-    nothing = F.lit(None).cast("string")
-    from_prose = F.aggregate(models, nothing, lambda found, item: F.coalesce(first_mentioned(item), found), as_match)
-    return F.coalesce(exact[F.get(models, 0)], from_prose)
+        return F.coalesce(F.when(~item.contains(FILLER_LABEL), F.get(mentioned, 0)["label"]), so_far)
 
-
-def classify(rankings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """`complete_models`, plus category_label and matched_by, with multi_model_info replaced by the complete list."""
-    derived = {"multi_model_info": list_cell("models"), "_main": main_category(F.col("models"), taxonomy)}
-    return complete_models(rankings, taxonomy).withColumns(derived).select("*", "_main.*").drop("_main")
-
-
-def model_flag(models: Column, category: Category) -> Column:
-    """1 if the category's name is a whole item of the list, else 0."""
-    return F.array_contains(models, category.name).cast("int") if category.name else F.lit(0)
+    in_prose = F.aggregate("models", F.lit(None).cast("string"), last_mention, _from_prose)
+    return (
+        rankings.withColumn("model_labels", list_items("database_model", ignoring=[FILLER_LABEL]))
+        .withColumn("label_names", F.array_compact(F.transform("model_labels", lambda label: name_of[label])))
+        .withColumn("models", _completed("multi_model_info"))
+        .withColumn("_main", F.coalesce(exact[F.get("models", 0)], in_prose))
+    )
 
 
-def supported_labels(models: Column, taxonomy: Taxonomy) -> Column:
-    """The labels whose `model_flag` is 1, in taxonomy order."""
-    sharing = defaultdict(list)
-    for label, name, _ in taxonomy.categories:
-        if name:
-            sharing[name].append(label)
-    labels_of = constant(sharing, "map<string, array<string>>")
-    found = F.flatten(F.transform(models, lambda name: F.coalesce(labels_of[name], F.array())))
-    return F.array_intersect(constant(taxonomy.labels, "array<string>"), found)
+def _by_joins(rankings: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    keys = list(_CELLS)
+    keyed = rankings.withColumns({key: F.coalesce(name, F.lit("")) for key, name in _CELLS.items()})
+    cells = materialize(keyed.select(keys).distinct())
+    cells = cells.withColumn("model_labels", list_items("_labels", ignoring=[FILLER_LABEL]))
+    labels = cells.select(*keys, F.posexplode("model_labels").alias("place", "category_label"))
+    named = lookup_join(labels, taxonomy.where("category_name != ''"), ["category_label"], "inner").groupBy(keys)
+    names = named.agg(F.sort_array(F.collect_list(F.struct("place", "category_name"))).alias("named"))
+    cells = cells.join(names, keys, "left").withColumn("label_names", F.coalesce("named.category_name", F.array()))
+    cells = materialize(cells.drop("named").withColumn("models", _completed("_names")))
+
+    items = cells.select(*keys, F.posexplode("models").alias("place", "item"))
+    verdicts = lookup_join(items, _meanings(items, taxonomy), ["item"], "inner").groupBy(keys).agg(
+        F.max(F.when(F.col("place") == 0, F.col("exact"))).alias("exact"),
+        F.max_by("mentioned", F.when(F.isnotnull("mentioned"), F.col("place"))).alias("mentioned"),
+    )
+    cells = cells.join(verdicts, keys, "left").withColumn("_main", F.coalesce("exact", _from_prose(F.col("mentioned"))))
+    return lookup_join(keyed, materialize(cells.drop("exact", "mentioned")), keys, "inner").drop(*keys)
 
 
-def fold_flags(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Replace the 0/1 columns by `flagged`, the list of labels that are 1, whose schema is the same every month."""
-    flags = taxonomy.flag_columns
-    labels = F.array(*(F.when(column(name) == 1, category.label) for name, category in flags.items()))
-    return rows.withColumn("flagged", F.array_compact(labels.cast("array<string>"))).drop(*flags)
+def _meanings(items: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """For each item that holds a label or name: the category that it is (`exact`), and the first that it mentions."""
+    lines = taxonomy.selectExpr("line_no", "category_label", "category_label AS label", "category_name AS name")
+    texts = lines.unpivot(["line_no", "category_label"], ["label", "name"], "matched_by", "text").where("text != ''")
+    distinct = texts.groupBy("text").agg(
+        F.max_by(F.struct("category_label", "matched_by"), F.expr("(matched_by = 'name', line_no)")).alias("exact"),
+        F.min(F.struct("line_no", "category_label")).alias("first"),
+    )
+    item, text = F.col("item"), F.col("text")
+    found = join_on_occurrence(materialize(items.select(item).distinct()), item, materialize(distinct), text)
+    return materialize(
+        found.groupBy(item).agg(
+            F.max(F.when(item == text, F.col("exact"))).alias("exact"),
+            F.when(~item.contains(FILLER_LABEL), F.min("first")["category_label"]).alias("mentioned"),
+        )
+    )

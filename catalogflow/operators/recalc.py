@@ -25,6 +25,11 @@ BUILT_IN_RULES: Mapping[str, RecalcRule] = {
 RECALCULATED_COLUMNS = ("initial_release", "current_release", "license", "cloud_based_only")
 
 
+def recalc_name(name: str) -> str:
+    """The column that is recalculated from this one."""
+    return snake_case(name) + "_recalc"
+
+
 def recalculate(
     rows: DataFrame, columns: Sequence[str] = RECALCULATED_COLUMNS, rules: Mapping[str, RecalcRule] | None = None
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def recalculate(
     A listed column that is absent is reported and skipped. One that is present but has no rule is refused.
     """
     known = {**BUILT_IN_RULES, **(rules or {})}
-    sources = {snake_case(name) + "_recalc": name for name in present_columns(rows, columns, "table to recalculate")}
+    sources = {recalc_name(name): name for name in present_columns(rows, columns, "table to recalculate")}
     if without_rule := [output for output in sources if output not in known]:
         raise ValueError(f"there is no rule for {', '.join(without_rule)}")
     return rows.withColumns({output: known[output](column(name)) for output, name in sources.items()})

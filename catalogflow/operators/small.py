@@ -24,12 +24,19 @@ def column_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.pivotMaxValues"))
 
 
+def collect_if_few(rows: DataFrame, at_most: int) -> list[Row] | None:
+    """All the rows, in no order; None, never a part of them, if there are more than `at_most`."""
+    # Asked for in order, the first rows of files take one job instead of several. Rows in memory take none.
+    found = (rows.orderBy(*rows.columns) if rows.inputFiles() else rows).limit(at_most + 1).collect()
+    return found if len(found) <= at_most else None
+
+
 def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
-    """All the rows; an error, never a part of them, if there are more than `at_most`."""
-    found = rows.orderBy(*rows.columns).limit(at_most + 1).collect()
-    if len(found) > at_most:
+    """All the rows in the order of their first column, or an error if there are more than `at_most`."""
+    found = collect_if_few(rows, at_most)
+    if found is None:
         raise TooManyValuesError(f"found more than {at_most} {what}")
-    return found
+    return sorted(found, key=lambda row: row[0])
 
 
 def months_in(rows: DataFrame) -> list[str]:

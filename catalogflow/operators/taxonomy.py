@@ -1,25 +1,36 @@
 """The taxonomy, which gives each short model label ('Mesh') its full name ('Mesh DBMS'), and learning it from rankings.
 
-Every label is a column of the catalogue, so labels are as few as columns: they are collected under the limit that
-Spark sets for a pivot. Names include free prose and are not bounded; they are matched where they lie.
+A taxonomy is a table of category_label, category_name, origin and line_no. Labels are scraped text, so there may be any
+number of them. The usual few are handled in memory and enter plans as literals; more are handled by joins, with the
+same result. Only where each label becomes a column does the limit apply that Spark sets for a pivot.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import FLAG_PREFIX, snake_case, unique_names
 from catalogflow.functions.text import constant, list_items
-from catalogflow.operators.small import collect_small, column_limit, small_frame
+from catalogflow.operators.balance import without_partner
+from catalogflow.operators.keyed import earliest_per_key
+from catalogflow.operators.ordering import number_rows
+from catalogflow.operators.small import collect_if_few, collect_small, column_limit, small_frame
+from catalogflow.operators.substrings import join_on_occurrence
+from catalogflow.workspace import materialize
 
 # The site lists this among a system's labels, although it names no model.
 FILLER_LABEL = "Multi-model"
 
+# Up to this many labels, going through all of them for each row is cheaper than a join.
+FEW_LABELS = 100
+
+_LINE_COLUMNS = ("line_no", "category_label", "category_name")
+
 
 class Category(NamedTuple):
     """One line of a taxonomy. `origin` is 'stored', or says what the last update did: see `Taxonomy.updated`."""
@@ -36,16 +47,24 @@ def flag_column(label: str) -> str:
 
 @dataclass(frozen=True)
 class Taxonomy:
-    """Categories in their published order. Labels are unique; a name may be shared or missing."""
+    """A taxonomy in memory, in its published order. Labels are unique; a name may be shared or missing."""
 
     categories: tuple[Category, ...]
 
     @classmethod
     def from_frame(cls, lines: DataFrame) -> "Taxonomy":
-        """Read category_label and category_name in line_no order."""
-        ordered = lines.select("line_no", "category_label", "category_name")
-        found = collect_small(ordered, column_limit(lines.sparkSession), "taxonomy lines")
-        return cls(tuple(Category(label, name or None) for _, label, name in found))
+        """Read a taxonomy whose labels are to become columns."""
+        return cls._from_rows(collect_small(lines.select(*_LINE_COLUMNS), column_limit(lines.sparkSession), "labels"))
+
+    @classmethod
+    def if_short(cls, lines: DataFrame) -> "Taxonomy | None":
+        """Read a taxonomy, unless it has more than `FEW_LABELS`."""
+        found = collect_if_few(lines.select(*_LINE_COLUMNS), FEW_LABELS)
+        return None if found is None else cls._from_rows(found)
+
+    @classmethod
+    def _from_rows(cls, lines: list[Row]) -> "Taxonomy":
+        return cls(tuple(Category(label, name or None) for _, label, name in sorted(lines)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The taxonomy as it is stored."""
@@ -120,6 +139,15 @@ class Matcher:
         """Whether the name is a candidate for the label."""
         return self.fits(self.convert_name(name), self.convert_label(label))
 
+    def candidates(self, names: DataFrame, labels: DataFrame) -> DataFrame:
+        """The accepted pairs of `name` and category_label. Only a `fits` of the caller's own must try them all."""
+        name, label = F.col("name"), F.col("category_label")
+        if self.fits not in (F.startswith, F.contains, F.endswith):
+            return names.join(labels, self.accepts(name, label))
+        at_start = self.fits is F.startswith
+        pairs = join_on_occurrence(names, self.convert_name(name), labels, self.convert_label(label), at_start=at_start)
+        return pairs.where(self.accepts(name, label))
+
 
 def _items(rows: DataFrame, cell: str, alias: str, by: Sequence[str] = (), ignoring: Sequence[str] = ()) -> DataFrame:
     """The items of a list column. Cells repeat heavily, so each different cell is split only once."""
@@ -138,24 +166,24 @@ def match_labels(
 
     The candidates are the items of multi_model_info in the same group.
     """
-    spark = rankings.sparkSession
-    labels_in_use = _items(rankings, "database_model", "category_label", ignoring=ignored).distinct()
-    labels = collect_small(labels_in_use, column_limit(spark), "model labels")
-    if by:
-        wanted = _items(rankings, "database_model", "category_label", by, ignored)
-    else:
-        wanted = small_frame(spark, labels, labels_in_use.schema)
-
     name, label = F.col("name"), F.col("category_label")
-    fitting = F.filter(
-        constant([row.category_label for row in labels], "array<string>"),
-        lambda each: reduce(or_, (matcher.accepts(name, each) for matcher in matchers.values())),
-    )
-    names = _items(rankings, "multi_model_info", "name", by).distinct()
-    candidates = names.withColumn("category_label", F.explode(fitting))
+    wanted = _items(rankings, "database_model", "category_label", by, ignored)
+    labels, names = wanted.select(label).distinct(), _items(rankings, "multi_model_info", "name", by).distinct()
+    if (few := collect_if_few(labels, FEW_LABELS)) is None:
+        labels, names = materialize(labels), materialize(names)
+        rules = dict.fromkeys(replace(matcher, default="null", default_name=None) for matcher in matchers.values())
+        candidates = reduce(DataFrame.unionByName, (rule.candidates(names, labels) for rule in rules))
+    else:
+        labels = small_frame(rankings.sparkSession, few, labels.schema)
+        fitting = F.filter(
+            constant([row.category_label for row in few], "array<string>"),
+            lambda each: reduce(or_, (matcher.accepts(name, each) for matcher in matchers.values())),
+        )
+        candidates = names.withColumn("category_label", F.explode(fitting))
     # A row without a name marks a label as used in its group, so one aggregate does the work of an outer join.
     return (
-        wanted.unionByName(candidates, allowMissingColumns=True)
+        (wanted if by else labels)
+        .unionByName(candidates, allowMissingColumns=True)
         .groupBy(*by, label)
         .agg(
             F.bool_or(name.isNull()).alias("_used"),
@@ -166,8 +194,33 @@ def match_labels(
     )
 
 
-def learn_taxonomy(rankings: DataFrame, stored: DataFrame, *, keep_unused: bool = True) -> Taxonomy:
+def learn_taxonomy(rankings: DataFrame, stored: DataFrame, *, keep_unused: bool = True) -> DataFrame:
     """Update the stored taxonomy with the labels and names that the rankings use."""
-    matches = match_labels(rankings, {"category_name": Matcher()})
-    found = collect_small(matches, column_limit(rankings.sparkSession), "model labels")
-    return Taxonomy.from_frame(stored).updated(dict(found), keep_unused=keep_unused)
+    return update_taxonomy(stored, match_labels(rankings, {"category_name": Matcher()}), keep_unused=keep_unused)
+
+
+def update_taxonomy(stored: DataFrame, matches: DataFrame, *, keep_unused: bool = True) -> DataFrame:
+    """`Taxonomy.updated` for tables of any size. `matches` has category_label and category_name."""
+    if (short := Taxonomy.if_short(stored)) and (few := collect_if_few(matches, FEW_LABELS)) is not None:
+        return short.updated(dict(few), keep_unused=keep_unused).to_frame(stored.sparkSession)
+    old = stored.selectExpr("category_label", "nullif(category_name, '') AS old_name", "line_no AS old_no")
+    matches = matches.selectExpr("category_label", "category_name AS match", "true AS used")
+    origin = (
+        F.when(F.isnull("used"), "kept")
+        .when(F.isnotnull("match"), "matched")
+        .when(F.isnotnull("old_name"), "default")
+        .otherwise("unnamed")
+    )
+    lines = materialize(
+        matches.join(old, "category_label", "full" if keep_unused else "left").select(
+            "category_label",
+            F.coalesce("match", "old_name").alias("category_name"),
+            origin.alias("origin"),
+            F.when(F.isnull("used"), F.col("old_no")).alias("kept_no"),
+        )
+    )
+    in_use, unused = lines.where("origin != 'kept'"), lines.where("origin = 'kept'")
+    named = without_partner(unused.dropna(subset="category_name"), in_use, ["category_name"])
+    first_of_name = earliest_per_key(named, ["category_name"], ["kept_no"], lines.columns)
+    remaining = in_use.union(unused.where("category_name IS NULL")).unionByName(first_of_name)
+    return materialize(number_rows(remaining, [], ["kept_no", "category_label"], "line_no").drop("kept_no"))

@@ -9,7 +9,7 @@ from catalogflow.columns import EDITABLE_COLUMNS, LEGACY_NAMES, MANUAL_COLUMNS,
 from catalogflow.functions.codes import repo_link_halves, says_yes
 from catalogflow.functions.conflicts import CATALOGUE_MARK
 from catalogflow.functions.months import month_after, month_before, shift_month
-from catalogflow.operators.balance import lookup_join, without_partner
+from catalogflow.operators.balance import KeyCounts, lookup_join, without_partner
 from catalogflow.operators.classify import classify
 from catalogflow.operators.conflicts import list_conflicts, resolve_conflicts
 from catalogflow.operators.keyed import by_name_key, latest_per_key
@@ -18,9 +18,10 @@ from catalogflow.operators.small import in_newest_month, months_in
 from catalogflow.operators.systems import current_labels, labelled_systems, ranked_systems
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.plans.history import system_identities
-from catalogflow.plans.taxonomy import MODEL_COLUMNS, current_taxonomy
+from catalogflow.plans.taxonomy import MODEL_COLUMNS
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
+from catalogflow.sources.taxonomies import current_taxonomy
 from catalogflow.workspace import materialize, output_folder
 
 # Curators correct these two on purpose, so their value stands. Everywhere else the newest snapshot is trusted.
@@ -163,10 +164,10 @@ def top_half_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     group = [MONTH, "category_label"]
     systems = ranked_systems(read_table(spark, data_dir, "ranking_rows"), ["score", *MODEL_COLUMNS])
     classified = classify(systems, current_taxonomy(spark, data_dir)).select(MONTH, "dbms", "category_label", "score")
-    placed = number_rows(materialize(classified).dropna(), group, [F.desc("score"), "dbms"], "place")
-    # One row per month and label of the size-checked taxonomy.
-    sizes = placed.groupBy(*group).agg(F.count("*").alias("category_size"))
-    sized = placed.join(F.broadcast(sizes), group).select(*placed.columns, "category_size")
+    scored = materialize(classified).dropna()
+    sizes = scored.groupBy(*group).agg(F.count("*").alias("category_size"))
+    placed = number_rows(scored, group, [F.desc("score"), "dbms"], "place")
+    sized = lookup_join(placed, materialize(sizes), group, "inner", left_keys=KeyCounts(scored, group))
     return sized.where(F.col("place") <= F.ceil(F.col("category_size") / 2))
 
 

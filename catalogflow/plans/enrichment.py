@@ -9,19 +9,33 @@ from catalogflow.columns import MONTH, PROFILE_COLUMNS
 from catalogflow.functions.months import month_index
 from catalogflow.functions.text import constant, list_items, name_key
 from catalogflow.operators.balance import lookup_join
-from catalogflow.operators.catalogue import attach_info
+from catalogflow.operators.catalogue import enrich
 from catalogflow.operators.keyed import by_name_key
 from catalogflow.operators.ordering import by_month
-from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalculate
+from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalc_name, recalculate
 from catalogflow.operators.small import months_in
 from catalogflow.operators.systems import described_systems
+from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
-from catalogflow.workspace import output_folder
+from catalogflow.workspace import materialize, output_folder
 
 _RANKING_FACTS = ("database_model", "multi_model_info", "dbms_insitelink", "overall_rank", "score")
 
 
+def _store_enriched(
+    table: MonthlyTable,
+    data_dir: str,
+    month: str | None,
+    info_columns: Sequence[str],
+    recalc_columns: Sequence[str] = (),
+    rules: Mapping[str, RecalcRule] | None = None,
+) -> DataFrame:
+    rankings, info = (read_table(table.spark, data_dir, name, month) for name in ("ranking_rows", "info_records"))
+    months, info_months = concurrently(table.spark, lambda: months_in(rankings), lambda: months_in(info))
+    return table.replace(enrich(rankings, info, info_columns, recalc_columns, rules, info_months), months)
+
+
 def ranking_info_join(
     spark: SparkSession,
     data_dir: str,
@@ -34,9 +48,9 @@ def ranking_info_join(
 
     Writes `joined`, with all ranking columns and the name first. Every month is replaced, or only `month`.
     """
-    rankings = read_table(spark, data_dir, "ranking_rows", month)
-    joined = attach_info(rankings, read_table(spark, data_dir, "info_records", month), ["record_id", *info_columns])
-    table = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/joined").replace(joined, months_in(rankings))
+    table = _store_enriched(
+        MonthlyTable(spark, f"{output_folder(spark, out_dir)}/joined"), data_dir, month, info_columns
+    )
     attached = [name for name in info_columns if name in table.columns]
     return table.select("dbms", "row_id", "record_id", MONTH, "ranking_id", *_RANKING_FACTS, *attached)
 
@@ -54,11 +68,9 @@ def enrich_snapshot(
 
     Writes `enriched`, with the raw columns beside the recalculated ones. Every month is replaced, or only `month`.
     """
-    rankings = read_table(spark, data_dir, "ranking_rows", month)
-    joined = attach_info(rankings, read_table(spark, data_dir, "info_records", month))
-    enriched = recalculate(joined, columns, rules)
-    table = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/enriched").replace(enriched, months_in(rankings))
-    recalculated = [name for name in table.columns if name not in joined.columns]
+    output = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/enriched")
+    table = _store_enriched(output, data_dir, month, PROFILE_COLUMNS, columns, rules)
+    recalculated = [name for name in table.columns if name in map(recalc_name, columns)]
     shown = ["row_id", "record_id", MONTH, "dbms", *_RANKING_FACTS, "developer", "license_info"]
     return table.select(*shown, *recalculated)
 
@@ -109,6 +121,7 @@ def ranking_info_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda month: (month >= F.col("info_month")) & (F.isnull("replaced_in") | (month < F.col("replaced_in"))),
     )
     rows = rankings.select("row_id", MONTH, name_key("dbms").alias("system_name"))
-    joined = lookup_join(rows, records.withColumn(MONTH, F.explode(current_in)), [MONTH, "system_name"])
+    # Stored, the listed records have their true size, which an estimate from before the explode would miss.
+    joined = lookup_join(rows, materialize(records.withColumn(MONTH, F.explode(current_in))), [MONTH, "system_name"])
     age = month_index(MONTH) - month_index("info_month")
     return joined.select("row_id", MONTH, "record_id", "info_month", age.alias("age_months"), *facts)

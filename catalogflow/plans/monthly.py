@@ -1,20 +1,25 @@
 """A whole month from one entry point, in stages that can be switched off, run one at a time, or restarted."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogflow import files
-from catalogflow.columns import PROFILE_COLUMNS
+from catalogflow.columns import MONTH, PROFILE_COLUMNS
+from catalogflow.functions.html_tables import Selector
 from catalogflow.operators import catalogue
-from catalogflow.operators.recalc import recalculate
-from catalogflow.operators.taxonomy import Taxonomy
+from catalogflow.operators.balance import KeyCounts
+from catalogflow.operators.info_pages import INFO_TABLE_CLASS
+from catalogflow.operators.ranking_pages import RANKING_TABLE_CLASS
+from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalculate
 from catalogflow.plans.defaults import NEXT_RUN_INTERVAL, NEXT_RUN_MONTH, RUN_MONTH
 from catalogflow.plans.ingest import store_info, store_rankings
-from catalogflow.plans.refresh import Refresh, Rules, with_flag_list
+from catalogflow.plans.month import OLD_SOURCES, Refresh, Rules
+from catalogflow.plans.refresh import with_flag_list
 from catalogflow.plans.resume import PAGES_PER_BATCH, InfoResume
+from catalogflow.session import concurrently
 from catalogflow.sources.tables import MissingOutputError
 from catalogflow.workspace import output_folder
 
@@ -30,6 +35,8 @@ STAGE_OUTPUTS = {
     "fusion": ("labelled", "labelled_csv"),
 }
 STAGES = tuple(STAGE_OUTPUTS)
+# These two run side by side, except in a restart, where the ranking says which info is missing.
+INGESTS = STAGES[:2]
 
 
 @dataclass
@@ -38,10 +45,16 @@ class MonthlyRun:
 
     refresh: Refresh
     rules: Rules
+    ranking_selector: Selector
+    info_selector: Selector
+    info_columns: Sequence[str]
+    recalc_columns: Sequence[str]
+    recalc_rules: Mapping[str, RecalcRule] | None
     restart: bool = False
     batch_size: int = PAGES_PER_BATCH
     _results: dict[str, DataFrame] = field(default_factory=dict, init=False)
-    _taxonomy: Taxonomy | None = field(default=None, init=False)
+    _taxonomy: DataFrame | None = field(default=None, init=False)
+    _names: KeyCounts | None = field(default=None, init=False)
 
     def run(self, stages: Collection[str], publish_taxonomy: bool) -> DataFrame:
         """Run the stages that are switched on, and return the result of the last of them."""
@@ -55,7 +68,9 @@ class MonthlyRun:
             "automerge": self._automerge,
             "fusion": self._fuse,
         }
-        for stage in (stage for stage in STAGES if stage in stages):
+        if not self.restart and set(INGESTS) <= set(stages):
+            self._results |= zip(INGESTS, concurrently(self.refresh.spark, *(actions[stage] for stage in INGESTS)))
+        for stage in (stage for stage in STAGES if stage in stages and stage not in self._results):
             if self.restart and not self._results and self._is_up_to_date(stage):
                 log.info("stage %s of %s is finished already", stage, self.refresh.month)
             else:
@@ -65,15 +80,16 @@ class MonthlyRun:
             return self._output(max(stages, key=STAGES.index))
         if publish_taxonomy:
             self.refresh.publish(self._month_taxonomy())
-        return with_flag_list(self._output("fusion"), self._output("automerge"), self._month_taxonomy())
+        flags = self.refresh.flags(self._month_taxonomy())
+        return with_flag_list(self._output("fusion"), self._output("automerge"), flags)
 
     def _finish_times(self, stage: str) -> list[int | None]:
         return [self.refresh.table(name).finished_at(self.refresh.month) for name in STAGE_OUTPUTS[stage]]
 
     def _is_up_to_date(self, stage: str) -> bool:
-        """Whether all of the stage's outputs are complete, and no earlier stage has been rewritten since."""
-        own = self._finish_times(stage)
-        earlier = [time or 0 for other in STAGES[: STAGES.index(stage)] for time in self._finish_times(other)]
+        """Whether all of the stage's outputs are complete, and no stage that it builds on has been rewritten since."""
+        own, inputs = self._finish_times(stage), () if stage in INGESTS else STAGES[: STAGES.index(stage)]
+        earlier = [time or 0 for other in inputs for time in self._finish_times(other)]
         return None not in own and min(own) >= max(earlier, default=0)
 
     def _output(self, stage: str) -> DataFrame:
@@ -89,40 +105,42 @@ class MonthlyRun:
                 return ingested_earlier
         raise MissingOutputError(f"stage {stage} is skipped, but has no finished output in {table.folder(run.month)}")
 
-    def _month_taxonomy(self) -> Taxonomy:
+    def _month_taxonomy(self) -> DataFrame:
         if self._taxonomy is None:
-            self._taxonomy = Taxonomy.from_frame(self.refresh.table("taxonomy_updated").read([self.refresh.month]))
+            self._taxonomy = self.refresh.table("taxonomy_updated").read([self.refresh.month]).drop(MONTH)
         return self._taxonomy
 
     def _ingest_rankings(self) -> DataFrame:
         run = self.refresh
-        return store_rankings(run.read_input("ranking_pages"), run.out_dir, [run.month])
+        return store_rankings(run.read_input("ranking_pages"), run.out_dir, [run.month], self.ranking_selector)
 
     def _ingest_info(self) -> DataFrame:
         run = self.refresh
         pages = run.read_input("info_pages")
         if not self.restart:
-            return store_info(pages, run.out_dir, [run.month])
-        resume = InfoResume(self._output("ranking"), run.read_input("info_records"), pages, run.out_dir, run.month)
-        return resume.run(self.batch_size)
+            return store_info(pages, run.out_dir, [run.month], self.info_selector)
+        rankings, stored = self._output("ranking"), run.read_input("info_records")
+        return InfoResume(rankings, stored, pages, run.out_dir, run.month, self.info_selector).run(self.batch_size)
 
     def _join(self) -> DataFrame:
         info = self._output("info").withColumnRenamed("origin", "info_origin").drop("record_id")
-        info_columns = [*catalogue.origin_columns(info), *PROFILE_COLUMNS]
+        info_columns = [*catalogue.origin_columns(info), *self.info_columns]
         joined = catalogue.attach_info(self._output("ranking"), info, info_columns)
         return self.refresh.table("joined").replace(joined, [self.refresh.month])
 
     def _recalculate(self) -> DataFrame:
-        return self.refresh.table("enriched").replace(recalculate(self._output("join")), [self.refresh.month])
+        enriched = recalculate(self._output("join"), self.recalc_columns, self.recalc_rules)
+        return self.refresh.table("enriched").replace(enriched, [self.refresh.month])
 
     def _automerge(self) -> DataFrame:
         run, snapshot = self.refresh, self._output("recalc")
-        self._taxonomy = run.learn_taxonomy(snapshot)
-        merged = catalogue.merge_snapshot(snapshot, run.last_labelled, self._taxonomy, self.rules)
-        return run.store_merged(merged, self._taxonomy)
+        taxonomy, old = concurrently(run.spark, lambda: run.learn_taxonomy(snapshot), lambda: run.last_labelled)
+        self._taxonomy, self._names = taxonomy, catalogue.name_counts(snapshot)
+        merged = catalogue.merge_snapshot(snapshot, old, taxonomy, run.flags(taxonomy), self.rules, names=self._names)
+        return run.store_merged(merged, taxonomy)
 
     def _fuse(self) -> DataFrame:
-        return self.refresh.store_labelled(self._output("automerge"), self._month_taxonomy())
+        return self.refresh.store_labelled(self._output("automerge"), self._month_taxonomy(), self._names)
 
 
 def monthly_run(
@@ -133,18 +151,28 @@ def monthly_run(
     month: str = NEXT_RUN_MONTH,
     interval: int = NEXT_RUN_INTERVAL,
     edited_csv: str | None = None,
+    first_run: bool = False,
+    old_sources: Sequence[str] = OLD_SOURCES,
     stages: Collection[str] = STAGES,
     publish_taxonomy: bool = True,
+    ranking_selector: Selector = RANKING_TABLE_CLASS,
+    info_selector: Selector = INFO_TABLE_CLASS,
+    info_columns: Sequence[str] = PROFILE_COLUMNS,
+    recalc_columns: Sequence[str] = RECALCULATED_COLUMNS,
+    recalc_rules: Mapping[str, RecalcRule] | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
+    add_flags: bool = True,
 ) -> DataFrame:
     """Run a whole month: fetched pages to ranking, info, join, recalculation, automerge, fusion and taxonomy.
 
-    The curators' last version is `edited_csv`, or else lies `interval` months back. A stage that is not in `stages`
-    is read from what it stored under `out_dir` before, so running them one at a time gives the same as running them
-    together. The taxonomy is published last, after the fusion.
+    `Refresh` says where the curators' last version is looked for. A stage that is not in `stages` is read from what it
+    stored under `out_dir` before, so running them one at a time gives the same as running them together. The taxonomy
+    is published last, after the fusion.
     """
-    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
-    return MonthlyRun(refresh, rules).run(stages, publish_taxonomy)
+    out_dir = output_folder(spark, out_dir)
+    refresh = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags, old_sources)
+    settings = rules, ranking_selector, info_selector, info_columns, recalc_columns, recalc_rules
+    return MonthlyRun(refresh, *settings).run(stages, publish_taxonomy)
 
 
 def monthly_run_restart(
@@ -155,9 +183,17 @@ def monthly_run_restart(
     month: str = RUN_MONTH,
     interval: int = 1,
     edited_csv: str | None = None,
+    first_run: bool = False,
+    old_sources: Sequence[str] = OLD_SOURCES,
     stages: Collection[str] = STAGES[1:],
     publish_taxonomy: bool = True,
+    ranking_selector: Selector = RANKING_TABLE_CLASS,
+    info_selector: Selector = INFO_TABLE_CLASS,
+    info_columns: Sequence[str] = PROFILE_COLUMNS,
+    recalc_columns: Sequence[str] = RECALCULATED_COLUMNS,
+    recalc_rules: Mapping[str, RecalcRule] | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
+    add_flags: bool = True,
     batch_size: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Restart a monthly run that was stopped: skip what is finished, resume the info ingest, complete the rest.
@@ -165,5 +201,7 @@ def monthly_run_restart(
     The ranking stage is off by default; unless it has an output under `out_dir`, that is the month in ranking_rows.
     A half-written output never counts as finished. info_origin tells whether a row's info was 'stored' or 'resumed'.
     """
-    refresh = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
-    return MonthlyRun(refresh, rules, restart=True, batch_size=batch_size).run(stages, publish_taxonomy)
+    out_dir = output_folder(spark, out_dir)
+    refresh = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags, old_sources)
+    settings = rules, ranking_selector, info_selector, info_columns, recalc_columns, recalc_rules
+    return MonthlyRun(refresh, *settings, restart=True, batch_size=batch_size).run(stages, publish_taxonomy)

@@ -1,100 +1,42 @@
 """Jobs that carry the curators' catalogue forward to a new month."""
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.columns import LEGACY_NAMES, MONTH, column
-from catalogflow.functions.conflicts import CATALOGUE_MARK
-from catalogflow.functions.months import month_before, stamped_headings
+from catalogflow.columns import LEGACY_NAMES, MONTH, PROFILE_COLUMNS, column
+from catalogflow.functions.conflicts import CATALOGUE_MARK, merge_three_ways
+from catalogflow.functions.months import month_after, shift_month
+from catalogflow.functions.text import has_text, name_key
 from catalogflow.operators import catalogue
+from catalogflow.operators.balance import KeyCounts
 from catalogflow.operators.classify import fold_flags
 from catalogflow.operators.keyed import by_name_key, latest_per_key
-from catalogflow.operators.recalc import recalculate
-from catalogflow.operators.rules import Rule
+from catalogflow.operators.ordering import in_previous_month
+from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalculate
 from catalogflow.operators.small import months_in, oldest_month
-from catalogflow.operators.taxonomy import Taxonomy, learn_taxonomy
+from catalogflow.operators.systems import described_systems, labelled_systems
+from catalogflow.operators.taxonomy import Taxonomy
 from catalogflow.plans.defaults import RUN_MONTH
+from catalogflow.plans.month import Refresh, Rules
 from catalogflow.session import concurrently
-from catalogflow.sources.catalogue_files import write_catalogue
-from catalogflow.sources.imports import catalogue_from_csv
+from catalogflow.sources.imports import legacy_from_csv
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable
-from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
-from catalogflow.workspace import materialize, output_folder
-
-log = logging.getLogger(__name__)
-
-Rules = Mapping[str, Rule | str]
-
-
-@dataclass
-class Refresh:
-    """The inputs and outputs of one month's catalogue, and the steps that write them."""
-
-    spark: SparkSession
-    data_dir: str
-    out_dir: str
-    month: str
-    interval: int = 1
-    edited_csv: str | None = None
-
-    def table(self, name: str) -> MonthlyTable:
-        """One of the monthly tables under `out_dir`."""
-        return MonthlyTable(self.spark, f"{self.out_dir}/{name}")
-
-    def read_input(self, table: str) -> DataFrame:
-        """This month of an input table."""
-        return read_table(self.spark, self.data_dir, table, self.month)
-
-    @cached_property
-    def last_labelled(self) -> DataFrame:
-        """The curators' last version, which is only ever read: `edited_csv`, or that of `interval` months back."""
-        last_month = month_before(self.month, self.interval)
-        if self.edited_csv is not None:
-            stored = Taxonomy.from_frame(stored_taxonomy(self.spark, self.data_dir, self.out_dir))
-            edited = catalogue_from_csv(self.spark, self.edited_csv, last_month, stored.labels)
-            return materialize(catalogue.without_repeated_lines(edited))
-        labelled = read_table(self.spark, self.data_dir, "labelled_catalogue", last_month)
-        if labelled.isEmpty():
-            log.warning("there is no catalogue of %s, so no labels are carried over; check the interval", last_month)
-        return labelled
-
-    def learn_taxonomy(self, rankings: DataFrame) -> Taxonomy:
-        """The stored taxonomy, updated by this month's rankings."""
-        return learn_taxonomy(rankings, stored_taxonomy(self.spark, self.data_dir, self.out_dir))
-
-    def store_merged(self, merged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-        """Write `automerged`, under stamped headings, and `taxonomy_updated`, which explains its flag columns."""
-        stamped = merged.withColumnsRenamed(stamped_headings(self.month))
-        stored, _ = concurrently(
-            self.spark,
-            lambda: self.table("automerged").replace(stamped, [self.month]),
-            lambda: self.table("taxonomy_updated").replace(taxonomy.to_frame(self.spark), [self.month]),
-        )
-        return stored.toDF(*merged.columns)
-
-    def read_merged(self) -> DataFrame:
-        """What `store_merged` returned in an earlier run."""
-        plain_names = {heading: name for name, heading in stamped_headings(self.month).items()}
-        return self.table("automerged").read([self.month]).withColumnsRenamed(plain_names).drop(MONTH)
+from catalogflow.workspace import output_folder
 
-    def store_labelled(self, merged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-        """Fuse with the last version and write `labelled`, then `labelled_csv` for curators, in snapshot order."""
-        fused = catalogue.pair_with_labelled(merged, self.last_labelled, taxonomy).fuse(CATALOGUE_MARK)
-        stored = self.table("labelled").replace(fused, [self.month])
-        order = catalogue.origin_columns(stored)
-        write_catalogue(stored, self.table("labelled_csv").folder(self.month), self.month, order=order, hidden=order)
-        return stored
-
-    def publish(self, taxonomy: Taxonomy) -> None:
-        """Make the taxonomy the one that later runs start from."""
-        published_taxonomy(self.spark, self.out_dir).publish(taxonomy.to_frame(self.spark))
+# The catalogue's facts that come from the site and that curators may correct.
+SITE_FACTS = (
+    "dbms_insitelink",
+    "developer",
+    "initial_release_recalc",
+    "current_release_recalc",
+    "open_source_license",
+    "license_info",
+    "cloud_based_only_recalc",
+)
 
 
 def with_flag_list(labelled: DataFrame, merged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -105,11 +47,23 @@ def with_flag_list(labelled: DataFrame, merged: DataFrame, taxonomy: Taxonomy) -
     return labelled.select(*(column(name) for name in names if name not in flags), flag_list.alias("flags"))
 
 
-def _merge_stored_snapshot(run: Refresh, rules: Rules, *, add_flags: bool = True) -> tuple[DataFrame, Taxonomy]:
+def _merge_stored_snapshot(
+    run: Refresh,
+    rules: Rules,
+    info_columns: Sequence[str] = PROFILE_COLUMNS,
+    recalc_columns: Sequence[str] = RECALCULATED_COLUMNS,
+    recalc_rules: Mapping[str, RecalcRule] | None = None,
+) -> tuple[DataFrame, DataFrame, KeyCounts]:
+    """The merged rows, the month's taxonomy and its hot names."""
     rankings = run.read_input("ranking_rows")
-    taxonomy = run.learn_taxonomy(rankings)
-    snapshot = recalculate(catalogue.attach_info(rankings, run.read_input("info_records")))
-    return catalogue.merge_snapshot(snapshot, run.last_labelled, taxonomy, rules, add_flags=add_flags), taxonomy
+    taxonomy, snapshot, old = concurrently(
+        run.spark,
+        lambda: run.learn_taxonomy(rankings),
+        lambda: catalogue.enrich(rankings, run.read_input("info_records"), info_columns, recalc_columns, recalc_rules),
+        lambda: run.last_labelled,
+    )
+    names = catalogue.name_counts(rankings)
+    return catalogue.merge_snapshot(snapshot, old, taxonomy, run.flags(taxonomy), rules, names=names), taxonomy, names
 
 
 def automerge(
@@ -120,16 +74,18 @@ def automerge(
     month: str = RUN_MONTH,
     interval: int = 1,
     edited_csv: str | None = None,
+    first_run: bool = False,
     rules: Rules = catalogue.MONTHLY_RULES,
+    add_flags: bool = True,
 ) -> DataFrame:
     """Merge a month's snapshot into the last labelled table: fresh facts, kept manual labels, derived categories.
 
     Writes `automerged`, with one 0/1 column per label and month-stamped score and rank, and `taxonomy_updated`.
-    Systems that are no longer ranked vanish.
+    Systems that are no longer ranked vanish. `Refresh` says where the last labelled table is looked for.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
-    merged, taxonomy = _merge_stored_snapshot(run, rules)
-    return fold_flags(run.store_merged(merged, taxonomy), taxonomy)
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv, first_run, add_flags)
+    merged, taxonomy, _ = _merge_stored_snapshot(run, rules)
+    return fold_flags(run.store_merged(merged, taxonomy), run.flags(taxonomy))
 
 
 def refresh_catalogue(
@@ -140,19 +96,24 @@ def refresh_catalogue(
     month: str = RUN_MONTH,
     interval: int = 1,
     edited_csv: str | None = None,
+    first_run: bool = False,
     rules: Rules = catalogue.MONTHLY_RULES,
+    info_columns: Sequence[str] = PROFILE_COLUMNS,
+    recalc_columns: Sequence[str] = RECALCULATED_COLUMNS,
+    recalc_rules: Mapping[str, RecalcRule] | None = None,
+    add_flags: bool = True,
 ) -> DataFrame:
     """Make a month's table for curators: automerge, fuse with their last edits, and mark each conflict in its cell.
 
     The automerge alone would overwrite a hand-corrected fact; the fusion keeps both values for a curator to choose.
     The table is written as CSV, and only then is the updated taxonomy published. A rerun replaces the month. Next
-    month, `edited_csv` can name the curators' edited copy of those files, in place of labelled_catalogue.
+    month's run finds it under the same `out_dir`, unless it is given an edited version: see `Refresh`.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
-    merged, taxonomy = _merge_stored_snapshot(run, rules)
-    labelled = run.store_labelled(run.store_merged(merged, taxonomy), taxonomy)
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv, first_run, add_flags)
+    merged, taxonomy, names = _merge_stored_snapshot(run, rules, info_columns, recalc_columns, recalc_rules)
+    labelled = run.store_labelled(run.store_merged(merged, taxonomy), taxonomy, names)
     run.publish(taxonomy)
-    return with_flag_list(labelled, merged, taxonomy)
+    return with_flag_list(labelled, merged, run.flags(taxonomy))
 
 
 def refresh_conflict_summary(
@@ -163,41 +124,91 @@ def refresh_conflict_summary(
     month: str = RUN_MONTH,
     interval: int = 1,
     edited_csv: str | None = None,
+    first_run: bool = False,
     rules: Rules = catalogue.MONTHLY_RULES,
 ) -> DataFrame:
     """Size the curators' work before a refresh: per column, how many cells agree, conflict or have only one side.
 
-    It writes nothing; `out_dir` is only where a published taxonomy is looked for.
+    It writes nothing; `out_dir` is only where earlier runs' tables are looked for.
+    """
+    out_dir = output_folder(spark, out_dir)
+    run = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags=False)
+    merged, taxonomy, names = _merge_stored_snapshot(run, rules)
+    return catalogue.pair_with_labelled(merged, run.last_labelled, run.flags(taxonomy), "inner", names).summary()
+
+
+def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each snapshot with the curators' table of the month before, marking only the true conflicts.
+
+    A fusion marks every difference. Here the previous snapshot shows who changed a fact: if only the site did, it is
+    updated, and if only a curator did, it is kept. Three lists name the columns that were decided in each way.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv)
-    merged, taxonomy = _merge_stored_snapshot(run, rules, add_flags=False)
-    return catalogue.pair_with_labelled(merged, run.last_labelled, taxonomy, "inner").summary()
+    labelled = read_table(spark, data_dir, "labelled_catalogue")
+    old_months = months_in(labelled)
+    new_months = [month_after(month) for month in old_months]
+    rankings, info = (
+        read_table(spark, data_dir, table).where(F.col(MONTH).isin(old_months + new_months))
+        for table in ("ranking_rows", "info_records")
+    )
+    named = rankings.where(has_text("dbms")).withColumns({"system_name": F.col("dbms"), "dbms": name_key("dbms")})
+    systems = latest_per_key(named, [MONTH, "dbms"], ["row_id"], ["system_name", "dbms_insitelink"])
+    facts = recalculate(described_systems(info, ["developer", "license_info", *RECALCULATED_COLUMNS]))
+    edits = labelled_systems(labelled, SITE_FACTS)
+    versions = (
+        systems.join(facts.withColumnRenamed("license_recalc", "open_source_license"), [MONTH, "system_name"], "left")
+        .select(MONTH, "dbms", F.struct(*(F.col(name).cast("string").alias(name) for name in SITE_FACTS)).alias("new"))
+        .withColumn("base", in_previous_month("new", ["dbms"]))
+        .where(F.col(MONTH).isin(new_months))
+        .join(
+            edits.select(shift_month(MONTH, 1).alias(MONTH), "dbms", F.struct(*SITE_FACTS).alias("hand")),
+            [MONTH, "dbms"],
+            "left",
+        )
+    )
+    cells, decisions = {}, {}
+    for name in SITE_FACTS:
+        sides = (F.col(side)[name] for side in ("new", "base", "hand"))
+        cells[name], decisions[name] = merge_three_ways(*sides, CATALOGUE_MARK)
+    for way in ("updated", "kept", "conflict"):
+        cells[f"{way}_columns"] = F.array_compact(
+            F.array(*(F.when(decisions[name] == way, name) for name in SITE_FACTS))
+        )
+    return versions.withColumns(cells).drop("new", "base", "hand")
 
 
 def legacy_migration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = catalogue.MIGRATION_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rules: Rules = catalogue.MIGRATION_RULES,
+    legacy_csv: str | None = None,
 ) -> DataFrame:
     """Move the curators' first table into the monthly layout, by merging it with the earliest month's rankings.
 
-    Writes that month of `automerged` and `taxonomy_updated`, and publishes the taxonomy.
+    That table is legacy_catalogue, or the file or folder `legacy_csv`. Writes that month of `automerged` and
+    `taxonomy_updated`, and publishes the taxonomy.
     """
     month = oldest_month(read_table(spark, data_dir, "ranking_rows")) or RUN_MONTH
     run = Refresh(spark, data_dir, output_folder(spark, out_dir), month)
-    rankings, legacy = run.read_input("ranking_rows"), read_table(spark, data_dir, "legacy_catalogue")
-    taxonomy = run.learn_taxonomy(rankings)
-    merged = catalogue.merge_snapshot(rankings, legacy, taxonomy, rules, old_order="legacy_id")
+    legacy = legacy_from_csv(spark, legacy_csv)[0] if legacy_csv else read_table(spark, data_dir, "legacy_catalogue")
+    rankings = run.read_input("ranking_rows")
+    taxonomy, names = run.learn_taxonomy(rankings), catalogue.name_counts(rankings)
+    flags = run.flags(taxonomy)
+    merged = catalogue.merge_snapshot(rankings, legacy, taxonomy, flags, rules, names=names, old_order="legacy_id")
     migrated = run.store_merged(merged, taxonomy)
     run.publish(taxonomy)
-    return fold_flags(migrated, taxonomy)
+    return fold_flags(migrated, flags)
 
 
 def catalogue_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months_per_pass: int = 24
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months_per_pass: int = 1
 ) -> DataFrame:
     """Replay the monthly merge and fusion over the whole ranking history, starting from the curators' first table.
 
     Nobody resolves conflicts in between, so it shows where marks pile up and where a missed month loses labels for
     good. Each month is written to `backfill`; a run with the same `out_dir` goes on after the last finished month.
+    More `months_per_pass` take fewer Spark jobs, and a stop then loses up to that many.
     """
     versions = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/backfill")
     rankings = read_table(spark, data_dir, "ranking_rows")

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import EDITABLE_COLUMNS, MONTH
 from catalogflow.operators import sheets
-from catalogflow.operators.small import months_in
+from catalogflow.operators.catalogue import as_old_catalogue
+from catalogflow.operators.classify import labels_where
+from catalogflow.operators.keyed import by_name_key, latest_per_key
+from catalogflow.operators.ordering import number_rows
+from catalogflow.operators.small import months_in, newest_month
+from catalogflow.plans.month import edited_catalogues
 from catalogflow.session import concurrently
 from catalogflow.sources.catalogue_files import read_catalogue, write_catalogue
-from catalogflow.sources.inputs import read_table
+from catalogflow.sources.imports import legacy_from_csv
+from catalogflow.sources.inputs import read_table, table_path
 from catalogflow.sources.quarantine import quarantine
-from catalogflow.sources.tables import VersionedTable, write_table
+from catalogflow.sources.tables import MonthlyTable, write_table
 from catalogflow.workspace import materialize, output_folder
 
 
@@ -39,25 +45,65 @@ def sheet_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def sheet_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply curators' files to the newest labelled table, in the order saved: update known systems, insert new ones.
 
-    The result is a new version of `labelled_edited`, in which inserted systems have fresh entry ids; no older version
-    is touched. Bad sheets, over-long records and records without a name go to `edit_quarantine`.
+    That table is the newest month of labelled_catalogue, or a later one that a run has published under `out_dir`. The
+    result is a new version of `labelled_edited`, which the next month's run starts from; no older version is touched.
+    Bad sheets, over-long records and records without a name go to `edit_quarantine`.
     """
     out_dir = output_folder(spark, out_dir)
+    labelled, published = read_table(spark, data_dir, "labelled_catalogue"), MonthlyTable(spark, f"{out_dir}/labelled")
+    month = newest_month(labelled)
+    if (own_month := max(published.months(), default="")) > (month or ""):
+        month, labelled = own_month, as_old_catalogue(published.read([own_month]))
+    return store_edited(labelled, month, data_dir, out_dir).select("dbms", *EDITABLE_COLUMNS, "outcome")
+
+
+def store_edited(labelled: DataFrame, month: str | None, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply all sheets to one month of a catalogue and store it. Inserted systems get the next entry ids, by name."""
+    spark = labelled.sparkSession
     records = materialize(sheets.sheet_records(read_table(spark, data_dir, "label_sheets")))
-    labelled = read_table(spark, data_dir, "labelled_catalogue")
-    month, last_id = labelled.agg(F.max(MONTH), F.zeroifnull(F.max("entry_id"))).first()
-    edited = sheets.apply_edits(labelled.where(F.col(MONTH) == month), sheets.loadable(records)).withColumns(
-        {
-            MONTH: F.lit(month).cast("string"),
-            "entry_id": F.coalesce("entry_id", last_id + 1 + F.monotonically_increasing_id()),
-        }
-    )
+    last_id = labelled.agg(F.zeroifnull(F.max("entry_id"))).first()[0]
+    edited = sheets.apply_edits(labelled.where(F.col(MONTH) == month), sheets.loadable(records))
+    edited = materialize(edited.withColumn(MONTH, F.lit(month).cast("string")))
+    inserted = number_rows(edited.where("entry_id IS NULL").drop("entry_id"), [], ["dbms"], "entry_id")
+    rows = edited.dropna(subset="entry_id").unionByName(inserted.withColumn("entry_id", F.col("entry_id") + last_id))
     version, _ = concurrently(
         spark,
-        lambda: VersionedTable(spark, f"{out_dir}/labelled_edited").publish(edited),
+        lambda: edited_catalogues(spark, out_dir).publish(rows),
         lambda: quarantine(sheets.sheet_rejects(records, require_name=True), f"{out_dir}/edit_quarantine"),
     )
-    return version.select("dbms", *EDITABLE_COLUMNS, "outcome")
+    return version
+
+
+def sheet_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the labels on which curators' files contradict each other, where an upsert would let the latest win.
+
+    Each sheet has one vote per system and column, its last value. The latest vote is shown beside the majority's; of
+    values with equally many votes, the one voted for last counts as that.
+    """
+    records = by_name_key(sheets.loadable(sheets.sheet_records(read_table(spark, data_dir, "label_sheets"))))
+    cell, cast_at = ["dbms", "column_name"], ["saved_at", "sheet_id"]
+    values = records.unpivot(["dbms", *sheets.EDIT_ORDER], list(EDITABLE_COLUMNS), "column_name", "value")
+    votes = latest_per_key(values.dropna(subset="value"), [*cell, *cast_at], ["record_no"], ["value"])
+    tallies = votes.groupBy(*cell, "value").agg(F.count("*").alias("votes"), F.max(F.struct(*cast_at)).alias("last"))
+    return tallies.groupBy(cell).agg(
+        F.sum("votes").alias("vote_count"),
+        F.count("*").alias("value_count"),
+        F.max_by("value", F.struct("votes", "last")).alias("majority_value"),
+        F.max("votes").alias("majority_votes"),
+        F.max_by("value", "last").alias("latest_value"),
+        F.max("last")["sheet_id"].alias("latest_sheet_id"),
+    ).where("value_count > 1")
+
+
+def import_legacy_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Import the curators' first table from CSV as legacy_catalogue.parquet in `out_dir`, ready for its migration.
+
+    What is returned has two lists of labels in place of the flag columns: `flagged` are 1, and unset_flags are empty.
+    """
+    rows, flags = legacy_from_csv(spark, path)
+    stored = write_table(rows, table_path(output_folder(spark, out_dir), "legacy_catalogue"))
+    lists = {"flagged": labels_where(flags, lambda cell: cell == 1), "unset_flags": labels_where(flags, F.isnull)}
+    return stored.withColumns(lists).drop(*flags.flag_columns)
 
 
 def catalogue_csv_export(

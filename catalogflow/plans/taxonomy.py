@@ -1,6 +1,7 @@
 """Jobs that keep the taxonomy of database models and classify ranking rows by it."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,20 @@ from catalogflow.functions.months import month_at, month_index
 from catalogflow.functions.text import constant, list_cell, list_items, list_items_with_blanks
 from catalogflow.operators.balance import spread
 from catalogflow.operators.classify import classify, fold_flags, model_flag
-from catalogflow.operators.small import collect_small, column_limit, months_in, small_frame
-from catalogflow.operators.taxonomy import FILLER_LABEL, Matcher, Taxonomy, learn_taxonomy, match_labels
+from catalogflow.operators.small import collect_if_few, months_in, small_frame
+from catalogflow.operators.taxonomy import (
+    FEW_LABELS,
+    FILLER_LABEL,
+    Matcher,
+    Taxonomy,
+    learn_taxonomy,
+    match_labels,
+    update_taxonomy,
+)
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import MonthlyTable, write_table
-from catalogflow.sources.taxonomies import published_taxonomy, starter_taxonomy, stored_taxonomy
-from catalogflow.workspace import output_folder
+from catalogflow.sources.taxonomies import current_taxonomy, published_taxonomy, starter_taxonomy, stored_taxonomy
+from catalogflow.workspace import materialize, output_folder
 
 MODEL_COLUMNS = ("database_model", "multi_model_info")
 
@@ -28,11 +37,6 @@ MAPPING_OPTIONS = {
 }
 
 
-def current_taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:
-    """The stored taxonomy, brought up to date with all rankings."""
-    return learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored_taxonomy(spark, data_dir))
-
-
 def _numbered(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select(*columns, F.col("line_no").cast("int").alias("label_no"))
 
@@ -77,7 +81,7 @@ def taxonomy_update(
     if working_copy.current_version() is None:
         working_copy.publish(stored)
     updated = learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored, keep_unused=keep_unused)
-    written = write_table(updated.to_frame(spark), f"{out_dir}/taxonomy_update")
+    written = write_table(updated, f"{out_dir}/taxonomy_update")
     return _numbered(working_copy.publish(written), "category_label", "category_name")
 
 
@@ -91,7 +95,7 @@ def taxonomy_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None =
     is_first = published.current_version() is None
     stored = starter_taxonomy(spark, data_dir) if is_first else published.read()
     taxonomy = learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored)
-    return _numbered(published.publish(taxonomy.to_frame(spark)), "category_label", "category_name", "origin")
+    return _numbered(published.publish(taxonomy), "category_label", "category_name", "origin")
 
 
 def taxonomy_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,17 +104,20 @@ def taxonomy_replay(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A month's matches do not depend on earlier months, so those of all months are found in one pass over the rankings.
     """
     rankings = read_table(spark, data_dir, "ranking_rows")
-    matches = {month: {} for month in months_in(rankings)}
-    found = match_labels(rankings, {"category_name": Matcher()}, by=[MONTH])
-    for month, label, name in collect_small(found, len(matches) * column_limit(spark), "labels over all months"):
-        matches[month][label] = name
+    months, taxonomy = months_in(rankings), stored_taxonomy(spark, data_dir)
+    matches = materialize(match_labels(rankings, {"category_name": Matcher()}, by=[MONTH]))
+    if few := collect_if_few(matches, len(months) * FEW_LABELS):
+        matches = small_frame(spark, few, matches.schema)
+
+    def version(month: str, lines: DataFrame) -> DataFrame:
+        return _numbered(lines.withColumn(MONTH, F.lit(month)), MONTH, "category_label", "category_name")
 
-    taxonomy, lines = Taxonomy.from_frame(stored_taxonomy(spark, data_dir)), []
-    for month, names in matches.items():
-        taxonomy = taxonomy.updated(names)
-        lines += [(month, label, name, number) for number, (label, name, _) in enumerate(taxonomy.categories, start=1)]
-    versions = small_frame(spark, lines, f"{MONTH} string, category_label string, category_name string, label_no int")
-    return MonthlyTable(spark, f"{output_folder(spark, out_dir)}/taxonomy_history").replace(versions, list(matches))
+    versions = [version("", taxonomy.limit(0))]
+    for month in months:
+        taxonomy = update_taxonomy(taxonomy, matches.where(F.col(MONTH) == month).drop(MONTH))
+        versions.append(version(month, taxonomy))
+    history = MonthlyTable(spark, f"{output_folder(spark, out_dir)}/taxonomy_history")
+    return history.replace(reduce(DataFrame.union, versions).hint("rebalance", MONTH), months)
 
 
 def label_mapping_options(
@@ -124,7 +131,7 @@ def label_mapping_options(
     return match_labels(read_table(spark, data_dir, "ranking_rows"), matchers, ignored=ignored)
 
 
-def _classified_rankings(spark: SparkSession, data_dir: str, taxonomy: Taxonomy) -> DataFrame:
+def _classified_rankings(spark: SparkSession, data_dir: str, taxonomy: DataFrame) -> DataFrame:
     return classify(spread(read_table(spark, data_dir, "ranking_rows").select("row_id", *MODEL_COLUMNS)), taxonomy)
 
 
@@ -149,9 +156,10 @@ def model_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes `model_flags` with a 0/1 column for every label of the current taxonomy, and returns the flags as a list.
     """
-    taxonomy = current_taxonomy(spark, data_dir)
+    lines = current_taxonomy(spark, data_dir)
+    taxonomy = Taxonomy.from_frame(lines)
     flags = [model_flag(F.col("models"), category).alias(name) for name, category in taxonomy.flag_columns.items()]
-    table = _classified_rankings(spark, data_dir, taxonomy).select("row_id", *flags)
+    table = _classified_rankings(spark, data_dir, lines).select("row_id", *flags)
     return fold_flags(write_table(table, f"{output_folder(spark, out_dir)}/model_flags"), taxonomy)
 
 

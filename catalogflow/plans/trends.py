@@ -7,14 +7,17 @@ from catalogflow.columns import MONTH, TECHNOLOGY_COLUMNS
 from catalogflow.functions.codes import license_code
 from catalogflow.functions.months import month_index
 from catalogflow.functions.text import list_items
-from catalogflow.operators.classify import classify, complete_models, supported_labels
+from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.classify import classify, with_supported_labels
 from catalogflow.operators.keyed import by_name_key
 from catalogflow.operators.ordering import in_previous_month
 from catalogflow.operators.recalc import RECALCULATED_COLUMNS, recalculate
 from catalogflow.operators.small import newest_month
 from catalogflow.operators.systems import described_systems, ranked_systems, scored_and_described
-from catalogflow.plans.taxonomy import MODEL_COLUMNS, current_taxonomy
+from catalogflow.plans.taxonomy import MODEL_COLUMNS
 from catalogflow.sources.inputs import read_table
+from catalogflow.sources.taxonomies import current_taxonomy
+from catalogflow.workspace import materialize
 
 NO_MODEL = "(none)"
 ALL_MODELS = "(all)"
@@ -23,7 +26,8 @@ ALL_MODELS = "(all)"
 def _model_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Systems and score per month and pair of model cells, so that each combination is classified only once."""
     systems = ranked_systems(read_table(spark, data_dir, "ranking_rows"), ["score", *MODEL_COLUMNS])
-    return systems.groupBy(MONTH, *MODEL_COLUMNS).agg(F.count("*").alias("systems"), F.sum("score").alias("score"))
+    totals = F.count("*").alias("systems"), F.sum("score").alias("score")
+    return materialize(systems.groupBy(MONTH, *MODEL_COLUMNS).agg(*totals))
 
 
 def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +36,9 @@ def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = classified.groupBy(MONTH, F.coalesce("category_label", F.lit(NO_MODEL)).alias("category_label")).agg(
         F.sum("systems").alias("system_count"), F.zeroifnull(F.sum("score")).alias("total_score")
     )
-    month_total = F.sum("total_score").over(Window.partitionBy(MONTH))
-    shares = categories.withColumn("score_share", F.try_divide("total_score", month_total))
-    return shares.withColumn("previous_share", in_previous_month("score_share", ["category_label"]))
+    months = F.broadcast(categories.groupBy(MONTH).agg(F.sum("total_score").alias("month_score")))
+    shares = categories.join(months, MONTH).withColumn("score_share", F.try_divide("total_score", "month_score"))
+    return shares.drop("month_score").withColumn("previous_share", in_previous_month("score_share", ["category_label"]))
 
 
 def model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +47,21 @@ def model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap_share is the share of systems with both models among those with at least one.
     """
     taxonomy = current_taxonomy(spark, data_dir)
-    completed = complete_models(_model_combinations(spark, data_dir), taxonomy)
-    labels = supported_labels(F.col("models"), taxonomy)
-    label_sets = completed.groupBy(MONTH, labels.alias("labels")).agg(F.sum("systems").alias("systems"))
-    # A label is also paired with itself, which counts its systems in the same pass. The taxonomy bounds the pairs.
-    counts = (
+    supported = with_supported_labels(classify(_model_combinations(spark, data_dir), taxonomy), taxonomy)
+    per_label = supported.groupBy(MONTH, "multi_model_info", "label").agg(F.sum("systems").alias("systems"))
+    label_sets = per_label.groupBy(MONTH, "multi_model_info", "systems").agg(F.collect_list("label").alias("labels"))
+    # A label is also paired with itself, which counts its systems in the same pass.
+    counts = materialize(
         label_sets.select("*", F.posexplode(F.sort_array("labels")).alias("index", "label_a"))
         .withColumn("label_b", F.explode(F.slice(F.sort_array("labels"), F.col("index") + 1, F.size("labels"))))
         .groupBy(MONTH, "label_a", "label_b")
         .agg(F.sum("systems").alias("both_count"))
     )
-    own_count = F.max(F.when(F.col("label_a") == F.col("label_b"), F.col("both_count")))
-    return (
-        counts.withColumn("a_count", own_count.over(Window.partitionBy(MONTH, "label_a")))
-        .withColumn("b_count", own_count.over(Window.partitionBy(MONTH, "label_b")))
-        .where("label_a != label_b")
-        .withColumn("overlap_share", F.expr("both_count / (a_count + b_count - both_count)"))
-    )
+    pairs, own = counts.where("label_a != label_b"), counts.where("label_a = label_b")
+    for side in "ab":
+        own_counts = own.select(MONTH, f"label_{side}", F.col("both_count").alias(f"{side}_count"))
+        pairs = lookup_join(pairs, own_counts, [MONTH, f"label_{side}"])
+    return pairs.withColumn("overlap_share", F.expr("both_count / (a_count + b_count - both_count)"))
 
 
 def open_source_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,26 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.columns import MONTH, snake_case
+from catalogflow.columns import MONTH, column, snake_case
 from catalogflow.operators.ordering import number_rows
-from catalogflow.operators.taxonomy import flag_column
+from catalogflow.operators.taxonomy import Category, Taxonomy, flag_column
 from catalogflow.sources.catalogue_files import read_catalogue
 from catalogflow.sources.csv_files import read_csv
 
+# The ordinary headings of the curators' first table, with their columns in legacy_catalogue.
+LEGACY_HEADINGS = {
+    "id": "legacy_id",
+    "category": "category",
+    "system": "system_name",
+    "is_open_source": "is_open_source",
+    "has_company": "has_company",
+    "github_repo_link": "github_repo_link",
+    "score": "score",
+    "overall_rank": "overall_rank",
+    "org_name": "org_name",
+    "repo_name": "repo_name",
+}
+
 
 def catalogue_from_csv(spark: SparkSession, path: str, month: str, labels: Iterable[str] = ()) -> DataFrame:
     """One month of labelled_catalogue from a CSV file or folder, all text as typed.
@@ -23,6 +37,15 @@ def catalogue_from_csv(spark: SparkSession, path: str, month: str, labels: Itera
     return _number_lines(renamed, "entry_id").withColumn(MONTH, F.lit(month))
 
 
+def legacy_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Taxonomy]:
+    """legacy_catalogue from a CSV file or folder, and the labels of its flags: all headings but the ordinary ones."""
+    lines = read_csv(spark, path, types={"id": "bigint", "score": "double", "overall_rank": "bigint"})
+    flags = Taxonomy(tuple(Category(heading, None) for heading in lines.columns if heading not in LEGACY_HEADINGS))
+    cells = {heading: column(heading).alias(name) for heading, name in LEGACY_HEADINGS.items()}
+    cells |= {label: column(label).cast("int").alias(name) for name, (label, *_) in flags.flag_columns.items()}
+    return lines.select(*(cells[heading] for heading in lines.columns)), flags
+
+
 def taxonomy_from_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """category_labels or starter_labels from a file with the headings category_label and category_name."""
     lines = read_csv(spark, path, separator=separator).select("category_label", "category_name")

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogflow import files
+from catalogflow.columns import MONTH
 from catalogflow.operators.small import small_frame
+from catalogflow.operators.taxonomy import learn_taxonomy
 from catalogflow.sources.inputs import TAXONOMY_SCHEMA, read_table, table_path
 from catalogflow.sources.tables import VersionedTable
 
@@ -43,11 +45,25 @@ def starter_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, ((*line, no) for no, line in enumerate(COMMON_MODELS.items(), start=1)), TAXONOMY_SCHEMA)
 
 
-def stored_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The taxonomy last published under `out_dir`, else category_labels, else the starter list."""
-    if out_dir is not None and (published := published_taxonomy(spark, out_dir)).current_version() is not None:
-        return published.read()
+def stored_taxonomy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """The taxonomy last published under `out_dir`, else category_labels, else the starter list.
+
+    With a `month`, what the runs of later months published is passed over, so that an old month can be run again.
+    """
+    if out_dir is not None:
+        published = published_taxonomy(spark, out_dir)
+        for version in reversed(published.versions()):
+            lines = published.read([version])
+            if month is None or MONTH not in lines.columns or lines.where(lines[MONTH] > month).isEmpty():
+                return lines.drop(MONTH)
     if files.exists(spark, table_path(data_dir, "category_labels")):
         return read_table(spark, data_dir, "category_labels")
     log.warning("no taxonomy is stored; starting from the starter list")
     return starter_taxonomy(spark, data_dir)
+
+
+def current_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored taxonomy, brought up to date with all rankings."""
+    return learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored_taxonomy(spark, data_dir))

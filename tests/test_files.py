@@ -76,7 +76,7 @@ def test_hand_edits_are_carried_from_month_to_month_through_the_csv_files(spark,
 def test_a_system_in_many_lists_does_not_multiply_from_month_to_month(spark, tmp_path, out_dir):
     rankings = [{"row_id": n, "snapshot_month": f"20260{n % 2 + 1}", "dbms": "Hot", "score": n} for n in range(20)]
     data_dir = write_tables(tmp_path / "data", ranking_rows=rankings)
-    refresh_catalogue(spark, data_dir, out_dir, month="202601")
+    refresh_catalogue(spark, data_dir, out_dir, month="202601", first_run=True)
     january = f"{out_dir}/labelled_csv/snapshot_month=202601"
     assert refresh_catalogue(spark, data_dir, out_dir, month="202602", edited_csv=january).count() == 10
 

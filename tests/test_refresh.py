@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from catalogflow.columns import PROFILE_COLUMNS
+from catalogflow.operators import catalogue
+from catalogflow.operators.balance import KeyCounts
 from catalogflow.operators.catalogue import MONTHLY_RULES
 from catalogflow.plans import refresh, refresh_sql
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
@@ -28,18 +30,18 @@ def test_a_rerun_leaves_a_csv_with_the_key_first_in_snapshot_order(spark, awkwar
     rows = result.orderBy("row_id", "record_id", "entry_id").collect()
     lines = csv_lines(f"{out_dir}/labelled_csv/snapshot_month=202606")
     headings = list(lines[0])
-    assert headings[0] == "dbms"
+    assert headings[0] == "DBMS"
     assert [name for name in headings if name.startswith(("Score", "Rank"))] == ["Score_Jun-2026", "Rank_Jun-2026"]
     *flags, only_in_old = [name for name in headings if name.startswith("flag_")]
     assert only_in_old == "flag_retired"
-    assert [(line["dbms"], line["developer"], [line[flag] for flag in flags]) for line in lines] == [
+    assert [(line["DBMS"], line["developer"], [line[flag] for flag in flags]) for line in lines] == [
         (row.dbms or "", row.developer or "", row.flags) for row in rows
     ]
     assert {"Score_Jun-2026", "Rank_Jun-2026", *flags} < set(spark.read.parquet(f"{out_dir}/automerged").columns)
 
 
 def test_the_taxonomy_is_published_only_after_the_table_is_written(spark, tiny_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(refresh, "write_catalogue", fail)
+    monkeypatch.setattr("catalogflow.plans.month.write_catalogue", fail)
     with pytest.raises(OSError, match="stopped on purpose"):
         refresh.refresh_catalogue(spark, tiny_dir, out_dir)
     assert published_taxonomy(spark, out_dir).versions() == []
@@ -52,9 +54,30 @@ def test_the_merge_rules_are_a_setting(spark, tiny_dir):
     assert not merged.dropna(subset="summary").isEmpty()
 
 
-def test_an_interval_that_misses_the_last_catalogue_is_warned_about(spark, tiny_dir, caplog):
-    refresh.refresh_conflict_summary(spark, tiny_dir, interval=30)
-    assert "there is no catalogue of 202312" in caplog.text
+def test_an_interval_that_misses_the_last_catalogue_is_an_error(spark, tiny_dir):
+    with pytest.raises(MissingOutputError, match="there is no catalogue of 202312"):
+        refresh.refresh_catalogue(spark, tiny_dir, interval=30)
+    first = refresh.automerge(spark, tiny_dir, interval=30, first_run=True, add_flags=False)
+    assert_rows(first.select("has_company", "flagged").distinct(), [(None, [])])
+
+
+def test_without_broadcasts_the_snapshot_is_joined_once_and_never_to_count_keys(
+    spark, tiny_dir, as_if_large, monkeypatch
+):
+    counted, count = [], KeyCounts.pieces.func
+    monkeypatch.setattr(KeyCounts.pieces, "func", lambda counts: counted.append(counts._rows) or count(counts))
+    summary = refresh.refresh_conflict_summary(spark, tiny_dir)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in [*counted, summary]]
+    assert len(counted) == 4 and not any("Join" in plan for plan in plans[:-1])
+    assert plans[-1].count("Relation [record_id") == plans[-1].count("Relation [row_id") == 1
+
+
+def test_a_backfill_stopped_with_default_settings_keeps_its_finished_months(spark, tiny_dir, out_dir, monkeypatch):
+    replay = catalogue.replay_months
+    monkeypatch.setattr(catalogue, "replay_months", lambda *args: fail() if "202503" in args[-1] else replay(*args))
+    with pytest.raises(OSError, match="stopped on purpose"):
+        refresh.catalogue_backfill(spark, tiny_dir, out_dir)
+    assert MonthlyTable(spark, f"{out_dir}/backfill").months() == ["202501", "202502"]
 
 
 def test_a_stopped_backfill_goes_on_after_its_last_finished_month(spark, awkward_dir, tmp_path, out_dir):
@@ -131,7 +154,7 @@ def test_a_restart_skips_finished_stages_but_not_half_written_or_outdated_ones(s
 
     expected = rows_of(monthly_run_restart(spark, tiny_dir))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
-        patch.setattr(refresh, "write_catalogue", fail)
+        patch.setattr("catalogflow.plans.month.write_catalogue", fail)
         monthly_run_restart(spark, tiny_dir, out_dir)
     assert rewritten_by_restart() == [False, False, False, False, True]
     assert rewritten_by_restart() == [False] * 5
@@ -139,6 +162,9 @@ def test_a_restart_skips_finished_stages_but_not_half_written_or_outdated_ones(s
     enriched = MonthlyTable(spark, f"{out_dir}/enriched")
     with pytest.raises(Exception, match="executor lost"):
         enriched.replace(spark.range(1).selectExpr("CAST(raise_error('executor lost') AS INT) AS x"), ["202606"])
+    assert rewritten_by_restart() == [False] * 5
+
+    Path(enriched.folder("202606"), "_SUCCESS").unlink()
     assert rewritten_by_restart() == [False, False, True, True, True]
 
     monthly_run(spark, tiny_dir, out_dir, month="202606", stages=["recalc"])

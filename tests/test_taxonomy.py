@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from catalogflow.operators.small import TooManyValuesError
 from catalogflow.operators.taxonomy import Matcher
-from catalogflow.plans import taxonomy
-from tests.support.compare import assert_rows, rows_of
+from catalogflow.plans import curation, refresh, taxonomy, taxonomy_sql, trends
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.tables import deliver, load, write_tables
 
 
@@ -88,3 +88,57 @@ def test_more_labels_than_may_become_columns_is_an_error(spark, awkward_dir, con
     configure({"spark.sql.pivotMaxValues": "3"})
     with pytest.raises(TooManyValuesError):
         taxonomy.model_flags(spark, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (taxonomy.taxonomy_update, taxonomy_sql.TAXONOMY_UPDATE),
+        (taxonomy.taxonomy_bootstrap, taxonomy_sql.TAXONOMY_BOOTSTRAP),
+        (taxonomy.label_mapping_options, taxonomy_sql.LABEL_MAPPING_OPTIONS),
+        (taxonomy.model_list_completion, taxonomy_sql.MODEL_LIST_COMPLETION),
+        (taxonomy.primary_label, taxonomy_sql.PRIMARY_LABEL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_joins_give_what_literals_give(spark, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr("catalogflow.operators.taxonomy.FEW_LABELS", 0)
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+
+# Made-up junk labels. Each has a system of its own, and the first two have one more in common.
+MANY = [f"L{number:05d}" for number in range(20_000)]
+WITH_MANY_LABELS = {
+    taxonomy.taxonomy_update: [(label, f"{label} store", no) for no, label in enumerate(MANY, 1)],
+    taxonomy.taxonomy_bootstrap: [(label, f"{label} store", "matched", no) for no, label in enumerate(MANY, 1)],
+    taxonomy.taxonomy_replay: [("202606", label, f"{label} store", no) for no, label in enumerate(MANY, 1)],
+    taxonomy.label_mapping_options: [(label, *[f"{label} store"] * 3, f"{label.lower()} store") for label in MANY],
+    taxonomy.model_list_completion: [
+        (-1, "L00001", "L00001 store", "L00001 store,L00000 store"),
+        *((no, label, f"{label} store", f"{label} store") for no, label in enumerate(MANY)),
+    ],
+    taxonomy.primary_label: [(-1, "L00001", "name"), *((no, label, "name") for no, label in enumerate(MANY))],
+    trends.category_share_trend: [("202606", label, 1 + (label == "L00001"), 1.0, 1 / 20_000, None) for label in MANY],
+    trends.model_pairs: [("202606", "L00000", "L00001", 1, 2, 2, 1 / 3)],
+    curation.top_half_per_category: [("202606", label, label, 1.0, 1, 1) for label in MANY],
+}
+
+
+@pytest.fixture(scope="module")
+def many_labels_dir(tmp_path_factory):
+    rows = [ranking(no, label, f"{label} store") | {"dbms": label, "score": 1.0} for no, label in enumerate(MANY)]
+    return write_tables(
+        tmp_path_factory.mktemp("many"),
+        ranking_rows=[*rows, ranking(-1, "L00001", "L00000 store") | {"dbms": "Both"}],
+        labelled_catalogue=[{"entry_id": 1, "snapshot_month": "202605", "dbms": "L19999", "category_label": "L19999"}],
+    )
+
+
+@pytest.mark.parametrize("job", WITH_MANY_LABELS, ids=lambda job: job.__name__)
+def test_a_job_without_flag_columns_takes_any_number_of_labels(spark, many_labels_dir, job):
+    assert_rows(job(spark, many_labels_dir), WITH_MANY_LABELS[job])
+
+
+def test_the_conflict_summary_takes_any_number_of_labels(spark, many_labels_dir):
+    summary = refresh.refresh_conflict_summary(spark, many_labels_dir).where("column_name = 'category_label'")
+    assert_rows(summary, [("category_label", 1, 0, 0, 0, 0)])
