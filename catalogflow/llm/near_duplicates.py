@@ -14,13 +14,12 @@ look. What remains, pairs from different stars, is counted and confirmed in tile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.llm.links import connected_roots
 from catalogflow.llm.minhash import SET_FIELDS, MinHash
-from catalogflow.llm.sharing import attach
+from catalogflow.llm.sharing import attach, attach_stored, store_narrow
 from catalogflow.llm.texts import text_function
-from catalogflow.operators.balance import lookup_join
-from catalogflow.operators.components import component_roots
 from catalogflow.operators.keyed import latest_per_key
-from catalogflow.workspace import materialize, materialize_result
+from catalogflow.workspace import materialize, materialize_result, release
 
 # A tile of a posting list holds about this many signatures on each side.
 TILE_SIGNATURES = 4096
@@ -59,79 +58,95 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
     sketch = text_function(minhash.sketch, f"{SET_FIELDS}, keys array<long>")
-    sketches = materialize(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
-    documents = _with_originals(sketches)
-    prefixes = materialize_result(texts.sparkSession, lambda: _prefixes(sketches, documents, minhash))
-    sets = _full_sets(texts, prefixes, minhash)
-    members = _form_stars(prefixes, sets, minhash)
+    sketches = texts.select("doc_id", sketch("text").alias("sketch"))
+    sketches = materialize(sketches.select("doc_id", "sketch.*", F.monotonically_increasing_id().alias("sketch_no")))
+    documents = store_narrow(latest_per_key(sketches, ["doc_id"], _SET, [*_SET, "sketch_no"]))
+    # The smallest doc_id that has a set is its original, and stands for all its copies.
+    originals = store_narrow(
+        documents.where("n_shingles > 0")
+        .groupBy(*_SET)
+        .agg(F.min("doc_id").alias("original"), F.min("sketch_no").alias("sketch_no"), F.count("*").alias("copies"))
+    )
+    prefixes = _prefixes(_suspects(sketches, originals, minhash), minhash)
+    members = _form_stars(_with_full_sets(prefixes, texts, minhash), minhash)
     spokes = members.select(F.col("doc_id").alias("a"), F.col("star").alias("b"))
-    links = _confirm(_matching_blocks(members, minhash), members, sets, minhash)
-    roots = component_roots(spokes.union(links)).withColumnRenamed("node", "original")
-    component = F.coalesce("root", "original")
-    return attach(documents, roots, ["original"], "left").select(
+    roots = connected_roots(spokes.union(_confirm(_matching_blocks(members, minhash), members, minhash)))
+
+    copies = attach_stored(documents, originals.where("copies > 1").select(*_SET, "original"), _SET, "left")
+    nodes, component = copies.withColumn("node", F.coalesce("original", "doc_id")), F.coalesce("root", "node")
+    return attach_stored(nodes, roots, ["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
-def _with_originals(sketches: DataFrame) -> DataFrame:
-    """Each doc_id with its set and its `original`, the smallest doc_id that has the same set."""
-    documents = latest_per_key(sketches, ["doc_id"], _SET, _SET)
-    sets = documents.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    joined = attach(documents, sets.where("n > 1").drop("n"), _SET, "left")
-    return materialize(joined.select("doc_id", *_SET, F.coalesce("first", "doc_id").alias("original")))
-
+def _suspects(sketches: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
+    """The signatures of the originals with few enough keys of their own (n_own) to match another.
 
-def _prefixes(sketches: DataFrame, documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """The originals that share enough keys to match another, with their `prefix` of keys and their `leader`."""
-    # Most sets have too many keys of their own. Aggregates alone show that, so only the others' postings are joined.
+    Aggregates alone clear most of a corpus in this way, so that only the suspects' postings are ever joined.
+    """
     owners = sketches.select("set_hash", F.explode("keys").alias("key")).groupBy("key")
     owned = owners.agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last")).where("set_hash = last")
     suspects = (
-        documents.where("doc_id = original AND n_shingles > 0")
-        .join(owned.groupBy("set_hash").count(), "set_hash", "left")
-        .select("doc_id", "set_hash", F.zeroifnull("count").alias("n_own"))
+        originals.join(owned.groupBy("set_hash").count(), "set_hash", "left")
+        .select("sketch_no", F.col("original").alias("doc_id"), F.zeroifnull("count").alias("n_own"))
         .where(F.col("n_own") <= minhash.coordinates - minhash.min_matches)
     )
-    signatures = materialize(attach(sketches, suspects, ["doc_id", "set_hash"]).dropDuplicates(["doc_id"]))
+    return materialize(attach(sketches.select("sketch_no", "keys"), suspects, ["sketch_no"]))
+
+
+def _prefixes(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """The signatures that share enough keys with the others, each with its `prefix` of keys and its `leader`."""
     postings = signatures.select("doc_id", "n_own", F.explode("keys").alias("key"))
     # The set with the fewest keys of its own lies nearest to the middle of a group of copies.
     head = F.min_by("doc_id", F.struct("n_own", "doc_id"))
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), head.alias("head")).where("length > 1")
-    listed = lookup_join(postings.drop("n_own"), materialize(lists), ["key"], "inner")
+    lists = store_narrow(
+        postings.groupBy("key").agg(F.count("*").alias("length"), head.alias("head")).where("length > 1")
+    )
+    # A list longer than a tile is joined in pieces.
+    n_pieces = F.ceil(F.col("length") / TILE_SIGNATURES)
+    sized = attach_stored(postings, lists.select("key", n_pieces.alias("n")).where("n > 1"), ["key"], "left")
+    listed = sized.select("doc_id", "key", _piece(F.coalesce("n", F.lit(1))).alias("piece")).join(
+        lists.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))), ["key", "piece"]
+    )
     shared = listed.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"),
         F.mode("head", deterministic=True).alias("leader"),
     )
     n_prefix = F.size("lists") - (minhash.min_matches - 1)
-    return shared.where(n_prefix > 0).select("doc_id", "leader", F.slice("lists.key", 1, n_prefix).alias("prefix"))
+    prefix = F.slice("lists.key", 1, n_prefix).alias("prefix")
+    return store_narrow(shared.where(n_prefix > 0).select("doc_id", "leader", prefix))
 
 
-def _full_sets(texts: DataFrame, prefixes: DataFrame, minhash: MinHash) -> DataFrame:
+def _with_full_sets(prefixes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     full_set = text_function(minhash.full_set, f"{SET_FIELDS}, shingles array<long>, marks binary")
-    wanted = attach(texts, prefixes.select("doc_id"), ["doc_id"])
+    wanted = attach_stored(texts, prefixes.select("doc_id"), ["doc_id"])
     sets = wanted.select("doc_id", full_set("text").alias("set")).select("doc_id", "set.*")
-    return materialize(latest_per_key(sets, ["doc_id"], _SET, ["shingles", "marks"]))
+    return materialize(latest_per_key(sets, ["doc_id"], _SET, ["shingles", "marks"]).join(prefixes, "doc_id"))
 
 
-def _form_stars(prefixes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _form_stars(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Give each set its `star`, which is its leader if they are linked and else itself, and its `block`."""
-    leaders = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs"))
-    leaders = attach(leaders, prefixes.select("leader").distinct(), ["leader"])
-    paired = prefixes.join(sets, "doc_id").join(leaders, "leader", "left")
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    both_sizes = F.size("shingles").cast("long") + F.size("theirs")
-    linked = F.col("theirs").isNotNull() & ((100 + minhash.percent) * common >= minhash.percent * both_sizes)
     load = F.greatest(F.size("shingles"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    n_blocks = F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("n_blocks")
+    # A leader's set is sent once to each block of its followers.
+    followings = store_narrow(sets.groupBy("leader").agg(n_blocks))
+    followers = attach_stored(sets, followings, ["leader"]).withColumn("piece", _piece(F.col("n_blocks")))
+    leaders = attach_stored(sets.selectExpr("doc_id AS leader", "shingles AS theirs"), followings, ["leader"])
+    leaders = leaders.select("leader", "theirs", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("piece"))
+    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    union = F.size("shingles").cast("long") + F.size("theirs") - common
+    linked = F.col("theirs").isNotNull() & (100 * common >= minhash.percent * union)
     members = materialize(
-        paired.select("doc_id", "leader", "prefix", "marks", linked.alias("linked"), load.alias("load"))
+        followers.join(leaders, ["leader", "piece"], "left").select(*sets.columns, linked.alias("linked"))
     )
-    crowds = members.groupBy("leader", "linked").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("n_blocks"))
-    return attach(members, crowds.where("n_blocks > 1"), ["leader", "linked"], "left").select(
-        "doc_id",
-        "prefix",
-        "marks",
-        F.when(F.col("linked"), F.col("leader")).otherwise(F.col("doc_id")).alias("star"),
-        F.xxhash64("leader", "linked", _piece(F.coalesce("n_blocks", F.lit(1)))).alias("block"),
+    release(sets)
+
+    crowds = members.groupBy("leader", "linked").agg(n_blocks).where("n_blocks > 1")
+    return attach(members, crowds, ["leader", "linked"], "left").withColumns(
+        {
+            "star": F.when(F.col("linked"), F.col("leader")).otherwise(F.col("doc_id")),
+            "block": F.xxhash64("leader", "linked", _piece(F.coalesce("n_blocks", F.lit(1)))),
+        }
     )
 
 
@@ -160,11 +175,9 @@ def _matching_blocks(members: DataFrame, minhash: MinHash) -> DataFrame:
     return tiles.select("probes", "targets").mapInArrow(minhash.matching_blocks, "low long, high long").distinct()
 
 
-def _confirm(block_pairs: DataFrame, members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirm(block_pairs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     sides = block_pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    seats = materialize(sides.join(members.select("doc_id", "star", "block"), "block"))
-    needed = attach(sets, seats.select("doc_id").distinct(), ["doc_id"])
-    tiles = seats.join(needed, "doc_id").groupBy("low", "high")
+    tiles = attach(members.select("star", "block", "marks", "shingles"), sides, ["block"]).groupBy("low", "high")
     return tiles.applyInArrow(lambda rows: minhash.confirm(rows), "a long, b long")
 
 
