@@ -53,9 +53,11 @@ def assign_shards(
     laid_out = materialize_result(docs.sparkSession, lambda: _lay_out(items))
     first_rows = constant(_first_rows(laid_out, n_shards), "array<bigint>")
     steps = constant([1 << bit for bit in reversed(range(n_shards.bit_length()))], "array<int>")
-    shard = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(first_rows, at + step) <= F.col("row_no"), at + step).otherwise(at)
-    )
+
+    def advance(shard: Column, step: Column) -> Column:
+        return F.when(F.get(first_rows, shard + step) <= F.col("row_no"), shard + step).otherwise(shard)
+
+    shard = F.aggregate(steps, F.lit(0), advance)
     placed = F.col("carried").withField("size", F.col("size")).withField("shard", F.col("shard"))
     placed = placed.withField("slot", F.col("row_no") - F.get(first_rows, "shard"))
     return laid_out.withColumn("shard", shard).select(placed.alias("placed")).select("placed.*")
@@ -79,7 +81,7 @@ def _lay_out(items: DataFrame) -> DataFrame:
     carries, rows, offset, groups, open_group = {}, 0, 0, 0, None
     for number, n_rows, n_bytes, n_groups, first, last in sorted(summaries.collect()):  # One per shuffle partition.
         continues = first == open_group
-        carries[number] = {"rows": rows, "bytes": offset, "groups": groups - continues, "continues": continues}
+        carries[number] = {"rows": rows, "bytes": offset, "groups": groups, "continues": continues}
         rows, offset, groups, open_group = rows + n_rows, offset + n_bytes, groups + n_groups - continues, last
     by_slice = [carries.get(number) for number in range(max(carries, default=0) + 1)]
     before = F.get(constant(by_slice, "array<struct<rows:long,bytes:long,groups:long,continues:boolean>>"), "slice")
