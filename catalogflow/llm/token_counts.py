@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from catalogflow.llm.arrays import list_array
 from catalogflow.workspace import materialize
 
+# The prefix scan has two levels, so that no task sees all the blocks of a huge file.
+BLOCKS_PER_SEGMENT = 4096
+
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and byte `length` of each file in a folder or matching a pattern. No content is read."""
@@ -62,23 +65,40 @@ def count_tokens(
     return _stitch(scanned, block_tokens)
 
 
-def _stitch(scanned: DataFrame, block_tokens: int) -> DataFrame:
-    summaries = scanned.select(
-        "path", "block_start", F.size("separators").alias("n_ends"), F.array_max("separators").alias("last_end")
+def _carries(scanned: DataFrame, block_tokens: int) -> DataFrame:
+    """For each block, how many documents of its file ended before it, and where the one that is open began."""
+
+    def before(rows: DataFrame, within: list[str], order: str, alias: str) -> DataFrame:
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        totals = F.sum("n_ends").over(earlier).alias("n_ends"), F.max("last_end").over(earlier).alias("last_end")
+        return rows.select(*within, order, F.struct(*totals).alias(alias))
+
+    blocks = scanned.selectExpr(
+        "path",
+        "block_start",
+        f"block_start DIV {block_tokens * BLOCKS_PER_SEGMENT} AS segment",
+        "size(separators) AS n_ends",
+        "array_max(separators) AS last_end",
     )
-    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
+    key = ["path", "segment"]
+    segments = blocks.groupBy(key).agg(F.sum("n_ends").alias("n_ends"), F.max("last_end").alias("last_end"))
+    both = before(blocks, key, "block_start", "near").join(before(segments, ["path"], "segment", "far"), key)
+    return both.selectExpr(
         "path",
         "block_start",
-        F.zeroifnull(F.sum("n_ends").over(earlier)).alias("docs_before"),
-        F.zeroifnull(F.max("last_end").over(earlier) + 1).alias("open_since"),
+        "zeroifnull(near.n_ends) + zeroifnull(far.n_ends) AS docs_before",
+        "coalesce(near.last_end, far.last_end, -1) + 1 AS open_since",
     )
+
+
+def _stitch(scanned: DataFrame, block_tokens: int) -> DataFrame:
+    blocks = scanned.join(_carries(scanned, block_tokens), ["path", "block_start"])
     # The end of the file closes whatever its last block leaves open.
     is_last = F.col("block_start") + block_tokens >= F.col("file_tokens")
     ends = F.when(is_last, F.array_append("separators", F.col("file_tokens"))).otherwise(F.col("separators"))
     starts = F.array_prepend(F.transform("separators", lambda place: place + 1), F.col("open_since"))
     spans = F.posexplode(F.arrays_zip(starts.alias("start"), ends.alias("end"))).alias("place", "span")
-    documents = scanned.join(carried, ["path", "block_start"]).select("path", "file_tokens", "docs_before", spans)
+    documents = blocks.select("path", "file_tokens", "docs_before", spans)
     return documents.select(
         "path",
         (F.col("docs_before") + F.col("place")).alias("doc_no"),

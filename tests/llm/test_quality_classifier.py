@@ -17,10 +17,9 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import load
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    labels = {row["doc_id"]: row["quality"] for row in load(data_dir, "labels")}
-    rows = quality_scores(spark, data_dir).collect()
+def test_held_out_accuracy_on_the_sample(spark, large_dir):
+    labels = {row["doc_id"]: row["quality"] for row in load(large_dir, "labels")}
+    rows = quality_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):

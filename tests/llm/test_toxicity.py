@@ -63,10 +63,9 @@ def test_insults_are_learned_from_labels_but_not_the_other_words_of_a_much_copie
     assert rows[0].weight == pytest.approx(2.5) and rows[1].weight == 0
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    labels = {row["doc_id"]: row["toxic"] for row in load(data_dir, "labels")}
-    rows = toxicity_scores(spark, data_dir).collect()
+def test_held_out_accuracy_on_the_sample(spark, large_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in load(large_dir, "labels")}
+    rows = toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     pairs = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
