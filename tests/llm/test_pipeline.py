@@ -3,7 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS
+from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.secret_scan import PLACEHOLDER
+from catalogflow.llm.topics import with_topics
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows, rows_of
 
@@ -40,7 +43,10 @@ def test_a_stage_on_odd_rows(spark, odd_docs, tiny_dir, name):
         return
     assert result.dtypes == odd_docs.dtypes
     if name == "mixing":
-        assert set(rows_of(result)) < set(rows_of(odd_docs))
+        described = with_topics(odd_docs)
+        drawn = draw(described, calibrate(described, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS).collect()
+        assert sum(row.n_tokens * (row.probability - MIX_KEEP_SHARE) for row in drawn) <= 1e-6
+        assert_rows(result, [row for row, verdict in zip(rows_of(odd_docs), drawn) if verdict.selected])
     else:
         assert_rows(result, rows_of(odd_docs.where("doc_id NOT IN (5, 9)" if name == "near_duplicates" else "true")))
 
