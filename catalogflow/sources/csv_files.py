@@ -18,6 +18,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file must open in a spreadsheet, and one task reads it back whole because its cells may hold line breaks.
+LINES_PER_FILE = 50_000
 
 
 def write_csv(rows: DataFrame, folder: str, *, order: Sequence[str], columns: Sequence[str] | None = None) -> None:
@@ -26,7 +28,8 @@ def write_csv(rows: DataFrame, folder: str, *, order: Sequence[str], columns: Se
     The rows are range-partitioned, so the part files, taken by name, hold the lines in `order`.
     """
     texts = [plain_text(column(name), rows.schema[name].dataType).alias(name) for name in columns or rows.columns]
-    files.replace_folder(rows.sparkSession, folder, rows.orderBy(*order).select(*texts).write.options(**DIALECT).csv)
+    writer = rows.orderBy(*order).select(*texts).write.options(**DIALECT, maxRecordsPerFile=LINES_PER_FILE)
+    files.replace_folder(rows.sparkSession, folder, writer.csv)
 
 
 def read_csv(
