@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices_by_weight
@@ -17,6 +17,7 @@ from catalogflow.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices_by_we
 # A task works on this much text at a time, or on one longer text. Each row counts as ROW_BYTES more than its text.
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 64
+BATCH_BYTES = 8 * SLICE_BYTES
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -111,6 +112,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(windows)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session send texts to Python a few slices at a time.
+
+    With Spark's default, both sides keep buffers of a hundred megabytes or so per core, outside the executor's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch so that working memory follows the longest text, not the batch."""
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, SLICE_BYTES)

@@ -17,9 +17,9 @@ from catalogflow.llm.texts import Texts, any_of, none_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The words and ids that a worker remembers, about 110 MB in all. When the ids run out, it starts afresh.
-CACHE_WORDS = 1 << 22
-CACHE_IDS = 12_000_000
+# The words and ids that a worker remembers, about 32 MB in all. When the ids run out, it starts afresh.
+CACHE_WORDS = 1 << 20
+CACHE_IDS = 4_000_000
 # New words reach the tokenizer strung together, this many at a time.
 WORDS_PER_CALL = 128
 
