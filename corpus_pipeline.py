@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` holds documents.parquet and labels.parquet. All but the last
 return the columns that they were given, extra ones of any name included. Every stage reads long texts whole and gives
-no rows for no rows.
+no rows for no rows. The stages share their executors, so those that send texts to Python keep the batches small.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.near_duplicates import drop_near_duplicates
 from catalogflow.llm.secret_examples import starter_findings
 from catalogflow.llm.secret_scan import redact_secrets, train_forest
+from catalogflow.llm.texts import use_small_batches
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import drop_toxic
 from catalogflow.workspace import output_folder, scratch_scope
@@ -21,6 +22,7 @@ from catalogflow.workspace import output_folder, scratch_scope
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more. Null and empty texts, null ids and harmless repeated rows stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -29,6 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are no copies of each other and stay. An id stays only once, and rows without one go.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source or language is one of its own. Repeated rows stay or go together, and texts without words are drawn
     like the others of their source and language in the first topic.
     """
+    use_small_batches(spark)
     rows = with_topics(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document")))
     drawn = draw(rows, calibrate(rows, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS)
     return drawn.where("selected").select("document.*")
@@ -51,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048. A null or empty text is a single end-of-document token."""
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
