@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,12 @@ def job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="catalogflow", description="Keep a hand-labelled catalogue up to date.")
+    run_command(parser, all_jobs(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], arguments: Sequence[str] | None) -> None:
+    """List these jobs or run one of them, as the arguments say."""
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
