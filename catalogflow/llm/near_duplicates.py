@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.links import connected_roots
 from catalogflow.llm.minhash import SET_FIELDS, MinHash
-from catalogflow.llm.sharing import attach, attach_stored, store_narrow
+from catalogflow.llm.sharing import attach, attach_stored, attach_to_few, store_narrow
 from catalogflow.llm.texts import text_function
 from catalogflow.operators.keyed import latest_per_key
 from catalogflow.workspace import materialize, materialize_result, release
@@ -47,13 +47,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows with a null doc_id go. Of several rows with one id, that with the longest text stays, ties going by hash.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    kept = find_near_duplicates(docs, minhash).where("kept").select("doc_id")
-    counted = kept.join(rows.groupBy("doc_id").agg(F.count("*").alias("n_rows")), "doc_id")
-    survivors = attach(rows, counted, ["doc_id"])
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    verdicts = find_near_duplicates(docs, minhash).join(rows.groupBy("doc_id").count(), "doc_id")
+    # Most rows stay as they are, so the texts meet only the ids that go or have several rows to choose from.
+    exceptions = store_narrow(verdicts.where("NOT kept OR count > 1").select("doc_id", "kept"))
+    untouched = attach_to_few(rows, exceptions, "doc_id", "left").where("kept IS NULL")
+    repeated = attach_to_few(rows, exceptions.where("kept"), "doc_id")
     precedence = F.struct(F.length("row.text"), F.xxhash64(F.to_json("row")))
-    chosen = survivors.where("n_rows > 1").groupBy("doc_id").agg(F.max_by("row", precedence).alias("row"))
-    return survivors.where("n_rows = 1").select("row.*").union(chosen.select("row.*"))
+    chosen = repeated.groupBy("doc_id").agg(F.max_by("row", precedence).alias("row"))
+    return untouched.select("row.*").union(chosen.select("row.*"))
 
 
 def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -91,7 +93,7 @@ def _suspects(sketches: DataFrame, originals: DataFrame, minhash: MinHash) -> Da
         .select("sketch_no", F.col("original").alias("doc_id"), F.zeroifnull("count").alias("n_own"))
         .where(F.col("n_own") <= minhash.coordinates - minhash.min_matches)
     )
-    return materialize(attach(sketches.select("sketch_no", "keys"), suspects, ["sketch_no"]))
+    return materialize(attach_to_few(sketches.select("sketch_no", "keys"), store_narrow(suspects), "sketch_no"))
 
 
 def _prefixes(signatures: DataFrame, minhash: MinHash) -> DataFrame:
@@ -119,7 +121,7 @@ def _prefixes(signatures: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _with_full_sets(prefixes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     full_set = text_function(minhash.full_set, f"{SET_FIELDS}, shingles array<long>, marks binary")
-    wanted = attach_stored(texts, prefixes.select("doc_id"), ["doc_id"])
+    wanted = attach_to_few(texts, prefixes.select("doc_id"), "doc_id")
     sets = wanted.select("doc_id", full_set("text").alias("set")).select("doc_id", "set.*")
     return materialize(latest_per_key(sets, ["doc_id"], _SET, ["shingles", "marks"]).join(prefixes, "doc_id"))
 

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from catalogflow.workspace import materialize
 
 # A table of at most this many numbers, 16 MB of them, is broadcast.
 BROADCAST_NUMBERS = 2_000_000
+# A Bloom filter has at most this many numbered 64-bit words, also 16 MB. A key sets FILTER_BITS bits of one word.
+FILTER_WORDS = 1_000_000
+FILTER_BITS = 3
+# With more keys than this to a word, the filter would pass about half of all rows.
+MAX_KEYS_PER_WORD = 32
 
 
 class Shared[T]:
@@ -46,7 +52,40 @@ def attach_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     If the table holds few numbers it is broadcast, so that texts stay where they are; otherwise both sides are
     shuffled with their hot keys split. The result is the same.
     """
-    only_numbers = all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema)
-    if only_numbers and table.count() * len(table.columns) <= BROADCAST_NUMBERS:
+    if _is_small(table, table.count()):
         return rows.join(F.broadcast(table), list(keys), how)
     return balanced_join(rows, table, keys, how)
+
+
+def attach_to_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`attach_stored` on a whole number, for wide rows of which most have no partner.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys is not, and only the rows that pass it are
+    shuffled. The result is the same. A left join reads `rows` a second time for those that do not pass.
+    """
+    n_keys = table.count()
+    if _is_small(table, n_keys):
+        return rows.join(F.broadcast(table), key, how)
+    if n_keys > FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return balanced_join(rows, table, [key], how)
+    passed, others = sift(rows, table, key)
+    joined = balanced_join(passed, table, [key], how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, part the rows into those whose key may be in the table and those whose key is not."""
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6 * FILTER_BITS), F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(FILTER_BITS))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), ones)
+    bloom = store_narrow(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).drop(*bloom.columns), probed.where(~passes).drop(*bloom.columns)
+
+
+def _is_small(table: DataFrame, n_rows: int) -> bool:
+    only_numbers = all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema)
+    return only_numbers and n_rows * len(table.columns) <= BROADCAST_NUMBERS

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.network import sigmoid
 from catalogflow.llm.samples import known_labels
-from catalogflow.llm.sharing import Shared, attach
+from catalogflow.llm.sharing import Shared, attach_to_few, store_narrow
 from catalogflow.llm.texts import any_of, text_function
 from catalogflow.llm.toxicity_grammar import HARM, INSULT, Grammar, attack_grammar
 from catalogflow.llm.toxicity_lexicon import Lexicon, Words, learn_insults
@@ -43,7 +43,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int = 100_00
     Only the texts are looked at. Null labels are ignored, and if an id has both labels it counts as toxic.
     """
     with scratch_scope(docs.sparkSession):
-        labelled = attach(docs.select("doc_id", "text"), known_labels(labels, "toxic"), ["doc_id"])
+        labelled = attach_to_few(docs.select("doc_id", "text"), store_narrow(known_labels(labels, "toxic")), "doc_id")
         examples = materialize(labelled.select(F.make_valid_utf8("text").alias("text"), "label"))
         lexicon = Lexicon(learn_insults(examples, max_insults))
         # Rounded logarithms take a few thousand values at most, whatever the number of examples.
