@@ -8,6 +8,7 @@ no rows for no rows. The stages share their executors, so those that send texts
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogflow.files import finished_at, replace_folder
 from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS, packing_manifest, read_documents, toxicity_model
 from catalogflow.llm.minhash import MinHash
 from catalogflow.llm.mixing import calibrate, draw
@@ -68,11 +69,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, each writing a table into the new folder `out_dir` for the next to read."""
-    folder, docs = output_folder(spark, out_dir), read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to the documents, each writing a table under `out_dir` for the next to read.
+
+    With `resume`, a run on the same input goes on where it stopped: a table is kept if it was written to its end, and
+    not before the table that it is made from. Any other is replaced, once its new version is whole.
+    """
+    folder, docs, docs_written = output_folder(spark, out_dir), read_documents(spark, sf_dir), 0
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = f"{folder}/{name}"
+        written = finished_at(spark, table) if resume else None
+        if written is None or written < docs_written:
+            with scratch_scope(spark):
+                replace_folder(spark, table, stage(spark, docs, sf_dir).write.parquet)
+        docs, docs_written = spark.read.parquet(table), finished_at(spark, table)
     return docs

@@ -1,5 +1,7 @@
 """The abuse and the credential here are made up for the test."""
 
+from contextlib import nullcontext
+
 import pytest
 
 import corpus_pipeline
@@ -9,6 +11,7 @@ from catalogflow.llm.secret_scan import PLACEHOLDER
 from catalogflow.llm.topics import with_topics
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import load
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -35,6 +38,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, t
     assert_rows(pieces.groupBy("doc_id").sum("length"), lengths)
 
 
+def test_a_resumed_run_repeats_only_the_unfinished_and_outdated_stages(spark, tiny_dir, out_dir, monkeypatch):
+    def run(broken=None, resume=False):
+        started = []
+
+        def stage(name):
+            def apply(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where("raise_error('stopped') IS NULL" if name == broken else "true")
+
+            return name, apply
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+        with pytest.raises(Exception, match="stopped") if broken else nullcontext():
+            assert corpus_pipeline.run(spark, tiny_dir, out_dir, resume=resume).count() == n_documents
+        return "".join(started)
+
+    n_documents = len(load(tiny_dir, "documents"))
+    assert [run(broken="b"), run(resume=True), run(resume=True)] == ["ab", "bc", ""]
+    assert [run(broken="b"), run(resume=True)] == ["ab", "bc"]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_on_odd_rows(spark, odd_docs, tiny_dir, name):
     result = STAGES[name](spark, odd_docs, tiny_dir)
