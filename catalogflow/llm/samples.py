@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.workspace import materialize
+
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str, seed: int = 0) -> DataFrame:
-    """About `size` rows and never more, or all if there are no more. The hash of `keys` alone decides which."""
+    """About `size` rows and never more, or all if there are no more. The hash of `keys` picks and orders them.
+
+    The sample is stored. Spark would otherwise move later steps under the limit, and then take the rows in whatever
+    order they arrive from the executors.
+    """
     draw = F.xxhash64(*keys, F.lit(seed))
-    return rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < size).orderBy(draw).limit(size)
+    return materialize(rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < size).orderBy(draw).limit(size))
 
 
 def fold_of(doc_id: Column | str, n_folds: int) -> Column:
