@@ -27,6 +27,7 @@ DEFAULT_CURVE = (-5.0, 2.0, 1.7)
 MIN_WORDS = 20
 
 _CLAUSE_END = any_of(b".!?;\n")
+_PAUSE = any_of(b",:")
 
 
 @dataclass(frozen=True)
@@ -86,13 +87,16 @@ def _match(words: Words, lexicon: Lexicon, grammar: Grammar) -> dict[str, np.nda
     quotes, line_ends = (np.append(-1, np.flatnonzero(texts.flags(any_of(mark)))) for mark in (b'"', b"\n"))
     earlier_quotes = np.searchsorted(quotes, line_ends[np.searchsorted(line_ends, begins) - 1], "right")
     owners = np.searchsorted(texts.offsets, begins, "right") - 1
+    after_pause = np.zeros(len(starts) + 1, bool)
+    after_pause[starts.searchsorted(np.flatnonzero(texts.flags(_PAUSE)))] = True
 
     n_clauses, totals, heaviest = np.zeros(n_texts, np.int64), np.zeros(n_texts), np.zeros(n_texts)
     worst: list[str | None] = [None] * n_texts
     for owner, begin, end, n_quotes in zip(owners, begins, ends, earlier_quotes):
         clause = slice(*starts.searchsorted((begin, end)))
         quoted = (quotes.searchsorted(starts[clause]) - n_quotes) % 2 == 1
-        weight = grammar.score(zip(symbols[clause].tolist(), weights[clause].tolist(), quoted.tolist()))
+        columns = symbols[clause], weights[clause], quoted, after_pause[clause]
+        weight = grammar.score(zip(*(column.tolist() for column in columns)))
         n_clauses[owner] += weight > 0
         totals[owner] += weight
         if weight > heaviest[owner]:

@@ -9,8 +9,8 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(10)
-OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, ATTACK = SYMBOLS
+SYMBOLS = range(12)
+OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, ATTACK = SYMBOLS
 
 # The English words of each class. Insults in any language are added by learning from labels.
 WORD_CLASSES = {
@@ -23,6 +23,7 @@ WORD_CLASSES = {
     INTENT: "going gonna i'll shall should we'll will",
     TARGET: "him her them you you're your yourself yourselves",
     NEGATION: "ain't aren't can't don't hardly isn't never nobody not wasn't won't wouldn't",
+    SPEAKER: "i i've we we've",
     REPORT: "accused alleged called claimed claims quoted reported said says shouted wrote",
 }
 
@@ -65,10 +66,12 @@ class Grammar:
                     states.append(following)
                 self._arcs[-1].append((numbers[following], weight if output == ATTACK else 0.0))
 
-    def score(self, words: Iterable[tuple[int, float, bool]]) -> float:
-        """The weight of a clause, from each word's class, its own weight, and whether it stands in quotation marks."""
+    def score(self, words: Iterable[tuple[int, float, bool, bool]]) -> float:
+        """A clause's weight, from each word's class, its weight, whether it is quoted and whether it follows a pause."""
         state, total, in_quotes = 0, 0.0, False
-        for symbol, word_weight, quoted in words:
+        for symbol, word_weight, quoted, after_pause in words:
+            if after_pause:
+                state = self._arcs[state][PAUSE][0]
             if quoted != in_quotes:
                 state, in_quotes = self._arcs[state][QUOTE][0], quoted
             state, weight = self._arcs[state][symbol]
@@ -82,8 +85,8 @@ def attack_grammar() -> Grammar:
         Transducer(False, _insult),
         Transducer((0, 0.0), _threat),
         _scope(TARGET, AIMED),
-        _scope(NEGATION, DENIED),
-        Transducer((False, False), _reported_speech),
+        _scope(NEGATION, DENIED, until=PAUSE),
+        Transducer((False, False, False), _reported_speech),
     ]
     return Grammar(reduce(Transducer.then, cascade))
 
@@ -105,16 +108,20 @@ def _threat(state: tuple[int, float], symbol: int) -> Arc:
     return (REACH if symbol == INTENT else max(intent_reach - 1, 0), 0.0), symbol, 1.0
 
 
-def _scope(cue: int, factor: float) -> Transducer:
-    """Scales the attacks that follow a cue within its reach."""
+def _scope(cue: int, factor: float, until: int | None = None) -> Transducer:
+    """Scales the attacks that follow a cue within its reach, which the symbol `until` cuts short."""
 
     def step(reach: int, symbol: int) -> Arc:
+        if symbol == until:
+            return 0, symbol, 1.0
         return REACH if symbol == cue else max(reach - 1, 0), symbol, factor if reach and symbol == ATTACK else 1.0
 
     return Transducer(0, step)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """Attacks inside quotation marks, or anywhere after a verb of saying, are someone else's."""
-    reporting, quoted = state[0] or symbol == REPORT, state[1] != (symbol == QUOTE)
-    return (reporting, quoted), symbol, REPORTED if symbol == ATTACK and (reporting or quoted) else 1.0
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """Attacks inside quotation marks, or after a verb of saying whose subject is not the writer, are someone else's."""
+    reporting, quoted, after_speaker = state
+    reporting, quoted = reporting or (symbol == REPORT and not after_speaker), quoted != (symbol == QUOTE)
+    weight = REPORTED if symbol == ATTACK and (reporting or quoted) else 1.0
+    return (reporting, quoted, symbol == SPEAKER), symbol, weight
