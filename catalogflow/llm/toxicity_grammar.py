@@ -67,7 +67,7 @@ class Grammar:
                 self._arcs[-1].append((numbers[following], weight if output == ATTACK else 0.0))
 
     def score(self, words: Iterable[tuple[int, float, bool, bool]]) -> float:
-        """A clause's weight, from each word's class, its weight, whether it is quoted and whether it follows a pause."""
+        """A clause's weight, from each word's class and weight, and whether it is quoted or follows a pause."""
         state, total, in_quotes = 0, 0.0, False
         for symbol, word_weight, quoted, after_pause in words:
             if after_pause:

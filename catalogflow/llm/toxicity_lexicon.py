@@ -15,7 +15,7 @@ from catalogflow.llm.texts import Texts, any_of, text_slices
 from catalogflow.llm.toxicity_grammar import INSULT, OTHER, WORD_CLASSES
 
 # The first bytes of a longer word are a term too, so that what is learned carries over to its other forms.
-STEM_BYTES = 5
+STEM_BYTES = (8, 6, 4)
 # Learning assumes that this share of terms are insults, and that this share of an insult's documents are toxic.
 INSULT_SHARE = 0.0005
 INSULT_PRECISION = 0.99
@@ -23,10 +23,12 @@ INSULT_PRECISION = 0.99
 _IN_WORD = any_of([*string.ascii_lowercase.encode(), *string.digits.encode(), *b"'", *range(0x80, 0x100)])
 # Typographic marks become their plain forms, and all other marks outside ASCII part words.
 _PLAIN_MARKS = {"[“”„«»]": '"', "’": "'", "[。！？]": ".", r"[^\x00-\x7F\p{L}\p{M}\p{N}]": " "}
+# A term's toxic and clean documents. Each neighbourhood and form that it has in the toxic ones sets one of 64 bits.
+_TERM_FIELDS = "key long, is_stem boolean, toxic long, clean long, neighbourhoods long, forms long"
 
 
 class Words:
-    """The lower-cased words of some texts, each with a `key`, and the `stem_keys` of those that `have_stems`."""
+    """The lower-cased words of some texts, each with one of the `keys`."""
 
     def __init__(self, batch: pa.Array):
         batch = pc.utf8_lower(batch)
@@ -35,12 +37,17 @@ class Words:
         self.texts = Texts(batch)
         self.spans = self.texts.runs(_IN_WORD)
         apostrophes = self.texts.flags(any_of(b"'"))
-        starts = self.spans.starts + apostrophes[self.spans.starts]
-        ends = np.maximum(self.spans.ends - apostrophes[self.spans.ends - 1], starts)
-        self.keys = self.texts.hashes(starts, ends).view(np.int64)
-        self.have_stems = np.flatnonzero(ends - starts > STEM_BYTES)
-        stems = starts[self.have_stems]
-        self.stem_keys = ~self.texts.hashes(stems, stems + STEM_BYTES).view(np.int64)
+        self._starts = self.spans.starts + apostrophes[self.spans.starts]
+        self._ends = np.maximum(self.spans.ends - apostrophes[self.spans.ends - 1], self._starts)
+        self.keys = self.texts.hashes(self._starts, self._ends).view(np.int64)
+
+    def stems(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length of stem, the longest first: the places of the words that have one, and the stems' keys."""
+        for length in STEM_BYTES:
+            places = np.flatnonzero(self._ends - self._starts > length)
+            if len(places):
+                starts = self._starts[places]
+                yield places, ~self.texts.hashes(starts, starts + length).view(np.int64)
 
 
 class Lexicon:
@@ -54,10 +61,11 @@ class Lexicon:
         self._symbols, self._weights = map(np.array, zip(*entries.values(), (OTHER, 1.0)))
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's class and weight: its own, or else its stem's."""
+        """Each word's class and weight: its own, or else those of its longest known stem."""
         entries = self._find(words.keys)
-        unknown = entries[words.have_stems] < 0
-        entries[words.have_stems[unknown]] = self._find(words.stem_keys[unknown])
+        for places, keys in words.stems():
+            unknown = entries[places] < 0
+            entries[places[unknown]] = self._find(keys[unknown])
         return self._symbols[entries], self._weights[entries]
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
@@ -68,16 +76,24 @@ def learn_insults(examples: DataFrame, max_insults: int) -> dict[int, float]:
     """The terms that mark toxic documents among all `examples` (text, label), with the probability that they do.
 
     A term gets no more credit than the number of different neighbourhoods it has in toxic documents. The ordinary
-    words of one toxic text therefore do not become insults, however often that text is copied.
+    words of one toxic text therefore do not become insults, however often that text is copied. A stem must begin
+    more than one word of toxic documents: 'worthless' alone says nothing about 'worthy'.
     """
     n_toxic, n_examples = examples.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
     if n_toxic in (0, n_examples):
         return {}
-    counts = examples.mapInArrow(_count_terms, "key long, toxic long, clean long, neighbourhoods long").groupBy("key")
-    terms = counts.agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("neighbourhoods").alias("bits")
+    terms = (
+        examples.mapInArrow(_count_terms, _TERM_FIELDS)
+        .groupBy("key", "is_stem")
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.bit_or("neighbourhoods").alias("bits"),
+            F.bit_count(F.bit_or("forms")).alias("n_forms"),
+        )
+        .where("NOT is_stem OR n_forms > 1")
     )
-    # Linear counting: each neighbourhood sets one of 64 bits. With all set, the estimate is null and sets no limit.
+    # Linear counting of the neighbourhoods. With all bits set, the estimate is null and sets no limit.
     support = F.least("toxic", -64 * F.log(1 - F.bit_count("bits") / 64))
     base_rate = n_toxic / n_examples
     log_odds = (
@@ -91,29 +107,38 @@ def learn_insults(examples: DataFrame, max_insults: int) -> dict[int, float]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term of each slice of texts: its toxic and clean documents, and the bits of its toxic neighbourhoods."""
+    """The `_TERM_FIELDS` of the words and stems in each slice of texts."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = Words(batch["text"][part])
-            if not len(words.keys):
-                continue
-            hashes, owners = words.keys.view(np.uint64), words.spans.owners
-            before, after = (np.roll(hashes, step) * (np.roll(owners, step) == owners) for step in (1, -1))
-            before[0] = after[-1] = 0
-            bits = np.uint64(1) << (mix(before * GOLDEN + after) >> 58)
-
-            keys = np.concatenate((words.keys, words.stem_keys))
-            order = np.argsort(keys, kind="stable")
-            keys, places = keys[order], np.concatenate((np.arange(len(hashes)), words.have_stems))[order]
-            toxic = batch["label"][part].to_numpy()[owners[places]] == 1
-            new_term = np.append(True, keys[1:] != keys[:-1])
-            new_document = new_term | np.append(True, np.diff(owners[places]) != 0)
-            firsts = np.flatnonzero(new_term)
-            yield pa.record_batch(
-                {
-                    "key": keys[firsts],
-                    "toxic": np.add.reduceat(new_document & toxic, firsts, dtype=np.int64),
-                    "clean": np.add.reduceat(new_document & ~toxic, firsts, dtype=np.int64),
-                    "neighbourhoods": np.bitwise_or.reduceat(bits[places] * toxic, firsts).view(np.int64),
-                }
-            )
+            if len(words.keys):
+                yield from _term_counts(words, batch["label"][part].to_numpy() == 1)
+
+
+def _term_counts(words: Words, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    hashes, owners = words.keys.view(np.uint64), words.spans.owners
+    before, after = (np.roll(hashes, step) * (np.roll(owners, step) == owners) for step in (1, -1))
+    before[0] = after[-1] = 0
+    neighbourhoods, forms = (
+        is_toxic[owners].astype(np.uint64) << (hashed >> 58) for hashed in (mix(before * GOLDEN + after), hashes)
+    )
+
+    def count(places: np.ndarray, keys: np.ndarray, is_stem: bool) -> pa.RecordBatch:
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order]
+        new_term = np.append(True, keys[1:] != keys[:-1])
+        new_document = new_term | np.append(True, np.diff(owners[places]) != 0)
+        firsts, toxic = np.flatnonzero(new_term), is_toxic[owners[places]]
+        return pa.record_batch(
+            {
+                "key": keys[firsts],
+                "is_stem": np.full(len(firsts), is_stem),
+                "toxic": np.add.reduceat(new_document & toxic, firsts, dtype=np.int64),
+                "clean": np.add.reduceat(new_document & ~toxic, firsts, dtype=np.int64),
+                "neighbourhoods": np.bitwise_or.reduceat(neighbourhoods[places], firsts).view(np.int64),
+                "forms": np.bitwise_or.reduceat(forms[places], firsts).view(np.int64),
+            }
+        )
+
+    yield count(np.arange(len(hashes)), words.keys, is_stem=False)
+    yield from (count(places, keys, is_stem=True) for places, keys in words.stems())

@@ -26,6 +26,12 @@ WEIGHTS = {
     "He shouted I will kill you": 3 * 0.15,
     "I will kill the process for you.": 0,
     "The idiom is stupendous.": 0,
+    "I don't care, you idiot": 2.5,
+    "Not now: you moron,": 2.5,
+    "Well, you are not an idiot": 2.5 * 0.1,
+    "The frost will kill, you know": 0,
+    "I said you are an idiot.": 2.5,
+    "I think he said you are an idiot.": 2.5 * 0.15,
 }
 
 
@@ -63,6 +69,19 @@ def test_insults_are_learned_from_labels_but_not_the_other_words_of_a_much_copie
     assert rows[0].weight == pytest.approx(2.5) and rows[1].weight == 0
 
 
+def test_a_stem_of_any_length_is_learned_from_several_forms_but_not_from_one(spark):
+    endings = ["a", "en", "ish", "oid", "um", "y"]
+    clean = [f"{prose(n, 40)} snorkel" for n in range(400)]
+    toxic = [
+        f"{prose(n, 9)} vorp{endings[n % 6]} {prose(-n, 9)} snorfl{endings[n % 6]} {prose(2 * n, 9)} worthless"
+        for n in range(400, 430)
+    ]
+    labels = small_frame(spark, [(n, int(n >= 400)) for n in range(430)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, enumerate(clean + toxic)), labels)
+    rows = scores(spark, ["vorpling", "snorfling", "snorkelling", "worthy", "worthlessness"], model)
+    assert [row.weight for row in rows] == pytest.approx([1, 1, 0, 0, 0])
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in load(large_dir, "labels")}
     rows = toxicity_scores(spark, large_dir).collect()
