@@ -1,61 +1,114 @@
 """A topic and a token count for corpora that come without them, so that they can be mixed."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from catalogflow.llm.arrays import flat_lists, list_array
+from catalogflow.llm.arrays import binary_array
 from catalogflow.llm.samples import bounded_sample
-from catalogflow.llm.texts import Texts, text_function
+from catalogflow.llm.texts import Texts, text_function, text_slices
+from catalogflow.workspace import materialize, scratch_scope
 
 TERM_SLOTS = 512
 # Shorter words are mostly articles and prepositions, which say nothing about a topic.
 MIN_TERM_BYTES = 5
+# Vectors are scaled to this length and rounded. Their sums and products are then exact, on any partitioning.
+VECTOR_LENGTH = 65_535
+VECTORS_AT_ONCE = 256
+# The fit ends when a step adds no more than this to the mean cosine between documents and their centres.
+TOLERANCE = 1e-5
 
 
 def with_topics(docs: DataFrame, n_topics: int = 8, sample_size: int = 2048, seed: int = 0) -> DataFrame:
     """Add n_tokens, the words between white space, and topic, the nearest of `n_topics` centres of word counts.
 
-    The centres come from spherical k-means on at most `sample_size` documents; every whole text is then assigned.
+    The centres come from spherical k-means on all documents; a sample of `sample_size` only says where it starts.
     A null or empty text has 0 tokens and topic 0. Columns of those two names are replaced.
     """
-    vectorize = text_function(_vector_lists, "terms array<float>")
-    sample = bounded_sample(docs.select("doc_id", "text"), sample_size, "doc_id", "text", seed=seed)
-    values, _ = flat_lists(sample.select(vectorize("text")["terms"]).toArrow().column(0))
-    centres = _centres(values.to_numpy().reshape(-1, TERM_SLOTS), n_topics)
+    centres = _fit_centres(docs, n_topics, sample_size, seed)
 
     def describe(batch: pa.Array) -> dict[str, np.ndarray]:
         n_words, vectors = _term_vectors(batch)
-        return {"n_tokens": n_words, "topic": np.einsum("ij,kj->ik", vectors, centres).argmax(axis=1).astype(np.int32)}
+        return {"n_tokens": n_words, "topic": (vectors @ centres.T).argmax(axis=1).astype(np.int32)}
 
     described = text_function(describe, "n_tokens long, topic int")("text")
     return docs.withColumns({"n_tokens": described["n_tokens"], "topic": described["topic"]})
 
 
+def _fit_centres(docs: DataFrame, n_topics: int, sample_size: int, seed: int) -> np.ndarray:
+    """Store the vector of every text with terms once, and read them all in each step."""
+    with scratch_scope(docs.sparkSession):
+        texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+        vectors = materialize(texts.mapInArrow(_vector_rows, "key long, terms binary"))
+        n_vectors = vectors.count()
+        if not n_vectors:
+            return np.zeros((1, TERM_SLOTS))
+        # Repeated rows are drawn together, so a corpus of little else can give an empty sample.
+        drawn = bounded_sample(vectors, sample_size, "key", seed=seed).toArrow()
+        sample = _as_matrix((drawn or vectors.orderBy("key").limit(sample_size).toArrow())["terms"])
+        different = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+        start = _improve(sample[different[:n_topics]], partial(_topic_sums, sample), len(sample))
+        return _improve(start, partial(_stored_topic_sums, vectors), n_vectors)
+
+
+def _improve(centres: np.ndarray, sums_by_topic: Callable[[np.ndarray], np.ndarray], n_vectors: int) -> np.ndarray:
+    """Move each centre to the mean of its vectors while the fit improves. A centre without any is dropped."""
+    fit = -1.0
+    while True:
+        sums = sums_by_topic(centres)
+        better = (sums * centres).sum() / n_vectors / VECTOR_LENGTH**2
+        if better <= fit + TOLERANCE:
+            return centres
+        centres, fit = _scaled(sums[sums.any(axis=1)]), better
+
+
+def _topic_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sum of the vectors nearest to it."""
+    nearest = (vectors @ centres.T).argmax(axis=1)
+    return (np.eye(len(centres))[nearest].T @ vectors).astype(np.int64)
+
+
+def _stored_topic_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The `_topic_sums` of a whole table. Only they are collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), VECTORS_AT_ONCE):
+                sums += _topic_sums(_as_matrix(batch["terms"].slice(start, VECTORS_AT_ONCE)), centres)
+        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+    totals = vectors.select("terms").mapInArrow(add_up, "place long, total long")
+    totals = totals.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
+    return totals["total"].to_numpy().reshape(centres.shape)
+
+
 def _term_vectors(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of words, and the square roots of its hashed terms' shares, which have length 1."""
+    """Each text's number of words, and the scaled square roots of its hashed terms' counts."""
     texts = Texts(pc.ascii_lower(batch))
     words = texts.runs()
     terms = words.ends - words.starts >= MIN_TERM_BYTES
     slots = texts.hashes(words.starts[terms], words.ends[terms]).view(np.int64) & (TERM_SLOTS - 1)
     counts = np.bincount(words.owners[terms] * TERM_SLOTS + slots, minlength=len(batch) * TERM_SLOTS)
-    counts = counts.reshape(-1, TERM_SLOTS).astype(np.float32)
-    return words.counts, np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    return words.counts, _scaled(np.sqrt(counts.reshape(-1, TERM_SLOTS)))
+
+
+def _vector_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            vectors = _term_vectors(batch["text"][part])[1].astype(np.uint16)
+            terms = binary_array(vectors.ravel(), np.arange(len(vectors) + 1) * TERM_SLOTS)
+            yield pa.record_batch({"key": batch["key"][part], "terms": terms}).filter(vectors.any(axis=1))
 
 
-def _vector_lists(batch: pa.Array) -> dict[str, pa.Array]:
-    return {"terms": list_array(_term_vectors(batch)[1].ravel(), np.arange(len(batch) + 1) * TERM_SLOTS)}
+def _as_matrix(terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(terms.to_pylist()), np.uint16).reshape(-1, TERM_SLOTS).astype(np.float64)
 
 
-def _centres(vectors: np.ndarray, n_topics: int) -> np.ndarray:
-    """Start from the first vectors, which come in random order, and go on while the fit improves."""
-    vectors = vectors[vectors.any(axis=1)]
-    if not len(vectors):
-        return np.zeros((1, TERM_SLOTS), np.float32)
-    centres, fit = vectors[:n_topics], -1.0
-    while (better := (similarity := vectors @ centres.T).max(axis=1).mean()) > fit + 1e-5:
-        nearest, fit = similarity.argmax(axis=1), better
-        centres = np.stack([vectors[nearest == topic].sum(axis=0) for topic in np.unique(nearest)])
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(vectors * (VECTOR_LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)))

@@ -79,6 +79,19 @@ def test_topics_part_texts_without_common_words(spark):
     assert not {row.topic for row in described[0:100:2]} & {row.topic for row in described[1:100:2]}
 
 
+def test_documents_outside_the_starting_sample_shape_the_topics(spark):
+    themes = [[f"{theme}{n}" for n in range(60)] for theme in ("river", "engine")]
+    docs = documents(spark, [(n, " ".join(random.Random(n).choices(themes[n % 2], k=8))) for n in range(600)])
+    topics = dict(with_topics(docs, n_topics=2, sample_size=6).select("doc_id", "topic").collect())
+    assert topics[0] != topics[1]
+    assert topics == {n: topics[n % 2] for n in range(600)}
+
+
+def test_topics_of_one_row_repeated_beyond_the_sample(spark):
+    described = with_topics(documents(spark, [(1, "river forest")] * 500), sample_size=2)
+    assert_rows(described.select("n_tokens", "topic"), [(2, 0)] * 500)
+
+
 def test_the_sample_mix_holds_its_language_shares(spark, sample_dir):
     for _, tokens, expected, _ in achieved_mix(source_mix(spark, sample_dir), "lang").collect():
         assert expected == pytest.approx(MIX_KEEP_SHARE * tokens, rel=1e-4)
