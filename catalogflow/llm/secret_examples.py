@@ -92,6 +92,12 @@ def starter_findings(spark: SparkSession, per_kind: int = 160, seed: int = 0) ->
         (F.concat(dice.text(DICTIONARY, 3, 6, "/"), F.lit("-"), dice.text(string.digits, 1, 4)), anywhere, prose),
     ]
     after = F.concat(dice.text([" ", '" ', "\n", ". "]), prose)
+    # Only inside quotes can a value have several words.
+    quoted = F.concat(prose, dice.text(CREDENTIAL_WORDS), dice.text([' = "', '": "', "='"]))
+    phrase = dice.one_of(*(dice.text(_SYLLABLES, 3, 9, separator) for separator in (" ", " ", ", ", ";")))
+    several = F.concat_ws(" ", dice.one_of(phrase, dice.text(DICTIONARY, 1, 3, " ")), dice.one_of(password, opaque))
+    secrets.append((dice.one_of(phrase, several), anywhere, quoted))
+    false_alarms.append((dice.text(DICTIONARY, 2, 5, " "), anywhere, quoted))
     kinds = [
         F.struct(*kind, after if is_secret else dice.one_of(after, after, F.lit("()")), F.lit(is_secret))
         for is_secret, group in ((True, secrets), (False, false_alarms))

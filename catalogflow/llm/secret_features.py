@@ -28,13 +28,17 @@ DICTIONARY = """
 """.split()
 
 # A candidate is a value assigned to a credential's name, the password in a URL, or a long run that is no plain word.
-# The first two match together with their LEAD. Looking behind only after a '=' or ':' keeps the scan cheap.
-_NAME = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})\w{{0,16}}[\"']?[ \t]{{0,4}}"
-_ASSIGNED = rf"[=:](?<={_NAME}[=:])[=>]?[ \t]{{0,4}}[\"']?[^\s\"'`,;]{{6,}}(?<![.)])"
+# The first two match together with their LEAD. Looking behind only where a '=' or ':' comes next keeps the scan cheap.
+_NAME = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})\w{{0,16}}[\"']?"
+_SIGN = r"[ \t]*+[=:][=>]?[ \t]*+"
+# A quoted value runs to its closing quote. If its line has none, it is read like a bare one.
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\r\n]|\\.){{6,}}+(?={quote})" for quote in "\"'")
+_BARE = r"[\"']?[^\s\"'`,;]{6,}(?<![.)])"
+_ASSIGNED = rf"(?<![ \t])(?=[ \t]*+[=:])(?<={_NAME}){_SIGN}(?:{_QUOTED}|{_BARE})"
 _IN_URL = r"://[^\s:/@]{1,64}:[^\s/@]{4,}+(?=@)"
 _OPAQUE = r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]+?[0-9A-Z])[\w+/-]++={0,2}"
 CANDIDATE = f"{_IN_URL}|{_ASSIGNED}|{_OPAQUE}(?![^\\s\"'`](?<==.))"
-LEAD = r"^(?:://[^:]*:|[=:][=>]?[ \t]*[\"']?)?"
+LEAD = rf"^(?:://[^:]*:|{_SIGN}[\"']?)?"
 
 CONTEXT_CHARS = 48
 
