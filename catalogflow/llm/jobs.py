@@ -124,6 +124,13 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(checked, SEQUENCE_LENGTH)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The columns of `packing_manifest` and each piece's ids, from which `assemble_sequences` makes padded rows."""
+    pieces = cut_documents(docs, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return pack_pieces(checked, SEQUENCE_LENGTH)
+
+
 def _toxicity_held_out() -> Column:
     return fold_of("doc_id", 3) == 1
 

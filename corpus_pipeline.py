@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.files import finished_at, replace_folder
-from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS, packing_manifest, read_documents, toxicity_model
+from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS, packed_pieces, read_documents, toxicity_model
 from catalogflow.llm.minhash import MinHash
 from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.near_duplicates import drop_near_duplicates
@@ -55,9 +55,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null or empty text is a single end-of-document token."""
+    """Place every row's tokens in sequences of 2,048. A null or empty text is a single end-of-document token.
+
+    A row of the result is a piece of a document: its token ids, its sequence and its offset there.
+    """
     use_small_batches(spark)
-    return packing_manifest(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

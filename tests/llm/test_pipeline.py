@@ -2,11 +2,13 @@
 
 from contextlib import nullcontext
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS
+from catalogflow.llm.jobs import END_OF_DOCUMENT_ID, MIX_KEEP_SHARE, MIX_TARGETS, SEQUENCE_LENGTH
 from catalogflow.llm.mixing import calibrate, draw
+from catalogflow.llm.packing import assemble_sequences
 from catalogflow.llm.secret_scan import PLACEHOLDER
 from catalogflow.llm.topics import with_topics
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -38,6 +40,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, t
     assert_rows(pieces.groupBy("doc_id").sum("length"), lengths)
 
 
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, tiny_dir, tokenizer):
+    texts = {doc_id: prose(doc_id, n_words) for doc_id, n_words in enumerate([3000, 200, 50, 0])}
+    pieces = corpus_pipeline.pack(spark, documents(spark, texts.items()), tiny_dir)
+    sequences = dict(assemble_sequences(pieces, SEQUENCE_LENGTH).select("sequence_id", "ids").collect())
+    found = {doc_id: [] for doc_id in texts}
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset :][: piece.length].tolist()
+    assert found == {doc_id: [*tokenizer.encode(text).ids, END_OF_DOCUMENT_ID] for doc_id, text in texts.items()}
+
+
 def test_a_resumed_run_repeats_only_the_unfinished_and_outdated_stages(spark, tiny_dir, out_dir, monkeypatch):
     def run(broken=None, resume=False):
         started = []
