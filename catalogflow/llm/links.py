@@ -1,6 +1,5 @@
 """From confirmed links to components."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,7 @@ def connected_roots(links: DataFrame) -> DataFrame:
     a time. That leaves the distributed contraction fewer steps.
     """
     stored = store_narrow(links.where("a != b"))
-    tasks = stored.coalesce(max(math.ceil(stored.count() / LINKS_AT_ONCE), 1))
-    return component_roots(tasks.mapInArrow(_flatten, "a long, b long"))
+    return component_roots(stored.mapInArrow(_flatten, "a long, b long"))
 
 
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
