@@ -38,8 +38,8 @@ class ToxicityModel:
     curve: tuple[float, float, float] = DEFAULT_CURVE
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int = 100_000) -> ToxicityModel:
-    """Learn from every document that has a label (doc_id, toxic). `max_insults` bounds the model's size.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int | None = None) -> ToxicityModel:
+    """Learn from every document that has a label (doc_id, toxic). More insults than `max_insults` are an error.
 
     Only the texts are looked at. Null labels are ignored, and if an id has both labels it counts as toxic.
     """

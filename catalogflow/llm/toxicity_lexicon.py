@@ -72,12 +72,14 @@ class Lexicon:
         return pc.index_in(keys, value_set=self._keys).fill_null(-1).to_numpy().astype(np.int64)
 
 
-def learn_insults(examples: DataFrame, max_insults: int) -> dict[int, float]:
+def learn_insults(examples: DataFrame, max_insults: int | None = None) -> dict[int, float]:
     """The terms that mark toxic documents among all `examples` (text, label), with the probability that they do.
 
     A term gets no more credit than the number of different neighbourhoods it has in toxic documents. The ordinary
     words of one toxic text therefore do not become insults, however often that text is copied. A stem must begin
     more than one word of toxic documents: 'worthless' alone says nothing about 'worthy'.
+
+    Every term that qualifies is kept. If there are more than `max_insults`, that is an error.
     """
     n_toxic, n_examples = examples.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
     if n_toxic in (0, n_examples):
@@ -102,7 +104,9 @@ def learn_insults(examples: DataFrame, max_insults: int) -> dict[int, float]:
         + F.col("clean") * math.log((1 - INSULT_PRECISION) / (1 - base_rate))
     )
     likely = terms.where("toxic > clean").select("key", log_odds.alias("log_odds")).where("log_odds > 0")
-    chosen = likely.orderBy(F.desc("log_odds"), "key").limit(max_insults).collect()
+    chosen = (likely if max_insults is None else likely.limit(max_insults + 1)).collect()
+    if max_insults is not None and len(chosen) > max_insults:
+        raise ValueError(f"more terms qualify as insults than max_insults={max_insults} allows")
     return {key: 1 / (1 + math.exp(-odds)) for key, odds in chosen}
 
 

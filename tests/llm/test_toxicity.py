@@ -1,11 +1,13 @@
 """The abusive sentences here are made up for the test."""
 
+import random
 import zlib
 
 import pytest
 
 from catalogflow.llm.jobs import toxicity_scores
 from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from catalogflow.llm.toxicity_lexicon import learn_insults
 from catalogflow.operators.small import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import load
@@ -82,6 +84,15 @@ def test_a_stem_of_any_length_is_learned_from_several_forms_but_not_from_one(spa
     assert [row.weight for row in rows] == pytest.approx([1, 1, 0, 0, 0])
 
 
+def test_a_large_lexicon_is_kept_whole_or_refused(spark):
+    terms = [f"{n:05x}" for n in range(105_000)]
+    toxic = [(" ".join(random.Random(n).sample(terms, len(terms))), 1) for n in range(5)]
+    examples = small_frame(spark, toxic + [("kind words", 0)] * 1000, "text string, label int")
+    assert len(learn_insults(examples)) >= len(terms)
+    with pytest.raises(ValueError, match="max_insults"):
+        learn_insults(examples, max_insults=100_000)
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in load(large_dir, "labels")}
     rows = toxicity_scores(spark, large_dir).collect()
