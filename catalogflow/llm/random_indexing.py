@@ -2,8 +2,9 @@
 
 Every word has a sparse *index vector* of a few +1 and -1, which follows from its hash and needs no vocabulary. A word's
 *context vector* is the sum of the index vectors of its neighbours over the whole corpus, so words that are used alike
-come to point alike. Sums are kept in a table of fixed size: a row for each hash slot of words, and a row for each
-*shape*, such as 'capital first, symbol last', which says something even about a word never seen before.
+come to point alike. Sums are kept in a table with a row for each frequent word, a row for each hash slot of the rare
+ones, and a row for each *shape*, such as 'capital first, symbol last', which says something even about a word never
+seen before.
 """
 
 import string
@@ -14,9 +15,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import list_array, mix
 from catalogflow.llm.texts import Spans, Texts, text_slices
+from catalogflow.workspace import materialize, scratch_scope
 
 NON_ZEROS = 2
 # Tasks send their tables in this many bands, each of which is summed on its own.
@@ -32,9 +35,10 @@ N_SHAPES = (len(_KINDS) + 1) ** 2
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Vectors of length 1: first those of the shapes, then those of the word slots."""
+    """Vectors of length 1: those of the shapes, of the `frequent` words by their sorted hashes, and of the slots."""
 
     table: np.ndarray
+    frequent: np.ndarray
 
     @property
     def pooled_width(self) -> int:
@@ -47,7 +51,7 @@ class WordVectors:
         Three more numbers keep what a mean loses: the mean similarity of neighbouring words, the length of the mean
         word vector, and the logarithm of the number of words.
         """
-        words, _, rows, shapes = _locate(batch, len(self.table))
+        words, _, rows, shapes = _locate(batch, self.frequent, len(self.table))
         sums, agreement = np.zeros((len(batch), self.table.shape[1])), np.zeros(len(batch))
         for text, (first, last) in enumerate(pairwise(words.bounds.tolist())):
             for start in range(first, last, WORDS_AT_ONCE):
@@ -60,16 +64,23 @@ class WordVectors:
         return np.column_stack((totals / np.maximum(words.counts, 1)[:, None], np.log1p(words.counts)))
 
 
-def learn_word_vectors(docs: DataFrame, slots: int = 1 << 15, dimensions: int = 48, seed: int = 0) -> WordVectors:
-    """Gather contexts from every whole text. Sums are whole numbers, so partitioning does not change them."""
-    n_rows = N_SHAPES + slots
+def learn_word_vectors(
+    docs: DataFrame, slots: int = 1 << 15, dimensions: int = 48, seed: int = 0, rare_share: float = 1e-6
+) -> WordVectors:
+    """Gather contexts from every whole text. Sums are whole numbers, so partitioning does not change them.
+
+    A word that makes up more than `rare_share` of all words has its own vector; with 0, every word has. The others
+    share `slots` vectors among themselves.
+    """
+    frequent = _frequent_words(docs, rare_share)
+    n_rows = N_SHAPES + len(frequent) + slots
     band_size = -(-n_rows * dimensions // BANDS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(BANDS * band_size, np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                _add_contexts(sums, batch["text"][part], n_rows, dimensions)
+                _add_contexts(sums, batch["text"][part], frequent, n_rows, dimensions)
         yield from (_band(number, band) for number, band in enumerate(sums.reshape(BANDS, -1)) if band.any())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,20 +98,43 @@ def learn_word_vectors(docs: DataFrame, slots: int = 1 << 15, dimensions: int =
     sums = sums.ravel()[: n_rows * dimensions].reshape(n_rows, dimensions)
     # The root keeps frequent neighbours from drowning the rest, and a random part keeps words of like use apart.
     own = np.random.default_rng(seed).integers(-1, 2, sums.shape, np.int8).astype(np.float32)
-    return WordVectors(_unit(_unit(np.sign(sums) * np.sqrt(np.abs(sums))) + _unit(own) / 2))
+    return WordVectors(_unit(_unit(np.sign(sums) * np.sqrt(np.abs(sums))) + _unit(own) / 2), frequent)
+
+
+def _frequent_words(docs: DataFrame, rare_share: float) -> np.ndarray:
+    """The sorted hashes of the words above the share, by exact counts over all texts."""
+    with scratch_scope(docs.sparkSession):
+        counts = docs.select("text").mapInArrow(_count_words, "word long, n long")
+        counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
+        n_words = counts.agg(F.zeroifnull(F.sum("n"))).first()[0]
+        frequent = counts.where(F.col("n") > rare_share * n_words).select("word").toArrow()
+    return np.sort(frequent["word"].to_numpy().view(np.uint64))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            texts = Texts(batch["text"][part])
+            words = texts.runs()
+            hashes, counts = np.unique(texts.hashes(words.starts, words.ends), return_counts=True)
+            yield pa.record_batch({"word": hashes.view(np.int64), "n": counts})
 
 
-def _locate(batch: pa.Array, n_rows: int) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
-    """The words, and for each its hash, the table row of its slot and that of its shape."""
+def _locate(batch: pa.Array, frequent: np.ndarray, n_rows: int) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and for each its hash, its own table row or else that of its slot, and the row of its shape."""
     texts = Texts(batch)
     words, data = texts.runs(), np.frombuffer(texts.data, np.uint8)
     hashes = texts.hashes(words.starts, words.ends)
     shapes = _KIND_OF[data[words.starts]] * (len(_KINDS) + 1) + _KIND_OF[data[words.ends - 1]]
-    return words, hashes, N_SHAPES + _below(hashes, n_rows - N_SHAPES), shapes
+    different, which = np.unique(hashes, return_inverse=True)
+    places = np.searchsorted(frequent, different)
+    is_frequent = np.searchsorted(frequent, different, side="right") > places
+    slots = len(frequent) + _below(different, n_rows - N_SHAPES - len(frequent))
+    return words, hashes, N_SHAPES + np.where(is_frequent, places, slots)[which], shapes
 
 
-def _add_contexts(sums: np.ndarray, batch: pa.Array, n_rows: int, dimensions: int) -> None:
-    words, hashes, rows, shapes = _locate(batch, n_rows)
+def _add_contexts(sums: np.ndarray, batch: pa.Array, frequent: np.ndarray, n_rows: int, dimensions: int) -> None:
+    words, hashes, rows, shapes = _locate(batch, frequent, n_rows)
     same_text = np.diff(words.owners) == 0
     row_starts = rows * dimensions, shapes * dimensions
     for _ in range(NON_ZEROS):

@@ -67,6 +67,17 @@ def test_words_used_alike_get_like_vectors_on_any_partitioning(spark, monkeypatc
     assert vectors.pool(text) == pytest.approx(whole, abs=1e-5)
 
 
+def test_frequent_words_share_their_vectors_with_no_other_word(spark):
+    words = [f"w{n}" for n in range(2000)]
+    vectors = learn_word_vectors(documents(spark, [(1, " ".join(words))]))
+    assert len(np.unique(vectors.pool(pa.array(words)), axis=0)) == len(words)
+
+    docs = documents(spark, [(1, "the cat purrs " * 100), (2, "a bolt rusts")])
+    vectors = learn_word_vectors(docs, slots=1, rare_share=0.01)
+    cat, bolt, rusts = vectors.pool(pa.array(["cat", "bolt", "rusts"]))[:, : vectors.table.shape[1]]
+    assert np.array_equal(bolt, rusts) and cat @ bolt < 0.6
+
+
 def test_the_network_learns_what_no_line_can_and_is_calibrated():
     random_numbers = np.random.default_rng(1)
     inputs = random_numbers.normal(size=(12_000, 2))
