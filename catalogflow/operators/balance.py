@@ -9,12 +9,12 @@ Rows are assigned to pieces by their content, so exact copies, such as repeated
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from catalogflow.columns import column, month_last
 from catalogflow.operators.small import small_frame
@@ -158,4 +158,13 @@ def _into_pieces(rows: DataFrame, keys: Sequence[str], piece_counts: DataFrame,
 
 def _row_hash(rows: DataFrame) -> Column:
     """A salt that comes from the row's content, so that a retried task sends each row where it went before."""
-    return F.hash(*(column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
+    return F.hash(*(part for field in rows.schema for part in _hashable_parts(column(field.name), field.dataType)))
+
+
+def _hashable_parts(value: Column, data_type: DataType) -> Iterator[Column]:
+    """All of a value but the maps in it, which Spark does not hash."""
+    if "map<" not in data_type.simpleString():
+        yield value
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _hashable_parts(value[field.name], field.dataType)
