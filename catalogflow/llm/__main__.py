@@ -16,6 +16,9 @@ JOBS = (
     jobs.source_mix,
     jobs.balanced_shards,
     jobs.packed_sequences,
+    jobs.deduplicated_lines,
+    jobs.conversation_prefixes,
+    jobs.whitened_embeddings,
 )
 
 

@@ -1,17 +1,20 @@
 """The corpus operators with their production settings, each as a job of (spark, data_dir).
 
-`data_dir` holds documents.parquet (doc_id, text, lang, source, n_chars), labels.parquet (doc_id, quality, toxic) and
-embeddings.parquet (vec_id, embedding).
+`data_dir` holds documents.parquet (doc_id, text, lang, source, n_chars), labels.parquet (doc_id, quality, toxic),
+embeddings.parquet (vec_id, embedding) and conversations.parquet (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogflow.functions.text import constant
+from catalogflow.llm.line_dedup import dedup_lines
 from catalogflow.llm.minhash import MinHash
 from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.near_duplicates import find_near_duplicates
 from catalogflow.llm.nearest_neighbours import build_index, search
 from catalogflow.llm.packing import cut_documents, pack_pieces
+from catalogflow.llm.prefix_trie import build_prefix_trie, with_ends_checksum
 from catalogflow.llm.quality_classifier import score_quality, train_quality
 from catalogflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from catalogflow.llm.samples import fold_of
@@ -20,6 +23,7 @@ from catalogflow.llm.secret_scan import scan_secrets, train_forest
 from catalogflow.llm.sharding import assign_shards
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from catalogflow.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from catalogflow.operators.balance import spread
 from catalogflow.sources.inputs import table_path
 from catalogflow.workspace import materialize
@@ -30,6 +34,8 @@ N_SHARDS = 40
 N_NEIGHBOURS = 20
 QUERY_EVERY = 20
 QUALITY_THRESHOLD = 0.3
+N_COMPONENTS = 32
+WHITENING_GRID = Grid(scale=64, offset=1_000_000)
 
 # Sources are weighted by the square root of their size, while languages and topics hold the shares that they have.
 MIX_TARGETS = {"source": 0.5, "lang": 1.0, "topic": 1.0}
@@ -131,6 +137,51 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pack_pieces(checked, SEQUENCE_LENGTH)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses to line dedup, with a checksum of the text that stays.
+
+    A line of 40 characters or more that five documents share stays only in the last of them.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return dedup_lines(docs, min_length=40, min_documents=5, keep="last").select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `prefix_report` of all conversations."""
+    return prefix_report(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, known by its depth and smallest conv_id, with its totals."""
+    return with_ends_checksum(build_prefix_trie(turns, conversations)).drop("node", "parent")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 32 whitened components, one to a row, with the share of the variance that each explains.
+
+    identity_error says how far their measured covariance is from the identity. `deviation` is null where it outgrows
+    64 bits, as it does with tens of millions of rows; wide_deviation holds it then too.
+    """
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    model = fit_whitening(vectors, N_COMPONENTS, WHITENING_GRID)
+    rows = whiten(vectors, model)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(constant(model.explained, "array<double>"), "index").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 def _toxicity_held_out() -> Column:
     return fold_of("doc_id", 3) == 1
 
