@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or find the files of an output."""
 
 import argparse
 import importlib
@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from catalogflow import plans, streaming
 from catalogflow.functions.html_tables import Selector
 from catalogflow.session import build_session
+from catalogflow.sources.manifests import current_folders
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of `plans` and `streaming` from (spark, data_dir) to a DataFrame."""
+    """Every job by name: the public functions of `plans` and `streaming` from a data_dir or path to a DataFrame."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+                takes_data = list(signature.parameters)[:2] in (["spark", "data_dir"], ["spark", "path"])
                 is_own = function.__module__ == found.name and not name.startswith("_")
                 if is_own and takes_data and signature.return_annotation is DataFrame:
                     jobs[name] = function
@@ -57,11 +58,16 @@ def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], argume
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs, metavar="JOB")
-    run.add_argument("data_dir", help="the folder of the input tables")
+    run.add_argument("data_dir", help="the folder of the input tables, or the path that the job takes instead")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="such as out_dir=/catalogue or month=202607")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+    where = commands.add_parser("where", help="name the folders that hold the current files of an output")
+    where.add_argument("output", help="such as /catalogue/labelled_csv/snapshot_month=202607")
     options = parser.parse_args(arguments)
 
+    if options.command == "where":
+        print(*current_folders(build_session(), options.output), sep="\n")
+        return
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:30}{job.__doc__.splitlines()[0]}")

@@ -1,14 +1,13 @@
 """The few file-system questions that the tables ask, answered by Hadoop so that any storage Spark can read works."""
 
+import os
 import uuid
-from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# Spark leaves this file in a folder once a write to it has been committed.
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop FileSystem and Path for a path."""
@@ -30,43 +29,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The name of one part file, if there is any. It is unique to the write that filled the folder."""
-    file_system, pattern = locate(spark, f"{folder}/part-*")
-    return next((status.getPath().getName() for status in file_system.globStatus(pattern) or ()), None)
-
-
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When writing the folder was completed, in epoch milliseconds. None if it is missing or half-written."""
-    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
-
-
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that the folder is complete, unless Spark has done so."""
-    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.createNewFile(marker)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill a new folder, and only then put that in the place of an earlier one.
+def create_exclusively(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all of its text at once, and say whether that worked or the path was taken.
 
-    If writing fails, the earlier folder is untouched. Otherwise it is kept in `_replaced` beside the new one, where
-    Spark's readers do not look.
+    Of several callers exactly one succeeds. S3 has a conditional upload for this, a local disk has hard links, and on
+    HDFS and the stores that behave like it a rename does not overwrite.
     """
-    file_system, target = locate(spark, folder)
-    if not file_system.exists(target):
-        write(folder)
-        mark_finished(spark, folder)
-        return
-    parent, stamp = file_system.makeQualified(target).getParent().toString(), uuid.uuid4().hex
-    staging, retired = f"{parent}/_staging-{stamp}", locate(spark, f"{parent}/_replaced/{target.getName()}-{stamp}")[1]
+    file_system, target = locate(spark, path)
+    if file_system.exists(target):
+        return False
+    scheme = file_system.getUri().getScheme()
     try:
-        write(staging)
-    except Exception:
-        file_system.delete(locate(spark, staging)[1], True)
-        raise
-    mark_finished(spark, staging)
-    file_system.mkdirs(retired.getParent())
-    if not (file_system.rename(target, retired) and file_system.rename(locate(spark, staging)[1], target)):
-        raise OSError(f"could not put {staging} in the place of {folder}")
+        if scheme == "s3a":
+            _write(file_system.createFile(target).must("fs.option.create.conditional.overwrite", True).build(), text)
+        else:
+            draft = locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")[1]
+            try:
+                _write(file_system.create(draft), text)
+                if scheme == "file":
+                    os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft, target)))
+                else:
+                    file_system.rename(draft, target)
+            finally:
+                file_system.delete(draft, False)
+    except (FileExistsError, Py4JJavaError):
+        if not file_system.exists(target):
+            raise
+    return read_text(spark, path) == text
+
+
+def _write(stream: JavaObject, text: str) -> None:
+    with closing(stream):
+        stream.write(text.encode())

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow import files
 from catalogflow.columns import MONTH, PROFILE_COLUMNS
 from catalogflow.functions.html_tables import Selector
 from catalogflow.functions.months import month_after, month_before
@@ -24,7 +23,8 @@ from catalogflow.plans.sheets import store_edited
 from catalogflow.session import concurrently
 from catalogflow.sources.catalogue_files import write_catalogue
 from catalogflow.sources.imports import catalogue_from_csv, sheets_from_files
-from catalogflow.sources.inputs import read_table, table_path
+from catalogflow.sources.inputs import DELIVERED, read_table, table_path
+from catalogflow.sources.manifests import Output, Part
 from catalogflow.workspace import materialize, output_folder
 
 
@@ -75,9 +75,8 @@ def curation_cycle(
     to a row's system, and is null for one that neither they nor the old table know.
     """
     out_dir, last_month = output_folder(spark, out_dir), month_before(month)
-    handed_out = f"{out_dir}/catalogue_csv/{last_month}"
     labelled = read_table(spark, data_dir, "labelled_catalogue", last_month)
-    write_catalogue(labelled, handed_out, last_month, order=["entry_id"])
+    handed_out = write_catalogue(labelled, f"{out_dir}/catalogue_csv/{last_month}", last_month, order=["entry_id"])
     if fault := sheets.sheet_rejects(sheets.sheet_records(sheets_from_files(spark, handed_out))).first():
         raise ValueError(f"{fault.file_name} in {handed_out} cannot be taken back: {fault.reason}")
     edited = store_edited(catalogue_from_csv(spark, handed_out, last_month), last_month, data_dir, out_dir)
@@ -92,7 +91,8 @@ def history_extension(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     `out_dir` gets ranking_rows.parquet and info_records.parquet in the layout of the input tables. If it has them
     already, or is `data_dir` itself, only the missing lists and records are appended, with ids after the greatest so
-    far. It returns all ranking rows, with their origin ('stored' or 'ingested') and their system's latest record_id.
+    far. Each table gains all of its new rows in one step. It returns all ranking rows, with their origin ('stored' or
+    'ingested') and their system's latest record_id.
     """
     out_dir = output_folder(spark, out_dir)
     stored = read_table(spark, data_dir, "ranking_rows")
@@ -116,17 +116,25 @@ def history_extension(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _extend(ingested: DataFrame, table: str, data_dir: str, out_dir: str, unit: str, order: list[str]) -> DataFrame:
-    """Number and store the rows whose month and `unit` the history lacks. A history's first column is its id."""
-    spark, path = ingested.sparkSession, table_path(out_dir, table)
-    in_place = out_dir == data_dir.rstrip("/") or files.finished_at(spark, path) is not None
-    history = read_table(spark, out_dir if in_place else data_dir, table)
-    id_column = history.columns[0]
-    last_id = history.agg(F.zeroifnull(F.max(id_column))).first()[0]
-    new = number_rows(materialize(without_partner(ingested, history, [MONTH, unit])), [], [MONTH, *order], id_column)
-    new = new.withColumn(id_column, F.col(id_column) + last_id).select(history.columns)
-    if in_place:
-        is_flat = any(name.endswith(".parquet") for name in files.child_names(spark, path))
-        new.write.partitionBy([] if is_flat else [MONTH]).mode("append").parquet(path)
-    else:
-        files.replace_folder(spark, path, history.union(new).write.partitionBy(MONTH).parquet)
-    return read_table(spark, out_dir, table)
+    """Number and store the rows whose month and `unit` the history lacks. A history's first column is its id.
+
+    If another writer extends the history meanwhile, those ids may be taken, so the work is done again on its version.
+    """
+    spark = ingested.sparkSession
+    output = Output(spark, table_path(out_dir, table))
+    while True:
+        version = max(output.versions(), default=0)
+        in_place = version > 0 or out_dir == data_dir.rstrip("/")
+        history = read_table(spark, out_dir if in_place else data_dir, table)
+        missing = materialize(without_partner(ingested, history, [MONTH, unit]))
+        if in_place and missing.isEmpty():
+            return history
+        id_column = history.columns[0]
+        last_id = history.agg(F.zeroifnull(F.max(id_column))).first()[0]
+        new = number_rows(missing, [], [MONTH, *order], id_column)
+        new = new.withColumn(id_column, F.col(id_column) + last_id).select(history.columns)
+        folder = output.write((new if in_place else history.union(new)).write.partitionBy(MONTH).parquet)
+        earlier = output.manifest(version).parts if version else [DELIVERED] if in_place else []
+        if output.claim(version + 1, [*earlier, Part("added", folder)]):
+            return read_table(spark, out_dir, table)
+        output.discard_own([folder])

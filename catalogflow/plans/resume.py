@@ -15,6 +15,7 @@ from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.systems import described_systems
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.session import concurrently
+from catalogflow.sources.fingerprints import fingerprint
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.quarantine import quarantine
 from catalogflow.sources.tables import MonthlyTable, VersionedTable
@@ -30,7 +31,8 @@ class InfoResume:
     """One month's ingest of the ranked systems that `stored`, the checkpoint, does not have yet.
 
     What is left to do follows from names and fetch ids, never from a position, so rejected pages, a changed batch
-    size and pages that arrive between two attempts cannot put it out of step.
+    size and pages that arrive between two attempts cannot put it out of step. Batches that were read with another
+    selector do not count.
     """
 
     def __init__(
@@ -52,11 +54,11 @@ class InfoResume:
         links = rankings.select(F.col("dbms").alias("system_name"), F.col("dbms_insitelink").alias("url"))
         self.missing_links = materialize(without_partner(links.dropna().distinct(), stored, ["system_name"]))
 
-    def run(self, batch_size: int = PAGES_PER_BATCH) -> DataFrame:
+    def run(self, batch_size: int = PAGES_PER_BATCH, made_from: str | None = None) -> DataFrame:
         """Work off all batches, then publish."""
         for batch in self.pending_batches(batch_size):
             self.save_batch(batch)
-        return self.publish()
+        return self.publish(made_from)
 
     def pending_batches(self, batch_size: int) -> Iterator[DataFrame]:
         """The missing systems' pages that no saved batch holds, parsed, at most `batch_size` fetches at a time.
@@ -67,8 +69,8 @@ class InfoResume:
             raise ValueError("batch_size must be at least 1")
         fetches = self.pages.select("fetch_id", "url").distinct()
         pending = with_partner(fetches, self.missing_links, ["url"]).drop("url")
-        if saved := self.progress.versions():
-            pending = without_partner(pending, self.progress.read(saved), ["fetch_id"])
+        if saved := self._saved_folders():
+            pending = without_partner(pending, self.progress.scan(saved), ["fetch_id"])
         pending = materialize(pending)
         for first, last in _id_ranges(pending, batch_size):
             pages, ids = (rows.where(F.col("fetch_id").between(first, last)) for rows in (self.pages, pending))
@@ -80,12 +82,12 @@ class InfoResume:
 
     def save_batch(self, parsed: DataFrame) -> None:
         """Keep one of the `pending_batches`."""
-        self.progress.publish(parsed)
+        self.progress.publish(parsed, made_from=fingerprint(self.selector))
 
-    def publish(self) -> DataFrame:
+    def publish(self, made_from: str | None = None) -> DataFrame:
         """Write the month's `info` and `info_quarantine` from the checkpoint and all saved batches."""
-        saved = self.progress.versions()
-        parsed = self.progress.read(saved) if saved else info_pages.parse_info_pages(self.pages.limit(0))
+        saved = self._saved_folders()
+        parsed = self.progress.scan(saved) if saved else info_pages.parse_info_pages(self.pages.limit(0))
         first_sightings = earliest_per_key(parsed, ["found_name", "url"], FETCH_ORDER, parsed.columns)
         found = info_pages.one_record_per_system(info_pages.accepted_fetches(self._check_names(first_sightings)))
         records = info_pages.append_records(
@@ -95,11 +97,15 @@ class InfoResume:
         rejects = info_pages.rejected_fetches(self._check_names(parsed.drop("attributes").distinct()))
         table, _ = concurrently(
             self.spark,
-            lambda: MonthlyTable(self.spark, f"{self.out_dir}/info").replace(records, [self.month]),
-            lambda: quarantine(rejects, f"{self.out_dir}/info_quarantine", [self.month]),
+            lambda: MonthlyTable(self.spark, f"{self.out_dir}/info").replace(records, [self.month], made_from),
+            lambda: quarantine(rejects, f"{self.out_dir}/info_quarantine", [self.month], made_from),
         )
         return table
 
+    def _saved_folders(self) -> list[str]:
+        batches = (part for manifest in self.progress.history() for part in manifest.parts)
+        return [part.folder for part in batches if part.made_from == fingerprint(self.selector)]
+
     def _check_names(self, parsed: DataFrame) -> DataFrame:
         """Here a page is right if it shows any missing system that links to it, whatever it was requested for."""
         expected = self.missing_links.selectExpr("system_name AS found_name", "url", "true AS expected")

@@ -1,10 +1,17 @@
-"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in one data folder."""
+"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in one data folder.
+
+A folder that a job has written or extended is read by its manifest.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS, MONTH
 from catalogflow.operators.balance import spread
+from catalogflow.sources.fingerprints import FILE_STATE, Source, fingerprint, rows_fingerprint
+from catalogflow.sources.manifests import Output, Part, month_as_text
 
 TAXONOMY_SCHEMA = "category_label string, category_name string, line_no bigint"
 _SYSTEM_PAGES_SCHEMA = (
@@ -38,6 +45,10 @@ SCHEMAS = {
 }
 
 
+# In the manifest of an extended table, this part stands for the files that were simply put into its folder.
+DELIVERED = Part("delivered", "")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{table}.parquet"
@@ -45,15 +56,19 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str, month: str | None = None) -> DataFrame:
     """An input table, or one month of it."""
-    schema = SCHEMAS[table]
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(table_path(data_dir, table))
-    if schema:
-        # Spark would put the month of a partitioned table last.
-        rows = rows.selectExpr(*(field.split()[0] for field in schema.split(",")))
-    elif dict(rows.dtypes).get(MONTH) == "int":
-        # Spark takes the folder names of a table partitioned by month for numbers.
-        rows = rows.withColumn(MONTH, F.col(MONTH).cast("string"))
-    return rows if month is None else rows.where(F.col(MONTH) == month)
+    rows = reduce(DataFrame.unionByName, _scans(spark, data_dir, table, month))
+    # Spark would put the month of a partitioned table last.
+    return rows.selectExpr(*(field.split()[0] for field in SCHEMAS[table].split(","))) if SCHEMAS[table] else rows
+
+
+def table_source(spark: SparkSession, data_dir: str, table: str, month: str) -> Source:
+    """One month of an input table. Its fingerprint covers only the files that hold rows of that month."""
+
+    def identify() -> str:
+        states = (scan.select(*FILE_STATE) for scan in _scans(spark, data_dir, table, month))
+        return fingerprint(month, rows_fingerprint(reduce(DataFrame.union, states)))
+
+    return Source(lambda: read_table(spark, data_dir, table, month), identify)
 
 
 def read_pages(spark: SparkSession, data_dir: str, kind: str, month: str | None = None) -> DataFrame:
@@ -65,12 +80,25 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     """An input table as a stream of the files that arrive in it, a bounded number per batch.
 
     Spark would fix a table's partitioning when the stream starts, perhaps before its first file. So the month is taken
-    from each file, or else from the folder that it lies in.
+    from each file, or else from the folder that it lies in. What jobs have added by a manifest is found
+    when the stream starts.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
     )
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    rows = reader.parquet(table_path(data_dir, "{" + table + "}"))
+    parts = Output(spark, table_path(data_dir, table)).parts() or [DELIVERED]
+    names = (f"{table}.parquet/{part.folder}".rstrip("/") for part in parts)
+    rows = reader.parquet(f"{data_dir}/{{{','.join(names)}}}")
     folder_month = F.regexp_extract("_metadata.file_path", f".*/{MONTH}=([0-9]+)/", 1)
     return rows.withColumn(MONTH, F.coalesce(MONTH, folder_month))
+
+
+def _scans(spark: SparkSession, data_dir: str, table: str, month: str | None) -> list[DataFrame]:
+    output, schema = Output(spark, table_path(data_dir, table)), SCHEMAS[table]
+    parts, scans = output.parts() or [DELIVERED], []
+    if DELIVERED in parts:
+        scans.append(month_as_text((spark.read.schema(schema) if schema else spark.read).parquet(output.path)))
+    if written := [part.folder for part in parts if part != DELIVERED]:
+        scans.append(output.scan(written, schema))
+    return [scan if month is None else scan.where(F.col(MONTH) == month) for scan in scans]

@@ -10,10 +10,14 @@ from catalogflow.sources.tables import MonthlyTable, write_table
 log = logging.getLogger(__name__)
 
 
-def quarantine(findings: DataFrame, path: str, months: Sequence[str] | None = None) -> DataFrame:
+def quarantine(
+    findings: DataFrame, path: str, months: Sequence[str] | None = None, made_from: str | None = None
+) -> DataFrame:
     """Store rows that carry a `reason`, by month if `months` are given, and warn once for each of the few reasons."""
-    spark = findings.sparkSession
-    stored = write_table(findings, path) if months is None else MonthlyTable(spark, path).replace(findings, months)
+    if months is None:
+        stored = write_table(findings, path)
+    else:
+        stored = MonthlyTable(findings.sparkSession, path).replace(findings, months, made_from)
     for reason, count in sorted(stored.groupBy("reason").count().collect()):
         log.warning("%s: %d, listed in %s", reason, count, path)
     return stored

@@ -1,139 +1,79 @@
-"""Layouts for Parquet outputs, all safe to rerun: a single folder, one folder per month, or one per version."""
+"""Layouts for Parquet outputs: rebuilt as a whole, replaced month by month, or kept as numbered versions.
 
-from collections.abc import Container, Sequence
+All change by one manifest, so after a stop at any point a reader sees the whole old table or the whole new one, and a
+job may read the table that it is replacing.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from catalogflow import files
-from catalogflow.columns import MONTH
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-class MissingOutputError(RuntimeError):
-    """A stored output was asked for that has not been written, or not to its end."""
+from catalogflow import files
+from catalogflow.columns import MONTH, column
+from catalogflow.sources.manifests import WHOLE, MissingOutputError, Output, Part, replace_output
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table that is always rebuilt as a whole, and return it as stored."""
-    files.replace_folder(rows.sparkSession, path, rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-class MonthlyTable:
-    """A table partitioned by snapshot_month. A month is replaced only once its new rows are written whole."""
+    folder = replace_output(rows.sparkSession, path, rows.write.partitionBy(list(partition_by)).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(column, rows.columns))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
 
-    def folder(self, month: str) -> str:
-        """Where a month's files lie."""
-        return f"{self.path}/{MONTH}={month}"
-
-    def finished_at(self, month: str) -> int | None:
-        """When the month was completed; None if it is missing or half-written."""
-        return files.finished_at(self.spark, self.folder(month))
+class MonthlyTable(Output):
+    """A table with a part for each snapshot_month. Writers of different months do not disturb each other."""
 
     def months(self) -> list[str]:
         """The finished months, ascending."""
-        names = files.child_names(self.spark, self.path)
-        found = [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(f"{MONTH}=")]
-        return [month for month in found if self.finished_at(month) is not None]
+        return sorted(part.name for part in self.parts())
 
-    def replace(self, rows: DataFrame, months: Sequence[str]) -> DataFrame:
-        """Make `rows`, which lie in `months`, the content of those months, and return them as stored.
+    def replace(self, rows: DataFrame, months: Sequence[str], made_from: str | None = None) -> DataFrame:
+        """Make `rows`, which lie in `months`, the content of all those months at once, and return them as stored.
 
         A listed month without rows becomes empty, so nothing of an earlier run is left in it.
         """
         if not months:
             return rows.limit(0)
-        if len(months) == 1:
-            self._write_folder(rows, months[0])
-        else:
-            self._write_partitions(rows, months)
-        return self._scan(months, rows.schema).to(rows.schema.toNullable())
+
+        def write(folder: str) -> None:
+            if len(months) == 1:
+                rows.drop(MONTH).write.parquet(f"{folder}/{MONTH}={months[0]}")
+                return
+            rows.write.partitionBy(MONTH).parquet(folder)
+            for name in {f"{MONTH}={month}" for month in months} - set(files.child_names(self.spark, folder)):
+                rows.drop(MONTH).limit(0).write.parquet(f"{folder}/{name}")
+
+        written = self.write(write)
+        new = [Part(month, f"{written}/{MONTH}={month}", made_from) for month in months]
+        self.commit(lambda parts: sorted([*(part for part in parts if part.name not in months), *new]))
+        return self.scan((part.folder for part in new), rows.schema).to(rows.schema.toNullable())
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The given months, all of which must be finished; by default every finished month."""
-        months = self.months() if months is None else months
-        unfinished = [month for month in months if self.finished_at(month) is None]
+        folders = {part.name: part.folder for part in self.parts()}
+        months = list(folders) if months is None else months
+        unfinished = [month for month in months if month not in folders]
         if unfinished or not months:
             raise MissingOutputError(f"{self.path} has no finished output for {', '.join(unfinished) or 'any month'}")
-        return self._scan(months).withColumn(MONTH, F.col(MONTH).cast("string"))
-
-    def _write_folder(self, rows: DataFrame, month: str) -> None:
-        files.replace_folder(self.spark, self.folder(month), rows.drop(MONTH).write.parquet)
+        return self.scan(folders[month] for month in months)
 
-    def _write_partitions(self, rows: DataFrame, months: Sequence[str]) -> None:
-        before = {month: files.first_data_file(self.spark, self.folder(month)) for month in months}
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.path)
-        for month in sorted(months):
-            # Spark has swapped in new files for each month that has rows, but marks none of them as finished.
-            if files.first_data_file(self.spark, self.folder(month)) != before[month]:
-                files.mark_finished(self.spark, self.folder(month))
-            else:
-                self._write_folder(rows.limit(0), month)
 
-    def _scan(self, months: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*map(self.folder, months))
+class VersionedTable(Output):
+    """A table whose every write is a numbered version of its own."""
 
+    def publish(self, rows: DataFrame, name: str = WHOLE, made_from: str | None = None) -> DataFrame:
+        """Write the next version and return it as stored. Writers at the same time get one whole version each."""
+        folder = self.write(rows.write.parquet)
+        self.commit(lambda _: [Part(name, folder, made_from)])
+        return self.scan([folder], rows.schema)
 
-class VersionedTable:
-    """A table whose every write is a new, numbered version.
-
-    Readers only see finished versions and none of those is ever changed, so a write that fails leaves the previous
-    version current, and a job may read the table that it is replacing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._written: set[int] = set()
-
-    def folder(self, version: int) -> str:
-        """Where a version's files lie."""
-        return f"{self.path}/v{version:08d}"
-
-    def is_finished(self, version: int) -> bool:
-        """Whether the version has been written to its end."""
-        return files.finished_at(self.spark, self.folder(version)) is not None
-
-    def versions(self, after: int = -1) -> list[int]:
-        """The finished versions, ascending."""
-        return [version for version in self._started() if version > after and self.is_finished(version)]
-
-    def current_version(self) -> int | None:
-        """The newest finished version, if there is one."""
-        return next(filter(self.is_finished, reversed(self._started())), None)
-
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write the next version and return it as stored.
-
-        With a `version` number the write is repeatable: if that version is finished already, it stays as it is.
-        """
-        if version is None:
-            version = max(self._started(), default=0) + 1
-        if not self.is_finished(version):
-            files.replace_folder(self.spark, self.folder(version), rows.write.parquet)
-            self._written.add(version)
-        return self.spark.read.schema(rows.schema).parquet(self.folder(version))
+    def publish_once(self, rows: DataFrame, version: int) -> None:
+        """Write this version, unless it is finished already."""
+        if not self.has_version(version):
+            folder = self.write(rows.write.parquet)
+            if not self.claim(version, [Part(WHOLE, folder)]):
+                self.discard_own([folder])
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions together; by default those of the newest."""
-        versions = [self.current_version()] if versions is None else versions
-        if not versions or None in versions:
-            raise MissingOutputError(f"{self.path} has no finished version")
-        return self.spark.read.parquet(*map(self.folder, versions))
-
-    def discard_own(self, superseded: Container[int]) -> None:
-        """Remove those of these versions that this very object wrote. What earlier runs wrote is never removed."""
-        for version in [version for version in self._written if version in superseded]:
-            file_system, location = files.locate(self.spark, self.folder(version))
-            file_system.delete(location, True)
-            self._written.remove(version)
-
-    def _started(self) -> list[int]:
-        names = files.child_names(self.spark, self.path)
-        return [int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit()]
+        manifests = [self.manifest()] if versions is None else map(self.manifest, versions)
+        return self.scan(part.folder for manifest in manifests for part in manifest.parts)

@@ -1,6 +1,7 @@
 """Comparing a job's result with expected rows or with DuckDB, ignoring row order."""
 
 import csv
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -49,10 +50,16 @@ def assert_matches_sql(result, sql, data_dir):
     assert_rows(result, rows)
 
 
-def csv_lines(folder):
+def csv_files(export):
+    """The files that the newest manifest of a CSV export names, found without Spark."""
+    (part,) = json.loads(max(Path(export).glob("_manifests/*.json")).read_text())["parts"]
+    return sorted(Path(export, part["folder"]).glob("*.csv"))
+
+
+def csv_lines(export):
     """The lines of a CSV export as dicts, in the order of its files."""
     lines = []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in csv_files(export):
         with part.open(encoding="utf-8", newline="") as file:
             lines += csv.DictReader(file)
     return lines

@@ -11,9 +11,10 @@ from catalogflow.plans import cycles, refresh, sheets
 from catalogflow.plans.history import listing_spells
 from catalogflow.plans.monthly import monthly_run
 from catalogflow.sources.inputs import read_table
+from catalogflow.sources.manifests import read_output
 from tests.support import naive_pages
 from tests.support.awkward_tables import PADDING
-from tests.support.compare import assert_rows, csv_lines, rows_of
+from tests.support.compare import assert_rows, csv_files, csv_lines, rows_of
 from tests.support.tables import deliver, load, write_tables
 
 NOON = datetime(2026, 7, 1, 12, tzinfo=UTC)
@@ -105,7 +106,7 @@ def test_a_monthly_run_takes_the_settings_of_every_stage(spark, tmp_path, out_di
         add_flags=False,
     )
     assert_rows(table.select("dbms", "open_source_license", "developer", "flags"), [("A", "FREE", None, [])])
-    assert spark.read.parquet(f"{out_dir}/joined").first().website == "a.example"
+    assert read_output(spark, f"{out_dir}/joined").first().website == "a.example"
 
 
 def test_an_edited_export_goes_through_the_upsert_into_the_next_month(spark, tmp_path, out_dir):
@@ -113,7 +114,7 @@ def test_an_edited_export_goes_through_the_upsert_into_the_next_month(spark, tmp
     old = [labelled(1, "Uni,Verse", has_company="Y", repo_name="first-name")]
     data_dir = write_tables(tmp_path / "data", ranking_rows=rankings, labelled_catalogue=old)
     refresh.refresh_catalogue(spark, data_dir, out_dir)
-    (export,) = tmp_path.glob("out/labelled_csv/snapshot_month=202606/*.csv")
+    (export,) = csv_files(f"{out_dir}/labelled_csv/snapshot_month=202606")
     deliver(data_dir, "label_sheets", [sheet(1, 9, export.read_text().replace("first-name", "second-name"))])
     sheets.sheet_upsert(spark, data_dir, out_dir)
     july = refresh.refresh_catalogue(spark, data_dir, out_dir, month="202607")

@@ -1,14 +1,17 @@
 """What holds for all jobs alike, and the command line that runs them."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 from catalogflow import cli
-from catalogflow.sources.tables import MissingOutputError
+from catalogflow.sources.csv_files import write_csv
+from catalogflow.sources.manifests import MissingOutputError
 from tests.support.tables import write_tables
 
 JOBS = cli.all_jobs()
+TABLE_JOBS = [name for name, job in JOBS.items() if "data_dir" in inspect.signature(job).parameters]
 
 # These have a row for each known attribute or compared column, whatever the data.
 FIXED_ROWS = {"attribute_discovery": 35, "refresh_conflict_summary": 14}
@@ -19,7 +22,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", TABLE_JOBS)
 def test_a_job_copes_with_empty_tables(spark, empty_dir, name):
     if name == "monthly_run_restart":
         with pytest.raises(MissingOutputError, match="stage ranking is skipped"):
@@ -45,3 +48,10 @@ def test_the_command_line_refuses_an_unknown_setting(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "top_movers", "somewhere", "colour=red"])
     assert "no setting 'colour'; it has places" in capsys.readouterr().err
+
+
+def test_the_command_line_finds_the_current_files_of_an_output(spark, out_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    *_, newest = (write_csv(spark.range(count), out_dir, order=["id"]) for count in (1, 2))
+    cli.main(["where", out_dir])
+    assert capsys.readouterr().out.splitlines() == [newest]

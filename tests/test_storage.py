@@ -10,6 +10,7 @@ from catalogflow.operators.balance import fits_broadcast
 from catalogflow.plans import curation, enrichment, history, history_sql, merges
 from catalogflow.sources.csv_files import read_csv, write_csv
 from catalogflow.sources.inputs import read_table
+from catalogflow.sources.manifests import read_output
 from catalogflow.sources.tables import MonthlyTable, write_table
 from catalogflow.workspace import materialize, scratch_scope, shared_folder
 from tests.support.compare import assert_matches_sql
@@ -34,14 +35,14 @@ def test_the_table_is_complete_and_a_rerun_does_not_double_it(
 ):
     count = job(spark, tiny_dir, out_dir).count()
     job(spark, tiny_dir, out_dir)
-    written = spark.read.parquet(f"{out_dir}/{table}")
+    written = read_output(spark, f"{out_dir}/{table}")
     assert (written.columns[0], written.count()) == (first, count)
     assert set(also_written) <= set(written.columns)
 
 
 def test_the_remains_of_a_crashed_write_never_become_a_finished_month(spark, out_dir):
     table = MonthlyTable(spark, out_dir)
-    half_written = Path(table.folder("202602"))
+    half_written = Path(out_dir, "_writes", "_write=crashed", "snapshot_month=202602")
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("made-up remains of a crashed write")
     assert table.months() == []
@@ -86,9 +87,9 @@ def test_without_a_checkpoint_folder_the_warehouse_is_shared():
 def test_a_failed_rewrite_leaves_the_earlier_output_readable(spark, out_dir):
     months = MonthlyTable(spark, f"{out_dir}/monthly")
     outputs = [
-        (lambda rows: months.replace(rows, ["202601"]), lambda: spark.read.parquet(months.path)),
+        (lambda rows: months.replace(rows, ["202601"]), lambda: read_output(spark, months.path)),
         (lambda rows: months.replace(rows, ["202601", "202602"]), months.read),
-        (lambda rows: write_table(rows, f"{out_dir}/whole"), lambda: spark.read.parquet(f"{out_dir}/whole")),
+        (lambda rows: write_table(rows, f"{out_dir}/whole"), lambda: read_output(spark, f"{out_dir}/whole")),
         (lambda rows: write_csv(rows, f"{out_dir}/csv", order=["id"]), lambda: read_csv(spark, f"{out_dir}/csv")),
     ]
 

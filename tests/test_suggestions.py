@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.columns import FEATURE_COLUMNS
 from catalogflow.plans.suggestions import feature_clusters, suggest_category, suggest_repo_flag
+from catalogflow.sources.manifests import read_output
 from tests.support.compare import assert_rows
 from tests.support.tables import load, write_tables
 
@@ -39,7 +40,7 @@ def test_held_out_accuracy_beats_guessing_the_commonest_label(spark, sample_dir,
     accuracy = sum(row.suggestion == row.known_label for row in labelled) / len(labelled)
     commonest = max(Counter(row.known_label for row in labelled).values()) / len(labelled)
     assert accuracy >= commonest + margin
-    assert_rows(spark.read.parquet(f"{out_dir}/{folder}/accuracy"), [(len(labelled), accuracy, commonest)])
+    assert_rows(read_output(spark, f"{out_dir}/{folder}/accuracy"), [(len(labelled), accuracy, commonest)])
 
     later = spark.sql("SELECT array('data', 'license=commercial') AS terms")
     assert PipelineModel.load(f"{out_dir}/{folder}/model").transform(later).first().suggestion in valid
@@ -110,7 +111,7 @@ def test_clusters_are_more_uniform_than_the_whole(spark, sample_dir, out_dir):
     cost = sum(map(disagreeing_cells, members.values()))
     assert cost <= 0.85 * disagreeing_cells(everyone)
 
-    profiles = spark.read.parquet(f"{out_dir}/cluster_profiles").collect()
+    profiles = read_output(spark, f"{out_dir}/cluster_profiles").collect()
     sizes = {(cluster, len(group)) for cluster, group in members.items()}
     assert {(row.cluster_no, row.cluster_size) for row in profiles} == sizes
     assert sum(row.cluster_size - row.systems_with_it for row in profiles) == cost
