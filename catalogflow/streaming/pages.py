@@ -1,11 +1,13 @@
 """Streaming jobs on fetched pages. None has a watermark, because a fetch counts however late it is delivered.
 
-Each job has a `read_` function that returns its current table, also while the stream is running elsewhere.
+Each job has a `read_` function that returns its current table, also while the stream is running elsewhere. A table's
+number of `buckets` is fixed by the first run: see `BucketedTable`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogflow.columns import MONTH
 from catalogflow.functions.fetches import USABLE, fetch_verdict
 from catalogflow.functions.html_tables import Selector
 from catalogflow.operators import info_pages, ranking_pages
@@ -15,12 +17,12 @@ from catalogflow.session import concurrently
 from catalogflow.sources.inputs import stream_table
 from catalogflow.sources.tables import VersionedTable
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import UpsertTable
+from catalogflow.streaming.tables import BucketedTable
 from catalogflow.workspace import materialize, output_folder
 
 
-def _info_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/info_stream", info_pages.one_record_per_system)
+def _info_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/info_stream", [MONTH, "system_name"], info_pages.one_record_per_system)
 
 
 def read_streamed_info(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -35,6 +37,7 @@ def stream_info_ingest(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    buckets: int | None = None,
     selector: Selector = info_pages.INFO_TABLE_CLASS,
 ) -> DataFrame:
     """Ingest system pages as they arrive, keeping the earliest accepted record per system and month across restarts.
@@ -52,18 +55,18 @@ def stream_info_ingest(
         parsed = materialize(info_pages.parse_info_pages(spread(pages), selector))
         concurrently(
             spark,
-            lambda: table.upsert(records(parsed), batch_id),
-            lambda: rejects.publish(info_pages.rejected_fetches(parsed), batch_id),
+            lambda: table.add(records(parsed), batch_id),
+            lambda: rejects.publish_once(info_pages.rejected_fetches(parsed), batch_id),
         )
 
     arriving = stream_table(spark, data_dir, "info_pages", files_per_batch)
-    table.create(records(info_pages.parse_info_pages(arriving)).schema)
+    table.create(records(info_pages.parse_info_pages(arriving)).schema, buckets)
     run_stream(arriving, table.path, ingest, poll_every=poll_every)
     return read_streamed_info(spark, out_dir).select(*INFO_SUMMARY)
 
 
-def _page_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/ranking_stream", ranking_pages.current_pages)
+def _page_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/ranking_stream", [MONTH, "url"], ranking_pages.current_pages)
 
 
 def read_streamed_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,6 +81,7 @@ def stream_ranking_ingest(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    buckets: int | None = None,
     selector: Selector = ranking_pages.RANKING_TABLE_CLASS,
 ) -> DataFrame:
     """Keep the ranking table current as pages arrive, a newer good fetch replacing all of its page's rows.
@@ -93,21 +97,21 @@ def stream_ranking_ingest(
         parsed = materialize(ranking_pages.parse_ranking_pages(spread(pages), selector))
         concurrently(
             spark,
-            lambda: table.upsert(ranking_pages.current_pages(parsed), batch_id),
-            lambda: findings.publish(ranking_pages.page_findings(parsed), batch_id),
+            lambda: table.add(ranking_pages.current_pages(parsed), batch_id),
+            lambda: findings.publish_once(ranking_pages.page_findings(parsed), batch_id),
         )
 
     arriving = stream_table(spark, data_dir, "ranking_pages", files_per_batch)
-    table.create(ranking_pages.current_pages(ranking_pages.parse_ranking_pages(arriving)).schema)
+    table.create(ranking_pages.current_pages(ranking_pages.parse_ranking_pages(arriving)).schema, buckets)
     run_stream(arriving, table.path, ingest, poll_every=poll_every)
     return read_streamed_rankings(spark, out_dir).select(*RANKING_SUMMARY)
 
 
-def _health_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+def _health_table(spark: SparkSession, out_dir: str) -> BucketedTable:
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("hour_start").sum().toDF(*counts.columns)
 
-    return UpsertTable(spark, f"{out_dir}/fetch_health", add_up)
+    return BucketedTable(spark, f"{out_dir}/fetch_health", ["hour_start"], add_up)
 
 
 def read_fetch_health(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -149,9 +153,9 @@ def stream_fetch_health(
         return new.groupBy(hour_start).agg(*(counter.alias(name) for name, counter in counters.items()))
 
     def count(new: DataFrame, batch_id: int) -> None:
-        table.upsert(hours(new), batch_id)
+        table.add(hours(new), batch_id)
 
-    table.create(hours(fetches).schema)
+    table.create(hours(fetches).schema, buckets=1)
     new_fetches = fetches.where(F.col("first_seen") == batch_time)
     run_stream(new_fetches, table.path, count, output_mode="update", poll_every=poll_every)
     return read_fetch_health(spark, out_dir)

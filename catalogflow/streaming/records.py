@@ -1,6 +1,7 @@
 """Streaming jobs on ranking rows and info records. None has a watermark, because rows may be stored months late.
 
-Each job has a `read_` function that returns its current table, also while the stream is running elsewhere.
+Each job has a `read_` function that returns its current table, also while the stream is running elsewhere. A table's
+number of `buckets` is fixed by the first run: see `BucketedTable`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,13 @@ from catalogflow.operators.small import months_in
 from catalogflow.operators.systems import current_labels
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table, stream_table
-from catalogflow.streaming.logs import BatchLog
 from catalogflow.streaming.runner import FILES_PER_BATCH, run_stream
-from catalogflow.streaming.upserts import AppendTable, UpsertTable, greatest_wins
+from catalogflow.streaming.tables import AppendTable, BucketedTable, greatest_wins
 from catalogflow.workspace import materialize, output_folder
 
 
-def _catalogue_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/current_catalogue", greatest_wins("dbms", "batch_id"))
+def _catalogue_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/current_catalogue", ["dbms"], greatest_wins("dbms", "batch_id"))
 
 
 def read_current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -37,6 +37,7 @@ def stream_current_catalogue(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert arriving ranking rows into a current catalogue that takes new scores and keeps manual labels.
 
@@ -52,13 +53,13 @@ def stream_current_catalogue(
         return changed.join(labels, "dbms", "left").withColumn("batch_id", F.lit(batch_id))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(with_labels(changed, batch_id), batch_id)
+        table.add(with_labels(changed, batch_id), batch_id)
 
     rankings = by_name_key(stream_table(spark, data_dir, "ranking_rows", files_per_batch))
     systems = latest_per_key(
         rankings, ["dbms"], [MONTH, "row_id"], [MONTH, "score", "overall_rank"], first_month=F.min(MONTH)
     ).select("dbms", "first_month", F.col(MONTH).alias("last_month"), "score", "overall_rank")
-    table.create(with_labels(systems, 0).schema)
+    table.create(with_labels(systems, 0).schema, buckets)
     run_stream(systems, table.path, upsert, output_mode="update", poll_every=poll_every)
     return read_current_catalogue(spark, out_dir)
 
@@ -79,16 +80,17 @@ def stream_ranking_info_join(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Pair ranking rows with their info records while both are still arriving, each pair exactly once.
 
     Without a watermark, a stream-stream join would hold both tables in its state for ever, and a hot name in one
-    partition of it. So what has arrived is kept in two logs, and each batch is joined to the months that it touches.
+    partition of it. So what has arrived is kept in two tables, of which a batch reads only its buckets and months.
     """
     out_dir = output_folder(spark, out_dir)
     pairs = _pair_table(spark, out_dir)
     keys, facts = [MONTH, "dbms"], ["developer", "license", "current_release"]
-    ranking_log, info_log = (BatchLog(spark, f"{pairs.path}/{side}_seen", keys) for side in ("rankings", "info"))
+    ranking_log, info_log = (BucketedTable(spark, f"{pairs.path}/{side}_seen", keys) for side in ("rankings", "info"))
     rankings = stream_table(spark, data_dir, "ranking_rows", files_per_batch).select(
         *keys, "row_id", "score", F.col("crawled_at").alias("ranked_at")
     )
@@ -96,7 +98,8 @@ def stream_ranking_info_join(
         MONTH, F.col("system_name").alias("dbms"), "record_id", *facts, "crawled_at"
     )
 
-    def partners(new: DataFrame, seen: DataFrame) -> DataFrame:
+    def partners(new: DataFrame, log: BucketedTable, before_batch: int) -> DataFrame:
+        seen = log.read(before_batch=before_batch, near=new)
         return balanced_join(seen.where(F.col(MONTH).isin(months_in(new))), new, keys, "inner")
 
     def finished(joined: DataFrame) -> DataFrame:
@@ -106,22 +109,24 @@ def stream_ranking_info_join(
     def join_batch(arrivals: DataFrame, batch_id: int) -> None:
         new_rankings, new_info = concurrently(
             spark,
-            lambda: ranking_log.append(arrivals.select(rankings.columns).dropna(subset=["row_id", "dbms"]), batch_id),
-            lambda: info_log.append(arrivals.select(info.columns).dropna(subset="record_id"), batch_id),
+            lambda: ranking_log.add(arrivals.select(rankings.columns).dropna(subset=["row_id", "dbms"]), batch_id),
+            lambda: info_log.add(arrivals.select(info.columns).dropna(subset="record_id"), batch_id),
         )
         # A pair is completed by whichever half comes later; if they come together, by the info record.
-        completed = partners(new_info, ranking_log.before(batch_id).union(new_rankings))
+        completed = partners(new_info, ranking_log, batch_id + 1)
         if batch_id:
-            completed = completed.unionByName(partners(new_rankings, info_log.before(batch_id)))
-        pairs.batches.publish(finished(completed), batch_id)
+            completed = completed.unionByName(partners(new_rankings, info_log, batch_id))
+        pairs.batches.publish_once(finished(completed), batch_id)
 
+    ranking_log.create(rankings.schema, buckets)
+    info_log.create(info.schema, buckets)
     pairs.create(finished(rankings.join(info, keys)).schema)
     run_stream(rankings.unionByName(info, allowMissingColumns=True), pairs.path, join_batch, poll_every=poll_every)
     return read_ranking_info_pairs(spark, out_dir)
 
 
-def _change_table(spark: SparkSession, out_dir: str) -> UpsertTable:
-    return UpsertTable(spark, f"{out_dir}/license_changes", greatest_wins("record_id", "batch_id"))
+def _change_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/license_changes", ["system_name"], greatest_wins("record_id", "batch_id"))
 
 
 def read_license_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -137,31 +142,33 @@ def stream_license_changes(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep a running list of licence changes as info records arrive.
 
     A late record takes its proper place in its system's history, which can add, alter or withdraw a change that was
-    reported before. Each batch revisits only its own systems, and writes only new changes and the older records
-    whose predecessor is new.
+    reported before. Each batch reads only the buckets of its own systems, and writes only new changes and the older
+    records whose predecessor is new.
     """
     out_dir = output_folder(spark, out_dir)
     table = _change_table(spark, out_dir)
-    code_log = BatchLog(spark, f"{table.path}/codes_seen", ["system_name"])
+    code_log = BucketedTable(spark, f"{table.path}/codes_seen", ["system_name"])
 
     def revise(records: DataFrame, batch_id: int) -> None:
-        history = new = code_log.append(records.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        history = new = code_log.add(records.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if batch_id:
-            history = new.union(with_partner(code_log.before(batch_id), new, ["system_name"]))
+            history = new.union(with_partner(code_log.read(before_batch=batch_id, near=new), new, ["system_name"]))
         steps = row_before(history, ["system_name"], ["changed_at", "record_id"], ["new_code", "batch_id"], "previous")
         is_new, follows_new = F.col("batch_id") == batch_id, F.col("previous.batch_id") == batch_id
         worth_writing = F.when(is_new, F.col("old_code") != F.col("new_code")).otherwise(follows_new)
         revised = steps.withColumn("old_code", F.col("previous.new_code")).where(worth_writing)
-        table.upsert(revised.drop("previous").withColumn("batch_id", F.lit(batch_id)), batch_id)
+        table.add(revised.drop("previous").withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     licensed = stream_table(spark, data_dir, "info_records", files_per_batch).dropna(subset="license")
     codes = licensed.select(
         "record_id", "system_name", F.col("crawled_at").alias("changed_at"), license_code("license").alias("new_code")
     )
-    table.create(codes.selectExpr("*", "0 AS batch_id", "new_code AS old_code").schema)
+    code_log.create(codes.selectExpr("*", "0 AS batch_id").schema, buckets)
+    table.create(codes.selectExpr("*", "0 AS batch_id", "new_code AS old_code").schema, buckets)
     run_stream(codes, table.path, revise, poll_every=poll_every)
     return read_license_changes(spark, out_dir)
