@@ -1,13 +1,14 @@
-"""Cutting a whole CSV file, held in one cell, into records and fields.
+"""CSV text in a cell: cutting a whole file into records and fields, and telling how a line or record is quoted.
 
-Spark's from_csv reads one record against a fixed schema, whereas these files differ in their columns and must be
-checked for ragged records. All quantifiers are possessive, so matching never backtracks or recurses on long files.
+A field is quoted only if it begins with a quote, so the one in `5" nail` is an ordinary character. All quantifiers are
+possessive, so matching never backtracks or recurses on long texts.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -19,10 +20,35 @@ def csv_records(text: Column | str) -> Column:
 
 
 def csv_fields(record: Column | str) -> Column:
-    """The fields of one record, unquoted and otherwise exactly as typed."""
+    """The fields of one record, however many, unquoted and otherwise exactly as typed."""
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
+def field_count(record: Column, separator: str) -> Column:
+    """How many fields a record has, empty ones included."""
+    between = _literal(separator)
+    return F.regexp_count(F.concat(record, F.lit(separator)), F.lit(f"(?:{_QUOTED})?+[^{between}]*+{between}"))
+
+
+def ends_in_quotes(line: Column, separator: str, *, starts_in_quotes: bool) -> Column:
+    """Whether a line ends inside a quoted field, so that its record goes on in the next."""
+    between = _literal(separator)
+    left_open = rf'\A(?:(?:{_QUOTED}|(?!"))[^{between}]*+{between})*+{_OPENED}\z'
+    from_field_start = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), from_field_start.rlike(left_open)).otherwise(starts_in_quotes)
+
+
+def has_runaway_quote(record: Column, separator: str) -> Column:
+    """Whether a quote was left open and has swallowed a separator or line break, up to one that opens a later field."""
+    between = _literal(separator)
+    field = rf'(?:{_QUOTED}(?={between}|\z)|(?:"(?:[^"\n{between}]++|"")*+"|(?!"))[^{between}]*+)'
+    return record.contains('"') & ~record.rlike(rf"\A(?:{field}{between})*+{field}\z")
+
+
+def _literal(separator: str) -> str:
+    return rf"\x{{{ord(separator):x}}}"
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")

@@ -42,6 +42,14 @@ def stamped_headings(month: str) -> dict[str, str]:
     return {name: prefix + stamp_of(month) for name, prefix in STAMPED_PREFIXES.items()}
 
 
+def read_stamped(heading: str) -> tuple[str, str] | None:
+    """The column and month of one of the `stamped_headings`; None for any other heading."""
+    for name, prefix in STAMPED_PREFIXES.items():
+        if stamp := re.fullmatch(rf"{prefix}({'|'.join(MONTH_NAMES)})-([0-9]{{4}})", heading.strip()):
+            return name, f"{stamp[2]}{MONTH_NAMES.index(stamp[1]) + 1:02d}"
+    return None
+
+
 def month_index(month: Column | str) -> Column:
     """`month_number` of a column: neighbouring months differ by one, also across year ends."""
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int") - 1

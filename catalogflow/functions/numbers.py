@@ -32,6 +32,17 @@ def exact_integer(text: Column | str) -> Column:
     return _captured(trim(text), r"([+-]?[0-9]++)(?:\.0*+)?").try_cast("bigint")
 
 
+def finite_number(text: Column | str) -> Column:
+    """The decimal number that a cell spells, such as ' 7. ', '-.5' or '1e-2', unless it is too great for a double."""
+    return _finite_double(_captured(trim(text), r"([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"))
+
+
+def zero_or_one(text: Column) -> Column:
+    """A flag: the `exact_integer` of a cell if that is 0 or 1. Nearly all are typed plainly, and need no pattern."""
+    number = exact_integer(text)
+    return F.when(text == "0", 0).when(text == "1", 1).when(number.isin(0, 1), number.cast("int"))
+
+
 def printed_rank(text: Column | str) -> Column:
     """A place in a ranking as the site prints it: '7.' or '7'."""
     return _captured(text, r"([0-9]++)\.?").try_cast("bigint")

@@ -34,6 +34,15 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, alias: str)
     return sliced.withColumn(alias, offset + place_in_slice).drop("_slice")
 
 
+def fill_ids(rows: DataFrame, id_column: str, order: Order) -> DataFrame:
+    """Give the rows that have no id the next ones after the greatest, in `order`."""
+    last_id, n_without = rows.agg(F.zeroifnull(F.max(id_column)), F.count_if(F.isnull(id_column))).first()
+    if not n_without:
+        return rows
+    numbered = number_rows(rows.where(F.isnull(id_column)).drop(id_column), [], order, id_column)
+    return rows.dropna(subset=id_column).unionByName(numbered.withColumn(id_column, F.col(id_column) + last_id))
+
+
 def sum_before(rows: DataFrame, group: Sequence[str], order: Order, value: Column, alias: str) -> DataFrame:
     """Add the sum of `value` over the group's earlier rows, 0 for its first."""
 

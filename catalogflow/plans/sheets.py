@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.columns import EDITABLE_COLUMNS, MONTH
+from catalogflow.columns import EDITABLE_COLUMNS, FLAG_PREFIX, MONTH
 from catalogflow.operators import sheets
 from catalogflow.operators.catalogue import as_old_catalogue
 from catalogflow.operators.classify import labels_where
+from catalogflow.operators.flags import Flags
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import months_in, newest_month
@@ -17,8 +18,10 @@ from catalogflow.session import concurrently
 from catalogflow.sources.catalogue_files import read_catalogue, write_catalogue
 from catalogflow.sources.imports import legacy_from_csv
 from catalogflow.sources.inputs import read_table, table_path
+from catalogflow.sources.manifests import WHOLE
 from catalogflow.sources.quarantine import quarantine
 from catalogflow.sources.tables import MonthlyTable, write_table
+from catalogflow.sources.taxonomies import stored_taxonomy
 from catalogflow.workspace import materialize, output_folder
 
 
@@ -68,7 +71,7 @@ def store_edited(labelled: DataFrame, month: str | None, data_dir: str, out_dir:
     rows = edited.dropna(subset="entry_id").unionByName(inserted.withColumn("entry_id", F.col("entry_id") + last_id))
     version, _ = concurrently(
         spark,
-        lambda: edited_catalogues(spark, out_dir).publish(rows),
+        lambda: edited_catalogues(spark, out_dir).publish(rows, month or WHOLE),
         lambda: quarantine(sheets.sheet_rejects(records, require_name=True), f"{out_dir}/edit_quarantine"),
     )
     return version
@@ -98,29 +101,39 @@ def sheet_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_legacy_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Import the curators' first table from CSV as legacy_catalogue.parquet in `out_dir`, ready for its migration.
 
-    What is returned has two lists of labels in place of the flag columns: `flagged` are 1, and unset_flags are empty.
+    Records with too many fields, and cells that hold no number or flag, are listed in `legacy_quarantine`. What is
+    returned has two lists of labels in place of the flag columns: `flagged` are 1, and unset_flags are empty.
     """
-    rows, flags = legacy_from_csv(spark, path)
-    stored = write_table(rows, table_path(output_folder(spark, out_dir), "legacy_catalogue"))
+    out_dir = output_folder(spark, out_dir)
+    rows, flags = legacy_from_csv(spark, path, f"{out_dir}/legacy_quarantine")
+    stored = write_table(rows, table_path(out_dir, "legacy_catalogue"))
     lists = {"flagged": labels_where(flags, lambda cell: cell == 1), "unset_flags": labels_where(flags, F.isnull)}
     return stored.withColumns(lists).drop(*flags.flag_columns)
 
 
 def catalogue_csv_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: str | None = None,
+    label_headings: bool = False,
 ) -> DataFrame:
     """Hand every version of the labelled table, or that of `month`, to curators as CSV with month-stamped headings.
 
-    Each goes to `catalogue_csv/<month>` with all columns, in entry_id order. What is returned is read back from
-    those files, which shows that nothing was lost on the way.
+    Each goes to `catalogue_csv/<month>` with all columns, in entry_id order; with `label_headings`, the flags of the
+    stored taxonomy are headed by their labels. What is returned is read back from those files, which shows that nothing
+    was lost on the way.
     """
     out_dir = output_folder(spark, out_dir)
     labelled = read_table(spark, data_dir, "labelled_catalogue", month)
+    flags = [name for name in labelled.columns if name.startswith(FLAG_PREFIX)]
+    categories = Flags(stored_taxonomy(spark, data_dir, out_dir)).named(flags) if label_headings else {}
+    labels = {name: category.label for name, category in categories.items()}
 
     def export(version: str) -> DataFrame:
-        folder = f"{out_dir}/catalogue_csv/{version}"
-        write_catalogue(labelled.where(F.col(MONTH) == version), folder, version, order=["entry_id"])
-        return read_catalogue(spark, folder)
+        rows, path = labelled.where(F.col(MONTH) == version), f"{out_dir}/catalogue_csv/{version}"
+        return read_catalogue(spark, write_catalogue(rows, path, version, order=["entry_id"], labels=labels))
 
     exports = concurrently(spark, *(partial(export, version) for version in months_in(labelled)))
     no_files = labelled.limit(0).withColumns(dict.fromkeys(["score_heading", "rank_heading"], F.lit("")))

@@ -3,41 +3,66 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from catalogflow import files
-from catalogflow.columns import column
+from catalogflow.columns import column, unique_names
 from catalogflow.functions.numbers import plain_text
+from catalogflow.sources.csv_tables import DIALECT, INTEGER, NUMBER, Field, Header, Kind, scan_csv
+from catalogflow.sources.manifests import replace_output
 
-# Quotes are doubled, backslashes are ordinary and white space belongs to the value; Spark's defaults differ.
-DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# A file must open in a spreadsheet, and one task reads it back whole because its cells may hold line breaks.
+# A file must open in a spreadsheet.
 LINES_PER_FILE = 50_000
 
 
-def write_csv(rows: DataFrame, folder: str, *, order: Sequence[str], columns: Sequence[str] | None = None) -> None:
-    """Write `columns` (default: all) in place of an earlier export, which a failure leaves as it was.
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    *,
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    headings: Mapping[str, str] | None = None,
+    made_from: str | None = None,
+) -> str:
+    """Write `columns` (default: all) in place of an earlier export, and return the folder that holds the files.
 
-    The rows are range-partitioned, so the part files, taken by name, hold the lines in `order`.
+    A column is headed by its name unless it is in `headings`, which may be any text, even the same twice. The rows are
+    range-partitioned, so the files, taken by name, hold the lines in `order`.
     """
-    texts = [plain_text(column(name), rows.schema[name].dataType).alias(name) for name in columns or rows.columns]
-    writer = rows.orderBy(*order).select(*texts).write.options(**DIALECT, maxRecordsPerFile=LINES_PER_FILE)
-    files.replace_folder(rows.sparkSession, folder, writer.csv)
+    texts = [
+        plain_text(column(name), rows.schema[name].dataType).alias((headings or {}).get(name, name))
+        for name in columns or rows.columns
+    ]
+    writer = rows.orderBy(*order).select(*texts).write.options(**DIALECT, header=True, maxRecordsPerFile=LINES_PER_FILE)
+    return replace_output(rows.sparkSession, path, writer.csv, made_from)
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, types: Mapping[str, str] | None = None, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    *,
+    types: Mapping[str, str] | None = None,
+    separator: str = ",",
+    quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Read a file or folder under its own headings. Every column is text unless `types` says otherwise.
+    """Read a file, a folder or an export under its own headings. Every column is text unless `types` says otherwise.
 
-    Nothing is inferred, so '07' and '2004.0' stay as typed. Empty fields are null.
+    Nothing is inferred, so '07' and '2004.0' stay as typed; as integers they are 7 and 2004. Empty fields are null, and
+    so are the columns that a file lacks. Records that cannot be used, and cells that are not of their type and so are
+    read as null, are listed at `quarantine_path`. Without one they are an error.
     """
-    rows = spark.read.options(**DIALECT, sep=separator, multiLine=True, enforceSchema=False).csv(path)
-    return rows.withColumns({name: column(name).cast(data_type) for name, data_type in (types or {}).items()})
+    kinds = {name: _kind_of(type_name) for name, type_name in (types or {}).items()}
+
+    def fields_of(header: Header) -> list[Field]:
+        return [Field(name, kinds.get(name)) for name in unique_names(header.headings)]
+
+    table = scan_csv(spark, path, separator).table(fields_of)
+    cells = (table.value(name).alias(alias) for name, alias in zip(table.fields, unique_names(table.fields)))
+    return table.sound_records(quarantine_path).select(*cells)
+
+
+def _kind_of(type_name: str) -> Kind:
+    data_type = DataType.fromDDL(type_name)
+    for types, (convert, fault) in ((IntegralType, INTEGER), (DoubleType | FloatType, NUMBER)):
+        if isinstance(data_type, types):
+            return Kind(lambda text: convert(text).try_cast(data_type), fault)
+    return Kind(lambda text: text.try_cast(data_type), f"not_a_{data_type.typeName()}")

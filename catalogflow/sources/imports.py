@@ -1,15 +1,20 @@
-"""Turning loose files into input tables: edited catalogues, a taxonomy, curators' sheets and saved pages."""
+"""Turning loose files into input tables: edited catalogues, a taxonomy, curators' sheets and saved pages.
 
-from collections.abc import Iterable
+What cannot be read in a CSV file is listed at `quarantine_path` and left out. Without such a path it is an error.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.columns import MONTH, column, snake_case
-from catalogflow.operators.ordering import number_rows
-from catalogflow.operators.taxonomy import Category, Taxonomy, flag_column
-from catalogflow.sources.catalogue_files import read_catalogue
-from catalogflow.sources.csv_files import read_csv
+from catalogflow.columns import MONTH
+from catalogflow.operators.flags import SPARSE_FLAGS, Flags, as_flag_of
+from catalogflow.operators.keyed import latest_per_key
+from catalogflow.operators.ordering import fill_ids, number_rows
+from catalogflow.operators.taxonomy import Category, Taxonomy
+from catalogflow.sources.catalogue_files import catalogue_fields
+from catalogflow.sources.csv_tables import FLAG, INTEGER, NUMBER, Field, Header, scan_csv
+from catalogflow.sources.manifests import current_folders
+from catalogflow.workspace import materialize
 
 # The ordinary headings of the curators' first table, with their columns in legacy_catalogue.
 LEGACY_HEADINGS = {
@@ -24,32 +29,68 @@ LEGACY_HEADINGS = {
     "org_name": "org_name",
     "repo_name": "repo_name",
 }
+_LEGACY_KINDS = {"legacy_id": INTEGER, "score": NUMBER, "overall_rank": INTEGER}
 
+_LINE_ORDER = ["file", "record_no"]
 
-def catalogue_from_csv(spark: SparkSession, path: str, month: str, labels: Iterable[str] = ()) -> DataFrame:
-    """One month of labelled_catalogue from a CSV file or folder, all text as typed.
 
-    Headings may be in any case. A flag column may be headed by just its label, if that is one of `labels`.
+def catalogue_from_csv(
+    spark: SparkSession, path: str, month: str, flags: Flags | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """One month of labelled_catalogue from a CSV file or folder, all text as typed and the lines numbered anew.
+
+    Headings may be in any case. A flag column may be headed by just its label, if that is one of `flags`.
     """
-    lines = read_catalogue(spark, path).drop("score_heading", "rank_heading", "entry_id")
-    flags = {label: flag_column(label) for label in labels}
-    renamed = lines.toDF(*(flags.get(heading) or snake_case(heading) for heading in lines.columns))
-    return _number_lines(renamed, "entry_id").withColumn(MONTH, F.lit(month))
+    scan = scan_csv(spark, path)
+    labels = flags.named({heading for header in scan.headers for heading in header.headings}) if flags else {}
+
+    def fields_of(header: Header) -> list[Field]:
+        fields = catalogue_fields(header, lambda heading: heading in labels)
+        return [field if field.name == SPARSE_FLAGS else field._replace(kind=None) for field in fields]
+
+    table = scan.table(fields_of)
+    lines = number_rows(table.sound_records(quarantine_path), [], _LINE_ORDER, "entry_id")
+    fields = (field for field in table.fields.values() if field.name != "entry_id")
+    cells = [as_flag_of(table.value(name), name, label) for name, _, label in fields]
+    return lines.select(*cells, "entry_id").withColumn(MONTH, F.lit(month))
+
 
+def legacy_from_csv(spark: SparkSession, path: str, quarantine_path: str | None = None) -> tuple[DataFrame, Taxonomy]:
+    """legacy_catalogue from a CSV file or folder, and the labels of its flags: all headings but the ordinary ones.
 
-def legacy_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Taxonomy]:
-    """legacy_catalogue from a CSV file or folder, and the labels of its flags: all headings but the ordinary ones."""
-    lines = read_csv(spark, path, types={"id": "bigint", "score": "double", "overall_rank": "bigint"})
-    flags = Taxonomy(tuple(Category(heading, None) for heading in lines.columns if heading not in LEGACY_HEADINGS))
-    cells = {heading: column(heading).alias(name) for heading, name in LEGACY_HEADINGS.items()}
-    cells |= {label: column(label).cast("int").alias(name) for name, (label, *_) in flags.flag_columns.items()}
-    return lines.select(*(cells[heading] for heading in lines.columns)), flags
+    Numbers may be typed loosely, such as '7.0'. Lines without an id get the next ones.
+    """
+    scan = scan_csv(spark, path)
+    headings = dict.fromkeys(heading for header in scan.headers for heading in header.headings)
+    flags = Taxonomy(tuple(Category(heading, None) for heading in headings if heading not in LEGACY_HEADINGS))
+    fields = {heading: Field(name, _LEGACY_KINDS.get(name)) for heading, name in LEGACY_HEADINGS.items()}
+    fields |= {category.label: Field(name, FLAG) for name, category in flags.flag_columns.items()}
+    table = scan.table(lambda header: list(map(fields.get, header.headings)))
+    lines = table.sound_records(quarantine_path).withColumn("legacy_id", table.value("legacy_id").cast("bigint"))
+    cells = [table.value(name).alias(name) for name in table.fields if name != "legacy_id"]
+    return fill_ids(lines, "legacy_id", _LINE_ORDER).select("legacy_id", *cells), flags
+
+
+def taxonomy_from_csv(
+    spark: SparkSession, path: str, separator: str = ",", quarantine_path: str | None = None
+) -> DataFrame:
+    """category_labels or starter_labels from files with the headings category_label and category_name.
+
+    Lines without a label are skipped. A repeated label keeps its first place and takes its last name, so that a curator
+    can correct a line by adding one.
+    """
 
+    def fields_of(header: Header) -> list[Field]:
+        if not {"category_label", "category_name"} <= set(header.headings):
+            raise ValueError(f"a taxonomy needs the headings category_label and category_name, not {header.headings}")
+        return list(map(Field, header.headings))
 
-def taxonomy_from_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """category_labels or starter_labels from a file with the headings category_label and category_name."""
-    lines = read_csv(spark, path, separator=separator).select("category_label", "category_name")
-    return _number_lines(lines, "line_no")
+    table = scan_csv(spark, path, separator).table(fields_of)
+    cells = {name: table.text(name) for name in ("category_label", "category_name")}
+    lines = table.sound_records(quarantine_path).withColumns(cells).dropna(subset="category_label")
+    first_place = F.min(F.struct(_LINE_ORDER))
+    labels = latest_per_key(lines, ["category_label"], _LINE_ORDER, ["category_name"], first=first_place)
+    return materialize(number_rows(labels, [], ["first"], "line_no").drop("first"))
 
 
 def sheets_from_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,16 +109,10 @@ def pages_from_files(spark: SparkSession, path: str, month: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    found = spark.read.format("binaryFile").load(path)
+    found = spark.read.format("binaryFile").load(current_folders(spark, path))
     return found.select(
         F.xxhash64("path", "modificationTime"),
         F.substring_index("path", "/", -1),
         "modificationTime",
         F.make_valid_utf8(F.col("content").cast("string")),
     )
-
-
-def _number_lines(lines: DataFrame, alias: str) -> DataFrame:
-    """Number lines by file name and then position. One task reads a whole CSV file, so ids grow along it."""
-    placed = lines.withColumns({"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()})
-    return number_rows(placed, [], ["_file", "_line"], alias).drop("_file", "_line")
