@@ -1,10 +1,21 @@
-"""Finding which of many short texts occur in which of many long ones, by an equi-join instead of trying every pair."""
+"""Joining many long texts to many short ones on a condition that is no equality, without trying every pair.
+
+Each side gives some keys, and only pairs that share one are tried. Keys and candidates are shuffled as 64-bit hashes,
+and each long text just once, so what is shuffled grows with the length of the texts and not with its square. A hash
+that collides only adds a candidate.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions.text import constant
-from catalogflow.operators.balance import balanced_join
+from catalogflow.operators.balance import KeyCounts, balanced_join, lookup_join
+from catalogflow.workspace import materialize, materialize_result
+
+# A part is indexed by a run of as many characters as the greatest of these that it has.
+GRAM_WIDTHS = (0, 1, 2, 4, 8)
 
 
 def join_on_occurrence(
@@ -12,14 +23,68 @@ def join_on_occurrence(
 ) -> DataFrame:
     """Each pair of rows in which `text` contains `part`, or starts with it, once and with the columns of both.
 
-    A text is cut only to the lengths that parts have. Those are few, as n different lengths take n²/2 characters.
+    A text can contain a part only if it has all of its q-grams, so each part is filed under the one that the fewest
+    texts have. For a prefix, a text is cut to the lengths that parts have, which are few.
+    """
+    find = _sharing_a_prefix if at_start else _sharing_the_rarest_gram
+    pairs = materialize_result(texts.sparkSession, lambda: find(_values(texts, text), _values(parts, part)))
+    return _with_rows(pairs, texts, text, parts, part).where((F.startswith if at_start else F.contains)(text, part))
+
+
+def join_on_shared_key(
+    texts: DataFrame, text: Column, parts: DataFrame, part: Column, keys_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Each pair of rows for which the arrays keys_of(text) and keys_of(part) overlap, once, with the columns of both.
+
+    A key that many share on both sides is worked off in tiles.
     """
-    keyed = parts.withColumn("_part", part).dropna(subset="_part")
-    lengths = keyed.agg(F.collect_set(F.length("_part"))).first()[0]
-    whole, length = F.col("_text"), F.col("_length")
-    fitting = F.filter(constant(lengths, "array<int>"), lambda each: each <= F.length(whole))
-    starts = F.array(F.lit(1)) if at_start else F.sequence(F.lit(1), F.length(whole) - length + 1)
-    cuts = F.array_distinct(F.transform(starts, lambda start: F.substring(whole, start, length)))
-    windows = texts.withColumn("_text", text).withColumn("_length", F.explode(fitting))
-    windows = windows.withColumn("_part", F.explode(cuts)).drop("_text", "_length")
-    return balanced_join(windows, keyed, ["_part"], "inner").drop("_part")
+
+    def find() -> DataFrame:
+        sides = (_keyed(_values(*side), keys_of(F.col("value"))) for side in ((texts, text), (parts, part)))
+        return _sharing_a_key(*map(materialize, sides))
+
+    pairs = materialize_result(texts.sparkSession, find)
+    return _with_rows(pairs, texts, text, parts, part).where(F.arrays_overlap(keys_of(text), keys_of(part)))
+
+
+def _sharing_the_rarest_gram(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    def grams(width: int) -> Column:
+        return F.regexp_extract_all("value", F.lit(f"(?s)(?=(.{{{width}}}))."), 1) if width else F.array(F.lit(""))
+
+    own_width = F.array_max(F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= F.length("value")))
+    widths = parts.agg(F.collect_set(own_width)).first()[0] or [0]
+    text_grams = materialize(_keyed(texts, F.concat(*map(grams, widths))))
+    part_grams = _keyed(parts, F.coalesce(*(F.when(own_width == width, grams(width)) for width in widths)))
+    counted = lookup_join(part_grams, materialize(text_grams.groupBy("key").count()), ["key"])
+    rarest = counted.groupBy("id").agg(F.min_by("key", F.zeroifnull("count")).alias("key"))
+    return _sharing_a_key(text_grams, materialize(rarest))
+
+
+def _sharing_a_prefix(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    # n different lengths take n²/2 characters.
+    lengths = constant(parts.agg(F.collect_set(F.length("value"))).first()[0], "array<int>")
+    fitting = F.filter(lengths, lambda length: length <= F.length("value"))
+    prefixes = _keyed(texts, F.transform(fitting, lambda length: F.left("value", length)))
+    return _sharing_a_key(prefixes, materialize(_keyed(parts, F.array("value"))))
+
+
+def _values(rows: DataFrame, value: Column) -> DataFrame:
+    return rows.select(value.alias("value")).dropna()
+
+
+def _keyed(values: DataFrame, keys: Column) -> DataFrame:
+    exploded = values.select(F.xxhash64("value").alias("id"), keys.alias("keys"))
+    return exploded.select("id", F.explode(F.array_distinct("keys")).alias("key")).withColumn("key", F.xxhash64("key"))
+
+
+def _sharing_a_key(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    pairs = balanced_join(texts.toDF("_text_id", "key"), parts.toDF("_part_id", "key"), ["key"], "inner")
+    return pairs.drop("key").distinct()
+
+
+def _with_rows(pairs: DataFrame, texts: DataFrame, text: Column, parts: DataFrame, part: Column) -> DataFrame:
+    joined = pairs
+    for rows, value, key in ((parts, part, "_part_id"), (texts, text, "_text_id")):
+        with_id = rows.withColumn(key, F.xxhash64(value))
+        joined = balanced_join(joined, with_id, [key], "inner", left_keys=KeyCounts(pairs, [key]))
+    return joined.select(*texts.columns, *parts.columns)

@@ -2,7 +2,7 @@
 
 A taxonomy is a table of category_label, category_name, origin and line_no. Labels are scraped text, so there may be any
 number of them. The usual few are handled in memory and enter plans as literals; more are handled by joins, with the
-same result. Only where each label becomes a column does the limit apply that Spark sets for a pivot.
+same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,7 +20,7 @@ from catalogflow.operators.balance import without_partner
 from catalogflow.operators.keyed import earliest_per_key
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.small import collect_if_few, collect_small, column_limit, small_frame
-from catalogflow.operators.substrings import join_on_occurrence
+from catalogflow.operators.substrings import join_on_occurrence, join_on_shared_key
 from catalogflow.workspace import materialize
 
 # The site lists this among a system's labels, although it names no model.
@@ -57,9 +57,9 @@ class Taxonomy:
         return cls._from_rows(collect_small(lines.select(*_LINE_COLUMNS), column_limit(lines.sparkSession), "labels"))
 
     @classmethod
-    def if_short(cls, lines: DataFrame) -> "Taxonomy | None":
-        """Read a taxonomy, unless it has more than `FEW_LABELS`."""
-        found = collect_if_few(lines.select(*_LINE_COLUMNS), FEW_LABELS)
+    def if_short(cls, lines: DataFrame, at_most: int | None = None) -> "Taxonomy | None":
+        """Read a taxonomy, unless it has more than `at_most` labels, by default `FEW_LABELS`."""
+        found = collect_if_few(lines.select(*_LINE_COLUMNS), at_most or FEW_LABELS)
         return None if found is None else cls._from_rows(found)
 
     @classmethod
@@ -110,12 +110,20 @@ def _unchanged(text: Column) -> Column:
     return text
 
 
+def _one_block(_: Column) -> Column:
+    return F.array(F.lit(0))
+
+
 @dataclass(frozen=True)
 class Matcher:
     """How a label finds its name: the greatest name for which `fits(name, label)` holds after both are converted.
 
     The result is that name, converted. Without one it is what `default` says: 'null', 'blank', the 'label' itself,
     or the 'constant' in `default_name`.
+
+    `blocks` gives an array of keys for a converted text, such as its words, and only a name and a label that share one
+    can fit. Spark's own startswith, contains and endswith need none. Any other `fits` should have them, or else every
+    name is tried against every label.
     """
 
     fits: Callable[[Column, Column], Column] = F.startswith
@@ -123,6 +131,7 @@ class Matcher:
     convert_name: Callable[[Column], Column] = _unchanged
     default: str = "null"
     default_name: str | None = None
+    blocks: Callable[[Column], Column] = _one_block
 
     def __post_init__(self):
         if self.default not in ("null", "blank", "label", "constant"):
@@ -137,15 +146,17 @@ class Matcher:
 
     def accepts(self, name: Column, label: Column) -> Column:
         """Whether the name is a candidate for the label."""
-        return self.fits(self.convert_name(name), self.convert_label(label))
+        name, label = self.convert_name(name), self.convert_label(label)
+        return F.arrays_overlap(self.blocks(name), self.blocks(label)) & self.fits(name, label)
 
     def candidates(self, names: DataFrame, labels: DataFrame) -> DataFrame:
-        """The accepted pairs of `name` and category_label. Only a `fits` of the caller's own must try them all."""
+        """The accepted pairs of `name` and category_label."""
         name, label = F.col("name"), F.col("category_label")
-        if self.fits not in (F.startswith, F.contains, F.endswith):
-            return names.join(labels, self.accepts(name, label))
-        at_start = self.fits is F.startswith
-        pairs = join_on_occurrence(names, self.convert_name(name), labels, self.convert_label(label), at_start=at_start)
+        sides = names, self.convert_name(name), labels, self.convert_label(label)
+        if self.fits in (F.startswith, F.contains, F.endswith):
+            pairs = join_on_occurrence(*sides, at_start=self.fits is F.startswith)
+        else:
+            pairs = join_on_shared_key(*sides, self.blocks)
         return pairs.where(self.accepts(name, label))
 
 

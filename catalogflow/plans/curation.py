@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import EDITABLE_COLUMNS, LEGACY_NAMES, MANUAL_COLUMNS, MONTH
@@ -15,6 +15,7 @@ from catalogflow.operators.conflicts import list_conflicts, resolve_conflicts
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.ordering import in_previous_month, number_rows
 from catalogflow.operators.small import in_newest_month, months_in
+from catalogflow.operators.substrings import join_on_occurrence
 from catalogflow.operators.systems import current_labels, labelled_systems, ranked_systems
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.plans.history import system_identities
@@ -141,6 +142,25 @@ def label_transfer(spark: SparkSession, data_dir: str, *, month: str = RUN_MONTH
     return lookup_join(unlabelled.select("dbms", "group_key"), donors, ["group_key"], "inner").drop("group_key")
 
 
+def system_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer editions and hosted versions, such as 'Alpha DB Cloud', the labels of the system that they are named after.
+
+    That is the catalogued system whose name stands in theirs as whole words: the longest of several, and of equally
+    long ones the last by code point. base_count says how many there are.
+    """
+
+    def between_spaces(name: str) -> Column:
+        return F.concat(F.lit(" "), name, F.lit(" "))
+
+    shown = ["has_company", "github_repo_link"]
+    names = materialize(by_name_key(read_table(spark, data_dir, "ranking_rows")).select("dbms").distinct())
+    labelled = current_labels(read_table(spark, data_dir, "labelled_catalogue"), shown)
+    bases = materialize(labelled.withColumnRenamed("dbms", "base_name").withColumn("length", F.length("base_name")))
+    pairs = join_on_occurrence(names, between_spaces("dbms"), bases, between_spaces("base_name"))
+    others = pairs.where("dbms != base_name")
+    return latest_per_key(others, ["dbms"], ["length", "base_name"], ["base_name", *shown], base_count=F.count("*"))
+
+
 def _ranked_names(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     return by_name_key(read_table(spark, data_dir, "ranking_rows", month)).select("dbms").distinct()
 

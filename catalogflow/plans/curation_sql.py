@@ -98,3 +98,9 @@ repositories AS (
     FROM links WHERE has_github_repo[1] IN ('Y', 'y') AND regexp_full_match(link, '[^/{SPACE}]+/[^/{SPACE}]+')
     GROUP BY link)
 SELECT *, count(*) OVER (PARTITION BY org_name) AS org_repo_count FROM repositories"""
+
+SYSTEM_EDITIONS = f"""
+SELECT n.dbms, b.dbms AS base_name, has_company, github_repo_link, count(*) OVER (PARTITION BY n.dbms) AS base_count
+FROM (SELECT DISTINCT dbms FROM {keyed("ranking_rows")}) n
+JOIN {CURRENT_LABELS} b ON contains(' ' || n.dbms || ' ', ' ' || b.dbms || ' ') AND n.dbms <> b.dbms
+QUALIFY row_number() OVER (PARTITION BY n.dbms ORDER BY length(b.dbms) DESC, b.dbms DESC) = 1"""
