@@ -52,11 +52,6 @@ def labels_where(taxonomy: Taxonomy, holds: Callable[[Column], Column]) -> Colum
     return F.array_compact(F.array(*labels).cast("array<string>"))
 
 
-def fold_flags(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Replace the 0/1 columns by `flagged`, the list of labels that are 1, whose schema is the same every month."""
-    return rows.withColumn("flagged", labels_where(taxonomy, lambda cell: cell == 1)).drop(*taxonomy.flag_columns)
-
-
 def _completed(names_cell: str) -> Column:
     return F.concat(
         "label_names", F.filter(list_items(names_cell), lambda item: ~F.array_contains("label_names", item))

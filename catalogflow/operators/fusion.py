@@ -33,7 +33,8 @@ class Pairing:
         if unknown := [name for name in columns if name not in self.columns]:
             raise ValueError(f"neither table has the column {', '.join(unknown)}")
         fused = {name: fuse_cells(new, old, mark) for name, (new, old) in self.shared.items() if name in columns}
-        cells = [fused[name].alias(name) if name in fused else column(name) for name in columns]
+        notes = {field.name: field.metadata for field in self.rows.schema}
+        cells = [fused[name].alias(name, metadata=notes[name]) if name in fused else column(name) for name in columns]
         return self.rows.select(*cells, *(value.alias(name) for name, value in extra.items()))
 
     def conflict_count(self) -> Column:

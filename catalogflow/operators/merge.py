@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from catalogflow.columns import column
+from catalogflow.columns import FLAG_PREFIX, column
 from catalogflow.functions.numbers import plain_text
 from catalogflow.functions.text import list_items, trim
 from catalogflow.operators.balance import KeyCounts, lookup_join
 from catalogflow.operators.classify import model_flag
+from catalogflow.operators.flags import Flags, as_flag_of
 from catalogflow.operators.keyed import latest_per_key, require_unique
 from catalogflow.operators.recalc import to_integer
 from catalogflow.operators.rules import Rule, as_rule
-from catalogflow.operators.taxonomy import Taxonomy
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def merge_tables(
     *,
     old_order: str,
     carry: Sequence[str] = (),
-    taxonomy: Taxonomy | None = None,
+    taxonomy: DataFrame | None = None,
     add_flags: bool = True,
     match_key: Callable[[Column], Column] = trim,
     match_nulls: bool = True,
@@ -39,15 +39,11 @@ def merge_tables(
     """One row per new row: the `carry` columns as they are, then one column per rule.
 
     Keys are compared after `match_key`, and of old rows with the same key the last in `old_order` counts. With a
-    taxonomy, and unless `add_flags` is off, every label that has no rule of its own gets a 0/1 column made from the
-    merged multi_model_info. `key_counts`, by key column, save counting the keys of `new`.
+    taxonomy, and unless `add_flags` is off, the flags of all its labels are made from the merged multi_model_info and
+    come last, in sparse form: see `Flags`. A label that has a rule of its own keeps that rule's column when they are
+    widened. `key_counts`, by key column, save counting the keys of `new`.
     """
     rules = {name: as_rule(name, rule) for name, rule in rules.items()}
-    if taxonomy and add_flags:
-        for name, category in taxonomy.flag_columns.items():
-            if category.label not in rules:
-                rules.setdefault(name, Rule("recalc", source="multi_model_info"))
-
     merged = new.select(*carry, *(value.alias(name) for name, value in _new_values(new, old, rules).items()))
     for key in dict.fromkeys(rule.reuse_on for rule in rules.values() if rule.reuse_on):
         counts = (key_counts or {}).get(key)
@@ -56,7 +52,9 @@ def merge_tables(
     for name, rule in rules.items():
         if rule.primary_key:
             require_unique(merged, [_target(name, rule)])
-    return _calculate_flags(merged, rules, taxonomy or Taxonomy(()))
+    flags = None if taxonomy is None else Flags(taxonomy)
+    merged = _with_own_flags(merged, rules, flags)
+    return flags.mark(merged, list_items("multi_model_info")) if flags and add_flags else merged
 
 
 def _target(name: str, rule: Rule) -> str:
@@ -129,16 +127,15 @@ def _convert_types(merged: DataFrame, rules: dict[str, Rule]) -> DataFrame:
     return merged.withColumns(converted)
 
 
-def _calculate_flags(merged: DataFrame, rules: dict[str, Rule], taxonomy: Taxonomy) -> DataFrame:
-    flag_rules = {name: rule for name, rule in rules.items() if rule.phase == "recalc"}
-    categories = {category.label: category for category in taxonomy.categories} | taxonomy.flag_columns
-    if unknown := [name for name in flag_rules if name not in categories]:
+def _with_own_flags(merged: DataFrame, rules: dict[str, Rule], flags: Flags | None) -> DataFrame:
+    """Work out the flags that rules ask for, and note on each rule's column if it stands for a label."""
+    names = [name for name, rule in rules.items() if rule.phase == "recalc" or name.startswith(FLAG_PREFIX)]
+    categories = flags.named(names) if flags and names else {}
+    if unknown := [name for name, rule in rules.items() if rule.phase == "recalc" and name not in categories]:
         raise ValueError(f"cannot make a flag for {', '.join(unknown)}: the taxonomy has no such label")
-    sources = dict.fromkeys(rule.source for rule in flag_rules.values())
-    items = {source: f"_items_{number}" for number, source in enumerate(sources)}
-    flags = {
-        _target(name, rule): model_flag(F.col(items[rule.source]), categories[name])
-        for name, rule in flag_rules.items()
-    }
-    split_once = merged.withColumns({alias: list_items(column(source)) for source, alias in items.items()})
-    return split_once.withColumns(flags).drop(*items.values())
+    cells = {}
+    for name, category in categories.items():
+        rule, target = rules[name], _target(name, rules[name])
+        cell = model_flag(list_items(column(rule.source)), category) if rule.phase == "recalc" else column(target)
+        cells[target] = as_flag_of(cell, target, category.label)
+    return merged.select(*(cells.get(name, column(name)) for name in merged.columns)) if cells else merged

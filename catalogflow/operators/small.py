@@ -31,6 +31,12 @@ def collect_if_few(rows: DataFrame, at_most: int) -> list[Row] | None:
     return found if len(found) <= at_most else None
 
 
+def in_memory_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """The same rows. If there are at most that many, looking at them again takes no Spark job."""
+    found = collect_if_few(rows, at_most)
+    return rows if found is None else small_frame(rows.sparkSession, found, rows.schema)
+
+
 def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
     """All the rows in the order of their first column, or an error if there are more than `at_most`."""
     found = collect_if_few(rows, at_most)

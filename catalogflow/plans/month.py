@@ -1,26 +1,28 @@
 """Where one month's catalogue takes its inputs from, and the steps that write its outputs."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalogflow import files
-from catalogflow.columns import MONTH
-from catalogflow.functions.conflicts import CATALOGUE_MARK
+from catalogflow.columns import MONTH, column
 from catalogflow.functions.months import month_before, stamped_headings
 from catalogflow.operators import catalogue
 from catalogflow.operators.balance import KeyCounts
+from catalogflow.operators.flags import SPARSE_FLAGS, Flags, flag_labels
 from catalogflow.operators.rules import Rule
-from catalogflow.operators.small import small_frame
-from catalogflow.operators.taxonomy import Taxonomy, learn_taxonomy
+from catalogflow.operators.small import in_memory_if_few, small_frame
+from catalogflow.operators.taxonomy import FEW_LABELS, learn_taxonomy
 from catalogflow.sources.catalogue_files import write_catalogue
-from catalogflow.sources.imports import catalogue_from_csv
-from catalogflow.sources.inputs import read_table, table_path
-from catalogflow.sources.tables import MissingOutputError, MonthlyTable, VersionedTable
-from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy
+from catalogflow.sources.csv_tables import csv_fingerprint
+from catalogflow.sources.fingerprints import Source, rows_fingerprint
+from catalogflow.sources.imports import catalogue_from_csv, taxonomy_from_csv
+from catalogflow.sources.inputs import read_table, table_path, table_source
+from catalogflow.sources.manifests import WHOLE, MissingOutputError, Output, Part
+from catalogflow.sources.tables import MonthlyTable, VersionedTable
+from catalogflow.sources.taxonomies import published_taxonomy, stored_taxonomy, write_taxonomy_csv
 from catalogflow.workspace import materialize
 
 Rules = Mapping[str, Rule | str]
@@ -31,7 +33,7 @@ OLD_SOURCES = ("edited", "stored", "published")
 
 
 def edited_catalogues(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The catalogues with curators' sheets applied, one month in each version."""
+    """The catalogues with curators' sheets applied. Each version holds one month, and is named by it."""
     return VersionedTable(spark, f"{out_dir}/labelled_edited")
 
 
@@ -40,7 +42,12 @@ class Refresh:
     """One month's run.
 
     Its old catalogue is `edited_csv`, or else that of `interval` months back in the first of `old_sources` that has
-    it. Without one every manual label would be lost, so that is an error unless this is declared the `first_run`.
+    it. Without one every manual label would be lost, so that is an error unless this is declared the `first_run`. Its
+    taxonomy starts from `taxonomy_csv`, or else from the one that an earlier month published. What cannot be read in
+    either file is listed under `file_quarantine`.
+
+    With `label_headings` the flag columns of the CSV for curators are headed by their labels, and with
+    `taxonomy_as_csv` the taxonomy is also published as `taxonomy_csv`, for them to edit.
     """
 
     spark: SparkSession
@@ -52,97 +59,146 @@ class Refresh:
     first_run: bool = False
     add_flags: bool = True
     old_sources: Sequence[str] = OLD_SOURCES
-    _old_flags: Taxonomy | None = field(default=None, init=False)
+    taxonomy_csv: str | None = None
+    label_headings: bool = False
+    taxonomy_as_csv: bool = False
 
     def table(self, name: str) -> MonthlyTable:
         """One of the monthly tables under `out_dir`."""
         return MonthlyTable(self.spark, f"{self.out_dir}/{name}")
 
+    def stored(self, name: str, made_from: str | None = None) -> Part | None:
+        """This month's folder of an output: the current one, or the newest that has the given fingerprint."""
+        output, part_name = (self._csv_export, WHOLE) if name == "labelled_csv" else (self.table(name), self.month)
+        part = output.newest(part_name, made_from)
+        return part if part and files.exists(self.spark, output.location(part.folder)) else None
+
     def read_input(self, table: str) -> DataFrame:
         """This month of an input table."""
         return read_table(self.spark, self.data_dir, table, self.month)
 
+    def has_rows(self, table: str, month: str) -> bool:
+        """Whether the input table exists and holds any of that month."""
+        is_there = files.exists(self.spark, table_path(self.data_dir, table))
+        return is_there and not read_table(self.spark, self.data_dir, table, month).isEmpty()
+
+    def quarantine_of(self, setting: str) -> str:
+        """Where the unusable records and cells of the files that a setting names are listed."""
+        return f"{self.out_dir}/file_quarantine/{setting}/{MONTH}={self.month}"
+
     @property
     def last_month(self) -> str:
         """The month of the old catalogue."""
         return month_before(self.month, self.interval)
 
     @cached_property
-    def last_labelled(self) -> DataFrame:
+    def old_catalogue(self) -> Source:
         """The old catalogue, which is only ever read."""
         if self.edited_csv is not None:
-            labels = self.flags(self._stored_taxonomy()).labels
-            edited = catalogue_from_csv(self.spark, self.edited_csv, self.last_month, labels)
-            return materialize(catalogue.without_repeated_lines(edited))
-        readers = {"edited": self._last_edited, "stored": self._last_stored, "published": self._last_published}
+            return Source(self._read_edited_csv, lambda: csv_fingerprint(self.spark, self.edited_csv))
+        finders = {"edited": self._last_edited, "stored": self._last_stored, "published": self._last_published}
         for source in self.old_sources:
-            if (found := readers[source]()) is not None:
+            if found := finders[source]():
                 return found
-        if self.first_run or not any(self._has_rows(table, self.month) for table in ("ranking_rows", "ranking_pages")):
+        if self.first_run or not any(self.has_rows(table, self.month) for table in ("ranking_rows", "ranking_pages")):
             cells = ", ".join(f"{name} string" for name in catalogue.MONTHLY_RULES)
-            return small_frame(self.spark, [], f"entry_id bigint, {cells}")
+            return Source(lambda: small_frame(self.spark, [], f"entry_id bigint, {cells}"), lambda: "none")
         raise MissingOutputError(
             f"there is no catalogue of {self.last_month} to carry labels over from; check interval and out_dir, or "
             "pass first_run=True to start without any"
         )
 
-    def learn_taxonomy(self, rankings: DataFrame) -> DataFrame:
-        """The stored taxonomy, updated by this month's rankings."""
-        return learn_taxonomy(rankings, self._stored_taxonomy())
-
-    def flags(self, taxonomy: DataFrame) -> Taxonomy:
-        """The categories that get a flag column: all, or none if `add_flags` is off."""
-        return Taxonomy.from_frame(taxonomy) if self.add_flags else Taxonomy(())
-
-    def store_merged(self, merged: DataFrame, taxonomy: DataFrame) -> DataFrame:
-        """Write `automerged`, under stamped headings, and then `taxonomy_updated`, which explains its flag columns."""
-        stored = self.table("automerged").replace(merged.withColumnsRenamed(stamped_headings(self.month)), [self.month])
-        self.table("taxonomy_updated").replace(taxonomy, [self.month])
-        return stored.toDF(*merged.columns)
+    @cached_property
+    def old_taxonomy(self) -> Source:
+        """The taxonomy that this month starts from."""
+        if self.taxonomy_csv is not None:
+            set_aside = self.quarantine_of("taxonomy_csv")
+            return Source(
+                lambda: taxonomy_from_csv(self.spark, self.taxonomy_csv, quarantine_path=set_aside),
+                lambda: csv_fingerprint(self.spark, self.taxonomy_csv),
+            )
+        lines = stored_taxonomy(self.spark, self.data_dir, self.out_dir, self.month)
+        return Source(lambda: lines, lambda: rows_fingerprint(lines))
 
-    def read_merged(self) -> DataFrame:
+    def learn_taxonomy(self, rankings: DataFrame) -> DataFrame:
+        """The old taxonomy, updated by this month's rankings."""
+        return learn_taxonomy(rankings, self.old_taxonomy.read())
+
+    def merge(self, snapshot: DataFrame, taxonomy: DataFrame, rules: Rules, names: KeyCounts) -> DataFrame:
+        """Merge the month's snapshot with the old catalogue."""
+        old = self.old_catalogue.read()
+        return catalogue.merge_snapshot(snapshot, old, taxonomy, rules, names=names, add_flags=self.add_flags)
+
+    def fuse(self, merged: DataFrame, taxonomy: DataFrame, names: KeyCounts | None = None) -> DataFrame:
+        """Fuse the merged table with the old catalogue."""
+        learned = self.table("taxonomy_updated")
+        was_run_here = self.last_month in learned.months()
+        old_flags = Flags(learned.read([self.last_month]) if was_run_here else self.old_taxonomy.read())
+        return catalogue.fuse_with_labelled(merged, self.old_catalogue.read(), Flags(taxonomy), old_flags, names)
+
+    def store_merged(self, merged: DataFrame, taxonomy: DataFrame, made_from: str | None = None) -> DataFrame:
+        """Write `taxonomy_updated`, and then `automerged` with stamped headings and, at its end, a column per label."""
+        self.table("taxonomy_updated").replace(taxonomy, [self.month], made_from)
+        wide = Flags(taxonomy).widen(merged.withColumnsRenamed(stamped_headings(self.month)), "int", keep_sparse=True)
+        return self._as_merged(self.table("automerged").replace(wide, [self.month], made_from))
+
+    def read_merged(self, part: Part) -> DataFrame:
         """What `store_merged` returned in an earlier run."""
-        plain_names = {heading: name for name, heading in stamped_headings(self.month).items()}
-        return self.table("automerged").read([self.month]).withColumnsRenamed(plain_names).drop(MONTH)
+        return self._as_merged(self.table("automerged").scan([part.folder]).drop(MONTH))
+
+    def read_taxonomy(self, part: Part) -> DataFrame:
+        """The taxonomy that `store_merged` was given in an earlier run."""
+        return in_memory_if_few(self.table("taxonomy_updated").scan([part.folder]).drop(MONTH), FEW_LABELS)
 
-    def store_labelled(self, merged: DataFrame, taxonomy: DataFrame, names: KeyCounts | None = None) -> DataFrame:
+    def store_labelled(
+        self, merged: DataFrame, taxonomy: DataFrame, names: KeyCounts | None = None, made_from: str | None = None
+    ) -> DataFrame:
         """Fuse with the last version and write `labelled`, then `labelled_csv` for curators, in snapshot order."""
-        old, flags = self.last_labelled, self.flags(taxonomy)
-        if self._old_flags is not None:
-            old = catalogue.align_flags(old, self._old_flags, flags)
-        fused = catalogue.pair_with_labelled(merged, old, flags, names=names).fuse(CATALOGUE_MARK)
-        stored = self.table("labelled").replace(fused, [self.month])
-        order = catalogue.origin_columns(stored)
-        write_catalogue(stored, self.table("labelled_csv").folder(self.month), self.month, order=order, hidden=order)
+        stored = self.table("labelled").replace(self.fuse(merged, taxonomy, names), [self.month], made_from)
+        wide, order = Flags(taxonomy).widen(stored), catalogue.origin_columns(stored)
+        labels = flag_labels(wide) if self.label_headings else None
+        path = self._csv_export.path
+        write_catalogue(wide, path, self.month, order=order, hidden=order, labels=labels, made_from=made_from)
         return stored
 
-    def publish(self, taxonomy: DataFrame) -> None:
-        """Make the taxonomy the one that later runs start from."""
-        published_taxonomy(self.spark, self.out_dir).publish(taxonomy.withColumn(MONTH, F.lit(self.month)))
+    def publish(self, taxonomy: DataFrame, made_from: str | None = None) -> None:
+        """Make the taxonomy the one that later months start from, unless it is published under this fingerprint."""
 
-    def _stored_taxonomy(self) -> DataFrame:
-        return stored_taxonomy(self.spark, self.data_dir, self.out_dir, self.month)
+        def is_due(newest: Part | None) -> bool:
+            return made_from is None or newest is None or newest.made_from != made_from
 
-    def _has_rows(self, table: str, month: str) -> bool:
-        is_there = files.exists(self.spark, table_path(self.data_dir, table))
-        return is_there and not read_table(self.spark, self.data_dir, table, month).isEmpty()
+        export = Output(self.spark, f"{self.out_dir}/taxonomy_csv")
+        if self.taxonomy_as_csv and is_due(export.newest(WHOLE)):
+            write_taxonomy_csv(taxonomy, export.path, made_from)
+        published = published_taxonomy(self.spark, self.out_dir)
+        if is_due(published.newest(self.month)):
+            published.publish(taxonomy, self.month, made_from)
+
+    @property
+    def _csv_export(self) -> Output:
+        return Output(self.spark, f"{self.out_dir}/labelled_csv/{MONTH}={self.month}")
+
+    def _as_merged(self, stored: DataFrame) -> DataFrame:
+        names = stored.columns[: stored.columns.index(SPARSE_FLAGS) + 1 if SPARSE_FLAGS in stored.columns else None]
+        plain_names = {heading: name for name, heading in stamped_headings(self.month).items()}
+        return stored.select(*map(column, names)).withColumnsRenamed(plain_names)
+
+    def _read_edited_csv(self) -> DataFrame:
+        flags, set_aside = Flags(self.old_taxonomy.read()), self.quarantine_of("edited_csv")
+        edited = catalogue_from_csv(self.spark, self.edited_csv, self.last_month, flags, set_aside)
+        return materialize(catalogue.without_repeated_lines(edited))
 
-    def _last_edited(self) -> DataFrame | None:
+    def _last_edited(self) -> Source | None:
         edited = edited_catalogues(self.spark, self.out_dir)
-        for version in reversed(edited.versions()):
-            rows = edited.read([version]).where(F.col(MONTH) == self.last_month)
-            if not rows.isEmpty():
-                return rows.drop("outcome")
-        return None
-
-    def _last_stored(self) -> DataFrame | None:
-        if not files.exists(self.spark, table_path(self.data_dir, "labelled_catalogue")):
-            return None
-        rows = read_table(self.spark, self.data_dir, "labelled_catalogue", self.last_month)
-        return None if rows.isEmpty() else rows
-
-    def _last_published(self) -> DataFrame | None:
-        if self.table("labelled").finished_at(self.last_month) is None:
-            return None
-        self._old_flags = self.flags(self.table("taxonomy_updated").read([self.last_month]))
-        return catalogue.as_old_catalogue(self.table("labelled").read([self.last_month]))
+        part = edited.newest(self.last_month)
+        return part and Source(lambda: edited.scan([part.folder]).drop("outcome"), lambda: part.folder)
+
+    def _last_stored(self) -> Source | None:
+        stored = table_source(self.spark, self.data_dir, "labelled_catalogue", self.last_month)
+        is_there = files.exists(self.spark, table_path(self.data_dir, "labelled_catalogue"))
+        return stored if is_there and not stored.read().isEmpty() else None
+
+    def _last_published(self) -> Source | None:
+        published = self.table("labelled")
+        part = published.newest(self.last_month)
+        return part and Source(lambda: catalogue.as_old_catalogue(published.scan([part.folder])), lambda: part.folder)

@@ -6,19 +6,18 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.columns import LEGACY_NAMES, MONTH, PROFILE_COLUMNS, column
+from catalogflow.columns import LEGACY_NAMES, MONTH, PROFILE_COLUMNS
 from catalogflow.functions.conflicts import CATALOGUE_MARK, merge_three_ways
 from catalogflow.functions.months import month_after, shift_month
 from catalogflow.functions.text import has_text, name_key
 from catalogflow.operators import catalogue
 from catalogflow.operators.balance import KeyCounts
-from catalogflow.operators.classify import fold_flags
+from catalogflow.operators.flags import SPARSE_FLAGS, Flags, with_flagged
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.ordering import in_previous_month
 from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalculate
 from catalogflow.operators.small import months_in, oldest_month
 from catalogflow.operators.systems import described_systems, labelled_systems
-from catalogflow.operators.taxonomy import Taxonomy
 from catalogflow.plans.defaults import RUN_MONTH
 from catalogflow.plans.month import Refresh, Rules
 from catalogflow.session import concurrently
@@ -39,14 +38,6 @@ SITE_FACTS = (
 )
 
 
-def with_flag_list(labelled: DataFrame, merged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """A labelled table with a schema that does not depend on the taxonomy: its flag cells become one list."""
-    flags = taxonomy.flag_columns
-    names = dict.fromkeys([*catalogue.origin_columns(labelled), "dbms", *merged.columns])
-    flag_list = F.array(*(column(name).cast("string") for name in flags)).cast("array<string>")
-    return labelled.select(*(column(name) for name in names if name not in flags), flag_list.alias("flags"))
-
-
 def _merge_stored_snapshot(
     run: Refresh,
     rules: Rules,
@@ -56,14 +47,14 @@ def _merge_stored_snapshot(
 ) -> tuple[DataFrame, DataFrame, KeyCounts]:
     """The merged rows, the month's taxonomy and its hot names."""
     rankings = run.read_input("ranking_rows")
-    taxonomy, snapshot, old = concurrently(
+    taxonomy, snapshot, _ = concurrently(
         run.spark,
         lambda: run.learn_taxonomy(rankings),
         lambda: catalogue.enrich(rankings, run.read_input("info_records"), info_columns, recalc_columns, recalc_rules),
-        lambda: run.last_labelled,
+        lambda: run.old_catalogue.read(),
     )
     names = catalogue.name_counts(rankings)
-    return catalogue.merge_snapshot(snapshot, old, taxonomy, run.flags(taxonomy), rules, names=names), taxonomy, names
+    return run.merge(snapshot, taxonomy, rules, names), taxonomy, names
 
 
 def automerge(
@@ -85,7 +76,7 @@ def automerge(
     """
     run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv, first_run, add_flags)
     merged, taxonomy, _ = _merge_stored_snapshot(run, rules)
-    return fold_flags(run.store_merged(merged, taxonomy), run.flags(taxonomy))
+    return with_flagged(run.store_merged(merged, taxonomy))
 
 
 def refresh_catalogue(
@@ -102,6 +93,9 @@ def refresh_catalogue(
     recalc_columns: Sequence[str] = RECALCULATED_COLUMNS,
     recalc_rules: Mapping[str, RecalcRule] | None = None,
     add_flags: bool = True,
+    label_headings: bool = False,
+    taxonomy_csv: str | None = None,
+    taxonomy_as_csv: bool = False,
 ) -> DataFrame:
     """Make a month's table for curators: automerge, fuse with their last edits, and mark each conflict in its cell.
 
@@ -109,11 +103,13 @@ def refresh_catalogue(
     The table is written as CSV, and only then is the updated taxonomy published. A rerun replaces the month. Next
     month's run finds it under the same `out_dir`, unless it is given an edited version: see `Refresh`.
     """
-    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv, first_run, add_flags)
+    out_dir = output_folder(spark, out_dir)
+    file_settings = dict(taxonomy_csv=taxonomy_csv, label_headings=label_headings, taxonomy_as_csv=taxonomy_as_csv)
+    run = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags, **file_settings)
     merged, taxonomy, names = _merge_stored_snapshot(run, rules, info_columns, recalc_columns, recalc_rules)
     labelled = run.store_labelled(run.store_merged(merged, taxonomy), taxonomy, names)
     run.publish(taxonomy)
-    return with_flag_list(labelled, merged, run.flags(taxonomy))
+    return catalogue.with_flag_list(labelled, merged.columns, Flags(taxonomy))
 
 
 def refresh_conflict_summary(
@@ -129,12 +125,36 @@ def refresh_conflict_summary(
 ) -> DataFrame:
     """Size the curators' work before a refresh: per column, how many cells agree, conflict or have only one side.
 
-    It writes nothing; `out_dir` is only where earlier runs' tables are looked for.
+    It writes no catalogue; `out_dir` is where earlier runs' tables are looked for.
     """
     out_dir = output_folder(spark, out_dir)
     run = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags=False)
     merged, taxonomy, names = _merge_stored_snapshot(run, rules)
-    return catalogue.pair_with_labelled(merged, run.last_labelled, run.flags(taxonomy), "inner", names).summary()
+    return catalogue.pair_with_labelled(merged, run.old_catalogue.read(), "inner", names).summary()
+
+
+def refresh_flag_conflicts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: str = RUN_MONTH,
+    interval: int = 1,
+    edited_csv: str | None = None,
+    first_run: bool = False,
+) -> DataFrame:
+    """Preview which model flags a refresh would put in conflict: one row per system, label and pair of cells.
+
+    A table with a column per label hides these few among its zeros. row_count says in how many lines of the refreshed
+    table the conflict would stand. Like refresh_conflict_summary, it writes no catalogue.
+    """
+    run = Refresh(spark, data_dir, output_folder(spark, out_dir), month, interval, edited_csv, first_run)
+    merged, taxonomy, names = _merge_stored_snapshot(run, catalogue.MONTHLY_RULES)
+    cells = run.fuse(merged, taxonomy, names).select("dbms", F.explode(SPARSE_FLAGS).alias("category_label", "cell"))
+    # A new flag is a single digit, and all that follows the mark is the old cell, earlier conflicts included.
+    sides = F.left("cell", F.lit(1)).cast("int"), F.substr("cell", F.lit(len(CATALOGUE_MARK) + 2))
+    conflicts = cells.where("cell != '1'").withColumns(dict(zip(["new_flag", "old_cell"], sides))).drop("cell")
+    return conflicts.groupBy(conflicts.columns).agg(F.count("*").alias("row_count"))
 
 
 def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +211,16 @@ def legacy_migration(
     """
     month = oldest_month(read_table(spark, data_dir, "ranking_rows")) or RUN_MONTH
     run = Refresh(spark, data_dir, output_folder(spark, out_dir), month)
-    legacy = legacy_from_csv(spark, legacy_csv)[0] if legacy_csv else read_table(spark, data_dir, "legacy_catalogue")
+    if legacy_csv:
+        legacy, _ = legacy_from_csv(spark, legacy_csv, run.quarantine_of("legacy_csv"))
+    else:
+        legacy = read_table(spark, data_dir, "legacy_catalogue")
     rankings = run.read_input("ranking_rows")
     taxonomy, names = run.learn_taxonomy(rankings), catalogue.name_counts(rankings)
-    flags = run.flags(taxonomy)
-    merged = catalogue.merge_snapshot(rankings, legacy, taxonomy, flags, rules, names=names, old_order="legacy_id")
+    merged = catalogue.merge_snapshot(rankings, legacy, taxonomy, rules, names=names, old_order="legacy_id")
     migrated = run.store_merged(merged, taxonomy)
     run.publish(taxonomy)
-    return fold_flags(migrated, flags)
+    return with_flagged(migrated)
 
 
 def catalogue_backfill(

@@ -40,8 +40,7 @@ last_labelled AS (FROM labelled_catalogue WHERE snapshot_month = '{_LAST_MONTH}'
 
 AUTOMERGE = f"WITH {_MERGE_STEPS} FROM automerged"
 
-REFRESH_CATALOGUE = f"""
-WITH {_MERGE_STEPS},
+_FUSION_STEPS = f"""{_MERGE_STEPS},
 old_flags AS (
     UNPIVOT (SELECT entry_id, COLUMNS('^flag_') FROM last_labelled) ON COLUMNS('^flag_') INTO NAME flag VALUE cell),
 pairs AS (
@@ -49,14 +48,23 @@ pairs AS (
            {each(_FUSED, _AFTER_RANK)}, flagged
     FROM automerged n LEFT JOIN last_labelled o ON o.dbms = n.dbms),
 new_flags AS (
-    SELECT p.* EXCLUDE (flagged), label_no, if(t.category_label IN flagged, '1', '0') AS new_cell,
+    SELECT p.* EXCLUDE (flagged), label_no, t.category_label AS label,
+           if(t.category_label IN flagged, '1', '0') AS new_cell,
            'flag_' || translate(lower(t.category_label), ' -', '__') AS flag
-    FROM pairs p, taxonomy t)
-SELECT n.* EXCLUDE (label_no, new_cell, flag),
+    FROM pairs p, taxonomy t)"""
+
+REFRESH_CATALOGUE = f"""
+WITH {_FUSION_STEPS}
+SELECT n.* EXCLUDE (label_no, label, new_cell, flag),
        list({fused("new_cell", "cell", CATALOGUE_MARK)} ORDER BY label_no) AS flags
 FROM new_flags n LEFT JOIN old_flags o ON o.entry_id = n.entry_id AND o.flag = n.flag
 GROUP BY ALL"""
 
+REFRESH_FLAG_CONFLICTS = f"""
+WITH {_FUSION_STEPS}
+SELECT dbms, label AS category_label, new_cell::INT AS new_flag, cell AS old_cell, count(*) AS row_count
+FROM new_flags JOIN old_flags USING (entry_id, flag) WHERE new_cell <> cell GROUP BY dbms, label, new_cell, cell"""
+
 _COLUMN_SUMMARY = """
 SELECT '@' AS column_name, count(*) FILTER (n.@::VARCHAR = o.@) AS agreeing,
        count(*) FILTER (n.@::VARCHAR <> o.@) AS conflicting,

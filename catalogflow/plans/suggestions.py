@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS, FEATURE_COLUMNS, MONTH
+from catalogflow.operators.balance import with_partner
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.learning import NO_LIMIT, cell_terms, cross_fit, held_out_accuracy, index_terms, words
+from catalogflow.operators.small import small_frame
 from catalogflow.operators.systems import current_labels
-from catalogflow.operators.taxonomy import Taxonomy
 from catalogflow.session import concurrently
 from catalogflow.sources.inputs import read_table
 from catalogflow.sources.tables import write_table
@@ -25,10 +26,11 @@ log = logging.getLogger(__name__)
 TOLERANCE = 1e-5
 
 
-def _examples(spark: SparkSession, data_dir: str, attributes: list[str], label: str, valid: list[str]) -> DataFrame:
-    """Each system's latest `attributes`, with its latest `label` as known_label if that is one of the `valid` ones."""
+def _examples(spark: SparkSession, data_dir: str, attributes: list[str], valid: DataFrame) -> DataFrame:
+    """Each system's latest `attributes`, with its latest label as known_label if the one column of `valid` has it."""
     info = by_name_key(read_table(spark, data_dir, "info_records"), "system_name")
-    labels = current_labels(read_table(spark, data_dir, "labelled_catalogue"), [label]).where(F.col(label).isin(valid))
+    labels = current_labels(read_table(spark, data_dir, "labelled_catalogue"), valid.columns)
+    labels = with_partner(labels, valid, valid.columns)
     systems = latest_per_key(info, ["system_name"], [MONTH, "record_id"], attributes)
     return systems.join(labels.toDF("system_name", "known_label"), "system_name", "left")
 
@@ -56,7 +58,8 @@ def suggest_repo_flag(
     A logistic regression on the attributes of each system's latest record gives the probability of 'Y'. The model
     and its accuracy on systems that it was not trained on are saved under `repo_flag`.
     """
-    systems = _examples(spark, data_dir, list(ATTRIBUTE_COLUMNS), "has_github_repo", ["Y", "N"])
+    yes_or_no = small_frame(spark, [["Y"], ["N"]], "has_github_repo string")
+    systems = _examples(spark, data_dir, list(ATTRIBUTE_COLUMNS), yes_or_no)
     terms = F.transform(cell_terms(ATTRIBUTE_COLUMNS), lambda term: F.lower(term))
     # Without standardization, the penalty keeps rare values from deciding much.
     classifier = LogisticRegression(maxIter=NO_LIMIT, tol=tolerance, regParam=0.02, standardization=False)
@@ -75,8 +78,8 @@ def suggest_category(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The model is naive Bayes on the words of each system's latest description. It is saved under `category`, with
     its accuracy on systems that it was not trained on.
     """
-    labels = Taxonomy.from_frame(stored_taxonomy(spark, data_dir)).labels
-    systems = _examples(spark, data_dir, ["description"], "category_label", labels).dropna(subset="description")
+    labels = stored_taxonomy(spark, data_dir).select("category_label")
+    systems = _examples(spark, data_dir, ["description"], labels).dropna(subset="description")
     examples = systems.select("system_name", "known_label", words("description").alias("terms"))
     # Most words are rare, so the usual smoothing of 1 would drown the small categories.
     scored, model = cross_fit(examples, NaiveBayes(smoothing=0.02))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from catalogflow.columns import MONTH
 from catalogflow.functions.months import month_at, month_index
 from catalogflow.functions.text import constant, list_cell, list_items, list_items_with_blanks
-from catalogflow.operators.balance import spread
-from catalogflow.operators.classify import classify, fold_flags, model_flag
-from catalogflow.operators.small import collect_if_few, months_in, small_frame
+from catalogflow.operators.balance import spread, without_partner
+from catalogflow.operators.classify import classify
+from catalogflow.operators.flags import SPARSE_FLAGS, Flags, with_flagged
+from catalogflow.operators.small import in_memory_if_few, months_in
+from catalogflow.operators.substrings import join_on_occurrence
 from catalogflow.operators.taxonomy import (
     FEW_LABELS,
     FILLER_LABEL,
@@ -106,8 +108,7 @@ def taxonomy_replay(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rankings = read_table(spark, data_dir, "ranking_rows")
     months, taxonomy = months_in(rankings), stored_taxonomy(spark, data_dir)
     matches = materialize(match_labels(rankings, {"category_name": Matcher()}, by=[MONTH]))
-    if few := collect_if_few(matches, len(months) * FEW_LABELS):
-        matches = small_frame(spark, few, matches.schema)
+    matches = in_memory_if_few(matches, len(months) * FEW_LABELS)
 
     def version(month: str, lines: DataFrame) -> DataFrame:
         return _numbered(lines.withColumn(MONTH, F.lit(month)), MONTH, "category_label", "category_name")
@@ -154,28 +155,35 @@ def primary_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag which models each ranking row supports.
 
-    Writes `model_flags` with a 0/1 column for every label of the current taxonomy, and returns the flags as a list.
+    Writes `model_flags` with the flags in sparse form and as a 0/1 column for every label of the current taxonomy,
+    and returns them as a list.
     """
-    lines = current_taxonomy(spark, data_dir)
-    taxonomy = Taxonomy.from_frame(lines)
-    flags = [model_flag(F.col("models"), category).alias(name) for name, category in taxonomy.flag_columns.items()]
-    table = _classified_rankings(spark, data_dir, lines).select("row_id", *flags)
-    return fold_flags(write_table(table, f"{output_folder(spark, out_dir)}/model_flags"), taxonomy)
+    flags = Flags(current_taxonomy(spark, data_dir))
+    models = _classified_rankings(spark, data_dir, flags.taxonomy).select("row_id", "models")
+    wide = flags.widen(flags.mark(models, F.col("models")).drop("models"), "int", keep_sparse=True)
+    stored = write_table(wide, f"{output_folder(spark, out_dir)}/model_flags")
+    return with_flagged(stored.select("row_id", SPARSE_FLAGS))
 
 
 def unmapped_model_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the model texts that the stored taxonomy lacks, and the labels they mention, so curators can extend it."""
-    stored = Taxonomy.from_frame(stored_taxonomy(spark, data_dir))
-    labels = constant(stored.labels, "array<string>")
+    stored = stored_taxonomy(spark, data_dir)
     usages = (
         read_table(spark, data_dir, "ranking_rows")
         .groupBy("dbms", *MODEL_COLUMNS)
         .agg(F.min(month_index(MONTH)).alias("first"))
-        .withColumn("item", F.explode(list_items(F.concat_ws(",", *MODEL_COLUMNS))))
-        .where(~F.col("item").isin(FILLER_LABEL, *stored.label_of))
+        .withColumn("item", F.explode(list_items(F.concat_ws(",", *MODEL_COLUMNS), ignoring=[FILLER_LABEL])))
     )
-    items = usages.groupBy("item").agg(
+    known = stored.select(F.explode(F.array("category_label", "category_name")).alias("item"))
+    items = without_partner(usages, known, ["item"]).groupBy("item").agg(
         F.count_distinct("dbms").alias("system_count"), month_at(F.min("first")).alias("first_month")
     )
-    mentioned = F.filter(labels, lambda label: F.lower("item").contains(F.lower(label)))
-    return items.withColumn("mentioned_labels", mentioned)
+    if short := Taxonomy.if_short(stored):
+        labels = constant(short.labels, "array<string>")
+        mentioned = F.filter(labels, lambda label: F.lower("item").contains(F.lower(label)))
+        return items.withColumn("mentioned_labels", mentioned)
+    items = materialize(items)
+    mentions = join_on_occurrence(items.select("item"), F.lower("item"), stored, F.lower("category_label"))
+    lines = mentions.groupBy("item").agg(F.collect_list(F.struct("line_no", "category_label")).alias("lines"))
+    labels = F.coalesce(F.sort_array("lines")["category_label"], F.array())
+    return items.join(lines, "item", "left").withColumn("mentioned_labels", labels).drop("lines")

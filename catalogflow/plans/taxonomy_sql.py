@@ -29,9 +29,9 @@ taxonomy AS (
     FROM (FROM used UNION ALL BY NAME FROM kept))"""
 
 
-def classification_steps(rankings: str = "ranking_rows") -> str:
+def classification_steps(rankings: str = "ranking_rows", stored: str = "category_labels") -> str:
     """WITH entries that end in `classified`: each ranking row's completed lists, main label and flags."""
-    return f"""{taxonomy_steps(rankings)},
+    return f"""{taxonomy_steps(rankings, stored)},
 split AS (
     SELECT row_id, {items("multi_model_info")} AS own,
            list_filter({items("database_model")}, lambda item: item <> 'Multi-model') AS row_labels

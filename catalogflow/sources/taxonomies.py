@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogflow import files
-from catalogflow.columns import MONTH
 from catalogflow.operators.small import small_frame
 from catalogflow.operators.taxonomy import learn_taxonomy
+from catalogflow.sources.csv_files import write_csv
 from catalogflow.sources.inputs import TAXONOMY_SCHEMA, read_table, table_path
+from catalogflow.sources.manifests import WHOLE
 from catalogflow.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ COMMON_MODELS = {
 
 
 def published_taxonomy(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The working copy of the taxonomy, which jobs publish to and later runs start from."""
+    """The working copy of the taxonomy, which later runs start from. A version is named by its month, if it has one."""
     return VersionedTable(spark, f"{out_dir}/taxonomy")
 
 
@@ -50,14 +51,18 @@ def stored_taxonomy(
 ) -> DataFrame:
     """The taxonomy last published under `out_dir`, else category_labels, else the starter list.
 
-    With a `month`, what the runs of later months published is passed over, so that an old month can be run again.
+    With a `month`, it is that of the latest month before, so that running a month again gives what a first run would.
+    A version that belongs to no month supersedes all older ones.
     """
     if out_dir is not None:
-        published = published_taxonomy(spark, out_dir)
-        for version in reversed(published.versions()):
-            lines = published.read([version])
-            if month is None or MONTH not in lines.columns or lines.where(lines[MONTH] > month).isEmpty():
-                return lines.drop(MONTH)
+        published, earlier = published_taxonomy(spark, out_dir), []
+        for part in (part for manifest in published.history() for part in manifest.parts):
+            if month is None or part.name < month:
+                earlier.append(part)
+            if month is None or part.name == WHOLE:
+                break
+        if earlier:
+            return published.scan([max(earlier, key=lambda part: part.name).folder], TAXONOMY_SCHEMA)
     if files.exists(spark, table_path(data_dir, "category_labels")):
         return read_table(spark, data_dir, "category_labels")
     log.warning("no taxonomy is stored; starting from the starter list")
@@ -67,3 +72,9 @@ def stored_taxonomy(
 def current_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored taxonomy, brought up to date with all rankings."""
     return learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored_taxonomy(spark, data_dir))
+
+
+def write_taxonomy_csv(taxonomy: DataFrame, path: str, made_from: str | None = None) -> str:
+    """Hand a taxonomy out for editing, in its order, and return the folder of the files."""
+    columns = ["category_label", "category_name"]
+    return write_csv(taxonomy, path, order=["line_no"], columns=columns, made_from=made_from)

@@ -1,10 +1,14 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from catalogflow.operators.small import TooManyValuesError
+from catalogflow.functions.conflicts import CATALOGUE_MARK
 from catalogflow.operators.taxonomy import Matcher
-from catalogflow.plans import curation, refresh, taxonomy, taxonomy_sql, trends
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from catalogflow.plans import curation, refresh, refresh_sql, taxonomy, taxonomy_sql, trends
+from catalogflow.plans.reclassification import reclassify_history
+from catalogflow.sources.manifests import read_output
+from tests.support.compare import assert_matches_sql, assert_rows, csv_lines, rows_of
 from tests.support.tables import deliver, load, write_tables
 
 
@@ -68,9 +72,9 @@ def test_the_starter_list_is_used_only_while_nothing_is_published(spark, small_d
 def test_a_new_label_gets_its_flag_column(spark, small_dir, out_dir):
     deliver(small_dir, "ranking_rows", [ranking(2, "Pair-map", "Pair-map store")])
     taxonomy.model_flags(spark, small_dir, out_dir)
-    table = spark.read.parquet(f"{out_dir}/model_flags")
-    assert table.columns == ["row_id", "flag_mesh", "flag_pair_map", "flag_reel"]
-    assert_rows(table, [(1, 1, 0, 0), (2, 0, 1, 0)])
+    table = read_output(spark, f"{out_dir}/model_flags")
+    assert table.columns == ["row_id", "sparse_flags", "flag_mesh", "flag_pair_map", "flag_reel"]
+    assert_rows(table, [(1, [("Mesh", "1")], 1, 0, 0), (2, [("Pair-map", "1")], 0, 1, 0)])
 
 
 def test_ignored_labels_and_the_matching_rule_are_settings(spark, small_dir):
@@ -79,15 +83,30 @@ def test_ignored_labels_and_the_matching_rule_are_settings(spark, small_dir):
     assert_rows(mapped, [("Multi-model", "MESH DBMS")])
 
 
+@pytest.mark.parametrize("few_labels", [100, 0])
+def test_a_rule_of_ones_own_is_tried_within_its_blocks(spark, tmp_path, monkeypatch, as_if_large, few_labels):
+    def is_longer(name, label):
+        return F.length(name) > F.length(label)
+
+    monkeypatch.setattr("catalogflow.operators.taxonomy.FEW_LABELS", few_labels)
+    data_dir = write_tables(tmp_path, ranking_rows=[ranking(1, "Grid tile, Mesh, Reel", "tile, a tile Grid, zMesh")])
+    matchers = {"blocked": Matcher(is_longer, blocks=lambda text: F.split(text, " ")), "all": Matcher(is_longer)}
+    assert_rows(
+        taxonomy.label_mapping_options(spark, data_dir, matchers=matchers),
+        [("Grid tile", "a tile Grid", "a tile Grid"), ("Mesh", None, "zMesh"), ("Reel", None, "zMesh")],
+    )
+
+
 def test_an_unknown_default_mode_is_refused():
     with pytest.raises(ValueError, match="unknown default mode 'guess'"):
         Matcher(default="guess")
 
 
-def test_more_labels_than_may_become_columns_is_an_error(spark, awkward_dir, configure):
+def test_more_labels_than_may_become_columns_stay_sparse(spark, awkward_dir, out_dir, configure, caplog):
     configure({"spark.sql.pivotMaxValues": "3"})
-    with pytest.raises(TooManyValuesError):
-        taxonomy.model_flags(spark, awkward_dir)
+    assert_matches_sql(taxonomy.model_flags(spark, awkward_dir, out_dir), taxonomy_sql.MODEL_FLAGS, awkward_dir)
+    assert read_output(spark, f"{out_dir}/model_flags").columns == ["row_id", "sparse_flags"]
+    assert "more than 3 labels cannot have a column each" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -98,6 +117,9 @@ def test_more_labels_than_may_become_columns_is_an_error(spark, awkward_dir, con
         (taxonomy.label_mapping_options, taxonomy_sql.LABEL_MAPPING_OPTIONS),
         (taxonomy.model_list_completion, taxonomy_sql.MODEL_LIST_COMPLETION),
         (taxonomy.primary_label, taxonomy_sql.PRIMARY_LABEL),
+        (taxonomy.model_flags, taxonomy_sql.MODEL_FLAGS),
+        (taxonomy.unmapped_model_items, taxonomy_sql.UNMAPPED_MODEL_ITEMS),
+        (refresh.refresh_catalogue, refresh_sql.REFRESH_CATALOGUE),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -142,3 +164,23 @@ def test_a_job_without_flag_columns_takes_any_number_of_labels(spark, many_label
 def test_the_conflict_summary_takes_any_number_of_labels(spark, many_labels_dir):
     summary = refresh.refresh_conflict_summary(spark, many_labels_dir).where("column_name = 'category_label'")
     assert_rows(summary, [("category_label", 1, 0, 0, 0, 0)])
+
+
+def test_twenty_thousand_labels_are_merged_fused_published_and_taken_back(spark, many_labels_dir, tmp_path, out_dir):
+    moved = ranking(-2, "L00002") | {"snapshot_month": "202607", "dbms": "Both"}
+    data_dir = write_tables(tmp_path / "data", ranking_rows=[*load(many_labels_dir, "ranking_rows"), moved])
+    refresh.refresh_catalogue(spark, data_dir, out_dir, first_run=True)
+    june = f"{out_dir}/labelled_csv/snapshot_month=202606"
+    flags = [json.loads(line["sparse_flags"]) for line in csv_lines(june)]
+    assert flags == [{"L00000": "1", "L00001": "1"}, *({label: "1"} for label in MANY)]
+    assert taxonomy.published_taxonomy(spark, out_dir).read().count() == len(MANY)
+    expected = [f"1{CATALOGUE_MARK}0"] + [f"0{CATALOGUE_MARK}1"] * 2 + ["0"] * (len(MANY) - 3)
+    for edited_csv in (None, june):
+        july = refresh.refresh_catalogue(spark, data_dir, out_dir, month="202607", edited_csv=edited_csv)
+        assert july.first().flags == expected
+
+
+def test_reclassifying_takes_any_number_of_labels(spark, many_labels_dir, tmp_path):
+    (tmp_path / "edited.csv").write_text("category_label,category_name\nAlias,L00007 store\n")
+    changes = reclassify_history(spark, many_labels_dir, taxonomy_csv=str(tmp_path / "edited.csv"))
+    assert_rows(changes.select("row_id", "new_label", "flags_gained", "flags_lost"), [(7, "Alias", ["Alias"], [])])

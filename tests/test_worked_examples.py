@@ -607,6 +607,24 @@ example(
     ],
     [("Z", "Z", 3, "c"), ("b", "Z", 3, "c"), ("c", "Z", 3, "c"), ("X", "X", 1, "X"), ("Y", "Y", 1, "Y")],
 )
+example(
+    "system_editions",
+    [
+        *(rank(JUN, name) for name in ("Alpha  DB Cloud", "Alpha DB", "Alphabet", "Hosted DB")),
+        *(entry(MAY, name, has_company=answer) for name, answer in [("Alpha DB", "Y"), ("Alpha", "N"), ("Host", "N")]),
+    ],
+    [("Alpha DB Cloud", "Alpha DB", "Y", None, 2), ("Alpha DB", "Alpha", "N", None, 1)],
+)
+example(
+    "refresh_flag_conflicts",
+    [
+        *[rank(JUN, "A", database_model="Mesh, Grid", multi_model_info="Mesh DBMS")] * 2,
+        rank(JUN, "B", database_model="Mesh"),
+        entry(MAY, "A", flag_mesh="0", flag_grid=f"1{MARK}0"),
+        entry(MAY, "B", flag_grid="0"),
+    ],
+    [("A", "Mesh", 1, "0", 2), ("A", "Grid", 0, f"1{MARK}0", 2)],
+)
 example(
     "stream_current_catalogue",
     [rank(JUN, "A", 1.0), rank(JUN, "A "), rank(DEC, "A", 9.0), entry(MAY, "A", "Y"), entry(APR, "A", "N")],
