@@ -1,26 +1,38 @@
-"""A whole month from one entry point, in stages that can be switched off, run one at a time, or restarted."""
+"""A whole month from one entry point, in stages that are run only when they are outdated.
+
+Each output is stored with a fingerprint of all that its stage read: input files, settings, and the very folders that
+earlier stages wrote. So a run after a stop, after a refetch or with another rule redoes exactly what depends on that.
+"""
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalogflow import files
 from catalogflow.columns import MONTH, PROFILE_COLUMNS
 from catalogflow.functions.html_tables import Selector
 from catalogflow.operators import catalogue
 from catalogflow.operators.balance import KeyCounts
+from catalogflow.operators.flags import Flags
 from catalogflow.operators.info_pages import INFO_TABLE_CLASS
 from catalogflow.operators.ranking_pages import RANKING_TABLE_CLASS
 from catalogflow.operators.recalc import RECALCULATED_COLUMNS, RecalcRule, recalculate
+from catalogflow.operators.rules import as_rule
 from catalogflow.plans.defaults import NEXT_RUN_INTERVAL, NEXT_RUN_MONTH, RUN_MONTH
 from catalogflow.plans.ingest import store_info, store_rankings
 from catalogflow.plans.month import OLD_SOURCES, Refresh, Rules
-from catalogflow.plans.refresh import with_flag_list
 from catalogflow.plans.resume import PAGES_PER_BATCH, InfoResume
+from catalogflow.plans.revisions import Revision, Revisions
 from catalogflow.session import concurrently
-from catalogflow.sources.tables import MissingOutputError
+from catalogflow.sources.archives import info_from_csv, rankings_from_csv
+from catalogflow.sources.csv_tables import csv_fingerprint
+from catalogflow.sources.fingerprints import Source, fingerprint
+from catalogflow.sources.inputs import table_source
+from catalogflow.sources.manifests import MissingOutputError, Part
 from catalogflow.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -35,11 +47,20 @@ STAGE_OUTPUTS = {
     "fusion": ("labelled", "labelled_csv"),
 }
 STAGES = tuple(STAGE_OUTPUTS)
-# These two run side by side, except in a restart, where the ranking says which info is missing.
-INGESTS = STAGES[:2]
+# What can stand in for an ingest that is switched off: a reader of raw CSV files, and a stored history.
+STAND_INS = {"ranking": (rankings_from_csv, "ranking_rows"), "info": (info_from_csv, "info_records")}
+
+
+class Stage(NamedTuple):
+    """All that a stage depends on, and how to `run` it, given the fingerprint to store its outputs under."""
+
+    earlier: Sequence[str]
+    sources: Sequence[Source]
+    settings: Any
+    run: Callable[[str], DataFrame]
 
 
-@dataclass
+@dataclass(kw_only=True)
 class MonthlyRun:
     """The stages of one month. Each reads the stored outputs of earlier ones, whichever run wrote them."""
 
@@ -50,97 +71,162 @@ class MonthlyRun:
     info_columns: Sequence[str]
     recalc_columns: Sequence[str]
     recalc_rules: Mapping[str, RecalcRule] | None
-    restart: bool = False
-    batch_size: int = PAGES_PER_BATCH
-    _results: dict[str, DataFrame] = field(default_factory=dict, init=False)
-    _taxonomy: DataFrame | None = field(default=None, init=False)
+    pages_dir: str | None = None
+    raw_files: Mapping[str, str | None] = field(default_factory=dict)
+    resume_batch_size: int | None = None
+    force: bool = False
+    run_id: str | None = None
+    _ran: set[str] = field(default_factory=set, init=False)
+    _outputs: dict[str, Source] = field(default_factory=dict, init=False)
+    _parts: dict[str, Part] = field(default_factory=dict, init=False)
+    _learned: DataFrame | None = field(default=None, init=False)
     _names: KeyCounts | None = field(default=None, init=False)
 
-    def run(self, stages: Collection[str], publish_taxonomy: bool) -> DataFrame:
-        """Run the stages that are switched on, and return the result of the last of them."""
-        if not stages or not set(stages) <= set(STAGES):
-            raise ValueError(f"stages must be some of {', '.join(STAGES)}, not {list(stages)}")
-        actions: dict[str, Callable[[], DataFrame]] = {
-            "ranking": self._ingest_rankings,
-            "info": self._ingest_info,
-            "join": self._join,
-            "recalc": self._recalculate,
-            "automerge": self._automerge,
-            "fusion": self._fuse,
-        }
-        if not self.restart and set(INGESTS) <= set(stages):
-            self._results |= zip(INGESTS, concurrently(self.refresh.spark, *(actions[stage] for stage in INGESTS)))
-        for stage in (stage for stage in STAGES if stage in stages and stage not in self._results):
-            if self.restart and not self._results and self._is_up_to_date(stage):
-                log.info("stage %s of %s is finished already", stage, self.refresh.month)
-            else:
-                log.info("running stage %s of %s", stage, self.refresh.month)
-                self._results[stage] = actions[stage]()
-        if "fusion" not in stages:
-            return self._output(max(stages, key=STAGES.index))
-        if publish_taxonomy:
-            self.refresh.publish(self._month_taxonomy())
-        flags = self.refresh.flags(self._month_taxonomy())
-        return with_flag_list(self._output("fusion"), self._output("automerge"), flags)
-
-    def _finish_times(self, stage: str) -> list[int | None]:
-        return [self.refresh.table(name).finished_at(self.refresh.month) for name in STAGE_OUTPUTS[stage]]
-
-    def _is_up_to_date(self, stage: str) -> bool:
-        """Whether all of the stage's outputs are complete, and no stage that it builds on has been rewritten since."""
-        own, inputs = self._finish_times(stage), () if stage in INGESTS else STAGES[: STAGES.index(stage)]
-        earlier = [time or 0 for other in inputs for time in self._finish_times(other)]
-        return None not in own and min(own) >= max(earlier, default=0)
-
-    def _output(self, stage: str) -> DataFrame:
-        if stage in self._results:
-            return self._results[stage]
-        run = self.refresh
-        table = run.table(STAGE_OUTPUTS[stage][0])
-        if table.finished_at(run.month) is not None:
-            return run.read_merged() if stage == "automerge" else table.read([run.month])
-        if stage == "ranking" and not files.exists(run.spark, table.folder(run.month)):
-            ingested_earlier = run.read_input("ranking_rows")
-            if not ingested_earlier.isEmpty():
-                return ingested_earlier
-        raise MissingOutputError(f"stage {stage} is skipped, but has no finished output in {table.folder(run.month)}")
-
-    def _month_taxonomy(self) -> DataFrame:
-        if self._taxonomy is None:
-            self._taxonomy = self.refresh.table("taxonomy_updated").read([self.refresh.month]).drop(MONTH)
-        return self._taxonomy
-
-    def _ingest_rankings(self) -> DataFrame:
-        run = self.refresh
-        return store_rankings(run.read_input("ranking_pages"), run.out_dir, [run.month], self.ranking_selector)
+    def run(self, switched_on: Collection[str], publish_taxonomy: bool) -> DataFrame:
+        """Bring the stages that are switched on up to date, and return the result of the last of them."""
+        if not switched_on or not set(switched_on) <= set(STAGES):
+            raise ValueError(f"stages must be some of {', '.join(STAGES)}, not {list(switched_on)}")
+        describers = self._ranking, self._info, self._join, self._recalc, self._automerge, self._fusion
+        describe = dict(zip(STAGES, describers))
+        wanted = [name for name in STAGES if name in switched_on]
+        independent = [name for name in wanted if name in STAND_INS and not describe[name]().earlier]
+        actions = [partial(self._update, name, describe[name]()) for name in independent]
+        if independent and "automerge" in wanted:
+            # Looked at beside the ingests, the old tables cost no time of their own.
+            actions += [source.identify for source in self._automerge().sources]
+        concurrently(self.refresh.spark, *actions)
+        for name in wanted:
+            if name not in independent:
+                self._update(name, describe[name]())
+        return self._publish(publish_taxonomy) if "fusion" in wanted else self._read(wanted[-1])
+
+    def _update(self, name: str, stage: Stage) -> None:
+        inputs = [*map(self._output, stage.earlier), *stage.sources]
+        made_from = fingerprint(stage.settings, [source.identify() for source in inputs])
+        parts = {table: self.refresh.stored(table) for table in STAGE_OUTPUTS[name]}
+        if not self.force and all(part and part.made_from == made_from for part in parts.values()):
+            log.info("stage %s of %s is up to date", name, self.refresh.month)
+            self._adopt(name, parts)
+            return
+        log.info("running stage %s of %s", name, self.refresh.month)
+        rows = stage.run(made_from)
+        self._ran.add(name)
+        # Another run may have replaced these outputs already, so they are looked for by their fingerprint.
+        self._adopt(name, {table: self.refresh.stored(table, made_from) for table in parts}, rows)
+
+    def _adopt(self, name: str, parts: Mapping[str, Part], rows: DataFrame | None = None) -> None:
+        """Go on with these folders as the stage's outputs, whatever is published meanwhile."""
+        table = STAGE_OUTPUTS[name][0]
+
+        def read() -> DataFrame:
+            if rows is not None:
+                return rows
+            run, part = self.refresh, parts[table]
+            return run.read_merged(part) if name == "automerge" else run.table(table).scan([part.folder])
+
+        self._parts |= parts
+        self._outputs[name] = Source(read, lambda: parts[table].folder)
+
+    def _output(self, name: str) -> Source:
+        if name not in self._outputs:
+            self._find_skipped(name)
+        return self._outputs[name]
+
+    def _read(self, name: str) -> DataFrame:
+        return self._output(name).read()
+
+    def _find_skipped(self, name: str) -> None:
+        run, tables = self.refresh, STAGE_OUTPUTS[name]
+        read_files, history = STAND_INS.get(name, (None, None))
+        if path := self.raw_files.get(name):
+            set_aside, in_month = run.quarantine_of(f"{name}_csv"), F.col(MONTH) == run.month
+            self._outputs[name] = Source(
+                lambda: read_files(run.spark, path, set_aside, run.month).where(in_month),
+                lambda: csv_fingerprint(run.spark, path),
+            )
+        elif result := run.stored(tables[0]):
+            self._adopt(name, {table: run.stored(table, result.made_from) for table in tables})
+        elif history and run.has_rows(history, run.month):
+            self._outputs[name] = table_source(run.spark, run.data_dir, history, run.month)
+        else:
+            raise MissingOutputError(f"stage {name} is skipped, but {run.table(tables[0]).path} has no {run.month}")
+
+    def _publish(self, with_taxonomy: bool) -> DataFrame:
+        run, columns = self.refresh, self._read("automerge").columns
+        folders = {table: self._parts[table].folder for table in ("labelled", "labelled_csv", "taxonomy_updated")}
+        stages_run = [name for name in STAGES if name in self._ran]
+        Revisions(run.spark, run.out_dir, run.month).publish(Revision(self.run_id, stages_run, folders, columns))
+        if with_taxonomy:
+            run.publish(self._taxonomy, folders["taxonomy_updated"])
+        return catalogue.with_flag_list(self._read("fusion"), columns, Flags(self._taxonomy))
+
+    @cached_property
+    def _taxonomy(self) -> DataFrame:
+        return self.refresh.read_taxonomy(self._parts["taxonomy_updated"]) if self._learned is None else self._learned
 
-    def _ingest_info(self) -> DataFrame:
+    def _pages(self, kind: str) -> Source:
         run = self.refresh
-        pages = run.read_input("info_pages")
-        if not self.restart:
-            return store_info(pages, run.out_dir, [run.month], self.info_selector)
-        rankings, stored = self._output("ranking"), run.read_input("info_records")
-        return InfoResume(rankings, stored, pages, run.out_dir, run.month, self.info_selector).run(self.batch_size)
+        return table_source(run.spark, self.pages_dir or run.data_dir, f"{kind}_pages", run.month)
 
-    def _join(self) -> DataFrame:
-        info = self._output("info").withColumnRenamed("origin", "info_origin").drop("record_id")
-        info_columns = [*catalogue.origin_columns(info), *self.info_columns]
-        joined = catalogue.attach_info(self._output("ranking"), info, info_columns)
-        return self.refresh.table("joined").replace(joined, [self.refresh.month])
+    def _ranking(self) -> Stage:
+        run, pages, selector = self.refresh, self._pages("ranking"), self.ranking_selector
 
-    def _recalculate(self) -> DataFrame:
-        enriched = recalculate(self._output("join"), self.recalc_columns, self.recalc_rules)
-        return self.refresh.table("enriched").replace(enriched, [self.refresh.month])
+        def ingest(made_from: str) -> DataFrame:
+            return store_rankings(pages.read(), run.out_dir, [run.month], selector, made_from)
 
-    def _automerge(self) -> DataFrame:
-        run, snapshot = self.refresh, self._output("recalc")
-        taxonomy, old = concurrently(run.spark, lambda: run.learn_taxonomy(snapshot), lambda: run.last_labelled)
-        self._taxonomy, self._names = taxonomy, catalogue.name_counts(snapshot)
-        merged = catalogue.merge_snapshot(snapshot, old, taxonomy, run.flags(taxonomy), self.rules, names=self._names)
-        return run.store_merged(merged, taxonomy)
+        return Stage([], [pages], selector, ingest)
 
-    def _fuse(self) -> DataFrame:
-        return self.refresh.store_labelled(self._output("automerge"), self._month_taxonomy(), self._names)
+    def _info(self) -> Stage:
+        run, pages, selector = self.refresh, self._pages("info"), self.info_selector
+        stored = table_source(run.spark, run.data_dir, "info_records", run.month)
+
+        def ingest(made_from: str) -> DataFrame:
+            return store_info(pages.read(), run.out_dir, [run.month], selector, made_from)
+
+        def resume(made_from: str) -> DataFrame:
+            rest = InfoResume(self._read("ranking"), stored.read(), pages.read(), run.out_dir, run.month, selector)
+            return rest.run(self.resume_batch_size, made_from)
+
+        if self.resume_batch_size is None:
+            return Stage([], [pages], selector, ingest)
+        return Stage(["ranking"], [pages, stored], selector, resume)
+
+    def _join(self) -> Stage:
+        def join(made_from: str) -> DataFrame:
+            info = self._read("info")
+            if "origin" in info.columns:
+                info = info.withColumnRenamed("origin", "info_origin").drop("record_id")
+            columns = [*catalogue.origin_columns(info), *self.info_columns]
+            joined = catalogue.attach_info(self._read("ranking"), info, columns)
+            return self.refresh.table("joined").replace(joined, [self.refresh.month], made_from)
+
+        return Stage(["ranking", "info"], [], self.info_columns, join)
+
+    def _recalc(self) -> Stage:
+        def enrich(made_from: str) -> DataFrame:
+            enriched = recalculate(self._read("join"), self.recalc_columns, self.recalc_rules)
+            return self.refresh.table("enriched").replace(enriched, [self.refresh.month], made_from)
+
+        return Stage(["join"], [], [self.recalc_columns, sorted((self.recalc_rules or {}).items())], enrich)
+
+    def _automerge(self) -> Stage:
+        run, rules = self.refresh, {name: as_rule(name, rule) for name, rule in self.rules.items()}
+
+        def merge(made_from: str) -> DataFrame:
+            snapshot = self._read("recalc")
+            self._learned, _ = concurrently(run.spark, lambda: run.learn_taxonomy(snapshot), run.old_catalogue.read)
+            self._names = catalogue.name_counts(snapshot)
+            return run.store_merged(run.merge(snapshot, self._learned, rules, self._names), self._learned, made_from)
+
+        return Stage(["recalc"], [run.old_catalogue, run.old_taxonomy], [rules, run.add_flags], merge)
+
+    def _fusion(self) -> Stage:
+        run = self.refresh
+
+        def fuse(made_from: str) -> DataFrame:
+            return run.store_labelled(self._read("automerge"), self._taxonomy, self._names, made_from)
+
+        return Stage(["automerge"], [run.old_catalogue], run.label_headings, fuse)
 
 
 def monthly_run(
@@ -162,17 +248,41 @@ def monthly_run(
     recalc_rules: Mapping[str, RecalcRule] | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
     add_flags: bool = True,
+    label_headings: bool = False,
+    taxonomy_csv: str | None = None,
+    taxonomy_as_csv: bool = False,
+    pages_dir: str | None = None,
+    ranking_csv: str | None = None,
+    info_csv: str | None = None,
+    force: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run a whole month: fetched pages to ranking, info, join, recalculation, automerge, fusion and taxonomy.
 
-    `Refresh` says where the curators' last version is looked for. A stage that is not in `stages` is read from what it
-    stored under `out_dir` before, so running them one at a time gives the same as running them together. The taxonomy
-    is published last, after the fusion.
+    Of the `stages` that are switched on, only the outdated ones are run, or all with `force`. A fingerprint cannot see
+    a change inside this library, or in a function that a UDF calls. A changed table is published as the next revision
+    of the month, noted with `run_id`, and the taxonomy after it. If nothing has changed, nothing is written.
+
+    A stage that is switched off is read from what it stored under `out_dir` before, so running them one at a time gives
+    the same as running them together. Such an ingest can instead be read from the raw files `ranking_csv` or
+    `info_csv`, and falls back on the stored history. The fetched pages lie in `pages_dir`, by default `data_dir`.
+    `Refresh` says where the curators' last version is looked for, and explains the settings for their files.
     """
-    out_dir = output_folder(spark, out_dir)
-    refresh = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags, old_sources)
-    settings = rules, ranking_selector, info_selector, info_columns, recalc_columns, recalc_rules
-    return MonthlyRun(refresh, *settings).run(stages, publish_taxonomy)
+    place = spark, data_dir, output_folder(spark, out_dir), month, interval
+    file_settings = dict(taxonomy_csv=taxonomy_csv, label_headings=label_headings, taxonomy_as_csv=taxonomy_as_csv)
+    return MonthlyRun(
+        refresh=Refresh(*place, edited_csv, first_run, add_flags, old_sources, **file_settings),
+        rules=rules,
+        ranking_selector=ranking_selector,
+        info_selector=info_selector,
+        info_columns=info_columns,
+        recalc_columns=recalc_columns,
+        recalc_rules=recalc_rules,
+        pages_dir=pages_dir,
+        raw_files={"ranking": ranking_csv, "info": info_csv},
+        force=force,
+        run_id=run_id,
+    ).run(stages, publish_taxonomy)
 
 
 def monthly_run_restart(
@@ -194,14 +304,25 @@ def monthly_run_restart(
     recalc_rules: Mapping[str, RecalcRule] | None = None,
     rules: Rules = catalogue.MONTHLY_RULES,
     add_flags: bool = True,
+    label_headings: bool = False,
+    taxonomy_csv: str | None = None,
+    taxonomy_as_csv: bool = False,
     batch_size: int = PAGES_PER_BATCH,
 ) -> DataFrame:
-    """Restart a monthly run that was stopped: skip what is finished, resume the info ingest, complete the rest.
+    """Restart a monthly run that was stopped: skip what is up to date, resume the info ingest, complete the rest.
 
     The ranking stage is off by default; unless it has an output under `out_dir`, that is the month in ranking_rows.
     A half-written output never counts as finished. info_origin tells whether a row's info was 'stored' or 'resumed'.
     """
-    out_dir = output_folder(spark, out_dir)
-    refresh = Refresh(spark, data_dir, out_dir, month, interval, edited_csv, first_run, add_flags, old_sources)
-    settings = rules, ranking_selector, info_selector, info_columns, recalc_columns, recalc_rules
-    return MonthlyRun(refresh, *settings, restart=True, batch_size=batch_size).run(stages, publish_taxonomy)
+    place = spark, data_dir, output_folder(spark, out_dir), month, interval
+    file_settings = dict(taxonomy_csv=taxonomy_csv, label_headings=label_headings, taxonomy_as_csv=taxonomy_as_csv)
+    return MonthlyRun(
+        refresh=Refresh(*place, edited_csv, first_run, add_flags, old_sources, **file_settings),
+        rules=rules,
+        ranking_selector=ranking_selector,
+        info_selector=info_selector,
+        info_columns=info_columns,
+        recalc_columns=recalc_columns,
+        recalc_rules=recalc_rules,
+        resume_batch_size=batch_size,
+    ).run(stages, publish_taxonomy)

@@ -11,7 +11,8 @@ from catalogflow.operators.catalogue import MONTHLY_RULES
 from catalogflow.plans import refresh, refresh_sql
 from catalogflow.plans.ingest import INFO_SUMMARY, RANKING_SUMMARY
 from catalogflow.plans.monthly import STAGES, monthly_run, monthly_run_restart
-from catalogflow.sources.tables import MissingOutputError, MonthlyTable
+from catalogflow.sources.manifests import MissingOutputError, current_folders, read_output
+from catalogflow.sources.tables import MonthlyTable
 from catalogflow.sources.taxonomies import published_taxonomy
 from tests.support import naive_pages
 from tests.support.compare import assert_matches_sql, assert_rows, connect, csv_lines, rows_of
@@ -37,7 +38,7 @@ def test_a_rerun_leaves_a_csv_with_the_key_first_in_snapshot_order(spark, awkwar
     assert [(line["DBMS"], line["developer"], [line[flag] for flag in flags]) for line in lines] == [
         (row.dbms or "", row.developer or "", row.flags) for row in rows
     ]
-    assert {"Score_Jun-2026", "Rank_Jun-2026", *flags} < set(spark.read.parquet(f"{out_dir}/automerged").columns)
+    assert {"Score_Jun-2026", "Rank_Jun-2026", *flags} < set(read_output(spark, f"{out_dir}/automerged").columns)
 
 
 def test_the_taxonomy_is_published_only_after_the_table_is_written(spark, tiny_dir, out_dir, monkeypatch):
@@ -86,14 +87,14 @@ def test_a_stopped_backfill_goes_on_after_its_last_finished_month(spark, awkward
     early_dir = write_tables(tmp_path / "early", ranking_rows=early, legacy_catalogue=legacy)
     refresh.catalogue_backfill(spark, early_dir, out_dir)
     versions = MonthlyTable(spark, f"{out_dir}/backfill")
-    finished = versions.finished_at("202412")
-    half_written = Path(versions.folder("202501"))
-    half_written.mkdir()
+    finished = versions.newest("202412")
+    half_written = Path(versions.path, "_writes", "_write=crashed", "snapshot_month=202501")
+    half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("made-up remains of a crashed write")
 
     result = refresh.catalogue_backfill(spark, awkward_dir, out_dir, months_per_pass=5)
     assert_matches_sql(result, refresh_sql.CATALOGUE_BACKFILL, awkward_dir)
-    assert versions.finished_at("202412") == finished
+    assert versions.newest("202412") == finished
 
 
 def refreshed_by_sql(folder, data_dir, rankings, info):
@@ -143,14 +144,14 @@ def test_a_skipped_stage_without_output_fails_clearly(spark, tiny_dir, out_dir):
 
 
 def test_a_restart_skips_finished_stages_but_not_half_written_or_outdated_ones(spark, tiny_dir, out_dir, monkeypatch):
-    def finish_times():
-        names = ["info", "joined", "enriched", "automerged", "labelled_csv"]
-        return [MonthlyTable(spark, f"{out_dir}/{name}").finished_at("202606") for name in names]
+    def folders():
+        names = ["info", "joined", "enriched", "automerged", "labelled_csv/snapshot_month=202606"]
+        return [current_folders(spark, f"{out_dir}/{name}") for name in names]
 
     def rewritten_by_restart():
-        before = finish_times()
+        before = folders()
         assert_rows(monthly_run_restart(spark, tiny_dir, out_dir), expected)
-        return [old != new for old, new in zip(before, finish_times())]
+        return [old != new for old, new in zip(before, folders())]
 
     expected = rows_of(monthly_run_restart(spark, tiny_dir))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
@@ -164,8 +165,8 @@ def test_a_restart_skips_finished_stages_but_not_half_written_or_outdated_ones(s
         enriched.replace(spark.range(1).selectExpr("CAST(raise_error('executor lost') AS INT) AS x"), ["202606"])
     assert rewritten_by_restart() == [False] * 5
 
-    Path(enriched.folder("202606"), "_SUCCESS").unlink()
+    Path(enriched.path, "_manifests", "00000001.json").unlink()
     assert rewritten_by_restart() == [False, False, True, True, True]
 
-    monthly_run(spark, tiny_dir, out_dir, month="202606", stages=["recalc"])
+    monthly_run(spark, tiny_dir, out_dir, month="202606", stages=["recalc"], force=True)
     assert rewritten_by_restart() == [False, False, False, True, True]
