@@ -6,9 +6,11 @@ batches. It only lifts text out of the markup; checking, naming and typing are d
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from html import unescape
+from operator import length_hint
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +37,7 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?[^\s/>]*")
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _GRID_TAGS = frozenset({"tr", "/tr", "td", "/td", "th", "/th"})
+_PAIRED_TAGS = ("tr", "td", "th", "span", "a", "b")
 # Eight digits are beyond Unicode already, and Python refuses to read a number of some thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -57,10 +60,18 @@ class Cell:
 
 
 class Table(NamedTuple):
-    """A table's own rows. `damage` is None, 'unclosed_tags' or 'cut_off'."""
+    """A table's own rows, and all the markup between its tags, which is None if the table never closes."""
 
     rows: list[list[Cell]]
-    damage: str | None
+    markup: list[str] | None
+
+    @property
+    def damage(self) -> str | None:
+        """'cut_off' if it never closes, 'unclosed_tags' if any kind of tag opens more often than it closes, or None."""
+        if self.markup is None:
+            return "cut_off"
+        counts = Counter(_TAG_NAME.match(markup)[0].lower() for markup in self.markup if not markup.endswith("/>"))
+        return "unclosed_tags" if any(counts[tag] > counts[f"/{tag}"] for tag in _PAIRED_TAGS) else None
 
 
 def _read_tag(markup: str, selected_tag: str = "table") -> tuple[str, dict[str, str]]:
@@ -108,20 +119,23 @@ def _skip_to_table(tags_and_texts: Iterator[tuple], wanted_tag: str, wanted: dic
 def find_table(html: str, selector: Selector, read_tag: Callable | None = None) -> Table | None:
     """The first table that the selector matches or encloses. A table inside a cell counts as that cell's text.
 
-    As in a browser, a new cell or row ends an unclosed one. A cell in which the page breaks off is left out.
+    As in a browser, a new cell or row ends an unclosed one. A tag or cell in which the page breaks off is left out.
     """
     wanted_tag, wanted = _tag_and_attributes(selector)
     parts = _MARKUP.split(html)
-    tags_and_texts = zip(map(read_tag or partial(_read_tag, selected_tag=wanted_tag), parts[1::2]), parts[2::2])
+    markup = parts[1::2]
+    if markup and not markup[-1].endswith(">"):
+        markup.pop()
+    unread = iter(markup)
+    tags_and_texts = zip(map(read_tag or partial(_read_tag, selected_tag=wanted_tag), unread), parts[2::2])
     if not _skip_to_table(tags_and_texts, wanted_tag, wanted):
         return None
 
-    rows, open_spans, inner_tables = [], [], 0
-    row = cell = damage = None
+    rows, open_spans, inner_tables, start = [], [], 0, len(markup) - length_hint(unread)
+    row = cell = None
     for (tag, attributes), text in tags_and_texts:
         if tag in _GRID_TAGS and not inner_tables:
-            if open_spans or (cell and tag[1:] != cell.tag) or (row and tag == "tr"):
-                damage, open_spans = "unclosed_tags", []
+            open_spans.clear()
             cell = None
             if tag == "td" or tag == "th":
                 if row is None:
@@ -135,7 +149,7 @@ def find_table(html: str, selector: Selector, read_tag: Callable | None = None)
             inner_tables += 1
         elif tag == "/table":
             if not inner_tables:
-                return Table(rows, "unclosed_tags" if row else damage)
+                return Table(rows, markup[start : len(markup) - length_hint(unread)])
             inner_tables -= 1
         elif cell is None:
             continue
@@ -152,7 +166,7 @@ def find_table(html: str, selector: Selector, read_tag: Callable | None = None)
             (open_spans[-1] if open_spans else cell.main_pieces).append(text)
     if cell:
         row.pop()
-    return Table(rows, "cut_off")
+    return Table(rows, None)
 
 
 def _joined(pieces: list[str], separator: str) -> str:
@@ -201,15 +215,16 @@ def _ranking_line(row: list[Cell]) -> tuple:
 ATTRIBUTE_TEXTS_TYPE = "struct<attributes: map<string, string>, damage: string>"
 
 
-def attribute_reader(side_text_of: Iterable[str]) -> Callable[[Table], tuple]:
+def attribute_reader(side_text_of: Iterable[str], with_damage: bool = True) -> Callable[[Table], tuple]:
     """What takes the name/value pairs from an attribute table, in page order; a repeated name keeps its last value.
 
     For the names in `side_text_of`, in any case, the spans beside the value become one more attribute, '<name>_info'.
     """
-    return partial(_attribute_texts, side_text_of=frozenset(name.lower() for name in side_text_of))
+    names = frozenset(name.lower() for name in side_text_of)
+    return lambda table: (_attribute_texts(table, names), table.damage if with_damage else None)
 
 
-def _attribute_texts(table: Table, side_text_of: frozenset[str]) -> tuple:
+def _attribute_texts(table: Table, side_text_of: frozenset[str]) -> list[tuple[str, str | None]]:
     values = {}
     for row in table.rows:
         name = None
@@ -222,7 +237,7 @@ def _attribute_texts(table: Table, side_text_of: frozenset[str]) -> tuple:
                 if name.lower() in side_text_of:
                     notes = [_joined(pieces, ",") for _, pieces in cell.spans]
                     values[name + "_info"] = _single_spaced(_joined(notes, ";")) or None
-    return list(values.items()), table.damage
+    return list(values.items())
 
 
 def read_tables(

@@ -31,12 +31,16 @@ def requested_pages(pages: DataFrame, requests: DataFrame | Mapping[str, str]) -
 
 
 def read_attributes(
-    pages: DataFrame, selector: Selector = INFO_TABLE_CLASS, side_text_of: Iterable[str] = SIDE_TEXT_ATTRIBUTES
+    pages: DataFrame,
+    selector: Selector = INFO_TABLE_CLASS,
+    side_text_of: Iterable[str] = SIDE_TEXT_ATTRIBUTES,
+    *,
+    with_damage: bool = False,
 ) -> DataFrame:
-    """Replace html by `attributes`, a map in page order that is null without a table, and the table's `damage`."""
+    """Replace html by `attributes`, a map in page order that is null without a table, and on request its `damage`."""
     # The site breaks long words with soft hyphens, in attribute names too.
     cleaned = pages.withColumn("html", F.replace("html", F.lit("&shy;")))
-    tables = read_tables(cleaned, selector, attribute_reader(side_text_of), ATTRIBUTE_TEXTS_TYPE)
+    tables = read_tables(cleaned, selector, attribute_reader(side_text_of, with_damage), ATTRIBUTE_TEXTS_TYPE)
     return tables.select("*", "table.*").drop("table")
 
 

@@ -105,21 +105,28 @@ def page_changes(spark: SparkSession, data_dir: str, *, ignored: Sequence[str] =
 def broken_page_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover attributes from system pages that were cut off or have unclosed tags, so that they need no refetch.
 
-    Partial answers after a timeout count, however short; error and challenge pages do not. The value in which a page
-    breaks off is left out, so every value given is complete. `damage` is 'cut_off' or 'unclosed_tags', and
-    name_matches tells whether the page shows the system that it was requested for.
+    It reads info_pages and damaged_pages (source_table). Partial answers after a timeout count, however short; error
+    and challenge pages do not. The value in which a page breaks off is left out, so every value given is complete.
+    `damage` is 'cut_off' for a page without its end, and else 'unclosed' if its table or a tag in it is never closed.
     """
-    return _salvage(read_pages(spark, data_dir, "info"))
+    info, damaged = (
+        read_pages(spark, data_dir, kind).withColumn("source_table", F.lit(f"{kind}_pages"))
+        for kind in ("info", "damaged")
+    )
+    pages = info.union(damaged).withColumn("is_whole", F.col("html").rlike("(?i)</html>"))
+    damage = F.when(~F.col("is_whole"), "cut_off").when(F.isnotnull("damage"), "unclosed")
+    broken = _genuine_tables(pages).withColumn("damage", damage).dropna(subset="damage")
+    attribute = F.explode("attributes").alias("attribute_name", "attribute_value")
+    return broken.dropDuplicates(["source_table", "fetch_id"]).select("source_table", "fetch_id", attribute, "damage")
 
 
 def damaged_page_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover attributes, as broken_page_salvage does, from the pages that a faulty copy of the site delivered."""
-    return _salvage(read_pages(spark, data_dir, "damaged"))
+    """Recover attributes from the tables that a faulty copy of the site damaged, with the system that each is for.
 
-
-def _salvage(pages: DataFrame) -> DataFrame:
-    genuine = pages.where(F.coalesce(F.col("http_status") == 200, F.lit(True)) & ~is_challenge())
-    broken = _with_attributes(info_pages.read_attributes(genuine).where(F.col("damage").isNotNull()))
+    Values are read as by broken_page_salvage. `damage` is that of the table, 'cut_off' or 'unclosed_tags', and
+    name_matches tells whether the page shows the system that it was requested for.
+    """
+    broken = _with_attributes(_genuine_tables(read_pages(spark, data_dir, "damaged")).dropna(subset="damage"))
     return broken.select(
         "fetch_id",
         MONTH,
@@ -129,3 +136,8 @@ def _salvage(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("attributes")[NAME_ATTRIBUTE] == F.col("db_name"), F.lit(False)).alias("name_matches"),
         F.explode("attributes").alias("attribute_name", "attribute_value"),
     )
+
+
+def _genuine_tables(pages: DataFrame) -> DataFrame:
+    genuine = pages.where(F.coalesce(F.col("http_status") == 200, F.lit(True)) & ~is_challenge())
+    return info_pages.read_attributes(genuine, with_damage=True)

@@ -103,18 +103,18 @@ def test_salvage_gives_every_complete_value_and_no_truncated_one_wherever_a_page
     cuts = range(WHOLE_PAGE.rindex("</table>") + 1)
     recovered = salvage(spark, tmp_path, [(None, WHOLE_PAGE[:cut]) for cut in cuts])
     assert all(row.attribute_value == WHOLE_ATTRIBUTES[row.attribute_name] for row in recovered)
-    assert all(row.damage == "cut_off" and row.name_matches for row in recovered)
+    assert all(row.damage == "cut_off" for row in recovered)
     counts = Counter(row.fetch_id for row in recovered)
     assert [counts[cut] for cut in cuts] == sorted(counts[cut] for cut in cuts)
     assert counts[WHOLE_PAGE.index("2004") + 2] == 4
     assert counts[cuts[-1]] == 5
 
 
-@pytest.mark.parametrize("missing", ["</td>", "</tr>", "</span>"])
+@pytest.mark.parametrize("missing", ["</td>", "</tr>", "</span>", "</table>"])
 def test_salvage_reads_past_unclosed_tags(spark, tmp_path, missing):
     recovered = salvage(spark, tmp_path, [(200, WHOLE_PAGE.replace(missing, ""))])
     assert {row.attribute_name: row.attribute_value for row in recovered} == WHOLE_ATTRIBUTES
-    assert {row.damage for row in recovered} == {"unclosed_tags"}
+    assert {row.damage for row in recovered} == {"unclosed"}
 
 
 def test_salvage_leaves_out_sound_pages_errors_and_challenges(spark, tmp_path):
@@ -133,3 +133,23 @@ def test_pages_from_a_faulty_copy_of_the_site_are_salvaged_alike(spark, tmp_path
     page = {"fetch_id": 1, "db_name": "Alpha DB", "http_status": 200, "html": WHOLE_PAGE.replace("</td>", "")}
     recovered = pages.damaged_page_salvage(spark, write_tables(tmp_path, damaged_pages=[page, page]))
     assert_rows(recovered.select("attribute_name", "attribute_value"), WHOLE_ATTRIBUTES.items())
+    assert_rows(recovered.select("damage", "name_matches").distinct(), [("unclosed_tags", True)])
+
+
+def test_salvage_tells_the_two_tables_and_the_kinds_of_damage_apart(spark, tmp_path):
+    start = "<TABLE class=tools><TR><TD class=attribute>Name</TD><TD class=value>A"
+    endings = {
+        "</td></tr></table></body>": "cut_off",
+        "<b></td></tr></table></html>": "unclosed",
+        "<table><tr><td></tr></table></td></tr></table></html>": "unclosed",
+        "<th>x</table></html>": "unclosed",
+        "</td><!-- <td class=value>B</td>": "cut_off",
+        "</td": None,
+        "<td class=": None,
+        "</html>": None,
+        "<i></td></tr></table><table><tr><td></html>": None,
+    }
+    fetches = [{"fetch_id": number, "html": start + ending} for number, ending in enumerate(endings)]
+    recovered = pages.broken_page_salvage(spark, write_tables(tmp_path, info_pages=fetches[:1], damaged_pages=fetches))
+    expected = [("damaged_pages", number, "Name", "A", kind) for number, kind in enumerate(endings.values()) if kind]
+    assert_rows(recovered, [("info_pages", 0, "Name", "A", "cut_off"), *expected])
