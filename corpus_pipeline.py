@@ -8,7 +8,6 @@ no rows for no rows. The stages share their executors, so those that send texts
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.files import finished_at, replace_folder
 from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS, packed_pieces, read_documents, toxicity_model
 from catalogflow.llm.minhash import MinHash
 from catalogflow.llm.mixing import calibrate, draw
@@ -18,6 +17,9 @@ from catalogflow.llm.secret_scan import redact_secrets, train_forest
 from catalogflow.llm.texts import use_small_batches
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import drop_toxic
+from catalogflow.sources.fingerprints import FILE_STATE, rows_fingerprint
+from catalogflow.sources.inputs import table_path
+from catalogflow.sources.manifests import Output, replace_output
 from catalogflow.workspace import output_folder, scratch_scope
 
 
@@ -75,15 +77,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents, each writing a table under `out_dir` for the next to read.
 
-    With `resume`, a run on the same input goes on where it stopped: a table is kept if it was written to its end, and
-    not before the table that it is made from. Any other is replaced, once its new version is whole.
+    With `resume`, a run goes on where it stopped: a table is kept if it was written to its end, and from the very files
+    that its stage would read now. Any other is replaced, once its new version is whole.
     """
-    folder, docs, docs_written = output_folder(spark, out_dir), read_documents(spark, sf_dir), 0
+    out_dir, source = output_folder(spark, out_dir), table_path(sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        table = f"{folder}/{name}"
-        written = finished_at(spark, table) if resume else None
-        if written is None or written < docs_written:
+        table = Output(spark, f"{out_dir}/{name}")
+        made_from = rows_fingerprint(spark.read.load(source, "binaryFile").select(*FILE_STATE))
+        if resume and (current := [part for part in table.parts() if part.made_from == made_from]):
+            source = table.location(current[0].folder)
+        else:
             with scratch_scope(spark):
-                replace_folder(spark, table, stage(spark, docs, sf_dir).write.parquet)
-        docs, docs_written = spark.read.parquet(table), finished_at(spark, table)
+                source = replace_output(spark, table.path, stage(spark, docs, sf_dir).write.parquet, made_from)
+        docs = spark.read.parquet(source)
     return docs
