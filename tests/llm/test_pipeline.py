@@ -11,6 +11,7 @@ from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.packing import assemble_sequences
 from catalogflow.llm.secret_scan import PLACEHOLDER
 from catalogflow.llm.topics import with_topics
+from catalogflow.sources.manifests import read_output
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import load
@@ -28,12 +29,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, t
     pieces = corpus_pipeline.run(spark, str(tmp_path), out_dir)
 
     def after(stage):
-        return dict(spark.read.parquet(f"{out_dir}/{stage}").select("doc_id", "text").collect())
+        return dict(read_output(spark, f"{out_dir}/{stage}").select("doc_id", "text").collect())
 
     assert after("toxicity").keys() == {*clean, 300, 301, 302}
     assert after("near_duplicates").keys() == {*clean, 302}
     assert after("secrets") == clean | {302: f"token={PLACEHOLDER}"}
-    assert spark.read.parquet(f"{out_dir}/secrets").where("n_chars != length(text)").isEmpty()
+    assert read_output(spark, f"{out_dir}/secrets").where("n_chars != length(text)").isEmpty()
     mixed = after("mixing")
     assert mixed.items() < after("secrets").items() and 95 < len(mixed) < 145
     lengths = [(doc_id, len(tokenizer.encode(text)) + 1) for doc_id, text in mixed.items()]
