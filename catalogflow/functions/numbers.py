@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, MapType, StringType
 
 from catalogflow.functions.text import trim
 
@@ -59,10 +59,10 @@ def printed_change(text: Column | str) -> Column:
 
 
 def plain_text(value: Column, data_type: DataType) -> Column:
-    """A value as people would type it. Spark alone would print ten million as 1.0E7."""
+    """A value as people would type it. Spark alone would print ten million as 1.0E7. A map becomes JSON."""
     if isinstance(data_type, StringType):
         return value
-    text = value.cast("string")
+    text = F.to_json(value) if isinstance(data_type, MapType) else value.cast("string")
     if not isinstance(data_type, DoubleType | FloatType):
         return text
     fixed_point = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(?<=[0-9])0+\z", "")

@@ -80,7 +80,7 @@ def taxonomy_update(
     out_dir = output_folder(spark, out_dir)
     stored = stored_taxonomy(spark, data_dir, out_dir)
     working_copy = published_taxonomy(spark, out_dir)
-    if working_copy.current_version() is None:
+    if not working_copy.versions():
         working_copy.publish(stored)
     updated = learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored, keep_unused=keep_unused)
     written = write_table(updated, f"{out_dir}/taxonomy_update")
@@ -94,8 +94,7 @@ def taxonomy_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None =
     or whether an unused line was 'kept'.
     """
     published = published_taxonomy(spark, output_folder(spark, out_dir))
-    is_first = published.current_version() is None
-    stored = starter_taxonomy(spark, data_dir) if is_first else published.read()
+    stored = published.read() if published.versions() else starter_taxonomy(spark, data_dir)
     taxonomy = learn_taxonomy(read_table(spark, data_dir, "ranking_rows"), stored)
     return _numbered(published.publish(taxonomy), "category_label", "category_name", "origin")
 

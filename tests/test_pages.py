@@ -110,7 +110,7 @@ def test_salvage_gives_every_complete_value_and_no_truncated_one_wherever_a_page
     assert counts[cuts[-1]] == 5
 
 
-@pytest.mark.parametrize("missing", ["</td>", "</tr>", "</span>", "</table>"])
+@pytest.mark.parametrize("missing", ["</td>", "</tr>", "</span>"])
 def test_salvage_reads_past_unclosed_tags(spark, tmp_path, missing):
     recovered = salvage(spark, tmp_path, [(200, WHOLE_PAGE.replace(missing, ""))])
     assert {row.attribute_name: row.attribute_value for row in recovered} == WHOLE_ATTRIBUTES
@@ -142,6 +142,7 @@ def test_salvage_tells_the_two_tables_and_the_kinds_of_damage_apart(spark, tmp_p
         "</td></tr></table></body>": "cut_off",
         "<b></td></tr></table></html>": "unclosed",
         "<table><tr><td></tr></table></td></tr></table></html>": "unclosed",
+        "</td></tr></html>": "unclosed",
         "<th>x</table></html>": "unclosed",
         "</td><!-- <td class=value>B</td>": "cut_off",
         "</td": None,

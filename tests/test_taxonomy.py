@@ -181,6 +181,8 @@ def test_twenty_thousand_labels_are_merged_fused_published_and_taken_back(spark,
 
 
 def test_reclassifying_takes_any_number_of_labels(spark, many_labels_dir, tmp_path):
-    (tmp_path / "edited.csv").write_text("category_label,category_name\nAlias,L00007 store\n")
-    changes = reclassify_history(spark, many_labels_dir, taxonomy_csv=str(tmp_path / "edited.csv"))
-    assert_rows(changes.select("row_id", "new_label", "flags_gained", "flags_lost"), [(7, "Alias", ["Alias"], [])])
+    rankings = [*load(many_labels_dir, "ranking_rows"), ranking(-2, None, "Spool store, L00007 store")]
+    data_dir = write_tables(tmp_path / "data", ranking_rows=rankings)
+    (tmp_path / "edited.csv").write_text("category_label,category_name\nQueue,Spool store\n")
+    changes = reclassify_history(spark, data_dir, taxonomy_csv=str(tmp_path / "edited.csv"))
+    assert_rows(changes.select("old_label", "new_label", "flags_gained"), [("L00007", "Queue", ["Queue"])])
