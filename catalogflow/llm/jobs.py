@@ -19,7 +19,7 @@ from catalogflow.llm.quality_classifier import score_quality, train_quality
 from catalogflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from catalogflow.llm.samples import fold_of
 from catalogflow.llm.secret_examples import starter_findings
-from catalogflow.llm.secret_scan import scan_secrets, train_forest
+from catalogflow.llm.secret_scan import SecretForest, scan_secrets, train_forest
 from catalogflow.llm.sharding import assign_shards
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
@@ -75,10 +75,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw(rows, calibrate(rows, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS)
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's redacted text, and where its candidates lie with the verdict on each. No secret is shown."""
+def secret_findings(spark: SparkSession, data_dir: str, *, forest_path: str | None = None) -> DataFrame:
+    """Each document's redacted text, and where its candidates lie with the verdict on each. No secret is shown.
+
+    The forest is the one saved at `forest_path`, or else is trained on the starter findings.
+    """
+    forest = SecretForest.load(spark, forest_path) if forest_path else train_forest(starter_findings(spark))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source")
-    return scan_secrets(docs, train_forest(starter_findings(spark))).select(
+    return scan_secrets(docs, forest).select(
         "doc_id",
         F.size("findings").alias("n_candidates"),
         F.size(F.filter("findings", lambda found: found["is_secret"])).alias("n_secrets"),

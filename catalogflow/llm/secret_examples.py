@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.text import constant
-from catalogflow.llm.secret_features import CREDENTIAL_WORDS, DICTIONARY, DIGEST_WORDS, KEY_PREFIXES
+from catalogflow.llm.secret_features import DICTIONARY, DIGEST_WORDS, PROPERTY_WORDS
+from catalogflow.llm.secret_patterns import AMBIGUOUS_WORDS, KEY_PREFIXES, PASSWORD_WORDS, QUALIFIERS
 
 _HEX = "0123456789abcdef"
 _BASE32 = string.ascii_uppercase + "234567"
@@ -16,10 +17,38 @@ _BASE62 = string.ascii_letters + string.digits
 _SYLLABLES = [
     onset + vowel + coda
     for onset in ("", "b", "ch", "d", "g", "k", "l", "m", "qu", "r", "sch", "st", "t", "th")
-    for vowel in ("a", "e", "ei", "i", "o", "ou", "u")
+    for vowel in ("a", "e", "ei", "i", "o", "ou", "u", "é")
     for coda in ("", "n", "nd", "r", "t")
 ]
 
+# Kinds of values, each with the kinds of places in which they are secrets, or false alarms.
+_SECRETS = [
+    ("short_key hexadecimal opaque", "sure ambiguous"),
+    ("hexadecimal opaque", "assigned"),
+    ("opaque provider_key private_key", "prose"),
+    ("provider_key", "sure ambiguous digest link property in_tests"),
+    ("password short_password", "sure url_user"),
+    ("password", "ambiguous"),
+    ("word digits", "sure url_user"),
+    ("phrase phrase_with_key", "sure_quoted"),
+    ("phrase_with_key", "ambiguous_quoted"),
+    ("password short_password short_key", "sentence"),
+]
+_FALSE_ALARMS = [
+    ("hexadecimal", "prose digest link"),
+    ("opaque uuid", "digest link"),
+    ("short_key", "in_tests"),
+    ("uuid long_number camel_case capitals file_path", "prose"),
+    ("link_path camel_case", "link assigned"),
+    ("camel_case identifier placeholder code file_path", "sure ambiguous"),
+    ("word", "ambiguous sentence"),
+    ("digits designation", "ambiguous"),
+    ("word digits designation file_path password", "property"),
+    ("phrase", "ambiguous_quoted"),
+    ("instruction", "sure_quoted"),
+    ("placeholder", "url_user"),
+]
+
 
 class _Dice:
     """Random choices that follow from the column `id`, each independent of the others."""
@@ -44,64 +73,95 @@ class _Dice:
         return F.elt(self.number(1, len(options)), *options)
 
 
-def starter_findings(spark: SparkSession, per_kind: int = 160, seed: int = 0) -> DataFrame:
-    """Rows of value, path, before, after and is_secret, for the usual kinds of secrets and of false alarms."""
+def starter_findings(spark: SparkSession, per_kind: int = 300, seed: int = 0) -> DataFrame:
+    """Rows of value, path, before, after and is_secret, for the usual kinds of secrets and of false alarms.
+
+    Harmless words are made of syllables and not taken from the dictionary, so an unknown word is no sign of a secret.
+    """
     dice = _Dice(seed)
-    contexts = spark.range(0, per_kind, numPartitions=1).select(
-        "id",
-        F.concat(dice.text(_SYLLABLES, 2, 6, " "), F.lit(" ")).alias("prose"),
-        dice.text(["=", ": ", ' = "', '": "', "='"]).alias("sign"),
-        dice.text(["", "web", "forum/thread", "src/app.py", "config/prod.yml", ".env", "README.md"]).alias("anywhere"),
-    )
-    prose, anywhere = F.col("prose"), F.col("anywhere")
-    named = F.concat(prose, dice.text(CREDENTIAL_WORDS), "sign")
-    assigned = F.concat(prose, dice.text(_SYLLABLES, 2, 3), "sign")
-    digest = F.concat(prose, dice.text(DIGEST_WORDS), dice.one_of(F.col("sign"), F.lit(" ")))
-    in_tests = dice.text(["tests/test_login.py", "fixtures/users.json", "docs/examples/setup.md"])
-    hexadecimal, opaque = dice.text(_HEX, 32, 64), dice.text(_BASE62 + "+/", 24, 64)
-    short_key = dice.one_of(dice.text(_HEX, 12, 40), F.upper(dice.text(_HEX, 12, 40)), dice.text(_BASE62, 10, 40))
-    password = F.concat(F.initcap(dice.text(_SYLLABLES, 2, 3)), dice.text(string.digits, 1, 4))
+    prose = F.concat(dice.text(_SYLLABLES, 2, 6, " "), F.lit(" "))
+    parts = spark.range(0, per_kind, numPartitions=1).withColumn("words", prose).withColumns(_values(dice))
+
+    def finding(values: str, places: str, is_secret: bool) -> Column:
+        place = F.element_at(F.array(*places.split()), dice.number(1, len(places.split())))
+        value = dice.one_of(*map(F.col, values.split()))
+        return F.struct(value.alias("value"), place.alias("place"), F.lit(is_secret).alias("is_secret"))
+
+    kinds = [finding(*kind, True) for kind in _SECRETS] + [finding(*kind, False) for kind in _FALSE_ALARMS]
+    return parts.withColumns(_places(dice)).select(F.inline(F.array(*kinds))).select("value", "place.*", "is_secret")
+
+
+def _values(dice: _Dice) -> dict[str, Column]:
+    def in_some_case(text: Column) -> Column:
+        return dice.one_of(text, text, F.initcap(text), F.upper(text))
+
+    word, names = dice.text(_SYLLABLES, 1, 5), dice.text(DICTIONARY, 1, 4, "_")
+    marks, number = dice.text(["", "", "", "!", "#", "$%", "*&!"]), dice.text(string.digits, 1, 4)
+    opaque, phrase = dice.text(_BASE62 + "+/", 20, 64), dice.text(_SYLLABLES, 2, 9, " ")
+    password = F.concat(in_some_case(dice.text(_SYLLABLES, 2, 3)), dice.text(["", "", "", "@", "_"]), number, marks)
     provider_key = dice.one_of(
         F.concat(dice.text(KEY_PREFIXES[:2]), dice.one_of(dice.text(_BASE32, 16, 16), dice.text(_BASE32[:26], 16, 16))),
-        F.concat(dice.text(KEY_PREFIXES[2:]), dice.text(_BASE62, 20, 48)),
+        F.concat(dice.text(KEY_PREFIXES[2:]), dice.text(_BASE62, 16, 48), dice.text(["", "", ".e30.c2ln"])),
     )
-    marks = dice.text(["", "", "", "!", "#", "$%", "*&!"])
-    words = dice.text(DICTIONARY, 2, 4, "_")
-    camel_case = F.concat(dice.text([word.title() for word in DICTIONARY], 4, 7), dice.text(["", "", "2", "V3", "64"]))
-    template = F.format_string("${%s}", F.upper(words)), F.format_string("<%s>", words)
-    uuid = F.concat_ws("-", *(dice.text(_HEX, width, width) for width in (8, 4, 4, 4, 12)))
-
-    secrets = [
-        (F.concat(short_key, marks), anywhere, named),
-        (dice.one_of(short_key, hexadecimal), anywhere, named),
-        (hexadecimal, anywhere, assigned),
-        (opaque, anywhere, dice.one_of(prose, named, assigned)),
-        (F.concat(password, marks), anywhere, dice.one_of(named, F.lit("postgres://app:"))),
-        (provider_key, anywhere, prose),
-        (provider_key, dice.one_of(anywhere, in_tests), dice.one_of(prose, named, digest)),
-    ]
-    false_alarms = [
-        (hexadecimal, anywhere, dice.one_of(prose, digest)),
-        (dice.one_of(opaque, uuid), anywhere, digest),
-        (short_key, in_tests, named),
-        (dice.one_of(uuid, dice.text(string.digits, 20, 40)), anywhere, prose),
-        (camel_case, anywhere, dice.one_of(prose, named, assigned)),
-        (dice.one_of(words, F.upper(words), dice.text(DICTIONARY, 1, 2)), anywhere, named),
-        (dice.one_of(*template, F.repeat(dice.text("xX*0."), dice.number(6, 32))), anywhere, named),
-        (F.upper(dice.text(_SYLLABLES, 5, 9)), anywhere, prose),
-        (F.concat(dice.text(DICTIONARY, 3, 6, "/"), F.lit("-"), dice.text(string.digits, 1, 4)), anywhere, prose),
-    ]
-    after = F.concat(dice.text([" ", '" ', "\n", ". "]), prose)
-    # Only inside quotes can a value have several words.
-    quoted = F.concat(prose, dice.text(CREDENTIAL_WORDS), dice.text([' = "', '": "', "='"]))
-    phrase = dice.one_of(*(dice.text(_SYLLABLES, 3, 9, separator) for separator in (" ", " ", ", ", ";")))
-    several = F.concat_ws(" ", dice.one_of(phrase, dice.text(DICTIONARY, 1, 3, " ")), dice.one_of(password, opaque))
-    secrets.append((dice.one_of(phrase, several), anywhere, quoted))
-    false_alarms.append((dice.text(DICTIONARY, 2, 5, " "), anywhere, quoted))
-    kinds = [
-        F.struct(*kind, after if is_secret else dice.one_of(after, after, F.lit("()")), F.lit(is_secret))
-        for is_secret, group in ((True, secrets), (False, false_alarms))
-        for kind in group
-    ]
-    finding = "struct<value:string,path:string,before:string,after:string,is_secret:boolean>"
-    return contexts.select(F.inline(F.array(*(kind.cast(finding) for kind in kinds))))
+    capitalized = [each.title() for each in [*DICTIONARY, *_SYLLABLES[::9]]]
+    folders = F.concat_ws("/", dice.text(DICTIONARY, 1, 3, "/"), word)
+    return {
+        "hexadecimal": dice.text(_HEX, 32, 64),
+        "opaque": opaque,
+        "short_key": F.concat(dice.one_of(in_some_case(dice.text(_HEX, 12, 40)), dice.text(_BASE62, 10, 40)), marks),
+        "password": password,
+        "short_password": F.concat(dice.text(_BASE62, 2, 5), dice.text(string.digits), dice.text(_BASE62 + "@!", 1, 4)),
+        "provider_key": provider_key,
+        "private_key": F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat(opaque, dice.number(1, 9))),
+        "phrase": dice.one_of(phrase, F.initcap(phrase), F.replace(phrase, F.lit(" "), F.lit(", "))),
+        "phrase_with_key": F.concat_ws(" ", word, dice.one_of(password, opaque, provider_key), dice.text(["", "; ok"])),
+        "word": F.concat(in_some_case(word), dice.text(["", "", "", "", "!", "?", "'s", "-like", ":"])),
+        "digits": dice.text(string.digits, 1, 8),
+        "designation": F.concat(dice.text(string.ascii_uppercase, 1, 4), dice.text(["", "", "-"]), number),
+        "uuid": F.concat_ws("-", *(dice.text(_HEX, width, width) for width in (8, 4, 4, 4, 12))),
+        "long_number": dice.text(string.digits, 20, 40),
+        "capitals": F.upper(dice.text(_SYLLABLES, 5, 9)),
+        "camel_case": F.concat(dice.text(capitalized, 4, 7), dice.text(["", "", "2", "V3", "64"])),
+        "identifier": dice.one_of(in_some_case(names), F.concat_ws("_", word, names)),
+        "placeholder": dice.one_of(
+            F.replace(dice.text(["${@}", "$@", "<@>", "{{@}}", "%@%", "[@]", "(@"]), F.lit("@"), in_some_case(names)),
+            F.repeat(dice.text("xX*0."), dice.number(3, 32)),
+        ),
+        "code": F.concat(dice.one_of(word, names), dice.text(".(["), dice.one_of(names, F.lit(""))),
+        "file_path": F.concat(dice.text(["", "/", "./"]), folders, dice.text(["", ".txt", "-2019", "_V2", "/10/31"])),
+        "link_path": F.concat_ws("/", dice.text(["org", "com"]), folders, dice.text(_BASE62, 8, 32)),
+        "instruction": dice.text(DICTIONARY, 2, 5, " "),
+    }
+
+
+def _places(dice: _Dice) -> dict[str, Column]:
+    prose = F.col("words")
+    anywhere = dice.text(["", "web", "forum/thread", "src/app.py", "config/prod.yml", ".env", "README.md"])
+
+    def place(before: list[Column], after: list[str], path: Column = anywhere) -> Column:
+        texts = {"path": path, "before": F.concat(*before), "after": F.concat(dice.text(after), prose)}
+        return F.struct(*(text.alias(name) for name, text in texts.items()))
+
+    sign, quote = dice.text(["=", "=", " = ", ' = "', '": "', "='", ">", " "]), dice.text([' = "', '": "', "='"])
+    qualified = F.concat(dice.text(QUALIFIERS), dice.text(["", "_", "-"]), dice.text(AMBIGUOUS_WORDS[:3]))
+    sure = F.concat(dice.one_of(dice.text(PASSWORD_WORDS), qualified), dice.text(["", "", "", "_prod", ".live"]))
+    ambiguous, anything = dice.text(AMBIGUOUS_WORDS), [" ", '" ', "\n", ". ", ", "]
+
+    def setting(name: Column, path: Column = anywhere) -> Column:
+        on_own_line = place([prose, name, F.lit(": ")], ["\n"], path)
+        return F.when(dice.number(0, 3) == 0, on_own_line).otherwise(place([prose, name, sign], anything, path))
+
+    return {
+        "prose": place([prose], anything),
+        "sure": setting(sure),
+        "ambiguous": setting(ambiguous),
+        "sure_quoted": place([prose, sure, quote], ['" ', "'; "]),
+        "ambiguous_quoted": place([prose, ambiguous, quote], ['" ', "'; "]),
+        "sentence": place([prose, dice.one_of(sure, ambiguous), F.lit(": ")], [" ", ", ", ". "]),
+        "url_user": place([prose, dice.text(["postgres://app:", "redis://:"])], ["@db.example/ "]),
+        "assigned": place([prose, dice.text(_SYLLABLES, 2, 3), dice.one_of(quote, F.lit("="))], anything),
+        "property": setting(F.concat_ws("_", dice.one_of(sure, ambiguous), dice.text(PROPERTY_WORDS))),
+        "digest": setting(dice.text(DIGEST_WORDS)),
+        "link": place([prose, dice.text(["https://site.", "www.site.", "http://site.org/watch?v="])], anything),
+        "in_tests": setting(sure, dice.text(["tests/test_login.py", "fixtures/users.json", "docs/examples/setup.md"])),
+    }

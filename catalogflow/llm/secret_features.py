@@ -1,18 +1,23 @@
-"""What a possible secret looks like, and the numbers by which a forest tells real ones from false alarms."""
+"""The numbers by which a forest tells real secrets from false alarms."""
 
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The published beginnings of some providers' keys, and that of a JSON web token.
-KEY_PREFIXES = (
-    "AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "eyJ"
+from catalogflow.llm.secret_patterns import (
+    AMBIGUOUS_WORDS,
+    CREDENTIAL_WORD,
+    KEY_PREFIXES,
+    PASSWORD_WORDS,
+    QUALIFIERS,
+    any_word,
 )
 
-# Words that stand before a credential, before a harmless random string, and near a made-up value.
-CREDENTIAL_WORDS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
+# Words that stand before a harmless random string, and that end the name of a setting about a credential.
 DIGEST_WORDS = ("commit", "revision", "sha1", "sha256", "md5", "checksum", "digest", "hash", "etag", "uuid", "id")
+PROPERTY_WORDS = ("file", "path", "dir", "name", "type", "length", "size", "count", "url", "policy", "field", "label")
+# Words in the paths of made-up values, and of real settings.
 SAMPLE_WORDS = ("test", "example", "sample", "fixture", "mock", "dummy", "fake")
 SETTINGS_WORDS = ("env", "config", "settings", "secret", "deploy", "prod")
 
@@ -24,22 +29,9 @@ DICTIONARY = """
     here hidden host index input insert instance item key length list load login manager message method model name
     none null number object option output page parse pass path placeholder private provider public query read redacted
     remove replace request required reset response result sample secret server service session set source state
-    string table test text the this time todo token true type update user value view with word write your
+    str string table test text the this time todo token true type update user value view with word write your
 """.split()
 
-# A candidate is a value assigned to a credential's name, the password in a URL, or a long run that is no plain word.
-# The first two match together with their LEAD. Looking behind only where a '=' or ':' comes next keeps the scan cheap.
-_NAME = rf"(?i:{'|'.join(CREDENTIAL_WORDS)})\w{{0,16}}[\"']?"
-_SIGN = r"[ \t]*+[=:][=>]?[ \t]*+"
-# A quoted value runs to its closing quote. If its line has none, it is read like a bare one.
-_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\r\n]|\\.){{6,}}+(?={quote})" for quote in "\"'")
-_BARE = r"[\"']?[^\s\"'`,;]{6,}(?<![.)])"
-_ASSIGNED = rf"(?<![ \t])(?=[ \t]*+[=:])(?<={_NAME}){_SIGN}(?:{_QUOTED}|{_BARE})"
-_IN_URL = r"://[^\s:/@]{1,64}:[^\s/@]{4,}+(?=@)"
-_OPAQUE = r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]+?[0-9A-Z])[\w+/-]++={0,2}"
-CANDIDATE = f"{_IN_URL}|{_ASSIGNED}|{_OPAQUE}(?![^\\s\"'`](?<==.))"
-LEAD = rf"^(?:://[^:]*:|{_SIGN}[\"']?)?"
-
 CONTEXT_CHARS = 48
 
 
@@ -48,32 +40,40 @@ def features(value: Column, path: Column, before: Column, after: Column) -> Colu
     value, path, before, after = (F.coalesce(text, F.lit("")) for text in (value, path, before, after))
     length, lowered = F.greatest(F.length(value), F.lit(1)), F.lower(value)
     classes = F.translate(value, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
+    # Read backwards, the last word is found in one pass however long it is.
+    name = F.reverse(F.regexp_extract(F.reverse(before), r"^\W*+([\w.-]*+)", 1))
+    sign = F.right(F.rtrim(F.translate(before, "\t", " ")), F.lit(CONTEXT_CHARS))
 
     def rate(text: Column, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / length
 
-    def mentions(text: Column, words: tuple[str, ...], then: str = "") -> Column:
-        return text.rlike(f"(?i)(?:{'|'.join(words)}){then}")
-
     transitions = [
         rate(classes, "a+|A+|0+|[^aA0]+"),
         rate(classes, "[aA]0|0[aA]"),
+        F.regexp_count(classes, F.lit("0[aA]")),
         rate(lowered, "[aeiouy][b-df-hj-np-tv-xz]"),
         rate(value, r"(.)(?=\1)"),
     ]
-    make_up = [rate(classes, "0"), rate(classes, "A"), rate(classes, "[^aA0]"), lowered.rlike("^[0-9a-f]+$")]
-    longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    make_up = [rate(classes, "0"), rate(classes, "A"), rate(value, r"[^\p{L}0-9]"), lowered.rlike("^[0-9a-f]++$")]
     dictionaries = [
-        1 - F.length(F.regexp_replace(lowered, longest_first, "")) / length,
-        value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
-        value.rlike(r"^[$%<{\[*]"),
+        1 - F.length(F.regexp_replace(lowered, "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / length,
+        # A word of any language is known by its shape, so that it need not be in the dictionary to be harmless.
+        value.rlike(r"^(?:(?:\p{Lu}?+\p{Ll}++|\p{Lu}++)(?:[-' ,;.:!?]++|$))++$"),
+        value.rlike(r"^(?:[\p{L}_]++(?:[.(\[/]|://)|[./~]|\p{L}++_\p{L})"),
+        value.rlike(rf"(?<!\w)(?:{'|'.join(KEY_PREFIXES)})[\w-]{{8}}|PRIVATE KEY"),
+        value.rlike(r"^[$%<{\[(*]"),
     ]
-    place = [mentions(path, SAMPLE_WORDS, r"s?(?![a-z.])"), mentions(path, SETTINGS_WORDS)]
+    place = [path.rlike(f"{any_word(SAMPLE_WORDS)}s?(?![a-z.])"), path.rlike(any_word(SETTINGS_WORDS))]
     neighbours = [
-        mentions(before, CREDENTIAL_WORDS, r"\w*\W*$") | before.rlike(r"://\S+:$"),
-        before.rlike(rf"(?i)(?<![a-z])(?:{'|'.join(DIGEST_WORDS)})\W*$"),
-        before.rlike(r"[=:\"']\s*$"),
-        after.startswith("("),
+        name.rlike(f"{CREDENTIAL_WORD}|^Basic$"),
+        name.rlike(rf"{any_word(PASSWORD_WORDS)}|{any_word(QUALIFIERS)}[_.-]?{any_word(AMBIGUOUS_WORDS)}")
+        | after.startswith("@"),
+        name.rlike(f"{any_word(PROPERTY_WORDS)}s?$"),
+        name.rlike(rf"(?<![a-zA-Z]){any_word(DIGEST_WORDS)}$"),
+        sign.rlike(r"[=:>\"']$"),
+        sign.endswith(":") & after.rlike(r"^(?:[,;]? +\p{L}|[.!?])"),
+        before.rlike(rf"(?:://|www\.)\S{{0,{CONTEXT_CHARS}}}$"),
+        after.rlike(r"^[()]"),
     ]
     numbers = [length, *transitions, *make_up, *dictionaries, *place, *neighbours]
     return F.array(*(number.cast("double") for number in numbers))

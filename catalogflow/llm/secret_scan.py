@@ -8,13 +8,17 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.samples import bounded_sample
-from catalogflow.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD, features
+from catalogflow.llm.secret_features import CONTEXT_CHARS, features
+from catalogflow.llm.secret_patterns import CANDIDATE, LEAD
+from catalogflow.operators.small import small_frame
+from catalogflow.sources.manifests import read_output
+from catalogflow.sources.tables import write_table
 from catalogflow.workspace import materialize, scratch_scope
 
 PLACEHOLDER = "[REDACTED]"
@@ -28,13 +32,27 @@ class SecretForest:
 
     trees: tuple[str, ...]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> "SecretForest":
+        """The trees of a fitted model."""
+        return cls(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretForest":
+        """The forest that was saved there last."""
+        return cls(tuple(sorted(row.tree for row in read_output(spark, path).collect())))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the forest, so that later scans need not train it again."""
+        write_table(small_frame(spark, zip(self.trees), "tree string"), path)
+
     def votes(self, feature_arrays: str) -> Column:
         """For each array of features in the named column, the share of trees that take it for a secret."""
         return F.expr(f"transform({feature_arrays}, f -> ({' + '.join(self.trees)}) / {len(self.trees)})")
 
 
 def train_forest(
-    findings: DataFrame, n_trees: int = 25, max_depth: int = 9, max_findings: int = 100_000, seed: int = 0
+    findings: DataFrame, n_trees: int = 25, max_depth: int = 12, max_findings: int = 100_000, seed: int = 0
 ) -> SecretForest:
     """Learn from at most `max_findings` reviewed findings: value, path, before, after and is_secret.
 
@@ -49,7 +67,7 @@ def train_forest(
             return SecretForest(("1",))
         learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.75", seed=seed)
         model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    return SecretForest(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
+    return SecretForest.of(model)
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5) -> DataFrame:
