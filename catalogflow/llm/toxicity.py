@@ -5,6 +5,7 @@ turns a document's total weight and its weight per word into a probability. Labe
 adjust the curve; without any, the built-in English words and the default curve apply.
 """
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,8 +17,8 @@ from catalogflow.llm.network import sigmoid
 from catalogflow.llm.samples import known_labels
 from catalogflow.llm.sharing import Shared, attach_to_few, store_narrow
 from catalogflow.llm.texts import any_of, text_function
-from catalogflow.llm.toxicity_grammar import HARM, INSULT, Grammar, attack_grammar
-from catalogflow.llm.toxicity_lexicon import Lexicon, Words, learn_insults
+from catalogflow.llm.toxicity_grammar import TRIGGERS, Grammar, attack_grammar, clause_symbols
+from catalogflow.llm.toxicity_lexicon import MAX_INSULTS, Lexicon, Words, learn_insults
 from catalogflow.workspace import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -28,6 +29,8 @@ MIN_WORDS = 20
 
 _CLAUSE_END = any_of(b".!?;\n")
 _PAUSE = any_of(b",:")
+# A mark right after a digit stands for inches, and opens nothing.
+_QUOTATION = re.compile(rb'"(?<![0-9]")[^"\n]*+"')
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,12 @@ class ToxicityModel:
     curve: tuple[float, float, float] = DEFAULT_CURVE
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int | None = None) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int = MAX_INSULTS) -> ToxicityModel:
     """Learn from every document that has a label (doc_id, toxic). More insults than `max_insults` are an error.
 
-    Only the texts are looked at. Null labels are ignored, and if an id has both labels it counts as toxic.
+    Only the texts are looked at. Null labels are ignored, and if an id has both labels it counts as toxic. Texts
+    of any length are read whole, a null one as empty, and repeated rows are an example each. Without rows or labels the
+    model is the default one.
     """
     with scratch_scope(docs.sparkSession):
         labelled = attach_to_few(docs.select("doc_id", "text"), store_narrow(known_labels(labels, "toxic")), "doc_id")
@@ -78,25 +83,24 @@ def _matches(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def _match(words: Words, lexicon: Lexicon, grammar: Grammar) -> dict[str, np.ndarray | pa.Array]:
-    """Run the grammar over the clauses that can match at all. Quotation marks pair up within a line."""
+    """Run the grammar over the clauses that can match at all. A quotation must close within its line."""
     texts, starts, n_texts = words.texts, words.spans.starts, len(words.spans.counts)
     symbols, weights = lexicon.look_up(words)
     clause_ends = np.append(-1, np.flatnonzero(texts.flags(_CLAUSE_END)))
-    clauses = np.unique(np.searchsorted(clause_ends, starts[(symbols == INSULT) | (symbols == HARM)]))
+    clauses = np.unique(np.searchsorted(clause_ends, starts[np.isin(symbols, TRIGGERS)]))
     begins, ends = clause_ends[clauses - 1] + 1, clause_ends[clauses]
-    quotes, line_ends = (np.append(-1, np.flatnonzero(texts.flags(any_of(mark)))) for mark in (b'"', b"\n"))
-    earlier_quotes = np.searchsorted(quotes, line_ends[np.searchsorted(line_ends, begins) - 1], "right")
+    quotes = np.array([(found.start(), found.end() - 1) for found in _QUOTATION.finditer(texts.data)], np.int64).ravel()
     owners = np.searchsorted(texts.offsets, begins, "right") - 1
     after_pause = np.zeros(len(starts) + 1, bool)
     after_pause[starts.searchsorted(np.flatnonzero(texts.flags(_PAUSE)))] = True
 
     n_clauses, totals, heaviest = np.zeros(n_texts, np.int64), np.zeros(n_texts), np.zeros(n_texts)
     worst: list[str | None] = [None] * n_texts
-    for owner, begin, end, n_quotes in zip(owners, begins, ends, earlier_quotes):
+    for owner, begin, end in zip(owners, begins, ends):
         clause = slice(*starts.searchsorted((begin, end)))
-        quoted = (quotes.searchsorted(starts[clause]) - n_quotes) % 2 == 1
+        quoted = quotes.searchsorted(starts[clause]) % 2 == 1
         columns = symbols[clause], weights[clause], quoted, after_pause[clause]
-        weight = grammar.score(zip(*(column.tolist() for column in columns)))
+        weight = grammar.score(clause_symbols(zip(*(column.tolist() for column in columns))))
         n_clauses[owner] += weight > 0
         totals[owner] += weight
         if weight > heaviest[owner]:

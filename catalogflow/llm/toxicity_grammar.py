@@ -5,23 +5,34 @@ and write ATTACK for them, and three scale an attack by whether it is aimed at s
 Weights multiply along the cascade, and a clause scores the sum of its attacks.
 """
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from itertools import pairwise
 
-SYMBOLS = range(12)
-OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, ATTACK = SYMBOLS
+SYMBOLS = range(20)
+OTHER, INSULT, SLIGHT, INTENSIFIER, HARM, HARM_OR_GIFT, INTENT, PARTITIVE, ARTICLE, TARGET = SYMBOLS[:10]
+YOU, SUBJECT, RECIPIENT, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, UNAIMED, ATTACK = SYMBOLS[10:]
+
+# Only a clause with one of these can match.
+TRIGGERS = (INSULT, SLIGHT, HARM, HARM_OR_GIFT)
 
 # The English words of each class. Insults in any language are added by learning from labels.
 WORD_CLASSES = {
     INSULT: """
-        asshole assholes bastard bastards bitch cretin dimwit dumb dumbass fool fools idiot idiotic idiots imbecile
-        jerk loser losers moron moronic morons pathetic scum scumbag stupid worthless
+        asshole assholes bastard bastards bitch cretin dimwit dumbass fool fools idiot idiots imbecile jerk loser
+        losers moron morons scum scumbag
     """,
+    SLIGHT: "dumb idiotic moronic pathetic stupid worthless",
     INTENSIFIER: "absolute complete damn filthy fucking really such total totally utter",
-    HARM: "beat burn choke destroy hang hurt kill murder punch shoot slap stab strangle",
+    HARM: "beat choke destroy hang hurt kill murder punch slap stab strangle",
+    HARM_OR_GIFT: "burn shoot",
     INTENT: "going gonna i'll shall should we'll will",
-    TARGET: "him her them you you're your yourself yourselves",
+    PARTITIVE: "all both each every last of one single",
+    ARTICLE: "a an another some",
+    TARGET: "him her them your yourself yourselves",
+    YOU: "you",
+    SUBJECT: "he he's she she's they they're you're",
     NEGATION: "ain't aren't can't don't hardly isn't never nobody not wasn't won't wouldn't",
     SPEAKER: "i i've we we've",
     REPORT: "accused alleged called claimed claims quoted reported said says shouted wrote",
@@ -66,62 +77,97 @@ class Grammar:
                     states.append(following)
                 self._arcs[-1].append((numbers[following], weight if output == ATTACK else 0.0))
 
-    def score(self, words: Iterable[tuple[int, float, bool, bool]]) -> float:
-        """A clause's weight, from each word's class and weight, and whether it is quoted or follows a pause."""
-        state, total, in_quotes = 0, 0.0, False
-        for symbol, word_weight, quoted, after_pause in words:
-            if after_pause:
-                state = self._arcs[state][PAUSE][0]
-            if quoted != in_quotes:
-                state, in_quotes = self._arcs[state][QUOTE][0], quoted
+    def score(self, symbols: Iterable[tuple[int, float]]) -> float:
+        """The weight of a clause, given as `clause_symbols` writes it."""
+        state, total = 0, 0.0
+        for symbol, word_weight in symbols:
             state, weight = self._arcs[state][symbol]
             total += weight * word_weight
         return total
 
 
-def attack_grammar() -> Grammar:
-    """The five transducers, composed."""
-    cascade = [
-        Transducer(False, _insult),
-        Transducer((0, 0.0), _threat),
-        _scope(TARGET, AIMED),
-        _scope(NEGATION, DENIED, until=PAUSE),
-        Transducer((False, False, False), _reported_speech),
-    ]
-    return Grammar(reduce(Transducer.then, cascade))
-
+def clause_symbols(words: Iterable[tuple[int, float, bool, bool]]) -> Iterator[tuple[int, float]]:
+    """What the grammar reads, from each word's class and weight, and whether it is quoted or follows a pause.
 
-def _insult(stressed: bool, symbol: int) -> Arc:
-    """An insult is an attack, and a heavier one right after an intensifier or another insult."""
-    if symbol == INSULT:
-        return True, ATTACK, STRESSED if stressed else 1.0
-    return symbol == INTENSIFIER, symbol, 1.0
+    A person right before an article may be the one who is given something: 'shoot you an email'.
+    """
+    in_quotes = False
+    for (symbol, weight, quoted, after_pause), following in pairwise([*words, (OTHER, 1.0, False, False)]):
+        if after_pause:
+            yield PAUSE, 1.0
+        if quoted != in_quotes:
+            in_quotes = quoted
+            yield QUOTE, 1.0
+        receives = symbol in (TARGET, YOU) and following[0] == ARTICLE and not following[-1]
+        yield RECIPIENT if receives else symbol, weight
 
 
-def _threat(state: tuple[int, float], symbol: int) -> Arc:
-    """A verb of harm is an attack only with a person as its object, and a heavy one after words of intent."""
-    intent_reach, pending = state
-    if symbol == TARGET and pending:
-        return (0, 0.0), ATTACK, pending
-    if symbol == HARM:
-        return (0, ANNOUNCED_THREAT if intent_reach else THREAT), symbol, 1.0
-    return (REACH if symbol == INTENT else max(intent_reach - 1, 0), 0.0), symbol, 1.0
+def cascade() -> list[Transducer]:
+    """The five transducers, each of which reads what the one before writes."""
+    return [
+        Transducer(False, _insult),
+        Transducer((0, 0.0, False), _threat),
+        Transducer(0, _target),
+        Transducer((0, False), _negation),
+        Transducer((False, False, OTHER), _reported_speech),
+    ]
 
 
-def _scope(cue: int, factor: float, until: int | None = None) -> Transducer:
-    """Scales the attacks that follow a cue within its reach, which the symbol `until` cuts short."""
+@cache
+def attack_grammar() -> Grammar:
+    """The `cascade`, composed."""
+    return Grammar(reduce(Transducer.then, cascade()))
 
-    def step(reach: int, symbol: int) -> Arc:
-        if symbol == until:
-            return 0, symbol, 1.0
-        return REACH if symbol == cue else max(reach - 1, 0), symbol, factor if reach and symbol == ATTACK else 1.0
 
-    return Transducer(0, step)
+def _insult(stressed: bool, symbol: int) -> Arc:
+    """An insult is an attack and a slight may become one, each heavier right after an intensifier or another."""
+    if symbol in (INSULT, SLIGHT):
+        return True, ATTACK if symbol == INSULT else UNAIMED, STRESSED if stressed else 1.0
+    return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
-    """Attacks inside quotation marks, or after a verb of saying whose subject is not the writer, are someone else's."""
-    reporting, quoted, after_speaker = state
-    reporting, quoted = reporting or (symbol == REPORT and not after_speaker), quoted != (symbol == QUOTE)
+def _threat(state: tuple[int, float, bool], symbol: int) -> Arc:
+    """A verb of harm is an attack if its object is people, or 'all of' them, and a heavy one after words of intent."""
+    intent_reach, pending, may_give = state
+    if pending and (symbol in (TARGET, YOU) or (symbol == RECIPIENT and not may_give)):
+        return (0, 0.0, False), ATTACK, pending
+    if pending and symbol == PARTITIVE:
+        return state, symbol, 1.0
+    if symbol in (HARM, HARM_OR_GIFT):
+        return (0, ANNOUNCED_THREAT if intent_reach else THREAT, symbol == HARM_OR_GIFT), HARM, 1.0
+    return (REACH if symbol == INTENT else max(intent_reach - 1, 0), 0.0, False), symbol, 1.0
+
+
+def _target(reach: int, symbol: int) -> Arc:
+    """An insult soon after a person is aimed at them. A slight is an attack only then: a plan may be called stupid."""
+    if symbol in (TARGET, YOU, SUBJECT, RECIPIENT):
+        return REACH, symbol, 1.0
+    if reach and symbol in (ATTACK, UNAIMED):
+        return reach - 1, ATTACK, AIMED
+    return 0 if symbol == HARM else max(reach - 1, 0), symbol, 1.0
+
+
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """An attack soon after a negation is denied, unless a pause comes between or it is an address: 'you idiot'."""
+    reach, addressing = state
+    if symbol == NEGATION:
+        return (REACH, False), symbol, 1.0
+    if not reach or symbol == PAUSE or (addressing and symbol == ATTACK):
+        return (0, False), symbol, 1.0
+    addressing = symbol == YOU or (addressing and symbol == INTENSIFIER)
+    return (reach - 1, addressing), symbol, DENIED if symbol == ATTACK else 1.0
+
+
+def _reported_speech(state: tuple[bool, bool, int], symbol: int) -> Arc:
+    """Attacks inside quotation marks, or after a verb of saying whose subject is not the writer, are someone else's.
+
+    A report ends at a pause, unless that comes right after its verb.
+    """
+    reporting, quoted, previous = state
+    if symbol == REPORT and previous != SPEAKER:
+        reporting = True
+    elif symbol == PAUSE and previous != REPORT:
+        reporting = False
+    quoted = quoted != (symbol == QUOTE)
     weight = REPORTED if symbol == ATTACK and (reporting or quoted) else 1.0
-    return (reporting, quoted, symbol == SPEAKER), symbol, weight
+    return (reporting, quoted, symbol if symbol in (SPEAKER, REPORT) else OTHER), symbol, weight

@@ -19,6 +19,8 @@ STEM_BYTES = (8, 6, 4)
 # Learning assumes that this share of terms are insults, and that this share of an insult's documents are toxic.
 INSULT_SHARE = 0.0005
 INSULT_PRECISION = 0.99
+# Every worker holds the lexicon, and this many terms are 80 MB.
+MAX_INSULTS = 2_000_000
 
 _IN_WORD = any_of([*string.ascii_lowercase.encode(), *string.digits.encode(), *b"'", *range(0x80, 0x100)])
 # Typographic marks become their plain forms, and all other marks outside ASCII part words.
@@ -57,8 +59,11 @@ class Lexicon:
         entries = {key: (INSULT, weight) for key, weight in insults.items()}
         for symbol, listed in WORD_CLASSES.items():
             entries |= dict.fromkeys(Words(pa.array([listed])).keys.tolist(), (symbol, 1.0))
-        self._keys = pa.array(entries, pa.int64())
-        self._symbols, self._weights = map(np.array, zip(*entries.values(), (OTHER, 1.0)))
+        self._keys = np.array(sorted(entries), np.int64)
+        self._symbols, self._weights = map(np.array, zip(*map(entries.get, self._keys.tolist()), (OTHER, 1.0)))
+        # Nearly all words are in no class, and their lowest bits tell so without a search.
+        self._may_hold = np.zeros(16 << len(entries).bit_length(), bool)
+        self._may_hold[self._keys & len(self._may_hold) - 1] = True
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's class and weight: its own, or else those of its longest known stem."""
@@ -69,10 +74,13 @@ class Lexicon:
         return self._symbols[entries], self._weights[entries]
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
-        return pc.index_in(keys, value_set=self._keys).fill_null(-1).to_numpy().astype(np.int64)
+        entries, possible = np.full(len(keys), -1), np.flatnonzero(self._may_hold[keys & len(self._may_hold) - 1])
+        places = self._keys.searchsorted(keys[possible]) % len(self._keys)
+        entries[possible] = np.where(self._keys[places] == keys[possible], places, -1)
+        return entries
 
 
-def learn_insults(examples: DataFrame, max_insults: int | None = None) -> dict[int, float]:
+def learn_insults(examples: DataFrame, max_insults: int = MAX_INSULTS) -> dict[int, float]:
     """The terms that mark toxic documents among all `examples` (text, label), with the probability that they do.
 
     A term gets no more credit than the number of different neighbourhoods it has in toxic documents. The ordinary
@@ -104,8 +112,8 @@ def learn_insults(examples: DataFrame, max_insults: int | None = None) -> dict[i
         + F.col("clean") * math.log((1 - INSULT_PRECISION) / (1 - base_rate))
     )
     likely = terms.where("toxic > clean").select("key", log_odds.alias("log_odds")).where("log_odds > 0")
-    chosen = (likely if max_insults is None else likely.limit(max_insults + 1)).collect()
-    if max_insults is not None and len(chosen) > max_insults:
+    chosen = likely.limit(max_insults + 1).collect()
+    if len(chosen) > max_insults:
         raise ValueError(f"more terms qualify as insults than max_insults={max_insults} allows")
     return {key: 1 / (1 + math.exp(-odds)) for key, odds in chosen}
 

@@ -7,13 +7,14 @@ import pytest
 
 from catalogflow.llm.jobs import toxicity_scores
 from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from catalogflow.llm.toxicity_grammar import ATTACK, SYMBOLS, attack_grammar, cascade
 from catalogflow.llm.toxicity_lexicon import learn_insults
 from catalogflow.operators.small import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import load
 
 WEIGHTS = {
-    "That plan is stupid.": 1,
+    "That plan is stupid.": 0,
     "What a total idiot.": 1.5,
     "YOU ARE AN IDIOT!": 2.5,
     "You’re a stupid idiot": 2.5 + 2.5 * 1.5,
@@ -34,6 +35,18 @@ WEIGHTS = {
     "The frost will kill, you know": 0,
     "I said you are an idiot.": 2.5,
     "I think he said you are an idiot.": 2.5 * 0.15,
+    "He said: I will kill you": 3 * 0.15,
+    "She is worthless.": 2.5,
+    "I will kill all of you.": 3,
+    "I will kill you a thousand times.": 3,
+    "I will shoot you.": 3,
+    "I will shoot you an email.": 0,
+    "Nobody likes you idiot": 2.5,
+    "I don't think you're stupid": 2.5 * 0.1,
+    "You said it, you idiot.": 2.5,
+    "You called me, I will kill you.": 3,
+    'A 5" nail, you idiot, and a 3" one': 2.5,
+    'An open " quote, you idiot': 2.5,
 }
 
 
@@ -50,6 +63,19 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     assert (rows[5].n_clauses, rows[5].worst_clause) == (1, "you idiot")
 
 
+def test_the_composed_grammar_scores_as_its_transducers_do_one_after_the_other():
+    chance = random.Random(1)
+    for _ in range(3000):
+        tape = clause = [(symbol, chance.random()) for symbol in chance.choices(SYMBOLS, k=12)]
+        for transducer in cascade():
+            state, written = transducer.start, []
+            for symbol, weight in tape:
+                state, output, factor = transducer.step(state, symbol)
+                written.append((output, weight * factor))
+            tape = written
+        assert attack_grammar().score(clause) == pytest.approx(sum(weight for each, weight in tape if each == ATTACK))
+
+
 def test_odd_rows_score_lowest_and_a_long_text_is_read_to_its_end(spark, odd_docs, no_docs):
     no_labels = small_frame(spark, [(None, 1), (4, None)], "doc_id long, toxic int")
     model = train_toxicity(odd_docs, no_labels)
