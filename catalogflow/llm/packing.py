@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from catalogflow.llm.arrays import binary_array, offsets_of, ranges
 from catalogflow.llm.texts import text_slices
 from catalogflow.llm.tokenizing import shared_encoder
+from catalogflow.operators.balance import with_partner, without_partner
+from catalogflow.operators.ordering import number_rows
 from catalogflow.workspace import materialize
 
 ID_BYTES = 4
@@ -29,7 +31,8 @@ def cut_documents(
 
     A piece has doc_id, start (the ids of its document before it), length, doc_tokens, and its ids as little-endian
     unsigned 32-bit numbers. A null or empty text gives `end_id` alone, and a long one as many pieces as it takes.
-    Every row is cut, also a repeated one or one with a null doc_id. Other columns are ignored.
+    Every row is cut, also a repeated one or one with a null doc_id. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
@@ -60,11 +63,12 @@ def pack_pieces(pieces: DataFrame, sequence_length: int, group_size: int = 8192,
 
     All columns are carried along, so drop `ids` if only the plan is wanted; an earlier sequence_id or offset is
     replaced. A task holds one group of about `group_size` pieces. Sequence ids are unique but not consecutive. Pieces
-    of equal length go by doc_id and start, repeated pieces are each packed, and no pieces give no rows.
+    of equal length go by doc_id and start, repeated pieces are each packed, and no pieces give no rows. The layout
+    follows from the pieces and the seed alone, however they are partitioned.
     """
-    # The stored row number deals even copies of one piece to different groups, and stays the same on a retry.
+    key = F.xxhash64("doc_id", "start", "length", "doc_tokens", F.lit(seed)).alias("key")
     rows = pieces.drop("sequence_id", "offset")
-    stored = materialize(rows.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
+    stored = materialize(rows.select(F.struct("*").alias("piece"), key, F.monotonically_increasing_id().alias("row")))
     n_groups = max(math.ceil(stored.count() / group_size), 1)
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -75,7 +79,7 @@ def pack_pieces(pieces: DataFrame, sequence_length: int, group_size: int = 8192,
             {"piece": group["piece"].take(order), "sequence_id": (key[0].as_py() << 32) + bins, "offset": offsets}
         )
 
-    dealt = stored.select("piece", F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n_groups)).alias("group"))
+    dealt = _with_copy_no(stored).select("piece", F.pmod(F.xxhash64("key", "copy_no"), F.lit(n_groups)).alias("group"))
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("group").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 
@@ -83,7 +87,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int, group_size: int = 8192,
 def assemble_sequences(packed: DataFrame, sequence_length: int, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into rows of sequence_id, n_tokens, the pieces' doc_ids and offsets, and the ids.
 
-    The ids are padded to `sequence_length`, unless their number is a power of two and so batches as it is.
+    The ids are padded to `sequence_length`, unless their number is a power of two and so batches as it is. Every
+    piece counts, also a repeated one or one with a null doc_id. Other columns are ignored, and no pieces give no rows.
     """
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -120,3 +125,12 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray
             node //= 2
             room[node] = winner
     return np.array(bins, np.int64), np.array(offsets, np.int64)
+
+
+def _with_copy_no(stored: DataFrame) -> DataFrame:
+    """Number the pieces that have one key, so that even a third of them being copies are dealt to all groups."""
+    repeated = materialize(stored.groupBy("key").count().where("count > 1"))
+    if repeated.isEmpty():
+        return stored.withColumn("copy_no", F.lit(1).cast("long"))
+    copies = number_rows(with_partner(stored, repeated, ["key"]), ["key"], ["row"], "copy_no")
+    return without_partner(stored, repeated, ["key"]).withColumn("copy_no", F.lit(1)).unionByName(copies)

@@ -16,8 +16,8 @@ from catalogflow.llm import tokenizing
 from catalogflow.llm.jobs import packed_sequences
 from catalogflow.llm.packing import assemble_sequences, cut_documents, first_fit, pack_pieces
 from catalogflow.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD_ROWS, documents
-from tests.support.compare import assert_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import load
 
 FRAGMENTS = [
@@ -94,6 +94,13 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, tiny_dir, tokeniz
     assert len(sequences_of(rows, 2048)) <= 1.02 * sum(row.length for row in rows) / 2048 + 1
 
 
+def test_the_layout_is_the_same_on_any_partitioning_and_spreads_copies(spark):
+    docs = documents(spark, [(number, prose(number, number % 40)) for number in range(200)] + [(7, "copy")] * 200)
+    first, second = (pack_pieces(cut_documents(docs.repartition(n), 64, 1), 64, group_size=50) for n in (2, 5))
+    assert_rows(first, rows_of(second))
+    assert max(Counter(row.sequence_id >> 32 for row in first.collect()).values()) < 100
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         first_fit([9], 8)
