@@ -10,6 +10,8 @@ JOBS = (
     jobs.near_duplicate_components,
     jobs.embedding_neighbours,
     jobs.quality_verdicts,
+    jobs.rule_ablations,
+    jobs.token_file_counts,
     jobs.quality_scores,
     jobs.toxicity_scores,
     jobs.secret_findings,

@@ -16,11 +16,13 @@ from catalogflow.llm.nearest_neighbours import build_index, search
 from catalogflow.llm.packing import cut_documents, pack_pieces
 from catalogflow.llm.prefix_trie import build_prefix_trie, with_ends_checksum
 from catalogflow.llm.quality_classifier import score_quality, train_quality
-from catalogflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from catalogflow.llm.quality_rules import BASE_POLICY, ablations, apply_policy, build_ledger
 from catalogflow.llm.samples import fold_of
 from catalogflow.llm.secret_examples import starter_findings
 from catalogflow.llm.secret_scan import SecretForest, scan_secrets, train_forest
 from catalogflow.llm.sharding import assign_shards
+from catalogflow.llm.token_counts import count_tokens, list_token_files
+from catalogflow.llm.tokenizing import shared_encoder
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from catalogflow.llm.whitening import Grid, fit_whitening, identity_error, whiten
@@ -68,9 +70,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability in a mix of 60% of the tokens under `MIX_TARGETS`, and whether it is selected."""
-    described = with_topics(read_documents(spark, data_dir))
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, how many documents fail it and what the current policy would keep without it."""
+    return ablations(build_ledger(read_documents(spark, data_dir)))
+
+
+def token_file_counts(
+    spark: SparkSession, path: str, *, separator_id: int = END_OF_DOCUMENT_ID, id_type: str = "<u2"
+) -> DataFrame:
+    """The place and number of tokens of every document in the flat token files under `path`."""
+    return count_tokens(list_token_files(spark, path), separator_id, id_type)
+
+
+def source_mix(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's probability in a mix of 60% of the tokens under `MIX_TARGETS`, and whether it is selected.
+
+    Without a `tokenizer_file`, words count as tokens.
+    """
+    encoder = shared_encoder(spark, tokenizer_file) if tokenizer_file else None
+    described = with_topics(read_documents(spark, data_dir), encoder=encoder)
     rows = materialize(described.select("doc_id", *MIX_TARGETS, "n_tokens"))
     return draw(rows, calibrate(rows, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS)
 

@@ -38,7 +38,7 @@ def calibrate(
     contradict each other, the first column's hold. A value missing from a mapping gets no tokens, a weight for a value
     that has none is ignored, and null is a value like any other. Null or negative n_tokens count as 0, and a cell
     without tokens gets the probability 0. Raking ends when no probability moves by `tolerance`, or with a warning
-    after `max_sweeps`.
+    after `max_sweeps`. The column `residual` says by how much one still moved in the last sweep.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
@@ -56,7 +56,7 @@ def calibrate(
     raked, change = rake(with_goals, len(targets), tolerance, max_sweeps)
     if change >= tolerance:
         log.warning("probabilities still move by %.1e after %d sweeps; the targets may conflict", change, max_sweeps)
-    return raked
+    return raked.withColumn("residual", F.lit(float(change)))
 
 
 def draw(rows: DataFrame, cells: DataFrame, columns: Iterable[str], seed: int = 0) -> DataFrame:
@@ -65,7 +65,8 @@ def draw(rows: DataFrame, cells: DataFrame, columns: Iterable[str], seed: int =
     The draw is a hash of doc_id, n_tokens and the seed, so it is the same in every run and for repeated rows, and
     works without an id. Columns of those two names are replaced, and all others kept. No rows give no rows.
     """
-    keyed = attach(rows.select(_key(columns).alias("cell"), F.struct("*").alias("row")), cells, ["cell"], "left")
+    keyed = rows.select(_key(columns).alias("cell"), F.struct("*").alias("row"))
+    keyed = attach(keyed, cells.select("cell", "probability"), ["cell"], "left")
     probability = F.coalesce("probability", F.lit(0.0))
     luck = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.n_tokens", F.lit(seed)), 11) / 2.0**53
     drawn = F.col("row").withField("probability", probability).withField("selected", luck < probability)

@@ -4,6 +4,7 @@ Words, lines and word windows are compared by 64-bit hashes throughout.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ BATCH_BYTES = 8 * SLICE_BYTES
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -117,7 +119,17 @@ def use_small_batches(spark: SparkSession) -> None:
 
     With Spark's default, both sides keep buffers of a hundred megabytes or so per core, outside the executor's heap.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+@contextmanager
+def batch_size_restored(spark: SparkSession) -> Iterator[None]:
+    """Undo, on leaving, any `use_small_batches` inside."""
+    before = spark.conf.get(_BATCH_SETTING)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

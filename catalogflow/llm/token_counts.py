@@ -20,6 +20,9 @@ from catalogflow.workspace import materialize
 # The prefix scan has two levels, so that no task sees all the blocks of a huge file.
 BLOCKS_PER_SEGMENT = 4096
 
+# Hadoop's names for the stores that pyarrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and byte `length` of each file in a folder or matching a pattern. No content is read."""
@@ -28,7 +31,13 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve(path: str) -> tuple[FileSystem, str]:
     """The pyarrow file system and location of a path as Spark prints it, which is a URI without its escapes."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    return FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    """A path as pyarrow wants it spelled."""
+    scheme, _, rest = path.partition(":")
+    return path if path.startswith("/") else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
 
 
 def count_tokens(

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import binary_array
 from catalogflow.llm.samples import bounded_sample
+from catalogflow.llm.sharing import Shared
 from catalogflow.llm.texts import Texts, text_function, text_slices
+from catalogflow.llm.tokenizing import Encoder
 from catalogflow.workspace import materialize, scratch_scope
 
 TERM_SLOTS = 512
@@ -24,19 +26,25 @@ VECTORS_AT_ONCE = 256
 TOLERANCE = 1e-5
 
 
-def with_topics(docs: DataFrame, n_topics: int = 8, sample_size: int = 2048, seed: int = 0) -> DataFrame:
-    """Add n_tokens, the words between white space, and topic, the nearest of `n_topics` centres of word counts.
+def with_topics(
+    docs: DataFrame, n_topics: int = 8, sample_size: int = 2048, seed: int = 0, encoder: Shared[Encoder] | None = None
+) -> DataFrame:
+    """Add n_tokens, and topic, the nearest of `n_topics` centres of word counts.
 
+    Tokens are counted by the `encoder`, such as `shared_encoder` gives, and without one as words between white space.
     The centres come from spherical k-means on all documents; a sample of `sample_size` only says where it starts.
-    A null or empty text has 0 tokens and topic 0. Columns of those two names are replaced.
+
+    Texts of any length are read whole, and a null or empty one has 0 tokens and topic 0. Of equally near centres the
+    first counts. Repeated rows each count and stay. Columns of the two names are replaced, and no rows give no rows.
     """
     centres = _fit_centres(docs, n_topics, sample_size, seed)
 
     def describe(batch: pa.Array) -> dict[str, np.ndarray]:
         n_words, vectors = _term_vectors(batch)
-        return {"n_tokens": n_words, "topic": (vectors @ centres.T).argmax(axis=1).astype(np.int32)}
+        n_tokens = n_words if encoder is None else encoder.value.encode(batch, 0)[1] - 1
+        return {"n_tokens": n_tokens, "topic": (vectors @ centres.T).argmax(axis=1).astype(np.int32)}
 
-    described = text_function(describe, "n_tokens long, topic int")("text")
+    described = text_function(describe, "n_tokens long, topic int")(F.make_valid_utf8("text"))
     return docs.withColumns({"n_tokens": described["n_tokens"], "topic": described["topic"]})
 
 

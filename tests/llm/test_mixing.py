@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from catalogflow.llm import mixing
+from catalogflow.llm import mixing, sharing
 from catalogflow.llm.jobs import MIX_KEEP_SHARE, source_mix
 from catalogflow.llm.mixing import achieved_mix, calibrate, draw
+from catalogflow.llm.tokenizing import shared_encoder
 from catalogflow.llm.topics import with_topics
 from catalogflow.operators.small import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, words_of
@@ -45,6 +47,38 @@ def test_raking_as_a_table_gives_the_same_draw(skewed, monkeypatch):
     assert_rows(mixed(skewed.repartition(5), targets, 0.3, tolerance=1e-3), expected)
 
 
+def test_the_probabilities_are_those_of_plain_raking(skewed):
+    tokens = Counter()
+    for row in skewed.collect():
+        tokens[row.source, row.lang] += row.n_tokens
+    goals = [{"web": 0.1, "books": 0.05, None: 0.05}, {"en": 0.1, "de": 0.1}]
+    kept = dict.fromkeys(tokens, 1.0)
+    for axis in [0, 1] * 100:
+        reached = Counter()
+        for cell, count in tokens.items():
+            reached[cell[axis]] += kept[cell] * count / tokens.total()
+        kept = {cell: share * goals[axis][cell[axis]] / reached[cell[axis]] for cell, share in kept.items()}
+    drawn = mixed(skewed, {name: TARGETS[name] for name in ("source", "lang")}, 0.2, tolerance=1e-12)
+    assert_rows(drawn.select("source", "lang", "probability").distinct(), [(*cell, p) for cell, p in kept.items()])
+
+
+def test_raking_that_has_not_settled_says_so(skewed):
+    assert calibrate(skewed, {"source": 0.5, "lang": 0.0}, 0.2, max_sweeps=2).first().residual > 1e-3
+
+
+def test_a_cell_with_half_of_all_rows_is_drawn_by_many_tasks(spark, as_if_large, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "id % 2 * (id % 99) AS source", "1 AS n_tokens", "map(1, 2)")
+    cells = calibrate(rows, {"source": 1.0}, 0.5)
+    monkeypatch.setattr(sharing, "BROADCAST_NUMBERS", -1)
+    sizes = Counter(rows_of(draw(rows, cells, ["source"]).select(F.spark_partition_id(), F.isnull("probability"))))
+    assert max(sizes.values()) <= 3 * 40_000 / 8
+
+
+def test_an_encoder_counts_real_tokens(spark, odd_docs, tokenizer):
+    expected = [(doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in ODD_ROWS]
+    assert_rows(with_topics(odd_docs, encoder=shared_encoder(spark)).select("doc_id", "n_tokens"), expected)
+
+
 def test_scarce_unlisted_and_odd_rows(spark):
     rows = [
         (1, "big", 450), (1, "big", 450), (2, "scarce", 10), (3, "unlisted", 90), (None, "big", None), (4, "bare", 0)

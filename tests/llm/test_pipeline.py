@@ -10,6 +10,7 @@ from catalogflow.llm.jobs import END_OF_DOCUMENT_ID, MIX_KEEP_SHARE, MIX_TARGETS
 from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.packing import assemble_sequences
 from catalogflow.llm.secret_scan import PLACEHOLDER
+from catalogflow.llm.tokenizing import shared_encoder
 from catalogflow.llm.topics import with_topics
 from catalogflow.sources.manifests import read_output
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -19,7 +20,8 @@ from tests.support.tables import load
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, tokenizer):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, tokenizer, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "1234567"})
     clean = {doc_id: prose(doc_id, 200) for doc_id in range(10, 210)}
     planted = {
         1: "I will kill you, you idiot.", 300: clean[10], 301: clean[11] + " more", 302: "token=4be1c7790a3fd2e865"
@@ -39,6 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir, t
     assert mixed.items() < after("secrets").items() and 95 < len(mixed) < 145
     lengths = [(doc_id, len(tokenizer.encode(text)) + 1) for doc_id, text in mixed.items()]
     assert_rows(pieces.groupBy("doc_id").sum("length"), lengths)
+    assert_rows(read_output(spark, f"{out_dir}/sequences").groupBy().sum("n_tokens"), [[sum(dict(lengths).values())]])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1234567"
 
 
 def test_the_last_stage_holds_every_token_of_its_sequences(spark, tiny_dir, tokenizer):
@@ -81,7 +85,7 @@ def test_a_stage_on_odd_rows(spark, odd_docs, tiny_dir, name):
         return
     assert result.dtypes == odd_docs.dtypes
     if name == "mixing":
-        described = with_topics(odd_docs)
+        described = with_topics(odd_docs, encoder=shared_encoder(spark))
         drawn = draw(described, calibrate(described, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS).collect()
         assert sum(row.n_tokens * (row.probability - MIX_KEEP_SHARE) for row in drawn) <= 1e-6
         assert_rows(result, [row for row, verdict in zip(rows_of(odd_docs), drawn) if verdict.selected])

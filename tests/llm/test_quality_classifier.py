@@ -1,5 +1,7 @@
 import random
 import zlib
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogflow.llm import random_indexing
+from catalogflow.llm.arrays import mix
 from catalogflow.llm.jobs import quality_scores, toxicity_scores
 from catalogflow.llm.network import Network, sigmoid
 from catalogflow.llm.quality_classifier import score_quality, train_quality
 from catalogflow.llm.random_indexing import learn_word_vectors
+from catalogflow.llm.texts import Texts
 from catalogflow.operators.small import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows, rows_of
@@ -67,6 +71,35 @@ def test_words_used_alike_get_like_vectors_on_any_partitioning(spark, monkeypatc
     assert vectors.pool(text) == pytest.approx(whole, abs=1e-5)
 
 
+def test_vectors_and_pooling_equal_plain_sums_over_neighbours(spark):
+    def hash_of(word):
+        texts = Texts(pa.array([word]))
+        return texts.hashes(texts.runs().starts, texts.runs().ends)
+
+    def index_vector(word):
+        vector, hashed = np.zeros(48), hash_of(word)
+        for _ in range(random_indexing.NON_ZEROS):
+            hashed = mix(hashed)
+            vector[(int(hashed[0]) >> 32) * 48 >> 32] += 1 if int(hashed[0]) & 2 else -1
+        return vector
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    texts, sums = [prose(seed % 20, 30 + seed) for seed in range(30)], defaultdict(float)
+    for first, second in (pair for text in texts for pair in pairwise(text.split())):
+        sums[first] += index_vector(second)
+        sums[second] += index_vector(first)
+    learned = learn_word_vectors(documents(spark, enumerate(texts)))
+    own = np.random.default_rng(0).integers(-1, 2, learned.table.shape, np.int8)[random_indexing.N_SHAPES :]
+    own = dict(zip(sorted(sums, key=hash_of), own))
+    roots = ((np.sign(sums[word]) * np.sqrt(np.abs(sums[word])), own[word]) for word in texts[0].split())
+    vectors = np.array([unit(unit(root) + unit(part) / 2) for root, part in roots])
+    (pooled,) = learned.pool(pa.array(texts[:1]))
+    assert pooled[:48] == pytest.approx(vectors.mean(axis=0), abs=1e-5)
+    assert pooled[-3] == pytest.approx(sum(a @ b for a, b in pairwise(vectors)) / len(vectors), abs=1e-5)
+
+
 def test_frequent_words_share_their_vectors_with_no_other_word(spark):
     words = [f"w{n}" for n in range(2000)]
     vectors = learn_word_vectors(documents(spark, [(1, " ".join(words))]))
