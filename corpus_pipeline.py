@@ -5,22 +5,34 @@ return the columns that they were given, extra ones of any name included. Every
 no rows for no rows. The stages share their executors, so those that send texts to Python keep the batches small.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.llm.jobs import MIX_KEEP_SHARE, MIX_TARGETS, packed_pieces, read_documents, toxicity_model
+from catalogflow.llm.jobs import (
+    MIX_KEEP_SHARE,
+    MIX_TARGETS,
+    SEQUENCE_LENGTH,
+    packed_pieces,
+    read_documents,
+    toxicity_model,
+)
 from catalogflow.llm.minhash import MinHash
 from catalogflow.llm.mixing import calibrate, draw
 from catalogflow.llm.near_duplicates import drop_near_duplicates
+from catalogflow.llm.packing import assemble_sequences
 from catalogflow.llm.secret_examples import starter_findings
 from catalogflow.llm.secret_scan import redact_secrets, train_forest
-from catalogflow.llm.texts import use_small_batches
+from catalogflow.llm.texts import batch_size_restored, use_small_batches
+from catalogflow.llm.tokenizing import shared_encoder
 from catalogflow.llm.topics import with_topics
 from catalogflow.llm.toxicity import drop_toxic
 from catalogflow.sources.fingerprints import FILE_STATE, rows_fingerprint
 from catalogflow.sources.inputs import table_path
 from catalogflow.sources.manifests import Output, replace_output
-from catalogflow.workspace import output_folder, scratch_scope
+from catalogflow.workspace import materialize, output_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +59,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw 60% of the tokens so that large sources weigh less, while languages and topics hold their shares.
 
-    A null source or language is one of its own. Repeated rows stay or go together, and texts without words are drawn
-    like the others of their source and language in the first topic.
+    Tokens are those that the next stage packs. A null source or language is one of its own. Repeated rows stay or go
+    together, and empty texts are drawn like the others of their source and language in the first topic.
     """
     use_small_batches(spark)
-    rows = with_topics(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document")))
+    wrapped = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
+    rows = materialize(with_topics(wrapped, encoder=shared_encoder(spark)).drop("text"))
     drawn = draw(rows, calibrate(rows, MIX_TARGETS, MIX_KEEP_SHARE), MIX_TARGETS)
     return drawn.where("selected").select("document.*")
 
@@ -59,7 +72,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048. A null or empty text is a single end-of-document token.
 
-    A row of the result is a piece of a document: its token ids, its sequence and its offset there.
+    A row of the result is a piece of a document: its token ids, its sequence and its offset there. Repeated rows are
+    each packed, and pieces of equal length go by doc_id and start.
     """
     use_small_batches(spark)
     return packed_pieces(docs)
@@ -77,18 +91,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the documents, each writing a table under `out_dir` for the next to read.
 
+    It returns the last of those tables, whose pieces are also put together as `sequences`, a padded row for each.
+
     With `resume`, a run goes on where it stopped: a table is kept if it was written to its end, and from the very files
     that its stage would read now. Any other is replaced, once its new version is whole.
     """
-    out_dir, source = output_folder(spark, out_dir), table_path(sf_dir, "documents")
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    out_dir = output_folder(spark, out_dir)
+
+    def store(name: str, compute: Callable[[], DataFrame], source: str) -> str:
         table = Output(spark, f"{out_dir}/{name}")
         made_from = rows_fingerprint(spark.read.load(source, "binaryFile").select(*FILE_STATE))
         if resume and (current := [part for part in table.parts() if part.made_from == made_from]):
-            source = table.location(current[0].folder)
-        else:
-            with scratch_scope(spark):
-                source = replace_output(spark, table.path, stage(spark, docs, sf_dir).write.parquet, made_from)
-        docs = spark.read.parquet(source)
+            return table.location(current[0].folder)
+        with scratch_scope(spark), batch_size_restored(spark):
+            return replace_output(spark, table.path, compute().write.parquet, made_from)
+
+    docs, folder = read_documents(spark, sf_dir), table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = store(name, partial(stage, spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(folder)
+    if "sequence_id" in docs.columns:
+        store("sequences", partial(assemble_sequences, docs, SEQUENCE_LENGTH), folder)
     return docs
