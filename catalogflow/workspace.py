@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,7 +21,11 @@ _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names, or else the warehouse. Every executor must reach either."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            warnings.warn(f"executors may not reach {folder}; set spark.checkpoint.dir to a shared folder")
+    return folder.rstrip("/")
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:

@@ -83,6 +83,10 @@ def test_without_a_checkpoint_folder_the_warehouse_is_shared():
     session.sparkContext.getCheckpointDir.return_value = None
     assert shared_folder(session) == "hdfs:///warehouse"
 
+    session.conf["spark.sql.warehouse.dir"], session.sparkContext.master = "file:/home/spark-warehouse", "yarn"
+    with pytest.warns(UserWarning, match="executors may not reach"):
+        shared_folder(session)
+
 
 def test_a_failed_rewrite_leaves_the_earlier_output_readable(spark, out_dir):
     months = MonthlyTable(spark, f"{out_dir}/monthly")
