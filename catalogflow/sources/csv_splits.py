@@ -2,8 +2,8 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know whether it is inside
 quotes, and Spark's own reader gives each such file to a single task. Here a file is read as plain lines, in splits.
-Each line leaves the quote state as it is, flips it, or settles it whatever it was. Within a split these effects are
-added up for both ways in which it may begin. One summary row per split then tells which of the two is true.
+Each line leaves the quote state as it is, flips it, or settles it whatever it was. Within a block of lines these
+effects are added up for both ways in which it may begin. One summary row per block then tells which of the two is true.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,10 @@ from catalogflow.functions.csv_text import ends_in_quotes
 from catalogflow.operators.balance import lookup_join
 from catalogflow.workspace import materialize
 
+# A split is cut into blocks of this many lines, so that the shuffle loads all tasks evenly.
+BLOCK_LINES = 8192
+
+_BLOCK = ["file", "split", "block"]
 # Several columns come in two versions: for a start outside quotes, and for one inside.
 _STARTS = {"outside": False, "inside": True}
 
@@ -26,13 +30,13 @@ def split_records(spark: SparkSession, paths: Sequence[str], separator: str) ->
     the end of a file, the lines of its record are not put together but each given as it is, marked `unclosed`.
     """
     lines = materialize(_lines(spark, paths, separator))
-    splits = materialize(_splits(lines))
+    blocks = materialize(_blocks(lines))
     near_a_start = lines.where("begun_outside <= 1 OR begun_inside <= 1")
-    return _records(near_a_start, splits).where("record_no = 0"), _records(lines, splits).where("record_no > 0")
+    return _records(near_a_start, blocks).where("record_no = 0"), _records(lines, blocks).where("record_no > 0")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    """Each line, with whether it starts in quotes and how many records its split has begun up to it."""
+    """Each line, with whether it starts in quotes and how many records its block has begun up to it."""
     text = F.col("value")
     ends = {way: ends_in_quotes(text, separator, starts_in_quotes=inside) for way, inside in _STARTS.items()}
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
@@ -42,35 +46,35 @@ def _lines(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFra
         text.alias("text"),
         *(ends[way].alias(f"ends_quoted_{way}") for way in _STARTS),
     )
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    so_far, has_content = in_split.rowsBetween(Window.unboundedPreceding, 0), ~F.col("text").isin("", "\r")
+    lines = lines.withColumn("block", F.expr(f"place DIV {BLOCK_LINES}"))
+    in_block = Window.partitionBy(_BLOCK).orderBy("place")
+    so_far, has_content = in_block.rowsBetween(Window.unboundedPreceding, 0), ~F.col("text").isin("", "\r")
     begun = {f"begun_{way}": F.count_if(has_content & ~F.col(f"quoted_{way}")).over(so_far) for way in _STARTS}
-    return _with_quote_states(lines, in_split).withColumns(begun)
+    return _with_quote_states(lines, in_block).withColumns(begun)
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Each split, with whether it starts in quotes, the records before it, and its file's unclosed record if any."""
-    summaries = lines.groupBy("file", "split").agg(
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block, with whether it starts in quotes, the records before it, and its file's unclosed record if any."""
+    summaries = lines.groupBy(_BLOCK).agg(
         *(F.max_by(_given("ends_quoted", f"quoted_{way}"), "place").alias(f"ends_quoted_{way}") for way in _STARTS),
         *(F.max(f"begun_{way}").alias(f"begun_{way}") for way in _STARTS),
     )
-    in_file = Window.partitionBy("file").orderBy("split")
+    in_file = Window.partitionBy("file").orderBy("split", "block")
     earlier, whole = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     begun, ends_quoted = (_given(name, "quoted_outside") for name in ("begun", "ends_quoted"))
     return _with_quote_states(summaries, in_file).select(
-        "file",
-        "split",
-        F.col("quoted_outside").alias("split_quoted"),
+        *_BLOCK,
+        F.col("quoted_outside").alias("block_quoted"),
         F.zeroifnull(F.sum(begun).over(earlier)).alias("begun_before"),
         F.when(F.last(ends_quoted).over(whole), F.sum(begun).over(whole) - 1).alias("unclosed_no"),
     )
 
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    placed = lookup_join(lines, splits, ["file", "split"], "inner").withColumns(
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    placed = lookup_join(lines, blocks, _BLOCK, "inner").withColumns(
         {
-            "quoted": _given("quoted", "split_quoted"),
-            "record_no": F.col("begun_before") + _given("begun", "split_quoted") - 1,
+            "quoted": _given("quoted", "block_quoted"),
+            "record_no": F.col("begun_before") + _given("begun", "block_quoted") - 1,
         }
     )
     placed = placed.where(F.col("quoted") | ~F.col("text").isin("", "\r"))
@@ -86,7 +90,7 @@ def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _with_quote_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each step, a line or a split, starts in quotes, for both ways in which its window may start.
+    """Add whether each step, a line or a block, starts in quotes, for both ways in which its window may start.
 
     That is the state which the last settling step left, or else the window's start, changed by every flip since.
     """

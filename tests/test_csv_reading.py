@@ -32,10 +32,10 @@ def test_many_tasks_read_one_file_as_one_reader_would(spark, tmp_path, configure
     header, *expected = [row for row in csv.reader(io.StringIO(text + 'no,line,"end\n"', newline="")) if row]
 
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
-    n_splits, splits = [], csv_splits._splits
-    monkeypatch.setattr(csv_splits, "_splits", lambda lines: n_splits.append(splits(lines).count()) or splits(lines))
+    monkeypatch.setattr(csv_splits, "BLOCK_LINES", 7)
     scan = scan_csv(spark, str(tmp_path / "large.csv"))
-    assert n_splits[0] > 25 and scan.headers[0].headings == header
+    assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 25
+    assert scan.headers[0].headings == header
     found = rows_of(scan.records.orderBy("record_no").select("record_no", "fields", "fault"))
     assert found == [(number, [cell or None for cell in row], None) for number, row in enumerate(expected, start=1)]
 
