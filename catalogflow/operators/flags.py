@@ -114,14 +114,13 @@ class Flags:
             return rows
         with_column = set(flag_labels(rows).values())
         labels = {name: each.label for name, each in taxonomy.flag_columns.items() if each.label not in with_column}
-
-        def own_column(name: str, label: str) -> Column:
-            cell = F.when(F.map_contains_key(SPARSE_FLAGS, label), F.col(SPARSE_FLAGS)[label]).otherwise("0")
-            return as_flag_of(cell.cast(data_type), name, label)
-
-        cells = map(own_column, unique_names(labels, taken=rows.columns), labels.values())
-        at = rows.columns.index(SPARSE_FLAGS)
-        return rows.select(*map(column, rows.columns[: at + keep_sparse]), *cells, *map(column, rows.columns[at + 1 :]))
+        cells = [
+            as_flag_of(F.expr(f"CAST(_cells[{number}] AS {data_type})"), name, label)
+            for number, (name, label) in enumerate(zip(unique_names(labels, taken=rows.columns), labels.values()))
+        ]
+        at, others = rows.columns.index(SPARSE_FLAGS), list(map(column, rows.columns))
+        dense = rows.withColumn("_cells", _cells_of(constant(list(labels.values()), "array<string>")))
+        return dense.select(*others[: at + keep_sparse], *cells, *others[at + 1 :])
 
     def as_list(self, rows: DataFrame) -> DataFrame:
         """Replace the sparse column by `flags`, a list with the cell of every label in order."""
@@ -133,8 +132,8 @@ class Flags:
             # This one row is no larger than each row of the result.
             lines = F.sort_array(F.collect_list(F.struct("line_no", "category_label")))
             labels = self.taxonomy.agg(lines["category_label"]).scalar()
-        cells = F.transform("_labels", lambda label: F.coalesce(F.col(SPARSE_FLAGS)[label], F.lit("0")))
-        return rows.withColumn("_labels", labels).withColumn("flags", cells).drop("_labels", SPARSE_FLAGS)
+        dense = rows.withColumn("_labels", labels).withColumn("flags", _cells_of(F.col("_labels")))
+        return dense.drop("_labels", SPARSE_FLAGS)
 
     @cached_property
     def _short(self) -> Taxonomy | None:
@@ -162,3 +161,8 @@ class Flags:
         per_list = balanced_join(lists, lines, ["item"], "inner").groupBy("_items")
         labels = materialize(per_list.agg(F.sort_array(F.collect_list("line"))["label"].alias(alias)))
         return lookup_join(keyed, labels, ["_items"]).withColumn(alias, F.coalesce(alias, F.array())).drop("_items")
+
+
+def _cells_of(labels: Column) -> Column:
+    sparse = F.col(SPARSE_FLAGS)
+    return F.transform(labels, lambda label: F.when(F.map_contains_key(sparse, label), sparse[label]).otherwise("0"))

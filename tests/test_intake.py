@@ -65,6 +65,12 @@ def test_edited_tables_are_taken_in_by_their_own_headers(spark, tmp_path, out_di
     )
 
 
+def test_flags_in_sparse_form_are_taken_in_too(spark, tmp_path):
+    path = save(tmp_path, "202605.csv", "DBMS,sparse_flags", 'A,"{""Mesh"":""1"",""Grid"":""?""}"', "B,{Mesh")
+    result = import_edited_catalogue(spark, path).select("snapshot_month", "dbms", "flagged", "bad_headings")
+    assert_rows(result, [("202605", "A", ["Mesh"], []), ("202605", "B", [], ["sparse_flags"])])
+
+
 def test_an_export_with_label_headings_is_taken_in_without_loss(spark, tiny_dir, out_dir):
     catalogue_csv_export(spark, tiny_dir, out_dir, month="202605", label_headings=True)
     assert {"Pair-map", "Tick Stream"} < set(csv_lines(f"{out_dir}/catalogue_csv/202605")[0])
