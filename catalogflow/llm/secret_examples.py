@@ -1,13 +1,13 @@
 """Labelled findings to start from until a team has reviewed its own. All are generated; none is a real credential."""
 
 import itertools
+import json
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.functions.text import constant
 from catalogflow.llm.secret_features import DICTIONARY, DIGEST_WORDS, PROPERTY_WORDS
 from catalogflow.llm.secret_patterns import AMBIGUOUS_WORDS, KEY_PREFIXES, PASSWORD_WORDS, QUALIFIERS
 
@@ -56,22 +56,24 @@ class _Dice:
     def __init__(self, seed: int):
         self._throws = itertools.count(seed << 16)
 
-    def number(self, low: int, high: int, *varying: Column) -> Column:
+    def number(self, low: int, high: int) -> Column:
         """A whole number from `low` to `high`."""
-        return (F.pmod(F.xxhash64("id", F.lit(next(self._throws)), *varying), F.lit(high - low + 1)) + low).cast("int")
+        return F.expr(self._throw(low, high))
 
     def text(self, parts: Sequence[str], fewest: int = 1, most: int = 1, separator: str = "") -> Column:
         """Some of the parts in a row."""
-        options = constant(list(parts), "array<string>")
-        places = F.sequence(F.lit(1), self.number(fewest, most))
-        return F.array_join(
-            F.transform(places, lambda at: F.get(options, self.number(0, len(parts) - 1, at))), separator
-        )
+        options = f"from_json({json.dumps(list(parts))!r}, 'array<string>')"
+        part = f"{options}[{self._throw(0, len(parts) - 1, varying='place')}]"
+        places = f"sequence(1, {self._throw(fewest, most)})"
+        return F.expr(f"array_join(transform({places}, place -> {part}), {separator!r})")
 
     def one_of(self, *options: Column) -> Column:
         """One of several texts."""
         return F.elt(self.number(1, len(options)), *options)
 
+    def _throw(self, low: int, high: int, varying: str = "0") -> str:
+        return f"int(pmod(xxhash64(id, {next(self._throws)}, {varying}), {high - low + 1}) + {low})"
+
 
 def starter_findings(spark: SparkSession, per_kind: int = 300, seed: int = 0) -> DataFrame:
     """Rows of value, path, before, after and is_secret, for the usual kinds of secrets and of false alarms.
