@@ -9,6 +9,7 @@
 Large groups of copies are never expanded into pairs. Equal sets are collapsed first. Each set is then checked against
 its *leader*, the list head that it collides with most, and those that pass form a *star* whose inner pairs need no
 look. What remains, pairs from different stars, is counted and confirmed in tiles of bounded size, none left out.
+Pages from one template collide often and yet are no copies. They are ruled out by the shingles that only they have.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +73,8 @@ def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
     prefixes = _prefixes(_suspects(sketches, originals, minhash), minhash)
     members = _form_stars(_with_full_sets(prefixes, texts, minhash), minhash)
     spokes = members.select(F.col("doc_id").alias("a"), F.col("star").alias("b"))
-    roots = connected_roots(spokes.union(_confirm(_matching_blocks(members, minhash), members, minhash)))
+    open_members = _without_loners(members, minhash)
+    roots = connected_roots(spokes.union(_confirm(_matching_blocks(open_members, minhash), open_members, minhash)))
 
     copies = attach_stored(documents, originals.where("copies > 1").select(*_SET, "original"), _SET, "left")
     nodes, component = copies.withColumn("node", F.coalesce("original", "doc_id")), F.coalesce("root", "node")
@@ -152,6 +154,20 @@ def _form_stars(sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
+def _without_loners(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Leave out the sets that cannot have a link, since too few of their shingles are in any other set at all.
+
+    This is exact and takes one aggregate. It is worth that only where a crowd would otherwise be compared in pairs.
+    """
+    if members.where("NOT linked").groupBy("leader").count().where(F.col("count") > BLOCK_SETS).isEmpty():
+        return members
+    holders = members.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+    counted = attach(members, own.groupBy("doc_id").agg(F.count("*").alias("n_own")), ["doc_id"], "left")
+    size = F.size("shingles").cast("long")
+    return counted.where(100 * (size - F.zeroifnull("n_own")) >= minhash.percent * size)
+
+
 def _matching_blocks(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Merge the prefix lists. Gives the blocks (low, high) between which a pair from different stars matches.
 
