@@ -2,9 +2,9 @@
 
 Every word has a sparse *index vector* of a few +1 and -1, which follows from its hash and needs no vocabulary. A word's
 *context vector* is the sum of the index vectors of its neighbours over the whole corpus, so words that are used alike
-come to point alike. Sums are kept in a table with a row for each frequent word, a row for each hash slot of the rare
-ones, and a row for each *shape*, such as 'capital first, symbol last', which says something even about a word never
-seen before.
+come to point alike. Sums are kept in a table with a row for each frequent word, one for all the rare ones together, and
+a row for each *shape*, such as 'capital first, symbol last'. A word's vector is its row plus a random part that follows
+from its hash, so even a rare word, or one never seen before, has a vector of its own.
 """
 
 import string
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.arrays import list_array, mix
+from catalogflow.llm.arrays import GOLDEN, mix
 from catalogflow.llm.texts import Spans, Texts, text_slices
 from catalogflow.workspace import materialize, scratch_scope
 
 NON_ZEROS = 2
-# Tasks send their tables in this many bands, each of which is summed on its own.
-BANDS = 128
+# Tasks send the rows that they have touched this many at a time.
+ROWS_AT_ONCE = 8192
 # A long document is pooled this many words at a time.
 WORDS_AT_ONCE = 8192
 
@@ -35,10 +35,11 @@ N_SHAPES = (len(_KINDS) + 1) ** 2
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Vectors of length 1: those of the shapes, of the `frequent` words by their sorted hashes, and of the slots."""
+    """Contexts of length 1: those of the shapes, of the `frequent` words by their sorted hashes, and of rare words."""
 
     table: np.ndarray
     frequent: np.ndarray
+    seed: int
 
     @property
     def pooled_width(self) -> int:
@@ -51,54 +52,55 @@ class WordVectors:
         Three more numbers keep what a mean loses: the mean similarity of neighbouring words, the length of the mean
         word vector, and the logarithm of the number of words.
         """
-        words, _, rows, shapes = _locate(batch, self.frequent, len(self.table))
+        words, different, which, rows, shapes = _locate(batch, self.frequent)
+        word_vectors = self._vectors(different, rows)
         sums, agreement = np.zeros((len(batch), self.table.shape[1])), np.zeros(len(batch))
         for text, (first, last) in enumerate(pairwise(words.bounds.tolist())):
             for start in range(first, last, WORDS_AT_ONCE):
-                vectors = self.table.take(rows[start : min(start + WORDS_AT_ONCE + 1, last)], axis=0)
+                vectors = word_vectors.take(which[start : min(start + WORDS_AT_ONCE + 1, last)], axis=0)
                 sums[text] += np.einsum("ij->j", vectors[:WORDS_AT_ONCE])
                 agreement[text] += np.einsum("ij,ij->", vectors[1:], vectors[:-1])
         shape_counts = np.bincount(words.owners * N_SHAPES + shapes, minlength=len(batch) * N_SHAPES)
-        shape_sums = shape_counts.reshape(-1, N_SHAPES) @ self.table[:N_SHAPES]
+        every_shape = np.arange(N_SHAPES)
+        shape_sums = shape_counts.reshape(-1, N_SHAPES) @ self._vectors(every_shape.view(np.uint64), every_shape)
         totals = np.column_stack((sums, shape_sums, agreement, np.linalg.norm(sums, axis=1)))
         return np.column_stack((totals / np.maximum(words.counts, 1)[:, None], np.log1p(words.counts)))
 
+    def _vectors(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The random part, a sign for each bit of the hash and half as long as the context, keeps like words apart."""
+        width = self.table.shape[1]
+        bits = np.unpackbits(mix(hashes + GOLDEN + self.seed).view(np.uint8).reshape(-1, 8), axis=1, count=width)
+        return _unit(self.table[rows] + (bits - np.float32(0.5)) / np.float32(width**0.5))
 
-def learn_word_vectors(
-    docs: DataFrame, slots: int = 1 << 15, dimensions: int = 48, seed: int = 0, rare_share: float = 1e-6
-) -> WordVectors:
+
+def learn_word_vectors(docs: DataFrame, dimensions: int = 48, seed: int = 0, rare_share: float = 1e-6) -> WordVectors:
     """Gather contexts from every whole text. Sums are whole numbers, so partitioning does not change them.
 
-    A word that makes up more than `rare_share` of all words has its own vector; with 0, every word has. The others
-    share `slots` vectors among themselves.
+    A word that makes up more than `rare_share` of all words has a context of its own, so the table has fewer than
+    1 / rare_share of those however large the corpus is.
     """
+    if not 0 < dimensions <= 64 or rare_share <= 0:
+        raise ValueError("dimensions must be 1 to 64, and rare_share above 0")
     frequent = _frequent_words(docs, rare_share)
-    n_rows = N_SHAPES + len(frequent) + slots
-    band_size = -(-n_rows * dimensions // BANDS)
+    n_rows, names = N_SHAPES + len(frequent) + 1, [f"sum_{number}" for number in range(dimensions)]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(BANDS * band_size, np.int64)
+        sums = np.zeros((n_rows, dimensions), np.int32)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                _add_contexts(sums, batch["text"][part], frequent, n_rows, dimensions)
-        yield from (_band(number, band) for number, band in enumerate(sums.reshape(BANDS, -1)) if band.any())
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            tables = batch["sums"].flatten().to_numpy().reshape(-1, band_size)
-            for number, band in zip(batch["band"].to_pylist(), tables):
-                totals[number] = totals.get(number, 0) + band
-        yield from (_band(number, band) for number, band in totals.items())
+                _add_contexts(sums, batch["text"][part], frequent)
+        touched = np.flatnonzero(sums.any(axis=1))
+        for start in range(0, len(touched), ROWS_AT_ONCE):
+            rows = touched[start : start + ROWS_AT_ONCE]
+            yield pa.record_batch([rows, *sums[rows].T], ["row", *names])
 
-    schema = "band long, sums array<long>"
-    bands = docs.select("text").mapInArrow(gather, schema).repartition("band").mapInArrow(add_up, schema).toArrow()
-    sums = np.zeros((BANDS, band_size), np.float32)
-    sums[bands["band"].to_numpy()] = bands["sums"].combine_chunks().flatten().to_numpy().reshape(-1, band_size)
-    sums = sums.ravel()[: n_rows * dimensions].reshape(n_rows, dimensions)
-    # The root keeps frequent neighbours from drowning the rest, and a random part keeps words of like use apart.
-    own = np.random.default_rng(seed).integers(-1, 2, sums.shape, np.int8).astype(np.float32)
-    return WordVectors(_unit(_unit(np.sign(sums) * np.sqrt(np.abs(sums))) + _unit(own) / 2), frequent)
+    partial = docs.select("text").mapInArrow(gather, ", ".join(["row long", *(f"{name} int" for name in names)]))
+    # The root keeps frequent neighbours from drowning the rest.
+    roots = [F.expr(f"float(signum(sum({name})) * sqrt(abs(sum({name})))) AS {name}") for name in names]
+    table = np.zeros((n_rows, dimensions), np.float32)
+    for batch in partial.groupBy("row").agg(*roots).toArrow().to_batches():
+        table[batch["row"].to_numpy()] = _unit(np.column_stack([batch[name].to_numpy() for name in names]))
+    return WordVectors(table, frequent, seed)
 
 
 def _frequent_words(docs: DataFrame, rare_share: float) -> np.ndarray:
@@ -120,38 +122,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": hashes.view(np.int64), "n": counts})
 
 
-def _locate(batch: pa.Array, frequent: np.ndarray, n_rows: int) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
-    """The words, and for each its hash, its own table row or else that of its slot, and the row of its shape."""
+def _locate(batch: pa.Array, frequent: np.ndarray) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their different hashes, which of those each word has, their rows, and each word's shape."""
     texts = Texts(batch)
     words, data = texts.runs(), np.frombuffer(texts.data, np.uint8)
-    hashes = texts.hashes(words.starts, words.ends)
     shapes = _KIND_OF[data[words.starts]] * (len(_KINDS) + 1) + _KIND_OF[data[words.ends - 1]]
-    different, which = np.unique(hashes, return_inverse=True)
+    different, which = np.unique(texts.hashes(words.starts, words.ends), return_inverse=True)
     places = np.searchsorted(frequent, different)
     is_frequent = np.searchsorted(frequent, different, side="right") > places
-    slots = len(frequent) + _below(different, n_rows - N_SHAPES - len(frequent))
-    return words, hashes, N_SHAPES + np.where(is_frequent, places, slots)[which], shapes
+    return words, different, which, N_SHAPES + np.where(is_frequent, places, len(frequent)), shapes
 
 
-def _add_contexts(sums: np.ndarray, batch: pa.Array, frequent: np.ndarray, n_rows: int, dimensions: int) -> None:
-    words, hashes, rows, shapes = _locate(batch, frequent, n_rows)
-    same_text = np.diff(words.owners) == 0
-    row_starts = rows * dimensions, shapes * dimensions
+def _add_contexts(sums: np.ndarray, batch: pa.Array, frequent: np.ndarray) -> None:
+    words, different, which, rows, shapes = _locate(batch, frequent)
+    same_text, dimensions, cells = np.diff(words.owners) == 0, sums.shape[1], sums.reshape(-1)
+    row_starts = rows[which] * dimensions, shapes * dimensions
     for _ in range(NON_ZEROS):
-        hashes = mix(hashes)
-        places, signs = _below(hashes, dimensions), (hashes & 2).view(np.int64) - 1
+        different = mix(different)
+        places, signs = _below(different, dimensions)[which], ((different & 2).astype(sums.dtype) - 1)[which]
         for starts in row_starts:
-            np.add.at(sums, starts[1:] + places[:-1], signs[:-1] * same_text)
-            np.add.at(sums, starts[:-1] + places[1:], signs[1:] * same_text)
+            np.add.at(cells, starts[1:] + places[:-1], signs[:-1] * same_text)
+            np.add.at(cells, starts[:-1] + places[1:], signs[1:] * same_text)
 
 
 def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
     return ((hashes >> 32) * limit >> 32).view(np.int64)
 
 
-def _band(number: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"band": [number], "sums": list_array(sums, np.array([0, len(sums)]))})
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogflow.llm import random_indexing
-from catalogflow.llm.arrays import mix
+from catalogflow.llm.arrays import GOLDEN, mix
 from catalogflow.llm.jobs import quality_scores, toxicity_scores
 from catalogflow.llm.network import Network, sigmoid
 from catalogflow.llm.quality_classifier import score_quality, train_quality
@@ -91,8 +91,7 @@ def test_vectors_and_pooling_equal_plain_sums_over_neighbours(spark):
         sums[first] += index_vector(second)
         sums[second] += index_vector(first)
     learned = learn_word_vectors(documents(spark, enumerate(texts)))
-    own = np.random.default_rng(0).integers(-1, 2, learned.table.shape, np.int8)[random_indexing.N_SHAPES :]
-    own = dict(zip(sorted(sums, key=hash_of), own))
+    own = {word: np.unpackbits(mix(hash_of(word) + GOLDEN).view(np.uint8))[:48] - 0.5 for word in sums}
     roots = ((np.sign(sums[word]) * np.sqrt(np.abs(sums[word])), own[word]) for word in texts[0].split())
     vectors = np.array([unit(unit(root) + unit(part) / 2) for root, part in roots])
     (pooled,) = learned.pool(pa.array(texts[:1]))
@@ -100,15 +99,15 @@ def test_vectors_and_pooling_equal_plain_sums_over_neighbours(spark):
     assert pooled[-3] == pytest.approx(sum(a @ b for a, b in pairwise(vectors)) / len(vectors), abs=1e-5)
 
 
-def test_frequent_words_share_their_vectors_with_no_other_word(spark):
+def test_no_word_shares_its_vector_however_rare_it_is(spark):
     words = [f"w{n}" for n in range(2000)]
     vectors = learn_word_vectors(documents(spark, [(1, " ".join(words))]))
     assert len(np.unique(vectors.pool(pa.array(words)), axis=0)) == len(words)
 
     docs = documents(spark, [(1, "the cat purrs " * 100), (2, "a bolt rusts")])
-    vectors = learn_word_vectors(docs, slots=1, rare_share=0.01)
+    vectors = learn_word_vectors(docs, rare_share=0.01)
     cat, bolt, rusts = vectors.pool(pa.array(["cat", "bolt", "rusts"]))[:, : vectors.table.shape[1]]
-    assert np.array_equal(bolt, rusts) and cat @ bolt < 0.6
+    assert cat @ bolt < 0.6 < bolt @ rusts < 0.95
 
 
 def test_the_network_learns_what_no_line_can_and_is_calibrated():
