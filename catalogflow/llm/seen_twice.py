@@ -88,8 +88,9 @@ def _words_for(n_hashes: int) -> int:
     return 1 << (n_hashes // HASHES_PER_WORD).bit_length()
 
 
-def _quotient(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))
+def _quotient(number: Column, power_of_two: int) -> Column:
+    # A division might be null, and to rule that out before a join Spark would work out each hash a second time.
+    return F.shiftright(number, power_of_two.bit_length() - 1)
 
 
 def _merge(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> list[np.ndarray]:
