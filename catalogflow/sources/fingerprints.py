@@ -47,9 +47,9 @@ def _plain(setting: Any) -> Any:
 
 def _effect(rule: Callable[[Column], Column]) -> list:
     """The expression that a rule builds. A Python UDF shows only its name there, so its code is added."""
-    expression, names = str(rule(F.col("cell"))), {}
-    # Spark numbers UDF calls and the variables of higher-order functions anew each time.
-    text = re.sub(r"\b[xyz]_\d+\b|(?<=\))#\d+", lambda found: f"x{names.setdefault(found[0], len(names))}", expression)
+    # Spark prints the address of a UDF's stack trace, and numbers the variables of higher-order functions anew.
+    expression, names = re.sub(r"StackTraceElement;@\w+", "", str(rule(F.col("cell")))), {}
+    text = re.sub(r"\b[xyz]_\d+\b", lambda found: f"x{names.setdefault(found[0], len(names))}", expression)
     is_udf = hasattr(rule, "evalType") and inspect.isfunction(rule.func)
     return [text, _instructions(rule.func.__code__) if is_udf else None]
 
