@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product.
 
-Every vector is filed under its leaf in each tree of a `ProjectionForest`. A query takes leaves off the forest's shared
-priority queue until they hold its budget of candidates, meets their vectors in a join on the leaf, and has them ranked
-by their exact scores. The budget is measured, not guessed: it is what a sample of the queries needs to reach the
-wanted recall against brute force. Clustered vectors need few leaves; vectors without structure need many.
+Every vector is filed under its leaf in each tree of a `ProjectionForest`, and leaves that are too full are split further
+in Spark (`leaf_splits`). A query takes leaves off the forest's shared priority queue until its budget is spent. The
+budget is measured, not guessed: it is what a sample of the queries needs to reach the wanted recall against brute force.
+Clustered vectors need few leaves; vectors without structure need many.
+
+However many trees there are, a vector lies in one block, with its neighbours in the first tree. A query goes to the
+blocks that hold members of its leaves. There the leaves are united, and each candidate gets its exact score once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,34 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import flat_lists, list_array, offsets_of, ranges
-from catalogflow.llm.projection_forest import ProjectionForest
+from catalogflow.llm.leaf_splits import descend, split_leaves
+from catalogflow.llm.projection_forest import LOWER_LEVELS, ProjectionForest
 from catalogflow.llm.samples import bounded_sample
-from catalogflow.llm.sharing import Shared, attach_stored, store_narrow
-from catalogflow.workspace import materialize
+from catalogflow.llm.sharing import Shared, attach, attach_stored, store_narrow
+from catalogflow.workspace import materialize, release
 
-# A task meets about this many of a leaf's vectors with this many of its queries; larger leaves are cut into tiles.
+# A block holds the vectors of 2 ** BLOCK_LEVELS neighbouring leaves of the first tree.
+BLOCK_LEVELS = 3
+# A task meets about this many of a block's vectors with this many of its queries; larger blocks are cut into tiles.
 TILE_ROWS = 8192
 QUERIES_AT_ONCE = 128
 MIN_SAMPLE_PER_LEAF = 8
+# Calibration first tries a budget of this many leaves, and four times as many whenever that is too few.
+FIRST_TRY_LEAVES = 256
 
 _BEST = "query_id long, vec_ids array<long>, scores array<double>"
+_QUEUE = "query_id long, leaf long, cost double, weight long, spent long, heights array<float>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The forest, the stored `rows` (vec_id, embedding, leaves) and how many of them each leaf holds."""
+    """The forest, the tables of its lower `levels`, and the stored `rows` (vec_id, embedding, leaves).
+
+    `leaf_sizes` counts the rows under each fitted leaf. A leaf that comes from a split has `leaf_weight` rows or more.
+    """
 
     forest: ProjectionForest
+    levels: list[DataFrame]
     rows: DataFrame
     leaf_sizes: np.ndarray
+    leaf_weight: int
 
 
 def build_index(
     vectors: DataFrame, n_trees: int = 16, leaf_rows: int = 512, sample_rows: int = 32_768, seed: int = 0
 ) -> VectorIndex:
-    """Fit the forest on at most `sample_rows` of the vectors (vec_id, embedding), then index them all.
+    """Fit the top of the forest on at most `sample_rows` of the vectors (vec_id, embedding), then index them all.
 
-    Trees are deep enough for leaves of at most `leaf_rows`, as far as the sample allows. Rows with a null vec_id and
+    Leaves hold about `leaf_rows`, and more than twice that only if half of them are copies. Rows with a null vec_id and
     vectors that are null, zero or hold a null or non-finite component take no part. Shorter vectors count as padded
     with zeros. Repeated rows count once, and an id with several vectors stands for the greatest. Other columns are
     ignored, and an empty table gives an empty index.
@@ -59,13 +73,15 @@ def build_index(
     def file_under_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = shared.value.leaves(_matrix(batch, shared.value.dimensions))
-            yield batch.append_column("leaves", list_array(leaves.ravel(), np.arange(len(batch) + 1) * n_trees))
+            yield batch.append_column("leaves", _row_lists(leaves))
 
-    indexed = materialize(rows.mapInArrow(file_under_leaves, f"{rows.schema.toDDL()}, leaves array<int>"))
+    filed = materialize(rows.mapInArrow(file_under_leaves, f"{rows.schema.toDDL()}, leaves array<long>"))
+    release(rows)
     leaf_sizes = np.zeros(forest.thresholds.size, np.int64)
-    for leaf, size in indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+    for leaf, size in filed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
         leaf_sizes[leaf] = size
-    return VectorIndex(forest, indexed, leaf_sizes)
+    indexed, levels = _split_full_leaves(filed, shared, leaf_sizes, 2 * leaf_rows)
+    return VectorIndex(forest, levels, indexed, leaf_sizes, max(leaf_rows // 2, 1))
 
 
 def search(
@@ -76,99 +92,180 @@ def search(
     The score is the inner product in double precision, and ties go to the smaller vec_id. A query never finds its own
     id, and gets all other vectors if there are no more than `k`. Odd query rows are treated as in `build_index`.
     """
-    queries = materialize(_usable(queries))
-    sample = bounded_sample(queries, calibration_queries, "vec_id").toArrow()
-    # A vector lies in one leaf per tree, so the least budget is sure to hold k others.
-    budget = max(_budget_for(index, sample, k, recall), (k + 1) * len(index.forest.normals))
-    shared, dimensions = Shared(queries.sparkSession, (index.forest, index.leaf_sizes)), index.forest.dimensions
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [_leaves_within(budget, query, *shared.value) for query in _matrix(batch, dimensions)]
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
+    queries, dimensions = materialize(_usable(queries)), index.forest.dimensions
+    members = index.rows.withColumn("block", F.shiftright(F.col("leaves")[0], BLOCK_LEVELS))
+    homes = members.select("block", F.explode("leaves").alias("leaf")).distinct()
+    chosen = materialize(_choose_leaves(index, queries, k, recall, calibration_queries))
+    visits = attach(chosen, homes, ["leaf"]).groupBy(F.col("query_id").alias("vec_id"), "block")
+    visitors = materialize(visits.agg(F.collect_list("leaf").alias("leaves")).join(queries, "vec_id"))
 
-    def rerank(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_rerank(visitors, members, dimensions, k))
+    def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_rerank(asking, stored, dimensions, k, _sharing_a_leaf(asking, stored)))
 
-    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, leaves array<int>"))
-    visitors, members = (side.groupBy("leaf", "tile") for side in _tiles(routed, index.rows))
+    visitors, members = (side.groupBy("block", "tile") for side in _tiles(visitors, members))
     best = _merge(visitors.cogroup(members).applyInArrow(rerank, _BEST), k)
     found = best.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")).alias("place", "found"))
     return found.selectExpr("query_id", "place + 1 AS rank", "found.vec_ids AS vec_id", "found.scores AS score")
 
 
+def searched_leaves(
+    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.96, calibration_queries: int = 256
+) -> DataFrame:
+    """The query_id and leaf of all that `search` would look through, to see what a setting costs before running it."""
+    return _choose_leaves(index, materialize(_usable(queries)), k, recall, calibration_queries)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
 
 
-def _budget_for(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> int:
-    """How many candidates the sampled queries must see to find the share `recall` of their true neighbours."""
-    shared, dimensions = Shared(index.rows.sparkSession, sample), index.forest.dimensions
+def _split_full_leaves(
+    filed: DataFrame, forest: Shared[ProjectionForest], leaf_sizes: np.ndarray, max_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with their final leaves, and the lower levels that lead there."""
+    too_full = leaf_sizes > max_rows
+    if not too_full.any():
+        return filed, []
+    n_levels = min(math.ceil(math.log(leaf_sizes.max() / max_rows, 4 / 3)), LOWER_LEVELS)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), -1)
+            rows, trees = np.nonzero(too_full[leaves])
+            heights = forest.value.heights(_matrix(batch, forest.value.dimensions), n_levels)[rows, trees]
+            columns = [batch["vec_id"].take(rows), trees, leaves[rows, trees], _row_lists(heights)]
+            yield pa.record_batch(columns, ["vec_id", "tree", "leaf", "heights"])
+
+    crowded = filed.mapInArrow(measure, "vec_id long, tree long, leaf long, heights array<float>")
+    members, levels = split_leaves(crowded, len(leaf_sizes), n_levels, max_rows)
+    moves = members.groupBy("vec_id").agg(F.map_from_entries(F.collect_list(F.struct("tree", "leaf"))).alias("moves"))
+    leaves = F.transform("leaves", lambda leaf, tree: F.coalesce(F.try_element_at("moves", tree.cast("long")), leaf))
+    refiled = filed.join(moves, "vec_id", "left").select("vec_id", "embedding", leaves.alias("leaves"))
+    return materialize(refiled) if levels else filed, levels
+
+
+def _choose_leaves(index: VectorIndex, queries: DataFrame, k: int, recall: float, n_sampled: int) -> DataFrame:
+    needed = _budget_for(index, bounded_sample(queries, n_sampled, "vec_id"), k, recall)
+    # A vector lies in one leaf per tree, so the least budget is sure to hold k others.
+    return _take_leaves(index, queries, max(needed, (k + 1) * len(index.forest.normals))).select("query_id", "leaf")
+
+
+def _budget_for(index: VectorIndex, sample: DataFrame, k: int, recall: float) -> int:
+    """The budget at which the sampled queries find the share `recall` of their true neighbours."""
+    shared, dimensions = Shared(sample.sparkSession, sample.toArrow()), index.forest.dimensions
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _rerank(shared.value, batch, dimensions, k)
 
+    # There are k pairs per sampled query.
     exact = _merge(index.rows.drop("leaves").mapInArrow(brute_force, _BEST), k)
-    pairs = F.broadcast(exact.select("query_id", F.explode("vec_ids").alias("vec_id")))  # k per sampled query.
-    homes = dict(index.rows.join(pairs, "vec_id").groupBy("query_id").agg(F.collect_list("leaves")).collect())
-    needed = []
-    for query_id, query in zip(sample["vec_id"].to_pylist(), _matrix(sample, dimensions)):
-        missing, seen, leaves = [set(home) for home in homes.get(query_id, [])], 0, index.forest.visit(query)
-        while missing:
-            leaf = next(leaves)
-            needed += [seen + 1 for home in missing if leaf in home]
-            missing = [home for home in missing if leaf not in home]
-            seen += index.leaf_sizes[leaf]
-    return int(np.quantile(needed, recall, method="higher")) if needed else 0
-
-
-def _leaves_within(budget: int, query: np.ndarray, forest: ProjectionForest, leaf_sizes: np.ndarray) -> list[int]:
-    chosen = []
-    for leaf in forest.visit(query):
-        chosen.append(leaf)
-        budget -= leaf_sizes[leaf]
-        if budget <= 0:
-            break
-    return chosen
-
-
-def _tiles(routed: DataFrame, indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides by leaf and tile, so that each of a leaf's queries meets each of its vectors in exactly one tile."""
-    visitors, members = (side.withColumn("leaf", F.explode("leaves")) for side in (routed, indexed))
+    pairs = index.rows.join(F.broadcast(exact.select("query_id", F.explode("vec_ids").alias("vec_id"))), "vec_id")
+    homes = materialize(pairs.select("query_id", "vec_id", F.explode("leaves").alias("leaf")))
+    budget = FIRST_TRY_LEAVES * index.leaf_weight
+    while True:
+        reached = homes.join(_take_leaves(index, sample, budget), ["query_id", "leaf"], "left")
+        first_found = reached.groupBy("query_id", "vec_id").agg(F.coalesce(F.min("spent"), F.lit(budget)))
+        spent = first_found.toArrow()[-1].to_numpy()
+        needed = int(np.quantile(spent, recall, method="higher")) + 1 if len(spent) else 0
+        if needed <= budget:
+            return needed
+        budget *= 4
+
+
+def _take_leaves(index: VectorIndex, queries: DataFrame, budget: int) -> DataFrame:
+    """What each query takes off its queue within the budget. A leaf weighs as many rows as it is sure to hold."""
+    shared = Shared(queries.sparkSession, (index.forest, np.minimum(index.leaf_sizes, index.leaf_weight)))
+    n_levels = len(index.levels)
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERIES_AT_ONCE):
+                yield _top_leaves(batch.slice(start, QUERIES_AT_ONCE), budget, n_levels, *shared.value)
+
+    return descend(queries.mapInArrow(take, _QUEUE), index.levels, len(index.leaf_sizes), budget)
+
+
+def _top_leaves(
+    queries: pa.RecordBatch, budget: int, n_levels: int, forest: ProjectionForest, weights: np.ndarray
+) -> pa.RecordBatch:
+    """The queues' entries for the fitted leaves that are not empty."""
+    entries, heights = [], []
+    for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries, forest.dimensions)):
+        spent, by_tree = 0, forest.query_heights(query, n_levels)
+        for leaf, cost in forest.visit(query):
+            if weight := int(weights[leaf]):
+                entries.append((query_id, leaf, cost, weight, spent))
+                heights.append(by_tree[leaf // forest.thresholds.shape[1]])
+                spent += weight
+            if spent >= budget:
+                break
+    table = np.array(entries, [("query_id", "i8"), ("leaf", "i8"), ("cost", "f8"), ("weight", "i8"), ("spent", "i8")])
+    heights = _row_lists(np.array(heights, np.float32).reshape(len(table), n_levels))
+    return pa.record_batch({name: table[name] for name in table.dtype.names} | {"heights": heights})
+
+
+def _tiles(visitors: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides by block and tile, so that each of a block's queries meets each of its vectors in exactly one tile."""
     pieces = F.ceil(F.count("*") / TILE_ROWS)
-    grids = visitors.groupBy("leaf").agg(pieces.alias("height"))
-    grids = store_narrow(grids.join(members.groupBy("leaf").agg(pieces.alias("width")), "leaf"))
+    grids = visitors.groupBy("block").agg(pieces.alias("height"))
+    grids = store_narrow(grids.join(members.groupBy("block").agg(pieces.alias("width")), "block"))
     height, width = F.col("height"), F.col("width")
     row, column = F.pmod(F.xxhash64("vec_id"), height), F.pmod(F.xxhash64("vec_id"), width)
     across, down = F.sequence(row * width, (row + 1) * width - 1), F.sequence(column, height * width - 1, width)
+    carried = ["vec_id", "embedding", "leaves"]
     visitors, members = (
-        attach_stored(side, grids, ["leaf"]).select("leaf", F.explode(tiles).alias("tile"), "vec_id", "embedding")
+        attach_stored(side, grids, ["block"]).select("block", F.explode(tiles).alias("tile"), *carried)
         for side, tiles in ((visitors, across), (members, down))
     )
     return visitors, members
 
 
+def _sharing_a_leaf(queries: pa.Table, members: pa.Table) -> Callable[[slice], np.ndarray]:
+    """A function that flags, for each of a slice of the queries, the members that lie in any of its leaves."""
+    homes, n_homes = flat_lists(members["leaves"])
+    order = np.argsort(homes.to_numpy(), kind="stable")
+    homes, owners = homes.to_numpy()[order], np.arange(len(members)).repeat(n_homes)[order]
+
+    def flags(part: slice) -> np.ndarray:
+        asked = queries["leaves"][part].to_numpy()
+        flagged = np.zeros((len(asked), len(members)), bool)
+        for row, leaves in zip(flagged, asked):
+            starts = np.searchsorted(homes, leaves)
+            row[owners[ranges(starts, np.searchsorted(homes, leaves, "right") - starts)]] = True
+        return flagged
+
+    return flags
+
+
 def _rerank(
-    queries: pa.Table, members: pa.Table | pa.RecordBatch, dimensions: int, k: int
+    queries: pa.Table,
+    members: pa.Table | pa.RecordBatch,
+    dimensions: int,
+    k: int,
+    candidates: Callable[[slice], np.ndarray] | None = None,
 ) -> list[pa.RecordBatch]:
-    """Each query's `k` best among the members."""
+    """Each query's `k` best among the members, or among those of them that are its `candidates`."""
     query_ids, vec_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-    if not len(query_ids) or not len(vec_ids):
-        return [_top(query_ids[:0], vec_ids[:0], np.zeros(0), k)]
-    points, components = _matrix(queries, dimensions), _matrix(members, dimensions).T.copy()
-    rounding = 1e-12 * np.linalg.norm(points, axis=1) * np.linalg.norm(components, axis=0).max()
-    cut, found = max(len(vec_ids) - k, 0), []
+    points, vectors = _matrix(queries, dimensions), _matrix(members, dimensions)
+    rounding = 1e-12 * np.linalg.norm(points, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    found = [_top(query_ids[:0], vec_ids[:0], np.zeros(0), k)]
     for start in range(0, len(points), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
-        other = query_ids[part, None] != vec_ids
-        rough = np.where(other, points[part] @ components, -np.inf)
+        wanted = query_ids[part, None] != vec_ids
+        if candidates:
+            wanted &= candidates(part)
+        if not len(used := np.flatnonzero(wanted.any(axis=0))):
+            continue
+        wanted, cut = wanted.take(used, axis=1), max(len(used) - k, 0)
+        rough = np.where(wanted, points[part] @ vectors[used].T, -np.inf)
         floor = np.partition(rough, cut, axis=1)[:, cut] - rounding[part]
-        ours, theirs = np.nonzero(other & (rough >= floor[:, None]))
-        # Summed in one fixed order, a pair scores the same in every tile, which a matrix product does not promise.
-        scores = sum(query[ours] * member[theirs] for query, member in zip(points[part].T, components))
+        ours, places = np.nonzero(wanted & (rough >= floor[:, None]))
+        theirs = used[places]
+        # Summed in one fixed order, equal vectors score the same in every tile. A matrix product does not promise that.
+        scores = sum(query[ours] * member[theirs] for query, member in zip(points[part].T, vectors.T))
         found.append(_top(query_ids[part][ours], vec_ids[theirs], scores, k))
     return found
 
@@ -212,3 +309,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(counts), counts.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < counts[:, None]] = values.to_numpy()
     return matrix[:, :dimensions]
+
+
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Directions are drawn for this many levels below the fitted ones, which is enough for any table.
+LOWER_LEVELS = 40
+
 
 @dataclass(frozen=True)
 class ProjectionForest:
@@ -13,10 +16,12 @@ class ProjectionForest:
 
     Indexed vectors get one more coordinate that brings them all to the same length, while queries get a 0 there. The
     largest inner product is then the smallest distance (Bachrach et al., 2014). Leaves are numbered across all trees.
+    `directions` has one normal for each tree and each level that `leaf_splits` may add below them.
     """
 
     normals: np.ndarray
     thresholds: np.ndarray
+    directions: np.ndarray
     max_norm: float
 
     @classmethod
@@ -37,7 +42,8 @@ class ProjectionForest:
                 thresholds[tree, node] = np.median(heights) if len(members) else 0
                 above = heights > thresholds[tree, node]
                 waiting[2 * node], waiting[2 * node + 1] = members[~above], members[above]
-        return cls(normals, thresholds, max_norm)
+        directions = random.normal(size=(n_trees, LOWER_LEVELS, points.shape[1]))
+        return cls(normals, thresholds, directions / np.linalg.norm(directions, axis=2, keepdims=True), max_norm)
 
     @property
     def dimensions(self) -> int:
@@ -47,7 +53,7 @@ class ProjectionForest:
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in each tree."""
         points, (n_trees, n_leaves) = _lift(vectors, self.max_norm), self.thresholds.shape
-        found = np.empty((len(points), n_trees), np.int32)
+        found = np.empty((len(points), n_trees), np.int64)
         for tree in range(n_trees):
             nodes = np.ones(len(points), np.int64)
             for _ in range(n_leaves.bit_length() - 1):
@@ -56,13 +62,21 @@ class ProjectionForest:
             found[:, tree] = (tree - 1) * n_leaves + nodes
         return found
 
-    def visit(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees, the most promising first.
+    def heights(self, vectors: np.ndarray, n_levels: int) -> np.ndarray:
+        """For each indexed vector and tree, its heights along the directions of the first lower levels."""
+        return np.inner(_lift(vectors, self.max_norm), self.directions[:, :n_levels]).astype(np.float32)
+
+    def query_heights(self, query: np.ndarray, n_levels: int) -> np.ndarray:
+        """The same for one query."""
+        return (self.directions[:, :n_levels] @ _lift_query(query)).astype(np.float32)
+
+    def visit(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """The leaves of all trees with their costs, the most promising first.
 
         One queue holds the branches not taken in any tree, by the summed squared distance from the query to the
         hyperplanes that must be crossed to reach them.
         """
-        point, (n_trees, n_leaves) = np.append(query / (np.linalg.norm(query) or 1), 0), self.thresholds.shape
+        point, (n_trees, n_leaves) = _lift_query(query), self.thresholds.shape
         queue = [(0.0, tree, 1) for tree in range(n_trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -70,9 +84,13 @@ class ProjectionForest:
                 margin = float(self.normals[tree, node] @ point - self.thresholds[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * n_leaves + node
+            yield (tree - 1) * n_leaves + node, cost
 
 
 def _lift(vectors: np.ndarray, max_norm: float) -> np.ndarray:
     scaled = vectors / max_norm
     return np.column_stack((scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))))
+
+
+def _lift_query(query: np.ndarray) -> np.ndarray:
+    return np.append(query / (np.linalg.norm(query) or 1), 0)

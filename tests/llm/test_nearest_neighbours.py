@@ -1,11 +1,12 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from catalogflow.llm import nearest_neighbours
 from catalogflow.llm.jobs import embedding_neighbours
-from catalogflow.llm.nearest_neighbours import build_index, search
+from catalogflow.llm.nearest_neighbours import build_index, search, searched_leaves
 from catalogflow.llm.projection_forest import ProjectionForest
 from catalogflow.operators.small import small_frame
 from tests.support.compare import assert_rows, rows_of
@@ -33,6 +34,19 @@ def assert_recall(result, vectors, query_ids, k):
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
 
 
+def members_by_leaf(index):
+    members = defaultdict(set)
+    for vec_id, leaf in index.rows.selectExpr("vec_id", "explode(leaves)").collect():
+        members[leaf].add(vec_id)
+    return members
+
+
+def clustered_vectors(n_rows):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(60, 16))[random.integers(60, size=n_rows)] + random.normal(0, 0.25, (n_rows, 16))
+    return dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in load(sample_dir, "embeddings")}
     result = embedding_neighbours(spark, sample_dir)
@@ -50,6 +64,25 @@ def test_recall_in_deep_trees_fitted_on_a_sample_of_vectors_of_any_length(spark)
     assert_recall(result, vectors, range(0, 4000, 40), 10)
 
 
+def test_leaves_stay_small_far_beyond_the_sample_and_only_their_members_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "FIRST_TRY_LEAVES", 4)
+    vectors, query_ids = clustered_vectors(6000), range(0, 6000, 100)
+    table = vector_table(spark, vectors.items())
+    index, queries = build_index(table, n_trees=6, leaf_rows=40, sample_rows=128), table.where("vec_id % 100 = 0")
+    members = members_by_leaf(index)
+    assert index.leaf_sizes.max() > 300 and max(map(len, members.values())) <= 80
+    assert sum(map(len, members.values())) == 6 * len(vectors)
+
+    candidates = {query_id: {query_id} for query_id in query_ids}
+    for query_id, leaf in searched_leaves(index, queries, 10).collect():
+        candidates[query_id] |= members[leaf]
+    assert np.mean([len(found) for found in candidates.values()]) < len(vectors) / 10
+    result = search(index, queries, 10)
+    among = ({vec_id: vectors[vec_id] for vec_id in candidates[query_id]} for query_id in query_ids)
+    assert_rows(result, [row for query_id, few in zip(query_ids, among) for row in brute_force(few, [query_id], 10)])
+    assert_recall(result, vectors, query_ids, 10)
+
+
 def test_ties_in_a_crowded_leaf_go_to_the_smaller_id_across_tiles(spark, monkeypatch, as_if_large, configure):
     monkeypatch.setattr(nearest_neighbours, "TILE_ROWS", 40)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
@@ -77,6 +110,7 @@ def test_the_queue_offers_a_points_own_leaves_first_and_every_leaf_once():
     points = np.random.default_rng(2).normal(size=(501, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     forest = ProjectionForest.fit(points[1:], 1.0, n_trees=3, depth=4, seed=0)
-    visited = list(forest.visit(points[0]))
+    visited, costs = map(list, zip(*forest.visit(points[0])))
+    assert costs == sorted(costs)
     assert visited[:3] == forest.leaves(points[:1])[0].tolist()
     assert sorted(visited) == list(range(3 * 16))
