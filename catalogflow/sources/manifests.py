@@ -37,13 +37,15 @@ class MissingOutputError(RuntimeError):
 class Part(NamedTuple):
     """A folder, relative to its output, under a name such as its month.
 
-    `made_from` is the fingerprint of its inputs, if the writer gave one, and `level` counts the merges behind it.
+    `made_from` is the fingerprint of its inputs and `size` its bytes, if the writer gave them. `level` counts the
+    merges behind it.
     """
 
     name: str
     folder: str
     made_from: str | None = None
     level: int = 0
+    size: int = 0
 
 
 class Manifest(NamedTuple):

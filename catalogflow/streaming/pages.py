@@ -1,7 +1,7 @@
 """Streaming jobs on fetched pages. None has a watermark, because a fetch counts however late it is delivered.
 
-Each job has a `read_` function that returns its current table, also while the stream is running elsewhere. A table's
-number of `buckets` is fixed by the first run: see `BucketedTable`.
+Each job has a `read_` function that returns its current table, also while the stream is running elsewhere. A table
+starts with the `buckets` of the first run, and splits them as it grows: see `BucketedTable`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,9 +1,10 @@
 """Parquet tables that a stream adds to batch by batch, each batch exactly once."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,13 +13,14 @@ from catalogflow.operators.keyed import latest_per_key
 from catalogflow.operators.small import collect_small, small_frame
 from catalogflow.sources.manifests import Manifest, Output, Part
 from catalogflow.sources.tables import VersionedTable
+from catalogflow.streaming.buckets import BUCKET, Buckets
 
 # A bucket's folders are merged when this many of them have been through equally many merges.
 FOLDERS_PER_MERGE = 4
 # A folder that a merge has replaced is kept for this many batches, for readers that have begun with it.
 GRACE_BATCHES = 20
-
-_BUCKET = "_bucket"
+# A bucket is split beyond this size, which is what one task reads.
+BUCKET_BYTES = 128 << 20
 
 
 def greatest_wins(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
@@ -49,7 +51,8 @@ class BucketedTable:
 
     A batch adds a folder to each of its buckets. A bucket's folders are merged like the digits of a counter: four of
     one level become one of the next. So a row is rewritten once per level, and a bucket has at most three folders per
-    level, however many batches there were.
+    level, however many batches there were. A bucket that outgrows its size is split, and the others stay as they are.
+    So what a batch reads follows the number of its keys, not the size of the table.
 
     With `settle` the table takes upserts. That function reduces any mix of older and newer rows to one per key, and
     must not care about their order. It is applied in each merge, and in reading the buckets that have several folders.
@@ -69,10 +72,10 @@ class BucketedTable:
         self._replaced: dict[int, list[str]] = {}
         self._folders_of_write: Counter[str] = Counter()
 
-    def create(self, schema: StructType, buckets: int | None = None) -> None:
-        """Make the table readable, as empty, unless it exists. By default it has a bucket per shuffle partition."""
+    def create(self, schema: StructType, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Make the table readable, as empty, unless it exists. It starts with a bucket per shuffle partition."""
         buckets = buckets or int(self.output.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.output.claim(0, [], schema=schema.toNullable().jsonValue(), buckets=buckets)
+        self.output.claim(0, [], schema=schema.toNullable().jsonValue(), buckets=buckets, bucket_bytes=bucket_bytes)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the next batch, numbered from 0, and return it as stored. Adding the same batch again changes nothing.
@@ -93,8 +96,9 @@ class BucketedTable:
         manifest = self.output.manifest(before_batch)
         parts = manifest.parts
         if near is not None and parts:
-            buckets = near.select(self._bucket(manifest).cast("string").alias("name")).distinct()
-            wanted = {row.name for row in collect_small(buckets, manifest.notes["buckets"], "buckets")}
+            buckets = _buckets_of(manifest)
+            names = buckets.place(near, self.keys).select(F.col(BUCKET).cast("string").alias("name")).distinct()
+            wanted = {row.name for row in collect_small(names, buckets.count, "buckets")}
             parts = [part for part in parts if part.name in wanted]
         n_folders = Counter(part.name for part in parts) if self.settle else Counter()
         settled = self._scan([part.folder for part in parts if n_folders[part.name] <= 1], manifest)
@@ -102,40 +106,42 @@ class BucketedTable:
         return settled.unionByName(self.settle(self._scan(mixed, manifest))) if mixed else settled
 
     def _commit(self, rows: DataFrame, last: Manifest) -> None:
-        added = self._write(rows, last)
+        buckets = _buckets_of(last)
+        added = self._write(rows, buckets)
         stacks: dict[str, list[Part]] = defaultdict(list)
         for part in last.parts:
             stacks[part.name].append(part)
-        merged, levels = [], {}
-        for name, folder in added.items():
-            stack, level = stacks[name], 0
-            while sum(part.level == level for part in stack) == FOLDERS_PER_MERGE - 1:
-                merged += [stack.pop().folder for _ in range(FOLDERS_PER_MERGE - 1)]
-                level += 1
-            if level:
-                merged.append(folder)
-                levels[name] = level
+        replaced, levels, ways = [], {}, {}
+        for new in added:
+            stack = stacks[new.name]
+            if (n_ways := _ways_to_split(stack, new, last.notes.get("bucket_bytes", BUCKET_BYTES))) > 1:
+                ways[int(new.name)] = n_ways
+                replaced += [*stacks.pop(new.name), new]
+            elif carried := _take_full_levels(stack):
+                levels[new.name] = carried[-1].level + 1
+                replaced += [*carried, new]
             else:
-                stack.append(Part(name, folder))
-        if merged:
-            together = self._scan(merged, last)
-            for name, folder in self._write(self.settle(together) if self.settle else together, last).items():
-                stacks[name].append(Part(name, folder, level=levels[name]))
-        parts = [part for stack in stacks.values() for part in stack]
-        if self.output.claim(last.version + 1, parts, **{**last.notes, "batch": list(added.values())}):
-            self._replaced[last.version] = merged
-
-    def _write(self, rows: DataFrame, manifest: Manifest) -> dict[str, str]:
+                stack.append(new)
+        buckets, folders = buckets.split(ways), [part.folder for part in replaced]
+        if replaced:
+            together, top_level = self._scan(folders, last), max(part.level for part in replaced) + 1
+            for part in self._write(self.settle(together) if self.settle else together, buckets):
+                stacks[part.name].append(part._replace(level=levels.get(part.name, top_level)))
+        notes = {**last.notes, "batch": [part.folder for part in added], "splits": buckets.splits}
+        if self.output.claim(last.version + 1, [part for stack in stacks.values() for part in stack], **notes):
+            self._replaced[last.version] = folders
+
+    def _write(self, rows: DataFrame, buckets: Buckets) -> list[Part]:
         """The new folder of each bucket that has rows. Spark shares a bucket with a hot key among several tasks."""
-        placed = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
-        written = self.output.write(placed.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET).parquet)
-        names = files.child_names(self.output.spark, self.output.location(written))
-        folders = {name.partition("=")[2]: f"{written}/{name}" for name in names if name.startswith(f"{_BUCKET}=")}
+        spark, placed = self.output.spark, buckets.place(rows, self.keys).hint("rebalance", BUCKET)
+        written = self.output.write(placed.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET).parquet)
+        names = files.child_names(spark, self.output.location(written))
+        folders = {name.partition("=")[2]: f"{written}/{name}" for name in names if name.startswith(f"{BUCKET}=")}
         if folders:
             self._folders_of_write[written] = len(folders)
         else:
             self.output.discard_own([written])
-        return folders
+        return [Part(name, at, size=files.size_of(spark, self.output.location(at))) for name, at in folders.items()]
 
     def _tidy(self, batch_id: int) -> None:
         """Remove what that batch replaced, as far as this very object wrote it. The first manifest always stays."""
@@ -145,11 +151,31 @@ class BucketedTable:
             self.output.discard_own([folder if self._folders_of_write[written] else written])
         self.output.discard_own(versions=[batch_id] if batch_id > 0 else [])
 
-    def _bucket(self, manifest: Manifest) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(manifest.notes["buckets"]))
-
     def _scan(self, folders: Sequence[str], manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.notes["schema"])
         if not folders:
             return small_frame(self.output.spark, [], schema)
-        return self.output.scan(folders, schema).drop(_BUCKET)
+        return self.output.scan(folders, schema).drop(BUCKET)
+
+
+def _buckets_of(manifest: Manifest) -> Buckets:
+    return Buckets(manifest.notes["buckets"], manifest.notes.get("splits", []))
+
+
+def _ways_to_split(stack: Sequence[Part], new: Part, bucket_bytes: int) -> int:
+    """Into how many buckets to cut one that gets a new folder.
+
+    No split can part the rows of one hot key. So a bucket must first be twice as large as its oldest folder, which
+    holds what the last split left, and all splits together rewrite at most twice what was added.
+    """
+    size = new.size + sum(part.size for part in stack)
+    return 1 if stack and size < 2 * stack[0].size else math.ceil(size / bucket_bytes)
+
+
+def _take_full_levels(stack: list[Part]) -> list[Part]:
+    """Take off a bucket the folders that a new one is merged with, the lowest level first."""
+    taken, level = [], 0
+    while sum(part.level == level for part in stack) == FOLDERS_PER_MERGE - 1:
+        taken += [stack.pop() for _ in range(FOLDERS_PER_MERGE - 1)]
+        level += 1
+    return taken

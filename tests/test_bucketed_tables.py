@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from catalogflow.operators.small import small_frame
 from catalogflow.sources.manifests import Output
 from catalogflow.streaming import records, tables
+from catalogflow.streaming.buckets import BUCKET, MAX_MODULUS, Buckets
 from catalogflow.streaming.tables import BucketedTable, greatest_wins
 from tests.support.compare import assert_rows
 from tests.support.tables import deliver, write_tables
@@ -72,6 +73,47 @@ def test_replays_and_restarts_add_nothing_and_only_a_runs_own_folders_are_remove
     assert left == {Path(file).name for file in [*first_files, *table.read().inputFiles()]}
 
 
+def test_a_split_moves_only_the_keys_of_its_own_bucket(spark):
+    first = Buckets(3)
+    second = first.split({1: 3})
+    layouts = [first, second, second.split({13: 2})]
+    places = [dict(buckets.place(spark.range(600), ["id"]).select("id", BUCKET).collect()) for buckets in layouts]
+    assert [len(set(place.values())) for place in places] == [buckets.count for buckets in layouts] == [3, 6, 7]
+    for before, after, split in zip(places, places[1:], [1, 13]):
+        assert all((after[key] != bucket) == (bucket == split) for key, bucket in before.items())
+    assert Buckets(MAX_MODULUS).split({5: 2}).splits == []
+
+
+def test_a_growing_table_splits_its_buckets_so_that_a_key_costs_no_more_to_read(spark, out_dir):
+    expected, bucket_bytes = {}, 12_000
+    for batch_id in range(7):
+        table = BucketedTable(spark, out_dir, ["key"], greatest_wins("key", "at"))
+        table.create(small_frame(spark, [], SCHEMA).schema, buckets=1, bucket_bytes=bucket_bytes)
+        earlier, batch = dict(expected), dict.fromkeys(range(4000 * batch_id, 4000 * batch_id + 5000), batch_id)
+        assert table.add(small_frame(spark, batch.items(), SCHEMA), batch_id).count() == len(batch)
+        expected |= batch
+    assert_rows(table.read(), expected.items())
+    assert_rows(table.read(before_batch=6), earlier.items())
+    assert sum(part.size for part in table.output.parts()) > 10 * bucket_bytes
+
+    one_key = small_frame(spark, [(4500, 0)], SCHEMA)
+    for before_batch, value in [(1, 0), (None, 1)]:
+        near = table.read(before_batch=before_batch, near=one_key)
+        assert_rows(near.where("key = 4500"), [(4500, value)])
+        assert sum(Path(file.removeprefix("file://")).stat().st_size for file in near.inputFiles()) <= 2 * bucket_bytes
+
+
+def test_the_bucket_of_a_hot_key_is_not_split_again_in_every_batch(spark, out_dir):
+    table = BucketedTable(spark, out_dir, ["key"])
+    table.create(small_frame(spark, [], SCHEMA).schema, buckets=1, bucket_bytes=2000)
+    rows = [(7, at) for at in range(10_000)]
+    for batch_id in range(10):
+        table.add(small_frame(spark, rows[batch_id::10], SCHEMA), batch_id)
+    assert_rows(table.read(near=small_frame(spark, rows[:1], SCHEMA)), rows)
+    assert 1 <= len(table.output.manifest().notes["splits"]) <= 4
+    assert sum(pq.read_metadata(file).num_rows for file in Path(out_dir).rglob("*.parquet")) <= 3 * len(rows)
+
+
 def test_a_licence_batch_reads_only_the_bucket_of_its_system(spark, tmp_path, out_dir, monkeypatch):
     def record(record_id, name, text):
         return {"record_id": record_id, "system_name": name, "license": text}
