@@ -4,7 +4,7 @@ import pytest
 
 from catalogflow.columns import KNOWN_ATTRIBUTES
 from catalogflow.plans import pages
-from tests.support import naive_pages
+from tests.support import naive_pages, naive_salvage
 from tests.support.awkward_tables import PADDING
 from tests.support.compare import assert_rows
 from tests.support.tables import write_tables
@@ -45,6 +45,12 @@ def test_info_attributes(spark, data_dir):
     assert_rows(pages.info_attributes(spark, data_dir), expected)
 
 
+def test_broken_page_salvage_agrees_with_a_second_parser(spark, data_dir):
+    expected = list(naive_salvage.broken_page_salvage(data_dir))
+    assert expected
+    assert_rows(pages.broken_page_salvage(spark, data_dir), expected)
+
+
 def test_attribute_discovery(spark, data_dir):
     seen_in = {name: [] for name in KNOWN_ATTRIBUTES}
     for fetch in naive_pages.info_fetches(data_dir):
