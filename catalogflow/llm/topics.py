@@ -1,67 +1,89 @@
 """A topic and a token count for corpora that come without them, so that they can be mixed."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.arrays import binary_array
 from catalogflow.llm.samples import bounded_sample
 from catalogflow.llm.sharing import Shared
-from catalogflow.llm.texts import Texts, text_function, text_slices
+from catalogflow.llm.term_vectors import VECTOR_LENGTH, TermVectors, Vocabulary, WordCounts, count_vocabulary
+from catalogflow.llm.texts import text_function, text_slices
 from catalogflow.llm.tokenizing import Encoder
 from catalogflow.workspace import materialize, scratch_scope
 
-TERM_SLOTS = 512
-# Shorter words are mostly articles and prepositions, which say nothing about a topic.
-MIN_TERM_BYTES = 5
-# Vectors are scaled to this length and rounded. Their sums and products are then exact, on any partitioning.
-VECTOR_LENGTH = 65_535
-VECTORS_AT_ONCE = 256
 # The fit ends when a step adds no more than this to the mean cosine between documents and their centres.
 TOLERANCE = 1e-5
 
 
 def with_topics(
-    docs: DataFrame, n_topics: int = 8, sample_size: int = 2048, seed: int = 0, encoder: Shared[Encoder] | None = None
+    docs: DataFrame,
+    n_topics: int = 8,
+    sample_size: int = 2048,
+    seed: int = 0,
+    encoder: Shared[Encoder] | None = None,
+    min_word_share: float = 2e-5,
 ) -> DataFrame:
-    """Add n_tokens, and topic, the nearest of `n_topics` centres of word counts.
+    """Add n_tokens, and topic, the nearest of `n_topics` centres of weighted word counts.
 
     Tokens are counted by the `encoder`, such as `shared_encoder` gives, and without one as words between white space.
-    The centres come from spherical k-means on all documents; a sample of `sample_size` only says where it starts.
+    Every word that makes up `min_word_share` of the corpus, counted once per document, is a feature of its own. The
+    centres come from spherical k-means on all documents; a sample of `sample_size` only says where it starts.
 
     Texts of any length are read whole, and a null or empty one has 0 tokens and topic 0. Of equally near centres the
     first counts. Repeated rows each count and stay. Columns of the two names are replaced, and no rows give no rows.
     """
-    centres = _fit_centres(docs, n_topics, sample_size, seed)
+    text = F.make_valid_utf8("text")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), text.alias("text"))
+    vocabulary = count_vocabulary(texts, min_word_share)
+    centres = _fit_centres(texts, vocabulary, n_topics, sample_size, seed)
 
     def describe(batch: pa.Array) -> dict[str, np.ndarray]:
-        n_words, vectors = _term_vectors(batch)
-        n_tokens = n_words if encoder is None else encoder.value.encode(batch, 0)[1] - 1
-        return {"n_tokens": n_tokens, "topic": (vectors @ centres.T).argmax(axis=1).astype(np.int32)}
+        words = WordCounts(batch)
+        n_tokens = words.n_words if encoder is None else encoder.value.encode(batch, 0)[1] - 1
+        nearest = vocabulary.vectors(words).products(centres).argmax(axis=1)
+        return {"n_tokens": n_tokens, "topic": nearest.astype(np.int32)}
 
-    described = text_function(describe, "n_tokens long, topic int")(F.make_valid_utf8("text"))
+    described = text_function(describe, "n_tokens long, topic int")(text)
     return docs.withColumns({"n_tokens": described["n_tokens"], "topic": described["topic"]})
 
 
-def _fit_centres(docs: DataFrame, n_topics: int, sample_size: int, seed: int) -> np.ndarray:
+def _fit_centres(texts: DataFrame, vocabulary: Vocabulary, n_topics: int, sample_size: int, seed: int) -> np.ndarray:
     """Store the vector of every text with terms once, and read them all in each step."""
-    with scratch_scope(docs.sparkSession):
-        texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-        vectors = materialize(texts.mapInArrow(_vector_rows, "key long, terms binary"))
+
+    def vector_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                found = vocabulary.vectors(WordCounts(batch["text"][part]))
+                rows = pa.record_batch({"key": batch["key"][part], "terms": vocabulary.pack(found)})
+                yield rows.filter(found.sizes > 0)
+
+    with scratch_scope(texts.sparkSession):
+        vectors = materialize(texts.mapInArrow(vector_rows, "key long, terms binary"))
         n_vectors = vectors.count()
         if not n_vectors:
-            return np.zeros((1, TERM_SLOTS))
+            return np.zeros((1, len(vocabulary.keys)))
         # Repeated rows are drawn together, so a corpus of little else can give an empty sample.
         drawn = bounded_sample(vectors, sample_size, "key", seed=seed).toArrow()
-        sample = _as_matrix((drawn or vectors.orderBy("key").limit(sample_size).toArrow())["terms"])
-        different = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-        start = _improve(sample[different[:n_topics]], partial(_topic_sums, sample), len(sample))
-        return _improve(start, partial(_stored_topic_sums, vectors), n_vectors)
+        sample = vocabulary.unpack((drawn or vectors.orderBy("key").limit(sample_size).toArrow())["terms"])
+        seeds = _spread_seeds(sample, len(vocabulary.keys), n_topics, seed)
+        start = _improve(seeds, partial(_topic_sums, [sample]), len(sample.sizes))
+        return _improve(start, partial(_stored_topic_sums, vectors, vocabulary), n_vectors)
+
+
+def _spread_seeds(sample: TermVectors, n_terms: int, n_topics: int, seed: int) -> np.ndarray:
+    """Draw different vectors, each with a chance that goes with its squared distance from those before (k-means++)."""
+    random, n_rows = np.random.default_rng(seed), len(sample.sizes)
+    squares = np.bincount(np.arange(n_rows).repeat(sample.sizes), sample.values**2)
+    seeds, distances = [], np.full(n_rows, 4.0 * VECTOR_LENGTH**2)
+    while len(seeds) < n_topics and distances.any():
+        drawn = random.choice(n_rows, p=distances / distances.sum())
+        seeds.append(sample.dense_row(drawn, n_terms))
+        distances = np.minimum(distances, squares + squares[drawn] - 2 * sample.products(seeds[-1][None])[:, 0])
+    return np.array(seeds)
 
 
 def _improve(centres: np.ndarray, sums_by_topic: Callable[[np.ndarray], np.ndarray], n_vectors: int) -> np.ndarray:
@@ -72,51 +94,26 @@ def _improve(centres: np.ndarray, sums_by_topic: Callable[[np.ndarray], np.ndarr
         better = (sums * centres).sum() / n_vectors / VECTOR_LENGTH**2
         if better <= fit + TOLERANCE:
             return centres
-        centres, fit = _scaled(sums[sums.any(axis=1)]), better
+        sums = sums[sums.any(axis=1)]
+        centres, fit = np.rint(sums * (VECTOR_LENGTH / np.linalg.norm(sums, axis=1, keepdims=True))), better
 
 
-def _topic_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _topic_sums(slices: Iterable[TermVectors], centres: np.ndarray) -> np.ndarray:
     """Per centre, the sum of the vectors nearest to it."""
-    nearest = (vectors @ centres.T).argmax(axis=1)
-    return (np.eye(len(centres))[nearest].T @ vectors).astype(np.int64)
+    sums = np.zeros(centres.shape)
+    for vectors in slices:
+        vectors.add_to(sums, vectors.products(centres).argmax(axis=1))
+    return sums
 
 
-def _stored_topic_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The `_topic_sums` of a whole table. Only they are collected."""
+def _stored_topic_sums(vectors: DataFrame, vocabulary: Vocabulary, centres: np.ndarray) -> np.ndarray:
+    """The `_topic_sums` of a whole table. A task sends on only those that it touched, and only totals are collected."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(centres.shape, np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), VECTORS_AT_ONCE):
-                sums += _topic_sums(_as_matrix(batch["terms"].slice(start, VECTORS_AT_ONCE)), centres)
-        yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
-
-    totals = vectors.select("terms").mapInArrow(add_up, "place long, total long")
-    totals = totals.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
-    return totals["total"].to_numpy().reshape(centres.shape)
-
-
-def _term_vectors(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of words, and the scaled square roots of its hashed terms' counts."""
-    texts = Texts(pc.ascii_lower(batch))
-    words = texts.runs()
-    terms = words.ends - words.starts >= MIN_TERM_BYTES
-    slots = texts.hashes(words.starts[terms], words.ends[terms]).view(np.int64) & (TERM_SLOTS - 1)
-    counts = np.bincount(words.owners[terms] * TERM_SLOTS + slots, minlength=len(batch) * TERM_SLOTS)
-    return words.counts, _scaled(np.sqrt(counts.reshape(-1, TERM_SLOTS)))
-
-
-def _vector_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            vectors = _term_vectors(batch["text"][part])[1].astype(np.uint16)
-            terms = binary_array(vectors.ravel(), np.arange(len(vectors) + 1) * TERM_SLOTS)
-            yield pa.record_batch({"key": batch["key"][part], "terms": terms}).filter(vectors.any(axis=1))
-
-
-def _as_matrix(terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(terms.to_pylist()), np.uint16).reshape(-1, TERM_SLOTS).astype(np.float64)
-
+        slices = (vocabulary.unpack(batch["terms"][part]) for batch in batches for part in text_slices(batch["terms"]))
+        sums = _topic_sums(slices, centres).ravel().astype(np.int64)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "total": sums[sums != 0]})
 
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    return np.rint(vectors * (VECTOR_LENGTH / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)))
+    touched = vectors.select("terms").mapInArrow(add_up, "place long, total long")
+    totals = touched.groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), centres.size).reshape(centres.shape)

@@ -121,6 +121,16 @@ def test_documents_outside_the_starting_sample_shape_the_topics(spark):
     assert topics == {n: topics[n % 2] for n in range(600)}
 
 
+def test_short_words_tell_topics_apart_while_words_of_every_text_do_not(spark):
+    themes, everywhere = ["cat dog hen ox", "sql cpu ram io"], "however therefore moreover " * 30
+    rows = [(n, everywhere + " ".join(random.Random(n).choices(themes[n % 2].split(), k=9))) for n in range(200)]
+    for n_partitions in (1, 7):
+        described = with_topics(documents(spark, rows).repartition(n_partitions), n_topics=2)
+        topics = dict(described.select("doc_id", "topic").collect())
+        assert topics[0] != topics[1]
+        assert topics == {n: topics[n % 2] for n in range(200)}
+
+
 def test_topics_of_one_row_repeated_beyond_the_sample(spark):
     described = with_topics(documents(spark, [(1, "river forest")] * 500), sample_size=2)
     assert_rows(described.select("n_tokens", "topic"), [(2, 0)] * 500)
