@@ -10,16 +10,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.llm.network import sigmoid
 from catalogflow.llm.samples import known_labels
 from catalogflow.llm.sharing import Shared, attach_to_few, store_narrow
-from catalogflow.llm.texts import any_of, text_function
+from catalogflow.llm.texts import any_of, text_function, text_slices
 from catalogflow.llm.toxicity_grammar import TRIGGERS, Grammar, attack_grammar, clause_symbols
-from catalogflow.llm.toxicity_lexicon import MAX_INSULTS, Lexicon, Words, learn_insults
-from catalogflow.workspace import materialize, scratch_scope
+from catalogflow.llm.toxicity_lexicon import MAX_INSULTS, Lexicon, Words, learn_insults, with_own_insults
+from catalogflow.workspace import materialize_result, release, scratch_scope
 
 THRESHOLD = 0.7
 # The curve's intercept and its slopes on the two `_signals`. One aimed insult in a short text passes the threshold.
@@ -27,6 +27,7 @@ DEFAULT_CURVE = (-5.0, 2.0, 1.7)
 # Shorter texts count as this long, so that a single word cannot give any density.
 MIN_WORDS = 20
 
+_FOUND_FIELDS = "n_words long, n_clauses long, weight double, worst_clause string"
 _CLAUSE_END = any_of(b".!?;\n")
 _PAUSE = any_of(b",:")
 # A mark right after a digit stands for inches, and opens nothing.
@@ -35,27 +36,33 @@ _QUOTATION = re.compile(rb'"(?<![0-9]")[^"\n]*+"')
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and a curve. The defaults need no training."""
+    """A lexicon, or a table of insults too large to be one, and a curve. The defaults need no training."""
 
-    lexicon: Lexicon = field(default_factory=lambda: Lexicon({}))
+    lexicon: Lexicon | DataFrame = field(default_factory=lambda: Lexicon({}))
     curve: tuple[float, float, float] = DEFAULT_CURVE
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_insults: int = MAX_INSULTS) -> ToxicityModel:
-    """Learn from every document that has a label (doc_id, toxic). More insults than `max_insults` are an error.
+    """Learn from every document that has a label (doc_id, toxic). Beyond `max_insults` the lexicon is a table.
 
     Only the texts are looked at. Null labels are ignored, and if an id has both labels it counts as toxic. Texts
     of any length are read whole, a null one as empty, and repeated rows are an example each. Without rows or labels the
     model is the default one.
     """
+
+    def labelled() -> DataFrame:
+        rows = attach_to_few(docs.select("doc_id", "text"), store_narrow(known_labels(labels, "toxic")), "doc_id")
+        return rows.select("doc_id", F.make_valid_utf8("text").alias("text"), "label")
+
+    examples = materialize_result(docs.sparkSession, labelled)
+    insults = learn_insults(examples.drop("doc_id"), max_insults)
+    lexicon = Lexicon(insults) if isinstance(insults, dict) else insults
     with scratch_scope(docs.sparkSession):
-        labelled = attach_to_few(docs.select("doc_id", "text"), store_narrow(known_labels(labels, "toxic")), "doc_id")
-        examples = materialize(labelled.select(F.make_valid_utf8("text").alias("text"), "label"))
-        lexicon = Lexicon(learn_insults(examples, max_insults))
         # Rounded logarithms take a few thousand values at most, whatever the number of examples.
-        signals = [F.round(signal, 1) for signal in _signals(_matches(docs.sparkSession, lexicon))]
-        histogram = examples.select(*signals, "label").toDF("weight", "density", "label")
+        signals = [F.round(signal, 1) for signal in _signals(F.col("found"))]
+        histogram = _matched(examples, lexicon).select(*signals, "row.label").toDF("weight", "density", "label")
         counts = sorted(histogram.groupBy(histogram.columns).count().collect())
+    release(examples)
     return ToxicityModel(lexicon, _fit_curve(np.array(counts, float).reshape(-1, 4)))
 
 
@@ -66,20 +73,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and null ids each give a row. Of equally bad clauses the first is shown. Other columns are ignored, and an empty
     table gives no rows.
     """
-    matched = docs.select("doc_id", _matches(docs.sparkSession, model.lexicon).alias("found"))
+    matched = _matched(docs.select("doc_id", "text"), model.lexicon)
     score = _probability(F.col("found"), model.curve).alias("score")
-    return matched.select("doc_id", score, "found.n_clauses", "found.weight", "found.worst_clause")
+    return matched.select("row.doc_id", score, "found.n_clauses", "found.weight", "found.worst_clause")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` puts under the threshold."""
-    return docs.where(_probability(_matches(docs.sparkSession, model.lexicon), model.curve) < threshold)
-
-
-def _matches(spark: SparkSession, lexicon: Lexicon) -> Column:
-    shared = Shared(spark, (lexicon, attack_grammar()))
-    fields = "n_words long, n_clauses long, weight double, worst_clause string"
-    return text_function(lambda batch: _match(Words(batch), *shared.value), fields)(F.make_valid_utf8("text"))
+    return _matched(docs, model.lexicon).where(_probability(F.col("found"), model.curve) < threshold).select("row.*")
+
+
+def _matched(docs: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
+    """Each `row` with what is `found` in it. Of a table of insults, a task sees only those that its texts hold."""
+    rows = docs.select(F.struct("*").alias("row"), F.make_valid_utf8("text").alias("text"))
+    if isinstance(lexicon, Lexicon):
+        shared = Shared(docs.sparkSession, (lexicon, attack_grammar()))
+        found = text_function(lambda batch: _match(Words(batch), *shared.value), _FOUND_FIELDS)("text")
+        return rows.select("row", found.alias("found"))
+    grammar = Shared(docs.sparkSession, attack_grammar())
+
+    def match(texts: pa.Array, insults: pa.Array) -> pa.Array:
+        results = []
+        for part in text_slices(texts):
+            own = Lexicon({entry["key"]: entry["weight"] for entry in insults[part].flatten().to_pylist()})
+            results.append(pa.record_batch(_match(Words(texts[part]), own, grammar.value)).to_struct_array())
+        return pa.concat_arrays(results)
+
+    found = F.arrow_udf(match, _FOUND_FIELDS)("text", "insults")
+    return with_own_insults(rows, lexicon).select("row", found.alias("found"))
 
 
 def _match(words: Words, lexicon: Lexicon, grammar: Grammar) -> dict[str, np.ndarray | pa.Array]:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from catalogflow.llm.arrays import GOLDEN, mix
 from catalogflow.llm.texts import Texts, any_of, text_slices
 from catalogflow.llm.toxicity_grammar import INSULT, OTHER, WORD_CLASSES
+from catalogflow.operators.balance import lookup_join
+from catalogflow.workspace import materialize, materialize_result
 
 # The first bytes of a longer word are a term too, so that what is learned carries over to its other forms.
 STEM_BYTES = (8, 6, 4)
 # Learning assumes that this share of terms are insults, and that this share of an insult's documents are toxic.
 INSULT_SHARE = 0.0005
 INSULT_PRECISION = 0.99
-# Every worker holds the lexicon, and this many terms are 80 MB.
+# Every worker holds a lexicon of up to this many terms, which are 80 MB. A larger one is joined to the texts.
 MAX_INSULTS = 2_000_000
 
 _IN_WORD = any_of([*string.ascii_lowercase.encode(), *string.digits.encode(), *b"'", *range(0x80, 0x100)])
@@ -80,14 +82,14 @@ class Lexicon:
         return entries
 
 
-def learn_insults(examples: DataFrame, max_insults: int = MAX_INSULTS) -> dict[int, float]:
+def learn_insults(examples: DataFrame, max_insults: int = MAX_INSULTS) -> dict[int, float] | DataFrame:
     """The terms that mark toxic documents among all `examples` (text, label), with the probability that they do.
 
     A term gets no more credit than the number of different neighbourhoods it has in toxic documents. The ordinary
     words of one toxic text therefore do not become insults, however often that text is copied. A stem must begin
     more than one word of toxic documents: 'worthless' alone says nothing about 'worthy'.
 
-    Every term that qualifies is kept. If there are more than `max_insults`, that is an error.
+    Every term that qualifies is kept. More than `max_insults` stay in Spark, as a table of key and weight.
     """
     n_toxic, n_examples = examples.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
     if n_toxic in (0, n_examples):
@@ -112,10 +114,30 @@ def learn_insults(examples: DataFrame, max_insults: int = MAX_INSULTS) -> dict[i
         + F.col("clean") * math.log((1 - INSULT_PRECISION) / (1 - base_rate))
     )
     likely = terms.where("toxic > clean").select("key", log_odds.alias("log_odds")).where("log_odds > 0")
-    chosen = likely.limit(max_insults + 1).collect()
-    if len(chosen) > max_insults:
-        raise ValueError(f"more terms qualify as insults than max_insults={max_insults} allows")
-    return {key: 1 / (1 + math.exp(-odds)) for key, odds in chosen}
+    insults = likely.select("key", (1 / (1 + F.exp(-F.col("log_odds")))).alias("weight"))
+    chosen = insults.limit(max_insults + 1).collect()
+    return dict(chosen) if len(chosen) <= max_insults else materialize(insults)
+
+
+def with_own_insults(rows: DataFrame, insults: DataFrame) -> DataFrame:
+    """Add as `insults` those entries of a table of key and weight that are terms of each row's `text`."""
+    keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+
+    def per_text() -> DataFrame:
+        terms = keyed.select("text_hash", "text").mapInArrow(_list_terms, "text_hash long, key long")
+        found = lookup_join(materialize(terms.distinct()), insults, ["key"], "inner")
+        return found.groupBy("text_hash").agg(F.collect_list(F.struct("key", "weight")).alias("insults"))
+
+    return lookup_join(keyed, materialize_result(rows.sparkSession, per_text), ["text_hash"]).drop("text_hash")
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words = Words(batch["text"][part])
+            text_hashes = batch["text_hash"][part].to_numpy()[words.spans.owners]
+            for places, keys in [(slice(None), words.keys), *words.stems()]:
+                yield pa.record_batch({"text_hash": text_hashes[places], "key": keys})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

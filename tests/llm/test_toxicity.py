@@ -6,11 +6,12 @@ import zlib
 import pytest
 
 from catalogflow.llm.jobs import toxicity_scores
-from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from catalogflow.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from catalogflow.llm.toxicity_grammar import ATTACK, SYMBOLS, attack_grammar, cascade
 from catalogflow.llm.toxicity_lexicon import learn_insults
 from catalogflow.operators.small import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import load
 
 WEIGHTS = {
@@ -110,13 +111,26 @@ def test_a_stem_of_any_length_is_learned_from_several_forms_but_not_from_one(spa
     assert [row.weight for row in rows] == pytest.approx([1, 1, 0, 0, 0])
 
 
-def test_a_large_lexicon_is_kept_whole_or_refused(spark):
+def test_a_large_lexicon_is_kept_whole_in_memory_or_as_a_table(spark):
     terms = [f"{n:05x}" for n in range(105_000)]
     toxic = [(" ".join(random.Random(n).sample(terms, len(terms))), 1) for n in range(5)]
     examples = small_frame(spark, toxic + [("kind words", 0)] * 1000, "text string, label int")
-    assert len(learn_insults(examples)) >= len(terms)
-    with pytest.raises(ValueError, match="max_insults"):
-        learn_insults(examples, max_insults=100_000)
+    in_memory = learn_insults(examples)
+    assert len(in_memory) >= len(terms)
+    assert dict(learn_insults(examples, max_insults=100_000).collect()) == in_memory
+
+
+def test_a_joined_lexicon_judges_as_one_in_memory(spark, as_if_large):
+    endings = ["", "ish", "ling", "oid"]
+    abuse = {n: f"you glorbnak{endings[n % 4]} {prose(n + 1, 3)}" for n in range(100, 300, 5)}
+    rows = [(n, prose(n, 30) + abuse.get(n, "")) for n in range(100, 300)]
+    docs = documents(spark, rows + ODD_ROWS)
+    labels = small_frame(spark, [(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    held, joined = train_toxicity(docs, labels), train_toxicity(docs, labels, max_insults=1)
+    assert joined.lexicon.count() > 1 and joined.curve == held.curve
+    assert_rows(score_toxicity(docs, joined), rows_of(score_toxicity(docs, held)))
+    kept = drop_toxic(docs, joined)
+    assert (kept.columns, kept.count()) == (docs.columns, 160 + len(ODD_ROWS))
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_dir):
