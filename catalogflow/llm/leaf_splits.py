@@ -1,8 +1,8 @@
-"""The levels of a projection forest below those that its sample supports. They grow with the data, so they are tables.
+"""The levels of a projection forest below those that its sample supports. They grow with the data, so are tables.
 
-The nodes on one such level of a tree share a random direction (Hyvönen et al., 2016). So a vector is known there by one
-height per level, and it is those heights that are shuffled, not the vector. Each node's threshold is an aggregate over
-all its rows. Leaf x of a forest with `n_top` fitted leaves splits into n_top + 2x and n_top + 2x + 1.
+The nodes on one such level of a tree share a random direction (Hyvönen et al., 2016). So a vector is known there by
+one height per level, and it is those heights that are shuffled, not the vector. Each node's threshold is an aggregate
+over all its rows. Leaf x of a forest with `n_top` fitted leaves splits into n_top + 2x and n_top + 2x + 1.
 """
 
 from collections.abc import Sequence

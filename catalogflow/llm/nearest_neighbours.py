@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product.
 
-Every vector is filed under its leaf in each tree of a `ProjectionForest`, and leaves that are too full are split further
-in Spark (`leaf_splits`). A query takes leaves off the forest's shared priority queue until its budget is spent. The
-budget is measured, not guessed: it is what a sample of the queries needs to reach the wanted recall against brute force.
-Clustered vectors need few leaves; vectors without structure need many.
+Every vector is filed under its leaf in each tree of a `ProjectionForest`, and leaves that are too full are split
+further in Spark (`leaf_splits`). A query takes leaves off the forest's shared priority queue until its budget is spent.
+The budget is measured, not guessed: it is what a sample of the queries needs to reach the wanted recall against brute
+force. Clustered vectors need few leaves; vectors without structure need many.
 
 However many trees there are, a vector lies in one block, with its neighbours in the first tree. A query goes to the
 blocks that hold members of its leaves. There the leaves are united, and each candidate gets its exact score once.
@@ -23,6 +23,7 @@ from catalogflow.llm.leaf_splits import descend, split_leaves
 from catalogflow.llm.projection_forest import LOWER_LEVELS, ProjectionForest
 from catalogflow.llm.samples import bounded_sample
 from catalogflow.llm.sharing import Shared, attach, attach_stored, store_narrow
+from catalogflow.operators.balance import spread
 from catalogflow.workspace import materialize, release
 
 # A block holds the vectors of 2 ** BLOCK_LEVELS neighbouring leaves of the first tree.
@@ -94,10 +95,7 @@ def search(
     """
     queries, dimensions = materialize(_usable(queries)), index.forest.dimensions
     members = index.rows.withColumn("block", F.shiftright(F.col("leaves")[0], BLOCK_LEVELS))
-    homes = members.select("block", F.explode("leaves").alias("leaf")).distinct()
-    chosen = materialize(_choose_leaves(index, queries, k, recall, calibration_queries))
-    visits = attach(chosen, homes, ["leaf"]).groupBy(F.col("query_id").alias("vec_id"), "block")
-    visitors = materialize(visits.agg(F.collect_list("leaf").alias("leaves")).join(queries, "vec_id"))
+    visitors = _visitors(queries, materialize(_choose_leaves(index, queries, k, recall, calibration_queries)), members)
 
     def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_rerank(asking, stored, dimensions, k, _sharing_a_leaf(asking, stored)))
@@ -149,7 +147,8 @@ def _split_full_leaves(
 def _choose_leaves(index: VectorIndex, queries: DataFrame, k: int, recall: float, n_sampled: int) -> DataFrame:
     needed = _budget_for(index, bounded_sample(queries, n_sampled, "vec_id"), k, recall)
     # A vector lies in one leaf per tree, so the least budget is sure to hold k others.
-    return _take_leaves(index, queries, max(needed, (k + 1) * len(index.forest.normals))).select("query_id", "leaf")
+    budget = max(needed, (k + 1) * len(index.forest.normals))
+    return _take_leaves(index, spread(queries), budget).select("query_id", "leaf")
 
 
 def _budget_for(index: VectorIndex, sample: DataFrame, k: int, recall: float) -> int:
@@ -207,6 +206,21 @@ def _top_leaves(
     return pa.record_batch({name: table[name] for name in table.dtype.names} | {"heights": heights})
 
 
+def _visitors(queries: DataFrame, chosen: DataFrame, members: DataFrame) -> DataFrame:
+    """Each query with its chosen `leaves`, once for every block that holds members of them.
+
+    The blocks of a leaf are a bitmap, 64 to a word, so that those of a query are united without being listed.
+    """
+    bit = F.expr("shiftleft(1L, int(block % 64))").alias("bit")
+    homes = members.select(F.shiftright("block", 6).alias("word"), bit, F.explode("leaves").alias("leaf"))
+    bitmaps = homes.groupBy("leaf", "word").agg(F.bit_or("bit").alias("bits"))
+    by_query = attach(chosen, bitmaps, ["leaf"]).groupBy(F.col("query_id").alias("vec_id"), "word")
+    united = by_query.agg(F.bit_or("bits").alias("bits"), F.collect_list("leaf").alias("leaves"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get("bits", place) == 1)
+    blocks = F.transform(places, lambda place: 64 * F.col("word") + place)
+    return materialize(united.join(queries, "vec_id")).withColumn("block", F.explode(blocks))
+
+
 def _tiles(visitors: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides by block and tile, so that each of a block's queries meets each of its vectors in exactly one tile."""
     pieces = F.ceil(F.count("*") / TILE_ROWS)
