@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.links import connected_roots
 from catalogflow.llm.minhash import SET_FIELDS, MinHash
-from catalogflow.llm.sharing import attach, attach_stored, attach_to_few, store_narrow
+from catalogflow.llm.sharing import attach, attach_stored, attach_to_few, partitions_for, store_narrow
 from catalogflow.llm.texts import text_function
 from catalogflow.operators.keyed import latest_per_key
 from catalogflow.workspace import materialize, materialize_result, release
@@ -70,7 +70,8 @@ def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy(*_SET)
         .agg(F.min("doc_id").alias("original"), F.min("sketch_no").alias("sketch_no"), F.count("*").alias("copies"))
     )
-    prefixes = _prefixes(_suspects(sketches, originals, minhash), minhash)
+    with partitions_for(texts.sparkSession, sketches.count() * minhash.coordinates):
+        prefixes = _prefixes(_suspects(sketches, originals, minhash), minhash)
     members = _form_stars(_with_full_sets(prefixes, texts, minhash), minhash)
     spokes = members.select(F.col("doc_id").alias("a"), F.col("star").alias("b"))
     open_members = _without_loners(members, minhash)

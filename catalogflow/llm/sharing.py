@@ -1,7 +1,8 @@
 """Getting small things to every task: models of a bounded size, and tables whose size has been checked."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -19,6 +20,10 @@ FILTER_WORDS = 1_000_000
 FILTER_BITS = 3
 # With more keys than this to a word, the filter would pass about half of all rows.
 MAX_KEYS_PER_WORD = 32
+# A shuffle partition is meant to get at most this many rows of a few numbers, some 40 MB.
+PARTITION_ROWS = 2_000_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Shared[T]:
@@ -41,6 +46,17 @@ def store_narrow(rows: DataFrame) -> DataFrame:
     return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def partitions_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give the shuffles that run inside enough partitions for this many narrow rows, if the session has too few."""
+    before = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, max(int(before), -(-n_rows // PARTITION_ROWS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, before)
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Store a narrow table and `attach_stored` it."""
     return attach_stored(rows, store_narrow(table), keys, how)

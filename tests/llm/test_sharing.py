@@ -1,7 +1,7 @@
 import pytest
 
 from catalogflow.llm import sharing
-from catalogflow.llm.sharing import attach_to_few, sift
+from catalogflow.llm.sharing import attach_to_few, partitions_for, sift
 from catalogflow.operators.small import small_frame
 from tests.support.compare import assert_rows
 
@@ -32,3 +32,12 @@ def test_the_filter_passes_every_partner_and_few_other_rows_without_a_shuffle(sp
     assert others.where("id % 100 = 0").isEmpty()
     assert 100_000 - others.count() == passed.count() < 2500
     assert "hashpartitioning" not in passed._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("n_rows", "expected"), [(0, 8), (20 * sharing.PARTITION_ROWS + 1, 21)])
+def test_shuffles_get_more_partitions_for_many_rows_and_the_session_gets_its_own_back(
+    spark, as_if_large, n_rows, expected
+):
+    with partitions_for(spark, n_rows):
+        assert spark.range(9).repartition("id").rdd.getNumPartitions() == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
