@@ -22,6 +22,8 @@ from catalogflow.operators.ordering import number_rows
 from catalogflow.workspace import materialize
 
 ID_BYTES = 4
+# Each group has a task of its own up to this many. Beyond, the tasks take equally many groups, one after the other.
+MAX_TASKS = 100_000
 
 
 def cut_documents(
@@ -79,7 +81,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int, group_size: int = 8192,
             {"piece": group["piece"].take(order), "sequence_id": (key[0].as_py() << 32) + bins, "offset": offsets}
         )
 
-    dealt = _with_copy_no(stored).select("piece", F.pmod(F.xxhash64("key", "copy_no"), F.lit(n_groups)).alias("group"))
+    group = F.pmod(F.xxhash64("key", "copy_no"), F.lit(n_groups)).cast("int").alias("group")
+    dealt = _with_copy_no(stored).select("piece", group).repartitionById(min(n_groups, MAX_TASKS), "group")
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return dealt.groupBy("group").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 

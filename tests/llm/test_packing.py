@@ -104,3 +104,10 @@ def test_the_layout_is_the_same_on_any_partitioning_and_spreads_copies(spark):
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         first_fit([9], 8)
+
+
+def test_each_group_is_packed_by_a_task_of_its_own_however_many_there_are(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "id % 7 + 1 AS length", "8L AS doc_tokens")
+    packed = pack_pieces(pieces, 16, group_size=100)
+    placed = packed.selectExpr("spark_partition_id() AS task", "sequence_id >> 32 AS group").distinct().collect()
+    assert len(placed) == len({row.task for row in placed}) == 30
