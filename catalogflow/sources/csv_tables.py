@@ -182,8 +182,7 @@ def scan_csv(spark: SparkSession, path: str, separator: str = ",") -> CsvScan:
 
     def parse() -> DataFrame:
         first_lines, records = split_records(spark, current_folders(spark, path), separator)
-        month = F.regexp_extract(F.regexp_replace("file", "%[0-9A-F]{2}", " "), _MONTH_IN_PATH, 1)
-        layout = F.concat_ws(":", month, F.make_valid_utf8("text")).alias("layout")
+        layout = F.concat_ws(":", _month_in("file"), F.make_valid_utf8("text")).alias("layout")
         of_file = materialize(first_lines.select("file", F.when(~F.col("unclosed"), layout).alias("layout")))
         different = of_file.groupBy("layout").agg(F.min("file").alias("file")).select("file", "layout")
         layouts = collect_small(different, column_limit(spark), "different headers")
@@ -197,9 +196,13 @@ def scan_csv(spark: SparkSession, path: str, separator: str = ",") -> CsvScan:
 
 
 def csv_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when any file that `scan_csv` would read is added, removed or saved again."""
+    """A digest that changes when any file that `scan_csv` would read is added, removed, saved or changes month."""
     found = spark.read.load(current_folders(spark, path), "binaryFile", recursiveFileLookup=True)
-    return rows_fingerprint(found.select(*FILE_STATE))
+    return rows_fingerprint(found.select(*FILE_STATE, _month_in("_metadata.file_path").alias("month")))
+
+
+def _month_in(path: str) -> Column:
+    return F.regexp_extract(F.regexp_replace(path, "%[0-9A-F]{2}", " "), _MONTH_IN_PATH, 1)
 
 
 def _read_header(file: str, layout: str | None, separator: str) -> Header:

@@ -4,12 +4,13 @@ import hashlib
 import inspect
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import astuple, is_dataclass
-from functools import cache
-from types import CodeType
+from functools import cache, partial
+from types import CodeType, FunctionType
 from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +47,60 @@ def _plain(setting: Any) -> Any:
 
 
 def _effect(rule: Callable[[Column], Column]) -> list:
-    """The expression that a rule builds. A Python UDF shows only its name there, so its code is added."""
+    """The expression that a rule builds. A Python UDF shows only its name there, so what it does is added."""
     # Spark prints the address of a UDF's stack trace, and numbers the variables of higher-order functions anew.
     expression, names = re.sub(r"StackTraceElement;@\w+", "", str(rule(F.col("cell")))), {}
     text = re.sub(r"\b[xyz]_\d+\b", lambda found: f"x{names.setdefault(found[0], len(names))}", expression)
-    is_udf = hasattr(rule, "evalType") and inspect.isfunction(rule.func)
-    return [text, _instructions(rule.func.__code__) if is_udf else None]
+    return [text, [_state(udf.func, ()) for udf in _udfs(rule, ())] or None]
+
+
+def _udfs(value: Any, callers: tuple) -> Iterator[Any]:
+    """The UDF that a rule is, or those that it names, also through its helpers."""
+    if inspect.getattr_static(value, "evalType", None) is not None:
+        yield value
+    elif isinstance(value, partial):
+        for part in (value.func, *value.args, *value.keywords.values()):
+            yield from _udfs(part, callers)
+    elif _is_own_function(value, callers):
+        for used in _used_values(value):
+            yield from _udfs(used, (*callers, value))
+
+
+def _state(value: Any, callers: tuple) -> Any:
+    """What a UDF's result depends on: its code, the values that it uses, and in turn those of its helpers.
+
+    Functions of other modules count by name. An object that pickles differently each time only causes needless reruns.
+    """
+    if _is_own_function(value, callers):
+        return [_instructions(value.__code__), _state(_used_values(value), (*callers, value))]
+    if inspect.isfunction(value) or inspect.ismodule(value):
+        return [getattr(value, "__module__", None), value.__name__]
+    if isinstance(value, partial):
+        return _state([value.func, value.args, value.keywords], callers)
+    if isinstance(value, Broadcast):
+        return _state(value.value, callers)
+    if isinstance(value, set | frozenset):
+        return sorted(json.dumps(_state(item, callers)) for item in value)
+    if isinstance(value, list | tuple | dict):
+        return [_state(item, callers) for item in (value.items() if isinstance(value, dict) else value)]
+    return hashlib.sha256(cloudpickle.dumps(value)).hexdigest()
+
+
+def _is_own_function(value: Any, callers: tuple) -> bool:
+    """Whether it is a function of the first caller's module, and not one that is calling itself."""
+    return inspect.isfunction(value) and value not in callers and value.__module__ == (*callers, value)[0].__module__
+
+
+def _used_values(function: FunctionType) -> list:
+    """A function's defaults, the variables that it encloses, and the globals that it names."""
+
+    def names(code: CodeType) -> set[str]:
+        return set(code.co_names).union(*(names(each) for each in code.co_consts if isinstance(each, CodeType)))
+
+    defaults = [*(function.__defaults__ or ()), *(function.__kwdefaults__ or {}).values()]
+    enclosed = [cell.cell_contents for cell in function.__closure__ or ()]
+    named = sorted(names(function.__code__) & function.__globals__.keys())
+    return [*defaults, *enclosed, *(function.__globals__[name] for name in named)]
 
 
 def _instructions(code: CodeType) -> list:
