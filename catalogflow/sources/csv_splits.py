@@ -2,8 +2,11 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know whether it is inside
 quotes, and Spark's own reader gives each such file to a single task. Here a file is read as plain lines, in splits.
-Each line leaves the quote state as it is, flips it, or settles it whatever it was. Within a block of lines these
-effects are added up for both ways in which it may begin. One summary row per block then tells which of the two is true.
+Each line leaves the quote state as it is, flips it, or settles it whatever it was. These effects are added up for both
+ways in which a stretch may begin: within a word, which has a bit for each of 64 lines, and then within a block of
+words. One summary row per block tells which of the two ways is true.
+
+So only bits are sorted. The lines meet their words in a join, which moves no text while the words can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogflow.functions.csv_text import ends_in_quotes
-from catalogflow.operators.balance import lookup_join
+from catalogflow.operators.balance import KeyCounts, lookup_join
 from catalogflow.workspace import materialize
 
-# A split is cut into blocks of this many lines, so that the shuffle loads all tasks evenly.
-BLOCK_LINES = 8192
+WORD_LINES = 64
+# A split is cut into blocks of this many words, so that the shuffle loads all tasks evenly.
+BLOCK_WORDS = 1024
 
+_WORD = ["split_id", "word"]
 _BLOCK = ["file", "split", "block"]
 # Several columns come in two versions: for a start outside quotes, and for one inside.
 _STARTS = {"outside": False, "inside": True}
@@ -30,34 +35,60 @@ def split_records(spark: SparkSession, paths: Sequence[str], separator: str) ->
     the end of a file, the lines of its record are not put together but each given as it is, marked `unclosed`.
     """
     lines = materialize(_lines(spark, paths, separator))
-    blocks = materialize(_blocks(lines))
-    near_a_start = lines.where("begun_outside <= 1 OR begun_inside <= 1")
-    return _records(near_a_start, blocks).where("record_no = 0"), _records(lines, blocks).where("record_no > 0")
+    undecided = materialize(_words(lines))
+    words = materialize(_decided(undecided, materialize(_blocks(undecided))))
+    headers = _records(lines, materialize(words.where("begun_before <= 1"))).where("record_no = 0")
+    return headers, _records(lines, words).where("record_no > 0")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    """Each line, with whether it starts in quotes and how many records its block has begun up to it."""
-    text = F.col("value")
+    """Each line with its word, its bit there, and what it does to the quote state."""
+    text, file, split = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
     ends = {way: ends_in_quotes(text, separator, starts_in_quotes=inside) for way, inside in _STARTS.items()}
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        file.alias("file"),
+        split.alias("split"),
+        F.xxhash64(file, split).alias("split_id"),
         F.monotonically_increasing_id().alias("place"),
         text.alias("text"),
+        (~text.isin("", "\r")).alias("has_content"),
         *(ends[way].alias(f"ends_quoted_{way}") for way in _STARTS),
     )
-    lines = lines.withColumn("block", F.expr(f"place DIV {BLOCK_LINES}"))
-    in_block = Window.partitionBy(_BLOCK).orderBy("place")
-    so_far, has_content = in_block.rowsBetween(Window.unboundedPreceding, 0), ~F.col("text").isin("", "\r")
-    begun = {f"begun_{way}": F.count_if(has_content & ~F.col(f"quoted_{way}")).over(so_far) for way in _STARTS}
-    return _with_quote_states(lines, in_block).withColumns(begun)
+    return lines.selectExpr("* EXCEPT (place)", f"place DIV {WORD_LINES} AS word", f"int(place % {WORD_LINES}) AS bit")
+
+
+def _words(lines: DataFrame) -> DataFrame:
+    """Each word, with its lines that start in quotes, whether it does itself, and its block's records before it."""
 
+    def lines_where(condition: str) -> Column:
+        return F.bit_or(F.expr(f"shiftleft(bigint({condition}), bit)"))
 
-def _blocks(lines: DataFrame) -> DataFrame:
+    words = lines.groupBy("file", "split", *_WORD).agg(
+        lines_where("has_content").alias("with_content"),
+        lines_where("ends_quoted_outside").alias("opening"),
+        F.bitwise_not(lines_where("ends_quoted_outside = ends_quoted_inside")).alias("passing"),
+    )
+    # A line turns the state s into opening ^ (passing & s). Each step doubles the lines that one such pair stands for.
+    for reach in (1, 2, 4, 8, 16, 32):
+        opening = F.expr(f"opening ^ (passing & shiftleft(opening, {reach}))")
+        passing = F.expr(f"passing & ~shiftleft(~passing, {reach})")
+        words = words.withColumns({"opening": opening, "passing": passing})
+    for way, ends in {"outside": "opening", "inside": "(opening ^ passing)"}.items():
+        words = words.selectExpr(
+            "*", f"{ends} < 0 AS ends_quoted_{way}", f"shiftleft({ends}, 1) | {_STARTS[way]:d} AS quoted_lines_{way}"
+        ).withColumn(f"begun_{way}", F.expr(f"bit_count(with_content & ~quoted_lines_{way})"))
+    in_block = Window.partitionBy(_BLOCK).orderBy("word")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"before_{way}": F.zeroifnull(_begun_in_block(way).over(earlier)) for way in _STARTS}
+    words = words.withColumn("block", F.expr(f"word DIV {BLOCK_WORDS}"))
+    return _with_quote_states(words, in_block).withColumns(before)
+
+
+def _blocks(words: DataFrame) -> DataFrame:
     """Each block, with whether it starts in quotes, the records before it, and its file's unclosed record if any."""
-    summaries = lines.groupBy(_BLOCK).agg(
-        *(F.max_by(_given("ends_quoted", f"quoted_{way}"), "place").alias(f"ends_quoted_{way}") for way in _STARTS),
-        *(F.max(f"begun_{way}").alias(f"begun_{way}") for way in _STARTS),
+    summaries = words.groupBy(_BLOCK).agg(
+        *(F.max_by(_given("ends_quoted", f"quoted_{way}"), "word").alias(f"ends_quoted_{way}") for way in _STARTS),
+        *(_begun_in_block(way).alias(f"begun_{way}") for way in _STARTS),
     )
     in_file = Window.partitionBy("file").orderBy("split", "block")
     earlier, whole = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
@@ -70,18 +101,31 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    placed = lookup_join(lines, blocks, _BLOCK, "inner").withColumns(
+def _decided(words: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each word as it truly begins: its lines that start in quotes, those that begin a record, the records before."""
+    placed = lookup_join(words, blocks, _BLOCK, "inner").withColumn("word_quoted", _given("quoted", "block_quoted"))
+    return placed.withColumn("quoted_lines", _given("quoted_lines", "word_quoted")).select(
+        *_WORD,
+        "quoted_lines",
+        F.expr("with_content & ~quoted_lines").alias("beginning_lines"),
+        (F.col("begun_before") + _given("before", "block_quoted")).alias("begun_before"),
+        "unclosed_no",
+    )
+
+
+def _records(lines: DataFrame, words: DataFrame) -> DataFrame:
+    # No word has more than 64 lines, so there is no hot key to look for.
+    placed = lookup_join(lines, words, _WORD, "inner", left_keys=KeyCounts(lines.limit(0), _WORD)).withColumns(
         {
-            "quoted": _given("quoted", "block_quoted"),
-            "record_no": F.col("begun_before") + _given("begun", "block_quoted") - 1,
+            "quoted": F.bit_get("quoted_lines", "bit") == 1,
+            "record_no": F.expr("begun_before + bit_count(shiftleft(beginning_lines, 63 - bit)) - 1"),
         }
     )
-    placed = placed.where(F.col("quoted") | ~F.col("text").isin("", "\r"))
+    placed = placed.where("quoted OR has_content")
     placed = placed.withColumn("unclosed", F.col("record_no").eqNullSafe(F.col("unclosed_no")))
     record, is_piece = ["file", "record_no", "unclosed"], F.col("quoted") | F.col("ends_quoted_outside")
     is_piece &= ~F.col("unclosed")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "place", "text")))
+    pieces = F.sort_array(F.collect_list(F.struct("split", "word", "bit", "text")))
     joined = placed.where(is_piece).groupBy(record).agg(F.array_join(pieces["text"], "\n").alias("text"))
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.substring(text.cast("binary"), 1, F.octet_length(text) - 1))
@@ -90,7 +134,7 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _with_quote_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each step, a line or a block, starts in quotes, for both ways in which its window may start.
+    """Add whether each step, a word or a block, starts in quotes, for both ways in which its window may start.
 
     That is the state which the last settling step left, or else the window's start, changed by every flip since.
     """
@@ -106,6 +150,11 @@ def _with_quote_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
+def _begun_in_block(way: str) -> Column:
+    """The records that some words begin if their block starts in this way."""
+    return F.sum(_given("begun", f"quoted_{way}"))
+
+
 def _given(name: str, starts_in_quotes: str) -> Column:
     """The version of a column that a start calls for."""
     return F.when(F.col(starts_in_quotes), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))

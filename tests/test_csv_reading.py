@@ -22,8 +22,8 @@ def rejects(spark, path):
     return read_output(spark, path).withColumn("file", F.substring_index("file", "/", -1))
 
 
-@pytest.mark.parametrize("split_bytes", [97, 1000])
-def test_many_tasks_read_one_file_as_one_reader_would(spark, tmp_path, configure, monkeypatch, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "word_lines"), [(97, 7), (1000, 7), (6000, 64)])
+def test_many_tasks_read_one_file_as_one_reader_would(spark, tmp_path, configure, monkeypatch, split_bytes, word_lines):
     chance = random.Random(split_bytes)
     records = [",".join(chance.choices(CELLS, k=3)) for _ in range(split_bytes)]
     records[20] = f'long,"{"no quotes here\n" * split_bytes}",cell'
@@ -32,7 +32,8 @@ def test_many_tasks_read_one_file_as_one_reader_would(spark, tmp_path, configure
     header, *expected = [row for row in csv.reader(io.StringIO(text + 'no,line,"end\n"', newline="")) if row]
 
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
-    monkeypatch.setattr(csv_splits, "BLOCK_LINES", 7)
+    monkeypatch.setattr(csv_splits, "WORD_LINES", word_lines)
+    monkeypatch.setattr(csv_splits, "BLOCK_WORDS", 3)
     scan = scan_csv(spark, str(tmp_path / "large.csv"))
     assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 25
     assert scan.headers[0].headings == header
