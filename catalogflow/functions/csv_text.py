@@ -24,6 +24,11 @@ def csv_fields(record: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
+def csv_line(fields: Column | str) -> Column:
+    """The record of these fields, with quotes only around those that need them. A null field is an empty one."""
+    return F.array_join(F.transform(fields, _quote), ",", "")
+
+
 def field_count(record: Column, separator: str) -> Column:
     """How many fields a record has, empty ones included."""
     between = _literal(separator)
@@ -49,6 +54,11 @@ def _literal(separator: str) -> str:
     return rf"\x{{{ord(separator):x}}}"
 
 
+def _quote(field: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[",\r\n]'), in_quotes).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")

@@ -46,6 +46,18 @@ def sheet_records(sheets: DataFrame) -> DataFrame:
     )
 
 
+def sheet_fields(sheets: DataFrame) -> DataFrame:
+    """Each data record of each distinct sheet that has the key column, as its `fields` beside the `headings`."""
+    return (
+        sheets.dropDuplicates(["sheet_id"])
+        .select("sheet_id", "file_name", csv_records("csv_text").alias("records"))
+        .withColumn("headings", csv_fields(F.get("records", 0)))
+        .select("sheet_id", "file_name", "headings", F.posexplode("records").alias("record_no", "text"))
+        .where((F.col("record_no") > 0) & F.array_contains("headings", KEY_HEADING))
+        .select("sheet_id", "file_name", "record_no", "headings", csv_fields("text").alias("fields"))
+    )
+
+
 def _first_starting_with(header: Column, prefix: str) -> Column:
     return F.array_position(F.transform(header, lambda heading: heading.startswith(prefix)), True)
 

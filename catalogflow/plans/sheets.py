@@ -12,6 +12,7 @@ from catalogflow.operators.classify import labels_where
 from catalogflow.operators.flags import Flags
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.ordering import number_rows
+from catalogflow.operators.repairs import propose_repairs
 from catalogflow.operators.small import months_in, newest_month
 from catalogflow.plans.month import edited_catalogues
 from catalogflow.session import concurrently
@@ -45,6 +46,16 @@ def sheet_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return loaded.select("sheet_id", "record_no", "dbms", *EDITABLE_COLUMNS, "score_month", "score", "overall_rank")
 
 
+def sheet_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a corrected line for each record that sheet_load sets aside for having too many fields.
+
+    It names the cell that lacked its quotes, or none if the surplus stood after the last column, and says how sure that
+    is. Nothing is applied: a curator puts the line into the file.
+    """
+    records = materialize(sheets.sheet_fields(read_table(spark, data_dir, "label_sheets")))
+    return propose_repairs(records, ["sheet_id", "file_name", "record_no"])
+
+
 def sheet_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply curators' files to the newest labelled table, in the order saved: update known systems, insert new ones.
 
