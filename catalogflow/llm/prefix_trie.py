@@ -11,18 +11,18 @@ subtrees that hang from it.
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catalogflow.llm.perfect_hash import PerfectHash
-from catalogflow.operators.balance import PIECES_PER_PARTITION, lookup_join, without_partner
+from catalogflow.operators.balance import PIECES_PER_PARTITION, lookup_join, with_partner, without_partner
 from catalogflow.operators.ordering import number_rows
 from catalogflow.workspace import materialize, materialize_result
 
@@ -85,6 +85,19 @@ def with_ends_checksum(trie: PrefixTrie) -> DataFrame:
     return joined.select(*trie.nodes.columns, "ends_sha256")
 
 
+def number_turns(turns: DataFrame, order: Sequence[str], alias: str) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of ordinary conversations and of those with more than a block of them, if any, numbered from 1.
+
+    One task can sort an ordinary conversation, so only the others pay for being cut into slices.
+    """
+    endless = materialize(turns.groupBy("conv_id").count().where(F.col("count") > BLOCK))
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    if endless.isEmpty():
+        return turns.withColumn(alias, number), None
+    ordinary = without_partner(turns, endless, ["conv_id"]).withColumn(alias, number)
+    return ordinary, number_rows(with_partner(turns, endless, ["conv_id"]), ["conv_id"], order, alias)
+
+
 def _visits(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """For each conversation and depth, the facts of the node there and how many visits are left, this one included.
 
@@ -94,24 +107,43 @@ def _visits(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     said = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("said")
     conv_id = F.col("conv_id").cast("long")
     narrow = materialize(turns.select(conv_id, "turn", said, F.length(text).alias("tokens")).dropna(subset="conv_id"))
-    ids = narrow.select(conv_id).union((narrow.limit(0) if conversations is None else conversations).select(conv_id))
-    hashes = (F.xxhash64(F.lit(half), "depth", "said").alias(half) for half in _DIGEST)
-    numbered = number_rows(narrow, ["conv_id"], ["turn", "said"], "depth").select("conv_id", "depth", "tokens", *hashes)
-    from_root = numbered.unionByName(ids.dropna().distinct(), allowMissingColumns=True).fillna(0)
-    steps = from_root.select("*", _block_of("depth"))
+    listed = (narrow.limit(0) if conversations is None else conversations).select(conv_id).dropna()
+    lengths = narrow.unionByName(listed, allowMissingColumns=True).groupBy("conv_id").agg(F.count("said").alias("last"))
+    at_root = lengths.select(*(F.lit(0).alias(name) for name in _FACTS), "conv_id", F.expr("last + 1 AS visits_left"))
 
+    ordinary, endless = number_turns(narrow, ["turn", "said"], "depth")
     whole = Window.partitionBy("conv_id")
+    from_start = {"last": F.count("*").over(whole), **{f"{half}_before": F.lit(0) for half in _DIGEST}}
+    visits = _walk(_steps(ordinary).withColumns(from_start), whole).unionByName(at_root)
+    if endless is None:
+        return visits
+    return visits.unionByName(_walk(_with_earlier_blocks(_steps(endless)), Window.partitionBy("conv_id", "block")))
+
+
+def _steps(numbered: DataFrame) -> DataFrame:
+    hashes = (F.xxhash64(F.lit(half), "depth", "said").alias(half) for half in _DIGEST)
+    return numbered.select("conv_id", "depth", "tokens", *hashes)
+
+
+def _with_earlier_blocks(steps: DataFrame) -> DataFrame:
+    """Add each step's block, the digest of the blocks before it, and the depth of its conversation's `last` step."""
+    steps, whole = steps.select("*", _block_of("depth")), Window.partitionBy("conv_id")
     earlier_blocks = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("conv_id", "block").orderBy("depth")
     blocks = steps.groupBy("conv_id", "block").agg(
         F.max("depth").alias("last"), *(F.bit_xor(half).alias(half) for half in _DIGEST)
     )
     before = (F.zeroifnull(F.bit_xor(half).over(earlier_blocks)).alias(f"{half}_before") for half in _DIGEST)
     carried = blocks.select("conv_id", "block", F.max("last").over(whole).alias("last"), *before)
+    return steps.join(carried, ["conv_id", "block"])
+
+
+def _walk(steps: DataFrame, stretch: WindowSpec) -> DataFrame:
+    """The visits of steps that each carry the digest before their stretch of the conversation."""
+    so_far = stretch.orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     digest = {half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")) for half in _DIGEST}
-    return steps.join(carried, ["conv_id", "block"]).select(
-        *(digest[half].alias(half) for half in _DIGEST),
-        *(digest[half].bitwiseXOR(F.col(half)).alias(name) for half, name in zip(_DIGEST, _PARENT)),
+    return steps.withColumns({f"{half}_here": digest[half] for half in _DIGEST}).select(
+        *(F.col(f"{half}_here").alias(half) for half in _DIGEST),
+        *(F.col(f"{half}_here").bitwiseXOR(F.col(half)).alias(name) for half, name in zip(_DIGEST, _PARENT)),
         "depth",
         F.col("tokens").cast("long"),
         "conv_id",
