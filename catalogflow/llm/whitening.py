@@ -10,18 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import flat_lists, list_array
 from catalogflow.llm.bit_planes import cross_products
 from catalogflow.llm.sharing import Shared
+from catalogflow.operators.small import small_frame
+from catalogflow.sources.manifests import read_output
+from catalogflow.sources.tables import write_table
 
 # Differences of grid values must fit 64 bits.
 GRID_LIMIT = 2**61
 
 # Sums may outgrow every numeric type of Spark, so they travel as decimal text.
 _SUMS_SCHEMA = "dimension int, sums array<string>"
+_MODEL_SCHEMA = (
+    "scale double, offset long, n long, sums array<string>, projection array<double>, explained array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,19 @@ class Whitening:
     projection: np.ndarray
     explained: tuple[float, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that was saved there last."""
+        scale, offset, n, sums, projection, explained = read_output(spark, path).first()
+        matrix = np.reshape(projection, (len(sums), len(explained)))
+        return cls(Grid(scale, offset), n, tuple(map(int, sums)), matrix, tuple(explained))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model without any rounding, so that later vectors, such as queries, land in the same space."""
+        numbers = list(map(str, self.sums)), self.projection.ravel().tolist(), list(self.explained)
+        row = float(self.grid.scale), self.grid.offset, self.n, *numbers
+        write_table(small_frame(spark, [row], _MODEL_SCHEMA), path)
+
 
 def fit_whitening(rows: DataFrame, n_components: int, grid: Grid = Grid(), vector: str = "embedding") -> Whitening:
     """Find the first `n_components` eigenvectors of the covariance, with divisor n, of all usable vectors.

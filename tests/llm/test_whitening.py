@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm.bit_planes import cross_products
 from catalogflow.llm.jobs import whitened_embeddings
-from catalogflow.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from catalogflow.llm.whitening import Grid, Whitening, fit_whitening, identity_error, whiten
 from catalogflow.operators.small import small_frame
 from tests.support.compare import assert_rows
 from tests.support.tables import load
@@ -90,3 +90,15 @@ def test_the_job_on_the_sample(spark, sample_dir):
     assert cells["deviation"][:, 31].tolist() == deviations and cells["explained"][-1] == pytest.approx(shares)
     assert (cells["component"] == np.arange(1, 33)).all() and (cells["n"] == len(entries)).all()
     assert cells["identity_error"].max() < 1e-10
+
+
+@pytest.mark.parametrize("n_rows", [0, 200])
+def test_a_saved_model_is_loaded_exactly_and_whitens_new_vectors(spark, out_dir, n_rows):
+    vectors = spark.range(210).selectExpr("id", "array(1e15 + id % 7, sin(id), cos(3 * id)) AS embedding")
+    model = fit_whitening(vectors.where(f"id < {n_rows}"), 2, Grid(64, 5))
+    model.save(spark, out_dir)
+    loaded = Whitening.load(spark, out_dir)
+    np.testing.assert_equal(vars(loaded), vars(model))
+    ours, theirs = ([row.whitened for row in whiten(vectors, each).collect()] for each in (loaded, model))
+    assert len(ours) == (210 if n_rows else 0)
+    np.testing.assert_allclose(ours, theirs, atol=1e-12)
