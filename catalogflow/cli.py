@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from catalogflow import plans, streaming
 from catalogflow.functions.html_tables import Selector
 from catalogflow.session import build_session
-from catalogflow.sources.manifests import current_folders
+from catalogflow.sources.manifests import Output, current_folders
 
 Job = Callable[..., DataFrame]
 
@@ -63,8 +64,15 @@ def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], argume
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
     where = commands.add_parser("where", help="name the folders that hold the current files of an output")
     where.add_argument("output", help="such as /catalogue/labelled_csv/snapshot_month=202607")
+    abandoned = commands.add_parser("abandoned", help="name the folders that killed writers left in an output")
+    abandoned.add_argument("output", help="such as /catalogue/ranking")
+    abandoned.add_argument("--days", type=float, default=7, help="leave out younger ones, whose writers may still run")
     options = parser.parse_args(arguments)
 
+    if options.command == "abandoned":
+        for folder in Output(build_session(), options.output).abandoned_writes(timedelta(days=options.days)):
+            print(folder)
+        return
     if options.command == "where":
         print(*current_folders(build_session(), options.output), sep="\n")
         return

@@ -11,9 +11,10 @@ Both folders are hidden, so that a reader that knows nothing of manifests fails
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,7 @@ class Output:
 
     def write(self, write: Callable[[str], None]) -> str:
         """Have `write` fill a new folder, for a manifest to name. If that fails, nothing of it is left."""
-        folder = f"_writes/{_WRITE}={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        folder = f"_writes/{_begun_at(datetime.now(UTC))}-{uuid.uuid4().hex[:12]}"
         self._own.add(folder)
         try:
             write(self.location(folder))
@@ -133,6 +134,17 @@ class Output:
             if self.claim(current.version + 1, change(current.parts), **notes):
                 return current.version + 1
 
+    def abandoned_writes(self, older_than: timedelta) -> list[str]:
+        """The folders that no version names, such as those of killed writers. Nothing is removed.
+
+        A running writer's folder is not named yet either, so only those begun at least this long ago count.
+        """
+        latest = _begun_at(datetime.now(UTC) - older_than)
+        found = {name for name in files.child_names(self.spark, self._writes) if name.startswith(f"{_WRITE}=")}
+        for manifest in self.history():
+            found -= set(re.findall(rf"{_WRITE}=[\w-]+", json.dumps(manifest)))
+        return [f"{self._writes}/{name}" for name in sorted(found) if name.partition("-")[0] <= latest]
+
     def discard_own(self, folders: Iterable[str] = (), versions: Iterable[int] = ()) -> None:
         """Remove those of these folders and manifests that this very object wrote. All others stay."""
         for relative in [*folders, *map(_manifest_file, versions)]:
@@ -171,5 +183,9 @@ def month_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.col(MONTH).cast("string")) if dict(rows.dtypes).get(MONTH) == "int" else rows
 
 
+def _begun_at(time: datetime) -> str:
+    return f"{_WRITE}={time:%Y%m%dT%H%M%S}"
+
+
 def _manifest_file(version: int) -> str:
     return f"_manifests/{version:08d}.json"

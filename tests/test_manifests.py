@@ -7,7 +7,7 @@ from threading import Barrier
 
 import pytest
 
-from catalogflow import files
+from catalogflow import cli, files
 from catalogflow.plans.cycles import history_extension
 from catalogflow.session import concurrently
 from catalogflow.sources.csv_files import read_csv, write_csv
@@ -121,3 +121,17 @@ def test_two_extensions_at_the_same_time_add_each_row_once(spark, short_history,
     meet_before_the_first_claims(monkeypatch, only_under="ranking_rows")
     for history in concurrently(spark, *[partial(history_extension, spark, short_history, short_history)] * 2):
         assert_rows(history.select("row_id"), zip(range(1, 6)))
+
+
+def test_only_old_folders_that_no_version_names_are_abandoned(spark, out_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    output, rows = Output(spark, out_dir), spark.range(2)
+    write_table(rows, out_dir)
+    killed, noted = (output.write(rows.write.parquet) for _ in range(2))
+    output.commit(lambda parts: parts, batch=[f"{noted}/_bucket=0"])
+    write_table(rows, out_dir)
+    cli.main(["abandoned", out_dir])
+    assert capsys.readouterr().out == ""
+    cli.main(["abandoned", out_dir, "--days", "0"])
+    assert capsys.readouterr().out.splitlines() == [output.location(killed)]
+    assert Path(output.location(killed)).exists()
