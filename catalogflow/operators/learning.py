@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
@@ -42,7 +41,7 @@ def index_terms(rows: DataFrame, min_rows: int) -> CountVectorizerModel:
     return index if index.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
 
 
-def cross_fit(examples: DataFrame, classifier: ProbabilisticClassifier) -> tuple[DataFrame, PipelineModel | None]:
+def cross_fit(examples: DataFrame, classifier: Estimator) -> tuple[DataFrame, PipelineModel | None]:
     """Score every row of (system_name, terms, known_label) by a model that never saw its label.
 
     Labelled systems are dealt into folds by name, and each fold is scored by a model of the others, so accuracy on
@@ -75,7 +74,7 @@ def _deal_folds(examples: DataFrame) -> tuple[Column, list[Row]]:
 
 
 def _train(
-    examples: DataFrame, labels: list[str], index: CountVectorizerModel, classifier: ProbabilisticClassifier
+    examples: DataFrame, labels: list[str], index: CountVectorizerModel, classifier: Estimator
 ) -> PipelineModel | None:
     if not labels:
         return None

@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from catalogflow.columns import ATTRIBUTE_COLUMNS, FEATURE_COLUMNS, MONTH
 from catalogflow.operators.balance import with_partner
 from catalogflow.operators.keyed import by_name_key, latest_per_key
 from catalogflow.operators.learning import NO_LIMIT, cell_terms, cross_fit, held_out_accuracy, index_terms, words
+from catalogflow.operators.logistic import TermLogisticRegression
 from catalogflow.operators.small import small_frame
 from catalogflow.operators.systems import current_labels
 from catalogflow.session import concurrently
@@ -62,7 +63,7 @@ def suggest_repo_flag(
     systems = _examples(spark, data_dir, list(ATTRIBUTE_COLUMNS), yes_or_no)
     terms = F.transform(cell_terms(ATTRIBUTE_COLUMNS), lambda term: F.lower(term))
     # Without standardization, the penalty keeps rare values from deciding much.
-    classifier = LogisticRegression(maxIter=NO_LIMIT, tol=tolerance, regParam=0.02, standardization=False)
+    classifier = TermLogisticRegression(penalty=0.02, tolerance=tolerance)
     scored, model = cross_fit(systems.select("system_name", "known_label", terms.alias("terms")), classifier)
 
     probability = F.when(F.isnull("chances"), 0.5).otherwise(F.zeroifnull(F.col("chances")["Y"]))
