@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from catalogflow.columns import ATTRIBUTE_COLUMNS, KEY_HEADING, KNOWN_ATTRIBUTES, MONTH
 from catalogflow.functions.months import month_before, stamped_headings
-from catalogflow.functions.numbers import finite_number, printed_change
+from catalogflow.functions.numbers import printed_or_typed_change
 from catalogflow.operators.ordering import fill_ids
 from catalogflow.sources.catalogue_files import stamped_month
 from catalogflow.sources.csv_tables import INTEGER, NUMBER, Field, Header, Kind, scan_csv
@@ -35,7 +35,7 @@ STAMPED_COLUMNS = {
 }
 INFO_HEADINGS = dict(zip(KNOWN_ATTRIBUTES, ["system_name", *ATTRIBUTE_COLUMNS]))
 
-_CHANGE = Kind(lambda text: F.coalesce(printed_change(text), finite_number(text)), NUMBER.fault)
+_CHANGE = Kind(printed_or_typed_change, NUMBER.fault, f"±0|{NUMBER.plain}")
 
 
 def rankings_from_csv(
@@ -83,8 +83,9 @@ def _history(
         return list(map(known.get, headings))
 
     table, schema = scan_csv(spark, path).table(fields_of), DataType.fromDDL(SCHEMAS[history])
-    month = table.per_header(list(map(month_of, table.headers)), "string")
-    derived = {MONTH: month, "crawled_at": F.to_timestamp(F.concat(month, F.lit(" UTC")), "yyyyMM VV")}
+    months = list(map(month_of, table.headers))
+    starts = F.array(*(F.to_timestamp(F.lit(f"{month} UTC"), "yyyyMM VV") for month in months))
+    derived = {MONTH: table.per_header(months, "string"), "crawled_at": F.get(starts, "header_no")}
     cells = (derived.get(each.name, table.value(each.name)).cast(each.dataType).alias(each.name) for each in schema)
     lines = table.sound_records(quarantine_path).select(*cells, "file", "record_no")
     return fill_ids(lines, schema.names[0], [MONTH, "file", "record_no"]).select(schema.names)

@@ -62,7 +62,7 @@ def read_csv(
 
 def _kind_of(type_name: str) -> Kind:
     data_type = DataType.fromDDL(type_name)
-    for types, (convert, fault) in ((IntegralType, INTEGER), (DoubleType | FloatType, NUMBER)):
+    for types, (convert, fault, _) in ((IntegralType, INTEGER), (DoubleType | FloatType, NUMBER)):
         if isinstance(data_type, types):
             return Kind(lambda text: convert(text).try_cast(data_type), fault)
     return Kind(lambda text: text.try_cast(data_type), f"not_a_{data_type.typeName()}")

@@ -96,3 +96,13 @@ def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path))
     assert rows.columns == ["a", "b", "b_2", "c"]
     assert_rows(rows, [("1", "2", "3", None), ("5", None, None, "4")])
+
+
+def test_lines_are_never_sorted_and_headers_are_sought_in_first_splits_only(spark, tmp_path, as_if_large, capsys):
+    (tmp_path / "one.csv").write_text('a,b\n1,2\n"3\n4",5\n')
+    headers, records = csv_splits.split_records(spark, [str(tmp_path)], ",")
+    records.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    headers.explain("formatted")
+    assert "LessThanOrEqual(split,0)" in capsys.readouterr().out
+    assert_rows(headers.union(records).select("record_no", "text"), [(0, "a,b"), (1, "1,2"), (2, '"3\n4",5')])
