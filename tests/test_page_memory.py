@@ -1,10 +1,14 @@
 """What a task holds while it parses pages. All pages are made up for the tests."""
 
 import sys
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from catalogflow.functions.html_tables import ranking_texts, read_tables
+from catalogflow.plans import exports
+from tests.support.compare import assert_rows
+from tests.support.tables import write_tables
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 RANKING_PAGE = "<table class=dbi><tr><td>60 systems<tr><th>DBMS<tr>" + "<tr><th>System {n}</th></tr>" * 60 + "</table>"
@@ -41,3 +45,16 @@ def test_pages_travel_in_small_batches_unless_the_caller_chose_a_size(spark, con
     assert batch_size() == "9m"
     spark.conf.unset(BATCH_SETTING)
     assert batch_size() == str(4 << 20)
+
+
+def long_fetch(number, html):
+    fetch = dict(fetch_id=number, snapshot_month="202607", fetched_at=datetime(2026, 7, 1), http_status=200)
+    return dict(fetch, ranking_id=number, db_name=f"System {number}", url=f"page{number}", html=html + " " * 200_000)
+
+
+def test_system_pages_are_exported_whole_from_small_batches(spark, tmp_path):
+    page = "<table class=tools><tr><td class=attribute>Name<td class=value>System {n}</table>"
+    data_dir = write_tables(tmp_path, info_pages=[long_fetch(n, page.format(n=n)) for n in range(60)])
+    spark.conf.unset(BATCH_SETTING)
+    assert_rows(exports.info_csv_export(spark, data_dir).select("Name"), [(f"System {n}",) for n in range(60)])
+    assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
