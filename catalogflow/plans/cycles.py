@@ -9,7 +9,7 @@ from catalogflow.columns import MONTH, PROFILE_COLUMNS
 from catalogflow.functions.html_tables import Selector
 from catalogflow.functions.months import month_after, month_before
 from catalogflow.operators import sheets
-from catalogflow.operators.balance import lookup_join, without_partner
+from catalogflow.operators.balance import lookup_join, one_to_one_join, without_partner
 from catalogflow.operators.info_pages import INFO_TABLE_CLASS
 from catalogflow.operators.ordering import number_rows
 from catalogflow.operators.ranking_pages import RANKING_TABLE_CLASS
@@ -121,17 +121,17 @@ def _extend(ingested: DataFrame, table: str, data_dir: str, out_dir: str, unit:
     If another writer extends the history meanwhile, those ids may be taken, so the work is done again on its version.
     """
     spark = ingested.sparkSession
-    output = Output(spark, table_path(out_dir, table))
+    output, keys = Output(spark, table_path(out_dir, table)), [MONTH, unit, *order]
     while True:
         version = max(output.versions(), default=0)
         in_place = version > 0 or out_dir == data_dir.rstrip("/")
         history = read_table(spark, out_dir if in_place else data_dir, table)
-        missing = materialize(without_partner(ingested, history, [MONTH, unit]))
+        missing = materialize(without_partner(ingested.select(keys), history, [MONTH, unit]))
         if in_place and missing.isEmpty():
             return history
         id_column = history.columns[0]
         last_id = history.agg(F.zeroifnull(F.max(id_column))).first()[0]
-        new = number_rows(missing, [], [MONTH, *order], id_column)
+        new = one_to_one_join(ingested, number_rows(missing, [], [MONTH, *order], id_column), keys)
         new = new.withColumn(id_column, F.col(id_column) + last_id).select(history.columns)
         folder = output.write((new if in_place else history.union(new)).write.partitionBy(MONTH).parquet)
         earlier = output.manifest(version).parts if version else [DELIVERED] if in_place else []

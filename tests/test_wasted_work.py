@@ -1,12 +1,17 @@
 """Work that large runs cannot afford. All pages and rows are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
 from catalogflow.functions import html_tables
 from catalogflow.operators import catalogue, ordering
 from catalogflow.operators.small import small_frame
+from catalogflow.plans.cycles import history_extension
+from catalogflow.sources.inputs import read_table
 from catalogflow.workspace import materialize
 from tests.support.compare import assert_rows
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -45,3 +50,16 @@ def test_an_old_catalogue_is_numbered_by_its_names_alone(spark, sorted_columns):
     old = catalogue.as_old_catalogue(small_frame(spark, lines, "row_id bigint, dbms string, developer string"))
     assert_rows(old, [("Alpha", None, 1), ("Beta", "last", 2)])
     assert "developer" not in sorted_columns
+
+
+def test_new_history_rows_are_numbered_by_their_keys_alone(spark, tmp_path, out_dir, sorted_columns):
+    fetch = dict(snapshot_month="202607", fetched_at=datetime(2026, 7, 1), http_status=200)
+    pages = [
+        dict(fetch, fetch_id=number, db_name=name, url=name, html=info_page(Name=name, Developer=f"{name} Ltd"))
+        for number, name in enumerate(["Gamma", "Alpha", "Beta"])
+    ]
+    stored = [dict(record_id=7, snapshot_month="202607", system_name="Alpha")]
+    history_extension(spark, write_tables(tmp_path / "data", info_pages=pages, info_records=stored), out_dir)
+    records = read_table(spark, out_dir, "info_records").select("record_id", "system_name", "developer")
+    assert_rows(records, [(7, "Alpha", None), (8, "Gamma", "Gamma Ltd"), (9, "Beta", "Beta Ltd")])
+    assert not sorted_columns & {"developer", "score"}
