@@ -58,3 +58,11 @@ def test_system_pages_are_exported_whole_from_small_batches(spark, tmp_path):
     spark.conf.unset(BATCH_SETTING)
     assert_rows(exports.info_csv_export(spark, data_dir).select("Name"), [(f"System {n}",) for n in range(60)])
     assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
+
+
+def test_ranking_pages_are_exported_whole_from_small_batches(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ranking_pages=[long_fetch(n, RANKING_PAGE.format(n=n)) for n in range(60)])
+    spark.conf.unset(BATCH_SETTING)
+    lines = exports.ranking_csv_export(spark, data_dir).groupBy("url", "DBMS").count()
+    assert_rows(lines, [(f"page{n}", f"System {n}", 60) for n in range(60)])
+    assert spark.conf.get(BATCH_SETTING) == str(4 << 20)
