@@ -31,17 +31,19 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     are the new ones, or the old ones of a removed row.
     """
     cells = [name for name in new.columns if name not in keys]
+    key = F.struct(*map(column, keys))
+    # Led by a hash, the join sorts numbers instead of comparing whole keys.
     before, after = (
-        rows.select(F.struct(*map(column, keys)).alias("key"), F.struct(*map(column, cells)).alias(side))
+        rows.select(F.xxhash64(key).alias("hash"), key.alias("key"), F.struct(*map(column, cells)).alias(side))
         for rows, side in ((old, "old"), (new, "new"))
     )
     was, now = F.col("old"), F.col("new")
     kind = F.when(was.isNull(), "added").when(now.isNull(), "removed").when(was != now, "changed")
-    differing = (F.when((kind == "changed") & ~was[name].eqNullSafe(now[name]), name) for name in cells)
-    changes = before.join(after, "key", "full").select(
+    differing = F.array_compact(F.array(*(F.when(~was[name].eqNullSafe(now[name]), name) for name in cells)))
+    changes = before.join(after, ["hash", "key"], "full").select(
         "key.*",
         kind.alias("change_kind"),
-        F.array_compact(F.array(*differing)).alias("changed_columns"),
+        F.when(was.isNull() | now.isNull(), F.array()).otherwise(differing).alias("changed_columns"),
         F.coalesce(now, was).alias("_cells"),
     )
     return changes.dropna(subset="change_kind").select("*", "_cells.*").drop("_cells")

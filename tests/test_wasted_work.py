@@ -1,11 +1,13 @@
 """Work that large runs cannot afford. All pages and rows are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from catalogflow.functions import html_tables
 from catalogflow.operators import catalogue, ordering
+from catalogflow.operators.changes import row_changes
 from catalogflow.operators.small import small_frame
 from catalogflow.plans.cycles import history_extension
 from catalogflow.sources.inputs import read_table
@@ -63,3 +65,15 @@ def test_new_history_rows_are_numbered_by_their_keys_alone(spark, tmp_path, out_
     records = read_table(spark, out_dir, "info_records").select("record_id", "system_name", "developer")
     assert_rows(records, [(7, "Alpha", None), (8, "Gamma", "Gamma Ltd"), (9, "Beta", "Beta Ltd")])
     assert not sorted_columns & {"developer", "score"}
+
+
+def test_versions_are_sorted_by_a_number_and_not_compared_whole_for_every_column(spark, as_if_large, capsys):
+    cells = [f"id + {number} AS cell_{number}" for number in range(10)]
+    old = spark.range(3).selectExpr("nullif(id, 1) AS id", "0L AS score", *cells)
+    new = spark.range(1, 4).selectExpr("nullif(id, 1) AS id", "id % 2 AS score", *cells)
+    changes = row_changes(old, new, ["id"]).select("id", "change_kind", "changed_columns")
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert_rows(changes, [(0, "removed", []), (None, "changed", ["score"]), (3, "added", [])])
+    assert len(re.findall(r"old#\d+ = new#", plan)) <= 2
+    assert re.search(r"Sort \[\w+#\d+L ASC", plan)
