@@ -1,6 +1,7 @@
 """What a task holds while it parses pages. All pages are made up for the tests."""
 
 import sys
+import tracemalloc
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -36,6 +37,31 @@ def test_parsed_pages_do_not_pile_up_in_a_task(spark, configure):
     assert growth < 100_000
 
 
+def most_bytes_held(spark, page, count):
+    """The most that one task holds while it parses pages, each of which has its number in its first cell."""
+
+    def measure(table):
+        number = int(table.rows[0][0].pieces[0])
+        # By then Arrow has built its first array, and imported pandas for it.
+        if number == 5:
+            tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if number == count - 1:
+            tracemalloc.stop()
+        return number, held
+
+    tables = read_tables(numbered_pages(spark, page, count), "dbi", measure, "struct<number: bigint, held: bigint>")
+    own, held = tables.agg(F.count_if(F.col("table.number") == F.col("id")), F.max("table.held")).first()
+    assert own == count
+    return held
+
+
+def test_the_scripts_of_earlier_pages_do_not_pile_up_in_a_task(spark, configure):
+    configure({BATCH_SETTING: "1m"})
+    page = "<script>var page = {n};" + " " * 200_000 + "</script><table class=dbi><tr><td>{n}</table>"
+    assert 0 < most_bytes_held(spark, page, 300) < 12_000_000
+
+
 def test_pages_travel_in_small_batches_unless_the_caller_chose_a_size(spark, configure):
     def batch_size():
         read_tables(numbered_pages(spark, RANKING_PAGE, 1), "dbi", lambda table: len(table.rows), "int")
