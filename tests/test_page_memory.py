@@ -62,6 +62,26 @@ def test_the_scripts_of_earlier_pages_do_not_pile_up_in_a_task(spark, configure)
     assert 0 < most_bytes_held(spark, page, 300) < 12_000_000
 
 
+def test_long_pages_do_not_pile_up_in_a_task(spark, configure):
+    configure({BATCH_SETTING: "1m"})
+    page = "<table class=dbi><tr><td>{n}<td>" + "x" * 1_000_000 + "</table>"
+    assert 0 < most_bytes_held(spark, page, 30) < 12_000_000
+
+
+def test_a_long_page_that_recurs_among_short_ones_is_parsed_once(spark):
+    parsed = []
+
+    def count_parses(table):
+        parsed.append(table.rows[0][0].pieces[0])
+        return parsed[-1], parsed.count(parsed[-1])
+
+    long_page = F.lit("<table class=dbi><tr><td>long<td>" + "x" * 1_000_000 + "</table>")
+    pages = numbered_pages(spark, "<table class=dbi><tr><td>short {n}</table>", 6)
+    pages = pages.withColumn("html", F.when(F.col("id") % 2 == 0, long_page).otherwise(F.col("html")))
+    tables = read_tables(pages, "dbi", count_parses, "struct<name: string, parses: int>")
+    assert_rows(tables.select("id", "table.*"), [(n, f"short {n}" if n % 2 else "long", 1) for n in range(6)])
+
+
 def test_pages_travel_in_small_batches_unless_the_caller_chose_a_size(spark, configure):
     def batch_size():
         read_tables(numbered_pages(spark, RANKING_PAGE, 1), "dbi", lambda table: len(table.rows), "int")
